@@ -189,7 +189,7 @@ class _Generation:
         """Each family goes through the partners in a random order of its own, so none comes twice."""
         family = Draws(self.seed, link.label, "_row - _line")
         rows = shuffle_numbers(rows.withColumn("_partner", F.col("_line")), "_partner", partners.count, family)
-        keys = partners.rows.selectExpr("_row AS _partner", self._key(link.child_table, link.child_key))
+        keys = partners.rows.withColumnRenamed("_row", "_partner").drop("_share")
         keys = F.broadcast(keys) if partners.count <= MAX_BROADCAST_PARTNERS else keys.hint("merge")
         return rows.join(keys, "_partner", "left").drop("_partner")
 

@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
             .selectExpr("a", "b", *(f"xxhash64({len(steps)}, {end}) AS {end}_priority" for end in "ab"))
         )
         roots = chunks.mapInArrow(partial(_contract, chunk_edges=chunk_edges), f"node {node_type}, root {node_type}")
-        merged = materialize(roots.withColumn("label", F.expr("min(root) OVER (PARTITION BY node)")))
+        merged = materialize(roots.withColumn("label", F.expr("min(root) OVER (PARTITION BY node)")).distinct())
         steps.append(merged.where("root = label").selectExpr("node", "label AS component"))
         edges = merged.where("root != label").selectExpr("root AS a", "label AS b")
     labels = steps.pop()

@@ -47,12 +47,12 @@ def prune_orphans(tables: Tables, links: Sequence[Link]) -> Pruned:
     ``round_no`` is 1 for a row whose parent never existed, and otherwise one more than that of the last row
     holding its parent's key. Going through the tables parents first gives it with one join per link.
     """
-    judged: Tables = {}
+    marked: Tables = {}
 
-    def judge(table: str) -> DataFrame:
+    def mark(table: str) -> DataFrame:
         rows = tables[table].selectExpr("*", f"{NEVER} AS _removed_in", "CAST(NULL AS STRING) AS _broken_link")
         for link in (link for link in links if link.child_table == table):
-            parent = judged[link.parent_table]
+            parent = marked[link.parent_table]
             last_rows = parent.groupBy(F.expr(f"{as_text(parent.schema[link.parent_key])} AS _key")).agg(
                 F.expr("max(_removed_in) AS _parent_removed_in")
             )
@@ -68,12 +68,12 @@ def prune_orphans(tables: Tables, links: Sequence[Link]) -> Pruned:
         return rows
 
     for level in levels(tables, links):
-        judged |= for_each(session_of(tables), level, judge)
+        marked |= for_each(session_of(tables), level, mark)
     reasons = {"_removed_in": "round_no", "_broken_link": "broken_link"}
     return Pruned(
-        {table: judged[table].where(f"_removed_in = {NEVER}").drop(*reasons) for table in tables},
+        {table: marked[table].where(f"_removed_in = {NEVER}").drop(*reasons) for table in tables},
         {
-            table: judged[table].where(f"_removed_in < {NEVER}").withColumnsRenamed(reasons)
+            table: marked[table].where(f"_removed_in < {NEVER}").withColumnsRenamed(reasons)
             for table in dict.fromkeys(link.child_table for link in links)
         },
     )

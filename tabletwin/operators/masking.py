@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabletwin.functions import masks
-from tabletwin.functions.sql import quoted
 from tabletwin.functions.values import as_text
 from tabletwin.operators.melting import COLUMN_LABEL, ColumnName, label_columns, melt
 from tabletwin.runtime import session_of, small_frame, union_all, with_labels

@@ -20,7 +20,7 @@ from tabletwin.operators.melting import (
     melt_sets,
     melt_tuples,
 )
-from tabletwin.runtime import session_of, small_frame, union_all, with_labels
+from tabletwin.runtime import union_all, with_labels
 from tabletwin.schema import Tables
 
 SKETCH_PRECISION = 15

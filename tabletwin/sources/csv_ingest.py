@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,14 +20,11 @@ from tabletwin.sources.store import Part, TableStore
 
 logger = logging.getLogger(__name__)
 
-Staged = tuple[Part, dict[str, Any]]
-
-REJECTED_COLUMNS = "file string, file_id bigint, record_no bigint, fields array<string>, reason string"
-
-
-def rejected_records(judged: DataFrame) -> DataFrame:
-    """What the quarantine keeps of the records that have a ``reason``."""
-    return judged.where("reason IS NOT NULL").select("file", "file_id", "record_no", "fields", "reason")
+# No file name holds a slash, so this suffix can't clash with a delivered table.
+REJECTED = "/rejected"
+QUARANTINE_COLUMNS = (
+    "table_name string, file string, file_id bigint, record_no bigint, fields array<string>, reason string"
+)
 
 
 def first_header(records: DataFrame) -> list[str] | None:
@@ -57,7 +54,7 @@ def _column_types(found: Sequence[Any], width: int) -> list[str]:
 
 
 def infer_schema(records: DataFrame, header: Sequence[str]) -> StructType:
-    """One type per column, judged by all of its values."""
+    """One type per column, from all of its values."""
     found = _evidence(records, header).select("column_no", "value_type").collect()
     types = [csv_types.INFERRED_TYPES[name] for name in _column_types(found, len(header))]
     return StructType([StructField(name, kind) for name, kind in zip(text_schema(header).names, types)])
@@ -81,6 +78,14 @@ def explain_types(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+class Staged(NamedTuple):
+    """A written table that isn't committed yet."""
+
+    rows: Part
+    summary: dict[str, Any]
+    rejected: Sequence[Part] = ()
+
+
 class StagingArea:
     """Typed Parquet copies of delivered CSV tables, with their statistics and rejected records."""
 
@@ -110,49 +115,22 @@ class StagingArea:
             if header is None:
                 return None
             schema = declared.get(table) or infer_schema(records, header)
-            judged = csv_types.with_rejection(records, declared.get(table) or text_schema(header))
-            accepted = judged.where("reason IS NULL")
+            checked = csv_types.with_rejection(records, declared.get(table) or text_schema(header))
+            accepted = checked.where("reason IS NULL")
             typed = accepted.selectExpr(*extra_columns, *csv_types.typed_columns(schema, blanks_as_null))
-            (part, summary), rejects = concurrently(
+            staged, rejected = concurrently(
                 self.spark,
                 lambda: self._write(table, typed, [*extra_columns, *header]),
-                lambda: self.store.write(f"{table}_rejected", rejected_records(judged)),
+                lambda: self.store.write(table + REJECTED, checked.where("reason IS NOT NULL").drop("well_quoted")),
             )
-            return part, summary | {"rejected": rejects._asdict()}
+            return staged._replace(rejected=[rejected])
 
         return self._commit({table: staged for table, staged in for_each(self.spark, paths, load).items() if staged})
 
     def stage(self, tables: Tables) -> dict[str, int]:
         """Like :meth:`ingest`, for tables that are typed already."""
-        return self._commit(for_each(self.spark, tables, lambda name: self._write(name, tables[name], tables[name].columns)))
-
-    def _write(self, table: str, df: DataFrame, header: Sequence[str]) -> Staged:
-        part = self.store.write(table, df)
-        counts = ["count(*)", *(f"count({quoted(name)})" for name in df.columns)]
-        rows, *filled = self.store.read_parts([part]).selectExpr(*counts).first()
-        described = [
-            {
-                "name": name,
-                "type": type_name(field.dataType),
-                "nulls": rows - count,
-                "null_ratio": round(1 - count / rows, 4) if rows else None,
-            }
-            for name, field, count in zip(header, df.schema, filled)
-        ]
-        logger.info("Staged %s: %d rows, %d columns", table, rows, len(described))
-        return part, {"rows": rows, "columns": described}
-
-    def _commit(self, staged: Mapping[str, Staged]) -> dict[str, int]:
-        summaries = self._summaries | {table: summary for table, (_, summary) in staged.items()}
-        self.store.commit(
-            {table: [part] for table, (part, _) in staged.items()},
-            {"summaries": summaries, "latest_delivery": list(staged)},
-        )
-        return {table: summaries[table]["rows"] for table in staged}
-
-    @property
-    def _summaries(self) -> dict[str, Any]:
-        return self.store.notes.get("summaries", {})
+        written = for_each(self.spark, tables, lambda table: self._write(table, tables[table], tables[table].columns))
+        return self._commit(written)
 
     @property
     def latest_delivery(self) -> list[str]:
@@ -165,7 +143,7 @@ class StagingArea:
 
     def row_counts(self) -> dict[str, int]:
         """The rows of every staged table, counted from its files."""
-        return for_each(self.spark, self.store.parts, lambda table: self.store.read(table).count())
+        return for_each(self.spark, self._summaries, lambda table: self.store.read(table).count())
 
     def describe(self) -> DataFrame:
         """One row per staged column, with the counts recorded when it was staged."""
@@ -183,8 +161,35 @@ class StagingArea:
     def quarantine(self) -> DataFrame:
         """The records that were set aside, with their table, file and reason."""
         rejected = [
-            self.store.read_parts([Part(**summary["rejected"])]).withColumn("table_name", F.lit(table))
-            for table, summary in self._summaries.items()
-            if "rejected" in summary
+            self.store.read(table + REJECTED).withColumn("table_name", F.lit(table))
+            for table in self._summaries
+            if table + REJECTED in self.store.parts
         ]
-        return union_all([small_frame(self.spark, [], f"table_name string, {REJECTED_COLUMNS}"), *rejected])
+        return union_all([small_frame(self.spark, [], QUARANTINE_COLUMNS), *rejected])
+
+    @property
+    def _summaries(self) -> dict[str, Any]:
+        return self.store.notes.get("summaries", {})
+
+    def _write(self, table: str, df: DataFrame, header: Sequence[str]) -> Staged:
+        part = self.store.write(table, df)
+        counts = ["count(*)", *(f"count({quoted(name)})" for name in df.columns)]
+        rows, *filled = self.store.read_parts([part]).selectExpr(*counts).first()
+        described = [
+            {
+                "name": name,
+                "type": type_name(field.dataType),
+                "nulls": rows - count,
+                "null_ratio": round(1 - count / rows, 4) if rows else None,
+            }
+            for name, field, count in zip(header, df.schema, filled)
+        ]
+        logger.info("Staged %s: %d rows, %d columns", table, rows, len(described))
+        return Staged(part, {"rows": rows, "columns": described})
+
+    def _commit(self, delivery: Mapping[str, Staged]) -> dict[str, int]:
+        parts = {table: [staged.rows] for table, staged in delivery.items()}
+        parts |= {table + REJECTED: staged.rejected for table, staged in delivery.items()}
+        summaries = self._summaries | {table: staged.summary for table, staged in delivery.items()}
+        self.store.commit(parts, {"summaries": summaries, "latest_delivery": list(delivery)})
+        return {table: staged.summary["rows"] for table, staged in delivery.items()}

@@ -68,8 +68,8 @@ class TableStore:
         return parts if len(parts) <= MAX_PARTS else [self.write(table, compact(self.read_parts(parts)))]
 
     def commit(self, parts: Mapping[str, Sequence[Part]], notes: Mapping[str, Any] | None = None) -> None:
-        """Make the given tables consist of the given parts. Other tables and notes stay."""
-        tables = self.parts | {table: list(written) for table, written in parts.items()}
+        """Make the given tables consist of the given parts; one without any is dropped. The rest stays."""
+        tables = {table: list(written) for table, written in {**self.parts, **parts}.items() if written}
         manifest = {
             "version": self.version + 1,
             "tables": {table: [part._asdict() for part in written] for table, written in tables.items()},
