@@ -22,6 +22,10 @@ class Draws:
     scope: str
     row: str
 
+    def per(self, row: str) -> Draws:
+        """The same streams for rows that are identified by another expression."""
+        return Draws(self.seed, self.scope, row)
+
     def constant(self, purpose: str) -> int:
         """63 random bits that are the same for every row."""
         digest = hashlib.sha256(repr((self.seed, self.scope, purpose)).encode()).digest()

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import hmac
+import itertools
 import random
 from collections.abc import Callable
 from functools import partial
@@ -19,13 +20,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from tabletwin.functions.siphash import siphash
+
 # An alphabet is its first code point and its size.
 Alphabet = tuple[int, int]
 CAPITALS: Alphabet = (ord("A"), 26)
 SMALL_LETTERS: Alphabet = (ord("a"), 26)
 DIGITS: Alphabet = (ord("0"), 10)
 
-FEISTEL_PASSES = 6
+FEISTEL_PASSES = 8
+SHORT_KEY = 20
 CHUNK_BYTES = 1 << 20
 
 
@@ -57,7 +61,9 @@ def mask_compatible(column: Column | str, salt: str | None) -> Column:
 def format_of(column: Column | str) -> Column:
     """What a mask still reveals: 'A' for a capital, 'a' for another letter, '9' for a digit."""
     lowered = F.regexp_replace(column, r"[\p{L}&&[^\p{Lu}]]", "a")
-    return F.regexp_replace(F.regexp_replace(lowered, r"\p{Lu}", "A"), r"\p{Nd}", "9")
+    any_script = F.regexp_replace(F.regexp_replace(lowered, r"\p{Lu}", "A"), r"\p{Nd}", "9")
+    is_ascii = F.length(column) == F.octet_length(column)
+    return F.when(is_ascii, F.mask(column, F.lit("A"), F.lit("a"), F.lit("9"))).otherwise(any_script)
 
 
 def _salt_bytes(salt: str | None) -> bytes:
@@ -98,70 +104,91 @@ def _ascii_alphabet(character: str) -> Alphabet:
 
 
 class _Characters:
-    """Texts laid end to end as code points, with the alphabet of every place."""
+    """Texts laid end to end, as a format and a position in the alphabet of each replaceable character."""
 
     def __init__(self, texts: list[str], alphabet_of: Callable[[str], Alphabet]) -> None:
-        self.codes = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
-        self.bounds = np.cumsum([0, *map(len, texts)])
-        occurrences = np.bincount(self.codes, minlength=1)
-        alphabets = np.ones((2, len(occurrences)), "<u4")
+        codes = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
+        occurrences = np.bincount(codes, minlength=1)
+        firsts, sizes = np.ones((2, len(occurrences)), "<u4")
         for code in np.flatnonzero(occurrences):
-            alphabets[:, code] = alphabet_of(chr(code))
-        self.first, self.size = alphabets[0][self.codes], alphabets[1][self.codes]
-        self.replaceable = np.flatnonzero(self.size > 1)
-
-    def per_text(self, places: np.ndarray) -> np.ndarray:
-        """How many of the ascending ``places`` fall in each text."""
-        return np.diff(np.searchsorted(places, self.bounds))
-
-    def keystream(self, key: bytes, codes: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """For each of ``places``, a position in its alphabet drawn from a keyed hash of its text in ``codes``."""
-        data, cuts = codes.tobytes(), (4 * self.bounds).tolist()
-        stream = [
-            hashlib.blake2b(key + data[start:end]).digest()[:wanted]
-            if wanted <= 64
-            else hashlib.shake_256(key + data[start:end]).digest(wanted)
-            for start, end, wanted in zip(cuts, cuts[1:], (4 * self.per_text(places)).tolist())
-        ]
-        return np.frombuffer(b"".join(stream), "<u4") % self.size[places]
-
-    def texts(self, positions: np.ndarray) -> list[str]:
-        """The texts with each replaceable place set to the given position in its alphabet."""
-        codes = self.first.copy()
-        codes[self.replaceable] += positions
-        joined, cuts = codes.tobytes().decode("utf-32-le"), self.bounds.tolist()
-        return [joined[start:end] for start, end in zip(cuts, cuts[1:])]
+            firsts[code], sizes[code] = alphabet_of(chr(code))
+        self._format, self._places = firsts.take(codes), np.flatnonzero(sizes.take(codes) > 1)
+        self._bounds = list(itertools.accumulate(map(len, texts), initial=0))
+        self.counts = np.diff(np.searchsorted(self._places, self._bounds))
+        self.sizes, self.positions = sizes.take(codes[self._places]), (codes - self._format)[self._places]
+
+    def earlier(self, values: np.ndarray) -> np.ndarray:
+        """For each replaceable character, the sum of ``values`` over those before it in its own text."""
+        before = np.concatenate([[0], np.cumsum(values)])
+        return before[:-1] - np.repeat(before[np.cumsum(self.counts) - self.counts], self.counts)
+
+    def texts(self, positions: np.ndarray | int) -> list[str]:
+        """The texts with their replaceable characters at other positions; all zeros give the formats."""
+        codes = self._format.copy()
+        codes[self._places] += np.asarray(positions, "<u4")
+        joined = codes.tobytes().decode("utf-32-le")
+        return [joined[start:end] for start, end in itertools.pairwise(self._bounds)]
+
+    def draws(self, key: bytes, texts: list[str]) -> np.ndarray:
+        """A position for each replaceable character, from a keyed hash of the corresponding one of ``texts``."""
+        sized = zip(texts, self.counts.tolist())
+        stream = b"".join([hashlib.shake_256(key + text.encode()).digest(4 * count) for text, count in sized])
+        return np.frombuffer(stream, "<u4") % self.sizes
 
 
 def _redraw(texts: list[str], key: bytes) -> list[str]:
     characters = _Characters(texts, _alphabet)
-    return characters.texts(characters.keystream(key, characters.codes, characters.replaceable))
+    return characters.texts(characters.draws(key, texts))
 
 
 def _permute(texts: list[str], key: bytes) -> list[str]:
     """A Feistel network (Bellare et al., "Format-Preserving Encryption", 2009).
 
-    Each pass shifts every other character by a keyed hash of the rest. Any pass can be undone, so the
-    whole is one-to-one.
+    Each pass shifts one half of the characters by a keyed hash of the other half and the format. Any pass can be
+    undone, so the whole is one-to-one.
     """
+    short = iter(_permute_as_numbers([text for text in texts if len(text) <= SHORT_KEY], key))
+    long = iter(_permute_as_text([text for text in texts if len(text) > SHORT_KEY], key))
+    return [next(short if len(text) <= SHORT_KEY else long) for text in texts]
+
+
+def _permute_as_text(texts: list[str], key: bytes) -> list[str]:
+    characters = _Characters(texts, _ascii_alphabet)
+    positions, half = characters.positions, characters.earlier(characters.sizes > 1) % 2
+    for number in range(FEISTEL_PASSES):
+        shifts = characters.draws(key + bytes([number]), characters.texts(positions * (half != number % 2)))
+        positions = (positions + shifts * (half == number % 2)) % characters.sizes
+    return characters.texts(positions)
+
+
+def _permute_as_numbers(texts: list[str], key: bytes) -> list[str]:
+    """Each half of a short key fits one integer, so a pass is a few operations on whole arrays."""
     characters = _Characters(texts, _ascii_alphabet)
-    places, codes = characters.replaceable, characters.codes.copy()
-    counts = characters.per_text(places)
-    side = (np.arange(len(places)) - np.repeat(np.cumsum(counts) - counts, counts)) % 2
+    formats = characters.texts(0)
+    key_of = {shape: hashlib.blake2b(shape.encode(), key=key, digest_size=16).digest() for shape in set(formats)}
+    keys = np.frombuffer(b"".join(map(key_of.get, formats)), "<u8").reshape(-1, 2).T.copy()
+
+    pairs = (characters.counts.max(initial=0) + 1) // 2
+    used = (np.arange(2 * pairs) < characters.counts[:, None]).reshape(len(texts), pairs, 2)
+    digits, bases = np.zeros(used.shape, np.uint8), np.ones(used.shape, np.uint8)
+    digits[used], bases[used] = characters.positions, characters.sizes
+    halves, ranges = np.zeros((2, len(texts)), np.uint64), np.ones((2, len(texts)), np.uint64)
+    for pair in range(pairs):
+        halves, ranges = halves * bases[:, pair].T + digits[:, pair].T, ranges * bases[:, pair].T
     for number in range(FEISTEL_PASSES):
-        half = places[side == number % 2]
-        position = codes[half] - characters.first[half]
-        codes[half] = characters.first[half]
-        shift = characters.keystream(key + bytes([number]), codes, half)
-        codes[half] += (position + shift) % characters.size[half]
-    return characters.texts((codes - characters.first)[places])
+        half = number % 2
+        shifts = siphash(keys, halves[1 - half] << 8 | number) >> 1
+        halves[half] = (halves[half] + shifts) % ranges[half]
+    for pair in reversed(range(pairs)):
+        halves, digits[:, pair].T[:] = np.divmod(halves, bases[:, pair].T)
+    return characters.texts(digits[used])
 
 
 def _twist(texts: list[str], key: bytes) -> list[str]:
     characters = _Characters(texts, partial(_alphabet, is_digit=str.isdigit))
-    sizes = iter(characters.size[characters.replaceable].tolist())
+    sizes = iter(characters.sizes.tolist())
     twister, positions = random.Random(), []
-    for text, count in zip(texts, characters.per_text(characters.replaceable)):
+    for text, count in zip(texts, characters.counts):
         twister.seed(int.from_bytes(hmac.digest(key, text.encode(), "sha256")[:8], "big"))
         positions += [twister.randrange(next(sizes)) for _ in range(count)]
-    return characters.texts(np.array(positions, "<u4"))
+    return characters.texts(np.array(positions))

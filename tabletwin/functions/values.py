@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 from tabletwin.functions.sql import quoted
 
 EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+MICROSECOND = "INTERVAL '0.000001' SECOND"
 LAST_MICROSECOND = 253_402_300_799_999_999
 LONGEST_PLAIN_TEXT = 63
 
@@ -66,7 +67,7 @@ def epoch_micros(field: T.StructField) -> str:
     column = quoted(field.name)
     if isinstance(field.dataType, T.TimestampType):
         return f"unix_micros({column})"
-    return f"CAST(CAST({column} - {EPOCH} AS DECIMAL(20, 6)) * 1000000 AS BIGINT)"
+    return f"(({column} - {EPOCH}) DIV {MICROSECOND})"
 
 
 def as_number(field: T.StructField) -> str:
@@ -88,7 +89,7 @@ def from_number(number: str, data_type: T.DataType) -> str:
         micros = f"IF({micros} > {LAST_MICROSECOND}, {LAST_MICROSECOND}, {micros})"
         if isinstance(data_type, T.TimestampType):
             return f"timestamp_micros({micros})"
-        return f"({EPOCH} + INTERVAL '0.000001' SECOND * {micros})"
+        return f"({EPOCH} + {MICROSECOND} * {micros})"
     nearest = f"rint({number})" if isinstance(data_type, T.IntegralType) else number
     return f"CAST({nearest} AS {data_type.simpleString()})"
 
@@ -118,6 +119,20 @@ def as_join_key(field: T.StructField, other: T.StructField) -> str:
     return as_text(field)
 
 
+def as_primitive(field: T.StructField) -> tuple[str, str]:
+    """The cheapest of bigint, double and string that tells the column's values apart, and the column as that."""
+    column, family = quoted(field.name), family_of(field.dataType)
+    if is_floating(field.dataType):
+        return "double", f"(CAST({without_nan(field)} AS DOUBLE) + 0D)"
+    if family == "date":
+        return "bigint", f"CAST(unix_date({column}) AS BIGINT)"
+    if family == "timestamp":
+        return "bigint", epoch_micros(field)
+    if family == "boolean" or isinstance(field.dataType, T.IntegralType):
+        return "bigint", f"CAST({column} AS BIGINT)"
+    return "string", compact_text(f"hex({column})" if family == "binary" else f"CAST({column} AS STRING)")
+
+
 def compact_text(text: str) -> str:
     """A stand-in that is equal exactly when the texts are: short text itself, long text its SHA-256.
 

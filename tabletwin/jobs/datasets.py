@@ -62,7 +62,9 @@ def real_and_delivered(spark: SparkSession, data_dir: str, *tables: str) -> list
     """The private desk tables and the delivered look-alike, both under the plain names such as 'items'."""
     names = tables or list(DESK_KEYS)
     return concurrently(
-        spark, lambda: read_tables(spark, data_dir, names, "recon_"), lambda: read_tables(spark, data_dir, names, "copy_")
+        spark,
+        lambda: read_tables(spark, data_dir, names, "recon_"),
+        lambda: read_tables(spark, data_dir, names, "copy_"),
     )
 
 

@@ -28,7 +28,8 @@ def _ratios(tables: Sequence[str]) -> str:
     def cells(t: str, c: str) -> str:
         is_number = TYPES[t][c] in ("bigint", "double")
         text = f"({value(t, c)}::DOUBLE + 0)::VARCHAR" if is_number else f"{c}::VARCHAR"
-        return f"SELECT DISTINCT '{t}' AS t, '{c}' AS c, '{'number' if is_number else TYPES[t][c]}' AS kind, {text} AS v FROM {t}"
+        kind = "number" if is_number else TYPES[t][c]
+        return f"SELECT DISTINCT '{t}' AS t, '{c}' AS c, '{kind}' AS kind, {text} AS v FROM {t}"
 
     return f"""
         WITH cells AS MATERIALIZED (FROM ({union(cells(t, c) for t, c in columns_of(tables))}) WHERE v IS NOT NULL),
@@ -137,7 +138,8 @@ LINKED_EXCEPTIONS = """
     spokes AS (SELECT exception_id AS a, min(exception_id) OVER (PARTITION BY match_id) AS b FROM touches),
     edges AS MATERIALIZED (SELECT a, b FROM spokes UNION SELECT b, a FROM spokes),
     reach(origin, exception_id) AS (
-        SELECT exception_id, exception_id FROM recon_exceptions WHERE exception_id NOT IN (SELECT a FROM edges WHERE b < a)
+        SELECT exception_id, exception_id FROM recon_exceptions
+        WHERE exception_id NOT IN (SELECT a FROM edges WHERE b < a)
         UNION SELECT origin, b FROM reach JOIN edges ON a = exception_id WHERE b > origin),
     grouped AS (SELECT exception_id, min(origin) AS group_id FROM reach GROUP BY 1)
     SELECT *, count(*) OVER (PARTITION BY group_id) AS group_size FROM grouped"""

@@ -37,6 +37,13 @@ def ingest_csv_folder(spark: SparkSession, data_dir: str, work_dir: str | None =
     return staging.describe()
 
 
+def quarantined_records(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Stage the landing folder, items under their declared schema, and list what was set aside and why."""
+    staging = StagingArea(spark, work_dir or scratch_dir(spark, "staging"))
+    staging.ingest(landing_folder(spark, data_dir), {"items": StructType.fromDDL(ITEM_COLUMNS)})
+    return staging.quarantine().drop("file")
+
+
 def reingest_replace_tables(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, cutover: str = "2025-01-01"
 ) -> DataFrame:
@@ -47,10 +54,10 @@ def reingest_replace_tables(
         spark, lambda: landing_folder(spark, data_dir, early), lambda: landing_folder(spark, data_dir, f"NOT {early}")
     )
     before = staging.ingest(first)
-    staging.ingest(second)
+    current = staging.ingest(second)
     return small_frame(
         spark,
-        [(table, before.get(table), rows, table in staging.latest_delivery) for table, rows in staging.row_counts().items()],
+        [(table, before.get(table), rows, table in current) for table, rows in staging.row_counts().items()],
         "table_name string, rows_before bigint, rows_after bigint, is_current boolean",
     )
 

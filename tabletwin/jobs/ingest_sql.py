@@ -6,4 +6,5 @@ _BLANKS = ", ".join(f"nullif({name}, '') AS {name}" for _, name in columns_of(["
 
 ITEMS_WITHOUT_BLANKS = f"SELECT * REPLACE ({_BLANKS}) FROM recon_items"
 
-ITEMS_AFTER_CSV = f"SELECT * REPLACE ({_BLANKS}, nullif(amount, 'NaN') AS amount, nullif(fee, 'NaN') AS fee) FROM recon_items"
+ITEMS_AFTER_CSV = f"""
+    SELECT * REPLACE ({_BLANKS}, nullif(amount, 'NaN') AS amount, nullif(fee, 'NaN') AS fee) FROM recon_items"""

@@ -23,11 +23,13 @@ logger = logging.getLogger(__name__)
 
 
 def _distinct_values(spark: SparkSession, data_dir: str, columns: list[ColumnName]) -> DataFrame:
-    values = melt(read_tables(spark, data_dir, dict(columns)), columns, original=as_text).dropna().distinct()
+    values = spread(melt(read_tables(spark, data_dir, dict(columns)), columns, original=as_text).dropna().distinct())
     return values.selectExpr(*label_columns([(column,) for _, column in columns], "column_name"), "original")
 
 
-def _written_masked(spark: SparkSession, tables: Tables, rules: PrivacyRules, salt: str | None, folder: str | None) -> Tables:
+def _written_masked(
+    spark: SparkSession, tables: Tables, rules: PrivacyRules, salt: str | None, folder: str | None
+) -> Tables:
     store = TableStore(spark, folder or scratch_dir(spark, "masked"))
     store.replace(masking.mask_tables({table: spread(df) for table, df in tables.items()}, rules, salt))
     return store.read_all()
@@ -37,7 +39,7 @@ def mask_column(
     spark: SparkSession, data_dir: str, salt: str = EXAMPLE_SALT, other_salt: str = OTHER_EXAMPLE_SALT
 ) -> DataFrame:
     """Each item's narrative beside its masks under two salts."""
-    return spread(read_table(spark, data_dir, "recon_items")).select(
+    return spread(read_table(spark, data_dir, "recon_items").select("item_id", "narrative")).select(
         "item_id",
         "narrative",
         masks.mask("narrative", salt).alias("masked"),
@@ -56,7 +58,10 @@ def mask_keys_one_to_one(
 ) -> DataFrame:
     """Dense order numbers and item ids beside their collision-free masks under two salts."""
     return _distinct_values(spark, data_dir, [("orders", "o_orderkey"), ("recon_items", "item_id")]).withColumns(
-        {"masked": masks.mask_one_to_one("original", salt), "masked_other": masks.mask_one_to_one("original", other_salt)}
+        {
+            "masked": masks.mask_one_to_one("original", salt),
+            "masked_other": masks.mask_one_to_one("original", other_salt),
+        }
     )
 
 
@@ -85,7 +90,9 @@ def masked_join_totals(
     masked = _written_masked(spark, read_tables(spark, data_dir, RECON), rules, salt, work_dir)
     matched = masked["recon_matches"].selectExpr("item_id", "true AS matched").distinct()
     items = lookup(masked["recon_items"].select(*DESK_KEY_COLUMNS), matched, "item_id")
-    pairs = items.groupBy("account_number", "exception_id").agg(F.expr("count(*) AS items"), F.expr("count(matched) AS matched"))
+    pairs = items.groupBy("account_number", "exception_id").agg(
+        F.expr("count(*) AS items"), F.expr("count(matched) AS matched")
+    )
     for table, key, group in [
         ("recon_accounts", "account_number", "line_of_business_code"),
         ("recon_exceptions", "exception_id", "exception_type"),
@@ -102,7 +109,12 @@ def masked_join_totals(
 
 def mask_collision_audit(spark: SparkSession, data_dir: str, salt: str = EXAMPLE_SALT) -> DataFrame:
     """How many keys the plain mask would merge: many dense integers, hardly any long identifiers."""
-    keys = {"customer": "c_custkey", "orders": "o_orderkey", "recon_accounts": "account_number", "recon_items": "item_id"}
+    keys = {
+        "customer": "c_custkey",
+        "orders": "o_orderkey",
+        "recon_accounts": "account_number",
+        "recon_items": "item_id",
+    }
     return masking.collision_audit(read_tables(spark, data_dir, keys), list(keys.items()), salt)
 
 

@@ -24,7 +24,9 @@ REDACTED_LOGS = rf"""
     SELECT log_id, message, message IS DISTINCT FROM original AS changed
     FROM passes WHERE done = (SELECT count(*) FROM names)"""
 
-_KEYS = union(f"SELECT DISTINCT '{c}' AS key_column, {c} AS key_value FROM {t}" for t, c in zip(RECON, DESK_KEY_COLUMNS))
+_KEYS = union(
+    f"SELECT DISTINCT '{c}' AS key_column, {c} AS key_value FROM {t}" for t, c in zip(RECON, DESK_KEY_COLUMNS)
+)
 
 LOG_LEAKS = f"""
     SELECT log_id, key_column, key_value, count(*) AS occurrences
@@ -42,7 +44,8 @@ RISKY_LINES = rf"""
     broken AS (
         SELECT * EXCLUDE (module), 'import' AS rule FROM imports
         WHERE list_has_any([module, split_part(module, '.', 1)],
-                           ['requests', 'httpx', 'urllib', 'socket', 'aiohttp', 'boto3', 'google.generativeai', 'openai'])
+                           ['requests', 'httpx', 'urllib', 'socket', 'aiohttp', 'boto3',
+                            'google.generativeai', 'openai'])
         UNION ALL
         FROM lines JOIN (SELECT unnest(['http://', 'https://', 'api_key', 'Authorization:']) AS rule)
         ON contains(line, rule))

@@ -33,7 +33,8 @@ def value_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The formats of the identifier columns: rare ones are malformed keys, and all of them survive masking."""
     tables = read_tables(spark, data_dir, RECON)
     identifiers = {*DESK_KEY_COLUMNS, "match_id", "client"}
-    return profiling.value_formats(tables, [pair for pair in profiling.comparable_columns(tables) if pair[1] in identifiers])
+    columns = [(table, column) for table, df in tables.items() for column in df.columns if column in identifiers]
+    return profiling.value_formats(tables, columns)
 
 
 def column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,9 +48,9 @@ def assign_second_parent(spark: SparkSession, data_dir: str, seed: int = 42) ->
     def numbered(count: int, name: str) -> Numbered:
         return Numbered(ordinals(spark, count, "_row").selectExpr("_row", f"_row + 1 AS {name}"), count)
 
-    popularity = Draws(seed, link.label, "_row").uniform("popularity")
-    allotted = Numbered(families.allot(numbered(parents, "parent_id"), popularity, children), parents)
-    assigned = assign_parents(numbered(children, "child_id"), allotted, children, Draws(seed, link.label, "0"), row_bytes=8)
+    draws = Draws(seed, link.label, "_row")
+    allotted = Numbered(families.allot(numbered(parents, "parent_id"), draws.uniform("popularity"), children), parents)
+    assigned = assign_parents(numbered(children, "child_id"), allotted, children, draws, row_bytes=8)
     return assigned.select("child_id", "parent_id")
 
 
@@ -58,7 +58,8 @@ def generate_shared_key_child(spark: SparkSession, data_dir: str, seed: int = 42
     """At most one match for each delivered item, at the rate at which real items are matched."""
     read = read_tables(spark, data_dir, ["recon_items", "recon_matches", "copy_items"])
     tables = {"items": read["recon_items"].select("item_id"), "matches": read["recon_matches"].drop("match_id")}
-    schema = RelationalSchema.declare(tables, {"matches": ["item_id"]}, [Link("matches", "item_id", "items", "item_id")])
+    link = Link("matches", "item_id", "items", "item_id")
+    schema = RelationalSchema.declare(tables, {"matches": ["item_id"]}, [link])
     return generate(fit_dataset(tables, schema), seed=seed, existing={"items": read["copy_items"]})["matches"]
 
 

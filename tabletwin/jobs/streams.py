@@ -45,10 +45,13 @@ def stream_mask_items(spark: SparkSession, data_dir: str, salt: str = EXAMPLE_SA
     """Mask the keys of arriving items, and check them against accounts that were masked in batch."""
     keys = ["item_id", "account_number"]
     masks = {f"masked_{key}": mask_one_to_one(key, salt) for key in keys}
-    accounts = read_table(spark, data_dir, "recon_accounts").select(masks["masked_account_number"].alias("account_number"))
+    accounts = read_table(spark, data_dir, "recon_accounts")
+    accounts = accounts.select(mask_one_to_one("account_number", salt).alias("account_number"))
     parents = TableStore(spark, scratch_dir(spark, "masked"))
     feed, _ = concurrently(
-        spark, lambda: _feed(spark, data_dir, "recon_items", *keys), lambda: parents.replace({"accounts": accounts.distinct()})
+        spark,
+        lambda: _feed(spark, data_dir, "recon_items", *keys),
+        lambda: parents.replace({"accounts": accounts.distinct()}),
     )
     masked = blank_to_null(feed.stream).withColumns(masks)
     checked = privacy.with_known_flag(masked, "masked_account_number", parents.read("accounts"), "account_known")

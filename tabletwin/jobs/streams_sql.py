@@ -13,7 +13,8 @@ RISKY_LINE_COUNTS = f"""
     FROM ({RISKY_LINES}) GROUP BY rule"""
 
 CURRENT_ITEMS = """
-    SELECT item_id, received_at, amount, exception_id, account_number, count(*) OVER (PARTITION BY item_id) AS deliveries
+    SELECT item_id, received_at, amount, exception_id, account_number,
+           count(*) OVER (PARTITION BY item_id) AS deliveries
     FROM recon_items
     QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY received_at DESC, amount DESC NULLS LAST,
                                exception_id DESC NULLS LAST, account_number DESC NULLS LAST) = 1"""

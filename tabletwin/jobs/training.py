@@ -4,7 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabletwin.jobs.datasets import DESK_KEY_COLUMNS, RECON, RECON_KEYS, RECON_LINKS, STAR, STAR_KEYS, STAR_LINKS, stacked
+from tabletwin.jobs.datasets import (
+    DESK_KEY_COLUMNS,
+    RECON,
+    RECON_KEYS,
+    RECON_LINKS,
+    STAR,
+    STAR_KEYS,
+    STAR_LINKS,
+    stacked,
+)
 from tabletwin.model import categorical, copula, hierarchy, numeric
 from tabletwin.model.dataset import DatasetModel
 from tabletwin.model.incremental import RunningCounts

@@ -40,6 +40,7 @@ def fk_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prune_orphans_cascade(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the delivered tables without orphans, quarantine the rest, and count what went per item."""
-    repaired = integrity.repair_dataset(read_tables(spark, data_dir, COPY), COPY_LINKS, work_dir or scratch_dir(spark, "repair"))
+    folder = work_dir or scratch_dir(spark, "repair")
+    repaired = integrity.repair_dataset(read_tables(spark, data_dir, COPY), COPY_LINKS, folder)
     removed = stacked({table: df.select("item_id", "round_no") for table, df in repaired.removed.items()})
     return removed.groupBy("table_name", "item_id", "round_no").agg(F.count("*").alias("removed_rows"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from tabletwin.functions.sql import interval_index, long_array, quoted, text_array
+from tabletwin.functions.sql import interval_index, long_array
 from tabletwin.functions.values import finite
 from tabletwin.model import scores
 from tabletwin.operators.expansion import join_intervals
@@ -28,8 +28,9 @@ DICTIONARY_COLUMNS = "subject int, category string, frequency bigint, start bigi
 class CategoryMarginal:
     """The size of a column's dictionary and its most frequent entries; the whole of it stays in Spark.
 
-    ``subject`` picks the column's rows in the dictionary. ``values`` is set when all entries are few and
-    short enough to be drawn without a join.
+    ``subject`` picks the column's rows in the dictionary. ``mean_bytes`` is the mean size of a category, per entry
+    or per row, whichever is more. ``values`` is set when all entries are few and short enough to be drawn without
+    a join.
     """
 
     subject: int
@@ -57,19 +58,30 @@ class CategoryMarginal:
         place = f"CAST(array_position({long_array(self.head_hashes)}, xxhash64({category})) AS INT)"
         return f"CAST(IF({category} IS NULL, NULL, get({long_array([*by_cell[-1:], *by_cell])}, {place})) AS INT)"
 
-    def ticket(self, share: str) -> str:
-        """SQL for the real row, counted through the dictionary, that lies at the quantile ``share``."""
-        return f"least(CAST({share} * {self.filled} AS BIGINT), {self.filled - 1})"
+    def quantiles(self, shares: np.ndarray) -> np.ndarray:
+        """For each share its place in ``values``, or else the row at that share, counted through the dictionary."""
+        tickets = np.minimum(np.floor(shares * self.filled), self.filled - 1)
+        return tickets if self.values is None else np.searchsorted(np.cumsum(self.head_counts), tickets, side="right")
 
-    def inline_value(self, ticket: str) -> str:
-        starts = np.cumsum(self.head_counts) - self.head_counts
-        return f"get({text_array(self.values)}, {interval_index(starts, ticket)})"
 
-    def join_value(self, rows: DataFrame, ticket: str, dictionary: DataFrame, output: str) -> DataFrame:
-        entries = dictionary.where(f"subject = {self.subject}")
-        entries = entries.selectExpr(f"category AS {output}", "start AS _start", "frequency AS _size")
-        sizes = {"total": self.filled, "count": self.categories, "row_bytes": self.mean_bytes}
-        return join_intervals(rows, ticket, entries, "_start", "_size", **sizes)
+def join_entries(
+    rows: DataFrame, ticket: str, dictionary: DataFrame, marginal: CategoryMarginal, output: str
+) -> DataFrame:
+    """Add as ``output`` the category that holds each numbered row's ``ticket``; a null ticket gives null."""
+    entries = dictionary.where(f"subject = {marginal.subject}")
+    entries = entries.selectExpr(f"category AS {output}", "start AS _start", "frequency AS _size")
+    # Null tickets would all be shuffled to one task, so each gets a number of its own that no category holds.
+    ticketed = rows.withColumn("_ticket", F.expr(f"coalesce({ticket}, -1 - _row)"))
+    sizes = {"total": marginal.filled, "count": marginal.categories, "row_bytes": marginal.mean_bytes}
+    return join_intervals(ticketed, "_ticket", entries, "_start", "_size", **sizes).drop("_ticket")
+
+
+def entry_scores(dictionary: DataFrame, marginal: CategoryMarginal) -> DataFrame:
+    """Every ``category`` of a column with its own integer normal ``score``, read off a fine grid."""
+    grid = np.linspace(-7, 7, 1_793)
+    place = interval_index(scores.normal_cdf(grid), f"(start + frequency / 2) / {marginal.filled}")
+    score = f"{long_array(grid * scores.SCORE_UNIT)}[{place}] AS score"
+    return dictionary.where(f"subject = {marginal.subject}").selectExpr("category", score)
 
 
 def encode(*fields: StructField) -> str:
@@ -81,7 +93,7 @@ def encode(*fields: StructField) -> str:
 def decode(category: str, fields: Sequence[StructField]) -> list[str]:
     """The columns that :func:`encode` made ``category`` from."""
     texts = [f"from_json({category}, 'array<string>')[{n}]" for n in range(len(fields))] if fields[1:] else [category]
-    return [f"CAST({text} AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for text, f in zip(texts, fields)]
+    return [f"CAST({text} AS {field.dataType.simpleString()})" for text, field in zip(texts, fields)]
 
 
 def _ranked_categories(tables: Tables, sets: Sequence[ColumnSet], **more_weights: str) -> DataFrame:
@@ -135,7 +147,9 @@ def _marginal(subject: int, found: list[Row]) -> CategoryMarginal:
         rows=totals.rows_total,
         filled=totals.frequency_total,
         categories=totals.entries_total,
-        mean_bytes=max(totals.entry_bytes_total // totals.entries_total, totals.row_bytes_total // totals.frequency_total),
+        mean_bytes=max(
+            totals.entry_bytes_total // totals.entries_total, totals.row_bytes_total // totals.frequency_total
+        ),
         head_hashes=[row.hash for row in head],
         head_counts=[row.frequency for row in head],
         values=values if len(head) == totals.entries_total and None not in values else None,

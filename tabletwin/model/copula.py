@@ -11,7 +11,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabletwin.functions.sql import interval_index, long_array
 from tabletwin.functions.values import as_number, is_ordered, role_of
 from tabletwin.model import categorical, scores
 from tabletwin.model.categorical import CategoryMarginal, fit_categories
@@ -67,7 +66,8 @@ def with_scores(df: DataFrame, variables: Sequence[Variable], *also: str) -> Dat
         encode = as_number if isinstance(variable.marginal, NumericMarginal) else categorical.encode
         values.append(f"{encode(*(df.schema[column] for column in variable.columns))} AS score_{n}")
     scored = {f"score_{n}": F.expr(variable.marginal.score(f"score_{n}")) for n, variable in enumerate(variables)}
-    return spread(df).selectExpr(*values, *also).withColumns(scored)
+    rows = df.selectExpr(*values, *also)
+    return spread(rows).withColumns(scored) if scored else rows
 
 
 def score_moments(scored: Tables) -> dict[str, Moments]:
@@ -118,18 +118,11 @@ def score_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     fitted, dictionary = fit_variables({"table": df}, {"table": [(column,) for column in columns]})
     variables = fitted["table"]
-    large = {
-        f"score_{n}": variable
-        for n, variable in enumerate(variables)
-        if isinstance(variable.marginal, CategoryMarginal) and variable.marginal.categories > categorical.HEAD_CATEGORIES
-    }
+    large = {f"score_{n}": variable for n, variable in enumerate(variables) if _has_rare_categories(variable)}
     texts = [f"{categorical.encode(df.schema[v.columns[0]])} AS {name}_of" for name, v in large.items()]
     scored = with_scores(df, variables, *texts)
-    grid = np.linspace(-7, 7, 1_793)
     for name, variable in large.items():
-        place = interval_index(scores.normal_cdf(grid), f"(start + frequency / 2) / {variable.marginal.filled}")
-        entries = dictionary.where(f"subject = {variable.marginal.subject}")
-        entries = entries.selectExpr(f"category AS {name}_of", f"{long_array(grid * scores.SCORE_UNIT)}[{place}] AS {name}")
+        entries = categorical.entry_scores(dictionary, variable.marginal).toDF(f"{name}_of", name)
         scored = lookup(scored.drop(name), entries, f"{name}_of")
     moments = score_moments({"table": scored.select(*(f"score_{n}" for n in range(len(columns))))})["table"]
     return small_frame(
@@ -143,6 +136,11 @@ def score_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def _has_rare_categories(variable: Variable) -> bool:
+    marginal = variable.marginal
+    return isinstance(marginal, CategoryMarginal) and marginal.categories > len(marginal.head_counts)
+
+
 def factor(covariance: np.ndarray) -> np.ndarray:
     """A matrix F such that ``F @ F.T`` is the nearest valid covariance; estimates made pair by pair may not be."""
     strengths, directions = np.linalg.eigh(covariance)

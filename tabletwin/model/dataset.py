@@ -40,6 +40,7 @@ class TableModel:
             "variables": [{"kind": kinds[type(variable.marginal)], **asdict(variable)} for variable in self.variables],
             "key_formats": self.key_formats,
             "parameters": self.copula.parameters,
+            "gains": self.copula.gains,
             "observed": [part.tolist() for part in self.copula.observed],
             "covariance": self.copula.covariance.tolist(),
         }
@@ -49,7 +50,7 @@ class TableModel:
         variables = [Variable(tuple(v["columns"]), MARGINALS[v["kind"]](**v["marginal"])) for v in saved["variables"]]
         width = len(saved["parameters"])
         covariance = np.reshape(saved["covariance"], (width, width))
-        copula = Copula(saved["parameters"], Moments(*map(np.array, saved["observed"])), covariance)
+        copula = Copula(saved["parameters"], saved["gains"], Moments(*map(np.array, saved["observed"])), covariance)
         return cls(saved["rows"], variables, saved["key_formats"], copula)
 
 
@@ -122,12 +123,13 @@ class DatasetModel:
         The means, deviations and the correlation describe the real rows' normal scores; ``covariance`` is what
         rows are drawn from.
         """
-        rows = [
-            (table, names[i], names[j], seen.pair_rows[i, j], *seen.mean[[i, j]], *seen.deviation[[i, j]])
-            + (seen.correlation[i, j], covariance[i, j])
-            for table, (names, seen, covariance) in ((table, model.copula) for table, model in self.tables.items())
-            for i, j in zip(*np.triu_indices(len(names)))
-        ]
+        rows = []
+        for table, model in self.tables.items():
+            names, _, seen, covariance = model.copula
+            for i, j in zip(*np.triu_indices(len(names))):
+                each = (seen.mean[i], seen.mean[j], seen.deviation[i], seen.deviation[j])
+                together = (seen.correlation[i, j], covariance[i, j])
+                rows.append((table, names[i], names[j], seen.pair_rows[i, j], *each, *together))
         return small_frame(
             self.dictionary.sparkSession,
             rows,

@@ -5,10 +5,11 @@ from __future__ import annotations
 import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from fractions import Fraction
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tabletwin.functions.draws import Draws
@@ -24,6 +25,16 @@ EXACT_SIZES = 64
 CLASSES_PER_OCTAVE = 32
 # An offset that no simple fraction of a row comes close to, so equal families round alike.
 ROUNDING_OFFSET = 2**0.5 - 1
+GIANT_SHARE = 0.02
+GIANT_MULTIPLE = 10
+
+
+def giant_size(children: int, parents: int) -> float:
+    """The family size above which children draw their own effects instead of sharing their parent's.
+
+    A larger family would move its whole table's distributions with a single draw.
+    """
+    return max(GIANT_SHARE * children, GIANT_MULTIPLE * max(1.0, children / max(1, parents)))
 
 
 class Numbered(NamedTuple):
@@ -54,8 +65,8 @@ class Families:
     @classmethod
     def one_each(cls, children: int, parents: int) -> Families:
         """``children`` of the ``parents`` have one child and the others none."""
-        classes = [(size, keys) for size, keys in enumerate([parents - children, children]) if keys]
-        return cls([size for size, _ in classes], [keys for _, keys in classes], [size * keys for size, keys in classes])
+        keys = {size: count for size, count in enumerate([parents - children, children]) if count}
+        return cls(list(keys), list(keys.values()), [size * count for size, count in keys.items()])
 
     @property
     def parent_keys(self) -> int:
@@ -65,6 +76,10 @@ class Families:
     def linked_rows(self) -> int:
         return sum(self.children)
 
+    @property
+    def child_rows(self) -> int:
+        return self.linked_rows + self.null_rows + self.orphan_rows
+
     @property
     def mean_children(self) -> float:
         return self.linked_rows / max(1, self.parent_keys)
@@ -77,18 +92,31 @@ class Families:
     def mean_sizes(self) -> np.ndarray:
         return np.array(self.children, float) / np.array(self.parents, float)
 
+    def size_bias(self) -> float:
+        """The mean normal variable behind a family's size, as its children see it: large families count more."""
+        sizes = np.where(self.mean_sizes > giant_size(self.linked_rows, self.parent_keys), 0.0, self.mean_sizes)
+        children = sizes @ self.parents
+        return float(sizes @ scores.partial_means(self.parents)) * self.parent_keys / children if children else 0.0
+
+    def mean_inverse_size(self) -> float:
+        """The mean of 1 / size over the parents with children."""
+        sizes, parents = self.mean_sizes, np.array(self.parents)
+        return float(np.average(1 / sizes[sizes > 0], weights=parents[sizes > 0])) if self.linked_rows else 1.0
+
     def capped(self, limit: int) -> Families:
         """The same parents with at most ``limit`` children each."""
         return replace(self, children=[min(rows, limit * keys) for rows, keys in zip(self.children, self.parents)])
 
     def score(self, size: str) -> str:
         """SQL for the integer normal score of a family's ``size``."""
-        return f"CAST(get({long_array(scores.integer_scores(self.parents))}, {interval_index(self.smallest, size)}) AS INT)"
+        by_class = long_array(scores.integer_scores(self.parents))
+        return f"CAST(get({by_class}, {interval_index(self.smallest, size)}) AS INT)"
 
     def draw_sizes(self, parents: DataFrame, histogram: DataFrame, draws: Draws) -> DataFrame:
         """Add ``_size``: the rows of a real foreign-key value, drawn with replacement, or 0 if there is none."""
         ticketed = parents.withColumn("_ticket", F.expr(draws.integer("family size", 0, max(0, self.used_keys - 1))))
-        sizes = histogram.where(f"subject = {self.subject}").selectExpr("children AS _size", "start AS _start", "keys AS _keys")
+        own = histogram.where(f"subject = {self.subject}")
+        sizes = own.selectExpr("children AS _size", "start AS _start", "keys AS _keys")
         drawn = join_intervals(
             ticketed, "_ticket", sizes, "_start", "_keys", total=self.used_keys, count=self.used_sizes, row_bytes=8
         )
@@ -101,18 +129,21 @@ class Families:
         rank instead of being drawn, so the one parent with a third of all children is neither missed nor doubled.
         """
         shape = self if self.linked_rows else Families.one_each(1, 1)
-        keys, rows, count = shape.parent_keys, shape.linked_rows, max(1, parents.count)
-        ranks = [before * count / keys for before in itertools.accumulate(shape.parents[:-1], initial=0)]
-        firsts = [before * total / rows for before in itertools.accumulate(shape.children[:-1], initial=0)]
-        slopes = [held * total * keys / (holders * rows * count) for held, holders in zip(shape.children, shape.parents)]
-
-        def first_child(rank: str, cell: str) -> str:
-            beyond = f"({rank} - {double_array(ranks)}[{cell}]) * {double_array(slopes)}[{cell}]"
-            return f"least({total}, floor({double_array(firsts)}[{cell}] + {beyond} + {ROUNDING_OFFSET}D))"
-
+        per_real_parent = Fraction(max(1, parents.count), shape.parent_keys)
+        per_real_child = Fraction(total, shape.linked_rows)
+        # The real Lorenz curve, stretched to the new numbers: each class's first rank, first child and slope.
+        ranks = [before * per_real_parent for before in itertools.accumulate(shape.parents[:-1], initial=0)]
+        firsts = [before * per_real_child for before in itertools.accumulate(shape.children[:-1], initial=0)]
+        slopes = [rows * per_real_child / (keys * per_real_parent) for rows, keys in zip(shape.children, shape.parents)]
+
+        def first_child(rank: str, size_class: str) -> str:
+            start, first, slope = (f"{double_array(knots)}[{size_class}]" for knots in (ranks, firsts, slopes))
+            return f"least({total}, floor({first} + ({rank} - {start}) * {slope} + {ROUNDING_OFFSET}D))"
+
+        classes = [f"{interval_index(ranks, '_rank')} AS _own", f"{interval_index(ranks, '_rank + 1')} AS _next"]
         return (
             ranked_by_share(parents.rows, share, "_row", parents.count, "_rank")
-            .selectExpr("*", f"{interval_index(ranks, '_rank')} AS _own", f"{interval_index(ranks, '_rank + 1')} AS _next")
+            .selectExpr("*", *classes)
             .selectExpr("*", f"{first_child('_rank', '_own')} AS _first")
             .selectExpr("* EXCEPT (_rank, _own, _next)", f"{first_child('_rank + 1', '_next')} - _first AS _size")
         )
@@ -130,31 +161,32 @@ def fit_families(tables: Tables, links: Sequence[Link]) -> tuple[dict[Link, Fami
         F.expr("count(*) AS sizes"),
     )
     found = sorted(classes.collect(), key=lambda row: row.smallest)
-    fitted = {}
-    for subject, link in enumerate(links):
-        linked, orphaned, unset = (
-            [row for row in found if (row.subject, row.kind) == (subject, kind)] for kind in ("parent", "orphan", "null")
-        )
-        used = [row for row in linked + orphaned if row.rows]
-        fitted[link] = Families(
-            smallest=[row.smallest for row in linked],
-            parents=[row.keys for row in linked],
-            children=[row.rows for row in linked],
-            null_rows=sum(row.rows for row in unset),
-            orphan_rows=sum(row.rows for row in orphaned),
-            subject=subject,
-            used_keys=sum(row.keys for row in used),
-            used_sizes=sum(row.sizes for row in used),
-        )
+    fitted = {link: _families(n, [row for row in found if row.subject == n]) for n, link in enumerate(links)}
     start = "sum(keys) OVER (PARTITION BY subject ORDER BY children) - keys AS start"
     return fitted, occurring_sizes(histogram).selectExpr("*", start)
 
 
+def _families(subject: int, classes: list[Row]) -> Families:
+    linked = [row for row in classes if row.kind == "parent"]
+    used = [row for row in classes if row.kind != "null" and row.rows]
+    return Families(
+        smallest=[row.smallest for row in linked],
+        parents=[row.keys for row in linked],
+        children=[row.rows for row in linked],
+        null_rows=sum(row.rows for row in classes if row.kind == "null"),
+        orphan_rows=sum(row.rows for row in classes if row.kind == "orphan"),
+        subject=subject,
+        used_keys=sum(row.keys for row in used),
+        used_sizes=sum(row.sizes for row in used),
+    )
+
+
 def assign_parents(
     children: Numbered, allotted: Numbered, total: int, draws: Draws, row_bytes: int | None = None
 ) -> DataFrame:
     """Give ``total`` randomly chosen children the columns of a parent, filling each allotted family exactly."""
-    ticketed = shuffle_numbers(children.rows.withColumn("_ticket", F.col("_row")), "_ticket", children.count, draws)
+    numbered = children.rows.withColumn("_ticket", F.col("_row"))
+    ticketed = shuffle_numbers(numbered, "_ticket", children.count, draws.per("'all children'"))
     parents = allotted.rows.drop("_row")
     sizes = {"total": total, "count": allotted.count, "row_bytes": row_bytes}
     return join_intervals(ticketed, "_ticket", parents, "_first", "_size", **sizes).drop("_ticket")

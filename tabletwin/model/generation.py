@@ -14,21 +14,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabletwin.functions.draws import Draws
-from tabletwin.functions.sql import double_literal, quoted
-from tabletwin.functions.values import as_join_key
+from tabletwin.functions.sql import quoted, text_array
+from tabletwin.functions.values import as_join_key, from_number
 from tabletwin.model import categorical
 from tabletwin.model.dataset import DatasetModel, fit_dataset
-from tabletwin.model.families import Families, Numbered, assign_parents
+from tabletwin.model.families import Numbered
 from tabletwin.model.identifiers import KeyPlan, fresh_key
-from tabletwin.model.latent import giant_size, latent_samplers
+from tabletwin.model.latent import latent_samplers
 from tabletwin.model.numeric import NumericMarginal
-from tabletwin.operators.expansion import expand
-from tabletwin.operators.ordering import ranked_by_share, running_totals_by_share, shuffle_numbers
-from tabletwin.runtime import for_each, materialize, ordinals
+from tabletwin.model.parenting import ParentPool
+from tabletwin.operators.ordering import ranked_by_share
+from tabletwin.runtime import for_each, materialize, ordinals, union_all
 from tabletwin.schema import Link, RelationalSchema, Tables
 
-KEY_SUFFIX_BYTES = 20
-MAX_BROADCAST_PARTNERS = 100_000
+LONGEST_NUMBER_BYTES = 20
 
 
 def generate(model: DatasetModel, scale: float = 1.0, seed: int = 42, existing: Tables | None = None) -> Tables:
@@ -48,179 +47,167 @@ def sample_like(
 ) -> DataFrame:
     """Fit one table and draw a look-alike of it with fresh values in ``key``."""
     tables = {"table": df}
-    model = fit_dataset(tables, RelationalSchema.declare(tables, {"table": [key]}), tied_columns={"table": tied_columns})
+    schema = RelationalSchema.declare(tables, {"table": [key]})
+    model = fit_dataset(tables, schema, tied_columns={"table": tied_columns})
     return generate(model, scale, seed)["table"]
 
 
 class _Generation:
-    """Skeletons hold ``_row``, the ``_latent`` array and ``_key_<n>`` for the key in column n."""
+    """One call of :func:`generate`.
+
+    A table's *skeleton* holds ``_row``, the ``_latent`` array of drawn numbers, and ``_key_<n>`` for the key in
+    column n. Children are made from their parents' skeletons, and each table is finished from its own.
+    """
 
     def __init__(self, model: DatasetModel, scale: Fraction, seed: int, existing: Tables) -> None:
         self.spark = model.dictionary.sparkSession
-        self.model, self.scale, self.seed, self.existing = model, scale, seed, existing
+        self.model = model
+        self.schema = model.schema
+        self.scale = scale
+        self.seed = seed
+        self.existing = existing
         self.hierarchical = model.method == "hierarchical"
         self.plans = {table: KeyPlan.of(model.schema, table) for table in model.tables}
         self.samplers = latent_samplers(model)
         self.skeletons: dict[str, Numbered] = {}
 
     def tables(self) -> Tables:
-        for level in self.model.schema.levels():
+        for level in self.schema.levels():
             self.skeletons |= for_each(self.spark, level, self._skeleton)
-        return for_each(self.spark, [table for table in self.model.tables if table not in self.existing], self._finished)
+        wanted = [table for table in self.model.tables if table not in self.existing]
+        return for_each(self.spark, wanted, self._finished)
 
     def _key(self, table: str, column: str) -> str:
-        return f"_key_{self.model.schema.tables[table].names.index(column)}"
+        return f"_key_{self.schema.tables[table].names.index(column)}"
 
     def _effect(self, link: Link) -> str:
         return f"_effect{self._key(link.child_table, link.child_key)}"
 
     def _skeleton(self, table: str) -> Numbered:
-        plan, sampler = self.plans[table], self.samplers[table]
         if table in self.existing:
             rows, count = self._existing_keys(table)
         else:
-            roots = math.floor(self.model.tables[table].rows * self.scale)
-            rows, count = self._children(plan) if plan.links else Numbered(ordinals(self.spark, roots, "_row"), roots)
-            numbers = dict.fromkeys(plan.fresh, "_row") | ({plan.line_number: "_line"} if plan.line_number else {})
-            struct, formats = self.model.schema.tables[table], self.model.tables[table].key_formats
-            keys = {name: fresh_key(number, struct[name].dataType, formats.get(name)) for name, number in numbers.items()}
-            rows = rows.selectExpr("*", *(f"{key} AS {self._key(table, name)}" for name, key in keys.items()))
+            rows, count = self._child_rows(table) if self.plans[table].links else self._root_rows(table)
+            rows = rows.selectExpr("*", *self._own_keys(table))
+        sampler = self.samplers[table]
         seed = F.expr(Draws(self.seed, table, "_row").bits("latent"))
         latent = sampler.draw(seed, [self._effect(link) for link in sampler.stand_ins])
-        rows = rows.select("_row", latent.alias("_latent"), *(name for name in rows.columns if name.startswith("_key")))
-        return Numbered(materialize(rows) if self.model.schema.links_to(table) else rows, count)
+        keys = [column for column in rows.columns if column.startswith("_key")]
+        rows = rows.select("_row", latent.alias("_latent"), *keys)
+        return Numbered(materialize(rows) if self.schema.links_to(table) else rows, count)
+
+    def _root_rows(self, table: str) -> Numbered:
+        count = math.floor(self.model.tables[table].rows * self.scale)
+        return Numbered(ordinals(self.spark, count, "_row"), count)
+
+    def _child_rows(self, table: str) -> Numbered:
+        """The first link brings the rows forth, and the further ones then take them in."""
+        plan = self.plans[table]
+        pools = {link: self._pool(link) for link in plan.links}
+        first = pools.pop(plan.links[0])
+        partner = pools.pop(plan.partner, None)
+        limit = 1 if first.unique else partner.parents.count if partner else None
+        if self.hierarchical:
+            rows, count = first.ranked_children(limit)
+        else:
+            rows, count = first.drawn_children(limit, self.model.size_histogram)
+        if partner:
+            rows = partner.pair_with(rows)
+        if parentless := math.floor(first.unlinked_rows * self.scale):
+            rows = union_all([rows, ordinals(self.spark, parentless, "n").selectExpr(f"n + {count} AS _row")])
+            count += parentless
+
+        room = min([count, *(pool.room_for(count) for pool in pools.values() if not pool.unlinked_rows)])
+        if room < count:
+            rows, count = rows.where(f"_row < {room}"), room
+        for pool in pools.values():
+            rows = pool.adopt(Numbered(rows, count))
+        return Numbered(rows, count)
+
+    def _own_keys(self, table: str) -> list[str]:
+        plan, struct, formats = self.plans[table], self.schema.tables[table], self.model.tables[table].key_formats
+        counters = dict.fromkeys(plan.fresh, "_row")
+        if plan.line_number:
+            counters[plan.line_number] = "_line"
+        return [
+            f"{fresh_key(counter, struct[column].dataType, formats.get(column))} AS {self._key(table, column)}"
+            for column, counter in counters.items()
+        ]
 
     def _existing_keys(self, table: str) -> Numbered:
-        keys = {link.parent_key for link in self.model.schema.links_to(table)}
-        if len(keys) != 1 or self.plans[table].links:
+        columns = {link.parent_key for link in self.schema.links_to(table)}
+        if len(columns) != 1 or self.plans[table].links:
             raise ValueError(f"An existing table must have no parents and one key that children use: {table}")
-        (key,) = keys
-        distinct = self.existing[table].selectExpr(f"{quoted(key)} AS {self._key(table, key)}").dropna().distinct()
-        return self._renumbered(distinct, self._key(table, key))
+        (column,) = columns
+        key = self._key(table, column)
+        return self._renumbered(self.existing[table].selectExpr(f"{quoted(column)} AS {key}").dropna().distinct(), key)
 
     def _renumbered(self, rows: DataFrame, key: str) -> Numbered:
         rows = materialize(rows.drop("_row"))
         count = rows.count()
-        return Numbered(ranked_by_share(rows, Draws(self.seed, "order", key).uniform("place"), key, count, "_row"), count)
-
-    def _parents(self, link: Link) -> Numbered:
-        """The link's possible parents: their key under the child's name, ``_share`` and perhaps an effect."""
-        rows, count = self.skeletons[link.parent_table]
-        key = self._key(link.parent_table, link.parent_key)
-        rivals = [x for x in self.model.schema.links_from(link.child_table) if x.child_key == link.child_key and x != link]
-        for rival in rivals:
-            held = self.skeletons[rival.parent_table].rows
-            held = held.selectExpr(f"{self._key(rival.parent_table, rival.parent_key)} AS _held")
-            own, other = rows.schema[key], held.schema["_held"]
-            same = F.expr(f"{as_join_key(own, other)} = {as_join_key(other, own)}")
-            rows = rows.join(held.hint("merge"), same, "left_semi")
-        if rivals:
-            rows, count = self._renumbered(rows, key)
-        columns = ["_row", f"{key} AS {self._key(link.child_table, link.child_key)}"]
+        place = Draws(self.seed, "order", key).uniform("place")
+        return Numbered(ranked_by_share(rows, place, key, count, "_row"), count)
+
+    def _pool(self, link: Link) -> ParentPool:
+        plan, families = self.plans[link.child_table], self.model.families[link]
+        draws = Draws(self.seed, link.label, "_row")
+        rows, count = self._eligible_parents(link)
+        parent_key = self._key(link.parent_table, link.parent_key)
+        passed_on = [f"{parent_key} AS {self._key(link.child_table, link.child_key)}"]
         if self.hierarchical:
             sampler = self.samplers[link.parent_table]
             block = sampler.effects[link]
-            columns.append(f"_latent[{sampler.sizes[link]}] AS _share")
-            columns.append(f"slice(_latent, {block.start + 1}, {block.stop - block.start}) AS {self._effect(link)}")
-        else:
-            columns.append(f"{Draws(self.seed, link.label, '_row').uniform('popularity')} AS _share")
-        return Numbered(rows.selectExpr(*columns), count)
-
-    def _unlinked_rows(self, link: Link) -> int:
-        """The real child rows without a parent, if generated rows may go without one too."""
-        families = self.model.families[link]
-        optional = self.hierarchical and families.null_rows and link.child_key not in self.plans[link.child_table].required
-        return families.null_rows + families.orphan_rows if optional else 0
-
-    def _children(self, plan: KeyPlan) -> Numbered:
-        first, *further = plan.links
-        parents = {link: self._parents(link) for link in plan.links}
-        limit = 1 if first.child_key in plan.unique else parents[plan.partner].count if plan.partner else None
-        rows, count = self._born(first, parents[first], limit)
-
-        def capacity(link: Link) -> int:
-            return parents[link].count if link.child_key in plan.unique or not parents[link].count else count
-
-        room = min([count, *(capacity(link) for link in further if not self._unlinked_rows(link))])
-        rows, count = (rows.where(f"_row < {room}"), room) if room < count else (rows, count)
-        for link in further:
-            if link == plan.partner:
-                rows = self._with_partners(rows, link, parents[link])
-                continue
-            families, unlinked = self.model.families[link], self._unlinked_rows(link)
-            filled = min(capacity(link), count - count * unlinked // max(1, unlinked + families.linked_rows))
-            if link.child_key in plan.unique:
-                families = Families.one_each(filled, parents[link].count)
-            allotted = Numbered(self._allotted(link, families, parents[link], filled), parents[link].count)
-            draws = Draws(self.seed, link.label, "0")
-            rows = assign_parents(Numbered(rows, count), allotted, filled, draws, self._parent_bytes(link))
-        return Numbered(rows, count)
-
-    def _born(self, link: Link, parents: Numbered, limit: int | None) -> Numbered:
-        """The rows that a table's first link brings forth, with ``_line`` counting from 0 in each family."""
-        families = self.model.families[link]
-        if self.hierarchical:
-            families = families if limit is None else families.capped(limit)
-            total = parents.count * families.linked_rows // max(1, families.parent_keys)
-            sized = self._allotted(link, families, parents, total)
+            share = f"_latent[{sampler.sizes[link]}]"
+            passed_on.append(f"slice(_latent, {block.start + 1}, {block.stop - block.start}) AS {self._effect(link)}")
         else:
-            sized = families.draw_sizes(parents.rows, self.model.size_histogram, Draws(self.seed, link.label, "_row"))
-            sized = sized if limit is None else sized.withColumn("_size", F.expr(f"least(_size, {limit})"))
-            sized = materialize(sized.drop("_share"))
-            total = sized.agg(F.sum("_size")).first()[0] or 0
-            sized = running_totals_by_share(sized, f"_row / {max(1, parents.count)}", "_row", "_size", parents.count)
-            sized = sized.withColumnRenamed("_size_before", "_first").drop("_size_total")
-        rows = expand(sized.drop("_row"), "_first", "_size", "_row", total)
-        rows = rows.selectExpr("* EXCEPT (_first, _size)", "_row - _first AS _line")
-        unlinked = math.floor(self._unlinked_rows(link) * self.scale)
-        if unlinked:
-            strays = ordinals(self.spark, unlinked, "_row").selectExpr(f"_row + {total} AS _row")
-            rows = rows.unionByName(strays, allowMissingColumns=True)
-        return Numbered(rows, total + unlinked)
-
-    def _allotted(self, link: Link, families: Families, parents: Numbered, total: int) -> DataFrame:
-        allotted = families.allot(parents, "_share", total).drop("_share")
-        if not self.hierarchical:
-            return allotted
-        shared = f"IF(_size > {double_literal(giant_size(total, parents.count))}, NULL, {self._effect(link)})"
-        return allotted.withColumn(self._effect(link), F.expr(shared))
-
-    def _with_partners(self, rows: DataFrame, link: Link, partners: Numbered) -> DataFrame:
-        """Each family goes through the partners in a random order of its own, so none comes twice."""
-        family = Draws(self.seed, link.label, "_row - _line")
-        rows = shuffle_numbers(rows.withColumn("_partner", F.col("_line")), "_partner", partners.count, family)
-        keys = partners.rows.withColumnRenamed("_row", "_partner").drop("_share")
-        keys = F.broadcast(keys) if partners.count <= MAX_BROADCAST_PARTNERS else keys.hint("merge")
-        return rows.join(keys, "_partner", "left").drop("_partner")
+            share = draws.uniform("popularity")
+        may_be_null = self.hierarchical and families.null_rows > 0 and link.child_key not in plan.required
+        return ParentPool(
+            Numbered(rows.selectExpr("_row", f"{share} AS _share", *passed_on), count),
+            families,
+            draws,
+            unique=link.child_key in plan.unique,
+            unlinked_rows=families.null_rows + families.orphan_rows if may_be_null else 0,
+            effect=self._effect(link) if self.hierarchical else None,
+            row_bytes=self._parent_bytes(link),
+        )
+
+    def _eligible_parents(self, link: Link) -> Numbered:
+        """The parent's skeleton. Where the same column links to other tables too, only the keys that all hold."""
+        rows, count = self.skeletons[link.parent_table]
+        siblings = self.schema.links_from(link.child_table)
+        others = [other for other in siblings if other.child_key == link.child_key and other != link]
+        key = self._key(link.parent_table, link.parent_key)
+        for other in others:
+            other_key = self._key(other.parent_table, other.parent_key)
+            held = self.skeletons[other.parent_table].rows.selectExpr(f"{other_key} AS _held")
+            ends = rows.schema[key], held.schema["_held"]
+            same = F.expr(f"{as_join_key(*ends)} = {as_join_key(*reversed(ends))}")
+            rows = rows.join(held.hint("merge"), same, "left_semi")
+        return self._renumbered(rows, key) if others else Numbered(rows, count)
 
     def _parent_bytes(self, link: Link) -> int | None:
-        """A bound on the size of what a child takes from this parent, if its keys are fresh ones."""
         if link.parent_table in self.existing or link.parent_key not in self.plans[link.parent_table].fresh:
             return None
         key_format = self.model.tables[link.parent_table].key_formats.get(link.parent_key, "")
-        effect = len(self.samplers[link.child_table].offsets) if self.hierarchical else 0
-        return len(key_format.encode()) + KEY_SUFFIX_BYTES + 8 * effect
+        effect_width = len(self.samplers[link.child_table].offsets) if self.hierarchical else 0
+        return len(key_format.encode()) + LONGEST_NUMBER_BYTES + 8 * effect_width
 
     def _finished(self, table: str) -> DataFrame:
-        """Turn the skeleton's shares into values of the real columns."""
-        struct, draws = self.model.schema.tables[table], Draws(self.seed, table, "_row")
-        columns = {name: f"{self._key(table, name)} AS {quoted(name)}" for name in self.plans[table].columns}
-        places, joined = [], {}
-        for n, variable in enumerate(self.model.tables[table].variables):
-            marginal, fields = variable.marginal, [struct[name] for name in variable.columns]
-            share, place = f"_latent[{n}]", f"_place_{n}"
-            is_null = f"{draws.uniform(f'null {n}')} < {double_literal(marginal.null_rate)}" if marginal.null_rate else "false"
+        """Turn the skeleton's keys and drawn numbers into the real table's columns."""
+        struct, variables = self.schema.tables[table], self.model.tables[table].variables
+        drawn = [f"nanvl(_latent[{n}], NULL) AS _drawn_{n}" for n in range(len(variables))]
+        rows = self.skeletons[table].rows.selectExpr("* EXCEPT (_latent)", *drawn)
+        columns = {column: self._key(table, column) for column in self.plans[table].columns}
+        for n, variable in enumerate(variables):
+            marginal, number, text = variable.marginal, f"_drawn_{n}", f"_text_{n}"
+            fields = [struct[column] for column in variable.columns]
             if isinstance(marginal, NumericMarginal):
-                places.append(f"{marginal.cell(share)} AS {place}")
-                values = [f"IF({is_null}, NULL, {marginal.value(share, place, fields[0].dataType)}) AS {quoted(fields[0].name)}"]
+                values = [from_number(number, fields[0].dataType)]
+            elif marginal.values is None:
+                rows = categorical.join_entries(rows, f"bigint({number})", self.model.dictionary, marginal, text)
+                values = categorical.decode(text, fields)
             else:
-                places.append(f"{marginal.ticket(share)} AS {place}")
-                if marginal.values is None:
-                    joined[n] = marginal
-                category = f"_category_{n}" if n in joined else marginal.inline_value(place)
-                values = categorical.decode(f"IF({is_null}, NULL, {category})", fields)
+                values = categorical.decode(f"get({text_array(marginal.values)}, int({number}))", fields)
             columns |= zip(variable.columns, values)
-        rows = self.skeletons[table].rows.selectExpr("*", *places)
-        for n, marginal in joined.items():
-            rows = marginal.join_value(rows, f"_place_{n}", self.model.dictionary, f"_category_{n}")
-        return rows.selectExpr(*(columns[name] for name in struct.names))
+        return rows.selectExpr(*(f"{columns[column]} AS {quoted(column)}" for column in struct.names))

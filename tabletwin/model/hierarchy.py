@@ -7,6 +7,7 @@ the scores of all its children; what varies within a family is pooled over the l
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -16,17 +17,20 @@ from pyspark.sql import functions as F
 
 from tabletwin.functions.sql import quoted
 from tabletwin.functions.values import as_join_key, as_number
-from tabletwin.model import scores
-from tabletwin.model.copula import Moments, Variable, nearest_correlation, nearest_covariance, score_moments, with_scores
+from tabletwin.model import copula, scores
+from tabletwin.model.copula import Moments, Variable
 from tabletwin.model.families import Families
 from tabletwin.operators.skew import lookup
 from tabletwin.runtime import for_each, materialize, session_of
 from tabletwin.schema import Link, Tables, levels
 
+# Nearly constant columns are corrected for ties only this far, or their noise would be blown up.
 WEAKEST_SIGNAL = 0.3
 # Above this mean of 1 / family size, too few families have two children to show what siblings share.
 MOSTLY_ONLY_CHILDREN = 0.9
+# Directions with less than this share of the largest variance are ignored when regressing on a parent.
 COLLINEAR = 0.02
+TINY = 1e-12
 
 
 class Copula(NamedTuple):
@@ -34,10 +38,11 @@ class Copula(NamedTuple):
 
     ``parameters`` names its dimensions: the table's variables, then a family size per child link, then per
     child link the means of all the child's parameters. ``observed`` describes the real scores, and
-    ``covariance`` the normal variables behind them.
+    ``covariance`` the normal variables behind them. ``gains`` make up for how ties weaken each score.
     """
 
     parameters: list[str]
+    gains: list[float]
     observed: Moments
     covariance: np.ndarray
 
@@ -75,39 +80,46 @@ def fit_copulas(
     tables: Tables, variables: Mapping[str, Sequence[Variable]], families: Mapping[Link, Families]
 ) -> dict[str, Copula]:
     """Fit every table's copula, extended along the links of ``families``; without any, tables stand alone."""
-    leaves_first = list(reversed(levels(tables, list(families))))
-    below = {table: [link for link in families if link.parent_table == table] for table in tables}
+    leaves_first = levels(tables, list(families))[::-1]
     extended: Tables = {}
+
+    def extend(table: str) -> DataFrame:
+        return _extended(table, tables[table], variables[table], families, extended)
+
     for level in leaves_first:
-        extended |= for_each(
-            session_of(tables), level, lambda table: _extended(table, tables[table], variables[table], families, extended)
-        )
-    observed = score_moments({table: df.select(*_parameters(df)) for table, df in extended.items()})
+        extended |= for_each(session_of(tables), level, extend)
+    observed = copula.score_moments({table: df.select(*_parameters(df)) for table, df in extended.items()})
 
     copulas: dict[str, Copula] = {}
-    gains: dict[str, np.ndarray] = {}
-    for table in (table for level in leaves_first for table in level):
-        names = ["+".join(variable.columns) for variable in variables[table]]
-        names += [f"count({link.child_table}.{link.child_key})" for link in below[table]]
-        own = slice(0, len(names))
-        names += [
-            f"mean({link.child_table}.{link.child_key}: {name})"
-            for link in below[table]
-            for name in copulas[link.child_table].parameters
-        ]
-        cells = [variable.marginal.counts for variable in variables[table]] + [families[x].parents for x in below[table]]
-        own_gains = [1 / max(WEAKEST_SIGNAL, scores.signal(counts)) for counts in cells]
-        gains[table] = np.concatenate([own_gains, *(gains[link.child_table] for link in below[table])])
-
-        covariance = observed[table].covariance * np.outer(gains[table], gains[table])
-        covariance[own, own] = nearest_correlation(covariance[own, own])
-        for link, block in effect_blocks(table, below[table], copulas, len(names)).items():
-            child = link.child_table
-            _isolate_effect(covariance, own, block, families[link], copulas[child], gains[child])
-        copulas[table] = Copula(names, observed[table], covariance)
+    for table in itertools.chain.from_iterable(leaves_first):
+        below = {link: sizes for link, sizes in families.items() if link.parent_table == table}
+        copulas[table] = _copula(table, variables[table], below, observed[table], copulas)
     return copulas
 
 
+def _copula(
+    table: str,
+    variables: Sequence[Variable],
+    below: Mapping[Link, Families],
+    observed: Moments,
+    copulas: Mapping[str, Copula],
+) -> Copula:
+    """From the moments of a table's scores to the covariance of the normal variables behind them."""
+    names = ["+".join(variable.columns) for variable in variables] + [f"count({link.child})" for link in below]
+    cells = [variable.marginal.counts for variable in variables] + [families.parents for families in below.values()]
+    gains = [1 / max(WEAKEST_SIGNAL, scores.signal(counts)) for counts in cells]
+    for link in below:
+        names += [f"mean({link.child}: {name})" for name in copulas[link.child_table].parameters]
+        gains += copulas[link.child_table].gains
+
+    own = slice(0, len(cells))
+    covariance = observed.covariance * np.outer(gains, gains)
+    covariance[own, own] = copula.nearest_correlation(covariance[own, own])
+    for link, block in effect_blocks(table, list(below), copulas, len(names)).items():
+        _isolate_effect(covariance, own, block, below[link], copulas[link.child_table])
+    return Copula(names, gains, observed, covariance)
+
+
 def _parameters(extended: DataFrame) -> list[str]:
     return [column for column in extended.columns if not column.startswith("key_")]
 
@@ -119,7 +131,7 @@ def _extended(
     up = {n: link.child_key for n, link in enumerate(families) if link.child_table == table}
     down = {n: link for n, link in enumerate(families) if link.parent_table == table}
     keys = up | {n: link.parent_key for n, link in down.items()}
-    rows = with_scores(df, variables, *(f"{quoted(column)} AS key_{n}" for n, column in keys.items()))
+    rows = copula.with_scores(df, variables, *(f"{quoted(column)} AS key_{n}" for n, column in keys.items()))
     sizes, means = [], []
     for n, link in down.items():
         child = children[link.child_table]
@@ -131,24 +143,25 @@ def _extended(
     return materialize(rows) if up else rows
 
 
-def _isolate_effect(
-    covariance: np.ndarray, own: slice, block: slice, families: Families, child: Copula, gains: np.ndarray
-) -> None:
-    """Reduce ``block`` from the covariance of family means to that of the effects behind them.
+def _isolate_effect(covariance: np.ndarray, own: slice, block: slice, families: Families, child: Copula) -> None:
+    """Reduce ``block`` in place from the covariance of family means to that of the effects behind them.
 
     A mean of n children holds 1/n of the variation within families too. Left in, it would make generated
     siblings too alike; one-way analysis of variance takes it out.
     """
-    explained = covariance[block, own] @ np.linalg.pinv(covariance[own, own], COLLINEAR, True) @ covariance[own, block]
-    sizes, parents = families.mean_sizes, np.array(families.parents)
-    inverse_size = np.average(1 / sizes[sizes > 0], weights=parents[sizes > 0]) if families.linked_rows else 1.0
-    filled = child.observed.pair_rows.diagonal() / max(1, families.linked_rows + families.null_rows + families.orphan_rows)
-    noise = np.minimum(1.0, inverse_size / np.maximum(filled, 1e-9))
-    among_children = child.observed.covariance * np.outer(gains, gains)
-    excess = covariance[block, block] - explained - np.sqrt(np.outer(noise, noise)) * (among_children - explained)
-    stretch = np.where(noise <= MOSTLY_ONLY_CHILDREN, 1 / np.sqrt(1 - np.minimum(noise, MOSTLY_ONLY_CHILDREN)), 0.0)
-    covariance[block, block] = explained + nearest_covariance(excess * np.outer(stretch, stretch))
-
+    slopes = covariance[block, own] @ np.linalg.pinv(covariance[own, own], rcond=COLLINEAR, hermitian=True)
+    explained_by_parent = slopes @ covariance[own, block]
+    among_means = covariance[block, block] - explained_by_parent
+    among_children = child.observed.covariance * np.outer(child.gains, child.gains) - explained_by_parent
+
+    filled_share = child.observed.pair_rows.diagonal() / max(1, families.child_rows)
+    leak = np.minimum(1.0, families.mean_inverse_size() / np.maximum(filled_share, TINY))
+    stretch = np.where(leak <= MOSTLY_ONLY_CHILDREN, 1 / np.sqrt(np.maximum(1 - leak, TINY)), 0.0)
+    shared_by_siblings = (among_means - np.sqrt(np.outer(leak, leak)) * among_children) * np.outer(stretch, stretch)
+    covariance[block, block] = explained_by_parent + copula.nearest_covariance(shared_by_siblings)
+
+    # An effect can't vary more than the children it acts on.
+    excess = covariance.diagonal()[block] / np.maximum(child.covariance.diagonal(), TINY)
     shrink = np.ones(len(covariance))
-    shrink[block] = np.sqrt(np.minimum(1.0, child.covariance.diagonal() / np.maximum(covariance.diagonal()[block], 1e-12)))
+    shrink[block] = 1 / np.sqrt(np.maximum(1.0, excess))
     covariance *= np.outer(shrink, shrink)

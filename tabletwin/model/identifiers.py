@@ -55,7 +55,9 @@ class KeyPlan:
                 line_number = own_members[-1]
             else:
                 fresh.append(own_members[-1])
-        return cls(tuple(links), frozenset(unique), frozenset({*unique, *primary_key}), tuple(fresh), line_number, partner)
+        return cls(
+            tuple(links), frozenset(unique), frozenset({*unique, *primary_key}), tuple(fresh), line_number, partner
+        )
 
     @property
     def columns(self) -> set[str]:

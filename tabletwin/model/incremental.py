@@ -62,7 +62,9 @@ class RunningCounts:
         return self.store.read("summary") if "summary" in self.store.parts else self._summary(self._saved("sizes"))
 
     def _saved(self, table: str) -> DataFrame:
-        return self.store.read(table) if table in self.store.parts else small_frame(self.store.spark, [], SAVED_TABLES[table])
+        if table in self.store.parts:
+            return self.store.read(table)
+        return small_frame(self.store.spark, [], SAVED_TABLES[table])
 
     def _summary(self, sizes: DataFrame) -> DataFrame:
         return with_labels(size_summary(sizes), [(key,) for key in self.columns["keys"]], "child_key string").fillna(0)
@@ -83,14 +85,16 @@ class RunningCounts:
         part = self._write_counts("keys", rows)
         added = self.store.read_parts([part])
         earlier = self._saved("keys").join(added, ["subject", "value"], "left_semi")
-        moves = (
+        histogram = (
             earlier.withColumn("before", F.col("rows"))
             .unionByName(added.withColumn("before", F.lit(0)))
             .groupBy("subject", "value")
             .agg(F.expr("sum(before) AS before"), F.expr("sum(rows) AS after"))
             .selectExpr("subject", "explode(map(before, -1L, after, 1L)) AS (children, keys)")
+            .unionByName(self._saved("sizes"))
+            .groupBy("subject", "children")
+            .agg(F.expr("sum(keys) AS keys"))
         )
-        histogram = moves.unionByName(self._saved("sizes")).groupBy("subject", "children").agg(F.expr("sum(keys) AS keys"))
         sizes = self.store.write("sizes", histogram.where("children > 0 AND keys > 0"))
         summary = self.store.write("summary", self._summary(self.store.read_parts([sizes])))
         return {"keys": self.store.with_part("keys", part, _summed), "sizes": [sizes], "summary": [summary]}

@@ -1,4 +1,4 @@
-"""Drawing each generated row's correlated normal variables."""
+"""Drawing each generated row's correlated values, as matrix arithmetic on Arrow batches."""
 
 from __future__ import annotations
 
@@ -12,32 +12,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from tabletwin.model import scores
+from tabletwin.model.categorical import CategoryMarginal
 from tabletwin.model.copula import factor
 from tabletwin.model.dataset import DatasetModel
-from tabletwin.model.families import Families
 from tabletwin.model.hierarchy import effect_blocks
+from tabletwin.model.numeric import NumericMarginal
 from tabletwin.schema import Link
 
-# A family this large would move its table's distributions with a single draw, so its rows draw their own effects.
-GIANT_SHARE = 0.02
-GIANT_MULTIPLE = 10
-
 # The constants of the SplitMix64 generator (Steele, Lea and Flood, 2014).
 _GOLDEN_GAMMA, _FIRST_MIX, _SECOND_MIX = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
 
-def giant_size(children: int, parents: int) -> float:
-    """The family size above which children don't share their parent's effect."""
-    return max(GIANT_SHARE * children, GIANT_MULTIPLE * max(1.0, children / max(1, parents)))
-
-
 class LatentSampler(NamedTuple):
-    """A table's variables as its parents' effects plus correlated noise.
+    """A table's normal variables as its parents' effects plus correlated noise.
 
-    The drawn array starts with a share between 0 and 1 for each of the ``deviations``; the effects for the
-    table's own children follow. ``sizes`` and ``effects`` say where each child link's entries lie.
+    The drawn array holds each of the ``marginals``' quantile, or NaN for null; then per child link a share between
+    0 and 1 for the size of the family; then the effects for the table's own children. ``sizes`` and ``effects`` say
+    where each child link's entries lie.
     """
 
+    marginals: list[NumericMarginal | CategoryMarginal]
     noise: np.ndarray
     stand_ins: dict[Link, np.ndarray]
     offsets: np.ndarray
@@ -47,16 +41,20 @@ class LatentSampler(NamedTuple):
 
     def draw(self, seed: Column, inherited: Sequence[str]) -> Column:
         """The array for a row's 64-bit ``seed`` and its ``inherited`` effects, one column per parent link."""
-        noise, stand_ins, offsets, deviations = self.noise, list(self.stand_ins.values()), self.offsets, self.deviations
+        marginals, noise, _, offsets, deviations, _, _ = self
+        stand_ins = list(self.stand_ins.values())
 
         def latents(*columns: pa.Array) -> pa.Array:
             seeds = columns[0].to_numpy().view(np.uint64)
-            values = offsets[:, None] + _correlated(noise, seeds, 0)
-            for stream, (stand_in, effect) in enumerate(zip(stand_ins, columns[1:]), start=1):
+            values = offsets[:, None] + _correlated(noise, seeds, stream=1)
+            for stream, (stand_in, effect) in enumerate(zip(stand_ins, columns[1:]), start=2):
                 absent = effect.is_null().to_numpy(zero_copy_only=False)
                 values[:, ~absent] += effect.flatten().to_numpy().reshape(-1, len(offsets)).T
                 values[:, absent] += _correlated(stand_in, seeds[absent], stream)
             values[: len(deviations)] = scores.normal_cdf(values[: len(deviations)] / deviations[:, None])
+            for n, marginal in enumerate(marginals):
+                is_null = _uniform(seeds, n) < marginal.null_rate
+                values[n] = np.nan if is_null.all() else np.where(is_null, np.nan, marginal.quantiles(values[n]))
             return pa.ListArray.from_arrays(np.arange(0, values.size + 1, len(offsets)), values.T.ravel())
 
         if not len(offsets):
@@ -92,21 +90,15 @@ def latent_samplers(model: DatasetModel) -> dict[str, LatentSampler]:
         noise = factor(copulas[table].covariance - sum(inherited.values()))
         covariance = noise @ noise.T + sum(inherited.values())
         effects = effect_blocks(table, links, copulas, len(covariance))
-        variables = len(model.tables[table].variables)
-        sizes = {link: variables + n for n, link in enumerate(effects)}
-        deviations = np.sqrt(covariance.diagonal()[: variables + len(sizes)])
+        marginals = [variable.marginal for variable in model.tables[table].variables]
+        sizes = {link: len(marginals) + n for n, link in enumerate(effects)}
+        deviations = np.sqrt(covariance.diagonal()[: len(marginals) + len(sizes)])
         offsets = np.zeros(len(covariance))
         for link, block in effects.items():
             passed_down[link] = covariance[block, block]
-            offsets[block] = -covariance[block, sizes[link]] / deviations[sizes[link]] * _size_bias(model.families[link])
+            # Effects that rise with the family's size would otherwise shift the children's mean away from 0.
+            slope = covariance[block, sizes[link]] / deviations[sizes[link]]
+            offsets[block] = -slope * model.families[link].size_bias()
         stand_ins = {link: factor(effect) for link, effect in inherited.items()}
-        samplers[table] = LatentSampler(noise, stand_ins, offsets, deviations, sizes, effects)
+        samplers[table] = LatentSampler(marginals, noise, stand_ins, offsets, deviations, sizes, effects)
     return samplers
-
-
-def _size_bias(families: Families) -> float:
-    """The mean normal variable behind a family's size, as seen by its children: large families count more."""
-    sizes = families.mean_sizes
-    sizes = np.where(sizes > giant_size(families.linked_rows, families.parent_keys), 0.0, sizes)
-    children = sizes @ families.parents
-    return float(sizes @ scores.partial_means(families.parents)) * families.parent_keys / children if children else 0.0

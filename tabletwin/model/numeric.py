@@ -9,19 +9,19 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType
 
-from tabletwin.functions.sql import double_array, double_literal, interval_index, long_array
-from tabletwin.functions.values import as_number, from_number, is_ordered
+from tabletwin.functions.sql import double_array, interval_index, long_array
+from tabletwin.functions.values import as_number, is_ordered, role_of
 from tabletwin.model import scores
 from tabletwin.operators.melting import ColumnName, label_columns, melt
 from tabletwin.operators.ordering import running_totals
 from tabletwin.schema import Tables
 
-BINS_PER_OCTAVE = 8
+BINS_PER_OCTAVE = 128
+LOWEST_OCTAVE = -1_075
 REFINED_BINS = 2_048
 MIN_SPLIT = 32
-# No cell spreads more than this share of a column over different values, which bounds the error of its CDF.
+# No cell spreads much more than this share of a column over different values, which bounds the error of its CDF.
 MAX_CELL_SHARE = 1 / 128
 CELLS_PER_SCORE = 8
 MAX_UNMERGED_CELLS = 256
@@ -52,32 +52,17 @@ class NumericMarginal:
         score = f"get({long_array(scores.integer_scores(self.counts))}, {interval_index(self.lows, number)})"
         return f"CAST(IF({number} IS NULL, NULL, {score}) AS INT)"
 
-    def cell(self, share: str) -> str:
-        """SQL for the cell that holds the quantile ``share``."""
-        return interval_index(self._starts, share)
-
-    def value(self, share: str, cell: str, data_type: DataType) -> str:
-        """SQL for the quantile ``share``, rounded like the real values and never outside their range."""
-        if not self.counts:
-            return f"CAST(NULL AS {data_type.simpleString()})"
-        step = 0.0 if self.decimals is None else 10.0**-self.decimals
-        step = SECONDS_PER_DAY if isinstance(data_type, DateType) else step
-        lows, highs = np.array(self.lows), np.array(self.highs)
-        margin = np.where(lows < highs, 0.499 * step, 0.0)
-        within = f"(({share} - {double_array(self._starts)}[{cell}]) / {double_array(self._shares)}[{cell}])"
-        number = f"{double_array(lows - margin)}[{cell}] + {within} * {double_array(highs - lows + 2 * margin)}[{cell}]"
-        if self.decimals is not None:
-            number = f"rint(({number}) * 1e{self.decimals}D) / 1e{self.decimals}D"
-        clamped = f"least(greatest({number}, {double_literal(lows[0])}), {double_literal(highs[-1])})"
-        return from_number(f"({clamped} + 0D)", data_type)
-
-    @property
-    def _shares(self) -> np.ndarray:
-        return np.array(self.counts) / max(1, sum(self.counts))
-
-    @property
-    def _starts(self) -> np.ndarray:
-        return np.cumsum(self._shares) - self._shares
+    def quantiles(self, shares: np.ndarray) -> np.ndarray:
+        """The values at the given shares, rounded like the real ones and never outside their cell."""
+        counts = np.array(self.counts, float)
+        rows, ends = shares * counts.sum(), np.cumsum(counts)
+        cell = np.searchsorted(ends[:-1], rows, side="right")
+        low, high = np.take(self.lows, cell), np.take(self.highs, cell)
+        within = 1 - (ends[cell] - rows) / counts[cell]
+        if self.decimals is None:
+            return np.clip(low + within * (high - low), low, high)
+        half_step = 0.5 / 10**self.decimals
+        return np.clip((low - half_step + within * (high - low + 2 * half_step)).round(self.decimals), low, high) + 0.0
 
 
 def ordered_columns(tables: Tables) -> list[ColumnName]:
@@ -85,26 +70,30 @@ def ordered_columns(tables: Tables) -> list[ColumnName]:
 
 
 def fit_numeric(tables: Tables, columns: Sequence[ColumnName]) -> dict[ColumnName, NumericMarginal]:
-    """Fit all ``columns`` together, usually in two scans that shuffle only bin counts.
+    """Fit all ``columns`` together, usually in one scan that shuffles only bin counts.
 
-    The first scan counts logarithmic bins. Each further scan splits the bins that are still too full. Unlike a
-    quantile sketch, this gives the same result whatever the order of the rows.
+    The first scan counts numbers in logarithmic bins and times by day. Each further scan splits the bins that are
+    still too full. Unlike a quantile sketch, this gives the same result whatever the order of the rows.
     """
-    cells: dict[ColumnName, pd.DataFrame] = {}
-    rows: dict[ColumnName, int] = {}
-    if columns:
-        octaves = f"sign(value) * (floor(log2(abs(value)) * {BINS_PER_OCTAVE}) + 1100 * {BINS_PER_OCTAVE})"
-        values = melt(tables, columns, value=as_number)
-        for column, found in zip(columns, _count_bins(values, f"IF(value = 0, 0, {octaves})", len(columns))):
-            rows[column], cells[column] = int(found["rows"].sum()), found.dropna()
+    if not columns:
+        return {}
+    values = melt(tables, columns, value=as_number, is_time=lambda field: role_of(field.dataType) == "datetime")
+    by_day = f"floor(value / {SECONDS_PER_DAY})"
+    by_magnitude = f"int(sign(value)) * floor((log2(abs(value)) - {LOWEST_OCTAVE}) * {BINS_PER_OCTAVE})"
+    bin_number = f"CASE WHEN is_time THEN {by_day} WHEN value = 0 THEN 0 ELSE {by_magnitude} END"
+    binned = dict(zip(columns, _count_bins(values, bin_number, len(columns))))
+    rows = {column: int(found["rows"].sum()) for column, found in binned.items()}
+    cells = {column: found.dropna() for column, found in binned.items()}
     while crowded := {column: full for column, found in cells.items() if len(full := _too_full(found))}:
         values = melt(tables, list(crowded), value=as_number)
         for column, found in zip(crowded, _split_bins(values, list(crowded.values()))):
-            cells[column] = pd.concat([cells[column].drop(crowded[column].index), found]).sort_values("low", ignore_index=True)
+            untouched = cells[column].drop(crowded[column].index)
+            cells[column] = pd.concat([untouched, found]).sort_values("low", ignore_index=True)
     return {column: _marginal(rows[column], found) for column, found in cells.items()}
 
 
 def _count_bins(values: DataFrame, bin_number: str, subjects: int) -> list[pd.DataFrame]:
+    """Per subject, each bin's extremes, rows and decimal places. The bins are fixed, so this doesn't grow with rows."""
     exact_to = " ".join(f"WHEN rint(value * 1e{n}D) / 1e{n}D = value THEN {n}" for n in DECIMAL_PLACES)
     counted = values.groupBy("subject", F.expr(f"{bin_number} AS bin")).agg(
         F.expr("min(value) AS low"),
@@ -138,7 +127,8 @@ def _marginal(rows: int, cells: pd.DataFrame) -> NumericMarginal:
     """Merge neighbouring cells, less so in the tails, where a wide cell would distort the mean."""
     if len(cells) > MAX_UNMERGED_CELLS:
         share = cells["rows"] / cells["rows"].sum()
-        place = np.floor((share.cumsum() - share / 2) / MAX_CELL_SHARE + CELLS_PER_SCORE * scores.mid_scores(cells["rows"]))
+        by_share = (share.cumsum() - share / 2) / MAX_CELL_SHARE
+        place = np.floor(by_share + CELLS_PER_SCORE * scores.mid_scores(cells["rows"]))
         alone = share > MAX_CELL_SHARE / 2
         opens = (place.diff() != 0) | alone | alone.shift(fill_value=True) | (np.sign(cells["low"]).diff() != 0)
         cells = cells.groupby(opens.cumsum()).agg({"low": "min", "high": "max", "rows": "sum", "decimals": "max"})
@@ -168,7 +158,7 @@ def exact_percentiles(tables: Tables, columns: Sequence[ColumnName]) -> DataFram
         .selectExpr(
             *label_columns(columns, "table_name", "column_name"),
             "CAST(percent AS INT) AS percent",
-            f"below + (above * ({fraction}) - below * ({fraction})) AS quantile",
+            f"least(above, below + (above - below) * ({fraction})) AS quantile",
             "(rows_total - filled_total) / rows_total AS null_rate",
         )
     )
@@ -181,7 +171,9 @@ def approx_percentiles(tables: Tables, columns: Sequence[ColumnName], rank_error
         melt(tables, columns, value=as_number)
         .dropna()
         .groupBy("subject")
-        .agg(F.expr("count(*) AS value_count"), F.expr(f"concat(array(min(value)), {inner}, array(max(value))) AS grid"))
+        .agg(
+            F.expr("count(*) AS value_count"), F.expr(f"concat(array(min(value)), {inner}, array(max(value))) AS grid")
+        )
         .selectExpr("subject", "value_count", "posexplode(grid) AS (percent, quantile)")
         .selectExpr(*label_columns(columns, "table_name", "column_name"), "percent", "value_count", "quantile")
     )

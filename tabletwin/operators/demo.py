@@ -66,7 +66,9 @@ def demo_exceptions(spark: SparkSession, count: int, seed: int = 42) -> DataFram
     )
 
 
-def demo_items(exceptions: DataFrame, accounts: DataFrame, seed: int = 42, shorter_ids_first: bool = False) -> DataFrame:
+def demo_items(
+    exceptions: DataFrame, accounts: DataFrame, seed: int = 42, shorter_ids_first: bool = False
+) -> DataFrame:
     """Two to six items per unique exception, each inheriting four columns from a random account row.
 
     Items are numbered without gaps in the code-point order of ``exception_id``. ``shorter_ids_first`` puts
@@ -131,7 +133,12 @@ def demo_dataset(spark: SparkSession, accounts: int = 1_000, exceptions: int = 1
 
 
 def write_demo_dataset(
-    spark: SparkSession, folder: str, accounts: int = 1_000, exceptions: int = 1_000, seed: int = 42, force: bool = False
+    spark: SparkSession,
+    folder: str,
+    accounts: int = 1_000,
+    exceptions: int = 1_000,
+    seed: int = 42,
+    force: bool = False,
 ) -> dict[str, int]:
     """Write the demo tables as CSV and return their row counts. Existing tables are replaced only by force."""
     check_targets(spark, folder, DEMO_TABLES, force)

@@ -13,12 +13,13 @@ from tabletwin.functions.values import as_text, compact_text, without_nan
 from tabletwin.operators.fidelity import counts_by_side
 from tabletwin.operators.melting import ColumnName, label_columns, melt
 from tabletwin.operators.skew import lookup
+from tabletwin.runtime import materialize_by_column
 from tabletwin.schema import Tables
 
 
 def leaked_values(real: Tables, synthetic: Tables, columns: Sequence[ColumnName]) -> DataFrame:
     """Non-empty values that a column holds on both sides. One that only one real row has ``singles_out`` it."""
-    counts = counts_by_side(real, synthetic, lambda side: melt(side, columns, value=as_text).where("value != ''"))
+    counts = counts_by_side(*(melt(side, columns, value=as_text).where("value != ''") for side in (real, synthetic)))
     return counts.where("real > 0 AND synthetic > 0").selectExpr(
         *label_columns(columns, "table_name", "column_name"),
         "value AS leaked_value",
@@ -43,10 +44,14 @@ def copied_rows(real: DataFrame, synthetic: DataFrame, key: str, columns: Sequen
             members.append(f"{without_nan(field) if as_is else compact_text(as_text(field))} AS {quoted(column)}")
         return f"struct({', '.join(members)}) AS content"
 
-    originals = (
-        real.selectExpr(content(real), f"{quoted(key)} AS key")
-        .groupBy("content")
-        .agg(F.expr("count(*) AS real_rows"), F.expr("min(key) AS real_key"))
+    seen, made = (
+        df.selectExpr(content(df), f"{quoted(key)} AS key").withColumn("digest", F.xxhash64("content"))
+        for df in (real, synthetic)
     )
-    delivered = synthetic.selectExpr(content(synthetic), f"{quoted(key)} AS synthetic_key")
-    return lookup(delivered, originals, "content", "inner").drop("content")
+    # Only digests are shuffled for all rows; the few rows that share one are then compared in full.
+    shared = counts_by_side(seen.select("digest"), made.select("digest")).where("real > 0 AND synthetic > 0")
+    shared = materialize_by_column(shared.select("digest"))
+    seen, made = (lookup(side, shared, "digest", "left_semi") for side in (seen, made))
+    originals = seen.groupBy("content").agg(F.expr("count(*) AS real_rows"), F.expr("min(key) AS real_key"))
+    copies = lookup(made, originals, "content", "inner")
+    return copies.selectExpr("key AS synthetic_key", "real_rows", "real_key")

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tabletwin.operators import inclusion
-from tabletwin.operators.keys import MIN_UNIQUENESS, KeyCandidate, key_candidates, numbered
+from tabletwin.operators.counting import sketch_columns
+from tabletwin.operators.keys import MIN_UNIQUENESS, KeyCandidate, could_be_key, key_candidates, numbered
+from tabletwin.operators.profiling import comparable_columns
 from tabletwin.runtime import concurrently, for_each, session_of, small_frame
-from tabletwin.schema import Link, RelationalSchema, Tables
+from tabletwin.schema import LINK_COLUMNS, Link, RelationalSchema, Tables
 
 
 @dataclass(frozen=True)
@@ -85,11 +87,18 @@ def candidates_and_ratios(
     tables: Tables, min_uniqueness: float = MIN_UNIQUENESS, max_size: int = 1
 ) -> tuple[list[KeyCandidate], DataFrame]:
     """The key candidates, and how far every column is contained in each single-column one."""
-    candidates, rows = concurrently(
-        session_of(tables), lambda: key_candidates(tables, min_uniqueness, max_size), lambda: row_counts(tables)
+    spark, sketches = session_of(tables), sketch_columns(tables, comparable_columns(tables))
+    rows = {table: sketch.rows for (table, _), sketch in sketches.items()}
+    # Containment is measured against all that may be keys while the exact test decides which are.
+    possible = [column for column, sketch in sketches.items() if could_be_key([sketch], min_uniqueness)]
+    candidates, ratios = concurrently(
+        spark,
+        lambda: key_candidates(tables, min_uniqueness, max_size, sketches=sketches),
+        lambda: inclusion.inclusion_ratios(tables, possible, rows).collect(),
     )
-    keys = [(candidate.table, candidate.columns[0]) for candidate in candidates if len(candidate.columns) == 1]
-    return candidates, inclusion.inclusion_ratios(tables, keys, rows)
+    keys = {(candidate.table, *candidate.columns) for candidate in candidates}
+    confirmed = [row for row in ratios if (row.parent_table, row.parent_key) in keys]
+    return candidates, small_frame(spark, confirmed, f"{LINK_COLUMNS}, {inclusion.RATIO_COLUMNS}")
 
 
 def profile_dataset(tables: Tables, thresholds: Thresholds = Thresholds()) -> Profile:
@@ -98,7 +107,7 @@ def profile_dataset(tables: Tables, thresholds: Thresholds = Thresholds()) -> Pr
     if thresholds.min_parent_coverage is not None:
         ratios = inclusion.best_parents(ratios, thresholds.fk_match_threshold, thresholds.min_parent_coverage)
     found = inclusion.inferred_links(ratios, thresholds.fk_match_threshold).collect()
-    places = {(table, name): (n, m) for n, (table, df) in enumerate(tables.items()) for m, name in enumerate(df.columns)}
+    places = {column: place for place, column in enumerate(comparable_columns(tables))}
     found.sort(key=lambda row: (places[row.child_table, row.child_key], places[row.parent_table, row.parent_key]))
     links = {Link(*(row[end] for end in Link._fields)): row.match_ratio for row in found}
     return Profile({table: df.schema for table, df in tables.items()}, candidates, links)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,17 +15,16 @@ from tabletwin.operators.melting import COLUMN_LABEL, ColumnName, ColumnSet, mel
 from tabletwin.operators.ordering import running_totals
 from tabletwin.operators.relationships import CHILD_LABEL, child_ends, link_histogram
 from tabletwin.operators.skew import lookup
-from tabletwin.runtime import materialize, with_labels
-from tabletwin.schema import Link, Tables
+from tabletwin.runtime import materialize, session_of, small_frame, with_labels
+from tabletwin.schema import Link, RelationalSchema, Tables
 
 SIDES = ("real", "synthetic")
 
 
-def counts_by_side(real: Tables, synthetic: Tables, long_form: Callable[[Tables], DataFrame]) -> DataFrame:
-    """Each distinct row of ``long_form`` with the number of ``real`` and ``synthetic`` rows that equal it."""
-    seen, made = long_form(real), long_form(synthetic)
-    stacked = seen.withColumn("is_real", F.lit(True)).unionByName(made.withColumn("is_real", F.lit(False)))
-    return stacked.groupBy(*seen.columns).agg(
+def counts_by_side(real: DataFrame, synthetic: DataFrame) -> DataFrame:
+    """Each distinct row of the two frames with the number of ``real`` and ``synthetic`` rows that equal it."""
+    stacked = real.withColumn("is_real", F.lit(True)).unionByName(synthetic.withColumn("is_real", F.lit(False)))
+    return stacked.groupBy(*real.columns).agg(
         F.expr("count_if(is_real) AS real"), F.expr("count_if(NOT is_real) AS synthetic")
     )
 
@@ -38,7 +37,7 @@ def numeric_similarity(real: Tables, synthetic: Tables, columns: Sequence[Column
         column = quoted(field.name)
         return f"{column} - CAST(CAST({column} AS DOUBLE) AS BIGINT)" if field.dataType == LongType() else "0L"
 
-    counts = counts_by_side(real, synthetic, lambda side: melt(side, columns, value=as_number, remainder=remainder))
+    counts = counts_by_side(*(melt(side, columns, value=as_number, remainder=remainder) for side in (real, synthetic)))
     weighed = counts.selectExpr(
         "subject",
         "value",
@@ -87,7 +86,7 @@ def _total_variation(real: Tables, synthetic: Tables, sets: Sequence[ColumnSet],
     def combination(*fields: StructField) -> str:
         return f"array({', '.join(compact_text(as_text(field)) for field in fields)})"
 
-    counts = counts_by_side(real, synthetic, lambda side: melt_sets(side, sets, value=combination))
+    counts = counts_by_side(*(melt_sets(side, sets, value=combination) for side in (real, synthetic)))
     totals = counts.groupBy("subject").agg(*(F.expr(f"sum({side}) AS {side}_total") for side in SIDES))
     distance = "sum(abs(try_divide(real, real_total) - try_divide(synthetic, synthetic_total))) / 2 AS tv_distance"
     return counts.join(F.broadcast(totals), "subject").groupBy("subject").agg(*map(F.expr, [distance, *more]))
@@ -99,10 +98,8 @@ def fanout_similarity(real: Tables, synthetic: Tables, links: Sequence[Link]) ->
     stacked = seen.selectExpr("subject", "children", "keys AS real", "0L AS synthetic").unionByName(
         made.selectExpr("subject", "children", "0L AS real", "keys AS synthetic")
     )
-    shares = [
-        f"try_divide(sum({side}) OVER (PARTITION BY subject ORDER BY children), sum({side}) OVER (PARTITION BY subject))"
-        for side in SIDES
-    ]
+    up_to, overall = "OVER (PARTITION BY subject ORDER BY children)", "OVER (PARTITION BY subject)"
+    shares = [f"try_divide(sum({side}) {up_to}, sum({side}) {overall})" for side in SIDES]
     compared = (
         stacked.withColumn("gap", F.expr(f"abs({shares[0]} - {shares[1]})"))
         .groupBy("subject")
@@ -115,6 +112,23 @@ def fanout_similarity(real: Tables, synthetic: Tables, links: Sequence[Link]) ->
     return with_labels(compared, child_ends(links), CHILD_LABEL)
 
 
+def scorecard(real: Tables, synthetic: Tables, schema: RelationalSchema) -> DataFrame:
+    """One ``distance`` from 0 (alike) to 1 for every non-key column and for the family sizes of every link."""
+    roles = {(t, column): schema.role(t, column) for t, struct in schema.tables.items() for column in struct.names}
+    ordered = [column for column, role in roles.items() if role in ("numerical", "datetime")]
+    categories = [column for column, role in roles.items() if role in ("categorical", "boolean")]
+    comparisons = [
+        ("distribution", numeric_similarity, ordered, ["table_name", "column_name", "ks_distance"]),
+        ("frequencies", category_similarity, categories, ["table_name", "column_name", "tv_distance"]),
+        ("family sizes", fanout_similarity, schema.links, ["child_table", "child_key", "ks_distance"]),
+    ]
+    card = small_frame(session_of(real), [], f"aspect string, {COLUMN_LABEL}, distance double")
+    for aspect, compare, subjects, columns in comparisons:
+        if subjects:
+            card = card.union(compare(real, synthetic, subjects).select(F.lit(aspect), *columns))
+    return card
+
+
 def measures_with_parents(tables: Tables, table: str, own: Sequence[str], inherited: Mapping[Link, str]) -> DataFrame:
     """A child's ``own`` numbers beside one number from each parent; a repeated parent key gives its mean."""
     child = tables[table]
@@ -161,7 +175,9 @@ def inherited_consistency(tables: Tables, link: Link, columns: Sequence[str]) ->
         .groupBy("subject", "key", "value")
         .agg(F.expr("count_if(is_child) AS rows"), F.expr("NOT bool_and(is_child) AS in_parent"))
         .groupBy("subject", "key")
-        .agg(F.expr("IF(bool_or(in_parent), sum(rows), 0) AS linked"), F.expr("sum(IF(in_parent, rows, 0)) AS agreeing"))
+        .agg(
+            F.expr("IF(bool_or(in_parent), sum(rows), 0) AS linked"), F.expr("sum(IF(in_parent, rows, 0)) AS agreeing")
+        )
         .groupBy("subject")
         .agg(F.expr("sum(linked) AS linked_rows"), F.expr("sum(agreeing) AS agreeing_rows"))
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,12 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabletwin.functions.sql import double_array, quoted
-from tabletwin.functions.values import as_text, compact_text, epoch_micros, family_of, is_whole, without_nan
+from tabletwin.functions.values import as_primitive, as_text, family_of, is_whole, without_nan
+from tabletwin.operators.counting import sketch_columns
 from tabletwin.operators.melting import ColumnName, melt
-from tabletwin.operators.profiling import comparable_columns, distinct_estimates
+from tabletwin.operators.profiling import comparable_columns
 from tabletwin.runtime import materialize, session_of, small_frame, spread
 from tabletwin.schema import LINK_COLUMNS, Tables
 
+Pair = tuple[ColumnName, ColumnName]
+
 MIN_MATCH_RATIO = 0.9
 MIN_PARENT_COVERAGE = 0.9
 SAMPLED_VALUES = 4_096
@@ -34,7 +38,9 @@ def inclusion_ratios(tables: Tables, keys: Sequence[ColumnName], row_counts: dic
         return small_frame(session_of(tables), [], f"{LINK_COLUMNS}, {RATIO_COLUMNS}")
     columns = list(dict.fromkeys(column for pair in pairs for column in pair))
     parent_rows = double_array(row_counts[table] for table, _ in columns)
-    return _shared_values(_values(tables, columns), columns, pairs).selectExpr(
+    by_value = _values(tables, columns).groupBy("family", "whole", "real", "text")
+    values = by_value.agg(F.expr(f"{_membership(len(columns))} AS holders"))
+    return _pair_counts(values, "holders", columns, pairs).selectExpr(
         "* EXCEPT (parent)",
         "matched_distinct / child_distinct AS match_ratio",
         f"matched_distinct / {parent_rows}[parent] AS parent_coverage",
@@ -53,8 +59,7 @@ def approx_inclusion_ratios(
     pairs = _comparable_pairs(tables, columns, columns)
     if not pairs:
         return small_frame(session_of(tables), [], f"{LINK_COLUMNS}, match_ratio double")
-    sizes = sorted(distinct_estimates(tables, [(table, (column,)) for table, column in columns]).collect())
-    rates = [min(1.0, sampled_values / max(1, row.distinct_estimate)) for row in sizes]
+    rates = [min(1.0, sampled_values / max(1, s.distinct)) for s in sketch_columns(tables, columns).values()]
     hashed = _values(tables, columns).selectExpr("subject", "xxhash64(family, whole, real, text) AS value")
     sample = materialize(
         hashed.where(f"shiftrightunsigned(value, 11) / {2**53}D < {double_array(rates)}[subject]")
@@ -108,9 +113,7 @@ def best_parents(
     )
 
 
-def _comparable_pairs(
-    tables: Tables, children: Sequence[ColumnName], parents: Sequence[ColumnName]
-) -> list[tuple[ColumnName, ColumnName]]:
+def _comparable_pairs(tables: Tables, children: Sequence[ColumnName], parents: Sequence[ColumnName]) -> list[Pair]:
     family = {(table, name): family_of(tables[table].schema[name].dataType) for table, name in {*children, *parents}}
     return [(c, p) for c in children for p in parents if c[0] != p[0] and family[c] == family[p]]
 
@@ -134,15 +137,10 @@ def _values(tables: Tables, columns: Sequence[ColumnName]) -> DataFrame:
 
 
 def _canonical(field: T.StructField) -> dict[str, str]:
-    column, family = quoted(field.name), family_of(field.dataType)
-    if family == "timestamp":
-        return {"whole": epoch_micros(field)}
-    if family == "date":
-        return {"whole": f"unix_date({column})"}
-    if family == "boolean" or isinstance(field.dataType, T.IntegralType):
-        return {"whole": column}
-    if family != "number":
-        return {"text": compact_text(f"hex({column})" if family == "binary" else column)}
+    column = quoted(field.name)
+    if not isinstance(field.dataType, T.FractionalType):
+        kind, value = as_primitive(field)
+        return {"whole" if kind == "bigint" else "text": value}
     whole = f"coalesce({is_whole(field)}, false)"
     if isinstance(field.dataType, T.DecimalType):
         exact = f"try_cast(CAST({column} AS DOUBLE) AS {field.dataType.simpleString()}) <=> {column}"
@@ -156,8 +154,9 @@ def _canonical(field: T.StructField) -> dict[str, str]:
 
 def _membership(columns: int) -> str:
     """An aggregate: the set of subjects in a group, as an array of 64-bit words."""
-    words = (f"bit_or(IF(subject DIV 64 = {word}, shiftleft(1L, subject % 64), 0))" for word in range(-(-columns // 64)))
-    return f"array({', '.join(words)})"
+    words = range(math.ceil(columns / 64))
+    bits = (f"bit_or(IF(subject DIV 64 = {word}, shiftleft(1L, subject % 64), 0))" for word in words)
+    return f"array({', '.join(bits)})"
 
 
 def _members(words: str, subjects: Sequence[int]) -> str:
@@ -165,34 +164,28 @@ def _members(words: str, subjects: Sequence[int]) -> str:
     return f"filter(array({', '.join(map(str, subjects))}), n -> getbit({words}[CAST(n DIV 64 AS INT)], n % 64) = 1)"
 
 
-def _shared_values(
-    values: DataFrame, columns: Sequence[ColumnName], pairs: Sequence[tuple[ColumnName, ColumnName]]
-) -> DataFrame:
-    holders = values.groupBy("family", "whole", "real", "text").agg(F.expr(f"{_membership(len(columns))} AS holders"))
-    return _pair_counts(holders, "holders", columns, pairs)
-
-
 def _pair_counts(
-    signatures: DataFrame, counted_for: str, columns: Sequence[ColumnName], pairs: Sequence[tuple[ColumnName, ColumnName]]
+    values: DataFrame, counted_for: str, columns: Sequence[ColumnName], pairs: Sequence[Pair]
 ) -> DataFrame:
     """From one row per value, with the set of its ``holders``, to shared values per pair of columns.
 
-    Values with the same holders are counted together first, so the pairs are spelled out once per such set.
+    A value counts for the children in the set ``counted_for``. Values with the same sets are counted together
+    first, so pairs of columns are spelled out once per combination of sets and never per value.
     """
     number = {column: subject for subject, column in enumerate(columns)}
     children, parents = (sorted({number[column] for column in side}) for side in zip(*pairs))
     shared = (
-        signatures.groupBy(F.col(counted_for).alias("children"), "holders")
+        values.groupBy(F.col(counted_for).alias("children"), "holders")
         .count()
-        .selectExpr(f"explode({_members('children', children)}) AS child", f"{_members('holders', parents)} AS up", "count")
-        .selectExpr("child", "explode(array_union(up, array(child))) AS parent", "count")
+        .selectExpr(f"explode({_members('children', children)}) AS child", "holders", "count")
+        .selectExpr("child", f"explode(array_union({_members('holders', parents)}, array(child))) AS parent", "count")
         .groupBy("child", "parent")
         .agg(F.expr("sum(count) AS shared"))
         .groupBy("child")
         .agg(F.expr("map_from_entries(collect_list(struct(parent, shared))) AS shared"))
     )
     wanted = small_frame(
-        signatures.sparkSession,
+        values.sparkSession,
         [(*child, *parent, number[child], number[parent]) for child, parent in pairs],
         f"{LINK_COLUMNS}, child int, parent int",
     )

@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 
 from tabletwin.functions.sql import quoted, text_literal
 from tabletwin.functions.values import as_text
-from tabletwin.operators.melting import ColumnSet
-from tabletwin.operators.profiling import comparable_columns, distinct_counts, distinct_estimates
-from tabletwin.runtime import union_all
+from tabletwin.operators.counting import Sketch, distinct_counts, sketch_columns
+from tabletwin.operators.melting import ColumnName, ColumnSet
+from tabletwin.operators.profiling import comparable_columns
+from tabletwin.operators.skew import lookup
+from tabletwin.runtime import for_each, materialize_by_column, session_of, union_all
 from tabletwin.schema import Tables
 
 MIN_UNIQUENESS = 0.999
-# A set is ruled out by its sketch only when the estimate falls short by over ten standard errors.
+# A sketch rules a column out only when its estimate falls short by over ten standard errors.
 SKETCH_MARGIN = 0.93
-SETS_PER_SCAN = 200
 
 
 class KeyCandidate(NamedTuple):
@@ -31,60 +32,54 @@ class KeyCandidate(NamedTuple):
     uniqueness: float | None
 
 
+def could_be_key(members: Sequence[Sketch], min_uniqueness: float) -> bool:
+    """Whether columns with these sketches have rows, no nulls and enough values between them to be a key."""
+    most_tuples = math.prod(member.distinct / SKETCH_MARGIN + 1 for member in members)
+    return not any(member.nulls for member in members) and 0 < members[0].rows * min_uniqueness <= most_tuples
+
+
 def key_candidates(
     tables: Tables,
     min_uniqueness: float = MIN_UNIQUENESS,
     max_size: int = 2,
     supersets: Literal["list", "measure", "skip"] = "list",
+    sketches: Mapping[ColumnName, Sketch] | None = None,
 ) -> list[KeyCandidate]:
     """Sets of up to ``max_size`` null-free columns with ``distinct tuples / rows >= min_uniqueness``.
 
     Candidates come by table, then size, then column position. A superset of a candidate qualifies without a
     look at the data; ``supersets`` says whether to list these, also measure them, or skip them and so return
-    only minimal keys. Of the other sets, only those that survive a sketch are shuffled for an exact count.
+    only minimal keys. The other sets are counted exactly, unless the columns' sketches rule them out.
     """
-    singles = [(table, (column,)) for table, column in comparable_columns(tables)]
-    sketched = [row for row in distinct_estimates(tables, singles).collect() if row.total_rows and not row.null_rows]
-    rows = {singles[row.subject][0]: row.total_rows for row in sketched}
-    ceiling = {singles[row.subject]: _ceiling(row.distinct_estimate) for row in sketched}
+    sketches = sketches or sketch_columns(tables, comparable_columns(tables))
+    filled = {t: [column for (owner, column), s in sketches.items() if owner == t and not s.nulls] for t in tables}
     found: dict[ColumnSet, float | None] = {}
-
-    def may_qualify(table: str, columns: tuple[str, ...]) -> bool:
-        product = math.prod(ceiling[table, (column,)] for column in columns)
-        return ceiling.get((table, columns), product) >= min_uniqueness * rows[table]
-
     for size in range(1, max_size + 1):
-        unknown, to_measure = [], []
-        for table in rows:
-            usable = [column for column in tables[table].columns if (table, (column,)) in ceiling]
-            for columns in itertools.combinations(usable, size):
-                within = [share for (owner, key), share in found.items() if owner == table and set(key) < set(columns)]
-                if not within:
-                    unknown += [(table, columns)] if may_qualify(table, columns) else []
-                elif supersets == "measure" and 1.0 not in within:
-                    to_measure.append((table, columns))
-                elif supersets != "skip":
-                    found[table, columns] = 1.0 if 1.0 in within else None
-        for batch in itertools.batched([entry for entry in unknown if entry not in ceiling], SETS_PER_SCAN):
-            estimates = distinct_estimates(tables, batch).collect()
-            ceiling |= {batch[row.subject]: _ceiling(row.distinct_estimate) for row in estimates}
-        to_measure += [entry for entry in unknown if may_qualify(*entry)]
-        found |= {entry: share for entry, share in uniqueness(tables, to_measure).items() if share >= min_uniqueness}
+        smaller, to_measure = dict(found), []
+        for table, columns in ((t, columns) for t in tables for columns in itertools.combinations(filled[t], size)):
+            subsets = ((table, key) for width in range(1, size) for key in itertools.combinations(columns, width))
+            within = [smaller[subset] for subset in subsets if subset in smaller]
+            if within and supersets == "skip":
+                continue
+            if 1.0 in within or (within and supersets == "list"):
+                found[table, columns] = 1.0 if 1.0 in within else None
+            elif could_be_key([sketches[table, column] for column in columns], min_uniqueness):
+                to_measure.append((table, columns))
+        measured = uniqueness(tables, to_measure, sketches)
+        found |= {entry: share for entry, share in measured.items() if share >= min_uniqueness}
 
     def position(entry: ColumnSet) -> tuple:
         table, columns = entry
-        return list(tables).index(table), len(columns), [tables[table].columns.index(column) for column in columns]
+        return list(tables).index(table), len(columns), [filled[table].index(column) for column in columns]
 
     return [KeyCandidate(*entry, found[entry]) for entry in sorted(found, key=position)]
 
 
-def _ceiling(estimate: int) -> float:
-    return estimate / SKETCH_MARGIN + 2
-
-
-def uniqueness(tables: Tables, sets: Sequence[ColumnSet]) -> dict[ColumnSet, float]:
+def uniqueness(
+    tables: Tables, sets: Sequence[ColumnSet], sketches: Mapping[ColumnName, Sketch] | None = None
+) -> dict[ColumnSet, float]:
     """Exact ``distinct tuples / rows`` of each set, null being a value. Sets of empty tables are left out."""
-    counted = distinct_counts(tables, sets).collect() if sets else []
+    counted = distinct_counts(tables, sets, sketches).collect() if sets else []
     return {sets[row.subject]: row.distinct_count / row.total_rows for row in counted}
 
 
@@ -95,18 +90,22 @@ def numbered(candidates: Sequence[KeyCandidate]) -> list[tuple[int, KeyCandidate
 
 
 def duplicate_keys(tables: Tables, keys: Mapping[str, str]) -> DataFrame:
-    """Key values that several rows hold. ``versions`` is 1 for a resent row and more for conflicting ones."""
+    """Key values that several rows hold. ``versions`` is 1 for a resent row and more for conflicting ones.
+
+    The keys are counted first, so whole rows are compared only where a key repeats.
+    """
 
-    def repeated(table: str, key: str) -> DataFrame:
+    def repeated(table: str) -> DataFrame:
         df = tables[table]
+        keyed = df.withColumn("_key", F.expr(as_text(df.schema[keys[table]])))
+        again = materialize_by_column(keyed.groupBy("_key").count().where("count > 1").select("_key"))
         return (
-            df.where(f"{quoted(key)} IS NOT NULL")
-            .groupBy(*map(quoted, df.columns))
+            lookup(keyed, again, "_key", "left_semi")
+            .groupBy(*map(quoted, keyed.columns))
             .agg(F.expr("count(*) AS _copies"))
-            .groupBy(F.expr(f"{as_text(df.schema[key])} AS key_value"))
+            .groupBy(F.col("_key").alias("key_value"))
             .agg(F.expr("sum(_copies) AS row_count"), F.expr("count(*) AS versions"))
-            .where("row_count > 1")
             .selectExpr(f"{text_literal(table)} AS table_name", "*")
         )
 
-    return union_all(repeated(table, key) for table, key in keys.items())
+    return union_all(for_each(session_of(tables), keys, repeated).values())

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tabletwin.functions import masks
 from tabletwin.functions.values import as_text
 from tabletwin.operators.melting import COLUMN_LABEL, ColumnName, label_columns, melt
-from tabletwin.runtime import session_of, small_frame, union_all, with_labels
+from tabletwin.runtime import session_of, small_frame, spread, union_all, with_labels
 from tabletwin.schema import RelationalSchema, Tables
 
 SALT_VARIABLE = "SYNTHETIC_DATA_SALT"
@@ -111,11 +111,13 @@ def mask_listing(tables: Tables, masked: Tables, rules: PrivacyRules, salt: str
     ``masked`` is null where those tables lack the value that the rules and the salt call for.
     """
     columns = [(t, name) for t, df in tables.items() for name in df.columns if name in rules.columns.get(t, ())]
-    listings = [small_frame(session_of(tables), [], f"{COLUMN_LABEL}, original string, masked string, row_count bigint")]
+    listings = [
+        small_frame(session_of(tables), [], f"{COLUMN_LABEL}, original string, masked string, row_count bigint")
+    ]
     for method in dict.fromkeys(rules.mask_for(name) for _, name in columns):
         alike = [(table, name) for table, name in columns if rules.mask_for(name) is method]
         counted = melt(tables, alike, original=as_text).dropna().groupBy("subject", "original").count()
-        expected = counted.withColumn("value", method("original", rules.salt(salt)))
+        expected = spread(counted).withColumn("value", method("original", rules.salt(salt)))
         found = melt(masked, alike, value=as_text).distinct().withColumn("masked", F.col("value"))
         listings.append(
             expected.join(found, ["subject", "value"], "left").selectExpr(
@@ -137,9 +139,7 @@ def collision_audit(tables: Tables, columns: Sequence[ColumnName], salt: str | N
              ELSE -exp(log_masks) * expm1(n * log1p(-exp(-log_masks)))
         END"""
     audited = (
-        melt(tables, columns, value=as_text)
-        .dropna()
-        .distinct()
+        spread(melt(tables, columns, value=as_text).dropna().distinct())
         .select("subject", masks.mask("value", salt).alias("masked"))
         .groupBy("subject", "masked")
         .count()

@@ -7,19 +7,20 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from tabletwin.functions.sql import quoted, rows_of, text_array
-from tabletwin.functions.values import compact_text, epoch_micros, family_of, is_floating, without_nan
+from tabletwin.functions.values import as_primitive
 from tabletwin.runtime import spread, union_all
 from tabletwin.schema import Tables
 
 ColumnName = tuple[str, str]
 ColumnSet = tuple[str, tuple[str, ...]]
 COLUMN_LABEL = "table_name string, column_name string"
+FEW_SETS = 8
 
 
 def label_columns(labels: Sequence[Sequence[str]], *names: str) -> list[str]:
@@ -44,36 +45,16 @@ def melt(tables: Tables, columns: Sequence[ColumnName], **values: Callable[[T.St
     return melt_sets(tables, [(table, (column,)) for table, column in columns], **values)
 
 
-def melt_tuples(tables: Tables, sets: Sequence[ColumnSet]) -> DataFrame:
-    """One row per input row and column set, equal exactly when the value tuples are, with ``has_null``.
+def melt_tuples(df: DataFrame, sets: Mapping[int, Sequence[str]]) -> DataFrame:
+    """One row per input row and subject of ``sets``, equal exactly when the value tuples are, with ``has_null``.
 
-    Values keep their binary form in a few typed slots. The sets are data that picks from the row, so the
-    generated code stays small for thousands of them.
+    Values keep their binary form in typed slots such as ``bigint_1``. The sets are data that picks from the row,
+    so the generated code stays small for thousands of them.
     """
-    wanted = dict.fromkeys(table for table, _ in sets)
-    numbered = {table: {n: columns for n, (owner, columns) in enumerate(sets) if owner == table} for table in wanted}
-    return union_all(_tuples_of(tables[table], numbered[table]) for table in wanted)
-
-
-def _slot(field: T.StructField) -> tuple[str, str]:
-    """The kind of slot that holds the column without loss, and its value there."""
-    column, family = quoted(field.name), family_of(field.dataType)
-    if is_floating(field.dataType):
-        return "reals", f"CAST({without_nan(field)} AS DOUBLE)"
-    if family == "date":
-        return "wholes", f"CAST(unix_date({column}) AS BIGINT)"
-    if family == "timestamp":
-        return "wholes", epoch_micros(field)
-    if family == "boolean" or isinstance(field.dataType, T.IntegralType):
-        return "wholes", f"CAST({column} AS BIGINT)"
-    return "texts", compact_text(f"hex({column})" if family == "binary" else f"CAST({column} AS STRING)")
-
-
-def _tuples_of(df: DataFrame, sets: dict[int, tuple[str, ...]]) -> DataFrame:
     packed: dict[str, list[str]] = {}
     places: dict[str, tuple[str, int]] = {}
     for column in dict.fromkeys(column for columns in sets.values() for column in columns):
-        kind, value = _slot(df.schema[column])
+        kind, value = as_primitive(df.schema[column])
         places[column] = kind, len(packed.setdefault(kind, []))
         packed[kind].append(value)
 
@@ -83,14 +64,15 @@ def _tuples_of(df: DataFrame, sets: dict[int, tuple[str, ...]]) -> DataFrame:
         for kind, place in (places[column] for column in columns):
             used[kind] += 1
             slot = f"{kind}_{used[kind]}"
-            pick[slot], slots[slot] = place, f"get({kind}, {slot})"
+            pick[slot], slots[slot] = place, f"get({kind}s, {slot})"
         picks.append(pick)
 
     pick_type = ", ".join(f"{name}: int" for name in ["subject", *slots])
     has_null = " OR ".join(f"({slot} IS NOT NULL AND {value} IS NULL)" for slot, value in slots.items())
+    narrow = df.select(*map(quoted, places))
     return (
-        spread(df.select(*map(quoted, places)))
-        .selectExpr(*(f"array({', '.join(values)}) AS {kind}" for kind, values in packed.items()))
+        (spread(narrow) if len(sets) > FEW_SETS else narrow)
+        .selectExpr(*(f"array({', '.join(values)}) AS {kind}s" for kind, values in packed.items()))
         .selectExpr("*", f"inline(from_json('{json.dumps(picks)}', 'array<struct<{pick_type}>>'))")
         .selectExpr("subject", f"{has_null} AS has_null", *(f"{value} AS {slot}" for slot, value in slots.items()))
     )

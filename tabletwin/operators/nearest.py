@@ -11,11 +11,10 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tabletwin.functions import kdtree
 from tabletwin.functions.sql import double_literal, quoted
@@ -23,12 +22,14 @@ from tabletwin.functions.values import as_number, as_text
 from tabletwin.operators.skew import lookup
 from tabletwin.runtime import concurrently, materialize
 
-TILE_ROWS = 100_000
+TILE_ROWS = 200_000
 MAX_TILES = 1 << 16
 SAMPLED_PER_TILE = 32
-# Points that tie on a tile's border are nudged apart by up to this much, for tiling only.
+# Points that tie on a tile's border are nudged apart by up to this much per axis, for tiling only.
 NUDGE = 1e-8
 
+Bounds = tuple[np.ndarray, np.ndarray]
+
 
 def closest_records(
     real: DataFrame, synthetic: DataFrame, key: str, block: str, measures: Sequence[str], tile_rows: int = TILE_ROWS
@@ -38,80 +39,96 @@ def closest_records(
     Candidates are the real rows with the same ``block`` value; without any, both columns are null. Distance
     is Euclidean, with each measure divided by its real standard deviation and constant ones left out.
     """
-    spark = real.sparkSession
-    real, synthetic = _located(real, block, measures), _located(synthetic, block, measures)
-    described = [f"struct(min({x}), max({x}), avg({x}), stddev_pop({x}))" for x in map("_at[{}]".format, range(len(measures)))]
-    (real_rows, *axes), probe_rows = concurrently(spark, real.selectExpr("count(*)", *described).first, synthetic.count)
-    low, high, mean, deviation = np.nan_to_num(np.array(axes, dtype=float)).T
-    deviation = np.where(low < high, deviation, np.finfo(float).max)
-    scaled = (f"(_at[{n}] - {double_literal(mean[n])}) / {double_literal(deviation[n])}" for n in range(len(measures)))
-    coordinates = (value if varies else "0D" for value, varies in zip(scaled, low < high))
-    place = f"named_struct('block', _block, 'at', array({', '.join(coordinates)})) AS _place"
-
-    probing = synthetic.selectExpr("* EXCEPT (_block, _at)", place)
-    points = real.groupBy(F.expr(place)).agg(F.min(quoted(key)).alias("real_key")).select("_place.*", "real_key")
-    probes = probing.select("_place.*").distinct()
-    rows = max(real_rows, probe_rows)
-    if rows <= tile_rows:
-        found = _search(points, probes, ["block"])
-    else:
-        bounds = (low - mean) / deviation - NUDGE, (high - mean) / deviation + NUDGE
-        found = _search_in_tiles(points, probes, max(tile_rows, math.ceil(rows / MAX_TILES)), bounds)
-    found = found.selectExpr("struct(block, at) AS _place", "real_key", "distance")
-    return lookup(probing, materialize(found), "_place").drop("_place")
-
-
-def _located(df: DataFrame, block: str, measures: Sequence[str]) -> DataFrame:
-    numbers = [as_number(df.schema[measure]) for measure in measures]
-    usable = df.where(" AND ".join(f"{value} IS NOT NULL" for value in [quoted(block), *numbers]))
-    return usable.selectExpr("*", f"{as_text(df.schema[block])} AS _block", f"array({', '.join(numbers)}) AS _at")
-
-
-def _search_in_tiles(
-    points: DataFrame, probes: DataFrame, tile_rows: int, bounds: tuple[np.ndarray, np.ndarray]
-) -> DataFrame:
-    nudged = F.expr(f"transform(at, (value, axis) -> value + {NUDGE}D * xxhash64(at, axis) / {2**63}D)")
-    points, probes = points.withColumn("spot", nudged), probes.withColumn("spot", nudged)
-    tilings = points.sparkSession.sparkContext.broadcast(_tilings(points, tile_rows, bounds))
-    points = materialize(_with_tiles(points, tilings))
-    at_home = materialize(_search_balanced(points, materialize(_with_tiles(probes, tilings)), tile_rows))
-    reaching = at_home.where("distance > 0").selectExpr("block", "at", "at AS spot", "distance AS reach", "tile AS home")
-    elsewhere = _with_tiles(reaching, tilings).where("tile != home").select("block", "at", "tile")
-    candidates = at_home.unionByName(_search_balanced(points, materialize(elsewhere), tile_rows))
-    best = candidates.groupBy("block", "at").agg(F.expr("min(struct(distance, real_key)) AS best"))
-    return best.select("block", "at", "best.*")
+    points = _located(real, block, measures, f"{quoted(key)} AS real_key")
+    probes = _located(synthetic, block, measures, "*")
+    axes = _axes(points.columns)
+    block_sizes = points.select("_block").union(probes.select("_block")).groupBy("_block").count()
+    described, (rows, largest_block) = concurrently(
+        real.sparkSession,
+        points.selectExpr(*(f"array(min({x}), max({x}), avg({x}), stddev_pop({x}))" for x in axes)).first,
+        block_sizes.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first,
+    )
+    low, high, mean, deviation = np.nan_to_num(np.array(described, dtype=float)).T
+    weight = 1 / np.where(low < high, deviation, np.inf)
+    scaled = {
+        x: F.expr(f"({x} - {double_literal(m)}) * {double_literal(w)} + 0D") for x, m, w in zip(axes, mean, weight)
+    }
+    points, probes = points.withColumns(scaled), probes.withColumns(scaled)
+    if largest_block <= tile_rows:
+        return _search(points, probes, ["_block"]).drop("_block", *axes)
+
+    place = ["_block", *axes]
+    found = _search_in_tiles(
+        points.groupBy(*place).agg(F.expr("min(real_key) AS real_key")),
+        probes.select(*place).distinct(),
+        max(tile_rows, math.ceil(rows / MAX_TILES)),
+        ((low - mean) * weight - NUDGE, (high - mean) * weight + NUDGE),
+    )
+    found = materialize(found.select(F.struct(*place).alias("_place"), "real_key", "distance"))
+    return lookup(probes.withColumn("_place", F.struct(*place)).drop(*place), found, "_place").drop("_place")
+
+
+def _located(df: DataFrame, block: str, measures: Sequence[str], carried: str) -> DataFrame:
+    numbers = {f"_axis_{n}": as_number(df.schema[measure]) for n, measure in enumerate(measures)}
+    place = {"_block": as_text(df.schema[block]), **numbers}
+    return df.selectExpr(carried, *(f"{sql} AS {name}" for name, sql in place.items())).dropna(subset=list(place))
 
 
-def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
+def _axes(columns: Sequence[str]) -> list[str]:
+    return [column for column in columns if column.startswith("_axis_")]
+
+
+def _coordinates(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.column_stack([rows[axis].to_numpy() for axis in _axes(rows.schema.names)])
+
+
+def _nudged(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return _coordinates(rows) + rows["nudge"].to_numpy()[:, None]
+
+
+def _search_in_tiles(points: DataFrame, probes: DataFrame, tile_rows: int, bounds: Bounds) -> DataFrame:
+    """Search for distinct ``probes`` among distinct ``points``."""
+    spark, place = points.sparkSession, probes.columns
+    nudge = F.expr(f"{NUDGE}D * xxhash64({', '.join(_axes(place))}) / {2**63}D")
+    points = materialize(points.withColumn("nudge", nudge))
+    tilings = spark.sparkContext.broadcast(_tilings(points, tile_rows, bounds))
+    points, probes = concurrently(
+        spark,
+        lambda: materialize(_with_tiles(points, tilings)),
+        lambda: materialize(_with_tiles(probes.withColumn("nudge", nudge), tilings)),
+    )
+    at_home = materialize(_search_balanced(points, probes, tile_rows))
+    reaching = at_home.where("distance > 0").selectExpr(*place, "0D AS nudge", "distance AS reach", "tile AS home")
+    elsewhere = _with_tiles(reaching, tilings).where("tile != home").select(*place, "tile")
+    candidates = at_home.unionByName(_search_balanced(points, materialize(elsewhere), tile_rows))
+    return candidates.groupBy(*place).agg(F.expr("min(struct(distance, real_key)) AS best")).select(*place, "best.*")
 
 
-def _tilings(points: DataFrame, tile_rows: int, bounds: tuple[np.ndarray, np.ndarray]) -> dict[str, kdtree.KdTree]:
+def _tilings(points: DataFrame, tile_rows: int, bounds: Bounds) -> dict[str, kdtree.KdTree]:
     """A tiling for each block too large for one tile. The borders come from a fixed-size sample per tile."""
-    sampled_per_tile = min(SAMPLED_PER_TILE, tile_rows)
-    sample = points.where(f"pmod(xxhash64(block, at), {tile_rows}) < {sampled_per_tile}").select("block", "spot")
-    sample = sample.toArrow()
-    low, high = bounds
+    sampled_per_tile, (low, high) = min(SAMPLED_PER_TILE, tile_rows), bounds
+    sample = points.where(f"pmod(xxhash64(_block, nudge), {tile_rows}) < {sampled_per_tile}").drop("real_key").toArrow()
+    spots = _nudged(sample)
     return {
-        block: kdtree.build(_matrix(sample["spot"].take(rows)), sampled_per_tile)[0]._replace(low=low, high=high)
-        for block, rows in _rows_by_value(sample["block"])
+        block: kdtree.build(spots[rows], sampled_per_tile)[0]._replace(low=low, high=high)
+        for block, rows in _rows_by_block(sample)
         if len(rows) > sampled_per_tile
     }
 
 
-def _rows_by_value(values: pa.Array | pa.ChunkedArray) -> Iterator[tuple[str, np.ndarray]]:
-    numbered = pa.table({"value": values, "row": np.arange(len(values))})
-    grouped = numbered.group_by("value", use_threads=False).aggregate([("row", "list")])
-    return ((value.as_py(), rows.values.to_numpy()) for value, rows in zip(grouped["value"], grouped["row_list"]))
+def _rows_by_block(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
+    numbered = pa.table({"block": rows["_block"], "row": np.arange(len(rows))})
+    grouped = numbered.group_by("block", use_threads=False).aggregate([("row", "list")])
+    return ((block.as_py(), members.values.to_numpy()) for block, members in zip(grouped["block"], grouped["row_list"]))
 
 
 def _with_tiles(df: DataFrame, tilings: Broadcast) -> DataFrame:
-    """Replace ``spot`` by its ``tile``; with a ``reach`` column, give one row per tile within that reach."""
+    """Replace ``nudge`` by the row's ``tile``; with a ``reach`` column, give one row per tile within that reach."""
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spots, owners, tiles = _matrix(batch["spot"]), [], []
-            for block, rows in _rows_by_value(batch["block"]):
+            spots, owners, tiles = _nudged(batch), [], []
+            for block, rows in _rows_by_block(batch):
                 tree, tile = tilings.value.get(block), np.zeros(len(rows), np.int64)
                 if tree and "reach" in batch.schema.names:
                     reach = batch["reach"].to_numpy()[rows] + NUDGE * spots.shape[1]
@@ -123,20 +140,21 @@ def _with_tiles(df: DataFrame, tilings: Broadcast) -> DataFrame:
                 tiles.append(tile)
             yield batch.take(np.concatenate(owners)).append_column("tile", pa.array(np.concatenate(tiles)))
 
-    return df.mapInArrow(assign, StructType([*df.schema, StructField("tile", LongType())])).drop("spot")
+    return df.mapInArrow(assign, StructType([*df.schema]).add("tile", "long")).drop("nudge")
 
 
 def _search_balanced(points: DataFrame, probes: DataFrame, tile_rows: int) -> DataFrame:
     """Search per tile. A tile with too many probes is copied, and its probes are dealt over the copies."""
-    crowded = probes.groupBy("block", "tile").agg(F.expr(f"ceil(count(*) / {tile_rows}) AS copies")).where("copies > 1")
+    tile = ["_block", "tile"]
+    crowded = probes.groupBy(*tile).agg(F.expr(f"ceil(count(*) / {tile_rows}) AS copies")).where("copies > 1")
 
     def with_copy(df: DataFrame, copy: str) -> DataFrame:
-        return df.join(F.broadcast(crowded), ["block", "tile"], "left").selectExpr("* EXCEPT (copies)", f"{copy} AS copy")
+        return df.join(F.broadcast(crowded), tile, "left").selectExpr("* EXCEPT (copies)", f"{copy} AS copy")
 
     return _search(
         with_copy(points, "explode(sequence(0L, coalesce(copies, 1) - 1))"),
-        with_copy(probes, "pmod(xxhash64(at), coalesce(copies, 1))"),
-        ["block", "tile", "copy"],
+        with_copy(probes, f"pmod(xxhash64({', '.join(_axes(probes.columns))}), coalesce(copies, 1))"),
+        [*tile, "copy"],
     )
 
 
@@ -146,7 +164,7 @@ def _search(points: DataFrame, probes: DataFrame, group: list[str]) -> DataFrame
     def search(near: pa.Table, asking: pa.Table) -> pa.Table:
         keys, distances = pa.nulls(len(asking), near["real_key"].type), pa.nulls(len(asking), pa.float64())
         if len(near) and len(asking):
-            nearest, distance = kdtree.nearest_points(_matrix(near["at"]), _matrix(asking["at"]))
+            nearest, distance = kdtree.nearest_points(_coordinates(near), _coordinates(asking))
             keys, distances = near["real_key"].take(nearest), pa.array(distance)
         return asking.append_column("real_key", keys).append_column("distance", distances)
 

@@ -12,7 +12,6 @@ from tabletwin.functions.draws import Draws
 from tabletwin.runtime import materialize, partitions_for
 
 MAX_BUCKETS = 1 << 18
-BUCKETS_PER_TASK = 4
 SHUFFLE_PASSES = 4
 
 
@@ -24,8 +23,8 @@ def running_totals(
     ``order`` must tell the rows apart. ``by`` restarts the sums and may have only a metadata-sized number
     of groups, such as one per column; a single group may be of any size.
     """
-    ranges = df.repartitionByRange(*by, *order).withColumn("_bucket", F.spark_partition_id())
-    return _totals_by_bucket(materialize(ranges), order, weights, by)
+    ranges = materialize(df.repartitionByRange(*by, *order).withColumn("_bucket", F.spark_partition_id()))
+    return _totals_by_bucket(ranges, max(1, ranges.rdd.getNumPartitions()), order, weights, by)
 
 
 def running_totals_by_share(df: DataFrame, share: str, tie_break: str, weight: str, rows: int) -> DataFrame:
@@ -34,9 +33,9 @@ def running_totals_by_share(df: DataFrame, share: str, tie_break: str, weight: s
     Knowing the spread and the rough number of ``rows`` saves sampling range bounds and a shuffle. ``df`` is
     read twice, so it should be cheap or materialized.
     """
-    buckets = min(MAX_BUCKETS, BUCKETS_PER_TASK * partitions_for(df.sparkSession, rows))
-    bucketed = df.withColumn("_bucket", F.expr(f"CAST({share} * {buckets} AS INT)"))
-    return _totals_by_bucket(bucketed, [F.expr(share), tie_break], [weight], ())
+    buckets = min(MAX_BUCKETS, partitions_for(df.sparkSession, rows))
+    bucketed = df.withColumn("_bucket", F.expr(f"least(CAST({share} * {buckets} AS INT), {buckets - 1})"))
+    return _totals_by_bucket(bucketed, buckets, [F.expr(share), tie_break], [weight], ())
 
 
 def ranked_by_share(df: DataFrame, share: str, tie_break: str, rows: int, rank: str) -> DataFrame:
@@ -46,7 +45,7 @@ def ranked_by_share(df: DataFrame, share: str, tie_break: str, rows: int, rank:
 
 
 def _totals_by_bucket(
-    df: DataFrame, order: Sequence[Column | str], weights: Sequence[str], by: Sequence[str]
+    df: DataFrame, buckets: int, order: Sequence[Column | str], weights: Sequence[str], by: Sequence[str]
 ) -> DataFrame:
     """Sum within each ordered bucket, then add what earlier buckets hold: one broadcast row per bucket."""
     keys = [*by, "_bucket"]
@@ -61,9 +60,9 @@ def _totals_by_bucket(
         )
     )
     within = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return df.join(F.broadcast(offsets), keys).withColumns(
-        {f"{weight}_before": F.expr(f"{weight}_before - {weight}") + F.sum(weight).over(within) for weight in weights}
-    ).drop("_bucket")
+    sums = {f"{w}_before": F.expr(f"{w}_before - {w}") + F.sum(w).over(within) for w in weights}
+    one_bucket_per_task = df.join(F.broadcast(offsets), keys).repartitionById(buckets, "_bucket")
+    return one_bucket_per_task.withColumns(sums).drop("_bucket")
 
 
 def shuffle_numbers(df: DataFrame, column: str, size: int, draws: Draws) -> DataFrame:

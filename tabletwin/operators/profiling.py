@@ -10,21 +10,12 @@ from pyspark.sql import functions as F
 
 from tabletwin.functions.masks import format_of
 from tabletwin.functions.sql import quoted, rows_of
-from tabletwin.functions.values import as_text, compact_text, family_of, type_name, without_nan
-from tabletwin.operators.melting import (
-    COLUMN_LABEL,
-    ColumnName,
-    ColumnSet,
-    label_columns,
-    melt,
-    melt_sets,
-    melt_tuples,
-)
-from tabletwin.runtime import union_all, with_labels
+from tabletwin.functions.values import as_text, family_of, type_name, without_nan
+from tabletwin.operators.counting import distinct_counts, sketch_columns
+from tabletwin.operators.melting import COLUMN_LABEL, ColumnName, label_columns, melt, melt_tuples
+from tabletwin.runtime import session_of, small_frame, union_all, with_labels
 from tabletwin.schema import Tables
 
-SKETCH_PRECISION = 15
-
 
 def comparable_columns(tables: Tables) -> list[ColumnName]:
     """Every (table, column) whose values can be compared; nested columns are left out."""
@@ -52,48 +43,6 @@ def table_summary(tables: Tables) -> DataFrame:
     )
 
 
-def distinct_counts(tables: Tables, sets: Sequence[ColumnSet]) -> DataFrame:
-    """Per ``subject``, a position in ``sets``: exact ``total_rows``, ``distinct_count`` and ``null_rows``.
-
-    Null counts as a value here. Sets of empty tables give no row.
-    """
-    tuples = melt_tuples(tables, sets)
-    return (
-        tuples.groupBy(*tuples.columns)
-        .count()
-        .groupBy("subject")
-        .agg(
-            F.expr("sum(count) AS total_rows"),
-            F.expr("count(*) AS distinct_count"),
-            F.expr("sum(IF(has_null, count, 0)) AS null_rows"),
-        )
-    )
-
-
-def distinct_estimates(tables: Tables, sets: Sequence[ColumnSet]) -> DataFrame:
-    """Like :func:`distinct_counts` without shuffling values: a ``distinct_estimate`` of the null-free tuples.
-
-    The HyperLogLog sketches have a standard error of 0.6%.
-    """
-
-    def measures(subject: int, df: DataFrame, columns: Sequence[str]) -> dict[str, object]:
-        values = [without_nan(df.schema[column]) for column in columns]
-        filled = " AND ".join(f"{value} IS NOT NULL" for value in values)
-        sketch = f"hll_sketch_agg(IF({filled}, xxhash64({', '.join(values)}), NULL), {SKETCH_PRECISION})"
-        return {
-            "subject": subject,
-            "total_rows": "count(*)",
-            "null_rows": f"count_if(NOT ({filled}))",
-            "distinct_estimate": f"hll_sketch_estimate({sketch})",
-        }
-
-    return union_all(
-        df.selectExpr(rows_of(measures(n, df, columns) for n, (owner, columns) in enumerate(sets) if owner == table))
-        for table, df in tables.items()
-        if any(owner == table for owner, _ in sets)
-    )
-
-
 def column_stats(tables: Tables) -> DataFrame:
     """Per column: rows, exact distinct non-null values and nulls. NaN counts as null."""
     columns = comparable_columns(tables)
@@ -105,25 +54,19 @@ def column_stats(tables: Tables) -> DataFrame:
 
 def approx_column_stats(tables: Tables) -> DataFrame:
     """Estimated distinct counts, with a ``possible_key`` flag generous enough to miss no real candidate."""
-    columns = comparable_columns(tables)
-    estimated = distinct_estimates(tables, [(table, (column,)) for table, column in columns]).selectExpr(
-        "subject",
-        "total_rows",
-        "null_rows AS null_count",
-        "distinct_estimate",
-        "total_rows > 0 AND null_rows = 0 AND distinct_estimate >= 0.9 * total_rows - 2 AS possible_key",
-    )
-    return with_labels(estimated, columns, COLUMN_LABEL)
+    rows = [
+        (*column, rows, nulls, distinct, rows > 0 and nulls == 0 and distinct >= 0.9 * rows - 2)
+        for column, (rows, nulls, distinct) in sketch_columns(tables, comparable_columns(tables)).items()
+    ]
+    measures = "total_rows bigint, null_count bigint, distinct_estimate bigint, possible_key boolean"
+    return small_frame(session_of(tables), rows, f"{COLUMN_LABEL}, {measures}")
 
 
 def composite_stats(tables: Tables) -> DataFrame:
     """Per pair of a table's columns: rows, exact distinct value pairs and rows with a null in either."""
-    pairs = [
-        (table, first, second)
-        for (table, first), (other, second) in itertools.combinations(comparable_columns(tables), 2)
-        if table == other
-    ]
-    counted = distinct_counts(tables, [(table, (first, second)) for table, first, second in pairs])
+    columns = comparable_columns(tables)
+    pairs = [(table, a, b) for (table, a), (other, b) in itertools.combinations(columns, 2) if table == other]
+    counted = distinct_counts(tables, [(table, (a, b)) for table, a, b in pairs], sketch_columns(tables, columns))
     return with_labels(counted, pairs, "table_name string, first_column string, second_column string").fillna(0)
 
 
@@ -152,29 +95,26 @@ def column_dependencies(tables: Tables, columns: Mapping[str, Sequence[str]]) ->
 
     ``strength`` is the share of rows that hold their determinant's most frequent dependent value.
     """
-    pairs = [(table, pair) for table, names in columns.items() for pair in itertools.permutations(names, 2)]
-    # Rows that agree in all the columns are counted once before they are multiplied by the pairs.
-    combinations = {
-        table: tables[table].groupBy(*map(quoted, names)).agg(F.expr("count(*) AS _rows"))
-        for table, names in columns.items()
-    }
+    pairs = [(table, *pair) for table, names in columns.items() for pair in itertools.combinations(names, 2)]
+
+    def combinations(table: str) -> DataFrame:
+        df = tables[table]
+        texts = df.selectExpr(*(f"{as_text(df.schema[column])} AS {quoted(column)}" for column in columns[table]))
+        return melt_tuples(texts, {n: pair for n, (owner, *pair) in enumerate(pairs) if owner == table})
+
+    # Each pair is counted once and then read in both directions.
+    directed = [*pairs, *((table, second, first) for table, first, second in pairs)]
+    both_ways = rows_of(
+        [{"way": "subject", "cause": "string_1"}, {"way": f"subject + {len(pairs)}", "cause": "string_2"}]
+    )
     return (
-        melt_sets(
-            combinations,
-            pairs,
-            cause=lambda determinant, _: compact_text(as_text(determinant)),
-            effect=lambda _, dependent: compact_text(as_text(dependent)),
-            rows=lambda *_: "_rows",
-        )
-        .groupBy("subject", "cause", "effect")
-        .agg(F.expr("sum(rows) AS rows"))
+        union_all(map(combinations, dict.fromkeys(table for table, _, _ in pairs)))
+        .groupBy("subject", "string_1", "string_2")
+        .count()
+        .selectExpr(f"{both_ways} AS (subject, cause)", "count")
         .groupBy("subject", "cause")
-        .agg(F.expr("sum(rows) AS rows"), F.expr("max(rows) AS agreeing"))
+        .agg(F.expr("sum(count) AS rows"), F.expr("max(count) AS agreeing"))
         .groupBy("subject")
         .agg(F.expr("sum(rows - agreeing) AS violating_rows"), F.expr("sum(agreeing) / sum(rows) AS strength"))
-        .selectExpr(
-            *label_columns([(table, *pair) for table, pair in pairs], "table_name", "determinant", "dependent"),
-            "violating_rows",
-            "strength",
-        )
+        .selectExpr(*label_columns(directed, "table_name", "determinant", "dependent"), "violating_rows", "strength")
     )

@@ -7,10 +7,10 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabletwin.functions.sql import quoted
+from tabletwin.functions.sql import quoted, text_array
 from tabletwin.functions.text import redact
 from tabletwin.functions.values import as_text
-from tabletwin.operators.melting import ColumnName, label_columns, melt
+from tabletwin.operators.melting import ColumnName, melt
 from tabletwin.operators.skew import lookup
 from tabletwin.runtime import materialize
 from tabletwin.schema import Tables
@@ -31,22 +31,18 @@ def log_leaks(logs: DataFrame, log_id: str, message: str, tables: Tables, keys:
     Rows with the same ``log_id`` are taken for copies. Returns ``key_column``, ``key_value`` and its
     ``occurrences`` per message.
     """
-    names = [(column,) for _, column in keys]
-    words = F.regexp_extract_all(redact(quoted(message), [name for (name,) in names]), F.lit(TOKEN), 0)
-    tokens = materialize(
-        logs.select(quoted(log_id), quoted(message))
-        .distinct()
-        .select(quoted(log_id), F.explode(words).alias("key_value"))
-        .groupBy(quoted(log_id), "key_value")
-        .agg(F.expr("count(*) AS occurrences"))
-    )
-    known = (
-        melt(tables, keys, key_value=as_text)
-        .groupBy("key_value")
-        .agg(F.array(*(F.expr(f"max(IF(subject = {n}, {n}, NULL))") for n in range(len(keys)))).alias("subjects"))
-    )
+    names = [column for _, column in keys]
+    values = melt(tables, keys, key_value=as_text)
+    shortest, longest = values.selectExpr("min(length(key_value))", "max(length(key_value))").first()
+    words = F.regexp_extract_all(redact(quoted(message), names), F.lit(TOKEN), 0)
+    tokens = logs.select(quoted(log_id), F.posexplode(words).alias("place", "key_value"))
+    tokens = materialize(tokens.where(F.length("key_value").between(F.lit(shortest), F.lit(longest))))
+    known = values.groupBy("key_value").agg(F.expr("bit_or(shiftleft(1L, subject)) AS holders"))
+    holding = f"filter(sequence(0, {len(keys) - 1}), subject -> getbit(holders, subject) = 1)"
     return (
         lookup(tokens, known, "key_value", "inner")
-        .withColumn("subject", F.expr("explode(array_compact(subjects))"))
-        .selectExpr(quoted(log_id), *label_columns(names, "key_column"), "key_value", "occurrences")
+        .groupBy(quoted(log_id), "key_value", "holders")
+        .agg(F.expr("count(DISTINCT place) AS occurrences"))
+        .withColumn("subject", F.expr(f"explode({holding})"))
+        .selectExpr(quoted(log_id), f"{text_array(names)}[subject] AS key_column", "key_value", "occurrences")
     )

@@ -146,7 +146,9 @@ def hot_foreign_keys(tables: Tables, columns: Sequence[ColumnName], min_share: f
         .groupBy("subject")
         .agg(F.expr(f"approx_top_k(key, {listed}, {TRACKED_KEYS}) AS top"), F.expr("count(*) AS filled_rows"))
         .selectExpr(
-            *label_columns(columns, "table_name", "column_name"), "inline(top) AS (key_value, row_estimate)", "filled_rows"
+            *label_columns(columns, "table_name", "column_name"),
+            "inline(top) AS (key_value, row_estimate)",
+            "filled_rows",
         )
         .where(F.col("row_estimate") / F.col("filled_rows") >= min_share)
     )

@@ -73,5 +73,9 @@ def rule_counts(df: DataFrame, text: str, script_id: str, deny: DenyList = DenyL
         df.select(F.col(script_id).alias("script"), hits.alias("hits"))
         .selectExpr("script", f"inline({tallies})")
         .groupBy("rule")
-        .agg(F.expr("sum(lines) AS line_count"), F.expr("count(*) AS script_count"), F.expr("min(script) AS first_script_id"))
+        .agg(
+            F.expr("sum(lines) AS line_count"),
+            F.expr("count(*) AS script_count"),
+            F.expr("min(script) AS first_script_id"),
+        )
     )

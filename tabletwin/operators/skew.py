@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabletwin.functions.sql import quoted
-from tabletwin.runtime import materialize
+from tabletwin.runtime import broadcast_if_few, estimated_bytes
 
 HOT_KEY_ROWS_SETTING = "spark.tabletwin.hotKeyRows"
 HOT_KEY_ROWS = 100_000
+SMALL_ROW_BYTES = 64
 MAX_HOT_KEYS = 1_000
 TRACKED_KEYS = 8_192
 MAX_BROADCAST_PARTNERS = 100_000
@@ -18,9 +19,12 @@ MAX_BROADCAST_PARTNERS = 100_000
 def hot_key_hashes(rows: DataFrame, key: str) -> list[int]:
     """Hashes of the keys with very many rows, from one pass with a frequent-items sketch.
 
-    A key beyond the ``MAX_HOT_KEYS`` most frequent holds too small a share to unbalance a shuffle.
+    A key beyond the ``MAX_HOT_KEYS`` most frequent holds too small a share to unbalance a shuffle, and an input
+    of a few megabytes isn't worth the pass.
     """
     threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
+    if estimated_bytes(rows) < threshold * SMALL_ROW_BYTES:
+        return []
     frequent = f"approx_top_k(xxhash64({quoted(key)}), {MAX_HOT_KEYS}, {TRACKED_KEYS})"
     return rows.selectExpr(f"filter({frequent}, entry -> entry.count >= {threshold}).item").first()[0]
 
@@ -36,7 +40,6 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     if not hot:
         return rows.join(table, key, how)
     is_hot = F.expr(f"xxhash64({quoted(key)}) IN ({', '.join(f'{value}L' for value in hot)})")
-    partners = materialize(table.where(is_hot))
-    # Too many partners to broadcast are a plain table now, whose skewed partitions adaptive execution splits.
-    partners = F.broadcast(partners) if partners.count() <= MAX_BROADCAST_PARTNERS else partners.hint("merge")
+    # Too many partners to broadcast become a plain table, whose skewed partitions adaptive execution splits.
+    partners = broadcast_if_few(table.where(is_hot), MAX_BROADCAST_PARTNERS)
     return rows.where(is_hot).join(partners, key, how).unionByName(rows.where(~is_hot).join(table, key, how))

@@ -109,16 +109,12 @@ def validate(real: Tables, synthetic: Tables | str, links: Sequence[Link]) -> Va
     """
     spark = session_of(real)
     delivered = read_csv_folder(spark, synthetic) if isinstance(synthetic, str) else synthetic
-    parity = []
+    parity, padded = [], {}
     for table, df in real.items():
-        columns = delivered[table].columns if table in delivered else []
-        missing, extra = [c for c in df.columns if c not in columns], [c for c in columns if c not in df.columns]
-        parity.append(Parity(table, missing, extra))
-
-    padded = {
-        table: delivered.get(table, spark.range(0).select()).withColumns({c: F.lit(None).cast("string") for c in missing})
-        for table, missing, _ in parity
-    }
+        made = delivered.get(table, spark.range(0).select())
+        missing = [column for column in df.columns if column not in made.columns]
+        parity.append(Parity(table, missing, [column for column in made.columns if column not in df.columns]))
+        padded[table] = made.withColumns(dict.fromkeys(missing, F.lit(None).cast("string")))
     before, after = concurrently(spark, lambda: _link_measures(real, links), lambda: _link_measures(padded, links))
     return ValidationReport(
         parity,

@@ -54,7 +54,9 @@ class Settings:
     def from_json(cls, saved: Mapping[str, Any]) -> Settings:
         """Read settings whose schemas are DDL text and whose thresholds and links are objects."""
         parsed = dict(saved)
-        parsed["column_types"] = {table: StructType.fromDDL(ddl) for table, ddl in saved.get("column_types", {}).items()}
+        parsed["column_types"] = {
+            table: StructType.fromDDL(ddl) for table, ddl in saved.get("column_types", {}).items()
+        }
         parsed["thresholds"] = Thresholds(**saved.get("thresholds", {}))
         if saved.get("links") is not None:
             parsed["links"] = [Link(**link) for link in saved["links"]]

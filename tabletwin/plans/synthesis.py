@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabletwin.model.dataset import DatasetModel, fit_dataset
 from tabletwin.model.generation import generate
 from tabletwin.operators.discovery import Profile, profile_dataset, row_counts
+from tabletwin.operators.fidelity import scorecard
 from tabletwin.operators.keys import uniqueness
 from tabletwin.operators.masking import PrivacyRules, mask_tables
 from tabletwin.operators.relationships import match_ratios
@@ -51,8 +52,10 @@ class Synthesis:
         PrivacyRules({}, salt_variable=self.settings.salt_variable).salt(self._salt)
         if self._tables is None:
             self.ingest()
-        self.setup(self.inspect())
-        self.train()
+        self.setup()
+        # A declared schema needs no profile, so training doesn't wait for it.
+        still_to_inspect = [self.inspect] if self._is_fully_declared(self.real_tables()) else []
+        concurrently(self.spark, self.train, *still_to_inspect)
         self.generate()
         return self.validate()
 
@@ -69,18 +72,19 @@ class Synthesis:
         logger.info("Found %d key candidates and %d links", len(profile.candidates), len(profile.links))
         return profile
 
-    def setup(self, profile: Profile | None = None) -> RelationalSchema:
+    def setup(self) -> RelationalSchema:
         """Confirm keys and links, declared ones first, and save them with column roles and privacy rules.
 
-        The tables are profiled only if something is left to infer and no ``profile`` is given.
+        The tables are profiled only if something is left to infer.
         """
         settings, tables = self.settings, self.real_tables()
-        if settings.links is not None and set(tables) <= set(settings.primary_keys):
+        if self._is_fully_declared(tables):
             schema = RelationalSchema.declare(tables, settings.primary_keys, settings.links)
         else:
-            schema = (profile or self.inspect()).confirm(settings.primary_keys, settings.links)
+            schema = self.inspect().confirm(settings.primary_keys, settings.links)
+        rules = PrivacyRules.for_schema(schema, settings.also_mask, settings.salt_variable)
         self._save(SCHEMA_FILE, schema.to_json())
-        self._save(PRIVACY_RULES_FILE, PrivacyRules.for_schema(schema, settings.also_mask, settings.salt_variable).to_json())
+        self._save(PRIVACY_RULES_FILE, rules.to_json())
         return schema
 
     def train(self) -> None:
@@ -107,6 +111,10 @@ class Synthesis:
         logger.info("Columns match: %s; orphan rows: %d", report.schema_parity_ok, report.orphan_rows)
         return report
 
+    def assess(self) -> DataFrame:
+        """Measure how far each exported column and link lies from the real one."""
+        return scorecard(self.real_tables(), self.synthetic_tables(), self.schema())
+
     def staging(self) -> StagingArea:
         return StagingArea(self.spark, self.staging_dir)
 
@@ -183,6 +191,9 @@ class Synthesis:
             "masked_columns string, synthetic_rows bigint, schema_parity_ok boolean, orphan_rows bigint",
         )
 
+    def _is_fully_declared(self, tables: Tables) -> bool:
+        return self.settings.links is not None and set(tables) <= set(self.settings.primary_keys)
+
     def _save(self, name: str, content: Any) -> None:
         files.write_json(self.spark, files.join(self.settings.work_dir, name), content)
 

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tabletwin.functions.sql import quoted
+from tabletwin.functions.values import family_of
 from tabletwin.sources import files
 
 Key = TypeVar("Key")
@@ -64,6 +66,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_by_column(df: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, as Parquet: slower to write, but later steps read only the columns they need."""
+    folder = scratch_dir(df.sparkSession, "table")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(files.without_globbing(folder))
+
+
+def broadcast_if_few(df: DataFrame, max_rows: int) -> DataFrame:
+    """Materialize and count a join side. It is broadcast only up to ``max_rows``, and shuffled beyond."""
+    df = materialize(df)
+    return F.broadcast(df) if df.count() <= max_rows else df.hint("merge")
+
+
 def partitions_for(spark: SparkSession, rows: int) -> int:
     """Enough partitions for ``rows`` generated rows to keep the cores busy and each task small."""
     busy = min(spark.sparkContext.defaultParallelism, math.ceil(rows / MIN_TASK_ROWS))
@@ -75,16 +90,22 @@ def ordinals(spark: SparkSession, rows: int, column: str) -> DataFrame:
     return spark.range(rows, numPartitions=partitions_for(spark, rows)).toDF(column)
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate, which starts from the sizes of the input files."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Deal a scan that is too small for Spark to split across the cores, ahead of costly per-row work.
+    """Deal data that is too small for Spark to split across the cores, ahead of costly per-row work.
 
-    Larger inputs already have enough tasks and are returned as they are, without a shuffle.
+    Larger inputs and those in many files have enough tasks and are returned as they are, without a shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if size < 2 * MIN_TASK_BYTES or size >= cores * MIN_FILE_SPLIT_BYTES:
+    cores, size = df.sparkSession.sparkContext.defaultParallelism, estimated_bytes(df)
+    tasks = min(cores, size // MIN_TASK_BYTES)
+    if size >= cores * MIN_FILE_SPLIT_BYTES or tasks < 2 * max(1, len(df.inputFiles())):
         return df
-    return df.repartition(min(cores, size // MIN_TASK_BYTES))
+    # Hashing spares the sort that dealing rows out in turn needs in order to be repeatable.
+    return df.repartition(tasks, F.xxhash64(*(quoted(field.name) for field in df.schema if family_of(field.dataType))))
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

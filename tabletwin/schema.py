@@ -25,13 +25,17 @@ class Link(NamedTuple):
     parent_table: str
     parent_key: str
 
+    @property
+    def child(self) -> str:
+        return f"{self.child_table}.{self.child_key}"
+
     @property
     def parent(self) -> str:
         return f"{self.parent_table}.{self.parent_key}"
 
     @property
     def label(self) -> str:
-        return f"{self.child_table}.{self.child_key} -> {self.parent}"
+        return f"{self.child} -> {self.parent}"
 
 
 class LinkCycleError(ValueError):

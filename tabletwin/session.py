@@ -6,14 +6,20 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Recording the Python call site of every Column operation triples the time to build a wide plan.
+    # Recording the Python call site of every Column operation makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One run compiles several hundred classes, and its stages share many of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams keep one state row per key, which soon outgrows the executors' heaps.
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -28,6 +34,7 @@ def local_session(cores: int = 8, memory: str = "8g", settings: Mapping[str, str
     sizing = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": str(cores),
     }
     return build_session({**sizing, **(settings or {})})

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from tabletwin.functions.sql import quoted
-from tabletwin.functions.values import EPOCH, role_of, without_nan
+from tabletwin.functions.values import EPOCH, MICROSECOND, role_of, without_nan
 from tabletwin.runtime import for_each, scratch_dir, session_of
 from tabletwin.schema import Tables
 from tabletwin.sources import files
@@ -96,5 +96,5 @@ def _as_field(field: StructField) -> str:
     if role_of(field.dataType) == "unsupported":
         raise ValueError(f"CSV can't hold {field.name}, which is {field.dataType.simpleString()}")
     if isinstance(field.dataType, TimestampType):
-        return f"CAST({EPOCH} + INTERVAL '0.000001' SECOND * unix_micros({column}) AS STRING) || 'Z' AS {column}"
+        return f"CAST({EPOCH} + {MICROSECOND} * unix_micros({column}) AS STRING) || 'Z' AS {column}"
     return f"CAST({without_nan(field)} AS STRING) AS {column}"

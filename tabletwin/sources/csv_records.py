@@ -7,19 +7,29 @@ source with built-in expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tabletwin.operators.skew import lookup
-from tabletwin.runtime import for_each, materialize, small_frame, union_all
+from tabletwin.runtime import broadcast_if_few, for_each, materialize, materialize_by_column, small_frame, union_all
 from tabletwin.sources import files
 
 WHOLE_FILE_BYTES_SETTING = "spark.tabletwin.csv.wholeFileBytes"
 WHOLE_FILE_BYTES = 32 << 20
+MIN_TASK_BYTES = 8 << 20
+MAX_BROADCAST_SPLITS = 200_000
+# Lines with an odd number of quotes, and the records opened if the split starts outside or inside quotes.
+SPLIT_COUNTS = ("flips", "records_if_outside", "records_if_inside")
 
 RECORD = r'(?:[^"\n]++|"[^"]*+"?)++'
 QUOTED_FIELD = r'(?:"[^"]*+")++'
 VALID_FIELD = rf'(?:{QUOTED_FIELD}|[^,"]*+)'
+FILE_ID = "try_cast(substring_index(substring_index(file, '/', -1), '.csv', 1) AS BIGINT) AS file_id"
 RECORD_COLUMNS = "file string, file_id bigint, record_no bigint, fields array<string>, well_quoted boolean"
 
 
@@ -34,13 +44,16 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
     Record 0 of each file is its header. ``file_id`` is the number a part is named by, if any. Byte-order
     marks and empty lines are skipped. A record with broken quoting is kept whole, as a single field.
-    Small files are cut without a shuffle; large ones are read in splits.
+    Small files are cut in one step; large ones are read in splits.
     """
     limit = int(spark.conf.get(WHOLE_FILE_BYTES_SETTING, str(WHOLE_FILE_BYTES)))
     source = files.without_globbing(path)
     texts = spark.read.text(source, wholetext=True, recursiveFileLookup=True)
-    records = _records_of_files(texts.where(f"_metadata.file_size <= {limit}"))
-    if files.total_bytes(spark, path) > limit:
+    size = files.total_bytes(spark, path)
+    # Spark would give every few tiny files a task of their own, and so a staged file of their own.
+    tasks = max(spark.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
+    records = _records_of_files(texts.where(f"_metadata.file_size <= {limit}")).coalesce(tasks)
+    if size > limit:
         lines = spark.read.text(source, lineSep="\n", recursiveFileLookup=True).where(f"_metadata.file_size > {limit}")
         if not lines.isEmpty():
             records = records.unionByName(_records_of_lines(lines))
@@ -68,45 +81,61 @@ def read_folder_verbatim(spark: SparkSession, folder: str) -> DataFrame:
 def _records_of_files(texts: DataFrame) -> DataFrame:
     content = r"IF(startswith(value, '\uFEFF'), substr(value, 2), value)"
     records = rf"array_remove(regexp_extract_all({content}, r'{RECORD}', 0), '\r')"
-    return texts.selectExpr("_metadata.file_path AS file", "value").selectExpr(
-        "file", f"posexplode({records}) AS (record_no, record)"
-    )
+    per_file = texts.selectExpr("_metadata.file_path AS file", "value").selectExpr("*", FILE_ID)
+    return per_file.selectExpr("file", "file_id", f"posexplode({records}) AS (record_no, record)")
 
 
 def _records_of_lines(lines: DataFrame) -> DataFrame:
-    """Put split files' lines together: a line opens a record when an even number of quotes precede it."""
-    numbered = lines.selectExpr(
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS line_no",
-        "value AS line",
-        "octet_length(value) - octet_length(replace(value, '\"', '')) AS quotes",
-        r"value IN ('', '\r') AS blank",
+    """Put split files' lines together: a line opens a record when an even number of quotes precede it.
+
+    A split can't know whether it starts inside quotes, so one scan numbers its records for both cases. The
+    splits' totals then settle which holds. Only the lines of multi-line records are shuffled.
+    """
+    counts = _counts_in_split(F.xxhash64("file", "split"), F.col("flips"), F.col("line").isin("", "\r"))
+    numbered = materialize_by_column(
+        lines.selectExpr(
+            "_metadata.file_path AS file",
+            "_metadata.file_block_start AS split",
+            "monotonically_increasing_id() AS line_no",
+            "value AS line",
+            "(octet_length(value) - octet_length(replace(value, '\"', ''))) % 2 AS flips",
+        ).withColumn("so_far", counts)
     )
-    inside = "(quotes_so_far - quotes) % 2 = 1"
-    marked = (
-        _running_sum_per_file(numbered, "quotes")
-        .where(f"{inside} OR NOT blank")
-        .withColumn("openings", F.expr(f"IF({inside}, 0, 1)"))
+    earlier = "OVER (PARTITION BY file ORDER BY split ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    opened = "IF(inside = 0, so_far.records_if_outside, so_far.records_if_inside)"
+    splits = (
+        numbered.groupBy("file", "split")
+        .agg(F.struct(*(F.max(f"so_far.{count}").alias(count) for count in SPLIT_COUNTS)).alias("so_far"))
+        .selectExpr("*", f"coalesce(sum(so_far.flips) {earlier}, 0) % 2 AS inside")
+        .selectExpr("file", "split", FILE_ID, "inside", f"coalesce(sum({opened}) {earlier}, 0) AS records_before")
     )
-    return (
-        _running_sum_per_file(marked, "openings")
-        .groupBy("file", F.expr("openings_so_far - 1 AS record_no"))
-        .agg(F.expr(r"array_join(sort_array(collect_list(struct(split, line_no, line))).line, '\n') AS record"))
+    placed = numbered.join(broadcast_if_few(splits, MAX_BROADCAST_SPLITS), ["file", "split"]).selectExpr(
+        "*", f"records_before + {opened} - 1 AS record_no", "flips = 0 AND (inside + so_far.flips) % 2 = 0 AS whole"
     )
+    record = ["file", "file_id", "record_no"]
+    one_line = placed.where(r"whole AND line NOT IN ('', '\r')").selectExpr(*record, "line AS record")
+    in_order = F.expr(r"array_join(sort_array(collect_list(struct(split, line_no, line))).line, '\n') AS record")
+    return one_line.unionByName(placed.where("NOT whole").groupBy(*record).agg(in_order))
 
 
-def _running_sum_per_file(lines: DataFrame, column: str) -> DataFrame:
-    """Add ``<column>_so_far``. Lines meet only per split; the splits' totals carry the sum through the file."""
-    earlier_splits = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        lines.groupBy("file", "split")
-        .agg(F.sum(column).alias("total"))
-        .select("file", "split", F.coalesce(F.sum("total").over(earlier_splits), F.lit(0)).alias("carried"))
-    )
-    within = Window.partitionBy("file", "split").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    so_far = F.col("carried") + F.sum(column).over(within)
-    return lines.join(carried, ["file", "split"], "left").withColumn(f"{column}_so_far", so_far).drop("carried")
+def _counts_in_split(split: Column, flips: Column, blank: Column) -> Column:
+    """The ``SPLIT_COUNTS`` up to each line. A task meets a split's lines in order, so this needs no shuffle."""
+
+    def count(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        current, carried = None, np.zeros(3, np.int64)
+        for batch in batches:
+            splits, flipping, empty = (column.to_numpy(zero_copy_only=False) for column in batch)
+            counts = np.empty((3, len(splits)), np.int64)
+            for run in np.split(np.arange(len(splits)), np.flatnonzero(splits[1:] != splits[:-1]) + 1):
+                carried, current = carried * (splits[run[0]] == current), splits[run[0]]
+                odd_before = (carried[0] + np.cumsum(flipping[run]) - flipping[run]) % 2 == 1
+                steps = [flipping[run], ~empty[run] & ~odd_before, ~empty[run] & odd_before]
+                counts[:, run] = carried[:, None] + np.cumsum(steps, axis=1)
+                carried = counts[:, run[-1]]
+            yield pa.StructArray.from_arrays(list(counts), SPLIT_COUNTS)
+
+    counts = StructType([StructField(name, LongType()) for name in SPLIT_COUNTS])
+    return F.arrow_udf(count, counts).asNondeterministic()(split, flips, blank)
 
 
 def _with_fields(records: DataFrame) -> DataFrame:
@@ -123,7 +152,7 @@ def _with_fields(records: DataFrame) -> DataFrame:
         .withColumn("well_quoted", F.expr(valid))
         .selectExpr(
             "file",
-            r"try_cast(regexp_substr(substring_index(file, '/', -1), r'\A-?\d+(?=\.csv\z)') AS BIGINT) AS file_id",
+            "file_id",
             "CAST(record_no AS BIGINT) AS record_no",
             f"{fields} AS fields",
             "well_quoted",

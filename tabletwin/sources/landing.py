@@ -14,6 +14,13 @@ from pyspark.sql import functions as F
 
 from tabletwin.sources import files
 
+UNSAFE_NAMES = "_unsafe_names"
+
+
+def _is_safe(file_name: str) -> bool:
+    """A name must lead neither out of the landing folder nor into another table's parts."""
+    return not {"", ".", ".."} & set(file_name.split("/")) and ".csv/" not in file_name
+
 
 def land_files(deliveries: DataFrame, folder: str) -> int:
     """Write each row's ``content`` to ``<folder>/<file_name>/<file_id>.csv`` and return the number of files.
@@ -29,9 +36,7 @@ def land_files(deliveries: DataFrame, folder: str) -> int:
         system, root = FileSystem.from_uri(address)
         for batch in batches:
             for file_id, file_name, content in zip(*(column.to_pylist() for column in batch.columns)):
-                if {"", ".", ".."} & set(file_name.split("/")):
-                    file_name = "_unsafe_names"
-                target = posixpath.join(root, file_name)
+                target = posixpath.join(root, file_name if _is_safe(file_name) else UNSAFE_NAMES)
                 draft = posixpath.join(target, f".{uuid.uuid4().hex}")
                 system.create_dir(target)
                 with system.open_output_stream(draft) as stream:

@@ -26,7 +26,9 @@ def orphan_monitor(
     down, up, key = children.schema[child_key], parents.schema[parent_key], quoted(child_key)
     arrivals = union_all(
         [
-            children.selectExpr(f"{as_join_key(down, up)} AS {key}", f"{quoted(example)} AS example", "false AS is_parent"),
+            children.selectExpr(
+                f"{as_join_key(down, up)} AS {key}", f"{quoted(example)} AS example", "false AS is_parent"
+            ),
             parents.selectExpr(f"{as_join_key(up, down)} AS {key}", "true AS is_parent"),
         ]
     )

@@ -31,6 +31,8 @@ def redacted_log(logs: DataFrame, log_id: str, message: str, names: Iterable[str
     return AppendTable(logs.withColumn(message, redact(quoted(message), names)).dropDuplicates([log_id]), folder)
 
 
-def running_scan(scripts: DataFrame, text: str, script_id: str, folder: str, deny: DenyList = DenyList()) -> UpsertTable:
+def running_scan(
+    scripts: DataFrame, text: str, script_id: str, folder: str, deny: DenyList = DenyList()
+) -> UpsertTable:
     """Running counts of risky lines and scripts per rule."""
     return UpsertTable(rule_counts(scripts, text, script_id, deny), folder, ["rule"])

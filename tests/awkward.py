@@ -14,18 +14,36 @@ UNIQUE_FIRST_COLUMN = {"recon_exceptions", "job_scripts", "customer", "supplier"
 ALWAYS_FILLED = {"received_at", "logged_at", "severity", "script_path"}
 HOT_COLUMNS = {"recon_items": "account_number", "copy_items": "exception_id", "recon_matches": "match_id"}
 
-TEXTS = ["", " ", "NA", "null", "a|b", 'say "hi", twice', "back\\slash", "two\nlines", "cr\rlf\r\n", "Ünï ٤٢ 入金 🌙", "x" * 300]
+TEXTS = [
+    "",
+    " ",
+    "NA",
+    "null",
+    "a|b",
+    'say "hi", twice',
+    "back\\slash",
+    "two\nlines",
+    "cr\rlf\r\n",
+    "Ünï ٤٢ 入金 🌙",
+    "x" * 300,
+]
 NUMBERS = [float("nan"), float("inf"), float("-inf"), 0.0, -0.0]
 # A time that doesn't exist in the test session's zone.
 SKIPPED_HOUR = dt.datetime(2024, 3, 10, 2, 30, 0, 1)
+ODD_VALUES = {pa.string(): TEXTS, pa.float64(): NUMBERS, pa.timestamp("us"): [SKIPPED_HOUR]}
 
 EXTRA_FILES = [
-    ("items.csv", "\ufeff\r\n\r\nheader\r\nA,,,007\r\nB,,,,,,,,,1e3\nC,,,,,,,,,-007,1.5e-3,NaN\nD,,,,,,,,,-007,01.50\n"),
+    (
+        "items.csv",
+        "\ufeff\r\n\r\nheader\r\nA,,,007\r\nB,,,,,,,,,1e3\nC,,,,,,,,,-007,1.5e-3,NaN\nD,,,,,,,,,-007,01.50\n",
+    ),
     ("matches.csv", 'h\n"",""\n \n"a\r\nb","c""d",x,2024-02-30\nm,i,t,2024-02-29\nm,i,t,,\n""\n'),
     ("odd names [1].csv", 'id,a.b,`tick`,Id,\n1,TRUE,9223372036854775808,-0,"x"\n2,false,1,1.5e300\n3,,2,2,,\n'),
     ("blank.csv", "\n\r\n"),
     ("lone.csv", 'only\n""\n2024-03-10 02:30:00.123456789\n'),
     ("../escape.csv", "a\n1\n"),
+    ("lone.csv/nested.csv", "a\n1\n"),
+    ("_é=b:c%20#.csv", "a\n1\n"),
 ]
 EXTRA_MESSAGES = [
     "item_id=\u00a0\n7,client= =x card.no=1 cardxno=2",
@@ -75,9 +93,8 @@ def _damaged(table: str, schema: pa.Schema, rows: list[dict]) -> list[dict]:
     for row in rows:
         for field in list(schema)[1:]:
             if field.name not in ALWAYS_FILLED and (table, field.name) != ("recon_matches", "item_id"):
-                odd = {pa.string(): TEXTS, pa.float64(): NUMBERS, pa.timestamp("us"): [SKIPPED_HOUR]}.get(field.type, [])
                 if chance.random() < 0.04:
-                    row[field.name] = chance.choice([None, *odd])
+                    row[field.name] = chance.choice([None, *ODD_VALUES.get(field.type, [])])
         if hot and chance.random() < 1 / 3:
             row[hot] = rows[1][hot]
     if table not in UNIQUE_FIRST_COLUMN:

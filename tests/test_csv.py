@@ -139,6 +139,22 @@ def test_a_declared_schema_accepts_or_quarantines_every_record(spark, any_data_d
     assert len(expected) + rejected == sum(len(records) - 1 for _, records in parts)
 
 
+def test_the_quarantine_names_each_rejected_record(spark, any_data_dir):
+    def fits(table, parts, record):
+        if table == "items":
+            return accepted_rows([(0, [[], record])], ingest.ITEM_COLUMNS)
+        return len(record) <= len(parts[0][1][0])
+
+    expected = [
+        (table, file_id, n, record)
+        for table, parts in landed(any_data_dir).items()
+        for file_id, records in parts
+        for n, record in enumerate(records[1:], start=1)
+        if not fits(table, parts, record)
+    ]
+    assert_same_rows(ingest.quarantined_records(spark, any_data_dir).dropna().drop("reason"), expected)
+
+
 def test_streamed_files_are_staged_once(spark, any_data_dir):
     expected = accepted_rows(landed(any_data_dir).get("matches", []), streams.MATCH_COLUMNS)
     assert_same_rows(streams.stream_ingest_csv(spark, any_data_dir), expected)
@@ -178,7 +194,9 @@ def test_ingest_keeps_codes_as_text_and_quarantines_broken_records(spark, tmp_pa
     staging = StagingArea(spark, str(tmp_path / "staging"))
     assert staging.ingest(str(tmp_path / "in")) == {"t": 3}
     assert_same_rows(staging.tables()["t"], [("01", 1, "Y", None), ("02", None, None, "NA"), ("03", None, None, None)])
-    assert_same_rows(staging.quarantine().select("record_no", "reason"), [(4, "too many fields"), (5, "broken quoting")])
+    assert_same_rows(
+        staging.quarantine().select("record_no", "reason"), [(4, "too many fields"), (5, "broken quoting")]
+    )
 
     staging.ingest(str(tmp_path / "in"), blanks_as_null=False)
     assert_same_rows(staging.tables()["t"], [("01", 1, "Y", ""), ("02", None, "", "NA"), ("03", None, None, None)])
@@ -229,7 +247,9 @@ def test_an_export_is_replaced_only_by_force_and_then_kept_aside(spark, tmp_path
     assert not (tmp_path / "a.csv").exists()
 
     with pytest.raises(Exception, match="halfway"):
-        export_tables({"b": spark.range(2).selectExpr("string(raise_error('halfway')) AS x")}, str(tmp_path), force=True)
+        export_tables(
+            {"b": spark.range(2).selectExpr("string(raise_error('halfway')) AS x")}, str(tmp_path), force=True
+        )
     assert read_exported_table(spark, str(tmp_path / "b.csv")).count() == 1
 
     paths = export_tables({"b": spark.range(3)}, str(tmp_path), force=True)

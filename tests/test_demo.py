@@ -28,9 +28,15 @@ def codes(prefix, last, digits=2):
 def test_accounts(spark, data_dir):
     accounts = frame(demo.demo_accounts(spark, 20_000))
     assert accounts.account_number.str.fullmatch(r"[A-Z]{4}-\d{5}").all()
-    assert_shares(accounts.sub_account_number + accounts.source_application_instance, [a + b for a in codes("", 3) for b in codes("INST", 3, 1)])
+    assert_shares(
+        accounts.sub_account_number + accounts.source_application_instance,
+        [a + b for a in codes("", 3) for b in codes("INST", 3, 1)],
+    )
     assert_shares(accounts.source_application, ["LEDGER_SYS", "STATEMENT_SYS"])
-    assert_shares(accounts.line_of_business_name + accounts.line_of_business_code, ["EquitiesEQ", "FixedIncomeFI", "DerivativesDER", "FXFX"])
+    assert_shares(
+        accounts.line_of_business_name + accounts.line_of_business_code,
+        ["EquitiesEQ", "FixedIncomeFI", "DerivativesDER", "FXFX"],
+    )
     assert_shares(accounts.client, codes("CLIENT-", 99))
     assert_shares(accounts.prod_parallel_flag, {"Y": 0.2, "null": 0.8})
     assert jobs.demo_accounts(spark, data_dir).count() == len(stored(data_dir, "recon_accounts"))
@@ -39,7 +45,10 @@ def test_accounts(spark, data_dir):
 def test_exceptions(spark, data_dir):
     exceptions = frame(demo.demo_exceptions(spark, 20_000))
     assert list(exceptions.exception_id) == codes("EXC-", 20_000, 4)
-    assert_shares(exceptions.exception_type + exceptions.exception_status, ["BREAKOPEN", "BREAKCLOSED", "WARNINGOPEN", "WARNINGCLOSED"])
+    assert_shares(
+        exceptions.exception_type + exceptions.exception_status,
+        ["BREAKOPEN", "BREAKCLOSED", "WARNINGOPEN", "WARNINGCLOSED"],
+    )
     assert set(exceptions.created_date) == set(DAYS) and ks_distance(exceptions.created_date, DAYS) < 0.015
     assert jobs.demo_exceptions(spark, data_dir).count() == len(stored(data_dir, "recon_exceptions"))
 

@@ -1,9 +1,11 @@
 """Corner cases of profiling, key and link discovery, and validation."""
 
 import decimal
+import itertools
 import json
 
 from tabletwin.jobs.datasets import STAR, STAR_LINKS
+from tabletwin.operators import counting
 from tabletwin.operators.discovery import Profile, Thresholds, candidates_and_ratios, profile_dataset
 from tabletwin.operators.fidelity import numeric_similarity
 from tabletwin.operators.integrity import prune_orphans
@@ -13,7 +15,7 @@ from tabletwin.operators.validation import ValidationReport, validate
 from tabletwin.runtime import small_frame
 from tabletwin.schema import Link, lineage
 from tabletwin.sources.parquet import read_tables
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, frame, tuples
 
 
 def column(spark, values, ddl):
@@ -21,7 +23,9 @@ def column(spark, values, ddl):
 
 
 def test_a_key_may_repeat_once_in_a_thousand_but_never_be_null(spark):
-    rows = spark.range(1_000).selectExpr("greatest(id, 1) AS a", "greatest(id, 2) AS b", "nullif(id, 5) AS c", "array(id) AS d")
+    rows = spark.range(1_000).selectExpr(
+        "greatest(id, 1) AS a", "greatest(id, 2) AS b", "nullif(id, 5) AS c", "array(id) AS d"
+    )
     assert key_candidates({"t": rows}, max_size=1) == [("t", ("a",), 0.999)]
 
 
@@ -30,6 +34,17 @@ def test_tuples_are_compared_member_by_member(spark):
     assert tuples(composite_stats({"t": small_frame(spark, pairs, "a string, b string")})) == [("t", "a", "b", 6, 5, 3)]
 
 
+def test_counts_by_anchor_are_exact_when_a_hot_value_overfills_its_block(spark, monkeypatch):
+    for name, value in {"BLOCK_ROWS": 100, "MAX_TASK_ROWS": 500, "FEW_TUPLES": 50}.items():
+        monkeypatch.setattr(counting, name, value)
+    zeros = "CASE id % 9 WHEN 1 THEN 0D WHEN 2 THEN -0D WHEN 4 THEN double('nan') WHEN 5 THEN NULL ELSE id % 700 END"
+    rows = spark.range(3_000).selectExpr("IF(id % 3 = 0, -1, id DIV 2) AS a", f"{zeros} AS b", "string(id % 7) AS c")
+    seen = frame(rows)
+    pairs = [seen[list(pair)] for pair in itertools.combinations("abc", 2)]
+    expected = [("t", *pair, 3_000, len(pair.drop_duplicates()), 3_000 - len(pair.dropna())) for pair in pairs]
+    assert_same_rows(composite_stats({"t": rows}), expected)
+
+
 def test_long_texts_differ_in_their_last_character(spark):
     texts = column(spark, ["x" * 50_000 + end for end in "aab"], "`a b` string")
     assert tuples(column_stats({"t": texts})) == [("t", "a b", 3, 2, 0)]
@@ -43,10 +58,16 @@ def test_links_count_distinct_values_and_mirrors_keep_one_direction(spark):
     tables = {
         "b": column(spark, range(10), "id int"),
         "a": column(spark, range(10), "id bigint"),
-        "c": small_frame(spark, [(n, None, str(n)) for n in [*range(9), *[77] * 50]], "ref double, blank int, text string"),
+        "c": small_frame(
+            spark, [(n, None, str(n)) for n in [*range(9), *[77] * 50]], "ref double, blank int, text string"
+        ),
     }
     profile = profile_dataset(tables)
-    assert profile.links == {Link("b", "id", "a", "id"): 1.0, Link("c", "ref", "b", "id"): 0.9, Link("c", "ref", "a", "id"): 0.9}
+    assert profile.links == {
+        Link("b", "id", "a", "id"): 1.0,
+        Link("c", "ref", "b", "id"): 0.9,
+        Link("c", "ref", "a", "id"): 0.9,
+    }
     assert Profile.from_json(json.loads(json.dumps(profile.to_json()))) == profile
     confirmed = profile.confirm({"a": [], "c": ["text", "ref"]}, links=[])
     assert confirmed.primary_keys == {"b": ("id",), "a": (), "c": ("text", "ref")} and not confirmed.links
@@ -92,8 +113,11 @@ def test_large_integers_are_not_merged_when_compared(spark):
 
 
 def test_findings_never_fail_validation_of_a_foreign_csv_folder(spark, tmp_path):
-    real = {name: column(spark, ["1", "2", "2", None], "id string") for name in ("parent", "child", "renamed", "absent")}
-    for name, text in {"parent": "id\n1\n1\n", "child": 'id\n1\nx\nx\n""\n', "renamed": "ID\n1\n", "more": "a\n"}.items():
+    real = {
+        name: column(spark, ["1", "2", "2", None], "id string") for name in ("parent", "child", "renamed", "absent")
+    }
+    delivered = {"parent": "id\n1\n1\n", "child": 'id\n1\nx\nx\n""\n', "renamed": "ID\n1\n", "more": "a\n"}
+    for name, text in delivered.items():
         (tmp_path / f"{name}.csv").write_text(text)
     report = validate(real, str(tmp_path), [Link(child, "id", "parent", "id") for child in list(real)[1:]])
     assert report.schema_parity[1:] == [("child", [], []), ("renamed", ["id"], ["ID"]), ("absent", ["id"], [])]

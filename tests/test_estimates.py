@@ -68,7 +68,9 @@ def test_sketches_hold_when_values_far_outnumber_their_size(spark):
     }
     estimates = frame(approx_column_stats(tables)).set_index("table_name").distinct_estimate.to_dict()
     assert estimates == pytest.approx({"big": 594_001, "half_in": 600_000, "tiny": 10}, rel=0.03)
-    ratios = {(c, p): ratio for c, _, p, _, ratio in tuples(approx_inclusion_ratios(tables, [(t, "n") for t in tables]))}
+    ratios = {
+        (c, p): ratio for c, _, p, _, ratio in tuples(approx_inclusion_ratios(tables, [(t, "n") for t in tables]))
+    }
     overlapping = {("big", "half_in"): 0.5, ("half_in", "big"): 0.495, ("tiny", "big"): 1}
     assert ratios == pytest.approx(dict.fromkeys(ratios, 0) | overlapping, abs=0.03)
     ((_, _, key, estimate, rows),) = tuples(hot_foreign_keys(tables, [("big", "n"), ("half_in", "n")]))
@@ -97,7 +99,8 @@ def test_detection_is_at_least_as_good_as_any_single_input(spark, request, tmp_p
 
 def test_equal_distributions_cannot_be_told_apart(spark):
     rows = spark.range(12_000).selectExpr("id", "xxhash64(id) AS x", "string(xxhash64(id, 1) % 200) AS word")
-    assert detect_synthetic(rows.where("id < 6000"), rows.where("id >= 6000"), "id", ["x", "word"]).auc == pytest.approx(0.5, abs=0.025)
+    scored = detect_synthetic(rows.where("id < 6000"), rows.where("id >= 6000"), "id", ["x", "word"])
+    assert scored.auc == pytest.approx(0.5, abs=0.025)
 
 
 @pytest.mark.parametrize("folder", ["larger_data_dir", "awkward_data_dir"])

@@ -13,6 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tabletwin.functions import masks
+from tabletwin.functions.siphash import siphash
 from tabletwin.functions.text import redact
 from tabletwin.jobs import privacy, streams
 from tabletwin.jobs.datasets import DESK_KEY_COLUMNS, RECON
@@ -61,8 +62,14 @@ def test_masks_keep_the_format_of_any_text(spark, texts):
         assert compatible == (text and twisted(text, "s"))
 
 
+def test_siphash_gives_the_published_test_vector():
+    key, message = np.frombuffer(bytes(range(16)), "<u8")[:, None], np.frombuffer(bytes(range(8)), "<u8")
+    assert siphash(key, message).tolist() == [0x93F5F5799A932462]
+
+
 def test_the_key_mask_permutes_whole_formats(spark):
-    alphabets = [[string.digits], [string.digits] * 4, [string.ascii_uppercase, "-é", string.ascii_lowercase, "0123456789"]]
+    mixed = [string.ascii_uppercase, ["-", "é", "." * 30], string.ascii_lowercase, string.digits]
+    alphabets = [[string.digits], [string.digits] * 4, mixed]
     keys = ["".join(key) for places in alphabets for key in itertools.product(*places)]
     masked = small_frame(spark, [(key,) for key in keys], "key string").select(masks.mask_one_to_one("key", "s"))
     assert sorted(key for (key,) in tuples(masked)) == sorted(keys)
@@ -102,7 +109,9 @@ def test_rules_take_the_salt_from_the_environment_and_keep_joins_across_types(sp
         "parent": small_frame(spark, [(1234567, "x")], "`the.id` int, name string"),
         "child": small_frame(spark, [(1234567.0,), (math.nan,)], "ref double"),
     }
-    rules = PrivacyRules({"parent": ("the.id", "Name"), "child": ("ref",), "gone": ("x",)}, frozenset({"the.id", "ref"}), "SALT")
+    rules = PrivacyRules(
+        {"parent": ("the.id", "Name"), "child": ("ref",), "gone": ("x",)}, frozenset({"the.id", "ref"}), "SALT"
+    )
     monkeypatch.delenv("SALT", raising=False)
     with pytest.raises(masks.MissingSaltError, match="SALT"):
         mask_tables(tables, rules)
@@ -161,14 +170,19 @@ def test_collisions_are_as_many_as_expected(spark, any_data_dir):
         shapes = Counter(shape(str(value)) for value in set(stored(any_data_dir, table)[column]))
         spaces = {s: 26 ** (s.count("A") + s.count("a")) * 10 ** s.count("9") for s in shapes}
         assert distinct == shapes.total() >= observed
-        assert expected == pytest.approx(sum(-spaces[s] * math.expm1(n * math.log1p(-1 / spaces[s])) for s, n in shapes.items()))
+        assert expected == pytest.approx(
+            sum(-spaces[s] * math.expm1(n * math.log1p(-1 / spaces[s])) for s, n in shapes.items())
+        )
         assert abs(observed - expected) <= 5 + 5 * math.sqrt(max(0, distinct - expected))
 
 
 def test_streamed_keys_join_with_parents_masked_in_batch(spark, any_data_dir):
     masked = frame(streams.stream_mask_items(spark, any_data_dir))
     items, known = stored(any_data_dir, "recon_items"), set(stored(any_data_dir, "recon_accounts").account_number)
-    expected = [(item, account or None, (account or None) in known) for item, account in zip(items.item_id, items.account_number)]
+    expected = [
+        (item, account or None, (account or None) in known)
+        for item, account in zip(items.item_id, items.account_number)
+    ]
     assert_same_rows(list(zip(masked.item_id, masked.account_number, masked.account_known)), expected)
     for key in ("item_id", "account_number"):
         pairs = set(zip(masked[key], masked[f"masked_{key}"]))

@@ -60,7 +60,9 @@ def test_awkward_distributions_are_reproduced(spark):
         constant=np.full(n, 0.1),
         sparse=np.where(chance.random(n) < 0.8, np.nan, chance.random(n)),
         nothing=np.full(n, np.nan),
-        money=pa.array([decimal.Decimal(int(cents)) / 100 for cents in chance.integers(-999, 999, n)], pa.decimal128(3, 2)),
+        money=pa.array(
+            [decimal.Decimal(int(cents)) / 100 for cents in chance.integers(-999, 999, n)], pa.decimal128(3, 2)
+        ),
         words=[f"w{rank}" for rank in chance.zipf(1.3, n)],
     )
     seen, made = frame(real).astype({"money": float}), frame(sample_like(real, "id", 10)).astype({"money": float})
@@ -72,7 +74,9 @@ def test_awkward_distributions_are_reproduced(spark):
         assert sum(marginal.counts) == n and max(spread) <= 1.5 * MAX_CELL_SHARE * n
 
 
-@pytest.mark.parametrize("values", [[7.0], [1.0, 3.0], [2.0, 2.0, 9.0], list(range(101)), [n % 7 * 1.5 for n in range(350)]])
+@pytest.mark.parametrize(
+    "values", [[7.0], [1.0, 3.0], [2.0, 2.0, 9.0], list(range(101)), [n % 7 * 1.5 for n in range(350)]]
+)
 def test_percentiles_interpolate_like_numpy(spark, values):
     grid = frame(exact_percentiles({"t": table(spark, x=[*values, None])}, [("t", "x")])).sort_values("percent")
     assert list(grid.percent) == list(range(101)) and grid["quantile"].is_monotonic_increasing
@@ -132,7 +136,11 @@ def family_tree(spark):
         "customers": table(spark, id=np.arange(3_000), wealth=wealth),
         "shops": table(spark, id=np.arange(500), level=shop_level),
     }
-    links = [Link("lines", "order", "orders", "id"), Link("orders", "customer", "customers", "id"), Link("orders", "shop", "shops", "id")]
+    links = [
+        Link("lines", "order", "orders", "id"),
+        Link("orders", "customer", "customers", "id"),
+        Link("orders", "shop", "shops", "id"),
+    ]
     return tables, links
 
 
@@ -182,7 +190,9 @@ def test_every_kind_of_primary_key_stays_unique(spark, method):
         "a": table(spark, id=np.arange(300), code=[f"K{n % 10}{n // 10:02d}" for n in range(300)]),
         "b": table(spark, id=[dt.date(2020, 1, n + 1) for n in range(8)]),
         "shared": table(spark, a=np.arange(0, 300, 2).astype(float)),
-        "bridge": table(spark, a=pairs[:, 0], b=[dt.date(2020, 1, n + 1) for n in pairs[:, 1]], w=chance.random(len(pairs))),
+        "bridge": table(
+            spark, a=pairs[:, 0], b=[dt.date(2020, 1, n + 1) for n in pairs[:, 1]], w=chance.random(len(pairs))
+        ),
         "lines": table(spark, a=pairs[:, 0], part=[chr(65 + n) for n in pairs[:, 1]]),
         "alone": table(spark, x=pairs[:, 0], y=pairs[:, 1]),
         "by_code": table(spark, code=["K100", "K100", "K201"]),

@@ -53,13 +53,17 @@ def test_children_are_numbered_in_key_order(spark, as_if_large):
     assert_same_rows(number_children(parents, "key", "n"), [("B", 1, 1), ("a", 1, 2), ("a", 2, 3), ("é", 1, 4)])
 
 
-@pytest.mark.parametrize(("row_bytes", "join"), [(8, "BroadcastHashJoin"), (None, "SortMergeJoin"), (1 << 30, "SortMergeJoin")])
+@pytest.mark.parametrize(
+    ("row_bytes", "join"), [(8, "BroadcastHashJoin"), (None, "SortMergeJoin"), (1 << 30, "SortMergeJoin")]
+)
 def test_tickets_find_their_interval(spark, row_bytes, join):
     sizes = [3, 0, 5_000, *[1] * 200, 0, 70]
     starts = list(itertools.accumulate(sizes, initial=0))
     intervals = small_frame(spark, zip(itertools.count(), starts, sizes), "owner int, start bigint, size bigint")
     tickets = spark.range(starts[-1] + 2)
-    joined = join_intervals(tickets, "id", intervals, "start", "size", total=starts[-1], count=len(sizes), row_bytes=row_bytes)
+    joined = join_intervals(
+        tickets, "id", intervals, "start", "size", total=starts[-1], count=len(sizes), row_bytes=row_bytes
+    )
     assert join in physical_plan(joined)
     assert_same_rows(joined, list(enumerate([*np.repeat(range(len(sizes)), sizes).tolist(), None, None])))
 
@@ -99,7 +103,9 @@ def test_only_members_with_an_owner_and_a_tie_connect(spark):
 
 def nearest_distances(real, made, block, measures):
     """By brute force, each made row's distances to all real rows; those of other blocks are infinite."""
-    seen, drawn = (side[measures].apply(lambda c: c.astype("int64") if c.dtype.kind == "M" else c) for side in (real, made))
+    seen, drawn = (
+        side[measures].apply(lambda c: c.astype("int64") if c.dtype.kind == "M" else c) for side in (real, made)
+    )
     deviation = seen.std(ddof=0).replace(0, np.inf)
     gaps = (drawn.to_numpy(float)[:, None] - seen.to_numpy(float)) / deviation.to_numpy()
     return np.where(made[block].to_numpy()[:, None] == real[block].to_numpy(), np.linalg.norm(gaps, axis=2), np.inf)

@@ -43,7 +43,9 @@ def family_traits(tables):
     return np.array(correlations), np.array(ratios)
 
 
-@pytest.mark.parametrize(("job", "scale"), [(synthesis.synthesize_dataset, 1), (synthesis.generate_hierarchical_dataset, 1.5)])
+@pytest.mark.parametrize(
+    ("job", "scale"), [(synthesis.synthesize_dataset, 1), (synthesis.generate_hierarchical_dataset, 1.5)]
+)
 def test_hierarchical_look_alike(spark, folder, job, scale):
     real, made = real_and_made(folder, frame(job(spark, folder)), RECON)
     tolerance = 0.03 + 2 / math.sqrt(min(map(len, real.values())))
@@ -58,7 +60,7 @@ def test_hierarchical_look_alike(spark, folder, job, scale):
     assert correlations == pytest.approx(real_correlations, abs=tolerance)
     assert ratios == pytest.approx(real_ratios, rel=0.02)
     content = ["quantity", "amount", "booked_at"]
-    assert made["recon_items"][content].dropna().merge(real["recon_items"][content]).size < 0.001 * len(made["recon_items"]) + 9
+    assert made["recon_items"][content].dropna().merge(real["recon_items"][content]).empty
 
 
 def test_independent_look_alike(spark, folder):
@@ -89,7 +91,9 @@ def test_star_schema(spark, folder):
 def test_unattended_run_reports_the_inferred_links(spark, folder):
     links = frame(synthesis.synthesize_unattended(spark, folder)).set_index("relationship")
     real = {table: cleaned(stored(folder, table)) for table in RECON}
-    keyed = [x for x in RECON_LINKS if real[x.parent_table][x.parent_key].nunique() >= 0.999 * len(real[x.parent_table])]
+    keyed = [
+        x for x in RECON_LINKS if real[x.parent_table][x.parent_key].nunique() >= 0.999 * len(real[x.parent_table])
+    ]
     assert set(links.index) == {link.label for link in keyed}
     assert links.schema_parity_ok.all() and not links.orphan_rows.any()
     for link in keyed:
@@ -109,6 +113,13 @@ def test_landing_folder_gets_a_valid_look_alike_of_every_table(spark, folder, tm
     assert {path.stem for path in (tmp_path / "synthetic").iterdir()} == set(outcome.index)
 
 
+def test_the_scorecard_finds_a_generated_data_set_close(spark, larger_data_dir):
+    card = frame(synthesis.assess_generated_dataset(spark, larger_data_dir))
+    assert card.aspect.value_counts().to_dict() == {"frequencies": 19, "distribution": 9, "family sizes": 3}
+    many_valued = card.column_name.isin(["client", "narrative", "match_id"])
+    assert (card.distance[~many_valued] < 0.07).all() and (card.distance[many_valued] < 0.3).all()
+
+
 def test_a_resumed_run_equals_a_straight_one(spark, awkward_data_dir):
     rows = tuples(synthesis.resume_after_stop(spark, awkward_data_dir))
     straight, resumed = ([row[1:] for row in rows if row[0] == name] for name in ("straight", "resumed"))
@@ -132,20 +143,24 @@ def test_tied_columns_keep_real_combinations(spark, folder):
     real = cleaned(stored(folder, "recon_accounts"), blanks=False)
     made = frame(sampling.sample_paired_categories(spark, folder))
     for side in (real, made):
-        side["pair"] = [repr(pair) for pair in zip(side.line_of_business_name.fillna(0), side.line_of_business_code.fillna(0))]
+        side["pair"] = [
+            repr(pair) for pair in zip(side.line_of_business_name.fillna(0), side.line_of_business_code.fillna(0))
+        ]
     assert len(made) == 3 * len(real) == made.account_number.nunique()
     assert made.client.nunique() >= 0.8 * real.client.nunique()
     assert_looks_alike(real, made, ["pair", "client", "credit_limit"])
 
 
 def test_child_counts_are_drawn_from_the_real_ones(spark, folder):
-    drawn, sizes = frame(sampling.sample_child_counts(spark, folder)), stored(folder, "recon_items").exception_id.value_counts()
+    drawn = frame(sampling.sample_child_counts(spark, folder))
+    sizes = stored(folder, "recon_items").exception_id.value_counts()
     assert sorted(drawn.exception_id) == sorted(set(stored(folder, "copy_exceptions").exception_id))
     assert set(drawn.child_count) <= set(sizes) and ks_distance(sizes, drawn.child_count) <= 2.5 / math.sqrt(len(drawn))
 
 
 def test_second_parents_are_as_uneven_as_the_real_ones(spark, folder):
-    assigned, keys = frame(sampling.assign_second_parent(spark, folder)), set(stored(folder, "recon_accounts").account_number)
+    assigned = frame(sampling.assign_second_parent(spark, folder))
+    keys = set(stored(folder, "recon_accounts").account_number)
     linked = stored(folder, "recon_items").account_number.loc[lambda column: column.isin(keys)]
     assert sorted(assigned.child_id) == list(range(1, len(linked) + 1))
     assert assigned.parent_id.between(1, len(keys)).all()
@@ -165,7 +180,8 @@ def test_line_numbers_complete_a_composite_key(spark, folder):
     made, real = frame(sampling.generate_composite_key_child(spark, folder)), cleaned(stored(folder, "lineitem"), False)
     lines = made.groupby("l_orderkey").l_linenumber.agg(["min", "max", "size", "nunique"])
     assert set(lines.index) == set(stored(folder, "orders").o_orderkey)
-    assert (lines["min"] == 1).all() and (lines["max"] == lines["size"]).all() and (lines["max"] == lines["nunique"]).all()
+    assert (lines["min"] == 1).all()
+    assert (lines["max"] == lines["size"]).all() and (lines["max"] == lines["nunique"]).all()
     assert ks_distance(real.l_orderkey.value_counts(), lines["size"]) <= bound(len(lines))
     assert_looks_alike(real, made, made.columns[2:])
 
@@ -197,7 +213,8 @@ def test_empty_tables_give_no_rows(spark, empty_data_dir, job):
 
 
 @pytest.mark.parametrize(
-    "job", [synthesis.generate_hierarchical_dataset, synthesis.generate_independent_dataset, sampling.assign_second_parent]
+    "job",
+    [synthesis.generate_hierarchical_dataset, synthesis.generate_independent_dataset, sampling.assign_second_parent],
 )
 def test_rows_are_the_same_however_the_work_is_split(spark, data_dir, tmp_path, request, job):
     expected = tuples(job(spark, data_dir))
