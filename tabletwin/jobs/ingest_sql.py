@@ -1,10 +1,10 @@
 """DuckDB statements of what the ingest jobs return."""
 
-from tabletwin.jobs.common_sql import columns_of
+from tabletwin.jobs.common_sql import columns_of, value
 
 _BLANKS = ", ".join(f"nullif({name}, '') AS {name}" for _, name in columns_of(["recon_items"], "string"))
+_NANS = ", ".join(f"{value(table, name)} AS {name}" for table, name in columns_of(["recon_items"], "double"))
 
 ITEMS_WITHOUT_BLANKS = f"SELECT * REPLACE ({_BLANKS}) FROM recon_items"
 
-ITEMS_AFTER_CSV = f"""
-    SELECT * REPLACE ({_BLANKS}, nullif(amount, 'NaN') AS amount, nullif(fee, 'NaN') AS fee) FROM recon_items"""
+ITEMS_AFTER_CSV = f"SELECT * REPLACE ({_BLANKS}, {_NANS}) FROM recon_items"

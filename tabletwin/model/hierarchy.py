@@ -88,7 +88,7 @@ def fit_copulas(
 
     for level in leaves_first:
         extended |= for_each(session_of(tables), level, extend)
-    observed = copula.score_moments({table: df.select(*_parameters(df)) for table, df in extended.items()})
+    observed = copula.score_moments({table: df.selectExpr(*_parameters(df)) for table, df in extended.items()})
 
     copulas: dict[str, Copula] = {}
     for table in itertools.chain.from_iterable(leaves_first):

@@ -49,20 +49,30 @@ def _totals_by_bucket(
 ) -> DataFrame:
     """Sum within each ordered bucket, then add what earlier buckets hold: one broadcast row per bucket."""
     keys = [*by, "_bucket"]
-    group = f"PARTITION BY {', '.join(by) or '_bucket >= 0'}"
-    offsets = (
-        df.groupBy(*keys)
-        .agg(*(F.expr(f"sum({weight}) AS {weight}") for weight in weights))
-        .selectExpr(
-            *keys,
-            *(f"sum({weight}) OVER ({group} ORDER BY _bucket) - {weight} AS {weight}_before" for weight in weights),
-            *(f"sum({weight}) OVER ({group}) AS {weight}_total" for weight in weights),
-        )
+    bucket = Window.partitionBy(*keys).orderBy(*order)
+    if buckets > 1:
+        df = df.join(F.broadcast(_bucket_offsets(df, weights, by)), keys)
+    sums = {}
+    for weight in weights:
+        before = F.sum(weight).over(bucket.rowsBetween(Window.unboundedPreceding, 0)) - F.col(weight)
+        if buckets > 1:
+            sums[f"{weight}_before"] = F.col(f"{weight}_before") + before
+        else:
+            total = F.sum(weight).over(bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+            sums |= {f"{weight}_before": before, f"{weight}_total": total}
+    return df.repartitionById(buckets, "_bucket").withColumns(sums).drop("_bucket")
+
+
+def _bucket_offsets(df: DataFrame, weights: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """The window here runs over one row per bucket, never over the data."""
+    totals = df.groupBy(*by, "_bucket").agg(*(F.expr(f"sum({weight}) AS {weight}") for weight in weights))
+    group = f"PARTITION BY {', '.join(by)}" if by else ""
+    return totals.selectExpr(
+        *by,
+        "_bucket",
+        *(f"sum({weight}) OVER ({group} ORDER BY _bucket) - {weight} AS {weight}_before" for weight in weights),
+        *(f"sum({weight}) OVER ({group}) AS {weight}_total" for weight in weights),
     )
-    within = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    sums = {f"{w}_before": F.expr(f"{w}_before - {w}") + F.sum(w).over(within) for w in weights}
-    one_bucket_per_task = df.join(F.broadcast(offsets), keys).repartitionById(buckets, "_bucket")
-    return one_bucket_per_task.withColumns(sums).drop("_bucket")
 
 
 def shuffle_numbers(df: DataFrame, column: str, size: int, draws: Draws) -> DataFrame:

@@ -8,6 +8,16 @@ from tests.awkward import write_awkward_tables, write_empty_tables
 pytest.register_assert_rewrite("tests.support")
 
 
+def pytest_addoption(parser):
+    parser.addoption("--thorough", action="store_true", help="also run the jobs on the plain and the empty tables")
+
+
+def pytest_collection_modifyitems(config, items):
+    if not config.getoption("--thorough"):
+        config.hook.pytest_deselected(items=[item for item in items if item.get_closest_marker("thorough")])
+        items[:] = [item for item in items if not item.get_closest_marker("thorough")]
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """The zone has daylight saving time, so that any result that depends on the zone shows."""
@@ -46,7 +56,13 @@ def empty_data_dir(data_dir, tmp_path_factory):
     return str(folder)
 
 
-@pytest.fixture(params=["data_dir", "awkward_data_dir", "empty_data_dir"], ids=["plain", "awkward", "empty"])
+@pytest.fixture(
+    params=[
+        pytest.param("awkward_data_dir", id="awkward"),
+        pytest.param("data_dir", id="plain", marks=pytest.mark.thorough),
+        pytest.param("empty_data_dir", id="empty", marks=pytest.mark.thorough),
+    ]
+)
 def any_data_dir(request):
     return request.getfixturevalue(request.param)
 

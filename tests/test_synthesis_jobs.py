@@ -20,7 +20,9 @@ from tests.support import (
 )
 
 
-@pytest.fixture(params=["larger_data_dir", "awkward_data_dir"], ids=["plain", "awkward"])
+@pytest.fixture(
+    params=["awkward_data_dir", pytest.param("larger_data_dir", marks=pytest.mark.thorough)], ids=["awkward", "plain"]
+)
 def folder(request):
     return request.getfixturevalue(request.param)
 
