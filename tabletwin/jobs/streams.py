@@ -29,7 +29,7 @@ def stream_ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = LandingFeed(read_table(spark, data_dir, "csv_files").where("file_name = 'matches.csv'"), landing)
     watched, schema = files.join(landing, "matches.csv"), StructType.fromDDL(MATCH_COLUMNS)
     matches = staging.CsvStagingStream(spark, watched, schema, scratch_dir(spark, "stream"))
-    replay(matches.writer, feed)
+    replay(spark, matches.writer, feed)
     return matches.staged()
 
 
@@ -37,7 +37,7 @@ def stream_upsert_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the last received version of each item, the larger amount breaking ties."""
     feed = _feed(spark, data_dir, "recon_items")
     items = staging.latest_per_key(feed.stream, "item_id", ["received_at", "amount"], scratch_dir(spark, "stream"))
-    replay(items.writer, feed)
+    replay(spark, items.writer, feed)
     return items.read().select("item_id", "received_at", "amount", "exception_id", "account_number", "deliveries")
 
 
@@ -56,7 +56,7 @@ def stream_mask_items(spark: SparkSession, data_dir: str, salt: str = EXAMPLE_SA
     masked = blank_to_null(feed.stream).withColumns(masks)
     checked = privacy.with_known_flag(masked, "masked_account_number", parents.read("accounts"), "account_known")
     items = AppendTable(checked, scratch_dir(spark, "stream"))
-    replay(items.writer, feed)
+    replay(spark, items.writer, feed)
     return items.read()
 
 
@@ -65,7 +65,7 @@ def stream_redact_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = _feed(spark, data_dir, "run_logs", "log_id", "logged_at", "severity", "message")
     sensitive = [*DESK_KEY_COLUMNS, "client"]
     log = privacy.redacted_log(feed.stream, "log_id", "message", sensitive, scratch_dir(spark, "stream"))
-    replay(log.writer, feed)
+    replay(spark, log.writer, feed)
     return log.read()
 
 
@@ -73,7 +73,7 @@ def stream_scan_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep counts of risky lines per rule while source files arrive."""
     feed = _feed(spark, data_dir, "job_scripts", "script_id", "content")
     counts = privacy.running_scan(feed.stream, "content", "script_id", scratch_dir(spark, "stream"))
-    replay(counts.writer, feed)
+    replay(spark, counts.writer, feed)
     return counts.read()
 
 
@@ -86,7 +86,7 @@ def stream_orphan_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     folder = scratch_dir(spark, "stream")
     orphans = monitors.orphan_monitor(matches.stream, "item_id", items.stream, "item_id", "match_id", folder)
-    replay(orphans.writer, matches, items)
+    replay(spark, orphans.writer, matches, items)
     return orphans.read().drop("has_parent")
 
 
@@ -95,7 +95,7 @@ def stream_fanout_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     foreign_keys = ["account_number", "exception_id"]
     feed = _feed(spark, data_dir, "recon_items", *foreign_keys)
     fanout = monitors.FanoutMonitor(feed.stream, foreign_keys, scratch_dir(spark, "stream"))
-    replay(fanout.writer, feed)
+    replay(spark, fanout.writer, feed)
     return fanout.read()
 
 
@@ -109,5 +109,5 @@ def stream_daily_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     feed = _feed(spark, data_dir, "recon_items", "booked_at", "received_at", *watched.values())
     days = monitors.daily_null_profile(feed.stream, "booked_at", "received_at", watched, scratch_dir(spark, "stream"))
-    replay(days.writer, feed)
+    replay(spark, days.writer, feed)
     return days.read().withColumnRenamed("day", "booking_day")

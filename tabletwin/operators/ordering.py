@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,15 +65,14 @@ def _totals_by_bucket(
 
 
 def _bucket_offsets(df: DataFrame, weights: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """The window here runs over one row per bucket, never over the data."""
-    totals = df.groupBy(*by, "_bucket").agg(*(F.expr(f"sum({weight}) AS {weight}") for weight in weights))
-    group = f"PARTITION BY {', '.join(by)}" if by else ""
-    return totals.selectExpr(
-        *by,
-        "_bucket",
-        *(f"sum({weight}) OVER ({group} ORDER BY _bucket) - {weight} AS {weight}_before" for weight in weights),
-        *(f"sum({weight}) OVER ({group}) AS {weight}_total" for weight in weights),
-    )
+    """What lies before each bucket, from one collected row per bucket and group."""
+    sums = df.groupBy(*by, "_bucket").agg(*(F.expr(f"sum({weight}) AS {weight}") for weight in weights))
+    buckets = sums.toArrow().to_pandas().sort_values("_bucket")
+    groups = buckets.groupby(list(by) or (lambda _: "all"))
+    for weight in weights:
+        buckets[f"{weight}_before"] = groups[weight].cumsum() - buckets[weight]
+        buckets[f"{weight}_total"] = groups[weight].transform("sum")
+    return df.sparkSession.createDataFrame(pa.table(buckets.drop(columns=list(weights)).reset_index(drop=True)))
 
 
 def shuffle_numbers(df: DataFrame, column: str, size: int, draws: Draws) -> DataFrame:

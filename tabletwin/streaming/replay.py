@@ -4,20 +4,25 @@ from __future__ import annotations
 
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tabletwin.functions.sql import quoted
 from tabletwin.functions.values import epoch_micros
+from tabletwin.runtime import estimated_bytes
 from tabletwin.sources import files
 from tabletwin.sources.landing import land_files
 
 WAVES = 3
 FILES_PER_BATCH = 1_000
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+MIN_STATE_PARTITION_BYTES = 512 << 10
 
 
 class Feed(Protocol):
+    total_bytes: int
+
     def release(self, wave: int) -> None:
         """Let one wave arrive."""
 
@@ -26,7 +31,7 @@ class TableFeed:
     """A table as a ``stream`` of Parquet files. Rows are dealt to the waves by hash, so many arrive out of order."""
 
     def __init__(self, df: DataFrame, folder: str) -> None:
-        self._spark = df.sparkSession
+        self._spark, self.total_bytes = df.sparkSession, estimated_bytes(df)
         self._held, self._arrived = files.join(folder, "held"), files.join(folder, "arrived")
         wave = F.expr(f"pmod(xxhash64({', '.join(map(quoted, df.columns))}), {WAVES})")
         df.withColumn("replay_wave", wave).write.partitionBy("replay_wave").parquet(self._held)
@@ -44,7 +49,7 @@ class LandingFeed:
     """A table of delivered files landing in ``folder``, each wave covering an equal span of ``arrived_at``."""
 
     def __init__(self, deliveries: DataFrame, folder: str) -> None:
-        self._deliveries, self._folder = deliveries, folder
+        self._deliveries, self._folder, self.total_bytes = deliveries, folder, estimated_bytes(deliveries)
         arrival = epoch_micros(deliveries.schema["arrived_at"])
         first, last = deliveries.selectExpr(f"coalesce(min({arrival}), 0)", f"coalesce(max({arrival}), 0)").first()
         self._wave = f"({arrival} - ({first})) DIV {(last - first) // WAVES + 1}"
@@ -58,9 +63,19 @@ def catch_up(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def replay(writer: DataStreamWriter, *feeds: Feed) -> None:
-    """Release the waves one by one; the query is stopped after each and restarted for the next."""
-    for wave in range(WAVES):
-        for feed in feeds:
-            feed.release(wave)
-        catch_up(writer)
+def replay(spark: SparkSession, writer: DataStreamWriter, *feeds: Feed) -> None:
+    """Release the waves one by one; the query is stopped after each and restarted for the next.
+
+    Spark doesn't coalesce a stream's state partitions, and each costs files in every batch, so small feeds get
+    fewer than the session's number while they run.
+    """
+    configured = spark.conf.get(SHUFFLE_PARTITIONS)
+    needed = 1 + sum(feed.total_bytes for feed in feeds) // MIN_STATE_PARTITION_BYTES
+    spark.conf.set(SHUFFLE_PARTITIONS, min(int(configured), needed))
+    try:
+        for wave in range(WAVES):
+            for feed in feeds:
+                feed.release(wave)
+            catch_up(writer)
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, configured)

@@ -97,6 +97,14 @@ def test_detection_is_at_least_as_good_as_any_single_input(spark, request, tmp_p
     assert json.loads((tmp_path / "detection.json").read_text())["area_under_roc"] == pytest.approx(reached)
 
 
+def test_a_key_with_a_third_of_the_rows_does_not_spoil_the_other_scores(spark):
+    keys = spark.range(6_000).selectExpr("IF(id % 3 = 0, 0, id) AS id")
+    real = keys.selectExpr("id", "pmod(xxhash64(id), 100) AS x")
+    made = spark.range(-2_000, 0).selectExpr("id", "pmod(xxhash64(id), 100) + 10 AS x")
+    scored = frame(detect_synthetic(real, made, "id", ["x"]).rows).drop_duplicates("id")
+    assert scored.groupby("fold").score.mean().to_numpy() == pytest.approx(1 / 3, abs=0.02)
+
+
 def test_equal_distributions_cannot_be_told_apart(spark):
     rows = spark.range(12_000).selectExpr("id", "xxhash64(id) AS x", "string(xxhash64(id, 1) % 200) AS word")
     scored = detect_synthetic(rows.where("id < 6000"), rows.where("id >= 6000"), "id", ["x", "word"])
