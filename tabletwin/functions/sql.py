@@ -38,8 +38,8 @@ def interval_index(starts: Sequence[float], value: str) -> str:
     steps = [1 << bit for bit in reversed(range((len(starts) - 1).bit_length()))]
     if not steps:
         return "0"
-    probe = f"IF(get({double_array(starts)}, found + step) <= {value}, found + step, found)"
-    return f"aggregate(array({', '.join(map(str, steps))}), 0, (found, step) -> {probe})"
+    probe = f"IF(get({double_array(starts)}, _found + _step) <= {value}, _found + _step, _found)"
+    return f"aggregate(array({', '.join(map(str, steps))}), 0, (_found, _step) -> {probe})"
 
 
 def rows_of(records: Iterable[dict[str, object]]) -> str:

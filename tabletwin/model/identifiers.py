@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import statistics
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,7 +13,6 @@ from tabletwin.functions.sql import quoted, text_literal
 from tabletwin.functions.values import family_of, from_number
 from tabletwin.schema import Link, RelationalSchema
 
-FORMAT_VOTERS = 101
 ALPHABETS = {"A": (ord("A"), 26), "a": (ord("a"), 26), "9": (ord("0"), 10)}
 ENOUGH_KEYS = 1 << 50
 YEAR_2000 = 946_684_800
@@ -39,14 +37,19 @@ class KeyPlan:
     @classmethod
     def of(cls, schema: RelationalSchema, table: str) -> KeyPlan:
         primary_key = schema.primary_keys[table]
-        unique = {link.parent_key for link in schema.links_to(table)} | set(primary_key if not primary_key[1:] else ())
+        unique = {link.parent_key for link in schema.links_to(table)}
+        if len(primary_key) == 1:
+            unique.update(primary_key)
         filling: dict[str, Link] = {}
         for link in schema.links_from(table):
             filling.setdefault(link.child_key, link)
-        links = sorted(filling.values(), key=lambda x: (x.child_key not in unique, x.child_key not in primary_key))
         fresh = [column for column in schema.tables[table].names if column in unique and column not in filling]
+        # A link that the table's keys depend on must be the one that brings its rows forth.
+        by_priority = sorted(filling, key=lambda column: (column not in unique, column not in primary_key))
+        links = [filling[column] for column in by_priority]
+
         line_number = partner = None
-        if primary_key and not unique & set(primary_key):
+        if primary_key and unique.isdisjoint(primary_key):
             own_members = [column for column in primary_key if column not in filling]
             if not own_members:
                 links.sort(key=lambda link: link.child_key not in primary_key)
@@ -55,9 +58,8 @@ class KeyPlan:
                 line_number = own_members[-1]
             else:
                 fresh.append(own_members[-1])
-        return cls(
-            tuple(links), frozenset(unique), frozenset({*unique, *primary_key}), tuple(fresh), line_number, partner
-        )
+        required = frozenset({*unique, *primary_key})
+        return cls(tuple(links), frozenset(unique), required, tuple(fresh), line_number, partner)
 
     @property
     def columns(self) -> set[str]:
@@ -66,14 +68,18 @@ class KeyPlan:
 
 
 def usual_format(df: DataFrame, column: str) -> str:
-    """The most common format among a hash-picked handful of a text key's values, such as 'AAA-999'."""
-    keys = df.selectExpr(f"{quoted(column)} AS key").where("key != ''")
-    voters = keys.orderBy(F.xxhash64("key")).limit(FORMAT_VOTERS).select(format_of("key")).collect()
-    return statistics.mode(sorted(row[0] for row in voters)) if voters else "9"
+    """The most common format of a text key, such as 'AAA-999'."""
+    formats = df.where(f"{quoted(column)} != ''").groupBy(format_of(quoted(column)).alias("format")).count()
+    most_common = formats.orderBy(F.desc("count"), "format").first()
+    return most_common["format"] if most_common else "9"
 
 
 def fresh_key(number: str, data_type: DataType, text_format: str | None) -> str:
-    """SQL for a key that differs for every ``number`` from 0. Numeric keys become bigint, so any scale fits."""
+    """SQL for a key that differs for every ``number`` from 0.
+
+    Numeric keys become bigint, so any scale fits. Text keys count through their format like an odometer, and get
+    digits appended once it is used up.
+    """
     family = family_of(data_type)
     if family in ("date", "timestamp"):
         return from_number(f"({YEAR_2000}D + {number} * {86_400 if family == 'date' else 1})", data_type)

@@ -26,9 +26,17 @@ _GOLDEN_GAMMA, _FIRST_MIX, _SECOND_MIX = map(np.uint64, (0x9E3779B97F4A7C15, 0xB
 class LatentSampler(NamedTuple):
     """A table's normal variables as its parents' effects plus correlated noise.
 
-    The drawn array holds each of the ``marginals``' quantile, or NaN for null; then per child link a share between
-    0 and 1 for the size of the family; then the effects for the table's own children. ``sizes`` and ``effects`` say
-    where each child link's entries lie.
+    The drawn array holds a value per marginal, or NaN for null; then per child link a share between 0 and 1 that
+    ranks the family by size; then the effects for the table's own children.
+
+    Attributes:
+        marginals: The distributions of the table's variables.
+        noise: Mixes independent normals into what the parents' effects leave unexplained.
+        stand_ins: Per parent link, mixes normals into an effect for rows that inherit none.
+        offsets: The mean of each entry.
+        deviations: The standard deviations of the entries that become shares.
+        sizes: Per child link, the place of its share in the array.
+        effects: Per child link, the places of its effect.
     """
 
     marginals: list[NumericMarginal | CategoryMarginal]
@@ -41,7 +49,7 @@ class LatentSampler(NamedTuple):
 
     def draw(self, seed: Column, inherited: Sequence[str]) -> Column:
         """The array for a row's 64-bit ``seed`` and its ``inherited`` effects, one column per parent link."""
-        marginals, noise, _, offsets, deviations, _, _ = self
+        marginals, noise, offsets, deviations = self.marginals, self.noise, self.offsets, self.deviations
         stand_ins = list(self.stand_ins.values())
 
         def latents(*columns: pa.Array) -> pa.Array:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -25,23 +26,24 @@ MIN_SPLIT = 32
 MAX_CELL_SHARE = 1 / 128
 CELLS_PER_SCORE = 8
 MAX_UNMERGED_CELLS = 256
-DECIMAL_PLACES = (0, 1, 2, 3, 4, 5, 6)
-UNROUNDED = 99
 SECONDS_PER_DAY = 86_400
+# What a column's values may all be multiples of, each step a multiple of the next: whole days, then decimal places.
+STEPS = (Fraction(SECONDS_PER_DAY), *(Fraction(10) ** power for power in range(2, -7, -1)))
 
 
 @dataclass(frozen=True)
 class NumericMarginal:
     """A histogram of a few hundred cells, each with its smallest and largest value and its rows.
 
-    A value that many rows share is a cell of its own. ``decimals`` is None if values aren't rounded.
+    A value that many rows share is a cell of its own. All values are multiples of ``step``, a fraction such as
+    '1/100'; it is None if they aren't rounded.
     """
 
     rows: int
     lows: list[float]
     highs: list[float]
     counts: list[int]
-    decimals: int | None
+    step: str | None
 
     @property
     def null_rate(self) -> float:
@@ -59,10 +61,11 @@ class NumericMarginal:
         cell = np.searchsorted(ends[:-1], rows, side="right")
         low, high = np.take(self.lows, cell), np.take(self.highs, cell)
         within = 1 - (ends[cell] - rows) / counts[cell]
-        if self.decimals is None:
+        if self.step is None:
             return np.clip(low + within * (high - low), low, high)
-        half_step = 0.5 / 10**self.decimals
-        return np.clip((low - half_step + within * (high - low + 2 * half_step)).round(self.decimals), low, high) + 0.0
+        step = Fraction(self.step)
+        steps = np.rint((low + within * (high - low + float(step))) / float(step) - 0.5)
+        return np.clip(steps * step.numerator / step.denominator, low, high) + 0.0
 
 
 def ordered_columns(tables: Tables) -> list[ColumnName]:
@@ -93,13 +96,14 @@ def fit_numeric(tables: Tables, columns: Sequence[ColumnName]) -> dict[ColumnNam
 
 
 def _count_bins(values: DataFrame, bin_number: str, subjects: int) -> list[pd.DataFrame]:
-    """Per subject, each bin's extremes, rows and decimal places. The bins are fixed, so this doesn't grow with rows."""
-    exact_to = " ".join(f"WHEN rint(value * 1e{n}D) / 1e{n}D = value THEN {n}" for n in DECIMAL_PLACES)
+    """Per subject, each bin's extremes, rows and coarsest step. The bins are fixed, so this doesn't grow with rows."""
+    snapped = (f"rint(value / {double_literal(step)}) * {step.numerator} / {step.denominator}" for step in STEPS)
+    fitting_step = " ".join(f"WHEN {multiple} = value THEN {n}" for n, multiple in enumerate(snapped))
     counted = values.groupBy("subject", F.expr(f"{bin_number} AS bin")).agg(
         F.expr("min(value) AS low"),
         F.expr("max(value) AS high"),
         F.expr("count(*) AS rows"),
-        F.expr(f"max(CASE {exact_to} ELSE {UNROUNDED} END) AS decimals"),
+        F.expr(f"max(CASE {fitting_step} ELSE {len(STEPS)} END) AS step"),
     )
     found = counted.drop("bin").toArrow().to_pandas().sort_values("low")
     return [found[found["subject"] == subject].reset_index(drop=True) for subject in range(subjects)]
@@ -131,10 +135,10 @@ def _marginal(rows: int, cells: pd.DataFrame) -> NumericMarginal:
         place = np.floor(by_share + CELLS_PER_SCORE * scores.mid_scores(cells["rows"]))
         alone = share > MAX_CELL_SHARE / 2
         opens = (place.diff() != 0) | alone | alone.shift(fill_value=True) | (np.sign(cells["low"]).diff() != 0)
-        cells = cells.groupby(opens.cumsum()).agg({"low": "min", "high": "max", "rows": "sum", "decimals": "max"})
-    decimals = max(cells["decimals"].tolist(), default=UNROUNDED)
+        cells = cells.groupby(opens.cumsum()).agg({"low": "min", "high": "max", "rows": "sum", "step": "max"})
+    step = max(cells["step"].tolist(), default=len(STEPS))
     lows, highs, counts = (cells[part].tolist() for part in ("low", "high", "rows"))
-    return NumericMarginal(rows, lows, highs, counts, None if decimals == UNROUNDED else decimals)
+    return NumericMarginal(rows, lows, highs, counts, str(STEPS[step]) if step < len(STEPS) else None)
 
 
 def exact_percentiles(tables: Tables, columns: Sequence[ColumnName]) -> DataFrame:

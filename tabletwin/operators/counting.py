@@ -35,17 +35,19 @@ class Sketch(NamedTuple):
 def sketch_columns(tables: Tables, columns: Sequence[ColumnName]) -> dict[ColumnName, Sketch]:
     """Sketch the columns by HyperLogLog, in one scan per table that shuffles no values. NaN counts as null."""
 
+    def measures(subject: int) -> dict[str, object]:
+        return {
+            "subject": subject,
+            "rows": "count(*)",
+            "nulls": f"count(*) - count(hash_{subject})",
+            "estimate": f"hll_sketch_estimate(hll_sketch_agg(hash_{subject}, {SKETCH_PRECISION}))",
+        }
+
     def sketched(table: str) -> DataFrame:
-        df, own = tables[table], {n: column for n, (owner, column) in enumerate(columns) if owner == table}
-        values = {n: without_nan(df.schema[column]) for n, column in own.items()}
+        df = tables[table]
+        values = {n: without_nan(df.schema[column]) for n, (owner, column) in enumerate(columns) if owner == table}
         hashes = df.selectExpr(*(f"nvl2({value}, xxhash64({value}), NULL) AS hash_{n}" for n, value in values.items()))
-        estimate = f"hll_sketch_estimate(hll_sketch_agg(hash_{{}}, {SKETCH_PRECISION}))"
-        return hashes.selectExpr(
-            rows_of(
-                {"subject": n, "rows": "count(*)", "nulls": f"count(*) - count(hash_{n})", "d": estimate.format(n)}
-                for n in own
-            )
-        )
+        return hashes.selectExpr(rows_of(map(measures, values)))
 
     found = union_all(map(sketched, dict(columns))).collect() if columns else []
     return {columns[subject]: Sketch(*measures) for subject, *measures in sorted(found)}
@@ -62,19 +64,15 @@ def distinct_counts(
     """
     by_anchor: dict[tuple[str, str | None], dict[int, tuple[str, ...]]] = {}
     for subject, (table, columns) in enumerate(sets):
-        sizes = {column: sketches[table, column].distinct + 1 for column in columns} if sketches else {}
-        anchor = max(sizes, key=sizes.get) if len(sizes) > 1 and math.prod(sizes.values()) > FEW_TUPLES else None
+        anchor = _anchor({column: sketches[table, column] for column in columns}) if sketches else None
         by_anchor.setdefault((table, anchor), {})[subject] = columns
 
-    def counted(group: tuple[str, str | None]) -> tuple[DataFrame | None, DataFrame | None]:
-        table, anchor = group
-        if anchor is None:
-            return None, melt_tuples(tables[table], by_anchor[group])
-        return _count_by_anchor(tables[table], anchor, by_anchor[group], sketches[group].rows)
-
-    in_blocks, melted = zip(*for_each(session_of(tables), by_anchor, counted).values())
-    partial_counts = [df for df in in_blocks if df is not None]
-    if melted := [df for df in melted if df is not None]:
+    anchors = [(table, anchor) for table, anchor in by_anchor if anchor]
+    blocks = for_each(session_of(tables), anchors, lambda key: _blocks(tables[key[0]], key[1], sketches[key].rows))
+    partial_counts = [_count_per_block(blocks[key].fitting, by_anchor[key]) for key in anchors]
+    melted = [melt_tuples(tables[table], by_anchor[table, anchor]) for table, anchor in by_anchor if not anchor]
+    melted += [melt_tuples(blocks[key].crowded, by_anchor[key]) for key in anchors if blocks[key].crowded is not None]
+    if melted:
         tuples = union_all(melted)
         once = ["subject", "count AS total_rows", "1 AS distinct_count", "IF(has_null, count, 0) AS null_rows"]
         partial_counts.append(tuples.groupBy(*tuples.columns).count().selectExpr(*once))
@@ -82,23 +80,39 @@ def distinct_counts(
     return union_all(partial_counts).groupBy("subject").agg(*sums)
 
 
-def _count_by_anchor(
-    df: DataFrame, anchor: str, sets: Mapping[int, tuple[str, ...]], rows: int
-) -> tuple[DataFrame, DataFrame | None]:
-    """Counts for the blocks that fit a task, and the melted tuples of those that a hot value makes too large."""
+def _anchor(members: Mapping[str, Sketch]) -> str | None:
+    """The most varied of a set's columns, if the set has so many tuples that blocks pay off."""
+    if len(members) == 1 or math.prod(member.distinct + 1 for member in members.values()) <= FEW_TUPLES:
+        return None
+    return max(members, key=lambda column: members[column].distinct)
+
+
+class _Blocks(NamedTuple):
+    """Rows with a ``_block``: of blocks that fit a task, and of any that a hot value makes too large for one."""
+
+    fitting: DataFrame
+    crowded: DataFrame | None = None
+
+
+def _blocks(df: DataFrame, anchor: str, rows: int) -> _Blocks:
     block = f"pmod(xxhash64({without_nan(df.schema[anchor])}), {max(1, rows // BLOCK_ROWS)})"
-    df, left_over = df.withColumn("_block", F.expr(block)), None
-    if rows > MAX_TASK_ROWS:
-        crowded = df.groupBy("_block").count().where(f"count > {MAX_TASK_ROWS}").select("_block")
-        crowded = broadcast_if_few(crowded, MAX_BROADCAST_BLOCKS)
-        if not crowded.isEmpty():
-            left_over = melt_tuples(df.join(crowded, "_block", "left_semi"), sets)
-            df = df.join(crowded, "_block", "left_anti")
-    names = {column: f"column_{n}" for n, column in enumerate(df.columns) if any(column in s for s in sets.values())}
-    values = [F.expr(f"{as_primitive(df.schema[column])[1]} AS {name}") for column, name in names.items()]
+    df = df.withColumn("_block", F.expr(block))
+    if rows <= MAX_TASK_ROWS:
+        return _Blocks(df)
+    too_large = df.groupBy("_block").count().where(f"count > {MAX_TASK_ROWS}").select("_block")
+    too_large = broadcast_if_few(too_large, MAX_BROADCAST_BLOCKS)
+    if too_large.isEmpty():
+        return _Blocks(df)
+    return _Blocks(df.join(too_large, "_block", "left_anti"), df.join(too_large, "_block", "left_semi"))
+
+
+def _count_per_block(df: DataFrame, sets: Mapping[int, tuple[str, ...]]) -> DataFrame:
+    members = dict.fromkeys(column for columns in sets.values() for column in columns)
+    names = {column: f"column_{n}" for n, column in enumerate(members)}
+    values = [f"{as_primitive(df.schema[column])[1]} AS {name}" for column, name in names.items()]
     renamed = {subject: [names[column] for column in columns] for subject, columns in sets.items()}
-    blocks = df.select("_block", *values).groupBy("_block")
-    return blocks.applyInArrow(lambda rows: _count_block(rows, renamed), COUNT_COLUMNS), left_over
+    blocks = df.selectExpr("_block", *values).groupBy("_block")
+    return blocks.applyInArrow(lambda rows: _count_block(rows, renamed), COUNT_COLUMNS)
 
 
 def _count_block(block: pa.Table, sets: Mapping[int, list[str]]) -> pa.Table:

@@ -38,7 +38,11 @@ def inclusion_ratios(tables: Tables, keys: Sequence[ColumnName], row_counts: dic
         return small_frame(session_of(tables), [], f"{LINK_COLUMNS}, {RATIO_COLUMNS}")
     columns = list(dict.fromkeys(column for pair in pairs for column in pair))
     parent_rows = double_array(row_counts[table] for table, _ in columns)
-    by_value = _values(tables, columns).groupBy("family", "whole", "real", "text")
+    narrow = {
+        table: spread(tables[table].select(*(quoted(column) for owner, column in columns if owner == table)))
+        for table in dict(columns)
+    }
+    by_value = _values(narrow, columns).groupBy("family", "whole", "real", "text")
     values = by_value.agg(F.expr(f"{_membership(len(columns))} AS holders"))
     return _pair_counts(values, "holders", columns, pairs).selectExpr(
         "* EXCEPT (parent)",
@@ -121,12 +125,8 @@ def _comparable_pairs(tables: Tables, children: Sequence[ColumnName], parents: S
 def _values(tables: Tables, columns: Sequence[ColumnName]) -> DataFrame:
     """Non-null values in one canonical form, so that the integer 23, the double 23.0 and the decimal 23.00 meet."""
     families = sorted({family_of(tables[table].schema[column].dataType) for table, column in columns})
-    narrow = {
-        table: spread(tables[table].select(*(quoted(column) for owner, column in columns if owner == table)))
-        for table in {table for table, _ in columns}
-    }
     melted = melt(
-        narrow,
+        tables,
         columns,
         family=lambda field: families.index(family_of(field.dataType)),
         whole=lambda field: f"CAST({_canonical(field).get('whole', 'NULL')} AS BIGINT)",

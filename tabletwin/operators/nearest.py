@@ -144,7 +144,10 @@ def _with_tiles(df: DataFrame, tilings: Broadcast) -> DataFrame:
 
 
 def _search_balanced(points: DataFrame, probes: DataFrame, tile_rows: int) -> DataFrame:
-    """Search per tile. A tile with too many probes is copied, and its probes are dealt over the copies."""
+    """Search per tile. A tile with too many probes is copied, and its probes are dealt over the copies.
+
+    The list of such tiles is broadcast; ``tile_rows`` grows with the data to keep it near ``MAX_TILES`` at most.
+    """
     tile = ["_block", "tile"]
     crowded = probes.groupBy(*tile).agg(F.expr(f"ceil(count(*) / {tile_rows}) AS copies")).where("copies > 1")
 

@@ -51,16 +51,14 @@ def _totals_by_bucket(
     """Sum within each ordered bucket, then add what earlier buckets hold: one broadcast row per bucket."""
     keys = [*by, "_bucket"]
     bucket = Window.partitionBy(*keys).orderBy(*order)
-    if buckets > 1:
+    so_far = bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = {f"{weight}_before": F.sum(weight).over(so_far) - F.col(weight) for weight in weights}
+    if buckets == 1:
+        whole = bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        sums |= {f"{weight}_total": F.sum(weight).over(whole) for weight in weights}
+    else:
         df = df.join(F.broadcast(_bucket_offsets(df, weights, by)), keys)
-    sums = {}
-    for weight in weights:
-        before = F.sum(weight).over(bucket.rowsBetween(Window.unboundedPreceding, 0)) - F.col(weight)
-        if buckets > 1:
-            sums[f"{weight}_before"] = F.col(f"{weight}_before") + before
-        else:
-            total = F.sum(weight).over(bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-            sums |= {f"{weight}_before": before, f"{weight}_total": total}
+        sums = {name: F.col(name) + within for name, within in sums.items()}
     return df.repartitionById(buckets, "_bucket").withColumns(sums).drop("_bucket")
 
 

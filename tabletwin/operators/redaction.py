@@ -12,7 +12,7 @@ from tabletwin.functions.text import redact
 from tabletwin.functions.values import as_text
 from tabletwin.operators.melting import ColumnName, melt
 from tabletwin.operators.skew import lookup
-from tabletwin.runtime import materialize
+from tabletwin.runtime import materialize, spread
 from tabletwin.schema import Tables
 
 TOKEN = "[A-Za-z0-9-]+"
@@ -35,7 +35,7 @@ def log_leaks(logs: DataFrame, log_id: str, message: str, tables: Tables, keys:
     values = melt(tables, keys, key_value=as_text)
     shortest, longest = values.selectExpr("min(length(key_value))", "max(length(key_value))").first()
     words = F.regexp_extract_all(redact(quoted(message), names), F.lit(TOKEN), 0)
-    tokens = logs.select(quoted(log_id), F.posexplode(words).alias("place", "key_value"))
+    tokens = spread(logs).select(quoted(log_id), F.posexplode(words).alias("place", "key_value"))
     tokens = materialize(tokens.where(F.length("key_value").between(F.lit(shortest), F.lit(longest))))
     known = values.groupBy("key_value").agg(F.expr("bit_or(shiftleft(1L, subject)) AS holders"))
     holding = f"filter(sequence(0, {len(keys) - 1}), subject -> getbit(holders, subject) = 1)"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabletwin.functions.sql import quoted
-from tabletwin.runtime import broadcast_if_few, estimated_bytes
+from tabletwin.runtime import broadcast_if_few, input_bytes
 
 HOT_KEY_ROWS_SETTING = "spark.tabletwin.hotKeyRows"
 HOT_KEY_ROWS = 100_000
@@ -23,7 +23,7 @@ def hot_key_hashes(rows: DataFrame, key: str) -> list[int]:
     of a few megabytes isn't worth the pass.
     """
     threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
-    if estimated_bytes(rows) < threshold * SMALL_ROW_BYTES:
+    if input_bytes(rows) < threshold * SMALL_ROW_BYTES:
         return []
     frequent = f"approx_top_k(xxhash64({quoted(key)}), {MAX_HOT_KEYS}, {TRACKED_KEYS})"
     return rows.selectExpr(f"filter({frequent}, entry -> entry.count >= {threshold}).item").first()[0]

@@ -90,9 +90,10 @@ def ordinals(spark: SparkSession, rows: int, column: str) -> DataFrame:
     return spark.range(rows, numPartitions=partitions_for(spark, rows)).toDF(column)
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate, which starts from the sizes of the input files."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def input_bytes(df: DataFrame) -> int:
+    """The size of the files that ``df`` reads; for other inputs, the optimizer's estimate. It runs no job."""
+    inputs = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(inputs.apply(n).stats().sizeInBytes()) for n in range(inputs.size()))
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -100,7 +101,7 @@ def spread(df: DataFrame) -> DataFrame:
 
     Larger inputs and those in many files have enough tasks and are returned as they are, without a shuffle.
     """
-    cores, size = df.sparkSession.sparkContext.defaultParallelism, estimated_bytes(df)
+    cores, size = df.sparkSession.sparkContext.defaultParallelism, input_bytes(df)
     tasks = min(cores, size // MIN_TASK_BYTES)
     if size >= cores * MIN_FILE_SPLIT_BYTES or tasks < 2 * max(1, len(df.inputFiles())):
         return df

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +30,15 @@ def redacted_log(logs: DataFrame, log_id: str, message: str, names: Iterable[str
 
     A copy may come any time later, so there is no watermark: the state keeps one id per message.
     """
-    return AppendTable(logs.withColumn(message, redact(quoted(message), names)).dropDuplicates([log_id]), folder)
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A stream's deduplication shuffles every copy, so each task first drops those it can see itself."""
+        for batch in batches:
+            ids = batch[log_id]
+            yield batch.take(pc.index_in(ids.unique(), ids))
+
+    redacted = logs.withColumn(message, redact(quoted(message), names))
+    return AppendTable(redacted.mapInArrow(thinned, redacted.schema).dropDuplicates([log_id]), folder)
 
 
 def running_scan(

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tabletwin.functions.sql import quoted
 from tabletwin.functions.values import epoch_micros
-from tabletwin.runtime import estimated_bytes
+from tabletwin.runtime import input_bytes
 from tabletwin.sources import files
 from tabletwin.sources.landing import land_files
 
@@ -31,7 +31,7 @@ class TableFeed:
     """A table as a ``stream`` of Parquet files. Rows are dealt to the waves by hash, so many arrive out of order."""
 
     def __init__(self, df: DataFrame, folder: str) -> None:
-        self._spark, self.total_bytes = df.sparkSession, estimated_bytes(df)
+        self._spark, self.total_bytes = df.sparkSession, input_bytes(df)
         self._held, self._arrived = files.join(folder, "held"), files.join(folder, "arrived")
         wave = F.expr(f"pmod(xxhash64({', '.join(map(quoted, df.columns))}), {WAVES})")
         df.withColumn("replay_wave", wave).write.partitionBy("replay_wave").parquet(self._held)
@@ -49,7 +49,7 @@ class LandingFeed:
     """A table of delivered files landing in ``folder``, each wave covering an equal span of ``arrived_at``."""
 
     def __init__(self, deliveries: DataFrame, folder: str) -> None:
-        self._deliveries, self._folder, self.total_bytes = deliveries, folder, estimated_bytes(deliveries)
+        self._deliveries, self._folder, self.total_bytes = deliveries, folder, input_bytes(deliveries)
         arrival = epoch_micros(deliveries.schema["arrived_at"])
         first, last = deliveries.selectExpr(f"coalesce(min({arrival}), 0)", f"coalesce(max({arrival}), 0)").first()
         self._wave = f"({arrival} - ({first})) DIV {(last - first) // WAVES + 1}"

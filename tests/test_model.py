@@ -12,14 +12,17 @@ import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tabletwin.jobs import training
+from tabletwin.jobs.datasets import STAR, STAR_KEYS, STAR_LINKS
 from tabletwin.model.copula import score_correlations
 from tabletwin.model.dataset import DatasetModel, fit_dataset
 from tabletwin.model.generation import generate, sample_like
 from tabletwin.model.incremental import RunningCounts
 from tabletwin.model.numeric import MAX_CELL_SHARE, exact_percentiles, fit_numeric
 from tabletwin.operators import expansion
+from tabletwin.operators.discovery import Thresholds, profile_dataset
 from tabletwin.schema import Link, LinkCycleError, RelationalSchema
 from tabletwin.sources import store
+from tabletwin.sources.parquet import read_tables
 from tests.support import (
     assert_intact,
     assert_looks_alike,
@@ -57,6 +60,7 @@ def test_awkward_distributions_are_reproduced(spark):
         two_sided=chance.standard_cauchy(n) * 1e-200,
         gaps=chance.choice([1, 5, 1_000], n).astype("int16"),
         sentinel=np.where(chance.random(n) < 0.01, np.datetime64("9999-12-31T23:59:59.999999"), seconds),
+        midnights=(np.arange(n) % 1_000).astype("m8[D]") + np.datetime64("2020-01-01", "us"),
         constant=np.full(n, 0.1),
         sparse=np.where(chance.random(n) < 0.8, np.nan, chance.random(n)),
         nothing=np.full(n, np.nan),
@@ -68,6 +72,7 @@ def test_awkward_distributions_are_reproduced(spark):
     seen, made = frame(real).astype({"money": float}), frame(sample_like(real, "id", 10)).astype({"money": float})
     assert_looks_alike(seen, made, seen.columns[1:], tolerance=0.015)
     assert set(made.gaps) == {1, 5, 1_000} and (made.long_tail == made.long_tail.round(2)).all()
+    assert made.midnights.nunique() == 1_000 and made.midnights.value_counts().std() < 1.1 * 200**0.5
     assert made.long_tail.mean() == pytest.approx(seen.long_tail.mean(), rel=0.07)
     for marginal in fit_numeric({"t": real}, [("t", name) for name in ("spike", "narrow", "sentinel")]).values():
         spread = [rows for low, high, rows in zip(marginal.lows, marginal.highs, marginal.counts) if low < high]
@@ -172,6 +177,16 @@ def test_only_the_hierarchical_model_keeps_dependence_across_links(family_tree,
     assert dependence(made) == pytest.approx(dependence(real) if method == "hierarchical" else np.zeros(6), abs=0.1)
 
 
+@pytest.mark.thorough
+def test_five_levels_below_very_few_roots_keep_their_distributions(spark, larger_data_dir):
+    made = synthesize(read_tables(spark, larger_data_dir, STAR), STAR_KEYS, STAR_LINKS, "hierarchical")
+    assert_intact(made, STAR_LINKS, filled=True)
+    for name in STAR:
+        real = stored(larger_data_dir, name)
+        assert len(made[name]) == len(real)
+        assert_looks_alike(real, made[name], [column for column in real if not column.endswith("key")])
+
+
 def test_large_joins_give_the_rows_that_broadcasts_do(family_tree, monkeypatch):
     tables, links = family_tree
     tables = tables | {"orders": tables["orders"].selectExpr("*", "string(id % 1000) AS label")}
@@ -222,6 +237,16 @@ def test_children_need_all_their_required_parents(spark, method):
     assert [len(rows) for rows in made.values()] == [20, 0, 0]
 
 
+def test_a_wide_table_with_troublesome_names_is_profiled_and_sampled(spark):
+    names = ["count", "subject", "value", "key", "step", "a.b", "it's", *(f"c{n}" for n in range(103))]
+    kinds = ["id % {}", "string(id % {})", "id / {}"]
+    wide = spark.range(300).selectExpr("id", *(f"{kinds[n % 3].format(n + 2)} AS `{x}`" for n, x in enumerate(names)))
+    assert profile_dataset(
+        {"wide": wide}, Thresholds(max_composite_key_size=1)
+    ).confirm().primary_keys["wide"] == ("id",)
+    assert_looks_alike(frame(wide), frame(sample_like(wide, "id", 5)), names)
+
+
 def test_what_cannot_be_modelled_is_refused(spark):
     tables = {name: table(spark, id=[1], up=[1]) for name in "abc"}
     cycle = [Link(child, "up", parent, "id") for child, parent in ["ab", "bc", "ca"]]
@@ -234,6 +259,7 @@ def test_what_cannot_be_modelled_is_refused(spark):
 
 
 def test_a_saved_model_replaces_the_earlier_one_and_holds_no_keys(spark, tmp_path):
+    # The keys are made up for the test.
     tables = {"p": table(spark, id=["SECRET-1", "SECRET-2"], x=[1, 2]), "c": table(spark, p=["SECRET-1"], y=["v"])}
     schema = RelationalSchema.declare(tables, {}, [Link("c", "p", "p", "id")])
     for method in METHODS:
