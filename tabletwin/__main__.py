@@ -7,6 +7,8 @@ import dataclasses
 import logging
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+
 from tabletwin.operators.demo import write_demo_dataset
 from tabletwin.operators.validation import ValidationReport
 from tabletwin.plans.settings import Settings
@@ -14,12 +16,13 @@ from tabletwin.plans.synthesis import Synthesis
 from tabletwin.session import build_session
 from tabletwin.sources import files
 
-STAGES = ("ingest", "inspect", "setup", "train", "generate", "validate", "run")
+STAGES = ("ingest", "inspect", "setup", "train", "generate", "validate", "run", "assess")
+SHOWN_ROWS = 1_000
 
 
 def _arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="tabletwin", description="Make a masked look-alike of related CSV tables.")
-    commands = parser.add_subparsers(dest="stage", required=True)
+    commands = parser.add_subparsers(dest="command", required=True)
     for stage in STAGES:
         command = commands.add_parser(stage, help=getattr(Synthesis, stage).__doc__.splitlines()[0])
         command.add_argument("settings", help="a JSON file with the run's settings")
@@ -35,17 +38,20 @@ def _arguments(argv: Sequence[str] | None) -> argparse.Namespace:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run a command. Validation findings are reported but fail nothing."""
     options = vars(_arguments(argv))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tabletwin").setLevel(logging.INFO)
-    spark, stage = build_session(), options.pop("stage")
-    if stage == "demo":
+    spark, command = build_session(), options.pop("command")
+    if command == "demo":
         write_demo_dataset(spark, **options)
         return
     settings = Settings.from_json(files.read_json(spark, options.pop("settings")))
-    outcome = getattr(Synthesis(spark, dataclasses.replace(settings, **options)), stage)()
+    outcome = getattr(Synthesis(spark, dataclasses.replace(settings, **options)), command)()
     if isinstance(outcome, ValidationReport):
         print(outcome.to_markdown())
+    elif isinstance(outcome, DataFrame):
+        outcome.show(SHOWN_ROWS, truncate=False)
 
 
 if __name__ == "__main__":

@@ -113,6 +113,7 @@ class StagingArea:
             records = materialize(read_records(self.spark, paths[table]))
             header = declared[table].names if table in declared else first_header(records)
             if header is None:
+                logger.warning("Skipped %s, which is empty or has a name that Spark hides", paths[table])
                 return None
             schema = declared.get(table) or infer_schema(records, header)
             checked = csv_types.with_rejection(records, declared.get(table) or text_schema(header))

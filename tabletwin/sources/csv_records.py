@@ -21,7 +21,8 @@ from tabletwin.sources import files
 
 WHOLE_FILE_BYTES_SETTING = "spark.tabletwin.csv.wholeFileBytes"
 WHOLE_FILE_BYTES = 32 << 20
-MIN_TASK_BYTES = 8 << 20
+MIN_TASK_BYTES = 256 << 10
+MAX_TASK_BYTES = 16 << 20
 MAX_BROADCAST_SPLITS = 200_000
 # Lines with an odd number of quotes, and the records opened if the split starts outside or inside quotes.
 SPLIT_COUNTS = ("flips", "records_if_outside", "records_if_inside")
@@ -51,7 +52,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     texts = spark.read.text(source, wholetext=True, recursiveFileLookup=True)
     size = files.total_bytes(spark, path)
     # Spark would give every few tiny files a task of their own, and so a staged file of their own.
-    tasks = max(spark.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
+    tasks = max(min(spark.sparkContext.defaultParallelism, 1 + size // MIN_TASK_BYTES), size // MAX_TASK_BYTES)
     records = _records_of_files(texts.where(f"_metadata.file_size <= {limit}")).coalesce(tasks)
     if size > limit:
         lines = spark.read.text(source, lineSep="\n", recursiveFileLookup=True).where(f"_metadata.file_size > {limit}")

@@ -39,8 +39,10 @@ def test_each_stage_runs_alone_from_the_command_line(spark, tmp_path, monkeypatc
     (work / "privacy_rules.json").write_text(json.dumps(rules))
     command_line.main(["generate", str(settings_file), "--scale", "2"])
     command_line.main(["validate", str(settings_file)])
-
     assert "Columns match; 0 orphan rows." in capsys.readouterr().out
+    command_line.main(["assess", str(settings_file)])
+    assert capsys.readouterr().out.count("family sizes") == 3
+
     made = {table: frame(df) for table, df in Synthesis(spark, Settings(str(work))).synthetic_tables().items()}
     assert len(made["accounts"]) == 120 and not made["accounts"].client.str.startswith("CLIENT").any()
     assert len(made["accounts"].groupby(["line_of_business_name", "line_of_business_code"])) == 4
