@@ -25,6 +25,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "4",
+        "spark.stage.maxConsecutiveAttempts": "100",
     }
     session = local_session(settings=settings)
     session.sparkContext.setLogLevel("ERROR")
