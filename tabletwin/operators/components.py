@@ -22,26 +22,30 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
     """Label every ``node`` of the edges ``(a, b)`` with a ``component``: one node that stands for its group.
 
     Each step merges what is connected within bounded chunks of edges; merged sets that share a node become
-    the edges of the next step. Sets are named by a random priority, so the nodes shrink by a constant
-    factor per step even on a long chain. A node meets only one row per chunk, however many edges it has.
+    the edges of the next step, until one chunk is left. Sets are named by a random priority, so the nodes shrink by
+    a constant factor per step even on a long chain. A node meets only one row per chunk, however many edges it has.
     """
     node_type = edges.schema["a"].dataType.simpleString()
     steps: list[DataFrame] = []
-    while not steps or not edges.isEmpty():
+
+    def contracted(chunks: DataFrame) -> DataFrame:
+        ranked = chunks.selectExpr("a", "b", *(f"xxhash64({len(steps)}, {end}) AS {end}_priority" for end in "ab"))
+        return ranked.mapInArrow(partial(_contract, chunk_edges=chunk_edges), f"node {node_type}, root {node_type}")
+
+    edges = materialize(edges.select("a", "b"))
+    while edges.count() > chunk_edges:
         ends = [f"named_struct('priority', xxhash64({len(steps)}, {end}), 'node', {end})" for end in "ab"]
-        chunks = (
+        roots = contracted(
             edges.selectExpr(f"greatest({', '.join(ends)}) AS a", f"least({', '.join(ends)}) AS b")
             .selectExpr("a.node AS a", "b.node AS b")
             .distinct()
             .repartitionByRange("a", "b")
             .sortWithinPartitions("a", "b")
-            .selectExpr("a", "b", *(f"xxhash64({len(steps)}, {end}) AS {end}_priority" for end in "ab"))
         )
-        roots = chunks.mapInArrow(partial(_contract, chunk_edges=chunk_edges), f"node {node_type}, root {node_type}")
         merged = materialize(roots.withColumn("label", F.expr("min(root) OVER (PARTITION BY node)")).distinct())
         steps.append(merged.where("root = label").selectExpr("node", "label AS component"))
         edges = merged.where("root != label").selectExpr("root AS a", "label AS b")
-    labels = steps.pop()
+    labels = materialize(contracted(edges.coalesce(1)).withColumnRenamed("root", "component"))
     while steps:
         later = labels.selectExpr("node AS component", "component AS merged_into")
         joined = lookup(steps.pop(), later, "component")
@@ -69,13 +73,18 @@ def _roots_within(chunk: pa.RecordBatch) -> pa.RecordBatch:
     priority[ends] = pa.concat_arrays([chunk["a_priority"], chunk["b_priority"]]).to_numpy()
     by_priority = np.argsort(priority)
     a, b = np.argsort(by_priority)[ends].reshape(2, -1)
-    root = np.arange(len(priority))
+    nodes = encoded.dictionary.take(by_priority)
+    return pa.record_batch({"node": nodes, "root": nodes.take(smallest_connected(a, b, len(nodes)))})
+
+
+def smallest_connected(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+    """For each of the numbers below ``count``, the smallest that the edges ``(a, b)`` connect it with."""
+    root = np.arange(count)
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root != root[root]).any():
             root = root[root]
-    nodes = encoded.dictionary.take(by_priority)
-    return pa.record_batch({"node": nodes, "root": nodes.take(root)})
+    return root
 
 
 def linked_groups(tables: Tables, owner_link: Link, tie_link: Link, tie_column: str) -> DataFrame:
