@@ -30,6 +30,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
+def arrow_address(spark: SparkSession, path: str) -> str:
+    """``path`` as PyArrow's file systems know it, for tasks that read or write raw bytes."""
+    return re.sub(r"^s3[an]:", "s3:", qualified(spark, path))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _open(spark, path)
     return system.exists(location)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import posixpath
-import re
 import uuid
 from collections.abc import Iterator
 
@@ -30,7 +29,7 @@ def land_files(deliveries: DataFrame, folder: str) -> int:
     """
     spark = deliveries.sparkSession
     files.make_folder(spark, folder)
-    address = re.sub(r"^s3[an]:", "s3:", files.qualified(spark, folder))
+    address = files.arrow_address(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(address)
