@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,41 +29,67 @@ STEM_BYTES = (4, 5, 6, 7, 8)
 MIN_LIFT = 3.0
 MIN_EVIDENCE = 12.0
 SPARSITY = 0.3
+CHAIN_RIDGE = 1e-4
 STEPS = 300
+# A feature is a term with a mark in its lowest bits: the text holds it at all, more than once, or densely.
+MARK_BITS = 2
+REPEATED, DENSE = 1, 2
+DENSE_SHARE = 0.01
 
+# The blocks of Unicode that hold spaces and punctuation beyond ASCII.
+WIDE_PUNCTUATION = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 # Bytes are white space (0), parts of words (1) or symbols (2); a term is a run of one of the last two.
 _BYTE_CLASS = np.array([0 if b <= 32 else 1 if b > 127 or chr(b).isalnum() else 2 for b in range(256)], np.uint8)
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the 32-bit hash of every lower-cased word, word stem and run of symbols, with repeats."""
-    folded = pc.replace_substring_regex(pc.utf8_lower(texts), r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]", " ")
+def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row and the 32-bit hash of every lower-cased word, word stem and run of symbols, and each row's words."""
+    folded = pc.replace_substring_regex(pc.utf8_lower(texts), WIDE_PUNCTUATION, " ")
     data, offsets = arrays.utf8_bytes(folded)
     starts, lengths = arrays.runs(_BYTE_CLASS[data], offsets)
-    row = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, offsets)))
-    rows, hashes = [row], [arrays.hash_spans(data, starts, lengths)]
+    words = np.diff(np.searchsorted(starts, offsets))
+    rows, hashes = [np.repeat(np.arange(len(texts)), words)], [arrays.hash_spans(data, starts, lengths)]
     heads = arrays.eight_bytes(data)[starts]
     for size in STEM_BYTES:
-        long_enough = lengths >= size
-        heads, lengths = heads[long_enough], lengths[long_enough]
-        rows.append(rows[-1][long_enough])
+        longer = lengths > size
+        heads, lengths = heads[longer], lengths[longer]
+        rows.append(rows[-1][longer])
         hashes.append(arrays.scrambled(heads << (64 - 8 * size)))
-    return np.concatenate(rows), np.concatenate(hashes).astype(np.uint32)
+    return np.concatenate(rows), np.concatenate(hashes).astype(np.uint32) << MARK_BITS, words
 
 
-def _distinct_pairs(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = arrays.sorted_distinct(rows << 32 | values)
+def _features(texts: pa.Array, vocabulary: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's row and distinct features. With a ``vocabulary``, most that it lacks are dropped before counting."""
+    rows, terms, words = _terms(texts)
+    if vocabulary is not None:
+        rows, terms = _likely_known(rows, terms, vocabulary)
+    pairs, counts = np.unique(rows << 32 | terms, return_counts=True)
+    is_dense = counts >= DENSE_SHARE * words[pairs >> 32]
+    pairs = np.sort(np.concatenate([pairs, pairs[counts > 1] | REPEATED, pairs[is_dense] | DENSE]))
     return pairs >> 32, pairs.astype(np.uint32)
 
 
+def _likely_known(rows: np.ndarray, terms: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The terms whose upper 20 bits occur in ``vocabulary``, which is much cheaper to ask than a search."""
+    occurs = np.zeros(1 << 20, bool)
+    occurs[vocabulary >> 12] = True
+    likely = np.flatnonzero(occurs[terms >> 12])
+    return rows[likely], terms[likely]
+
+
 def _held(rows: np.ndarray, terms: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each distinct row and position in the sorted ``vocabulary`` at which a term is known."""
-    maybe = np.zeros(1 << 20, bool)
-    maybe[vocabulary >> 12] = True
-    likely = np.flatnonzero(maybe[terms >> 12])
-    places = np.searchsorted(vocabulary, terms[likely])
-    known = vocabulary.take(places, mode="clip") == terms[likely]
-    return _distinct_pairs(rows[likely][known], places[known])
+    """The row and the position of each of the rows' features that the sorted ``vocabulary`` knows."""
+    rows, terms = _likely_known(rows, terms, vocabulary)
+    places = np.searchsorted(vocabulary, terms)
+    known = vocabulary.take(places, mode="clip") == terms
+    return rows[known], places[known]
+
+
+class _Vocabulary(NamedTuple):
+    """Sorted terms, and how firmly each is tied to a category."""
+
+    terms: np.ndarray
+    evidence: np.ndarray
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -93,10 +120,12 @@ class ClassifierChain:
 
     def predict(self, texts: pa.Array) -> np.ndarray:
         """One row of probabilities per text."""
-        (rows, terms), probabilities = _terms(texts), np.empty((len(texts), len(self.models)))
+        rows, terms = _features(texts, np.concatenate([model.terms for model in self.models]))
+        probabilities = np.empty((len(texts), len(self.models)))
         for place, model in enumerate(self.models):
             probabilities[:, place] = model.predict(rows, terms, probabilities[:, :place])
-        return probabilities * (np.bincount(rows, minlength=len(texts)) > 0)[:, None]
+        has_text = pc.match_substring_regex(texts, r"\S").fill_null(False).to_numpy(zero_copy_only=False)
+        return probabilities * has_text[:, None]
 
     def probabilities(self, text: Column) -> Column:
         """A struct with each category's probability. All are 0 for a text that is null or blank."""
@@ -110,31 +139,37 @@ class ClassifierChain:
 
 
 def _fit_model(
-    rows: np.ndarray, terms: np.ndarray, earlier: np.ndarray, labels: np.ndarray, weights: np.ndarray, vocabulary: np.ndarray
+    features: tuple[np.ndarray, np.ndarray],
+    earlier: np.ndarray,
+    labels: np.ndarray,
+    weights: np.ndarray,
+    vocabulary: _Vocabulary,
 ) -> LinearModel:
     """Sparse logistic regression by projected Adam steps. Rows of weight 0 have no influence.
 
-    No term may have a negative weight, so harmless text around a toxic passage can't outweigh it.
+    No input may have a negative weight, so harmless text around a toxic passage can't outweigh it. The penalty falls
+    with a term's evidence, so a clear insult counts alone even if the examples only show it among others.
     """
-    rows, places = _held(rows, terms, vocabulary)
-    dense, size = np.column_stack([earlier, np.ones(len(labels))]), len(vocabulary)
+    rows, places = _held(*features, vocabulary.terms)
+    penalties = SPARSITY * (MIN_EVIDENCE / vocabulary.evidence) ** 3
+    dense, size = np.column_stack([earlier, np.ones(len(labels))]), len(penalties)
     parameters, momentum, variance = np.zeros((3, size + dense.shape[1]))
     parameters[-1] = np.log((weights @ labels + 0.1) / (weights @ (1 - labels) + 1))
     for step in range(1, STEPS + 1):
         logits = np.bincount(rows, parameters[places], len(labels)) + dense @ parameters[size:]
         errors = weights * (_sigmoid(logits) - labels)
-        gradient = np.concatenate([np.bincount(places, errors[rows], size) + SPARSITY, errors @ dense])
-        gradient[size:-1] += SPARSITY * parameters[size:-1]
+        gradient = np.concatenate([np.bincount(places, errors[rows], size) + penalties, errors @ dense])
+        gradient[size:-1] += CHAIN_RIDGE * parameters[size:-1]
         momentum, variance = 0.9 * momentum + 0.1 * gradient, 0.95 * variance + 0.05 * gradient**2
         parameters -= 0.5 * (1 - step / STEPS) * momentum / (np.sqrt(variance) + 1e-8)
-        parameters[:size] = np.maximum(parameters[:size], 0)
+        parameters[:-1] = np.maximum(parameters[:-1], 0)
     used = np.flatnonzero(parameters[:size])
-    return LinearModel(vocabulary[used], parameters[used], parameters[size:-1], float(parameters[-1]))
+    return LinearModel(vocabulary.terms[used], parameters[used], parameters[size:-1], float(parameters[-1]))
 
 
 def _term_lists(texts: pa.Array) -> pa.Array:
     def listed(chunk: pa.Array) -> pa.Array:
-        rows, terms = _distinct_pairs(*_terms(chunk))
+        rows, terms = _features(chunk)
         return arrays.list_array(terms.view(np.int32), np.searchsorted(rows, np.arange(len(chunk) + 1)))
 
     return pa.concat_arrays([listed(texts[chunk]) for chunk in arrays.chunks(texts)])
@@ -166,7 +201,7 @@ def _examples(docs: DataFrame, labels: DataFrame, categories: Sequence[str], max
     return materialize(dealt.select("draw", F.pmod("draw", F.lit(folds)).alias("fold"), "row.labels", "row.weight", terms))
 
 
-def _vocabularies(examples: DataFrame, fits: Sequence[tuple[int, int]], max_terms: int) -> list[np.ndarray]:
+def _vocabularies(examples: DataFrame, fits: Sequence[tuple[int, int]], max_terms: int) -> list[_Vocabulary]:
     """For each category and held-out fold, the terms that the other folds tie most firmly to the category.
 
     The evidence is the likelihood-ratio statistic of a term's documents against the category's overall share.
@@ -188,9 +223,10 @@ def _vocabularies(examples: DataFrame, fits: Sequence[tuple[int, int]], max_term
     scored = by_term.select("term", F.posexplode(F.array(*map(evidence, range(len(fits))))).alias("fit", "evidence"))
     rank = F.row_number().over(Window.partitionBy("fit").orderBy(F.desc("evidence"), "term"))
     ranked = scored.where(F.col("evidence") >= MIN_EVIDENCE).withColumn("rank", rank)
-    chosen = ranked.where(F.col("rank") <= max_terms).select("fit", "term").toArrow()
-    fit, terms = chosen["fit"].to_numpy(), chosen["term"].to_numpy().view(np.uint32)
-    return [np.sort(terms[fit == number]) for number in range(len(fits))]
+    chosen = ranked.where(F.col("rank") <= max_terms).selectExpr("fit", f"pmod(term, {1 << 32}) AS term", "evidence")
+    chosen = chosen.toArrow().sort_by("term")
+    fit, terms, strength = (column.to_numpy() for column in chosen.columns)
+    return [_Vocabulary(terms[fit == n].astype(np.uint32), strength[fit == n]) for n in range(len(fits))]
 
 
 def _collect(examples: DataFrame, vocabulary: np.ndarray) -> pa.Table:
@@ -230,16 +266,16 @@ def fit_chain(
     # Holding out the fold numbered ``folds`` holds out nothing; that fit is the one that is kept.
     fits = [(category, fold) for category in range(last) for fold in range(folds + 1)] + [(last, folds)]
     vocabularies = _vocabularies(examples, fits, max_terms)
-    sample = _collect(examples, arrays.sorted_distinct(np.concatenate(vocabularies)))
-    rows, terms = _flattened(sample["terms"])
+    sample = _collect(examples, arrays.sorted_distinct(np.concatenate([terms for terms, _ in vocabularies])))
+    features = _flattened(sample["terms"])
     truth = pc.list_flatten(sample["labels"]).to_numpy().reshape(len(sample), len(categories))
     fold_of, weights = sample["fold"].to_numpy(), sample["weight"].to_numpy()
     out_of_fold, models = np.zeros(truth.shape), []
     for (category, fold), vocabulary in zip(fits, vocabularies):
         earlier, held_out = out_of_fold[:, :category], fold_of == fold
         counted = weights * (~held_out & (truth[:, category] >= 0))
-        model = _fit_model(rows, terms, earlier, truth[:, category].clip(0), counted, vocabulary)
-        out_of_fold[held_out, category] = model.predict(rows, terms, earlier)[held_out]
+        model = _fit_model(features, earlier, truth[:, category].clip(0), counted, vocabulary)
+        out_of_fold[held_out, category] = model.predict(*features, earlier)[held_out]
         if fold == folds:
             models.append(model)
     return ClassifierChain(tuple(categories), tuple(models))
