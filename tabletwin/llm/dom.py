@@ -6,6 +6,8 @@ import html
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 
@@ -64,6 +66,9 @@ ATTRIBUTE_GROUPS = (
 _TAG_BITS = {tag: 1 << bit for bit, group in enumerate(TAG_GROUPS) for tag in group.split()}
 _WORD_BITS = {word: 1 << bit for bit, group in enumerate(ATTRIBUTE_GROUPS, len(TAG_GROUPS)) for word in group.split()}
 _HINT_BITS = len(TAG_GROUPS) + len(ATTRIBUTE_GROUPS)
+# An element with one of these hints opens a region of the page.
+_CONTENT_HINTS = _TAG_BITS["article"] | _TAG_BITS["main"] | _WORD_BITS["content"]
+_CLUTTER_HINTS = sum({*_WORD_BITS.values(), *map(_TAG_BITS.get, ("nav", "footer", "aside", "form"))}) & ~_CONTENT_HINTS
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([A-Za-z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>=]++|=)*+)>?"""
@@ -103,16 +108,29 @@ def _tags(page: str) -> Iterator[tuple[str, str | None, bool, str]]:
     yield page[position:], None, False, ""
 
 
+class _Node(NamedTuple):
+    """``region`` is the nearest node, from this one upwards, that opens one. ``inherited`` unites the hints above."""
+
+    parent: int
+    region: int
+    depth: int
+    hints: int
+    inherited: int
+    link_chars: int
+    stops: int
+
+
 class Forest:
     """The nodes of several pages in document order. Node 0 of each page is its root; text blocks are leaves."""
 
     def __init__(self, pages: Iterable[str | None]) -> None:
         self.texts: list[str] = []
-        self._nodes: list[list[int]] = []
+        nodes, ends = [], []
         for page in pages:
-            _PageReader(self._nodes, self.texts).read((page or "").removeprefix("﻿"))
-        columns = np.array(self._nodes, np.int64).reshape(-1, 7).T
-        self.parent, self.end, self.depth, self.hints, self.inherited, self.link_chars, self.stops = columns
+            _PageReader(nodes, ends, self.texts).read((page or "").removeprefix("\ufeff"))
+        columns = np.fromiter(chain.from_iterable(nodes), np.int64).reshape(-1, len(_Node._fields)).T
+        self.parent, self.region, self.depth, self.hints, self.inherited, self.link_chars, self.stops = columns
+        self.end = np.array(ends, np.int64)
         self.page = np.cumsum(self.depth == 0) - 1
         self.chars = np.fromiter(map(len, self.texts), np.int64, len(self.texts))
 
@@ -129,14 +147,16 @@ class Forest:
         page_share, parent_share = chars / (chars[root] + 1), chars / (chars[parent] + 1)
         siblings, largest = np.bincount(parent, minlength=len(node))[parent], np.zeros(len(node), np.int64)
         np.maximum.at(largest, parent, chars * (self.depth > 0))
-        before = arrays.offsets_of(self.chars)
-        landmarks = [self.in_subtree(self.hints & _TAG_BITS[tag] > 0) for tag in ("article", "main", "h1", "p")]
+        landmarks = [self.hints & _TAG_BITS[tag] > 0 for tag in ("h1", "article", "main", "p")]
+        chars_before, titles_before = (sums[node] - sums[root] for sums in map(arrays.offsets_of, (self.chars, landmarks[0])))
+        region, is_clutter = self.region, self.hints & _CLUTTER_HINTS > 0
         measures = [
             *(is_text, self.depth, chars, blocks, chars / (self.end - node), chars / (blocks + 1)),
             *(link_share, link_share[parent], link_share[parent[parent]], self.in_subtree(self.stops) / (chars + 1)),
-            *(page_share, page_share[parent], page_share[parent[parent]], (before[node] - before[root]) / (chars[root] + 1)),
+            *(page_share, page_share[parent], page_share[parent[parent]], chars_before / (chars[root] + 1), titles_before),
             *(parent_share, siblings, siblings[parent], chars[parent] / siblings, chars / (largest[parent] + 1)),
-            *(counts[place] for counts in landmarks for place in (node, parent, root)),
+            *(is_clutter[region], page_share[region], self.in_subtree(self.chars * is_clutter[region]) / chars.clip(1)),
+            *(counts[place] for counts in map(self.in_subtree, landmarks) for place in (node, parent, region, root)),
         ]
         bits = np.arange(_HINT_BITS)[:, None]
         return np.vstack([measures, self.hints >> bits & 1, self.inherited >> bits & 1], dtype=np.float32)
@@ -145,8 +165,8 @@ class Forest:
 class _PageReader:
     """Appends one page's nodes. Missing and stray end tags are tolerated, and no step depends on the nesting depth."""
 
-    def __init__(self, nodes: list[list[int]], texts: list[str]) -> None:
-        self._nodes, self._texts = nodes, texts
+    def __init__(self, nodes: list[_Node], ends: list[int], texts: list[str]) -> None:
+        self._nodes, self._ends, self._texts = nodes, ends, texts
         self._open: list[tuple[str, int]] = []
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
@@ -195,9 +215,13 @@ class _PageReader:
         return self._depths[name][-1] if self._depths[name] else 0
 
     def _add(self, text: str, hints: int, link_chars: int, stops: int) -> None:
-        parent = self._open[-1][1] if self._open else -1
-        inherited = hints | self._nodes[parent][4] if self._open else hints
-        self._nodes.append([parent, len(self._nodes) + 1, len(self._open), hints, inherited, link_chars, stops])
+        parent, region, inherited = -1, len(self._nodes), hints
+        if self._open:
+            parent = self._open[-1][1]
+            inherited |= self._nodes[parent].inherited
+            region = region if hints & (_CONTENT_HINTS | _CLUTTER_HINTS) else self._nodes[parent].region
+        self._nodes.append(_Node(parent, region, len(self._open), hints, inherited, link_chars, stops))
+        self._ends.append(len(self._nodes))
         self._texts.append(text)
 
     def _start(self, name: str, hints: int) -> None:
@@ -210,7 +234,7 @@ class _PageReader:
         while len(self._open) > depth:
             name, node = self._open.pop()
             self._depths[name].pop()
-            self._nodes[node][1] = len(self._nodes)
+            self._ends[node] = len(self._nodes)
             self._silent -= name in SILENT_TAGS
 
     def _end_block(self) -> None:
