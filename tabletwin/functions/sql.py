@@ -33,13 +33,19 @@ def text_array(values: Iterable[str | None]) -> str:
     return f"from_json({text_literal(json.dumps(list(values)))}, 'array<string>')"
 
 
-def interval_index(starts: Sequence[float], value: str) -> str:
-    """Binary search: the last position in the ascending ``starts`` that is at most ``value``, else 0."""
-    steps = [1 << bit for bit in reversed(range((len(starts) - 1).bit_length()))]
-    if not steps:
-        return "0"
-    probe = f"IF(get({double_array(starts)}, _found + _step) <= {value}, _found + _step, _found)"
-    return f"aggregate(array({', '.join(map(str, steps))}), 0, (_found, _step) -> {probe})"
+def interval_steps(starts: Sequence[float], value: str, index: str) -> list[str]:
+    """A four-way search for the last position in the ascending ``starts`` that is at most ``value``, else 0.
+
+    Each expression is the next value of the column ``index``. As successive projections they compile to plain
+    comparisons, where a loop in a lambda would be interpreted. Don't filter on the result in the same stage:
+    pushing the filter down would nest the steps in each other.
+    """
+    starts, steps = list(starts), []
+    for bits in reversed(range(0, max(0, len(starts) - 1).bit_length(), 2)):
+        pivots, known = (starts[way << bits :: 4 << bits] for way in (1, 2, 3)), index if steps else "0"
+        passed = (f"IF(get({double_array(each)}, {known}) <= {value}, 1, 0)" for each in pivots if each)
+        steps.append(f"shiftleft({known}, 2) + {' + '.join(passed)}")
+    return steps or ["0"]
 
 
 def rows_of(records: Iterable[dict[str, object]]) -> str:

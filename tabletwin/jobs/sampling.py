@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tabletwin.functions.draws import Draws
-from tabletwin.jobs.datasets import RECON_LINKS, STAR, STAR_KEYS, STAR_LINKS, stacked
+from tabletwin.jobs.datasets import RECON_KEYS, RECON_LINKS, STAR, STAR_KEYS, STAR_LINKS, stacked
 from tabletwin.jobs.training import ITEM_MEASURES
 from tabletwin.model.dataset import fit_dataset
 from tabletwin.model.families import Numbered, assign_parents, fit_families
@@ -49,7 +49,7 @@ def assign_second_parent(spark: SparkSession, data_dir: str, seed: int = 42) ->
         return Numbered(ordinals(spark, count, "_row").selectExpr("_row", f"_row + 1 AS {name}"), count)
 
     draws = Draws(seed, link.label, "_row")
-    allotted = Numbered(families.allot(numbered(parents, "parent_id"), draws.uniform("popularity"), children), parents)
+    allotted = Numbered(families.allot(numbered(parents, "parent_id").shuffled(draws, "_rank"), children), parents)
     assigned = assign_parents(numbered(children, "child_id"), allotted, children, draws, row_bytes=8)
     return assigned.select("child_id", "parent_id")
 
@@ -75,6 +75,21 @@ def generate_composite_key_child(spark: SparkSession, data_dir: str, seed: int =
     return lines.withColumn("l_linenumber", lines.l_linenumber.cast("int"))
 
 
+def generate_inherited_columns(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """New accounts and items, whose sub-account and source agree with their account's as often as the real ones do."""
+    link, inherited = RECON_LINKS[1], ["sub_account_number", "source_application", "source_application_instance"]
+    accounts, items = read_tables(spark, data_dir, [link.parent_table, link.child_table]).values()
+    tables = {
+        link.parent_table: accounts.select("account_number", *inherited),
+        link.child_table: items.select("account_number", "item_id", *inherited),
+    }
+    schema = RelationalSchema.declare(tables, {table: RECON_KEYS[table] for table in tables}, [link])
+    model = fit_dataset(tables, schema, inherited_columns={link.child: inherited})
+    one_per_key = {link.parent_table: model.families[link].parent_keys}
+    drawn = generate(model, seed=seed, root_rows=one_per_key, orphans_as_null=True)
+    return stacked(drawn).select("table_name", "account_number", "item_id", *inherited)
+
+
 def generate_star_schema(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, scale: float = 2, seed: int = 42
 ) -> DataFrame:

@@ -107,7 +107,7 @@ def train_per_table_models(spark: SparkSession, data_dir: str, work_dir: str | N
 
 def fit_hierarchy_parameters(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """For each parent in the star schema, the joint normal distribution of its own columns, its family sizes and
-    the mean parameters of its descendants down to the order lines: one row per pair of parameters."""
+    the means and deviations of its descendants down to the order lines: one row per pair of parameters."""
     settings = Settings(work_dir or scratch_dir(spark, "train"), primary_keys=STAR_KEYS, links=STAR_LINKS)
     described = trained_model(spark, read_tables(spark, data_dir, STAR), settings).describe_copulas()
     return described.where(described.table_name.isin(sorted({link.parent_table for link in STAR_LINKS})))

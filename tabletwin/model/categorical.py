@@ -6,31 +6,37 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from tabletwin.functions.sql import interval_index, long_array
+from tabletwin.functions.sql import long_array, rows_of, text_array
 from tabletwin.functions.values import finite
 from tabletwin.model import scores
 from tabletwin.operators.expansion import join_intervals
-from tabletwin.operators.melting import ColumnName, ColumnSet, label_columns, melt_sets
+from tabletwin.operators.melting import ColumnName, ColumnSet, label_columns
 from tabletwin.operators.ordering import running_totals
-from tabletwin.runtime import session_of, small_frame
+from tabletwin.runtime import materialize, session_of, small_frame, union_all
 from tabletwin.schema import Tables
 
-HEAD_CATEGORIES = 256
+MAX_INLINE_CATEGORIES = 256
 MAX_INLINE_BYTES = 256
+MAX_BROADCAST_SCORES = 1_000_000
+SHAPE_CELLS = 256
+PARTITION_ID_SHIFT = 33
+# A table with a column of this name is counted already: each of its rows stands for so many.
+MULTIPLICITY = "_multiplicity"
 DICTIONARY_COLUMNS = "subject int, category string, frequency bigint, start bigint"
 
 
 @dataclass(frozen=True)
 class CategoryMarginal:
-    """The size of a column's dictionary and its most frequent entries; the whole of it stays in Spark.
+    """The size and shape of a column's dictionary; the whole of it stays in Spark.
 
     ``subject`` picks the column's rows in the dictionary. ``mean_bytes`` is the mean size of a category, per entry
-    or per row, whichever is more. ``values`` is set when all entries are few and short enough to be drawn without
-    a join.
+    or per row, whichever is more. ``values`` is set when all entries are few and short enough to be scored and drawn
+    without a join; ``counts`` then holds their rows, and otherwise those of a few hundred runs of entries.
     """
 
     subject: int
@@ -38,50 +44,54 @@ class CategoryMarginal:
     filled: int
     categories: int
     mean_bytes: int
-    head_hashes: list[int]
-    head_counts: list[int]
+    counts: list[int]
     values: list[str] | None
 
     @property
     def null_rate(self) -> float:
         return (self.rows - self.filled) / max(1, self.rows)
 
-    @property
-    def counts(self) -> list[int]:
-        """The rows of each frequent category, followed by those of all rare ones together."""
-        rare = self.filled - sum(self.head_counts)
-        return [*self.head_counts, rare] if rare else self.head_counts
-
-    def score(self, category: str) -> str:
-        """SQL for the integer normal score of the column ``category``; the rare categories share one."""
-        by_cell = scores.integer_scores(self.counts)
-        place = f"CAST(array_position({long_array(self.head_hashes)}, xxhash64({category})) AS INT)"
-        return f"CAST(IF({category} IS NULL, NULL, get({long_array([*by_cell[-1:], *by_cell])}, {place})) AS INT)"
-
     def quantiles(self, shares: np.ndarray) -> np.ndarray:
         """For each share its place in ``values``, or else the row at that share, counted through the dictionary."""
         tickets = np.minimum(np.floor(shares * self.filled), self.filled - 1)
-        return tickets if self.values is None else np.searchsorted(np.cumsum(self.head_counts), tickets, side="right")
+        return tickets if self.values is None else np.searchsorted(np.cumsum(self.counts), tickets, side="right")
 
 
-def join_entries(
-    rows: DataFrame, ticket: str, dictionary: DataFrame, marginal: CategoryMarginal, output: str
-) -> DataFrame:
-    """Add as ``output`` the category that holds each numbered row's ``ticket``; a null ticket gives null."""
+def with_category(
+    rows: DataFrame, drawn: str, dictionary: DataFrame, marginal: CategoryMarginal
+) -> tuple[DataFrame, str]:
+    """Numbered rows, and SQL over them for the category at ``drawn``, one of the marginal's quantiles or null."""
+    if marginal.values is not None:
+        return rows, f"get({text_array(marginal.values)}, int({drawn}))"
+    output = f"_category_{marginal.subject}"
     entries = dictionary.where(f"subject = {marginal.subject}")
     entries = entries.selectExpr(f"category AS {output}", "start AS _start", "frequency AS _size")
     # Null tickets would all be shuffled to one task, so each gets a number of its own that no category holds.
-    ticketed = rows.withColumn("_ticket", F.expr(f"coalesce({ticket}, -1 - _row)"))
+    ticketed = rows.withColumn("_ticket", F.expr(f"coalesce(bigint({drawn}), -1 - _row)"))
     sizes = {"total": marginal.filled, "count": marginal.categories, "row_bytes": marginal.mean_bytes}
-    return join_intervals(ticketed, "_ticket", entries, "_start", "_size", **sizes).drop("_ticket")
+    return join_intervals(ticketed, "_ticket", entries, "_start", "_size", **sizes).drop("_ticket"), output
+
 
+def score_or_digest(category: str, marginal: CategoryMarginal) -> str:
+    """SQL for a category's integer normal score if the dictionary is inline, and else for what it is joined by."""
+    if marginal.values is None:
+        return f"IF({category} IS NULL, NULL, xxhash64({category}))"
+    place = f"int(array_position({text_array(marginal.values)}, {category})) - 1"
+    return f"int(get({long_array(scores.integer_scores(marginal.counts))}, {place}))"
 
-def entry_scores(dictionary: DataFrame, marginal: CategoryMarginal) -> DataFrame:
-    """Every ``category`` of a column with its own integer normal ``score``, read off a fine grid."""
-    grid = np.linspace(-7, 7, 1_793)
-    place = interval_index(scores.normal_cdf(grid), f"(start + frequency / 2) / {marginal.filled}")
-    score = f"{long_array(grid * scores.SCORE_UNIT)}[{place}] AS score"
-    return dictionary.where(f"subject = {marginal.subject}").selectExpr("category", score)
+
+def join_scores(rows: DataFrame, digest: str, dictionary: DataFrame, marginal: CategoryMarginal) -> DataFrame:
+    """Replace the column ``digest`` by its category's own score.
+
+    Few entries are broadcast. Many are a plain table, whose skewed partitions adaptive execution splits.
+    """
+    entries = dictionary.where(f"subject = {marginal.subject}").selectExpr(
+        f"xxhash64(category) AS {digest}", f"(start + frequency / 2) / {marginal.filled} AS share"
+    )
+    entries = entries.selectExpr(digest, f"{scores.score_at('share')} AS _score")
+    entries = F.broadcast(entries) if marginal.categories <= MAX_BROADCAST_SCORES else entries.hint("merge")
+    joined = rows.join(entries, digest, "left")
+    return joined.selectExpr(*(f"_score AS {digest}" if column == digest else column for column in rows.columns))
 
 
 def encode(*fields: StructField) -> str:
@@ -96,17 +106,26 @@ def decode(category: str, fields: Sequence[StructField]) -> list[str]:
     return [f"CAST({text} AS {field.dataType.simpleString()})" for text, field in zip(texts, fields)]
 
 
-def _ranked_categories(tables: Tables, sets: Sequence[ColumnSet], **more_weights: str) -> DataFrame:
-    """Every category, and a row for the nulls, with running totals by falling frequency, then code points."""
-    counted = melt_sets(tables, sets, category=encode).groupBy("subject", "category").agg(F.expr("count(*) AS rows"))
-    weights = {"frequency": "rows", **more_weights}
-    weighed = counted.selectExpr("*", *(f"IF(category IS NULL, 0, {sql}) AS {name}" for name, sql in weights.items()))
-    return running_totals(weighed, [F.desc("frequency"), "category"], ["rows", *weights], by=["subject"])
+def _counted(tables: Tables, sets: Sequence[ColumnSet]) -> DataFrame:
+    """The ``rows`` and the ``frequency`` of every category, and a row for the nulls, whose frequency is 0."""
+
+    def melted(table: str, df: DataFrame) -> DataFrame:
+        records = [
+            {"subject": subject, "category": encode(*(df.schema[column] for column in columns))}
+            for subject, (owner, columns) in enumerate(sets)
+            if owner == table
+        ]
+        return df.selectExpr(rows_of(records), f"{MULTIPLICITY if MULTIPLICITY in df.columns else '1L'} AS rows")
+
+    values = union_all(melted(table, tables[table]) for table in dict(sets))
+    counted = values.groupBy("subject", "category").agg(F.expr("sum(rows) AS rows"))
+    return counted.selectExpr("*", "IF(category IS NULL, 0, rows) AS frequency")
 
 
 def category_intervals(tables: Tables, columns: Sequence[ColumnName]) -> DataFrame:
     """Every category with its ``frequency`` and the part of the range from 0 to 1 that it owns."""
-    ranked = _ranked_categories(tables, [(table, (column,)) for table, column in columns])
+    counted = _counted(tables, [(table, (column,)) for table, column in columns])
+    ranked = running_totals(counted, [F.desc("frequency"), "category"], ["rows", "frequency"], by=["subject"])
     return ranked.where("category IS NOT NULL").selectExpr(
         *label_columns(columns, "table_name", "column_name"),
         "category",
@@ -118,39 +137,57 @@ def category_intervals(tables: Tables, columns: Sequence[ColumnName]) -> DataFra
 
 
 def fit_categories(tables: Tables, sets: Sequence[ColumnSet]) -> tuple[dict[ColumnSet, CategoryMarginal], DataFrame]:
-    """Fit all ``sets`` together. Also returns their dictionary, with the columns of ``DICTIONARY_COLUMNS``."""
+    """Fit all ``sets`` together. Also returns their dictionary, with the columns of ``DICTIONARY_COLUMNS``.
+
+    Texts are shuffled twice: to be counted, and to be sorted by falling frequency and then code points. Within a run
+    of equal frequencies an entry's start follows from its position. Only the runs are collected; n rows have fewer
+    than sqrt(2n) different frequencies.
+    """
+    spark = session_of(tables)
     if not sets:
-        return {}, small_frame(session_of(tables), [], DICTIONARY_COLUMNS)
-    ranked = _ranked_categories(
-        tables, sets, entries="1", entry_bytes="octet_length(category)", row_bytes="rows * octet_length(category)"
-    )
-    heads = ranked.where(f"entries_before < {HEAD_CATEGORIES}").selectExpr(
-        "* EXCEPT (category)",
-        "xxhash64(category) AS hash",
-        f"IF(octet_length(category) <= {MAX_INLINE_BYTES}, category, NULL) AS value",
+        return {}, small_frame(spark, [], DICTIONARY_COLUMNS)
+    ordered = _counted(tables, sets).orderBy("subject", F.desc("frequency"), "category")
+    ordered = materialize(ordered.withColumn("place", F.monotonically_increasing_id()))
+    ordered = ordered.withColumn("part", F.shiftright("place", PARTITION_ID_SHIFT))
+    run = ["subject", "frequency", "part"]
+    runs = ordered.groupBy(*run).agg(
+        F.expr("min(place) AS first_place"),
+        F.expr("count(category) AS entries"),
+        F.expr("sum(rows) AS rows"),
+        F.expr("sum(octet_length(category)) AS bytes"),
+        F.expr("max(octet_length(category)) AS longest"),
     )
-    by_subject: dict[int, list[Row]] = {subject: [] for subject in range(len(sets))}
-    for row in sorted(heads.collect(), key=lambda row: row.entries_before):
-        by_subject[row.subject].append(row)
-    marginals = {sets[subject]: _marginal(subject, found) for subject, found in by_subject.items()}
-    dictionary = ranked.where("category IS NOT NULL")
-    return marginals, dictionary.selectExpr("subject", "category", "frequency", "frequency_before AS start")
-
-
-def _marginal(subject: int, found: list[Row]) -> CategoryMarginal:
-    head = [row for row in found if row.frequency]
-    if not head:
-        return CategoryMarginal(subject, sum(row.rows for row in found), 0, 0, 0, [], [], [])
-    totals, values = head[0], [row.value for row in head]
-    return CategoryMarginal(
-        subject,
-        rows=totals.rows_total,
-        filled=totals.frequency_total,
-        categories=totals.entries_total,
-        mean_bytes=max(
-            totals.entry_bytes_total // totals.entries_total, totals.row_bytes_total // totals.frequency_total
-        ),
-        head_hashes=[row.hash for row in head],
-        head_counts=[row.frequency for row in head],
-        values=values if len(head) == totals.entries_total and None not in values else None,
+    runs = runs.toArrow().to_pandas().sort_values("first_place")
+    runs["first_start"] = runs.groupby("subject")["rows"].cumsum() - runs["rows"]
+    by_subject = [runs[runs["subject"] == subject] for subject in range(len(sets))]
+    values = {
+        subject: []
+        for subject, own in enumerate(by_subject)
+        if own["entries"].sum() <= MAX_INLINE_CATEGORIES and not (own["longest"] > MAX_INLINE_BYTES).any()
+    }
+    entries = ordered.where("category IS NOT NULL")
+    inline = entries.where(F.col("subject").isin(list(values))).select("place", "subject", "category")
+    for _, subject, category in sorted(inline.collect()):
+        values[subject].append(category)
+    firsts = runs[[*run, "first_place", "first_start"]].itertuples(index=False)
+    firsts = small_frame(spark, firsts, "subject int, frequency long, part long, first_place long, first_start long")
+    dictionary = entries.join(F.broadcast(firsts), run).selectExpr(
+        "subject", "category", "frequency", "first_start + (place - first_place) * frequency AS start"
     )
+    return {sets[n]: _marginal(n, own, values.get(n)) for n, own in enumerate(by_subject)}, dictionary
+
+
+def _marginal(subject: int, runs: pd.DataFrame, values: list[str] | None) -> CategoryMarginal:
+    rows, runs = int(runs["rows"].sum()), runs[runs["frequency"] > 0]
+    filled, categories = int(runs["rows"].sum()), int(runs["entries"].sum())
+    if not filled:
+        return CategoryMarginal(subject, rows, 0, 0, 0, [], [])
+    frequencies, firsts = runs["frequency"].to_numpy(), runs["first_start"].to_numpy()
+    if values is None:
+        tickets = np.arange(SHAPE_CELLS) * filled // SHAPE_CELLS
+        run = np.searchsorted(firsts, tickets, side="right") - 1
+        counts = np.diff([*np.unique(tickets - (tickets - firsts[run]) % frequencies[run]), filled])
+    else:
+        counts = np.repeat(frequencies, runs["entries"])
+    mean_bytes = int(max(runs["bytes"].sum() / categories, runs["bytes"] @ frequencies / filled))
+    return CategoryMarginal(subject, rows, filled, categories, mean_bytes, counts.tolist(), values)

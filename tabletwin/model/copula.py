@@ -15,10 +15,14 @@ from tabletwin.functions.values import as_number, is_ordered, role_of
 from tabletwin.model import categorical, scores
 from tabletwin.model.categorical import CategoryMarginal, fit_categories
 from tabletwin.model.numeric import NumericMarginal, fit_numeric
-from tabletwin.operators.skew import lookup
+from tabletwin.operators.ordering import with_interval_indexes
 from tabletwin.runtime import concurrently, session_of, small_frame, spread, union_all
 from tabletwin.schema import Tables
 
+# Columns with this prefix hold no score but the number, below MAX_BANDS, of a band that the row belongs to.
+BAND_PREFIX = "band_"
+MAX_BANDS = 256
+
 
 @dataclass(frozen=True)
 class Variable:
@@ -41,6 +45,13 @@ class Moments(NamedTuple):
         return self.correlation * np.outer(self.deviation, self.deviation)
 
 
+class BandMeans(NamedTuple):
+    """One row per band of rows and one column per variable: the rows that have a value, and their mean score."""
+
+    rows: np.ndarray
+    mean: np.ndarray
+
+
 def fit_variables(
     tables: Tables, wanted: Mapping[str, Sequence[tuple[str, ...]]]
 ) -> tuple[dict[str, list[Variable]], DataFrame]:
@@ -59,44 +70,68 @@ def fit_variables(
     return {table: [Variable(c, marginals[table, c]) for c in groups] for table, groups in wanted.items()}, dictionary
 
 
-def with_scores(df: DataFrame, variables: Sequence[Variable], *also: str) -> DataFrame:
-    """The integer normal scores ``score_0``, ``score_1``, ... of the variables, beside the expressions ``also``."""
-    values = []
+def with_scores(df: DataFrame, variables: Sequence[Variable], dictionary: DataFrame | None, *also: str) -> DataFrame:
+    """The integer normal scores ``score_0``, ``score_1``, ... of the variables, beside the expressions ``also``.
+
+    Every category has a score of its own; those of large dictionaries are joined by a digest.
+    """
+    values, numeric, joined = [], {}, {}
     for n, variable in enumerate(variables):
-        encode = as_number if isinstance(variable.marginal, NumericMarginal) else categorical.encode
-        values.append(f"{encode(*(df.schema[column] for column in variable.columns))} AS score_{n}")
-    scored = {f"score_{n}": F.expr(variable.marginal.score(f"score_{n}")) for n, variable in enumerate(variables)}
+        name, marginal, fields = f"score_{n}", variable.marginal, [df.schema[column] for column in variable.columns]
+        if isinstance(marginal, NumericMarginal):
+            values.append(f"{as_number(*fields)} AS {name}")
+            numeric[name] = marginal
+        else:
+            values.append(f"{categorical.score_or_digest(categorical.encode(*fields), marginal)} AS {name}")
+            joined |= {name: marginal} if marginal.values is None else {}
     rows = df.selectExpr(*values, *also)
-    return spread(rows).withColumns(scored) if scored else rows
+    cells = {f"{name}_cell": (marginal.lows, name) for name, marginal in numeric.items()}
+    scored = {name: F.expr(marginal.score(name, f"{name}_cell")) for name, marginal in numeric.items()}
+    rows = with_interval_indexes(spread(rows) if values else rows, cells).withColumns(scored).drop(*cells)
+    for name, marginal in joined.items():
+        rows = categorical.join_scores(rows, name, dictionary, marginal)
+    return rows
 
 
-def score_moments(scored: Tables) -> dict[str, Moments]:
-    """The moments of frames of integer scores, all in one job. Undefined correlations are 0.
+def score_moments(scored: Tables) -> dict[str, tuple[Moments, list[BandMeans]]]:
+    """The moments of frames of integer scores, and their means by each band column, all in one job.
 
-    Tasks multiply matrices, which for k columns replaces 4k^2 aggregate expressions.
+    Undefined correlations are 0. Tasks multiply matrices, which for k columns replaces 4k^2 aggregate expressions.
     """
+    bandings = [sum(column.startswith(BAND_PREFIX) for column in df.columns) for df in scored.values()]
+    widths = [len(df.columns) - bands for df, bands in zip(scored.values(), bandings)]
     partial_sums = [
         df.mapInArrow(_cross_products, "cell int, total bigint").withColumn("frame", F.lit(frame))
         for frame, df in enumerate(scored.values())
         if df.columns
     ]
-    sums = [np.zeros(4 * len(df.columns) ** 2, object) for df in scored.values()]
+    sums = [np.zeros((4 * width + 2 * bands * MAX_BANDS, width), object) for width, bands in zip(widths, bandings)]
     if partial_sums:
         totals = union_all(partial_sums).groupBy("frame", "cell").agg(F.expr("sum(CAST(total AS DECIMAL(38, 0)))"))
         for frame, cell, total in zip(*(column.to_pylist() for column in totals.toArrow().columns)):
-            sums[frame][cell] = int(total)
-    return {name: _moments(sums[frame], len(df.columns)) for frame, (name, df) in enumerate(scored.items())}
+            sums[frame].flat[cell] = int(total)
+
+    def summary(summed: np.ndarray, width: int, bands: int) -> tuple[Moments, list[BandMeans]]:
+        by_band = summed[4 * width :].astype(float).reshape(bands, 2, MAX_BANDS, width)
+        means = [BandMeans(rows, firsts / np.maximum(rows, 1) / scores.SCORE_UNIT) for rows, firsts in by_band]
+        return _moments(summed[: 4 * width], width), means
+
+    return dict(zip(scored, map(summary, sums, widths, bandings)))
 
 
 def _cross_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals = None
+    totals = np.zeros((), np.int64)
     for batch in batches:
-        values = np.stack([column.cast(pa.float64()).to_numpy(zero_copy_only=False) for column in batch.columns])
+        bandings = [name for name in batch.schema.names if name.startswith(BAND_PREFIX)]
+        columns = batch.drop_columns(bandings).columns
+        values = np.stack([column.cast(pa.float64()).to_numpy(zero_copy_only=False) for column in columns])
         present, values = np.isfinite(values).astype(float), np.nan_to_num(values)
-        products = np.stack([present @ present.T, values @ present.T, values**2 @ present.T, values @ values.T])
-        totals = products.astype(np.int64) + (0 if totals is None else totals)
-    if totals is not None:
-        yield pa.record_batch({"cell": np.arange(totals.size, dtype=np.int32), "total": totals.ravel()})
+        sums = [present @ present.T, values @ present.T, values**2 @ present.T, values @ values.T]
+        for band in (batch[name].to_numpy() for name in bandings):
+            sums += [np.transpose([np.bincount(band, row, MAX_BANDS) for row in part]) for part in (present, values)]
+        totals = totals + np.vstack(sums).astype(np.int64)
+    cells = np.flatnonzero(totals)
+    yield pa.record_batch({"cell": cells.astype(np.int32), "total": totals.ravel()[cells]})
 
 
 def _moments(sums: np.ndarray, width: int) -> Moments:
@@ -111,20 +146,9 @@ def _moments(sums: np.ndarray, width: int) -> Moments:
 
 
 def score_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """For every ordered pair of ``columns``, the Pearson correlation of their normal scores.
-
-    Unlike in a data set's model, every category gets its own score here, at the price of one join for each
-    column that has very many.
-    """
+    """For every ordered pair of ``columns``, the Pearson correlation of the normal scores that models are fitted to."""
     fitted, dictionary = fit_variables({"table": df}, {"table": [(column,) for column in columns]})
-    variables = fitted["table"]
-    large = {f"score_{n}": variable for n, variable in enumerate(variables) if _has_rare_categories(variable)}
-    texts = [f"{categorical.encode(df.schema[v.columns[0]])} AS {name}_of" for name, v in large.items()]
-    scored = with_scores(df, variables, *texts)
-    for name, variable in large.items():
-        entries = categorical.entry_scores(dictionary, variable.marginal).toDF(f"{name}_of", name)
-        scored = lookup(scored.drop(name), entries, f"{name}_of")
-    moments = score_moments({"table": scored.select(*(f"score_{n}" for n in range(len(columns))))})["table"]
+    moments, _ = score_moments({"table": with_scores(df, fitted["table"], dictionary)})["table"]
     return small_frame(
         df.sparkSession,
         [
@@ -136,11 +160,6 @@ def score_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _has_rare_categories(variable: Variable) -> bool:
-    marginal = variable.marginal
-    return isinstance(marginal, CategoryMarginal) and marginal.categories > len(marginal.head_counts)
-
-
 def factor(covariance: np.ndarray) -> np.ndarray:
     """A matrix F such that ``F @ F.T`` is the nearest valid covariance; estimates made pair by pair may not be."""
     strengths, directions = np.linalg.eigh(covariance)

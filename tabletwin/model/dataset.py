@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabletwin.functions.values import family_of, role_of
 from tabletwin.model.categorical import CategoryMarginal
-from tabletwin.model.copula import Moments, Variable, fit_variables
+from tabletwin.model.copula import Variable, fit_variables
 from tabletwin.model.families import Families, fit_families
 from tabletwin.model.hierarchy import Copula, fit_copulas
 from tabletwin.model.identifiers import KeyPlan, usual_format
+from tabletwin.model.inheritance import Inheritance, InheritedColumns, Provenance, inheriting_links
 from tabletwin.model.numeric import NumericMarginal
 from tabletwin.runtime import concurrently, for_each, session_of, small_frame
 from tabletwin.schema import Link, RelationalSchema, Tables
@@ -39,19 +40,13 @@ class TableModel:
             "rows": self.rows,
             "variables": [{"kind": kinds[type(variable.marginal)], **asdict(variable)} for variable in self.variables],
             "key_formats": self.key_formats,
-            "parameters": self.copula.parameters,
-            "gains": self.copula.gains,
-            "observed": [part.tolist() for part in self.copula.observed],
-            "covariance": self.copula.covariance.tolist(),
+            "copula": self.copula.to_json(),
         }
 
     @classmethod
     def from_json(cls, saved: Mapping[str, Any]) -> TableModel:
         variables = [Variable(tuple(v["columns"]), MARGINALS[v["kind"]](**v["marginal"])) for v in saved["variables"]]
-        width = len(saved["parameters"])
-        covariance = np.reshape(saved["covariance"], (width, width))
-        copula = Copula(saved["parameters"], saved["gains"], Moments(*map(np.array, saved["observed"])), covariance)
-        return cls(saved["rows"], variables, saved["key_formats"], copula)
+        return cls(saved["rows"], variables, saved["key_formats"], Copula.from_json(saved["copula"]))
 
 
 @dataclass(frozen=True)
@@ -65,6 +60,7 @@ class DatasetModel:
     schema: RelationalSchema
     tables: dict[str, TableModel]
     families: dict[Link, Families]
+    inheritances: list[Inheritance]
     dictionary: DataFrame
     size_histogram: DataFrame
 
@@ -75,6 +71,7 @@ class DatasetModel:
             "schema": self.schema.to_json(),
             "tables": {table: model.to_json() for table, model in self.tables.items()},
             "families": [{"link": link, "sizes": asdict(families)} for link, families in self.families.items()],
+            "inheritances": [asdict(inheritance) for inheritance in self.inheritances],
         }
         tables = {"dictionary": self.dictionary, "size_histogram": self.size_histogram}
         TableStore(self.dictionary.sparkSession, folder).replace(tables, notes)
@@ -89,6 +86,7 @@ class DatasetModel:
             RelationalSchema.from_json(store.notes["schema"]),
             {table: TableModel.from_json(saved) for table, saved in store.notes["tables"].items()},
             {Link(*saved["link"]): Families(**saved["sizes"]) for saved in store.notes["families"]},
+            [Inheritance.from_json(saved) for saved in store.notes["inheritances"]],
             store.read("dictionary"),
             store.read("size_histogram"),
         )
@@ -125,7 +123,7 @@ class DatasetModel:
         """
         rows = []
         for table, model in self.tables.items():
-            names, _, seen, covariance = model.copula
+            names, seen, covariance = model.copula.parameters, model.copula.observed, model.copula.covariance
             for i, j in zip(*np.triu_indices(len(names))):
                 each = (seen.mean[i], seen.mean[j], seen.deviation[i], seen.deviation[j])
                 together = (seen.correlation[i, j], covariance[i, j])
@@ -139,19 +137,29 @@ class DatasetModel:
 
 
 def fit_dataset(
-    tables: Tables, schema: RelationalSchema, method: Method = "hierarchical", tied_columns: TiedColumns | None = None
+    tables: Tables,
+    schema: RelationalSchema,
+    method: Method = "hierarchical",
+    tied_columns: TiedColumns | None = None,
+    inherited_columns: InheritedColumns | None = None,
 ) -> DatasetModel:
     """Fit a model of the schema's tables. Links that form a cycle are refused before any data is read.
 
     'hierarchical' makes children depend on their parents; 'independent' fits each table alone. Each group of
     ``tied_columns`` is modelled as one category, so only combinations that really occur are generated.
+    ``inherited_columns`` names, per ``'table.foreign_key'``, the columns that a child takes from that parent.
     """
     if method not in get_args(Method):
         raise ValueError(f"Unknown method {method!r}; choose one of {get_args(Method)}")
     schema.levels()
     spark, tables = session_of(tables), {table: tables[table] for table in schema.tables}
     plans = {table: KeyPlan.of(schema, table) for table in tables}
-    wanted = {table: _variables(df, plans[table], (tied_columns or {}).get(table, ())) for table, df in tables.items()}
+    inheriting = inheriting_links(schema, inherited_columns or {})
+    traced = for_each(spark, inheriting, lambda link: Provenance(tables, link, inheriting[link]))
+    wanted = {link.label: Provenance.VARIABLES for link in traced}
+    for table, df in tables.items():
+        taken = {column for link, columns in inheriting.items() if link.child_table == table for column in columns}
+        wanted[table] = _variables(df, plans[table].columns | taken, (tied_columns or {}).get(table, ()))
     text_keys = [
         (table, column)
         for table, plan in plans.items()
@@ -160,11 +168,11 @@ def fit_dataset(
     ]
     (variables, dictionary), (families, histogram), formats = concurrently(
         spark,
-        lambda: fit_variables(tables, wanted),
+        lambda: fit_variables(tables | {link.label: each.rows for link, each in traced.items()}, wanted),
         lambda: fit_families(tables, [link for plan in plans.values() for link in plan.links]),
         lambda: for_each(spark, text_keys, lambda key: usual_format(tables[key[0]], key[1])),
     )
-    copulas = fit_copulas(tables, variables, families if method == "hierarchical" else {})
+    copulas = fit_copulas(tables, variables, dictionary, families if method == "hierarchical" else {})
     models = {
         table: TableModel(
             variables[table][0].marginal.rows if variables[table] else df.count(),
@@ -174,12 +182,13 @@ def fit_dataset(
         )
         for table, df in tables.items()
     }
-    return DatasetModel(method, schema, models, families, dictionary, histogram)
+    inheritances = [each.fitted(variables[link.label]) for link, each in traced.items()]
+    return DatasetModel(method, schema, models, families, inheritances, dictionary, histogram)
 
 
-def _variables(df: DataFrame, plan: KeyPlan, tied: Sequence[Sequence[str]]) -> list[tuple[str, ...]]:
-    modelled = [column for column in df.columns if column not in plan.columns]
+def _variables(df: DataFrame, filled_otherwise: set[str], tied: Sequence[Sequence[str]]) -> list[tuple[str, ...]]:
+    modelled = [column for column in df.columns if column not in filled_otherwise]
     group_of = {column: tuple(group) for group in tied for column in group}
     if len(group_of) != sum(map(len, tied)) or not set(group_of) <= set(modelled):
-        raise ValueError(f"Tied columns must be non-key columns, each named once: {tied}")
+        raise ValueError(f"Tied columns must be neither keys nor inherited, and each named once: {tied}")
     return list(dict.fromkeys(group_of.get(column, (column,)) for column in modelled))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
@@ -13,28 +14,17 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tabletwin.functions.draws import Draws
-from tabletwin.functions.sql import double_array, interval_index, long_array
+from tabletwin.functions.sql import double_array, long_array
 from tabletwin.model import scores
 from tabletwin.operators.expansion import join_intervals
-from tabletwin.operators.ordering import ranked_by_share, shuffle_numbers
-from tabletwin.operators.relationships import link_histogram, occurring_sizes
-from tabletwin.runtime import materialize
+from tabletwin.operators.ordering import ranked_by_share, shuffle_numbers, with_interval_indexes
+from tabletwin.operators.relationships import link_histogram
+from tabletwin.runtime import session_of, small_frame
 from tabletwin.schema import Link, Tables
 
-EXACT_SIZES = 64
-CLASSES_PER_OCTAVE = 32
+BANDS_PER_OCTAVE = 3
 # An offset that no simple fraction of a row comes close to, so equal families round alike.
 ROUNDING_OFFSET = 2**0.5 - 1
-GIANT_SHARE = 0.02
-GIANT_MULTIPLE = 10
-
-
-def giant_size(children: int, parents: int) -> float:
-    """The family size above which children draw their own effects instead of sharing their parent's.
-
-    A larger family would move its whole table's distributions with a single draw.
-    """
-    return max(GIANT_SHARE * children, GIANT_MULTIPLE * max(1.0, children / max(1, parents)))
 
 
 class Numbered(NamedTuple):
@@ -43,17 +33,26 @@ class Numbered(NamedTuple):
     rows: DataFrame
     count: int
 
+    def ranked(self, share: str, rank: str) -> Numbered:
+        """With the column ``rank``, which counts from 0 in the order of the evenly spread ``share``."""
+        return Numbered(ranked_by_share(self.rows, share, "_row", self.count, rank), self.count)
+
+    def shuffled(self, draws: Draws, rank: str) -> Numbered:
+        """With the column ``rank``, which counts from 0 in a random order. No row moves."""
+        rows = self.rows.withColumn(rank, F.col("_row"))
+        return Numbered(shuffle_numbers(rows, rank, self.count, draws.per(f"'{rank}'")), self.count)
+
 
 @dataclass(frozen=True)
 class Families:
-    """One link's parents in ascending classes of family size: exact up to 64 children, 2% wide above.
+    """One link's exact histogram of family sizes. Sizes that add up to n rows have fewer than sqrt(2n) values.
 
-    Per class, ``smallest`` is its least size, ``parents`` its parent keys and ``children`` their child rows.
-    ``subject`` picks the link's rows in the exact histogram, which has at most ``used_sizes`` rows that cover
-    ``used_keys`` foreign-key values.
+    For each of the ascending ``sizes``, ``parents`` counts the parent keys and ``children`` their child rows.
+    ``subject`` picks the link's rows in the histogram of foreign-key values, orphans included, which has
+    ``used_sizes`` rows that cover ``used_keys`` values.
     """
 
-    smallest: list[int]
+    sizes: list[int]
     parents: list[int]
     children: list[int]
     null_rows: int = 0
@@ -86,31 +85,35 @@ class Families:
 
     @property
     def childless_share(self) -> float:
-        return self.parents[0] / self.parent_keys if self.smallest[:1] == [0] else 0.0
+        return self.parents[0] / self.parent_keys if self.sizes[:1] == [0] else 0.0
 
     @property
-    def mean_sizes(self) -> np.ndarray:
-        return np.array(self.children, float) / np.array(self.parents, float)
+    def share_with_siblings(self) -> float:
+        return sum(rows for size, rows in zip(self.sizes, self.children) if size > 1) / max(1, self.linked_rows)
 
-    def size_bias(self) -> float:
-        """The mean normal variable behind a family's size, as its children see it: large families count more."""
-        sizes = np.where(self.mean_sizes > giant_size(self.linked_rows, self.parent_keys), 0.0, self.mean_sizes)
-        children = sizes @ self.parents
-        return float(sizes @ scores.partial_means(self.parents)) * self.parent_keys / children if children else 0.0
+    @property
+    def bands(self) -> np.ndarray:
+        """For each size, the number of its band of similar sizes; only bands with a parent are numbered."""
+        return np.unique(np.floor(BANDS_PER_OCTAVE * np.log2(np.add(self.sizes, 1))), return_inverse=True)[1]
+
+    @property
+    def band_parents(self) -> np.ndarray:
+        return np.bincount(self.bands, self.parents)
 
-    def mean_inverse_size(self) -> float:
-        """The mean of 1 / size over the parents with children."""
-        sizes, parents = self.mean_sizes, np.array(self.parents)
-        return float(np.average(1 / sizes[sizes > 0], weights=parents[sizes > 0])) if self.linked_rows else 1.0
+    def mean_inverse_size(self, less: int = 0) -> float:
+        """The mean of ``1 / (size - less)`` over the parents with more than ``less`` children, or 1 without any."""
+        excess, parents = np.subtract(self.sizes, less), np.array(self.parents)
+        return float(np.average(1 / excess[excess > 0], weights=parents[excess > 0])) if (excess > 0).any() else 1.0
 
     def capped(self, limit: int) -> Families:
         """The same parents with at most ``limit`` children each."""
         return replace(self, children=[min(rows, limit * keys) for rows, keys in zip(self.children, self.parents)])
 
-    def score(self, size: str) -> str:
-        """SQL for the integer normal score of a family's ``size``."""
-        by_class = long_array(scores.integer_scores(self.parents))
-        return f"CAST(get({by_class}, {interval_index(self.smallest, size)}) AS INT)"
+    def with_score(self, rows: DataFrame, size: str, band: str) -> DataFrame:
+        """Replace the column ``size`` by its integer normal score, and add its ``band``."""
+        lookups = {size: scores.integer_scores(self.parents), band: self.bands}
+        found = {name: F.expr(f"int(get({long_array(values)}, {band}))") for name, values in lookups.items()}
+        return with_interval_indexes(rows, {band: (self.sizes, size)}).withColumns(found)
 
     def draw_sizes(self, parents: DataFrame, histogram: DataFrame, draws: Draws) -> DataFrame:
         """Add ``_size``: the rows of a real foreign-key value, drawn with replacement, or 0 if there is none."""
@@ -122,16 +125,16 @@ class Families:
         )
         return drawn.drop("_ticket").fillna(0, ["_size"])
 
-    def allot(self, parents: Numbered, share: str, total: int) -> DataFrame:
+    def allot(self, parents: Numbered, total: int) -> DataFrame:
         """Divide the numbers below ``total`` among the parents, as intervals ``_first`` and ``_size``.
 
-        The higher a parent's evenly spread ``share``, the larger its family. Sizes follow the real ones rank by
-        rank instead of being drawn, so the one parent with a third of all children is neither missed nor doubled.
+        The higher a parent's ``_rank``, the larger its family. Sizes follow the real ones rank by rank instead of
+        being drawn, so the one parent with a third of all children is neither missed nor doubled.
         """
         shape = self if self.linked_rows else Families.one_each(1, 1)
         per_real_parent = Fraction(max(1, parents.count), shape.parent_keys)
         per_real_child = Fraction(total, shape.linked_rows)
-        # The real Lorenz curve, stretched to the new numbers: each class's first rank, first child and slope.
+        # The real Lorenz curve, stretched to the new numbers: each size's first rank, first child and slope.
         ranks = [before * per_real_parent for before in itertools.accumulate(shape.parents[:-1], initial=0)]
         firsts = [before * per_real_child for before in itertools.accumulate(shape.children[:-1], initial=0)]
         slopes = [rows * per_real_child / (keys * per_real_parent) for rows, keys in zip(shape.children, shape.parents)]
@@ -140,44 +143,38 @@ class Families:
             start, first, slope = (f"{double_array(knots)}[{size_class}]" for knots in (ranks, firsts, slopes))
             return f"least({total}, floor({first} + ({rank} - {start}) * {slope} + {ROUNDING_OFFSET}D))"
 
-        classes = [f"{interval_index(ranks, '_rank')} AS _own", f"{interval_index(ranks, '_rank + 1')} AS _next"]
         return (
-            ranked_by_share(parents.rows, share, "_row", parents.count, "_rank")
-            .selectExpr("*", *classes)
+            with_interval_indexes(parents.rows, {"_own": (ranks, "_rank"), "_next": (ranks, "_rank + 1")})
             .selectExpr("*", f"{first_child('_rank', '_own')} AS _first")
             .selectExpr("* EXCEPT (_rank, _own, _next)", f"{first_child('_rank + 1', '_next')} - _first AS _size")
         )
 
 
 def fit_families(tables: Tables, links: Sequence[Link]) -> tuple[dict[Link, Families], DataFrame]:
-    """Fit all links in one shuffle. Also returns the exact histogram that :meth:`Families.draw_sizes` needs."""
-    histogram = link_histogram(tables, links)
-    histogram = materialize(histogram) if links else histogram
-    size_class = f"IF(children <= {EXACT_SIZES}, children, ceil({CLASSES_PER_OCTAVE} * log2(children)))"
-    classes = histogram.groupBy("subject", "kind", F.expr(size_class)).agg(
-        F.expr("min(children) AS smallest"),
-        F.expr("sum(keys) AS keys"),
-        F.expr("sum(keys * children) AS rows"),
-        F.expr("count(*) AS sizes"),
-    )
-    found = sorted(classes.collect(), key=lambda row: row.smallest)
-    fitted = {link: _families(n, [row for row in found if row.subject == n]) for n, link in enumerate(links)}
-    start = "sum(keys) OVER (PARTITION BY subject ORDER BY children) - keys AS start"
-    return fitted, occurring_sizes(histogram).selectExpr("*", start)
-
-
-def _families(subject: int, classes: list[Row]) -> Families:
-    linked = [row for row in classes if row.kind == "parent"]
-    used = [row for row in classes if row.kind != "null" and row.rows]
+    """Fit all links in one shuffle. Also returns the histogram that :meth:`Families.draw_sizes` needs."""
+    found = sorted(link_histogram(tables, links).collect(), key=lambda row: row.children)
+    fitted, histogram = {}, []
+    for subject, link in enumerate(links):
+        own, used = [row for row in found if row.subject == subject], Counter()
+        for row in own:
+            used.update({row.children: row["keys"]} if row.kind != "null" and row.children else {})
+        fitted[link] = _families(subject, own, used)
+        starts = itertools.accumulate(used.values(), initial=0)
+        histogram += [(subject, size, keys, start) for (size, keys), start in zip(used.items(), starts)]
+    return fitted, small_frame(session_of(tables), histogram, "subject int, children bigint, keys bigint, start bigint")
+
+
+def _families(subject: int, histogram: list[Row], used: Counter[int]) -> Families:
+    linked = [row for row in histogram if row.kind == "parent"]
     return Families(
-        smallest=[row.smallest for row in linked],
-        parents=[row.keys for row in linked],
-        children=[row.rows for row in linked],
-        null_rows=sum(row.rows for row in classes if row.kind == "null"),
-        orphan_rows=sum(row.rows for row in classes if row.kind == "orphan"),
+        sizes=[row.children for row in linked],
+        parents=[row["keys"] for row in linked],
+        children=[row.children * row["keys"] for row in linked],
+        null_rows=sum(row.children for row in histogram if row.kind == "null"),
+        orphan_rows=sum(row.children * row["keys"] for row in histogram if row.kind == "orphan"),
         subject=subject,
-        used_keys=sum(row.keys for row in used),
-        used_sizes=sum(row.sizes for row in used),
+        used_keys=used.total(),
+        used_sizes=len(used),
     )
 
 
@@ -185,8 +182,7 @@ def assign_parents(
     children: Numbered, allotted: Numbered, total: int, draws: Draws, row_bytes: int | None = None
 ) -> DataFrame:
     """Give ``total`` randomly chosen children the columns of a parent, filling each allotted family exactly."""
-    numbered = children.rows.withColumn("_ticket", F.col("_row"))
-    ticketed = shuffle_numbers(numbered, "_ticket", children.count, draws.per("'all children'"))
+    ticketed = children.shuffled(draws, "_ticket").rows
     parents = allotted.rows.drop("_row")
     sizes = {"total": total, "count": allotted.count, "row_bytes": row_bytes}
     return join_intervals(ticketed, "_ticket", parents, "_first", "_size", **sizes).drop("_ticket")

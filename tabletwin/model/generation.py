@@ -7,39 +7,56 @@ of the seed, the row number and the parents' effects, so no two tables ever need
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from functools import partial
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabletwin.functions.draws import Draws
-from tabletwin.functions.sql import quoted, text_array
+from tabletwin.functions.sql import quoted
 from tabletwin.functions.values import as_join_key, from_number
 from tabletwin.model import categorical
 from tabletwin.model.dataset import DatasetModel, fit_dataset
 from tabletwin.model.families import Numbered
-from tabletwin.model.identifiers import KeyPlan, fresh_key
+from tabletwin.model.identifiers import KeyPlan, fresh_key, with_distinct_measure
 from tabletwin.model.latent import latent_samplers
 from tabletwin.model.numeric import NumericMarginal
 from tabletwin.model.parenting import ParentPool
 from tabletwin.operators.ordering import ranked_by_share
-from tabletwin.runtime import for_each, materialize, ordinals, union_all
+from tabletwin.runtime import concurrently, for_each, materialize, ordinals, union_all
 from tabletwin.schema import Link, RelationalSchema, Tables
 
 LONGEST_NUMBER_BYTES = 20
 
 
-def generate(model: DatasetModel, scale: float = 1.0, seed: int = 42, existing: Tables | None = None) -> Tables:
+class TooFewParentsError(ValueError):
+    """A link needs more generated parents than the scale gives it."""
+
+
+def generate(
+    model: DatasetModel,
+    scale: float = 1.0,
+    seed: int = 42,
+    existing: Tables | None = None,
+    root_rows: Mapping[str, int] | None = None,
+    orphans_as_null: bool = False,
+) -> Tables:
     """Draw every table of ``model``. Keys are unique and no foreign key lacks its parent.
 
-    Tables without parents get ``scale`` times their real rows, rounded down; children follow their parents.
-    Tables in ``existing`` are not drawn and not returned: children attach to their distinct keys instead.
-    The same model, scale and seed give the same rows, however the work is split.
+    Tables without parents get their ``root_rows``, or else ``scale`` times their real rows, rounded down; children
+    follow their parents. Tables in ``existing`` are not drawn and not returned: children attach to their distinct
+    keys instead. In the hierarchical method, real orphans become rows with a null key if the real key has nulls too,
+    or with ``orphans_as_null``. The same arguments give the same rows, however the work is split.
+
+    Raises :class:`TooFewParentsError` if a further link can't give every row a parent. Only a child whose required
+    parent has no real rows is left empty instead.
     """
     if not 0 <= scale < math.inf:
         raise ValueError(f"The scale must be a number from 0 up, not {scale}")
-    return _Generation(model, Fraction(str(scale)), seed, existing or {}).tables()
+    return _Generation(model, Fraction(str(scale)), seed, existing or {}, root_rows or {}, orphans_as_null).tables()
 
 
 def sample_like(
@@ -55,27 +72,51 @@ def sample_like(
 class _Generation:
     """One call of :func:`generate`.
 
-    A table's *skeleton* holds ``_row``, the ``_latent`` array of drawn numbers, and ``_key_<n>`` for the key in
-    column n. Children are made from their parents' skeletons, and each table is finished from its own.
+    A table's *skeleton* holds ``_row``, the ``_latent`` array of normal variables, ``_key_<n>`` for the key in
+    column n and a rank by family size per child link. Children are made from their parents' skeletons, and each
+    table is finished from its own.
     """
 
-    def __init__(self, model: DatasetModel, scale: Fraction, seed: int, existing: Tables) -> None:
+    def __init__(
+        self,
+        model: DatasetModel,
+        scale: Fraction,
+        seed: int,
+        existing: Tables,
+        root_rows: Mapping[str, int],
+        orphans_as_null: bool,
+    ) -> None:
         self.spark = model.dictionary.sparkSession
         self.model = model
         self.schema = model.schema
         self.scale = scale
         self.seed = seed
         self.existing = existing
+        self.root_rows = root_rows
+        self.orphans_as_null = orphans_as_null
         self.hierarchical = model.method == "hierarchical"
         self.plans = {table: KeyPlan.of(model.schema, table) for table in model.tables}
         self.samplers = latent_samplers(model)
         self.skeletons: dict[str, Numbered] = {}
 
     def tables(self) -> Tables:
+        finished: Tables = {}
+        for parents, level in pairwise([[], *self.schema.levels(), []]):
+            wanted = [table for table in parents if table not in self.existing]
+            skeletons, tables = concurrently(
+                self.spark,
+                partial(for_each, self.spark, level, self._skeleton),
+                partial(for_each, self.spark, wanted, self._finished),
+            )
+            self.skeletons |= skeletons
+            finished |= tables
         for level in self.schema.levels():
-            self.skeletons |= for_each(self.spark, level, self._skeleton)
-        wanted = [table for table in self.model.tables if table not in self.existing]
-        return for_each(self.spark, wanted, self._finished)
+            for taken in (each for each in self.model.inheritances if each.link.child_table in level):
+                child, parents = taken.link.child_table, (finished | self.existing)[taken.link.parent_table]
+                draws = Draws(self.seed, taken.link.label, "_row")
+                finished[child] = taken.fill(finished[child], self.schema, parents, self.model.dictionary, draws)
+        layouts = {table: struct.names for table, struct in self.schema.tables.items() if table in finished}
+        return {table: finished[table].select(*map(quoted, names)) for table, names in layouts.items()}
 
     def _key(self, table: str, column: str) -> str:
         return f"_key_{self.schema.tables[table].names.index(column)}"
@@ -83,21 +124,34 @@ class _Generation:
     def _effect(self, link: Link) -> str:
         return f"_effect{self._key(link.child_table, link.child_key)}"
 
+    def _rank(self, link: Link) -> str:
+        return f"_rank_{self.schema.links.index(link)}"
+
+    def _seed(self, table: str) -> Column:
+        return F.expr(Draws(self.seed, table, "_row").bits("latent"))
+
     def _skeleton(self, table: str) -> Numbered:
         if table in self.existing:
             rows, count = self._existing_keys(table)
         else:
             rows, count = self._child_rows(table) if self.plans[table].links else self._root_rows(table)
             rows = rows.selectExpr("*", *self._own_keys(table))
-        sampler = self.samplers[table]
-        seed = F.expr(Draws(self.seed, table, "_row").bits("latent"))
-        latent = sampler.draw(seed, [self._effect(link) for link in sampler.stand_ins])
-        keys = [column for column in rows.columns if column.startswith("_key")]
-        rows = rows.select("_row", latent.alias("_latent"), *keys)
-        return Numbered(materialize(rows) if self.schema.links_to(table) else rows, count)
+        sampler, keys = self.samplers[table], [column for column in rows.columns if column.startswith("_key")]
+        seed, ranks = self._seed(table), list(map(self._rank, sampler.bands))
+        if len(ranks) == 1 and not sampler.inherited:
+            # Nothing above constrains these rows, so they can be dealt their ranks first and need no sorting.
+            rows = Numbered(rows, count).shuffled(Draws(self.seed, table, "_row"), *ranks).rows
+            rows = rows.select("_row", sampler.draw_ranked(seed, *ranks, count).alias("_latent"), *keys, *ranks)
+        else:
+            effects = list(map(self._effect, sampler.inherited))
+            rows = rows.select("_row", sampler.draw(seed, effects).alias("_latent"), *keys)
+            for link, rank in zip(sampler.bands, ranks):
+                rows = Numbered(materialize(rows), count).ranked(sampler.size_share(link, "_latent"), rank).rows
+            rows = rows.withColumn("_latent", sampler.settle("_latent", ranks, count)) if ranks else rows
+        return Numbered(materialize(rows) if self.schema.links_to(table) or sampler.inherited else rows, count)
 
     def _root_rows(self, table: str) -> Numbered:
-        count = math.floor(self.model.tables[table].rows * self.scale)
+        count = self.root_rows.get(table, math.floor(self.model.tables[table].rows * self.scale))
         return Numbered(ordinals(self.spark, count, "_row"), count)
 
     def _child_rows(self, table: str) -> Numbered:
@@ -106,6 +160,8 @@ class _Generation:
         pools = {link: self._pool(link) for link in plan.links}
         first = pools.pop(plan.links[0])
         partner = pools.pop(plan.partner, None)
+        if partner and first.parents.count and not partner.parents.count:
+            self._refuse_unless_really_empty(plan.partner, partner, first.parents.count)
         limit = 1 if first.unique else partner.parents.count if partner else None
         if self.hierarchical:
             rows, count = first.ranked_children(limit)
@@ -117,16 +173,24 @@ class _Generation:
             rows = union_all([rows, ordinals(self.spark, parentless, "n").selectExpr(f"n + {count} AS _row")])
             count += parentless
 
-        room = min([count, *(pool.room_for(count) for pool in pools.values() if not pool.unlinked_rows)])
-        if room < count:
-            rows, count = rows.where(f"_row < {room}"), room
+        for link, pool in pools.items():
+            if not pool.unlinked_rows and pool.room_for(count) < count:
+                self._refuse_unless_really_empty(link, pool, count)
+                rows, count = rows.limit(0), 0
         for pool in pools.values():
             rows = pool.adopt(Numbered(rows, count))
         return Numbered(rows, count)
 
+    def _refuse_unless_really_empty(self, link: Link, pool: ParentPool, children: int) -> None:
+        given = link.parent_table in self.existing
+        if pool.parents.count if given else self.model.tables[link.parent_table].rows:
+            raise TooFewParentsError(
+                f"{link.label} has room for {pool.room_for(children)} of {children} rows; raise the scale."
+            )
+
     def _own_keys(self, table: str) -> list[str]:
         plan, struct, formats = self.plans[table], self.schema.tables[table], self.model.tables[table].key_formats
-        counters = dict.fromkeys(plan.fresh, "_row")
+        counters = {column: "_row" for column in plan.fresh if column not in plan.measures}
         if plan.line_number:
             counters[plan.line_number] = "_line"
         return [
@@ -151,24 +215,21 @@ class _Generation:
     def _pool(self, link: Link) -> ParentPool:
         plan, families = self.plans[link.child_table], self.model.families[link]
         draws = Draws(self.seed, link.label, "_row")
-        rows, count = self._eligible_parents(link)
-        parent_key = self._key(link.parent_table, link.parent_key)
+        parents, parent_key = self._eligible_parents(link), self._key(link.parent_table, link.parent_key)
         passed_on = [f"{parent_key} AS {self._key(link.child_table, link.child_key)}"]
         if self.hierarchical:
-            sampler = self.samplers[link.parent_table]
-            block = sampler.effects[link]
-            share = f"_latent[{sampler.sizes[link]}]"
+            block = self.samplers[link.parent_table].effects[link].whole
             passed_on.append(f"slice(_latent, {block.start + 1}, {block.stop - block.start}) AS {self._effect(link)}")
         else:
-            share = draws.uniform("popularity")
-        may_be_null = self.hierarchical and families.null_rows > 0 and link.child_key not in plan.required
+            parents = parents.shuffled(draws, self._rank(link))
+        has_nulls = families.null_rows > 0 or self.orphans_as_null
+        may_be_null = self.hierarchical and has_nulls and link.child_key not in plan.required
         return ParentPool(
-            Numbered(rows.selectExpr("_row", f"{share} AS _share", *passed_on), count),
+            Numbered(parents.rows.selectExpr("_row", f"{self._rank(link)} AS _rank", *passed_on), parents.count),
             families,
             draws,
             unique=link.child_key in plan.unique,
             unlinked_rows=families.null_rows + families.orphan_rows if may_be_null else 0,
-            effect=self._effect(link) if self.hierarchical else None,
             row_bytes=self._parent_bytes(link),
         )
 
@@ -184,30 +245,38 @@ class _Generation:
             ends = rows.schema[key], held.schema["_held"]
             same = F.expr(f"{as_join_key(*ends)} = {as_join_key(*reversed(ends))}")
             rows = rows.join(held.hint("merge"), same, "left_semi")
-        return self._renumbered(rows, key) if others else Numbered(rows, count)
+        if not others:
+            return Numbered(rows, count)
+        eligible, rank = self._renumbered(rows.withColumnRenamed(self._rank(link), "_among_all"), key), self._rank(link)
+        return eligible.ranked(f"_among_all / {max(1, count)}", rank) if self.hierarchical else eligible
 
     def _parent_bytes(self, link: Link) -> int | None:
         if link.parent_table in self.existing or link.parent_key not in self.plans[link.parent_table].fresh:
             return None
         key_format = self.model.tables[link.parent_table].key_formats.get(link.parent_key, "")
-        effect_width = len(self.samplers[link.child_table].offsets) if self.hierarchical else 0
+        effect_width = len(self.samplers[link.child_table].inherited[link].stand_in) if self.hierarchical else 0
         return len(key_format.encode()) + LONGEST_NUMBER_BYTES + 8 * effect_width
 
     def _finished(self, table: str) -> DataFrame:
-        """Turn the skeleton's keys and drawn numbers into the real table's columns."""
+        """Turn the skeleton's keys and normal variables into the real table's columns, beside ``_row``."""
         struct, variables = self.schema.tables[table], self.model.tables[table].variables
-        drawn = [f"nanvl(_latent[{n}], NULL) AS _drawn_{n}" for n in range(len(variables))]
-        rows = self.skeletons[table].rows.selectExpr("* EXCEPT (_latent)", *drawn)
-        columns = {column: self._key(table, column) for column in self.plans[table].columns}
+        (rows, count), sampler, plan = self.skeletons[table], self.samplers[table], self.plans[table]
+        if variables:
+            shares = sampler.calibration(rows.select("_latent")) if sampler.inherited or sampler.bands else None
+            drawn = sampler.quantiles(self._seed(table), "_latent", list(map(self._rank, sampler.bands)), count, shares)
+            each = [f"nanvl(_drawn[{n}], NULL) AS _drawn_{n}" for n in range(len(variables))]
+            rows = rows.withColumn("_drawn", drawn).selectExpr("* EXCEPT (_latent, _drawn)", *each)
+        columns = {column: self._key(table, column) for column in plan.columns}
         for n, variable in enumerate(variables):
-            marginal, number, text = variable.marginal, f"_drawn_{n}", f"_text_{n}"
-            fields = [struct[column] for column in variable.columns]
+            marginal, number, fields = variable.marginal, f"_drawn_{n}", [struct[name] for name in variable.columns]
             if isinstance(marginal, NumericMarginal):
+                if fields[0].name in plan.fresh:
+                    draws = Draws(self.seed, table, "_row")
+                    rows = with_distinct_measure(Numbered(rows, count), marginal, draws, number)
                 values = [from_number(number, fields[0].dataType)]
-            elif marginal.values is None:
-                rows = categorical.join_entries(rows, f"bigint({number})", self.model.dictionary, marginal, text)
-                values = categorical.decode(text, fields)
             else:
-                values = categorical.decode(f"get({text_array(marginal.values)}, int({number}))", fields)
+                rows, category = categorical.with_category(rows, number, self.model.dictionary, marginal)
+                values = categorical.decode(category, fields)
             columns |= zip(variable.columns, values)
-        return rows.selectExpr(*(f"{columns[column]} AS {quoted(column)}" for column in struct.names))
+        named = {"_row": "_row"} | columns
+        return rows.selectExpr(*(f"{value} AS {quoted(column)}" for column, value in named.items()))

@@ -1,15 +1,18 @@
 """Making children depend on their parents.
 
-Leaves first, each parent row is extended by its number of children and by the mean of each of their scores,
-and one copula is fitted to the extended row. A generated parent then carries an *effect* per link that shifts
-the scores of all its children; what varies within a family is pooled over the link.
+Leaves first, each parent row is extended by its number of children, the mean of each of their scores and the
+deviation of their numbers and times, and one copula is fitted to the extended row. A generated parent then carries
+an *effect* per link, which centres its children's scores and scales how they scatter.
+
+A copula weighs all parents alike, so it can't say what is special about the one that holds a third of all children.
+The model therefore also keeps the mean of every parameter by band of family size.
 """
 
 from __future__ import annotations
 
 import itertools
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,8 +21,9 @@ from pyspark.sql import functions as F
 from tabletwin.functions.sql import quoted
 from tabletwin.functions.values import as_join_key, as_number
 from tabletwin.model import copula, scores
-from tabletwin.model.copula import Moments, Variable
+from tabletwin.model.copula import BAND_PREFIX, BandMeans, Moments, Variable
 from tabletwin.model.families import Families
+from tabletwin.model.numeric import NumericMarginal
 from tabletwin.operators.skew import lookup
 from tabletwin.runtime import for_each, materialize, session_of
 from tabletwin.schema import Link, Tables, levels
@@ -30,6 +34,8 @@ WEAKEST_SIGNAL = 0.3
 MOSTLY_ONLY_CHILDREN = 0.9
 # Directions with less than this share of the largest variance are ignored when regressing on a parent.
 COLLINEAR = 0.02
+# Dividing by n less this makes the standard deviation of n normal values unbiased to within 4%.
+DEVIATION_OFFSET = 1.4
 TINY = 1e-12
 
 
@@ -37,26 +43,67 @@ class Copula(NamedTuple):
     """A table's fitted dependence.
 
     ``parameters`` names its dimensions: the table's variables, then a family size per child link, then per
-    child link the means of all the child's parameters. ``observed`` describes the real scores, and
-    ``covariance`` the normal variables behind them. ``gains`` make up for how ties weaken each score.
+    child link the means of all the child's parameters and the deviations of its ``scattered`` ones. ``observed``
+    describes the real scores, and ``covariance`` the normal variables behind them. ``gains`` make up for how ties
+    weaken each score. ``by_size`` holds, per child link, the parameters' means by band of family size.
     """
 
     parameters: list[str]
     gains: list[float]
+    scattered: list[int]
     observed: Moments
     covariance: np.ndarray
+    by_size: list[BandMeans]
+
+    def to_json(self) -> dict[str, Any]:
+        return self._asdict() | {
+            "observed": [part.tolist() for part in self.observed],
+            "covariance": self.covariance.tolist(),
+            "by_size": [[part.tolist() for part in means] for means in self.by_size],
+        }
+
+    @classmethod
+    def from_json(cls, saved: Mapping[str, Any]) -> Copula:
+        width = len(saved["parameters"])
+        arrays = {
+            "observed": Moments(*map(np.array, saved["observed"])),
+            "covariance": np.reshape(saved["covariance"], (width, width)),
+            "by_size": [BandMeans(*np.reshape(means, (2, -1, width))) for means in saved["by_size"]],
+        }
+        return cls(**{**saved, **arrays})
+
+
+class Effect(NamedTuple):
+    """Where a child link's ``means`` and ``deviations`` lie among its parent's parameters."""
+
+    means: slice
+    deviations: slice
+
+    @property
+    def whole(self) -> slice:
+        return slice(self.means.start, self.deviations.stop)
 
 
 def extend_parent(
-    parent: DataFrame, parent_key: str, child: DataFrame, child_key: str, count: str, summaries: Mapping[str, str]
+    parent: DataFrame,
+    parent_key: str,
+    child: DataFrame,
+    child_key: str,
+    count: str,
+    summaries: Mapping[str, str],
+    parent_keys: DataFrame | None = None,
 ) -> DataFrame:
-    """Add to every parent row the ``count`` of its children and the named SQL aggregates over them."""
+    """Add to every parent row the ``count`` of its children and the named SQL aggregates over them.
+
+    ``parent_keys`` may offer the column ``parent_key`` more cheaply than ``parent`` does.
+    """
     up, down = parent.schema[parent_key], child.schema[child_key]
     per_key = child.groupBy(F.expr(f"{as_join_key(down, up)} AS _family")).agg(
         F.expr(f"count(*) AS {count}"), *(F.expr(f"{sql} AS {quoted(name)}") for name, sql in summaries.items())
     )
-    keyed = parent.withColumn("_family", F.expr(as_join_key(up, down)))
-    return lookup(keyed, per_key, "_family").drop("_family").fillna(0, [count])
+    family = f"{as_join_key(up, down)} AS _family"
+    keys = (parent if parent_keys is None else parent_keys).selectExpr(family)
+    return lookup(parent.selectExpr("*", family), per_key, "_family", keys=keys).drop("_family").fillna(0, [count])
 
 
 def mean_and_deviation(child: DataFrame, columns: Sequence[str]) -> dict[str, str]:
@@ -69,39 +116,55 @@ def mean_and_deviation(child: DataFrame, columns: Sequence[str]) -> dict[str, st
     return summaries
 
 
-def effect_blocks(table: str, links: Sequence[Link], copulas: Mapping[str, Copula], width: int) -> dict[Link, slice]:
-    """Where each child link's effect lies among the ``width`` parameters of ``table``."""
-    widths = {link: len(copulas[link.child_table].parameters) for link in links if link.parent_table == table}
-    ends = width - sum(widths.values()) + np.cumsum(list(widths.values()), dtype=int)
-    return {link: slice(int(end) - size, int(end)) for (link, size), end in zip(widths.items(), ends)}
+def effects_of(table: str, links: Sequence[Link], copulas: Mapping[str, Copula], first: int) -> dict[Link, Effect]:
+    """The effects of the child links of ``table``, laid out from the parameter numbered ``first``."""
+    effects = {}
+    for link in (link for link in links if link.parent_table == table):
+        child = copulas[link.child_table]
+        middle = first + len(child.parameters)
+        effects[link] = Effect(slice(first, middle), slice(middle, middle + len(child.scattered)))
+        first = effects[link].deviations.stop
+    return effects
 
 
 def fit_copulas(
-    tables: Tables, variables: Mapping[str, Sequence[Variable]], families: Mapping[Link, Families]
+    tables: Tables,
+    variables: Mapping[str, Sequence[Variable]],
+    dictionary: DataFrame,
+    families: Mapping[Link, Families],
 ) -> dict[str, Copula]:
     """Fit every table's copula, extended along the links of ``families``; without any, tables stand alone."""
-    leaves_first = levels(tables, list(families))[::-1]
-    extended: Tables = {}
+    spark, leaves_first, extended = session_of(tables), levels(tables, list(families))[::-1], {}
+    keys = {table: [] for table in tables}
+    for n, link in enumerate(families):
+        keys[link.child_table].append(f"{quoted(link.child_key)} AS key_{n}")
+        keys[link.parent_table].append(f"{quoted(link.parent_key)} AS key_{n}")
+    scored = for_each(spark, tables, lambda t: copula.with_scores(tables[t], variables[t], dictionary, *keys[t]))
 
     def extend(table: str) -> DataFrame:
-        return _extended(table, tables[table], variables[table], families, extended)
+        return _extended(table, scored[table], tables[table].selectExpr(*keys[table]), variables, families, extended)
 
     for level in leaves_first:
-        extended |= for_each(session_of(tables), level, extend)
-    observed = copula.score_moments({table: df.selectExpr(*_parameters(df)) for table, df in extended.items()})
+        extended |= for_each(spark, level, extend)
+    observed = copula.score_moments({table: df.drop(*_keys(df)) for table, df in extended.items()})
 
     copulas: dict[str, Copula] = {}
     for table in itertools.chain.from_iterable(leaves_first):
         below = {link: sizes for link, sizes in families.items() if link.parent_table == table}
-        copulas[table] = _copula(table, variables[table], below, observed[table], copulas)
+        copulas[table] = _copula(table, variables[table], below, *observed[table], copulas)
     return copulas
 
 
+def _scattered(variables: Sequence[Variable]) -> list[int]:
+    return [n for n, variable in enumerate(variables) if isinstance(variable.marginal, NumericMarginal)]
+
+
 def _copula(
     table: str,
     variables: Sequence[Variable],
     below: Mapping[Link, Families],
     observed: Moments,
+    by_size: Sequence[BandMeans],
     copulas: Mapping[str, Copula],
 ) -> Copula:
     """From the moments of a table's scores to the covariance of the normal variables behind them."""
@@ -109,48 +172,83 @@ def _copula(
     cells = [variable.marginal.counts for variable in variables] + [families.parents for families in below.values()]
     gains = [1 / max(WEAKEST_SIGNAL, scores.signal(counts)) for counts in cells]
     for link in below:
-        names += [f"mean({link.child}: {name})" for name in copulas[link.child_table].parameters]
-        gains += copulas[link.child_table].gains
+        child = copulas[link.child_table]
+        names += [f"mean({link.child}: {name})" for name in child.parameters]
+        names += [f"sd({link.child}: {child.parameters[n]})" for n in child.scattered]
+        gains += child.gains + [1.0] * len(child.scattered)
 
     own = slice(0, len(cells))
     covariance = observed.covariance * np.outer(gains, gains)
     covariance[own, own] = copula.nearest_correlation(covariance[own, own])
-    for link, block in effect_blocks(table, list(below), copulas, len(names)).items():
-        _isolate_effect(covariance, own, block, below[link], copulas[link.child_table])
-    return Copula(names, gains, observed, covariance)
+    for link, effect in effects_of(table, list(below), copulas, own.stop).items():
+        _isolate_effect(covariance, own, effect.means, below[link], copulas[link.child_table])
+        _isolate_spread(covariance, own, effect.deviations, below[link], observed.mean[effect.deviations])
+    bands = [len(families.band_parents) for families in below.values()]
+    by_size = [BandMeans(rows[:count], mean[:count]) for (rows, mean), count in zip(by_size, bands)]
+    return Copula(names, gains, _scattered(variables), observed, covariance, by_size)
+
+
+def _keys(extended: DataFrame) -> list[str]:
+    return [column for column in extended.columns if column.startswith("key_")]
 
 
-def _parameters(extended: DataFrame) -> list[str]:
-    return [column for column in extended.columns if not column.startswith("key_")]
+def _deviation(score: str) -> str:
+    """SQL for a nearly unbiased estimate of the standard deviation, from exact sums; null for fewer than two."""
+    count = f"count({score})"
+    variation = f"greatest(0D, sum(bigint({score}) * {score}) - pow(sum({score}), 2) / {count})"
+    return f"IF({count} > 1, int(rint(sqrt({variation} / ({count} - {DEVIATION_OFFSET}D)))), NULL)"
 
 
 def _extended(
-    table: str, df: DataFrame, variables: Sequence[Variable], families: Mapping[Link, Families], children: Tables
+    table: str,
+    rows: DataFrame,
+    keys: DataFrame,
+    variables: Mapping[str, Sequence[Variable]],
+    families: Mapping[Link, Families],
+    children: Tables,
 ) -> DataFrame:
-    """The table's parameters as integer scores in the order of :class:`Copula`, and ``key_<n>`` for link n."""
-    up = {n: link.child_key for n, link in enumerate(families) if link.child_table == table}
-    down = {n: link for n, link in enumerate(families) if link.parent_table == table}
-    keys = up | {n: link.parent_key for n, link in down.items()}
-    rows = copula.with_scores(df, variables, *(f"{quoted(column)} AS key_{n}" for n, column in keys.items()))
-    sizes, means = [], []
+    """The table's parameters as integer scores in the order of :class:`Copula`, its bands, and a key per link."""
+    up = [n for n, link in enumerate(families) if link.child_table == table]
+    down, effects = {n: link for n, link in enumerate(families) if link.parent_table == table}, []
     for n, link in down.items():
         child = children[link.child_table]
-        summaries = {f"mean_{n}_{m}": f"CAST(rint(avg({name})) AS INT)" for m, name in enumerate(_parameters(child))}
-        rows = extend_parent(rows, f"key_{n}", child, f"key_{n}", f"size_{n}", summaries)
-        sizes.append(f"{families[link].score(f'size_{n}')} AS size_{n}")
-        means += summaries
-    rows = rows.selectExpr(*(f"score_{n}" for n in range(len(variables))), *sizes, *means, *(f"key_{n}" for n in up))
+        parameters = [column for column in child.columns if not column.startswith(("key_", BAND_PREFIX))]
+        summaries = {f"mean_{n}_{m}": f"int(rint(sum({x}) / nullif(count({x}), 0)))" for m, x in enumerate(parameters)}
+        summaries |= {f"sd_{n}_{m}": _deviation(parameters[m]) for m in _scattered(variables[link.child_table])}
+        rows = extend_parent(rows, f"key_{n}", child, f"key_{n}", f"size_{n}", summaries, keys)
+        rows = families[link].with_score(rows, f"size_{n}", f"{BAND_PREFIX}{n}")
+        effects += summaries
+    own = [*(f"score_{n}" for n in range(len(variables[table]))), *(f"size_{n}" for n in down)]
+    rows = rows.selectExpr(*own, *effects, *(f"{BAND_PREFIX}{n}" for n in down), *(f"key_{n}" for n in up))
     return materialize(rows) if up else rows
 
 
+def _slopes(covariance: np.ndarray, own: slice, block: slice) -> np.ndarray:
+    """The regression of ``block`` on the parent's ``own`` parameters."""
+    return covariance[block, own] @ np.linalg.pinv(covariance[own, own], rcond=COLLINEAR, hermitian=True)
+
+
+def _isolate_spread(covariance: np.ndarray, own: slice, block: slice, families: Families, means: np.ndarray) -> None:
+    """Reduce ``block`` in place from the covariance of measured deviations to that of the true ones.
+
+    The deviation of n children is off by about 1 / sqrt(2n - 2) of itself. What is left of a deviation's variance
+    without that, and without what the parent's own columns explain, is its alone.
+    """
+    slopes = _slopes(covariance, own, block)
+    measured, explained = covariance.diagonal()[block].copy(), slopes @ covariance[own]
+    error = families.mean_inverse_size(less=1) / 2
+    unexplained = measured - (measured + means**2) * error / (1 + error) - explained[:, block].diagonal()
+    covariance[block], covariance[:, block] = explained, explained.T
+    covariance[block, block] += np.diag(np.maximum(unexplained, 0))
+
+
 def _isolate_effect(covariance: np.ndarray, own: slice, block: slice, families: Families, child: Copula) -> None:
     """Reduce ``block`` in place from the covariance of family means to that of the effects behind them.
 
     A mean of n children holds 1/n of the variation within families too. Left in, it would make generated
     siblings too alike; one-way analysis of variance takes it out.
     """
-    slopes = covariance[block, own] @ np.linalg.pinv(covariance[own, own], rcond=COLLINEAR, hermitian=True)
-    explained_by_parent = slopes @ covariance[own, block]
+    explained_by_parent = _slopes(covariance, own, block) @ covariance[own, block]
     among_means = covariance[block, block] - explained_by_parent
     among_children = child.observed.covariance * np.outer(child.gains, child.gains) - explained_by_parent
 

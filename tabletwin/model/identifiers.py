@@ -4,13 +4,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import BooleanType, DataType, FractionalType
 
+from tabletwin.functions.draws import Draws
 from tabletwin.functions.masks import format_of
-from tabletwin.functions.sql import quoted, text_literal
+from tabletwin.functions.sql import double_array, quoted, text_literal
 from tabletwin.functions.values import family_of, from_number
+from tabletwin.model.families import Numbered
+from tabletwin.model.numeric import NumericMarginal
+from tabletwin.operators.ordering import with_interval_indexes
 from tabletwin.schema import Link, RelationalSchema
 
 ALPHABETS = {"A": (ord("A"), 26), "a": (ord("a"), 26), "9": (ord("0"), 10)}
@@ -25,6 +30,8 @@ class KeyPlan:
     ``links`` fill its foreign keys, one per column; the first decides the number of rows. ``unique`` columns
     may hold no value twice and ``required`` ones no null. ``fresh`` columns are numbered through the table and
     ``line_number`` within the first parent. ``partner`` is the link whose parents differ within each family.
+    ``measures`` are members of the primary key that are fractions or flags and no end of a link. They follow their
+    real distribution, and another member makes the key unique wherever there is one.
     """
 
     links: tuple[Link, ...]
@@ -33,11 +40,14 @@ class KeyPlan:
     fresh: tuple[str, ...]
     line_number: str | None
     partner: Link | None
+    measures: frozenset[str]
 
     @classmethod
     def of(cls, schema: RelationalSchema, table: str) -> KeyPlan:
         primary_key = schema.primary_keys[table]
         unique = {link.parent_key for link in schema.links_to(table)}
+        types, link_ends = schema.tables[table], {*unique, *(link.child_key for link in schema.links_from(table))}
+        measures = {c for c in primary_key if isinstance(types[c].dataType, (FractionalType, BooleanType))} - link_ends
         if len(primary_key) == 1:
             unique.update(primary_key)
         filling: dict[str, Link] = {}
@@ -51,20 +61,21 @@ class KeyPlan:
         line_number = partner = None
         if primary_key and unique.isdisjoint(primary_key):
             own_members = [column for column in primary_key if column not in filling]
+            own_members.sort(key=lambda column: (column not in measures, types[column].dataType != BooleanType()))
             if not own_members:
                 links.sort(key=lambda link: link.child_key not in primary_key)
                 partner = links[1]
-            elif links and links[0].child_key in primary_key:
+            elif links and links[0].child_key in primary_key and own_members[-1] not in measures:
                 line_number = own_members[-1]
             else:
                 fresh.append(own_members[-1])
         required = frozenset({*unique, *primary_key})
-        return cls(tuple(links), frozenset(unique), required, tuple(fresh), line_number, partner)
+        return cls(tuple(links), frozenset(unique), required, tuple(fresh), line_number, partner, frozenset(measures))
 
     @property
     def columns(self) -> set[str]:
         """The columns this plan fills; all others are modelled."""
-        return {*self.fresh, self.line_number, *(link.child_key for link in self.links)} - {None}
+        return {*self.fresh, self.line_number, *(link.child_key for link in self.links)} - {None, *self.measures}
 
 
 def usual_format(df: DataFrame, column: str) -> str:
@@ -93,3 +104,15 @@ def fresh_key(number: str, data_type: DataType, text_format: str | None) -> str:
         capacity *= size
     overflow = f"IF({number} < {capacity}, '', CAST({number} DIV {capacity} AS STRING))"
     return f"concat({', '.join([text_literal(fixed), *reversed(places), overflow])})"
+
+
+def with_distinct_measure(rows: Numbered, marginal: NumericMarginal, draws: Draws, output: str) -> DataFrame:
+    """Add a different number for every row, spread like the real ones and within their range if they have one."""
+    knots = sorted({*marginal.lows, *marginal.highs[-1:]}) or [0.0]
+    knots += [knots[0] + max(1, abs(knots[0]))] * (len(knots) == 1)
+    weights = np.array([*marginal.counts, 1][: len(knots) - 1], float)
+    firsts = np.concatenate([[0], np.cumsum(weights)]) / weights.sum() * rows.count
+    slopes = np.diff(knots) / np.maximum(np.diff(firsts), 1e-9)
+    first, knot, slope = (f"{double_array(values)}[_cell]" for values in (firsts, knots, slopes))
+    located = with_interval_indexes(rows.shuffled(draws, output).rows, {"_cell": (firsts[:-1], f"{output} + 0.5D")})
+    return located.withColumn(output, F.expr(f"{knot} + ({output} + 0.5D - {first}) * {slope}")).drop("_cell")

@@ -50,24 +50,16 @@ class RunningCounts:
     def category_counts(self) -> DataFrame:
         """The ``rows`` of every non-null ``value`` per ``column_name``."""
         names = label_columns([(column,) for column in self.columns["categories"]], "column_name")
-        return _summed(self._saved("categories")).selectExpr(*names, "value", "rows")
+        return _summed(saved(self.store, "categories")).selectExpr(*names, "value", "rows")
 
     def size_histogram(self) -> DataFrame:
         """Per ``column_name``, the number of ``keys`` that have each number of ``children``."""
         names = label_columns([(column,) for column in self.columns["keys"]], "column_name")
-        return self._saved("sizes").selectExpr(*names, "children", "keys")
+        return saved(self.store, "sizes").selectExpr(*names, "children", "keys")
 
     def size_summary(self) -> DataFrame:
-        """Per ``child_key``, the count, sum, mean, median and maximum of the family sizes, as last saved."""
-        return self.store.read("summary") if "summary" in self.store.parts else self._summary(self._saved("sizes"))
-
-    def _saved(self, table: str) -> DataFrame:
-        if table in self.store.parts:
-            return self.store.read(table)
-        return small_frame(self.store.spark, [], SAVED_TABLES[table])
-
-    def _summary(self, sizes: DataFrame) -> DataFrame:
-        return with_labels(size_summary(sizes), [(key,) for key in self.columns["keys"]], "child_key string").fillna(0)
+        """Per ``child_key``, the count, sum, mean, median and maximum of the family sizes."""
+        return summary_of(saved(self.store, "sizes"), self.columns["keys"])
 
     def _write_counts(self, table: str, rows: DataFrame) -> Part:
         values = melt({"rows": rows}, [("rows", column) for column in self.columns[table]], value=as_text)
@@ -79,25 +71,35 @@ class RunningCounts:
         return {"categories": self.store.with_part("categories", self._write_counts("categories", rows), _summed)}
 
     def _merge_families(self, rows: DataFrame) -> dict[str, list[Part]]:
-        """Each key in the delivery leaves the histogram at its old size and enters at its new one."""
         if not self.columns["keys"]:
             return {}
         part = self._write_counts("keys", rows)
         added = self.store.read_parts([part])
-        earlier = self._saved("keys").join(added, ["subject", "value"], "left_semi")
-        histogram = (
+        earlier = saved(self.store, "keys").join(added, ["subject", "value"], "left_semi")
+        moves = (
             earlier.withColumn("before", F.col("rows"))
             .unionByName(added.withColumn("before", F.lit(0)))
             .groupBy("subject", "value")
             .agg(F.expr("sum(before) AS before"), F.expr("sum(rows) AS after"))
-            .selectExpr("subject", "explode(map(before, -1L, after, 1L)) AS (children, keys)")
-            .unionByName(self._saved("sizes"))
-            .groupBy("subject", "children")
-            .agg(F.expr("sum(keys) AS keys"))
         )
-        sizes = self.store.write("sizes", histogram.where("children > 0 AND keys > 0"))
-        summary = self.store.write("summary", self._summary(self.store.read_parts([sizes])))
-        return {"keys": self.store.with_part("keys", part, _summed), "sizes": [sizes], "summary": [summary]}
+        return {"keys": self.store.with_part("keys", part, _summed), "sizes": [write_moved_sizes(self.store, moves)]}
+
+
+def saved(store: TableStore, table: str) -> DataFrame:
+    """One of ``SAVED_TABLES``, empty before the first delivery."""
+    return store.read(table) if table in store.parts else small_frame(store.spark, [], SAVED_TABLES[table])
+
+
+def write_moved_sizes(store: TableStore, moves: DataFrame) -> Part:
+    """The saved histogram after each key of ``moves`` has left it at the size ``before`` and entered at ``after``."""
+    changes = moves.selectExpr("subject", "explode(map(before, -1L, after, 1L)) AS (children, keys)")
+    by_size = changes.unionByName(saved(store, "sizes")).groupBy("subject", "children")
+    histogram = by_size.agg(F.expr("sum(keys) AS keys"))
+    return store.write("sizes", histogram.where("children > 0 AND keys > 0"))
+
+
+def summary_of(sizes: DataFrame, foreign_keys: Sequence[str]) -> DataFrame:
+    return with_labels(size_summary(sizes), [(key,) for key in foreign_keys], "child_key string").fillna(0)
 
 
 def _summed(counts: DataFrame) -> DataFrame:

@@ -1,83 +1,222 @@
-"""Drawing each generated row's correlated values, as matrix arithmetic on Arrow batches."""
+"""Drawing each generated row's correlated values, as matrix arithmetic on Arrow batches.
+
+A row's normal variables are drawn around its parents' effects. Once the rows are ranked by family size, they are
+moved to where the real parents of such families lie. The variables then become values through their own generated
+distribution rather than the normal one, so the columns keep their shape even if one parent moves a third of the rows.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from tabletwin.model import scores
 from tabletwin.model.categorical import CategoryMarginal
-from tabletwin.model.copula import factor
+from tabletwin.model.copula import BandMeans, factor, nearest_covariance
 from tabletwin.model.dataset import DatasetModel
-from tabletwin.model.hierarchy import effect_blocks
+from tabletwin.model.families import Families
+from tabletwin.model.hierarchy import Copula, Effect, effects_of
 from tabletwin.model.numeric import NumericMarginal
 from tabletwin.schema import Link
 
 # The constants of the SplitMix64 generator (Steele, Lea and Flood, 2014).
 _GOLDEN_GAMMA, _FIRST_MIX, _SECOND_MIX = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
+# How far a row follows the real parents of its band. It is below 1, so that a lone parent isn't copied.
+BAND_FIDELITY = 0.98
+# The least scatter of a family relative to the usual one, and the least variance of its own that a row keeps.
+MIN_SCATTER = 0.1
+MIN_OWN_VARIANCE = 0.01
+CALIBRATION_BINS = 4096
+EXACT_UNITS = 1 << 20
+# The logistic function of this multiple of a standard normal variable is spread about evenly.
+LOGISTIC_SLOPE = 1.702
+
+
+class Inherited(NamedTuple):
+    """How a table takes in one parent link's effect.
+
+    ``stand_in`` mixes normals into an effect for rows without a parent. What varies within a family is multiplied
+    by ``usual`` plus ``gain`` times the effect's deviations.
+    """
+
+    stand_in: np.ndarray
+    usual: np.ndarray
+    gain: np.ndarray
 
-class LatentSampler(NamedTuple):
-    """A table's normal variables as its parents' effects plus correlated noise.
 
-    The drawn array holds a value per marginal, or NaN for null; then per child link a share between 0 and 1 that
-    ranks the family by size; then the effects for the table's own children.
+class _Passed(NamedTuple):
+    """An effect's ``mean`` and ``covariance`` over the parents, and the covariance of its means over the children."""
+
+    mean: np.ndarray
+    covariance: np.ndarray
+    among_children: np.ndarray
+
+
+class SizeBands(NamedTuple):
+    """What the real parents of one link are like, by band of family size.
+
+    Attributes:
+        size: The place of the variable that ranks the families.
+        slopes: Every variable's regression on that one.
+        ends: The share of the parents up to the end of each band but the last.
+        shifts: Per variable and band, how far its real mean lies off that regression.
+        kept: Per variable and band, the share of a row's own residual that stays beside the shift.
+        filled: Per variable and band, the share of the real parents that have a value.
+    """
+
+    size: int
+    slopes: np.ndarray
+    ends: np.ndarray
+    shifts: np.ndarray
+    kept: np.ndarray
+    filled: np.ndarray
+
+    def band_of(self, ranks: pa.Array, count: int) -> np.ndarray:
+        return np.searchsorted(self.ends, (ranks.to_numpy() + 1) / count)
+
+    def settled(self, values: np.ndarray, ranks: pa.Array, count: int) -> np.ndarray:
+        band, explained = self.band_of(ranks, count), np.outer(self.slopes, values[self.size])
+        return explained + self.shifts[:, band] + self.kept[:, band] * (values - explained)
+
+
+class LatentSampler(NamedTuple):
+    """A table's normal variables, in the order of its copula's parameters.
 
     Attributes:
         marginals: The distributions of the table's variables.
         noise: Mixes independent normals into what the parents' effects leave unexplained.
-        stand_ins: Per parent link, mixes normals into an effect for rows that inherit none.
-        offsets: The mean of each entry.
-        deviations: The standard deviations of the entries that become shares.
-        sizes: Per child link, the place of its share in the array.
+        scattered: The variables whose scatter depends on the parents.
+        deviations: The standard deviation of each variable.
+        inherited: Per parent link, how its effect is taken in.
+        bands: Per child link, the real parents by family size.
         effects: Per child link, the places of its effect.
     """
 
     marginals: list[NumericMarginal | CategoryMarginal]
     noise: np.ndarray
-    stand_ins: dict[Link, np.ndarray]
-    offsets: np.ndarray
+    scattered: list[int]
     deviations: np.ndarray
-    sizes: dict[Link, int]
-    effects: dict[Link, slice]
-
-    def draw(self, seed: Column, inherited: Sequence[str]) -> Column:
-        """The array for a row's 64-bit ``seed`` and its ``inherited`` effects, one column per parent link."""
-        marginals, noise, offsets, deviations = self.marginals, self.noise, self.offsets, self.deviations
-        stand_ins = list(self.stand_ins.values())
-
-        def latents(*columns: pa.Array) -> pa.Array:
-            seeds = columns[0].to_numpy().view(np.uint64)
-            values = offsets[:, None] + _correlated(noise, seeds, stream=1)
-            for stream, (stand_in, effect) in enumerate(zip(stand_ins, columns[1:]), start=2):
-                absent = effect.is_null().to_numpy(zero_copy_only=False)
-                values[:, ~absent] += effect.flatten().to_numpy().reshape(-1, len(offsets)).T
-                values[:, absent] += _correlated(stand_in, seeds[absent], stream)
-            values[: len(deviations)] = scores.normal_cdf(values[: len(deviations)] / deviations[:, None])
-            for n, marginal in enumerate(marginals):
-                is_null = _uniform(seeds, n) < marginal.null_rate
-                values[n] = np.nan if is_null.all() else np.where(is_null, np.nan, marginal.quantiles(values[n]))
-            return pa.ListArray.from_arrays(np.arange(0, values.size + 1, len(offsets)), values.T.ravel())
-
-        if not len(offsets):
+    inherited: dict[Link, Inherited]
+    bands: dict[Link, SizeBands]
+    effects: dict[Link, Effect]
+
+    def draw(self, seed: Column, effects: Sequence[str]) -> Column:
+        """The variables for a row's 64-bit ``seed`` and its inherited ``effects``, one column per parent link."""
+
+        def drawn(*columns: pa.Array) -> pa.Array:
+            seeds, width = columns[0].to_numpy().view(np.uint64), len(self.noise)
+            values = _correlated(self.noise, seeds, stream=1)
+            for stream, (link, column) in reversed(list(enumerate(zip(self.inherited.values(), columns[1:]), start=2))):
+                absent = column.is_null().to_numpy(zero_copy_only=False)
+                effect = np.empty((len(link.stand_in), len(seeds)))
+                effect[:, ~absent] = _matrix(column, len(effect))
+                effect[:, absent] = _correlated(link.stand_in, seeds[absent], stream)
+                values[self.scattered] *= np.maximum(link.usual + link.gain * effect[width:].T, MIN_SCATTER).T
+                values += effect[:width]
+            return _lists(values)
+
+        if not len(self.noise):
             return F.expr("CAST(array() AS ARRAY<DOUBLE>)")
-        return F.arrow_udf(latents, ArrayType(DoubleType()))(seed, *inherited)
+        return F.arrow_udf(drawn, ArrayType(DoubleType()))(seed, *effects)
+
+    def draw_ranked(self, seed: Column, rank: str, count: int) -> Column:
+        """The settled variables of ``count`` rows without parents, given their ``rank`` on their only child link."""
+        (bands,) = self.bands.values()
+
+        def drawn(seeds: pa.Array, ranks: pa.Array) -> pa.Array:
+            values = _correlated(self.noise, seeds.to_numpy().view(np.uint64), stream=1)
+            sizes = scores.normal_quantile((ranks.to_numpy() + 0.5) / count)
+            return _lists(bands.settled(values + np.outer(bands.slopes, sizes - values[bands.size]), ranks, count))
+
+        return F.arrow_udf(drawn, ArrayType(DoubleType()))(seed, rank)
+
+    def size_share(self, link: Link, latent: str) -> str:
+        """SQL for a number between 0 and 1 that orders the rows by the size of their family on ``link``."""
+        size = self.bands[link].size
+        return f"1 / (1 + exp({latent}[{size}] * {-LOGISTIC_SLOPE / self.deviations[size]}D))"
+
+    def settle(self, latent: str, ranks: Sequence[str], count: int) -> Column:
+        """The variables of ``count`` rows once these have their ``ranks`` by family size, one column per child link."""
+
+        def settled(*columns: pa.Array) -> pa.Array:
+            values = _matrix(columns[0], len(self.noise))
+            for bands, rank in zip(self.bands.values(), columns[1:]):
+                values = bands.settled(values, rank, count)
+            return _lists(values)
+
+        return F.arrow_udf(settled, ArrayType(DoubleType()))(latent, *ranks)
+
+    def calibration(self, latents: DataFrame) -> np.ndarray:
+        """Each variable's distribution function over the single column of ``latents``, at fixed points."""
+        cells = len(self.marginals) * CALIBRATION_BINS
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = np.zeros(cells, np.int64)
+            for batch in batches:
+                bins = self._grid_places(batch.column(0)).astype(np.int64).clip(max=CALIBRATION_BINS - 1)
+                rows += np.bincount((bins.T + np.arange(0, cells, CALIBRATION_BINS)).ravel(), minlength=cells)
+            yield pa.record_batch({"cell": np.flatnonzero(rows), "rows": rows[rows > 0]})
+
+        counted = latents.mapInArrow(count, "cell bigint, rows bigint").groupBy("cell").agg(F.sum("rows")).toArrow()
+        rows = np.bincount(*(column.to_numpy() for column in counted.columns), cells).reshape(-1, CALIBRATION_BINS)
+        return np.pad(rows.cumsum(axis=1), [(0, 0), (1, 0)]) / max(1, rows[0].sum())
+
+    def quantiles(
+        self, seed: Column, latent: str, ranks: Sequence[str], count: int, shares: np.ndarray | None
+    ) -> Column:
+        """One quantile per marginal, or NaN for null, by the :meth:`calibration` in ``shares`` or the normal one."""
+
+        def valued(*columns: pa.Array) -> pa.Array:
+            seeds, filled = columns[0].to_numpy().view(np.uint64), [1 - each.null_rate for each in self.marginals]
+            if shares is None:
+                values = scores.normal_cdf(self._standardized(columns[1]))
+            else:
+                grid = np.arange(CALIBRATION_BINS + 1)
+                values = np.array([np.interp(x, grid, ys) for x, ys in zip(self._grid_places(columns[1]), shares)])
+            for bands, rank in zip(self.bands.values(), columns[2:3]):
+                filled = bands.filled[: len(values), bands.band_of(rank, count)]
+            for n, marginal in enumerate(self.marginals):
+                is_null = _uniform(seeds, n) > filled[n]
+                values[n] = np.where(is_null, np.nan, marginal.quantiles(values[n])) if marginal.counts else np.nan
+            return _lists(values)
+
+        return F.arrow_udf(valued, ArrayType(DoubleType()))(seed, latent, *ranks)
+
+    def _standardized(self, latents: pa.Array) -> np.ndarray:
+        own = slice(len(self.marginals))
+        return _matrix(latents, len(self.noise))[own] / self.deviations[own, None]
+
+    def _grid_places(self, latents: pa.Array) -> np.ndarray:
+        return (0.5 + np.arctan(self._standardized(latents) / 2) / np.pi) * CALIBRATION_BINS
+
+
+def _matrix(lists: pa.Array, width: int) -> np.ndarray:
+    """The lists that aren't null, as columns."""
+    return lists.flatten().to_numpy().reshape(-1, width).T
+
+
+def _lists(matrix: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, len(matrix)), matrix.T.ravel())
 
 
 def _correlated(mixing: np.ndarray, seeds: np.ndarray, stream: int) -> np.ndarray:
-    """One column of correlated normals per seed. Sums run in a fixed order, so batching can't change a row."""
-    values = np.zeros((len(mixing), len(seeds)))
-    for n in np.flatnonzero(mixing.any(axis=0)):
-        counter = 2 * (stream * len(mixing) + n)
-        radius, angle = _uniform(seeds, counter + 1), _uniform(seeds, counter + 2)
-        values += mixing[:, n, None] * (np.sqrt(-2 * np.log(radius)) * np.cos(np.pi * angle))
-    return values
+    """One column of correlated normals per seed.
+
+    Both factors are rounded to whole numbers of a small unit. That makes their product exact, so neither batching
+    nor the order in which a machine adds can change a row.
+    """
+    used = np.flatnonzero(np.rint(mixing * EXACT_UNITS).any(axis=0))
+    normals = np.empty((len(used), len(seeds)))
+    for row, n in zip(normals, used):
+        row[:] = scores.normal_quantile(_uniform(seeds, stream << 32 | int(n)))
+    return np.rint(mixing[:, used] * EXACT_UNITS) @ np.rint(normals * EXACT_UNITS) / EXACT_UNITS**2
 
 
 def _uniform(seeds: np.ndarray, counter: int) -> np.ndarray:
@@ -87,26 +226,70 @@ def _uniform(seeds: np.ndarray, counter: int) -> np.ndarray:
     return (((bits ^ (bits >> 31)) >> 12) + 0.5) / 2**52
 
 
+def _size_means(families: Families) -> np.ndarray:
+    """Per band, the mean of the standard normal variable that ranks the families."""
+    return scores.partial_means(families.band_parents) * families.parent_keys / families.band_parents
+
+
+def _size_bands(copula: Copula, covariance: np.ndarray, size: int, families: Families, real: BandMeans) -> SizeBands:
+    """The mean of a band's n parents holds 1/n of their variance, so a row gives up that share of its own."""
+    slopes, parents = covariance[:, size] / covariance[size, size], families.band_parents
+    if not len(parents):
+        nothing = np.zeros((len(slopes), 1))
+        return SizeBands(size, slopes, np.empty(0), nothing, nothing + 1, nothing + 1)
+    weights = real.rows / np.maximum(real.rows.sum(axis=0), 1)
+    off_line = real.mean * copula.gains - np.outer(_size_means(families), slopes)
+    shifts = BAND_FIDELITY * (off_line - (weights * off_line).sum(axis=0)) * (real.rows > 0)
+    kept = np.sqrt(1 - BAND_FIDELITY**2 * (real.rows > 0) / np.maximum(real.rows, 1))
+    filled = real.rows / np.maximum(real.rows[:, [size]], 1)
+    return SizeBands(size, slopes, np.cumsum(parents)[:-1] / parents.sum(), shifts.T, kept.T, filled.T)
+
+
+def _passed(copula: Copula, covariance: np.ndarray, effect: Effect, bands: SizeBands, families: Families) -> _Passed:
+    """Children see their parents' bands in proportion to the rows that these hold."""
+    slopes, among_children = bands.slopes[effect.means], covariance[effect.means, effect.means]
+    if families.linked_rows:
+        shares, kept = np.bincount(families.bands, families.children) / families.linked_rows, bands.kept[effect.means]
+        centres = bands.shifts[effect.means] + np.outer(slopes, _size_means(families))
+        centres -= (centres @ shares)[:, None]
+        residual = among_children - np.outer(slopes, slopes) * covariance[bands.size, bands.size]
+        among_children = centres * shares @ centres.T + kept * shares @ kept.T * residual
+    return _Passed(copula.observed.mean[effect.whole], covariance[effect.whole, effect.whole], among_children)
+
+
+def _inherited(effect: _Passed, width: int, families: Families, unscaled: np.ndarray | None) -> Inherited:
+    """Scale what varies within a family from its ``unscaled`` deviations to the real ones, or else around its own.
+
+    Only children who have siblings show a deviation, so the scaling counts as far as there are such children.
+    """
+    mean, variance = effect.mean[width:], effect.covariance.diagonal()[width:]
+    unit = np.sqrt(mean**2 + variance) if unscaled is None else unscaled
+    gain = families.share_with_siblings / np.where(unit > 0, unit, np.inf)
+    return Inherited(factor(effect.covariance), 1 + gain * (mean - unit), gain)
+
+
 def latent_samplers(model: DatasetModel) -> dict[str, LatentSampler]:
     """Parents first, give each table the noise that its parents' effects leave of its fitted covariance."""
-    links = list(model.families) if model.method == "hierarchical" else []
+    families = model.families if model.method == "hierarchical" else {}
     copulas = {table: fitted.copula for table, fitted in model.tables.items()}
     samplers: dict[str, LatentSampler] = {}
-    passed_down: dict[Link, np.ndarray] = {}
+    passed: dict[Link, _Passed] = {}
     for table in (table for level in model.schema.levels() for table in level):
-        inherited = {link: passed_down[link] for link in links if link.child_table == table}
-        noise = factor(copulas[table].covariance - sum(inherited.values()))
-        covariance = noise @ noise.T + sum(inherited.values())
-        effects = effect_blocks(table, links, copulas, len(covariance))
-        marginals = [variable.marginal for variable in model.tables[table].variables]
-        sizes = {link: len(marginals) + n for n, link in enumerate(effects)}
-        deviations = np.sqrt(covariance.diagonal()[: len(marginals) + len(sizes)])
-        offsets = np.zeros(len(covariance))
-        for link, block in effects.items():
-            passed_down[link] = covariance[block, block]
-            # Effects that rise with the family's size would otherwise shift the children's mean away from 0.
-            slope = covariance[block, sizes[link]] / deviations[sizes[link]]
-            offsets[block] = -slope * model.families[link].size_bias()
-        stand_ins = {link: factor(effect) for link, effect in inherited.items()}
-        samplers[table] = LatentSampler(marginals, noise, stand_ins, offsets, deviations, sizes, effects)
+        copula, marginals = copulas[table], [variable.marginal for variable in model.tables[table].variables]
+        width, own = len(copula.parameters), len(marginals) + len(copula.by_size)
+        above = [link for link in families if link.child_table == table]
+        explained = [passed[link].among_children for link in above]
+        unexplained = nearest_covariance(copula.covariance - sum(explained))
+        unexplained[range(own), range(own)] = np.maximum(unexplained.diagonal()[:own], MIN_OWN_VARIANCE)
+        within_first = np.sqrt((unexplained + sum(explained[1:])).diagonal()) * copula.observed.deviation
+        inherited = {
+            link: _inherited(passed[link], width, families[link], None if place else within_first[copula.scattered])
+            for place, link in enumerate(above)
+        }
+        covariance, effects, bands = unexplained + sum(explained), effects_of(table, list(families), copulas, own), {}
+        for size, (link, real) in enumerate(zip(effects, copula.by_size), start=len(marginals)):
+            bands[link] = _size_bands(copula, covariance, size, families[link], real)
+            passed[link] = _passed(copula, covariance, effects[link], bands[link], families[link])
+        noise, deviations = factor(unexplained), np.sqrt(covariance.diagonal()[:own])
+        samplers[table] = LatentSampler(marginals, noise, copula.scattered, deviations, inherited, bands, effects)
     return samplers

@@ -11,11 +11,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabletwin.functions.sql import double_array, double_literal, interval_index, long_array
+from tabletwin.functions.sql import double_array, double_literal, long_array
 from tabletwin.functions.values import as_number, is_ordered, role_of
 from tabletwin.model import scores
 from tabletwin.operators.melting import ColumnName, label_columns, melt
-from tabletwin.operators.ordering import running_totals
+from tabletwin.operators.ordering import running_totals, with_interval_indexes
 from tabletwin.schema import Tables
 
 BINS_PER_OCTAVE = 128
@@ -49,10 +49,9 @@ class NumericMarginal:
     def null_rate(self) -> float:
         return (self.rows - sum(self.counts)) / max(1, self.rows)
 
-    def score(self, number: str) -> str:
-        """SQL for the integer normal score of the column ``number``; null stays null."""
-        score = f"get({long_array(scores.integer_scores(self.counts))}, {interval_index(self.lows, number)})"
-        return f"CAST(IF({number} IS NULL, NULL, {score}) AS INT)"
+    def score(self, number: str, cell: str) -> str:
+        """SQL for the integer normal score of the column ``number``, which lies in ``cell``; null stays null."""
+        return f"CAST(IF({number} IS NULL, NULL, get({long_array(scores.integer_scores(self.counts))}, {cell})) AS INT)"
 
     def quantiles(self, shares: np.ndarray) -> np.ndarray:
         """The values at the given shares, rounded like the real ones and never outside their cell."""
@@ -116,12 +115,14 @@ def _too_full(cells: pd.DataFrame) -> pd.DataFrame:
 
 def _split_bins(values: DataFrame, crowded: Sequence[pd.DataFrame]) -> list[pd.DataFrame]:
     """Count equal-width parts of each subject's ``crowded`` cells, more of them the fuller a cell is."""
-    firsts = np.cumsum([0, *map(len, crowded)])
-    searches = (f"WHEN {n} THEN {firsts[n]} + {interval_index(full['low'], 'value')}" for n, full in enumerate(crowded))
+    firsts = long_array(np.cumsum([0, *map(len, crowded)]))
+    searches = {f"cell_{n}": (full["low"], "value") for n, full in enumerate(crowded)}
     every = pd.concat(crowded)
     low, high = (f"{double_array(every[end])}[cell]" for end in ("low", "high"))
     parts = double_array(np.maximum(MIN_SPLIT, np.ceil(every["share"] * REFINED_BINS)))
-    located = values.withColumn("cell", F.expr(f"CASE subject {' '.join(searches)} END"))
+    own = " ".join(f"WHEN {n} THEN {name}" for n, name in enumerate(searches))
+    located = with_interval_indexes(values, searches)
+    located = located.withColumn("cell", F.expr(f"int({firsts}[subject]) + CASE subject {own} END"))
     part = f"cell * {2 * REFINED_BINS} + floor((value - {low}) / ({high} - {low}) * {parts}[cell])"
     binned = located.selectExpr("subject", f"IF(value BETWEEN {low} AND {high}, value, NULL) AS value", "cell")
     return [found.dropna() for found in _count_bins(binned, part, len(crowded))]

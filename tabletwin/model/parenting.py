@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabletwin.functions.draws import Draws
-from tabletwin.functions.sql import double_literal
-from tabletwin.model.families import Families, Numbered, assign_parents, giant_size
+from tabletwin.model.families import Families, Numbered, assign_parents
 from tabletwin.operators.expansion import expand
 from tabletwin.operators.ordering import running_totals_by_share, shuffle_numbers
 from tabletwin.runtime import materialize
@@ -22,12 +21,11 @@ class ParentPool:
     """The generated parents on one link, and what the link asks of their children.
 
     Attributes:
-        parents: What a child takes from its parent, and ``_share``, which orders parents by family size.
+        parents: What a child takes from its parent, and ``_rank``, which orders parents by family size.
         families: The real link's family sizes.
         draws: The link's own random draws, per parent row.
         unique: Whether a parent may have only one child.
         unlinked_rows: The real child rows without a parent, if generated rows may go without one too.
-        effect: The column that passes a parent's effect on, if children depend on their parents.
         row_bytes: A bound on the size of a parent's row, if one is known.
     """
 
@@ -36,18 +34,17 @@ class ParentPool:
     draws: Draws
     unique: bool
     unlinked_rows: int
-    effect: str | None
     row_bytes: int | None
 
     def ranked_children(self, limit: int | None) -> Numbered:
         """New rows for the parents, in the real numbers rank by rank and at most ``limit`` each."""
         families = self.families if limit is None else self.families.capped(limit)
         total = self.parents.count * families.linked_rows // max(1, families.parent_keys)
-        return _children_of(self._allotted(families, total), total)
+        return _children_of(families.allot(self.parents, total), total)
 
     def drawn_children(self, limit: int | None, histogram: DataFrame) -> Numbered:
         """New rows for the parents, in numbers drawn one by one from ``histogram`` and at most ``limit`` each."""
-        sized = self.families.draw_sizes(self.parents.rows.drop("_share"), histogram, self.draws)
+        sized = self.families.draw_sizes(self.parents.rows.drop("_rank"), histogram, self.draws)
         if limit is not None:
             sized = sized.withColumn("_size", F.least("_size", F.lit(limit)))
         sized = materialize(sized)
@@ -67,7 +64,7 @@ class ParentPool:
         real_rows = max(1, self.unlinked_rows + self.families.linked_rows)
         adopted = self.room_for(children.count - children.count * self.unlinked_rows // real_rows)
         families = Families.one_each(adopted, self.parents.count) if self.unique else self.families
-        allotted = Numbered(self._allotted(families, adopted), self.parents.count)
+        allotted = Numbered(families.allot(self.parents, adopted), self.parents.count)
         return assign_parents(children, allotted, adopted, self.draws, self.row_bytes)
 
     def pair_with(self, children: DataFrame) -> DataFrame:
@@ -75,17 +72,10 @@ class ParentPool:
         per_family = self.draws.per("_row - _line")
         numbered = children.withColumn("_partner", F.col("_line"))
         numbered = shuffle_numbers(numbered, "_partner", self.parents.count, per_family)
-        partners = self.parents.rows.withColumnRenamed("_row", "_partner").drop("_share")
+        partners = self.parents.rows.withColumnRenamed("_row", "_partner").drop("_rank")
         partners = F.broadcast(partners) if self.parents.count <= MAX_BROADCAST_PARTNERS else partners.hint("merge")
         return numbered.join(partners, "_partner", "left").drop("_partner")
 
-    def _allotted(self, families: Families, total: int) -> DataFrame:
-        allotted = families.allot(self.parents, "_share", total).drop("_share")
-        if self.effect is None:
-            return allotted
-        is_giant = f"_size > {double_literal(giant_size(total, self.parents.count))}"
-        return allotted.withColumn(self.effect, F.expr(f"IF({is_giant}, NULL, {self.effect})"))
-
 
 def _children_of(parents: DataFrame, total: int) -> Numbered:
     """Expand the parents' intervals into rows, with ``_line`` counting from 0 within each family."""

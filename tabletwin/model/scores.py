@@ -12,6 +12,8 @@ SCORE_UNIT = 1 << 10
 
 # Coefficients of the normal distribution function in Abramowitz and Stegun, 26.2.19; the error is below 2e-7.
 _CDF_POLYNOMIAL = (1.0, 0.0498673470, 0.0211410061, 0.0032776263, 0.0000380036, 0.0000488906, 0.0000053830)
+# Numerator and denominator of its inverse in 26.2.23; the error is below half a score unit.
+_QUANTILE_FRACTION = ((2.515517, 0.802853, 0.010328), (1.0, 1.432788, 0.189269, 0.001308))
 _NORMAL = NormalDist()
 
 
@@ -22,6 +24,12 @@ def normal_cdf(z: np.ndarray) -> np.ndarray:
     return np.where(z < 0, 0.5 / base, 1 - 0.5 / base)
 
 
+def normal_quantile(shares: np.ndarray) -> np.ndarray:
+    tail = np.sqrt(-2 * np.log(np.minimum(shares, 1 - shares)))
+    above, below = (np.polynomial.polynomial.polyval(tail, part) for part in _QUANTILE_FRACTION)
+    return np.sign(shares - 0.5) * (tail - above / below)
+
+
 def mid_scores(counts: Sequence[int]) -> np.ndarray:
     """The normal quantile at the middle of each of the ordered cells that hold ``counts`` rows."""
     rows = np.asarray(counts, float)
@@ -32,6 +40,13 @@ def integer_scores(counts: Sequence[int]) -> np.ndarray:
     return np.rint(mid_scores(counts) * SCORE_UNIT).astype(int)
 
 
+def score_at(share: str) -> str:
+    """SQL for the integer normal score at the column ``share``, which lies strictly between 0 and 1."""
+    tail = f"sqrt(-2 * ln(least({share}, 1 - {share})))"
+    above, below = (" + ".join(f"{c}D * pow({tail}, {n})" for n, c in enumerate(part)) for part in _QUANTILE_FRACTION)
+    return f"CAST(rint(sign({share} - 0.5D) * ({tail} - ({above}) / ({below})) * {SCORE_UNIT}) AS INT)"
+
+
 def partial_means(counts: Sequence[int]) -> np.ndarray:
     """Each ordered cell's part of the mean of a standard normal variable that is cut into these cells."""
     rows = np.asarray(counts, float)

@@ -24,10 +24,10 @@ def expand(parents: DataFrame, start: str, size: str, number: str, total: int) -
     partitions = partitions_for(parents.sparkSession, total)
     width = max(CHUNK_ROWS, total // (16 * partitions))
     last = f"({start} + {size} - 1)"
+    chunks = f"sequence({start} DIV {width}, {last} DIV {width})"
     numbers = f"sequence(greatest({start}, _chunk * {width}), least({last}, (_chunk + 1) * {width} - 1))"
     return (
-        parents.where(f"{size} > 0")
-        .selectExpr("*", f"explode(sequence({start} DIV {width}, {last} DIV {width})) AS _chunk")
+        parents.selectExpr("*", f"explode(IF({size} > 0, {chunks}, NULL)) AS _chunk")
         .repartitionById(partitions, F.expr(f"CAST(_chunk % {partitions} AS INT)"))
         .selectExpr("* EXCEPT (_chunk)", f"explode({numbers}) AS {number}")
     )
@@ -69,7 +69,7 @@ def join_intervals(
         width = min(width, MAX_INTERVALS_PER_BLOCK)
     first, last = f"{start} DIV {width}", f"({start} + {size} - 1) DIV {width}"
     if is_small:
-        blocks = intervals.where(f"{size} > 0").selectExpr("*", f"explode(sequence({first}, {last})) AS _block")
+        blocks = intervals.selectExpr("*", f"explode(IF({size} > 0, sequence({first}, {last}), NULL)) AS _block")
         blocks = F.broadcast(blocks)
     else:
         spans = intervals.selectExpr("*", f"{first} AS _from", f"IF({size} > 0, {last} - {first} + 1, 0) AS _blocks")

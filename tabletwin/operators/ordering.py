@@ -2,20 +2,30 @@
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabletwin.functions.draws import Draws
+from tabletwin.functions.sql import interval_steps
 from tabletwin.runtime import materialize, partitions_for
 
 MAX_BUCKETS = 1 << 18
 SHUFFLE_PASSES = 4
 
 
+def with_interval_indexes(df: DataFrame, searches: Mapping[str, tuple[Sequence[float], str]]) -> DataFrame:
+    """For each ``name: (starts, value)``, add the last position in ``starts`` that is at most ``value``, else 0."""
+    steps = [interval_steps(starts, value, name) for name, (starts, value) in searches.items()]
+    for level in itertools.zip_longest(*steps):
+        df = df.withColumns({name: F.expr(step) for name, step in zip(searches, level) if step})
+    return df
+
+
 def running_totals(
     df: DataFrame, order: Sequence[Column | str], weights: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:

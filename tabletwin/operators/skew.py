@@ -29,14 +29,15 @@ def hot_key_hashes(rows: DataFrame, key: str) -> list[int]:
     return rows.selectExpr(f"filter({frequent}, entry -> entry.count >= {threshold}).item").first()[0]
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", keys: DataFrame | None = None) -> DataFrame:
     """Join ``rows`` to a ``table`` that is aggregated by ``key``, a column of the same type on both sides.
 
     Rows of hot keys stay where they are and meet a broadcast of their few table rows; all others take the
     ordinary join. Adaptive execution can't do this itself when the table is an aggregate. ``rows`` is read more
-    than once, so it should be a scan or materialized. A struct key joins null-safely.
+    than once, so it should be a scan or materialized. If the same ``keys`` can be had more cheaply elsewhere, the hot
+    ones are sought there. A struct key joins null-safely.
     """
-    hot = hot_key_hashes(rows, key)
+    hot = hot_key_hashes(rows if keys is None else keys, key)
     if not hot:
         return rows.join(table, key, how)
     is_hot = F.expr(f"xxhash64({quoted(key)}) IN ({', '.join(f'{value}L' for value in hot)})")

@@ -92,7 +92,7 @@ def ordinals(spark: SparkSession, rows: int, column: str) -> DataFrame:
 
 def input_bytes(df: DataFrame) -> int:
     """The size of the files that ``df`` reads; for other inputs, the optimizer's estimate. It runs no job."""
-    inputs = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    inputs = df._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(inputs.apply(n).stats().sizeInBytes()) for n in range(inputs.size()))
 
 

@@ -77,22 +77,31 @@ def test_sketches_hold_when_values_far_outnumber_their_size(spark):
     assert (key, rows) == ("-1", 600_000) and 6_000 <= estimate <= 6_180
 
 
-def area(labels, scores):
-    ranks, labels = pd.Series(scores).fillna(-np.inf).rank().to_numpy(), np.asarray(labels, bool)
-    return (ranks[labels].mean() - (labels.sum() + 1) / 2) / (~labels).sum()
+def area(labels, scores, weights=1.0):
+    labels, weights = np.asarray(labels, bool), np.asarray(weights)
+    rows = pd.DataFrame({"positive": weights * labels, "negative": weights * ~labels})
+    by_score = rows.groupby(pd.Series(scores).fillna(-np.inf).to_numpy()).sum()
+    return by_score.positive @ (by_score.negative.cumsum() - by_score.negative / 2) / by_score.sum().prod()
+
+
+def area_by_key(rows, column):
+    """The rows of one side and id share a weight of 1."""
+    return area(rows.side == "synthetic", rows[column], 1 / rows.groupby(["side", "item_id"]).side.transform("size"))
 
 
 @pytest.mark.parametrize("folder", ["larger_data_dir", "awkward_data_dir"])
-def test_detection_is_at_least_as_good_as_any_single_input(spark, request, tmp_path, folder):
-    folder = request.getfixturevalue(folder)
-    scored = frame(fidelity.detect_synthetic_rows(spark, folder, str(tmp_path)))
-    real, made = cleaned(stored(folder, "recon_items")), cleaned(stored(folder, "copy_items"))
-    both = pd.concat([real.assign(side="real"), made.assign(side="synthetic")])
+def test_detection_beats_any_single_input_despite_a_hot_item(spark, request, tmp_path, folder):
+    real, made = (stored(request.getfixturevalue(folder), table) for table in ("recon_items", "copy_items"))
+    real = pd.concat([real, real.loc[[real.quantity.idxmax()] * (len(real) // 2)]], ignore_index=True)
+    real.to_parquet(tmp_path / "recon_items.parquet")
+    made.to_parquet(tmp_path / "copy_items.parquet")
+    scored = frame(fidelity.detect_synthetic_rows(spark, str(tmp_path), str(tmp_path)))
+    both = cleaned(pd.concat([real.assign(side="real"), made.assign(side="synthetic")], ignore_index=True))
     assert sorted(zip(scored.side, scored.item_id)) == sorted(zip(both.side, both.item_id))
     assert scored.score.between(0, 1).all() and (scored.groupby("item_id").fold.nunique() == 1).all()
     assert scored.fold.value_counts(normalize=True).to_dict() == pytest.approx(dict.fromkeys(range(3), 1 / 3), abs=0.04)
-    single = max(0.5 + abs(area(both.side == "synthetic", both[name]) - 0.5) for name in ("quantity", "amount", "fee"))
-    reached = area(scored.side == "synthetic", scored.score)
+    single = max(0.5 + abs(area_by_key(both, name) - 0.5) for name in ("quantity", "amount", "fee"))
+    reached = area_by_key(scored, "score")
     assert reached >= single
     assert json.loads((tmp_path / "detection.json").read_text())["area_under_roc"] == pytest.approx(reached)
 

@@ -15,7 +15,7 @@ from tabletwin.jobs import training
 from tabletwin.jobs.datasets import STAR, STAR_KEYS, STAR_LINKS
 from tabletwin.model.copula import score_correlations
 from tabletwin.model.dataset import DatasetModel, fit_dataset
-from tabletwin.model.generation import generate, sample_like
+from tabletwin.model.generation import TooFewParentsError, generate, sample_like
 from tabletwin.model.incremental import RunningCounts
 from tabletwin.model.numeric import MAX_CELL_SHARE, exact_percentiles, fit_numeric
 from tabletwin.operators import expansion
@@ -177,7 +177,6 @@ def test_only_the_hierarchical_model_keeps_dependence_across_links(family_tree,
     assert dependence(made) == pytest.approx(dependence(real) if method == "hierarchical" else np.zeros(6), abs=0.1)
 
 
-@pytest.mark.thorough
 def test_five_levels_below_very_few_roots_keep_their_distributions(spark, larger_data_dir):
     made = synthesize(read_tables(spark, larger_data_dir, STAR), STAR_KEYS, STAR_LINKS, "hierarchical")
     assert_intact(made, STAR_LINKS, filled=True)
@@ -233,10 +232,31 @@ def test_scale_rounds_down_and_keys_outgrow_their_format(spark, scale, rows):
 @pytest.mark.parametrize("method", METHODS)
 def test_children_need_all_their_required_parents(spark, method):
     tables = {"a": table(spark, id=range(40)), "b": table(spark, id=[1]), "c": table(spark, a=range(40), b=[1] * 40)}
-    made = synthesize(tables, {}, [Link("c", "a", "a", "id"), Link("c", "b", "b", "id")], method, scale=0.5)
+    links = [Link("c", "a", "a", "id"), Link("c", "b", "b", "id")]
+    with pytest.raises(TooFewParentsError, match="c.b -> b.id has room for 0 of 20 rows"):
+        synthesize(tables, {}, links, method, scale=0.5)
+    made = synthesize(tables | {"b": tables["b"].limit(0)}, {}, links, method, scale=0.5)
     assert [len(rows) for rows in made.values()] == [20, 0, 0]
 
 
+def test_children_are_numbered_within_and_across_their_parents(spark, as_if_large):
+    counts = {"b": 9_000, "a": 2, "c": 0, "d": 1}
+    numbered = expansion.number_children(table(spark, key=list(counts), n=list(counts.values())), "key", "n")
+    children = [(key, n) for key in sorted(counts) for n in range(1, counts[key] + 1)]
+    assert_same_rows(numbered, [(*child, n) for n, child in enumerate(children, 1)])
+
+
+def test_a_bridge_between_existing_tables_has_no_pair_twice_and_real_family_sizes(spark):
+    pairs = np.unique(np.random.default_rng(9).integers(0, [400, 30], (1_500, 2)), axis=0)
+    parents = {"a": table(spark, id=range(1_000, 1_600)), "b": table(spark, id=[*range(50, 70), 50])}
+    tables = parents | {"bridge": table(spark, a=pairs[:, 0], b=pairs[:, 1])}
+    schema = RelationalSchema.declare(tables, {"bridge": ["a", "b"]}, [Link("bridge", x, x, "id") for x in parents])
+    bridge = frame(generate(fit_dataset(tables, schema, "independent"), existing=parents)["bridge"])
+    assert not bridge.duplicated().any()
+    assert (set(bridge.a), set(bridge.b)) == (set(range(1_000, 1_600)), set(range(50, 70)))
+    assert ks_distance(pd.Series(pairs[:, 0]).value_counts(), bridge.a.value_counts()) < 0.08
+
+
 def test_a_wide_table_with_troublesome_names_is_profiled_and_sampled(spark):
     names = ["count", "subject", "value", "key", "step", "a.b", "it's", *(f"c{n}" for n in range(103))]
     kinds = ["id % {}", "string(id % {})", "id / {}"]
