@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
@@ -21,7 +21,7 @@ from tabletwin.sources.csv_records import csv_tables
 logger = logging.getLogger(__name__)
 
 SCHEMA_FILE = "_schema.json"
-REPLACED_FOLDER = "_replaced"
+REPLACED_SUFFIX = ".replaced"
 RFC_4180 = {
     "header": True,
     "escape": '"',
@@ -46,25 +46,25 @@ def export_tables(tables: Tables, folder: str, force: bool = False) -> dict[str,
     """Write each table as a folder ``<table>.csv`` of headed parts and return the paths.
 
     All targets are checked before anything is written. A forced export takes the place of an earlier one
-    only once it is complete, and the earlier one is kept below ``_replaced``. Nulls, empty text and NaN all
-    become empty fields.
+    only once it is complete, and the earlier one moves out to ``<folder>.replaced``, so ``folder`` holds nothing
+    that shouldn't be shared. Nulls, empty text and NaN all become empty fields.
     """
     spark = session_of(tables)
     targets = check_targets(spark, folder, tables, force)
     texts = {table: df.selectExpr(*map(_as_field, df.schema)) for table, df in tables.items()}
-    attempt = f"{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    aside = _new_folder_aside(spark, folder)
 
     def export(table: str) -> None:
         target = targets[table]
         replacing = force and files.exists(spark, target)
-        path = files.join(folder, f"_incoming-{table}-{attempt}") if replacing else target
+        path = files.join(aside, f"{table}.incoming") if replacing else target
         # A lone empty field would be an empty line, which readers skip.
         lone_column = len(texts[table].columns) == 1
         options = {"quoteAll": lone_column, "emptyValue": "", "maxRecordsPerFile": MAX_RECORDS_PER_PART}
         texts[table].write.options(**RFC_4180, **options).csv(path)
         files.write_json(spark, files.join(path, SCHEMA_FILE), tables[table].schema.jsonValue())
         if replacing:
-            files.move(spark, target, files.join(folder, REPLACED_FOLDER, attempt, f"{table}.csv"))
+            files.move(spark, target, files.join(aside, f"{table}.csv"))
             files.move(spark, path, target)
         logger.info("Exported %s to %s", table, target)
 
@@ -72,6 +72,19 @@ def export_tables(tables: Tables, folder: str, force: bool = False) -> dict[str,
     return targets
 
 
+def retire_other_exports(spark: SparkSession, folder: str, current: Collection[str]) -> None:
+    """Move the exported tables in ``folder`` that aren't ``current`` any more to ``<folder>.replaced``."""
+    aside = _new_folder_aside(spark, folder)
+    for table, path in csv_tables(spark, folder).items():
+        if table not in current and files.exists(spark, files.join(path, SCHEMA_FILE)):
+            files.move(spark, path, files.join(aside, f"{table}.csv"))
+
+
+def _new_folder_aside(spark: SparkSession, folder: str) -> str:
+    attempt = f"{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    return files.join(files.beside(spark, folder, REPLACED_SUFFIX), attempt)
+
+
 def read_exported_table(spark: SparkSession, path: str) -> DataFrame:
     """A table written by :func:`export_tables`, with its original types; masked digits stay text."""
     schema = StructType.fromJson(files.read_json(spark, files.join(path, SCHEMA_FILE)))

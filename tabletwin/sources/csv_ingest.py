@@ -6,13 +6,13 @@ import logging
 from collections.abc import Mapping, Sequence
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tabletwin.functions.sql import quoted
 from tabletwin.functions.values import type_name
-from tabletwin.runtime import concurrently, for_each, materialize, small_frame, union_all
+from tabletwin.runtime import for_each, materialize, small_frame, union_all
 from tabletwin.schema import Tables
 from tabletwin.sources import csv_types
 from tabletwin.sources.csv_records import csv_tables, read_records
@@ -22,6 +22,8 @@ logger = logging.getLogger(__name__)
 
 # No file name holds a slash, so this suffix can't clash with a delivered table.
 REJECTED = "/rejected"
+# Accepted and rejected records are written together, with these two columns beside the delivered ones.
+VERDICT, REJECTION = "tabletwin_verdict", "tabletwin_rejection"
 QUARANTINE_COLUMNS = (
     "table_name string, file string, file_id bigint, record_no bigint, fields array<string>, reason string"
 )
@@ -78,6 +80,28 @@ def explain_types(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _counts(columns: Sequence[str], counted: str) -> list[Column]:
+    """Of the rows that meet the condition ``counted``: their number, then how many fill each column."""
+    conditions = [counted, *(f"{counted} AND {quoted(column)} IS NOT NULL" for column in columns)]
+    return [F.expr(f"count_if({condition}) AS count_{n}") for n, condition in enumerate(conditions)]
+
+
+def _summary(table: str, schema: StructType, header: Sequence[str], counts: Observation) -> dict[str, Any]:
+    observed = counts.get
+    rows, *filled = (observed.get(f"count_{n}", 0) for n in range(len(schema) + 1))
+    described = [
+        {
+            "name": name,
+            "type": type_name(field.dataType),
+            "nulls": rows - count,
+            "null_ratio": round(1 - count / rows, 4) if rows else None,
+        }
+        for name, field, count in zip(header, schema, filled)
+    ]
+    logger.info("Staged %s: %d rows, %d columns", table, rows, len(described))
+    return {"rows": rows, "columns": described}
+
+
 class Staged(NamedTuple):
     """A written table that isn't committed yet."""
 
@@ -110,28 +134,28 @@ class StagingArea:
         extra_columns = ["file_id"] if keep_file_id else []
 
         def load(table: str) -> Staged | None:
-            records = materialize(read_records(self.spark, paths[table]))
-            header = declared[table].names if table in declared else first_header(records)
+            records, schema = read_records(self.spark, paths[table]), declared.get(table)
+            # Inference reads the records once more, which is cheaper than parsing them again.
+            records = records if schema else materialize(records)
+            header = schema.names if schema else first_header(records)
             if header is None:
-                logger.warning("Skipped %s, which is empty or has a name that Spark hides", paths[table])
+                logger.warning("Skipped %s, which is empty", paths[table])
                 return None
-            schema = declared.get(table) or infer_schema(records, header)
-            checked = csv_types.with_rejection(records, declared.get(table) or text_schema(header))
-            accepted = checked.where("reason IS NULL")
-            typed = accepted.selectExpr(*extra_columns, *csv_types.typed_columns(schema, blanks_as_null))
-            staged, rejected = concurrently(
-                self.spark,
-                lambda: self._write(table, typed, [*extra_columns, *header]),
-                lambda: self.store.write(table + REJECTED, checked.where("reason IS NOT NULL").drop("well_quoted")),
-            )
-            return staged._replace(rejected=[rejected])
+            typed = csv_types.typed_columns(schema or infer_schema(records, header), blanks_as_null)
+            checked = csv_types.with_rejection(records, schema or text_schema(header))
+            return self._write_records(table, checked, [*extra_columns, *typed], [*extra_columns, *header])
 
         return self._commit({table: staged for table, staged in for_each(self.spark, paths, load).items() if staged})
 
     def stage(self, tables: Tables) -> dict[str, int]:
         """Like :meth:`ingest`, for tables that are typed already."""
-        written = for_each(self.spark, tables, lambda table: self._write(table, tables[table], tables[table].columns))
-        return self._commit(written)
+
+        def write(table: str) -> Staged:
+            df, counts = tables[table], Observation()
+            part = self.store.write(table, df.observe(counts, *_counts(df.columns, "true")))
+            return Staged(part, _summary(table, df.schema, df.columns, counts))
+
+        return self._commit(for_each(self.spark, tables, write))
 
     @property
     def latest_delivery(self) -> list[str]:
@@ -162,7 +186,7 @@ class StagingArea:
     def quarantine(self) -> DataFrame:
         """The records that were set aside, with their table, file and reason."""
         rejected = [
-            self.store.read(table + REJECTED).withColumn("table_name", F.lit(table))
+            self.store.read(table + REJECTED).select(f"{REJECTION}.*", F.lit(table).alias("table_name"))
             for table in self._summaries
             if table + REJECTED in self.store.parts
         ]
@@ -172,21 +196,17 @@ class StagingArea:
     def _summaries(self) -> dict[str, Any]:
         return self.store.notes.get("summaries", {})
 
-    def _write(self, table: str, df: DataFrame, header: Sequence[str]) -> Staged:
-        part = self.store.write(table, df)
-        counts = ["count(*)", *(f"count({quoted(name)})" for name in df.columns)]
-        rows, *filled = self.store.read_parts([part]).selectExpr(*counts).first()
-        described = [
-            {
-                "name": name,
-                "type": type_name(field.dataType),
-                "nulls": rows - count,
-                "null_ratio": round(1 - count / rows, 4) if rows else None,
-            }
-            for name, field, count in zip(header, df.schema, filled)
-        ]
-        logger.info("Staged %s: %d rows, %d columns", table, rows, len(described))
-        return Staged(part, {"rows": rows, "columns": described})
+    def _write_records(self, table: str, checked: DataFrame, columns: Sequence[str], header: Sequence[str]) -> Staged:
+        """Write and count the accepted records as ``columns``, and the rejected ones as they are, in one pass."""
+        sorted_out = checked.selectExpr(
+            "file_id",
+            "IF(reason IS NULL, fields, NULL) AS fields",
+            f"IF(reason IS NULL, NULL, struct(file, file_id, record_no, fields, reason)) AS {REJECTION}",
+        ).selectExpr(*columns, REJECTION, f"IF({REJECTION} IS NULL, 'accepted', 'rejected') AS {VERDICT}")
+        schemas, counts = {"accepted": sorted_out.schema[:-2], "rejected": sorted_out.schema[-2:-1]}, Observation()
+        observed = sorted_out.observe(counts, *_counts(schemas["accepted"].names, f"{REJECTION} IS NULL"))
+        accepted, rejected = self.store.write_divided(table, observed, VERDICT, schemas)
+        return Staged(accepted, _summary(table, schemas["accepted"], header, counts), [rejected])
 
     def _commit(self, delivery: Mapping[str, Staged]) -> dict[str, int]:
         parts = {table: [staged.rows] for table, staged in delivery.items()}

@@ -1,19 +1,23 @@
-"""RFC 4180 records exactly as written, from files of any size.
+"""CSV records exactly as written, from files of any size.
 
 Spark's CSV source can't tell a missing field from an empty one, rewrites line breaks inside quotes and
 gives each multi-line file to one task. Staging needs all three right, so records are cut from Spark's text
 source with built-in expressions.
+
+Quoting follows RFC 4180, with two rules for sloppy files. A quote opens a field only at the field's start, and is
+plain text elsewhere. A record spans lines only if its quoting is sound; otherwise its first line is a broken record
+of its own, so that a stray quote costs one record at most.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from tabletwin.operators.skew import lookup
 from tabletwin.runtime import broadcast_if_few, for_each, materialize, materialize_by_column, small_frame, union_all
@@ -24,12 +28,13 @@ WHOLE_FILE_BYTES = 32 << 20
 MIN_TASK_BYTES = 256 << 10
 MAX_TASK_BYTES = 16 << 20
 MAX_BROADCAST_SPLITS = 200_000
-# Lines with an odd number of quotes, and the records opened if the split starts outside or inside quotes.
-SPLIT_COUNTS = ("flips", "records_if_outside", "records_if_inside")
 
-RECORD = r'(?:[^"\n]++|"[^"]*+"?)++'
-QUOTED_FIELD = r'(?:"[^"]*+")++'
-VALID_FIELD = rf'(?:{QUOTED_FIELD}|[^,"]*+)'
+FIELD = r'(?:(?:"[^"]*+")++|(?!")[^,\n]*+)'
+SOUND_RECORD = rf"{FIELD}(?:,{FIELD})*+"
+RECORD = rf"(?=[^\n])(?:{SOUND_RECORD}\r?(?=\n|\z)|[^\n]++)"
+ENDS_IN_QUOTES = rf'\A(?:{FIELD},)*+"(?:[^"]++|"")*+\z'
+# What a line does to a record that is inside quotes when the line begins.
+CONTINUES, COMPLETES, BREAKS = range(3)
 FILE_ID = "try_cast(substring_index(substring_index(file, '/', -1), '.csv', 1) AS BIGINT) AS file_id"
 RECORD_COLUMNS = "file string, file_id bigint, record_no bigint, fields array<string>, well_quoted boolean"
 
@@ -45,29 +50,29 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
     Record 0 of each file is its header. ``file_id`` is the number a part is named by, if any. Byte-order
     marks and empty lines are skipped. A record with broken quoting is kept whole, as a single field.
-    Small files are cut in one step; large ones are read in splits.
+    The table may have any name, but within a folder, parts named like ``_SUCCESS`` or ``.draft`` are left out.
     """
+    source, options = files.made_visible(spark, path)
+    records = read_records_of(spark, [source], files.total_bytes(spark, path), **options)
+    return records.withColumn("file", F.lit(files.qualified(spark, path))) if options else records
+
+
+def read_records_of(spark: SparkSession, paths: Sequence[str], size: int, **options: str) -> DataFrame:
+    """The records in ``paths``, which hold ``size`` bytes. Small files are cut in one step, large ones in splits."""
     limit = int(spark.conf.get(WHOLE_FILE_BYTES_SETTING, str(WHOLE_FILE_BYTES)))
-    source = files.without_globbing(path)
-    texts = spark.read.text(source, wholetext=True, recursiveFileLookup=True)
-    size = files.total_bytes(spark, path)
+    sources = list(map(files.without_globbing, paths))
+    texts = spark.read.options(**options).text(sources, wholetext=True, recursiveFileLookup=True)
     # Spark would give every few tiny files a task of their own, and so a staged file of their own.
     tasks = max(min(spark.sparkContext.defaultParallelism, 1 + size // MIN_TASK_BYTES), size // MAX_TASK_BYTES)
     records = _records_of_files(texts.where(f"_metadata.file_size <= {limit}")).coalesce(tasks)
     if size > limit:
-        lines = spark.read.text(source, lineSep="\n", recursiveFileLookup=True).where(f"_metadata.file_size > {limit}")
+        lines = spark.read.options(**options).text(sources, lineSep="\n", recursiveFileLookup=True)
+        lines = lines.where(f"_metadata.file_size > {limit}")
         if not lines.isEmpty():
             records = records.unionByName(_records_of_lines(lines))
     return _with_fields(records)
 
 
-def stream_records(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """Like :func:`read_records`, for files as they land in ``folder``. Each file is read by one task."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    arriving = reader.text(files.without_globbing(folder), wholetext=True, recursiveFileLookup=True)
-    return _with_fields(_records_of_files(arriving))
-
-
 def read_folder_verbatim(spark: SparkSession, folder: str) -> DataFrame:
     """Every data record of a CSV folder, marked 'ok', 'short' or 'long' against its own file's header."""
     paths = csv_tables(spark, folder)
@@ -80,38 +85,40 @@ def read_folder_verbatim(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _records_of_files(texts: DataFrame) -> DataFrame:
-    content = r"IF(startswith(value, '\uFEFF'), substr(value, 2), value)"
+    content = r"IF(startswith(value, '\ufeff'), substr(value, 2), value)"
     records = rf"array_remove(regexp_extract_all({content}, r'{RECORD}', 0), '\r')"
     per_file = texts.selectExpr("_metadata.file_path AS file", "value").selectExpr("*", FILE_ID)
     return per_file.selectExpr("file", "file_id", f"posexplode({records}) AS (record_no, record)")
 
 
 def _records_of_lines(lines: DataFrame) -> DataFrame:
-    """Put split files' lines together: a line opens a record when an even number of quotes precede it.
+    """Put split files' lines together.
 
-    A split can't know whether it starts inside quotes, so one scan numbers its records for both cases. The
-    splits' totals then settle which holds. Only the lines of multi-line records are shuffled.
+    A split knows neither whether it starts inside a record nor whether one that it leaves open is ever completed,
+    so one scan numbers its lines for all four cases. The splits' summaries then settle which holds. Only the
+    lines of multi-line records are shuffled.
     """
-    counts = _counts_in_split(F.xxhash64("file", "split"), F.col("flips"), F.col("line").isin("", "\r"))
+    resumed = """'"' || line"""
+    outcome = rf"""
+        CASE WHEN NOT contains(line, '"') OR {resumed} RLIKE r'{ENDS_IN_QUOTES}' THEN {CONTINUES}
+             WHEN {resumed} RLIKE r'\A{SOUND_RECORD}\r?\z' THEN {COMPLETES}
+             ELSE {BREAKS}
+        END"""
+    opens = F.col("line").contains('"') & F.col("line").rlike(ENDS_IN_QUOTES)
+    cases = _cases_by_split(F.xxhash64("file", "split"), opens, F.col("outcome"), F.col("line").isin("", "\r"))
     numbered = materialize_by_column(
         lines.selectExpr(
             "_metadata.file_path AS file",
             "_metadata.file_block_start AS split",
             "monotonically_increasing_id() AS line_no",
             "value AS line",
-            "(octet_length(value) - octet_length(replace(value, '\"', ''))) % 2 AS flips",
-        ).withColumn("so_far", counts)
-    )
-    earlier = "OVER (PARTITION BY file ORDER BY split ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    opened = "IF(inside = 0, so_far.records_if_outside, so_far.records_if_inside)"
-    splits = (
-        numbered.groupBy("file", "split")
-        .agg(F.struct(*(F.max(f"so_far.{count}").alias(count) for count in SPLIT_COUNTS)).alias("so_far"))
-        .selectExpr("*", f"coalesce(sum(so_far.flips) {earlier}, 0) % 2 AS inside")
-        .selectExpr("file", "split", FILE_ID, "inside", f"coalesce(sum({opened}) {earlier}, 0) AS records_before")
+        )
+        .withColumn("outcome", F.expr(outcome))
+        .withColumn("cases", cases)
     )
-    placed = numbered.join(broadcast_if_few(splits, MAX_BROADCAST_SPLITS), ["file", "split"]).selectExpr(
-        "*", f"records_before + {opened} - 1 AS record_no", "flips = 0 AND (inside + so_far.flips) % 2 = 0 AS whole"
+    placed = numbered.join(broadcast_if_few(_settled_splits(numbered), MAX_BROADCAST_SPLITS), ["file", "split"])
+    placed = placed.selectExpr(
+        "*", "records_before + cases[holds] DIV 4 - 1 AS record_no", "cases[holds] % 4 = 0 AS whole"
     )
     record = ["file", "file_id", "record_no"]
     one_line = placed.where(r"whole AND line NOT IN ('', '\r')").selectExpr(*record, "line AS record")
@@ -119,24 +126,64 @@ def _records_of_lines(lines: DataFrame) -> DataFrame:
     return one_line.unionByName(placed.where("NOT whole").groupBy(*record).agg(in_order))
 
 
-def _counts_in_split(split: Column, flips: Column, blank: Column) -> Column:
-    """The ``SPLIT_COUNTS`` up to each line. A task meets a split's lines in order, so this needs no shuffle."""
+def _settled_splits(numbered: DataFrame) -> DataFrame:
+    """Per split, the case that ``holds`` and the ``records_before`` it.
+
+    A split either ends the same way however it starts, or it keeps or ``flips`` whether a record is open.
+    """
+    frame = "OVER (PARTITION BY file ORDER BY split {} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    earlier, later = frame.format("ASC"), frame.format("DESC")
+    return (
+        numbered.groupBy("file", "split")
+        .agg(
+            F.array(*(F.max_by(F.col("cases")[case], "line_no") for case in range(4))).alias("ends"),
+            F.expr(f"min_by(outcome, line_no) FILTER (WHERE outcome != {CONTINUES}) AS first_outcome"),
+        )
+        .selectExpr("*", f"int(last(first_outcome, true) {later} <=> {COMPLETES}) AS completed")
+        .selectExpr("*", "ends[completed] % 2 AS from_outside", "ends[2 + completed] % 2 AS from_inside")
+        .selectExpr("*", f"count_if(from_outside > from_inside) {earlier} AS flips")
+        .selectExpr("*", f"last(IF(from_outside = from_inside, from_inside + flips, NULL), true) {earlier} AS known")
+        .selectExpr("*", "int((coalesce(known, 0) + flips) % 2 * 2 + completed) AS holds")
+        .withColumn("records_before", F.expr(f"coalesce(sum(ends[holds] DIV 4) {earlier}, 0)"))
+        .selectExpr("file", "split", FILE_ID, "holds", "records_before")
+    )
+
+
+def _cases_by_split(split: Column, opens: Column, outcome: Column, blank: Column) -> Column:
+    """:func:`_numbering` in each case. A task meets a split's lines in order, so this needs no shuffle."""
 
-    def count(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        current, carried = None, np.zeros(3, np.int64)
+    def runs(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[tuple[int, np.ndarray]]:
         for batch in batches:
-            splits, flipping, empty = (column.to_numpy(zero_copy_only=False) for column in batch)
-            counts = np.empty((3, len(splits)), np.int64)
-            for run in np.split(np.arange(len(splits)), np.flatnonzero(splits[1:] != splits[:-1]) + 1):
-                carried, current = carried * (splits[run[0]] == current), splits[run[0]]
-                odd_before = (carried[0] + np.cumsum(flipping[run]) - flipping[run]) % 2 == 1
-                steps = [flipping[run], ~empty[run] & ~odd_before, ~empty[run] & odd_before]
-                counts[:, run] = carried[:, None] + np.cumsum(steps, axis=1)
-                carried = counts[:, run[-1]]
-            yield pa.StructArray.from_arrays(list(counts), SPLIT_COUNTS)
+            splits, *traits = (column.to_numpy(zero_copy_only=False) for column in batch)
+            cuts = np.flatnonzero(splits[1:] != splits[:-1]) + 1
+            yield from zip(splits[[0, *cuts]], np.split(np.array(traits, np.int8), cuts, axis=1))
 
-    counts = StructType([StructField(name, LongType()) for name in SPLIT_COUNTS])
-    return F.arrow_udf(count, counts).asNondeterministic()(split, flips, blank)
+    def number(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for _, pieces in groupby(runs(batches), key=lambda run: run[0]):
+            traits = [piece for _, piece in pieces]
+            cases = np.stack([_numbering(*np.hstack(traits), *divmod(case, 2)) for case in range(4)], axis=1)
+            for part in np.array_split(cases, len(traits)):
+                yield pa.ListArray.from_arrays(np.arange(0, part.size + 1, 4), part.ravel())
+
+    return F.arrow_udf(number, "array<int>").asNondeterministic()(split, opens, outcome, blank)
+
+
+def _numbering(
+    opens: np.ndarray, outcomes: np.ndarray, blank: np.ndarray, starts_inside: int, completed: int
+) -> np.ndarray:
+    """Per line: four times the records begun so far, plus 2 if it starts inside a record, plus 1 if it ends inside one.
+
+    ``completed`` tells whether the lines after the split would complete a record that it leaves open.
+    """
+    lines, decisive = np.arange(len(outcomes)), np.flatnonzero(outcomes != CONTINUES)
+    completions = np.append(outcomes[decisive] == COMPLETES, bool(completed))
+    from_outside = (opens > 0) & completions[np.searchsorted(decisive, lines, side="right")]
+    from_inside = outcomes == CONTINUES
+    flips = np.cumsum(from_outside > from_inside)
+    known = np.maximum.accumulate(np.where(from_outside == from_inside, lines, -1))
+    ends_inside = (np.where(known < 0, starts_inside, from_inside[known] + flips[known]) + flips) % 2
+    is_inside = np.append(starts_inside, ends_inside[:-1])
+    return (4 * np.cumsum((is_inside == 0) & (blank == 0)) + 2 * is_inside + ends_inside).astype(np.int32)
 
 
 def _with_fields(records: DataFrame) -> DataFrame:
@@ -144,9 +191,9 @@ def _with_fields(records: DataFrame) -> DataFrame:
     fields = f"""
         CASE WHEN NOT contains(record, '"') THEN split(record, ',')
              WHEN NOT well_quoted THEN array(record)
-             ELSE transform(regexp_extract_all(',' || record, r',({VALID_FIELD})', 1), field -> {unquoted})
+             ELSE transform(regexp_extract_all(',' || record, r',({FIELD})', 1), field -> {unquoted})
         END"""
-    valid = rf"""NOT contains(record, '"') OR record RLIKE r'\A{VALID_FIELD}(?:,{VALID_FIELD})*+\z'"""
+    valid = rf"""NOT contains(record, '"') OR record RLIKE r'\A{SOUND_RECORD}\z'"""
     without_carriage_return = r"IF(endswith(record, '\r'), left(record, length(record) - 1), record)"
     return (
         records.withColumn("record", F.expr(without_carriage_return))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 from typing import Any
@@ -35,6 +36,26 @@ def arrow_address(spark: SparkSession, path: str) -> str:
     return re.sub(r"^s3[an]:", "s3:", qualified(spark, path))
 
 
+def made_visible(spark: SparkSession, path: str) -> tuple[str, dict[str, str]]:
+    """A path, and the reader options, by which Spark can read ``path``.
+
+    Spark skips a file whose name starts with ``_`` or ``.``, so such a file is mounted under another name in a view
+    of the file system. Nothing is copied or renamed.
+    """
+    system, location = _open(spark, path)
+    if not location.getName().startswith(("_", ".")) or system.getFileStatus(location).isDirectory():
+        return path, {}
+    target = qualified(spark, path)
+    view = f"view{hashlib.sha256(target.encode()).hexdigest()[:32]}"
+    return f"viewfs://{view}/file", {f"fs.viewfs.mounttable.{view}.link./file": target}
+
+
+def beside(spark: SparkSession, folder: str, suffix: str) -> str:
+    """The path next to ``folder`` whose name is the folder's with ``suffix``."""
+    system, location = _open(spark, folder)
+    return system.makeQualified(location).toString().rstrip("/") + suffix
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _open(spark, path)
     return system.exists(location)

@@ -25,10 +25,11 @@ MAX_PARTS = 16
 
 
 class Part(NamedTuple):
-    """One written folder of a table."""
+    """One written folder of a table. Its rows have been through ``level`` compactions."""
 
     folder: str
     schema: dict[str, Any]
+    level: int = 0
 
 
 class TableStore:
@@ -57,15 +58,29 @@ class TableStore:
 
     def write(self, table: str, df: DataFrame) -> Part:
         """Write rows that become visible once :meth:`commit` names the returned part."""
-        readable = re.sub(r"[^A-Za-z0-9]+", "_", table).strip("_")[:80] or "table"
-        folder = f"{readable}-{uuid.uuid4().hex[:12]}"
+        folder = _new_folder(table)
         df.write.parquet(files.join(self.root, folder))
         return Part(folder, df.schema.jsonValue())
 
+    def write_divided(self, table: str, df: DataFrame, by: str, schemas: Mapping[str, StructType]) -> list[Part]:
+        """In one pass, write one part for each of the values of the column ``by``, to be read with its schema."""
+        folder = _new_folder(table)
+        df.write.partitionBy(by).parquet(files.join(self.root, folder))
+        parts = [Part(f"{folder}/{by}={value}", schema.jsonValue()) for value, schema in schemas.items()]
+        for part in parts:
+            files.make_folder(self.spark, files.join(self.root, part.folder))
+        return parts
+
     def with_part(self, table: str, part: Part, compact: Callable[[DataFrame], DataFrame]) -> list[Part]:
-        """The table's parts and one more. When they get many, they are rewritten as one through ``compact``."""
+        """The table's parts and one more. Many parts of one level are rewritten as one through ``compact``.
+
+        Older, larger parts are left alone, so a row is rewritten a logarithmic number of times.
+        """
         parts = [*self.parts.get(table, []), part]
-        return parts if len(parts) <= MAX_PARTS else [self.write(table, compact(self.read_parts(parts)))]
+        while len(alike := [each for each in parts if each.level == parts[-1].level]) > MAX_PARTS:
+            merged = self.write(table, compact(self.read_parts(alike)))
+            parts[-len(alike) :] = [merged._replace(level=alike[0].level + 1)]
+        return parts
 
     def commit(self, parts: Mapping[str, Sequence[Part]], notes: Mapping[str, Any] | None = None) -> None:
         """Make the given tables consist of the given parts; one without any is dropped. The rest stays."""
@@ -86,6 +101,11 @@ class TableStore:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced tables and failed writes."""
-        used = {part.folder for parts in self.parts.values() for part in parts}
+        used = {part.folder.split("/")[0] for parts in self.parts.values() for part in parts}
         written = [name for name in files.names_in(self.spark, self.root) if re.fullmatch(r"\w+-[0-9a-f]{12}", name)]
         return [files.join(self.root, name) for name in written if name not in used]
+
+
+def _new_folder(table: str) -> str:
+    readable = re.sub(r"[^A-Za-z0-9]+", "_", table).strip("_")[:80] or "table"
+    return f"{readable}-{uuid.uuid4().hex[:12]}"

@@ -155,7 +155,9 @@ def test_the_quarantine_names_each_rejected_record(spark, any_data_dir):
     assert_same_rows(ingest.quarantined_records(spark, any_data_dir).dropna().drop("reason"), expected)
 
 
-def test_streamed_files_are_staged_once(spark, any_data_dir):
+@pytest.mark.parametrize("whole_file_bytes", [1 << 20, 64], ids=["whole", "split"])
+def test_streamed_files_are_staged_once(spark, any_data_dir, configure, whole_file_bytes):
+    configure({"spark.tabletwin.csv.wholeFileBytes": whole_file_bytes})
     expected = accepted_rows(landed(any_data_dir).get("matches", []), streams.MATCH_COLUMNS)
     assert_same_rows(streams.stream_ingest_csv(spark, any_data_dir), expected)
 
@@ -181,6 +183,47 @@ def test_files_read_the_same_whole_or_in_splits(spark, configure, tmp_path, whol
     assert_same_rows(read_records(spark, str(tmp_path)).select("file_id", "record_no", "fields"), expected)
 
 
+def sloppy_records(text):
+    """Each record is the shortest run of lines that parses strictly; a line that starts none is a broken record."""
+    lines, records = text.split("\n"), []
+    while lines:
+        reader = csv.reader((line + "\n" for line in lines), strict=True)
+        try:
+            fields, used, sound = next(reader), reader.line_num, True
+        except csv.Error:
+            fields, used, sound = lines[:1], 1, False
+        records += [(fields, sound)] if fields else []
+        del lines[:used]
+    return records
+
+
+@pytest.mark.parametrize("whole_file_bytes", [1 << 20, 0], ids=["whole", "split"])
+def test_a_stray_quote_costs_one_record_at_most(spark, configure, tmp_path, whole_file_bytes):
+    configure({"spark.tabletwin.csv.wholeFileBytes": whole_file_bytes, "spark.sql.files.maxPartitionBytes": 97})
+    chance, plain = random.Random(1), "a,b\n" * 100
+    # The texts are corrupted on purpose.
+    texts = [f'h\n1,5" disk\n{plain}2,"never closed\n{plain}3,"fine"\n4,"open\n{plain}', f'h\n"{plain}"\n{plain}']
+    texts += ["".join(chance.choices('"a,\n', [weight, 2, 2, 3], k=2_500)) for weight in (0.3, 3)]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.csv").write_text(text)
+    expected = [(file, n, *record) for file, text in enumerate(texts) for n, record in enumerate(sloppy_records(text))]
+    assert_same_rows(read_records(spark, str(tmp_path)).drop("file"), expected)
+    assert Counter(sound for _, sound in sloppy_records(texts[0])) == {True: 303, False: 2}
+
+
+@pytest.mark.parametrize("whole_file_bytes", [1 << 20, 0], ids=["whole", "split"])
+def test_files_that_spark_would_hide_are_staged(spark, configure, tmp_path, whole_file_bytes):
+    configure({"spark.tabletwin.csv.wholeFileBytes": whole_file_bytes})
+    names = ["_audit", ".hidden é [1]"]
+    (tmp_path / "in").mkdir()
+    for name in names:
+        (tmp_path / f"in/{name}.csv").write_text('size\n5" disk\n1,2\n')
+    staging = StagingArea(spark, str(tmp_path / "staging"))
+    assert staging.ingest(str(tmp_path / "in")) == dict.fromkeys(names, 1)
+    assert tuples(staging.tables()["_audit"]) == [('5" disk',)]
+    assert ((tmp_path / "in/_audit.csv").as_uri(),) in tuples(staging.quarantine().select("file"))
+
+
 def test_small_files_need_no_shuffle_and_long_fields_no_deep_stack(spark, tmp_path):
     (tmp_path / "1.csv").write_text('a\n"' + 'x""\n' * 200_000 + '",' + "y," * 50_000)
     records = read_records(spark, str(tmp_path))
@@ -190,7 +233,7 @@ def test_small_files_need_no_shuffle_and_long_fields_no_deep_stack(spark, tmp_pa
 
 def test_ingest_keeps_codes_as_text_and_quarantines_broken_records(spark, tmp_path):
     (tmp_path / "in").mkdir()
-    (tmp_path / "in/t.csv").write_text('code,n,flag,note\n01,1,Y,""\n02,,,NA\n03\n04,4,Y,a,b\n05,5,Y,5" by 3"\n')
+    (tmp_path / "in/t.csv").write_text('code,n,flag,note\n01,1,Y,""\n02,,,NA\n03\n04,4,Y,a,b\n05,5,Y,"5" by 3"\n')
     staging = StagingArea(spark, str(tmp_path / "staging"))
     assert staging.ingest(str(tmp_path / "in")) == {"t": 3}
     assert_same_rows(staging.tables()["t"], [("01", 1, "Y", None), ("02", None, None, "NA"), ("03", None, None, None)])
@@ -200,7 +243,7 @@ def test_ingest_keeps_codes_as_text_and_quarantines_broken_records(spark, tmp_pa
 
     staging.ingest(str(tmp_path / "in"), blanks_as_null=False)
     assert_same_rows(staging.tables()["t"], [("01", 1, "Y", ""), ("02", None, "", "NA"), ("03", None, None, None)])
-    assert len(staging.store.unused_folders()) == 2
+    assert len(staging.store.unused_folders()) == 1
     assert staging.quarantine().count() == 2
 
 
@@ -254,5 +297,5 @@ def test_an_export_is_replaced_only_by_force_and_then_kept_aside(spark, tmp_path
 
     paths = export_tables({"b": spark.range(3)}, str(tmp_path), force=True)
     assert read_exported_table(spark, paths["b"]).count() == 3
-    assert len(list(Path(tmp_path).glob("_replaced/*/b.csv"))) == 1
-    assert list(read_csv_folder(spark, str(tmp_path))) == ["b"]
+    assert len(list(Path(f"{tmp_path}.replaced").glob("*/b.csv"))) == 1
+    assert [path.name for path in tmp_path.iterdir()] == ["b.csv"]
