@@ -2,25 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tabletwin.functions.masks import mask_one_to_one
-from tabletwin.jobs.datasets import DESK_KEY_COLUMNS, EXAMPLE_SALT
+from tabletwin.jobs.datasets import DESK_KEY_COLUMNS
 from tabletwin.operators.cleaning import blank_to_null
-from tabletwin.runtime import concurrently, scratch_dir
+from tabletwin.operators.masking import required_salt
+from tabletwin.runtime import concurrently, for_each, materialize, scratch_dir
 from tabletwin.sources import files
 from tabletwin.sources.parquet import read_table
 from tabletwin.sources.store import TableStore
 from tabletwin.streaming import monitors, privacy, staging
-from tabletwin.streaming.replay import LandingFeed, TableFeed, replay
-from tabletwin.streaming.sinks import AppendTable
+from tabletwin.streaming.replay import LandingFeed, TableFeed, replay, session_sized_for
+from tabletwin.streaming.sinks import BatchTable
 
 MATCH_COLUMNS = "match_id string, item_id string, match_type string, matched_date date"
 
 
+def _feeds(spark: SparkSession, data_dir: str, columns: Mapping[str, Sequence[str]]) -> list[TableFeed]:
+    tables = for_each(spark, columns, lambda table: read_table(spark, data_dir, table).select(*columns[table]))
+    session = session_sized_for(*tables.values())
+    feeds = for_each(spark, tables, lambda table: TableFeed(session, tables[table], scratch_dir(spark, "feed")))
+    return list(feeds.values())
+
+
 def _feed(spark: SparkSession, data_dir: str, table: str, *columns: str) -> TableFeed:
-    return TableFeed(read_table(spark, data_dir, table).select(*columns or "*"), scratch_dir(spark, "feed"))
+    return _feeds(spark, data_dir, {table: columns or ["*"]})[0]
 
 
 def stream_ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,21 +39,21 @@ def stream_ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = LandingFeed(read_table(spark, data_dir, "csv_files").where("file_name = 'matches.csv'"), landing)
     watched, schema = files.join(landing, "matches.csv"), StructType.fromDDL(MATCH_COLUMNS)
     matches = staging.CsvStagingStream(spark, watched, schema, scratch_dir(spark, "stream"))
-    replay(spark, matches.writer, feed)
-    return matches.staged()
+    replay(matches.writer, feed)
+    return matches.staged(spark)
 
 
 def stream_upsert_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the last received version of each item, the larger amount breaking ties."""
     feed = _feed(spark, data_dir, "recon_items")
     items = staging.latest_per_key(feed.stream, "item_id", ["received_at", "amount"], scratch_dir(spark, "stream"))
-    replay(spark, items.writer, feed)
-    return items.read().select("item_id", "received_at", "amount", "exception_id", "account_number", "deliveries")
+    replay(items.writer, feed)
+    return items.read(spark).select("item_id", "received_at", "amount", "exception_id", "account_number", "deliveries")
 
 
-def stream_mask_items(spark: SparkSession, data_dir: str, salt: str = EXAMPLE_SALT) -> DataFrame:
+def stream_mask_items(spark: SparkSession, data_dir: str, salt: str | None = None) -> DataFrame:
     """Mask the keys of arriving items, and check them against accounts that were masked in batch."""
-    keys = ["item_id", "account_number"]
+    salt, keys = required_salt(salt), ["item_id", "account_number"]
     masks = {f"masked_{key}": mask_one_to_one(key, salt) for key in keys}
     accounts = read_table(spark, data_dir, "recon_accounts")
     accounts = accounts.select(mask_one_to_one("account_number", salt).alias("account_number"))
@@ -53,11 +63,14 @@ def stream_mask_items(spark: SparkSession, data_dir: str, salt: str = EXAMPLE_SA
         lambda: _feed(spark, data_dir, "recon_items", *keys),
         lambda: parents.replace({"accounts": accounts.distinct()}),
     )
-    masked = blank_to_null(feed.stream).withColumns(masks)
-    checked = privacy.with_known_flag(masked, "masked_account_number", parents.read("accounts"), "account_known")
-    items = AppendTable(checked, scratch_dir(spark, "stream"))
-    replay(spark, items.writer, feed)
-    return items.read()
+
+    def checked(batch: DataFrame) -> DataFrame:
+        masked = materialize(batch.withColumns(masks))
+        return privacy.with_known_flag(masked, "masked_account_number", parents.read("accounts"), "account_known")
+
+    items = BatchTable(blank_to_null(feed.stream), scratch_dir(spark, "stream"), checked)
+    replay(items.writer, feed)
+    return items.read(spark)
 
 
 def stream_redact_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,29 +78,25 @@ def stream_redact_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = _feed(spark, data_dir, "run_logs", "log_id", "logged_at", "severity", "message")
     sensitive = [*DESK_KEY_COLUMNS, "client"]
     log = privacy.redacted_log(feed.stream, "log_id", "message", sensitive, scratch_dir(spark, "stream"))
-    replay(spark, log.writer, feed)
-    return log.read()
+    replay(log.writer, feed)
+    return log.read(spark)
 
 
 def stream_scan_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep counts of risky lines per rule while source files arrive."""
     feed = _feed(spark, data_dir, "job_scripts", "script_id", "content")
     counts = privacy.running_scan(feed.stream, "content", "script_id", scratch_dir(spark, "stream"))
-    replay(spark, counts.writer, feed)
-    return counts.read()
+    replay(counts.writer, feed)
+    return counts.read(spark)
 
 
 def stream_orphan_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered matches whose item never comes, while both tables arrive in any order."""
-    matches, items = concurrently(
-        spark,
-        lambda: _feed(spark, data_dir, "copy_matches", "item_id", "match_id"),
-        lambda: _feed(spark, data_dir, "copy_items", "item_id"),
-    )
+    matches, items = _feeds(spark, data_dir, {"copy_matches": ["item_id", "match_id"], "copy_items": ["item_id"]})
     folder = scratch_dir(spark, "stream")
     orphans = monitors.orphan_monitor(matches.stream, "item_id", items.stream, "item_id", "match_id", folder)
-    replay(spark, orphans.writer, matches, items)
-    return orphans.read().drop("has_parent")
+    replay(orphans.writer, matches, items)
+    return orphans.read(spark).drop("has_parent")
 
 
 def stream_fanout_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +104,8 @@ def stream_fanout_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     foreign_keys = ["account_number", "exception_id"]
     feed = _feed(spark, data_dir, "recon_items", *foreign_keys)
     fanout = monitors.FanoutMonitor(feed.stream, foreign_keys, scratch_dir(spark, "stream"))
-    replay(spark, fanout.writer, feed)
-    return fanout.read()
+    replay(fanout.writer, feed)
+    return fanout.read(spark)
 
 
 def stream_daily_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,5 +118,5 @@ def stream_daily_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     feed = _feed(spark, data_dir, "recon_items", "booked_at", "received_at", *watched.values())
     days = monitors.daily_null_profile(feed.stream, "booked_at", "received_at", watched, scratch_dir(spark, "stream"))
-    replay(spark, days.writer, feed)
-    return days.read().withColumnRenamed("day", "booking_day")
+    replay(days.writer, feed)
+    return days.read(spark).withColumnRenamed("day", "booking_day")

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tabletwin.functions.sql import quoted
-from tabletwin.functions.values import as_join_key, without_nan
-from tabletwin.model.incremental import RunningCounts
+from tabletwin.functions.values import as_join_key, as_text, without_nan
+from tabletwin.model.incremental import saved, summary_of, write_moved_sizes
+from tabletwin.operators.melting import melt
 from tabletwin.runtime import union_all
 from tabletwin.sources import files
+from tabletwin.sources.store import TableStore
 from tabletwin.streaming.sinks import UpsertTable, with_progress
 
 
@@ -41,18 +43,34 @@ def orphan_monitor(
 
 
 class FanoutMonitor:
-    """Keeps the exact mean, median and maximum number of rows per foreign-key value current."""
+    """Keeps the exact mean, median and maximum number of rows per foreign-key value current.
+
+    The stream's state holds each key's count. A batch gets the new counts of its own keys beside its own rows,
+    which tells how each of these keys moves in the saved histogram; no other key is read.
+    """
 
     def __init__(self, children: DataFrame, foreign_keys: Sequence[str], folder: str) -> None:
-        self._spark, self._foreign_keys = children.sparkSession, foreign_keys
-        self._path = files.join(folder, "counts")
-        self.writer = with_progress(children.select(*map(quoted, foreign_keys)), folder).foreachBatch(self._merge)
+        self._foreign_keys, self._path = foreign_keys, files.join(folder, "summary")
+        keys = melt({"rows": children}, [("rows", key) for key in foreign_keys], value=as_text).dropna()
+        totals = keys.groupBy("subject", "value").agg(F.expr("count(*) AS after"))
+        self.writer = with_progress(union_all([keys, totals]), folder).outputMode("update").foreachBatch(self._move)
 
-    def _merge(self, rows: DataFrame, batch_no: int) -> None:
-        RunningCounts(self._spark, self._path, foreign_keys=self._foreign_keys).merge(batch_no, rows)
+    def read(self, spark: SparkSession) -> DataFrame:
+        store = TableStore(spark, self._path)
+        if "summary" not in store.parts:
+            return summary_of(saved(store, "sizes"), self._foreign_keys)
+        return store.read("summary")
 
-    def read(self) -> DataFrame:
-        return RunningCounts(self._spark, self._path, foreign_keys=self._foreign_keys).size_summary()
+    def _move(self, batch: DataFrame, batch_no: int) -> None:
+        store = TableStore(batch.sparkSession, self._path)
+        moves = batch.groupBy("subject", "value").agg(
+            F.expr("max(after) - count_if(after IS NULL) AS before"), F.expr("max(after) AS after")
+        )
+        # A replayed batch is written too: Spark saves the aggregation's state only as its rows are consumed.
+        sizes = write_moved_sizes(store, moves)
+        if batch_no > store.notes.get("last_batch", -1):
+            summary = store.write("summary", summary_of(store.read_parts([sizes]), self._foreign_keys))
+            store.commit({"sizes": [sizes], "summary": [summary]}, {"last_batch": batch_no})
 
 
 def daily_null_profile(

@@ -12,17 +12,17 @@ from pyspark.sql import functions as F
 from tabletwin.functions.sql import quoted
 from tabletwin.functions.text import redact
 from tabletwin.operators.scanning import DenyList, rule_counts
+from tabletwin.operators.skew import lookup
 from tabletwin.streaming.sinks import AppendTable, UpsertTable
 
 
 def with_known_flag(rows: DataFrame, key: str, parent_keys: DataFrame, flag: str) -> DataFrame:
-    """Add whether each row's ``key`` is among ``parent_keys``, a saved table with one column of distinct values.
+    """Add to a batch whether each row's ``key`` is among ``parent_keys``, one column of distinct values.
 
-    Both sides are plain scans, so Spark broadcasts small parents and splits the partitions of hot ones.
+    The rows of a hot key stay where they are and meet a broadcast of that key.
     """
-    known = parent_keys.toDF("_parent_key")
-    joined = rows.join(known, F.col(quoted(key)) == F.col("_parent_key"), "left")
-    return joined.withColumn(flag, F.col("_parent_key").isNotNull()).drop("_parent_key")
+    known = parent_keys.toDF(key).withColumn(flag, F.lit(True))
+    return lookup(rows, known, key).fillna({flag: False}).select(*map(quoted, rows.columns), flag)
 
 
 def redacted_log(logs: DataFrame, log_id: str, message: str, names: Iterable[str], folder: str) -> AppendTable:

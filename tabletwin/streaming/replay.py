@@ -21,8 +21,6 @@ MIN_STATE_PARTITION_BYTES = 512 << 10
 
 
 class Feed(Protocol):
-    total_bytes: int
-
     def release(self, wave: int) -> None:
         """Let one wave arrive."""
 
@@ -30,8 +28,8 @@ class Feed(Protocol):
 class TableFeed:
     """A table as a ``stream`` of Parquet files. Rows are dealt to the waves by hash, so many arrive out of order."""
 
-    def __init__(self, df: DataFrame, folder: str) -> None:
-        self._spark, self.total_bytes = df.sparkSession, input_bytes(df)
+    def __init__(self, spark: SparkSession, df: DataFrame, folder: str) -> None:
+        self._spark = spark
         self._held, self._arrived = files.join(folder, "held"), files.join(folder, "arrived")
         wave = F.expr(f"pmod(xxhash64({', '.join(map(quoted, df.columns))}), {WAVES})")
         df.withColumn("replay_wave", wave).write.partitionBy("replay_wave").parquet(self._held)
@@ -49,7 +47,7 @@ class LandingFeed:
     """A table of delivered files landing in ``folder``, each wave covering an equal span of ``arrived_at``."""
 
     def __init__(self, deliveries: DataFrame, folder: str) -> None:
-        self._deliveries, self._folder, self.total_bytes = deliveries, folder, input_bytes(deliveries)
+        self._deliveries, self._folder = deliveries, folder
         arrival = epoch_micros(deliveries.schema["arrived_at"])
         first, last = deliveries.selectExpr(f"coalesce(min({arrival}), 0)", f"coalesce(max({arrival}), 0)").first()
         self._wave = f"({arrival} - ({first})) DIV {(last - first) // WAVES + 1}"
@@ -63,19 +61,22 @@ def catch_up(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def replay(spark: SparkSession, writer: DataStreamWriter, *feeds: Feed) -> None:
-    """Release the waves one by one; the query is stopped after each and restarted for the next.
+def replay(writer: DataStreamWriter, *feeds: Feed) -> None:
+    """Release the waves one by one; the query is stopped after each and restarted for the next."""
+    for wave in range(WAVES):
+        for feed in feeds:
+            feed.release(wave)
+        catch_up(writer)
+
+
+def session_sized_for(*tables: DataFrame) -> SparkSession:
+    """A session of its own for replaying ``tables``, with the settings of theirs, which stays as it is.
 
-    Spark doesn't coalesce a stream's state partitions, and each costs files in every batch, so small feeds get
-    fewer than the session's number while they run.
+    Spark doesn't coalesce a stream's state partitions, and each costs files in every batch, so small tables get fewer.
     """
-    configured = spark.conf.get(SHUFFLE_PARTITIONS)
-    needed = 1 + sum(feed.total_bytes for feed in feeds) // MIN_STATE_PARTITION_BYTES
-    spark.conf.set(SHUFFLE_PARTITIONS, min(int(configured), needed))
-    try:
-        for wave in range(WAVES):
-            for feed in feeds:
-                feed.release(wave)
-            catch_up(writer)
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, configured)
+    spark = tables[0].sparkSession
+    session, needed = spark.newSession(), 1 + sum(map(input_bytes, tables)) // MIN_STATE_PARTITION_BYTES
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    session.conf.set(SHUFFLE_PARTITIONS, min(int(spark.conf.get(SHUFFLE_PARTITIONS)), needed))
+    return session

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -12,6 +12,12 @@ from tabletwin.functions.sql import quoted
 from tabletwin.sources import files
 from tabletwin.sources.store import TableStore
 
+Step = Callable[[DataFrame], DataFrame]
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 def with_progress(stream: DataFrame, folder: str) -> DataStreamWriter:
     """A writer that keeps its progress in ``folder`` and continues from there when started again."""
@@ -21,43 +27,60 @@ def with_progress(stream: DataFrame, folder: str) -> DataStreamWriter:
 class AppendTable:
     """A Parquet table that a stream adds rows to."""
 
-    def __init__(self, stream: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-        self._stream, self._path = stream, files.join(folder, "table")
+    def __init__(self, stream: DataFrame, folder: str) -> None:
+        self._schema, self._path = stream.schema, files.join(folder, "table")
         self.writer = with_progress(stream, folder).format("parquet").option("path", self._path)
-        if partition_by:
-            self.writer.partitionBy(*partition_by)
 
-    def read(self) -> DataFrame:
-        return self._stream.sparkSession.read.schema(self._stream.schema).parquet(self._path)
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(self._schema).parquet(self._path)
 
 
-class UpsertTable:
-    """A table with one current row per key, fed by the updates of a streaming aggregation.
+class BatchTable:
+    """A table to which each batch adds what the batch job ``prepare`` makes of it, exactly once.
 
-    A batch writes only the rows that changed; reading takes each key's latest, and old versions are compacted
-    away now and then. A key is absent while its latest row fails the condition ``present``.
+    ``merge`` reduces the rows of several batches. It runs when the table is read and when its parts are compacted,
+    so it must accept its own output. A batch therefore costs what it brings, whatever the table holds.
     """
 
-    def __init__(self, updates: DataFrame, folder: str, keys: Sequence[str], present: str = "true") -> None:
-        self._updates, self._path = updates, files.join(folder, "table")
-        self._keys, self._present = keys, present
-        self.writer = with_progress(updates, folder).outputMode("update").foreachBatch(self.upsert)
+    def __init__(self, stream: DataFrame, folder: str, prepare: Step = _unchanged, merge: Step = _unchanged) -> None:
+        self._schema, self._path = stream.schema, files.join(folder, "table")
+        self._prepare, self._merge = prepare, merge
+        self.writer = with_progress(stream, folder).outputMode("update").foreachBatch(self.add)
 
-    def upsert(self, changed: DataFrame, batch_no: int) -> None:
-        """Commit one batch of changed rows. A batch that is replayed after a restart changes nothing."""
-        store = TableStore(changed.sparkSession, self._path)
-        # A replayed batch is written too: Spark saves the aggregation's state only as its rows are consumed.
-        part = store.write("rows", changed.withColumn("_batch_no", F.lit(batch_no).cast("bigint")))
+    def add(self, batch: DataFrame, batch_no: int) -> None:
+        """Commit one batch. A batch that is replayed after a restart changes nothing."""
+        store = TableStore(batch.sparkSession, self._path)
+        # A replayed batch is written too: Spark saves an aggregation's state only as its rows are consumed.
+        part = store.write("rows", self._prepared(batch, batch_no))
         if batch_no > store.notes.get("last_batch", -1):
-            store.commit({"rows": store.with_part("rows", part, self._current)}, {"last_batch": batch_no})
+            store.commit({"rows": store.with_part("rows", part, self._merge)}, {"last_batch": batch_no})
 
-    def read(self) -> DataFrame:
-        spark = self._updates.sparkSession
+    def read(self, spark: SparkSession) -> DataFrame:
         store = TableStore(spark, self._path)
         if "rows" not in store.parts:
-            return spark.createDataFrame([], self._updates.schema)
-        return self._current(store.read("rows")).drop("_batch_no")
+            return self._prepared(spark.createDataFrame([], self._schema), 0)
+        return self._merge(store.read("rows"))
+
+    def _prepared(self, batch: DataFrame, batch_no: int) -> DataFrame:
+        return self._prepare(batch)
+
+
+class UpsertTable(BatchTable):
+    """A table with one current row per key, fed by the updates of a streaming aggregation.
+
+    A key is absent while its latest row fails the condition ``present``.
+    """
+
+    def __init__(self, updates: DataFrame, folder: str, keys: Sequence[str], present: str = "true") -> None:
+        super().__init__(updates, folder, merge=self._latest)
+        self._keys, self._present = keys, present
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return super().read(spark).where(self._present).drop("_batch_no")
+
+    def _prepared(self, batch: DataFrame, batch_no: int) -> DataFrame:
+        return batch.withColumn("_batch_no", F.lit(batch_no).cast("bigint"))
 
-    def _current(self, versions: DataFrame) -> DataFrame:
+    def _latest(self, versions: DataFrame) -> DataFrame:
         age = F.expr(f"row_number() OVER (PARTITION BY {', '.join(map(quoted, self._keys))} ORDER BY _batch_no DESC)")
-        return versions.withColumn("_age", age).where("_age = 1").where(self._present).drop("_age")
+        return versions.withColumn("_age", age).where("_age = 1").drop("_age")

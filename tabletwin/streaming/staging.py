@@ -9,40 +9,60 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabletwin.functions.sql import quoted
+from tabletwin.runtime import small_frame
 from tabletwin.sources import csv_types, files
-from tabletwin.sources.csv_records import stream_records
-from tabletwin.streaming.sinks import AppendTable, UpsertTable
+from tabletwin.sources.csv_records import RECORD_COLUMNS, read_records_of
+from tabletwin.streaming.sinks import BatchTable
+
+FILES_PER_BATCH = 10_000
+FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 class CsvStagingStream:
     """Stages the CSV files that land in ``watched`` under a declared schema, each exactly once.
 
-    Accepted and rejected records are two partitions of one table, so a batch commits both or neither.
+    The stream carries only the files' names, so a batch reads them like any delivery, large ones in splits.
+    Accepted and rejected records are rows of one table, so a batch commits both or neither.
     """
 
     def __init__(self, spark: SparkSession, watched: str, schema: StructType, folder: str) -> None:
         files.make_folder(spark, watched)
-        sorted_out = csv_types.with_rejection(stream_records(spark, watched), schema).selectExpr(
+        options = {"maxFilesPerTrigger": FILES_PER_BATCH, "recursiveFileLookup": True}
+        reader = spark.readStream.format("binaryFile").options(**options)
+        arriving = reader.schema(FILE_COLUMNS).load(files.without_globbing(watched)).select("path", "length")
+        self._schema, self._table = schema, BatchTable(arriving, folder, self._sorted_out)
+        self.writer = self._table.writer
+
+    def staged(self, spark: SparkSession) -> DataFrame:
+        return self._table.read(spark).where("is_accepted").select("file_id", "accepted.*")
+
+    def quarantine(self, spark: SparkSession) -> DataFrame:
+        return self._table.read(spark).where("NOT is_accepted").select("file_id", "rejected.*")
+
+    def _sorted_out(self, arrived: DataFrame) -> DataFrame:
+        spark, sizes = arrived.sparkSession, dict(arrived.collect())
+        nothing = small_frame(spark, [], RECORD_COLUMNS)
+        records = read_records_of(spark, list(sizes), sum(sizes.values())) if sizes else nothing
+        return csv_types.with_rejection(records, self._schema).selectExpr(
             "file_id",
-            f"IF(reason IS NULL, struct({', '.join(csv_types.typed_columns(schema))}), NULL) AS accepted",
+            "reason IS NULL AS is_accepted",
+            f"IF(reason IS NULL, struct({', '.join(csv_types.typed_columns(self._schema))}), NULL) AS accepted",
             "IF(reason IS NULL, NULL, struct(file, record_no, fields, reason)) AS rejected",
-            "IF(reason IS NULL, 'accepted', 'rejected') AS status",
         )
-        self._table = AppendTable(sorted_out, folder, partition_by=["status"])
-        self.writer = self._table.writer
 
-    def staged(self) -> DataFrame:
-        return self._table.read().where("status = 'accepted'").select("file_id", "accepted.*")
 
-    def quarantine(self) -> DataFrame:
-        return self._table.read().where("status = 'rejected'").select("file_id", "rejected.*")
+def latest_per_key(rows: DataFrame, key: str, newest_by: Sequence[str], folder: str) -> BatchTable:
+    """One whole row per ``key``, the greatest by ``newest_by`` in whatever order rows come, and its ``deliveries``.
 
-
-def latest_per_key(rows: DataFrame, key: str, newest_by: Sequence[str], folder: str) -> UpsertTable:
-    """One whole row per ``key``, the greatest by ``newest_by`` in whatever order rows come, and its ``deliveries``."""
+    The stream keeps no state: a batch adds its own winners and counts, and these are merged like the rows were.
+    """
     others = [column for column in rows.columns if column not in (key, *newest_by)]
-    winners = rows.groupBy(quoted(key)).agg(
-        F.max(F.struct(*map(quoted, [*newest_by, *others]))).alias("_winner"), F.count("*").alias("deliveries")
-    )
-    current = winners.select("*", "_winner.*").select(*map(quoted, rows.columns), "deliveries")
-    return UpsertTable(current, folder, [key])
+
+    def winners(candidates: DataFrame) -> DataFrame:
+        reduced = candidates.groupBy(quoted(key)).agg(
+            F.max(F.struct(*map(quoted, [*newest_by, *others]))).alias("_winner"),
+            F.sum("deliveries").alias("deliveries"),
+        )
+        return reduced.select("*", "_winner.*").select(*map(quoted, rows.columns), "deliveries")
+
+    return BatchTable(rows.withColumn("deliveries", F.lit(1).cast("bigint")), folder, winners, winners)

@@ -12,11 +12,11 @@ from tabletwin.plans.settings import Settings
 from tabletwin.plans.synthesis import Synthesis
 from tabletwin.runtime import scratch_dir, small_frame
 from tabletwin.sources import store
-from tabletwin.streaming.monitors import orphan_monitor
-from tabletwin.streaming.replay import catch_up
-from tabletwin.streaming.sinks import UpsertTable
+from tabletwin.streaming.monitors import FanoutMonitor, orphan_monitor
+from tabletwin.streaming.privacy import with_known_flag
+from tabletwin.streaming.replay import catch_up, session_sized_for
 from tabletwin.streaming.staging import latest_per_key
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import assert_same_rows, frame, physical_plan, tuples
 
 
 def test_each_stage_runs_alone_from_the_command_line(spark, tmp_path, monkeypatch, capsys):
@@ -42,6 +42,7 @@ def test_each_stage_runs_alone_from_the_command_line(spark, tmp_path, monkeypatc
     assert "Columns match; 0 orphan rows." in capsys.readouterr().out
     command_line.main(["assess", str(settings_file)])
     assert capsys.readouterr().out.count("family sizes") == 3
+    assert len(json.loads((work / "reports/scorecard.json").read_text())) == 22
 
     made = {table: frame(df) for table, df in Synthesis(spark, Settings(str(work))).synthetic_tables().items()}
     assert len(made["accounts"]) == 120 and not made["accounts"].client.str.startswith("CLIENT").any()
@@ -84,7 +85,7 @@ def test_a_batch_replayed_after_a_crash_changes_nothing(spark, tmp_path, monkeyp
     catch_up(table.writer)
 
     def crash_after_commit(changed, batch_no):
-        UpsertTable.upsert(table, changed, batch_no)
+        table.add(changed, batch_no)
         raise OSError("lost before the progress was saved")
 
     inbox.send((1, 4, "old"))
@@ -93,7 +94,48 @@ def test_a_batch_replayed_after_a_crash_changes_nothing(spark, tmp_path, monkeyp
     restarted = latest_per_key(inbox.stream, "id", ["version"], str(tmp_path / "out"))
     inbox.send((1, 5, "new"), (3, None, None))
     catch_up(restarted.writer)
-    assert_same_rows(restarted.read(), [(1, 5, "new", 3), (2, 1, "only", 1), (3, None, None, 1)])
+    assert_same_rows(restarted.read(spark), [(1, 5, "new", 3), (2, 1, "only", 1), (3, None, None, 1)])
+    assert not (tmp_path / "out/progress/state").exists()
+
+
+def test_family_sizes_stay_right_when_a_batch_is_replayed(spark, tmp_path, monkeypatch):
+    inbox, commit = Inbox(spark, tmp_path / "in", "up int"), store.TableStore.commit
+    monitor = FanoutMonitor(inbox.stream, ["up"], str(tmp_path / "out"))
+
+    def crash_after_commit(*arguments):
+        commit(*arguments)
+        raise OSError("lost before the progress was saved")
+
+    inbox.send((1,), (1,), (2,), (None,))
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="lost before"):
+        patched.setattr(store.TableStore, "commit", crash_after_commit)
+        catch_up(monitor.writer)
+    inbox.send((1,), (3,))
+    catch_up(monitor.writer)
+    assert tuples(monitor.read(spark)) == [("up", 3, 5, 5 / 3, 1.0, 3)]
+
+
+def test_compaction_leaves_older_parts_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MAX_PARTS", 1)
+    table = store.TableStore(spark, str(tmp_path))
+    for number in range(7):
+        table.commit({"t": table.with_part("t", table.write("t", spark.range(number, number + 1)), lambda rows: rows)})
+    assert [part.level for part in table.parts["t"]] == [2, 1, 0]
+    assert_same_rows(table.read("t"), tuples(spark.range(7)))
+
+
+def test_the_rows_of_a_hot_account_are_checked_without_a_shuffle(spark, as_if_large):
+    rows = spark.range(300).selectExpr("IF(id % 3 = 0, 0, id) AS account")
+    checked = with_known_flag(rows, "account", spark.range(2), "known")
+    assert "BroadcastHashJoin" in physical_plan(checked)
+    assert_same_rows(checked, [(account, account < 2) for (account,) in tuples(rows)])
+
+
+def test_a_replay_sizes_its_own_session_only(spark, configure):
+    configure({"spark.tabletwin.hotKeyRows": "7"})
+    session = session_sized_for(spark.range(3))
+    assert [each.conf.get("spark.sql.shuffle.partitions") for each in (spark, session)] == ["4", "1"]
+    assert session.conf.get("spark.tabletwin.hotKeyRows") == "7"
 
 
 def test_an_orphan_is_listed_until_its_parent_comes(spark, tmp_path):
@@ -102,8 +144,8 @@ def test_an_orphan_is_listed_until_its_parent_comes(spark, tmp_path):
     children.send((1, "b"), (1, "a"), (2, "c"), (None, "d"))
     parents.send((2,))
     catch_up(orphans.writer)
-    assert tuples(orphans.read().drop("has_parent")) == [(1, 2, "a")]
+    assert tuples(orphans.read(spark).drop("has_parent")) == [(1, 2, "a")]
     parents.send((1,))
     children.send((2, "e"))
     catch_up(orphans.writer)
-    assert tuples(orphans.read()) == []
+    assert tuples(orphans.read(spark)) == []
