@@ -55,7 +55,8 @@ def build(points: np.ndarray, leaf_points: int) -> tuple[KdTree, np.ndarray]:
 
 
 def nearest_points(points: np.ndarray, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each probe, the number of its nearest point and the distance to it."""
+    """For each probe, the number of its nearest point and the distance to it. Equal points are searched once."""
+    points, numbers = np.unique(points, axis=0, return_index=True)
     tree, members = build(points, LEAF_POINTS)
     nearest, distance = np.zeros(len(probes), np.int64), np.full(len(probes), np.inf)
 
@@ -73,4 +74,4 @@ def nearest_points(points: np.ndarray, probes: np.ndarray) -> tuple[np.ndarray,
         chunk = slice(start, start + PROBES_AT_ONCE)
         owner, leaf = tree.leaves_within(probes[chunk], distance[chunk])
         visit(start + owner, leaf)
-    return nearest, distance
+    return numbers[nearest], distance

@@ -20,7 +20,7 @@ from tabletwin.functions import kdtree
 from tabletwin.functions.sql import double_literal, quoted
 from tabletwin.functions.values import as_number, as_text
 from tabletwin.operators.skew import lookup
-from tabletwin.runtime import concurrently, materialize
+from tabletwin.runtime import broadcast_if_few, concurrently, materialize, union_all
 
 TILE_ROWS = 200_000
 MAX_TILES = 1 << 16
@@ -61,6 +61,7 @@ def closest_records(
     found = _search_in_tiles(
         points.groupBy(*place).agg(F.expr("min(real_key) AS real_key")),
         probes.select(*place).distinct(),
+        tile_rows,
         max(tile_rows, math.ceil(rows / MAX_TILES)),
         ((low - mean) * weight - NUDGE, (high - mean) * weight + NUDGE),
     )
@@ -86,8 +87,8 @@ def _nudged(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return _coordinates(rows) + rows["nudge"].to_numpy()[:, None]
 
 
-def _search_in_tiles(points: DataFrame, probes: DataFrame, tile_rows: int, bounds: Bounds) -> DataFrame:
-    """Search for distinct ``probes`` among distinct ``points``."""
+def _search_in_tiles(points: DataFrame, probes: DataFrame, task_rows: int, tile_rows: int, bounds: Bounds) -> DataFrame:
+    """Search for distinct ``probes`` among distinct ``points``. A task holds about ``task_rows`` of each."""
     spark, place = points.sparkSession, probes.columns
     nudge = F.expr(f"{NUDGE}D * xxhash64({', '.join(_axes(place))}) / {2**63}D")
     points = materialize(points.withColumn("nudge", nudge))
@@ -97,11 +98,15 @@ def _search_in_tiles(points: DataFrame, probes: DataFrame, tile_rows: int, bound
         lambda: materialize(_with_tiles(points, tilings)),
         lambda: materialize(_with_tiles(probes.withColumn("nudge", nudge), tilings)),
     )
-    at_home = materialize(_search_balanced(points, probes, tile_rows))
+    at_home = materialize(_nearest(_search_balanced(points, probes, task_rows), place))
     reaching = at_home.where("distance > 0").selectExpr(*place, "0D AS nudge", "distance AS reach", "tile AS home")
     elsewhere = _with_tiles(reaching, tilings).where("tile != home").select(*place, "tile")
-    candidates = at_home.unionByName(_search_balanced(points, materialize(elsewhere), tile_rows))
-    return candidates.groupBy(*place).agg(F.expr("min(struct(distance, real_key)) AS best")).select(*place, "best.*")
+    return _nearest(at_home.unionByName(_search_balanced(points, materialize(elsewhere), task_rows)), place)
+
+
+def _nearest(candidates: DataFrame, place: Sequence[str]) -> DataFrame:
+    best = F.expr("min(struct(distance, real_key, tile)) AS best")
+    return candidates.groupBy(*place).agg(best).select(*place, "best.*")
 
 
 def _tilings(points: DataFrame, tile_rows: int, bounds: Bounds) -> dict[str, kdtree.KdTree]:
@@ -143,22 +148,22 @@ def _with_tiles(df: DataFrame, tilings: Broadcast) -> DataFrame:
     return df.mapInArrow(assign, StructType([*df.schema]).add("tile", "long")).drop("nudge")
 
 
-def _search_balanced(points: DataFrame, probes: DataFrame, tile_rows: int) -> DataFrame:
-    """Search per tile. A tile with too many probes is copied, and its probes are dealt over the copies.
+def _search_balanced(points: DataFrame, probes: DataFrame, task_rows: int) -> DataFrame:
+    """Search per tile. A tile's points and probes are dealt into parts of ``task_rows``, and every two parts meet."""
+    tile, sides = ["_block", "tile"], {"points": points, "probes": probes}
+    members = union_all(df.selectExpr(*tile, f"'{side}' AS side") for side, df in sides.items())
+    parts = [F.expr(f"greatest(1, ceil(count_if(side = '{side}') / {task_rows})) AS {side}") for side in sides]
+    crowded = broadcast_if_few(members.groupBy(*tile).agg(*parts).where("points * probes > 1"), 4 * MAX_TILES)
 
-    The list of such tiles is broadcast; ``tile_rows`` grows with the data to keep it near ``MAX_TILES`` at most.
-    """
-    tile = ["_block", "tile"]
-    crowded = probes.groupBy(*tile).agg(F.expr(f"ceil(count(*) / {tile_rows}) AS copies")).where("copies > 1")
+    def dealt(own: str, other: str) -> DataFrame:
+        return sides[own].join(crowded, tile, "left").selectExpr(
+            "* EXCEPT (points, probes)",
+            f"pmod(xxhash64({', '.join(_axes(probes.columns))}), coalesce({own}, 1)) AS {own}_part",
+            f"explode(sequence(0L, coalesce({other}, 1) - 1)) AS {other}_part",
+        )
 
-    def with_copy(df: DataFrame, copy: str) -> DataFrame:
-        return df.join(F.broadcast(crowded), tile, "left").selectExpr("* EXCEPT (copies)", f"{copy} AS copy")
-
-    return _search(
-        with_copy(points, "explode(sequence(0L, coalesce(copies, 1) - 1))"),
-        with_copy(probes, f"pmod(xxhash64({', '.join(_axes(probes.columns))}), coalesce(copies, 1))"),
-        [*tile, "copy"],
-    )
+    found = _search(dealt("points", "probes"), dealt("probes", "points"), [*tile, "points_part", "probes_part"])
+    return found.where("distance IS NOT NULL").drop("points_part", "probes_part")
 
 
 def _search(points: DataFrame, probes: DataFrame, group: list[str]) -> DataFrame:
