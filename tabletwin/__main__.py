@@ -16,8 +16,7 @@ from tabletwin.plans.synthesis import Synthesis
 from tabletwin.session import build_session
 from tabletwin.sources import files
 
-STAGES = ("ingest", "inspect", "setup", "train", "generate", "validate", "run", "assess")
-SHOWN_ROWS = 1_000
+STAGES = ("ingest", "inspect", "setup", "audit", "train", "generate", "validate", "run", "assess")
 
 
 def _arguments(argv: Sequence[str] | None) -> argparse.Namespace:
@@ -51,7 +50,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if isinstance(outcome, ValidationReport):
         print(outcome.to_markdown())
     elif isinstance(outcome, DataFrame):
-        outcome.show(SHOWN_ROWS, truncate=False)
+        outcome.show(outcome.count(), truncate=False)
 
 
 if __name__ == "__main__":

@@ -18,9 +18,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, TimestampType
 
 from tabletwin.functions.siphash import siphash
+from tabletwin.functions.sql import quoted
+from tabletwin.functions.values import EPOCH, LAST_MICROSECOND, MICROSECOND, epoch_micros
 
 # An alphabet is its first code point and its size.
 Alphabet = tuple[int, int]
@@ -31,6 +33,11 @@ DIGITS: Alphabet = (ord("0"), 10)
 FEISTEL_PASSES = 8
 SHORT_KEY = 20
 CHUNK_BYTES = 1 << 20
+# Dates are permuted within blocks of 2^12 days and timestamps within blocks of 2^28 seconds, about a decade each.
+DAY_BLOCK_BITS = 12
+SECOND_BLOCK_BITS = 28
+VALID_SECONDS = range(-62_135_596_800, LAST_MICROSECOND // 10**6 + 1)
+VALID_DAYS = range(VALID_SECONDS.start // 86_400, VALID_SECONDS.stop // 86_400)
 
 
 class MissingSaltError(ValueError):
@@ -50,6 +57,24 @@ def mask_one_to_one(column: Column | str, salt: str | None) -> Column:
     return _per_distinct_value(partial(_permute, key=_derived_key(salt, b"permute")), column)
 
 
+def mask_time_key(field: StructField, salt: str | None) -> Column:
+    """Permute a date or timestamp column onto valid values of its type nearby. Fractions of a second stay."""
+    key, is_date = _derived_key(salt, b"time"), isinstance(field.dataType, DateType)
+
+    @F.arrow_udf(LongType())
+    def permuted(numbers: pa.Array) -> pa.Array:
+        block = (DAY_BLOCK_BITS, VALID_DAYS) if is_date else (SECOND_BLOCK_BITS, VALID_SECONDS)
+        masked = _permute_in_blocks(numbers.fill_null(0).to_numpy(), key, *block)
+        return pa.array(masked, mask=numbers.is_null().to_numpy(zero_copy_only=False))
+
+    if is_date:
+        return F.date_from_unix_date(permuted(F.unix_date(quoted(field.name))).cast("int"))
+    fraction = f"pmod({epoch_micros(field)}, 1000000)"
+    micros = permuted(F.expr(f"({epoch_micros(field)} - {fraction}) DIV 1000000")) * 10**6 + F.expr(fraction)
+    has_zone = isinstance(field.dataType, TimestampType)
+    return F.timestamp_micros(micros) if has_zone else F.expr(EPOCH) + F.expr(MICROSECOND) * micros
+
+
 def mask_compatible(column: Column | str, salt: str | None) -> Column:
     """The mask of earlier releases, for extracts that must join with ones already handed out.
 
@@ -184,6 +209,20 @@ def _permute_as_numbers(texts: list[str], key: bytes) -> list[str]:
     return characters.texts(digits[used])
 
 
+def _permute_in_blocks(numbers: np.ndarray, key: bytes, bits: int, valid: range) -> np.ndarray:
+    """A Feistel network on the low ``bits``. A valid number that it takes out of ``valid`` goes through it again."""
+    numbers, keys, half = numbers.astype(np.int64), np.frombuffer(key[:16], "<u8")[:, None], bits // 2
+    pending = np.flatnonzero((numbers >= valid.start) & (numbers < valid.stop))
+    while len(pending):
+        current = numbers[pending].view(np.uint64)
+        for number in range(FEISTEL_PASSES):
+            changed = np.uint64((1 << half) - 1 << half * (number % 2))
+            current ^= siphash(keys.repeat(len(current), axis=1), (current & ~changed) << 8 | number) & changed
+        numbers[pending] = current.view(np.int64)
+        pending = pending[(numbers[pending] < valid.start) | (numbers[pending] >= valid.stop)]
+    return numbers
+
+
 def _twist(texts: list[str], key: bytes) -> list[str]:
     characters = _Characters(texts, partial(_alphabet, is_digit=str.isdigit))
     sizes = iter(characters.sizes.tolist())

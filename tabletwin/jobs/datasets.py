@@ -9,10 +9,6 @@ from tabletwin.runtime import concurrently, union_all
 from tabletwin.schema import Link, Tables
 from tabletwin.sources.parquet import read_tables
 
-# The jobs mask invented data, so their default salts are no secret. Private data needs a salt of its own.
-EXAMPLE_SALT = "test-salt"
-OTHER_EXAMPLE_SALT = "other-salt"
-
 DESK_KEYS = {"accounts": "account_number", "exceptions": "exception_id", "items": "item_id", "matches": "item_id"}
 DESK_KEY_COLUMNS = ("account_number", "exception_id", "item_id")
 

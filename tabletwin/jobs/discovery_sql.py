@@ -116,6 +116,32 @@ INFERRED_SCHEMA = f"""
            IF(in_primary_key OR is_parent OR parents != '', 'id', type_role) AS role, role = 'id' AS masked
     FROM marked"""
 
+_TEXTS = columns_of(RECON, "string")
+_TEXT_VALUES = union(f"SELECT '{t}' AS t, '{c}' AS c, {c} AS v, count(*) AS n FROM {t} GROUP BY ALL" for t, c in _TEXTS)
+
+
+def _without_blanks(table: str) -> str:
+    blanks = ", ".join(f"nullif({c}, '') AS {c}" for t, c in _TEXTS if t == table)
+    return f"{table} AS MATERIALIZED (SELECT * REPLACE ({blanks}) FROM main.{table})"
+
+
+EXPOSED_IDENTIFIERS = f"""
+    WITH {", ".join(map(_without_blanks, RECON))},
+    texts AS MATERIALIZED (FROM ({_TEXT_VALUES}) WHERE v IS NOT NULL),
+    crowds AS (
+        SELECT t, c, count(v) AS distinct_values, coalesce(sum(n), 0)::BIGINT AS filled_rows,
+               coalesce(sum(n) FILTER (n < 5), 0)::BIGINT AS rare_rows, 10 * rare_rows > filled_rows AS revealing
+        FROM (VALUES {", ".join(map(repr, _TEXTS))}) AS listed (t, c) LEFT JOIN texts USING (t, c) GROUP BY t, c),
+    held AS (
+        SELECT a.t, a.c, count(*) AS shared
+        FROM texts a JOIN texts b ON a.v = b.v AND a.t != b.t JOIN crowds ON crowds.t = b.t AND crowds.c = b.c
+        WHERE revealing GROUP BY a.t, a.c, b.t, b.c)
+    SELECT *, identifying AND NOT masked AS exposed FROM (
+        SELECT table_name, column_name, masked, filled_rows, rare_rows,
+               revealing OR EXISTS (FROM held WHERE held.t = crowds.t AND held.c = crowds.c
+                                    AND shared / distinct_values >= 0.9) AS identifying
+        FROM crowds JOIN ({INFERRED_SCHEMA}) ON t = table_name AND c = column_name)"""
+
 
 def _declared(t: str, c: str) -> str:
     key = STAR_KEYS[t] or ("l_orderkey", "l_linenumber")

@@ -1,4 +1,7 @@
-"""Masking, redaction, source scans and the audits that check them."""
+"""Masking, redaction, source scans and the audits that check them.
+
+A job that masks takes its salt as an argument or from ``SYNTHETIC_DATA_SALT``, and fails without one.
+"""
 
 from __future__ import annotations
 
@@ -9,18 +12,24 @@ from pyspark.sql import functions as F
 
 from tabletwin.functions import masks
 from tabletwin.functions.values import as_text
-from tabletwin.jobs.datasets import DESK_KEY_COLUMNS, EXAMPLE_SALT, OTHER_EXAMPLE_SALT, RECON
+from tabletwin.jobs.datasets import DESK_KEY_COLUMNS, RECON
 from tabletwin.operators import masking, redaction, scanning
-from tabletwin.operators.masking import PrivacyRules
+from tabletwin.operators.cleaning import blank_to_null
+from tabletwin.operators.exposure import EXPOSURE_COLUMNS
+from tabletwin.operators.masking import PrivacyRules, required_salt
 from tabletwin.operators.melting import ColumnName, label_columns, melt
 from tabletwin.operators.skew import lookup
-from tabletwin.runtime import materialize, scratch_dir, spread
+from tabletwin.plans.settings import Settings
+from tabletwin.plans.synthesis import Synthesis
+from tabletwin.runtime import materialize, scratch_dir, small_frame, spread
 from tabletwin.schema import Tables
 from tabletwin.sources.parquet import read_table, read_tables
 from tabletwin.sources.store import TableStore
 
 logger = logging.getLogger(__name__)
 
+OTHER_SALT_VARIABLE = "SYNTHETIC_DATA_OTHER_SALT"
+
 
 def _distinct_values(spark: SparkSession, data_dir: str, columns: list[ColumnName]) -> DataFrame:
     values = spread(melt(read_tables(spark, data_dir, dict(columns)), columns, original=as_text).dropna().distinct())
@@ -36,9 +45,10 @@ def _written_masked(
 
 
 def mask_column(
-    spark: SparkSession, data_dir: str, salt: str = EXAMPLE_SALT, other_salt: str = OTHER_EXAMPLE_SALT
+    spark: SparkSession, data_dir: str, salt: str | None = None, other_salt: str | None = None
 ) -> DataFrame:
     """Each item's narrative beside its masks under two salts."""
+    salt, other_salt = required_salt(salt), required_salt(other_salt, OTHER_SALT_VARIABLE)
     return spread(read_table(spark, data_dir, "recon_items").select("item_id", "narrative")).select(
         "item_id",
         "narrative",
@@ -47,16 +57,17 @@ def mask_column(
     )
 
 
-def mask_column_compatible(spark: SparkSession, data_dir: str, salt: str = EXAMPLE_SALT) -> DataFrame:
+def mask_column_compatible(spark: SparkSession, data_dir: str, salt: str | None = None) -> DataFrame:
     """Account numbers and clients beside the masks that earlier releases gave them."""
     values = _distinct_values(spark, data_dir, [("recon_accounts", "account_number"), ("recon_accounts", "client")])
-    return values.withColumn("masked", masks.mask_compatible("original", salt))
+    return values.withColumn("masked", masks.mask_compatible("original", required_salt(salt)))
 
 
 def mask_keys_one_to_one(
-    spark: SparkSession, data_dir: str, salt: str = EXAMPLE_SALT, other_salt: str = OTHER_EXAMPLE_SALT
+    spark: SparkSession, data_dir: str, salt: str | None = None, other_salt: str | None = None
 ) -> DataFrame:
     """Dense order numbers and item ids beside their collision-free masks under two salts."""
+    salt, other_salt = required_salt(salt), required_salt(other_salt, OTHER_SALT_VARIABLE)
     return _distinct_values(spark, data_dir, [("orders", "o_orderkey"), ("recon_items", "item_id")]).withColumns(
         {
             "masked": masks.mask_one_to_one("original", salt),
@@ -66,7 +77,7 @@ def mask_keys_one_to_one(
 
 
 def mask_tables(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, salt: str | None = EXAMPLE_SALT
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, salt: str | None = None
 ) -> DataFrame:
     """Write the private tables masked by the hand-edited rules.
 
@@ -80,7 +91,7 @@ def mask_tables(
 
 
 def masked_join_totals(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, salt: str = EXAMPLE_SALT
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, salt: str | None = None
 ) -> DataFrame:
     """Item totals per line of business and exception type, joined over masked keys only.
 
@@ -107,7 +118,7 @@ def masked_join_totals(
     )
 
 
-def mask_collision_audit(spark: SparkSession, data_dir: str, salt: str = EXAMPLE_SALT) -> DataFrame:
+def mask_collision_audit(spark: SparkSession, data_dir: str, salt: str | None = None) -> DataFrame:
     """How many keys the plain mask would merge: many dense integers, hardly any long identifiers."""
     keys = {
         "customer": "c_custkey",
@@ -118,6 +129,17 @@ def mask_collision_audit(spark: SparkSession, data_dir: str, salt: str = EXAMPLE
     return masking.collision_audit(read_tables(spark, data_dir, keys), list(keys.items()), salt)
 
 
+def unmasked_identifier_audit(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Infer the privacy rules, and tell which text columns would still show identifying real values in an export.
+
+    The work folder gets a report of these columns, and proposed rules that mask them beside the inferred ones.
+    """
+    tables = {table: blank_to_null(df) for table, df in read_tables(spark, data_dir, RECON).items()}
+    run = Synthesis(spark, Settings(work_dir or scratch_dir(spark, "audit")), tables)
+    run.setup()
+    return small_frame(spark, run.exposure(), EXPOSURE_COLUMNS)
+
+
 def redact_run_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log messages with the values of all columns in the privacy rules hidden."""
     logs, rules = read_tables(spark, data_dir, ["run_logs", "mask_rules"]).values()

@@ -26,18 +26,18 @@ MAX_BROADCAST_SAMPLE = 2_000_000
 RATIO_COLUMNS = "child_distinct bigint, matched_distinct bigint, match_ratio double, parent_coverage double"
 
 
-def inclusion_ratios(tables: Tables, keys: Sequence[ColumnName], row_counts: dict[str, int]) -> DataFrame:
+def inclusion_ratios(tables: Tables, keys: Sequence[ColumnName], row_counts: dict[str, int] | None = None) -> DataFrame:
     """For every column and each of ``keys`` in another table, if their types can be compared:
 
-    ``match_ratio``, the share of the column's distinct values found in the key, and ``parent_coverage``, the
-    share of the parent's rows these stand for. Columns without values are left out. All pairs are measured
-    by a single shuffle of the distinct values, not by one join per pair.
+    ``match_ratio``, the share of the column's distinct values found in the key, and, given ``row_counts``,
+    ``parent_coverage``, the share of the parent's rows these stand for. Columns without values are left out.
+    All pairs are measured by a single shuffle of the distinct values, not by one join per pair.
     """
     pairs = _comparable_pairs(tables, comparable_columns(tables), keys)
     if not pairs:
         return small_frame(session_of(tables), [], f"{LINK_COLUMNS}, {RATIO_COLUMNS}")
     columns = list(dict.fromkeys(column for pair in pairs for column in pair))
-    parent_rows = double_array(row_counts[table] for table, _ in columns)
+    parent_rows = f"{double_array(row_counts[table] for table, _ in columns)}[parent]" if row_counts else "double(NULL)"
     narrow = {
         table: spread(tables[table].select(*(quoted(column) for owner, column in columns if owner == table)))
         for table in dict(columns)
@@ -47,7 +47,7 @@ def inclusion_ratios(tables: Tables, keys: Sequence[ColumnName], row_counts: dic
     return _pair_counts(values, "holders", columns, pairs).selectExpr(
         "* EXCEPT (parent)",
         "matched_distinct / child_distinct AS match_ratio",
-        f"matched_distinct / {parent_rows}[parent] AS parent_coverage",
+        f"matched_distinct / {parent_rows} AS parent_coverage",
     )
 
 

@@ -5,14 +5,15 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from tabletwin.functions import masks
-from tabletwin.functions.values import as_text
+from tabletwin.functions.values import as_text, role_of
 from tabletwin.operators.melting import COLUMN_LABEL, ColumnName, label_columns, melt
 from tabletwin.runtime import session_of, small_frame, spread, union_all, with_labels
 from tabletwin.schema import RelationalSchema, Tables
@@ -21,18 +22,26 @@ SALT_VARIABLE = "SYNTHETIC_DATA_SALT"
 MAX_RULES = 100_000
 
 
+def required_salt(given: str | None = None, variable: str = SALT_VARIABLE) -> str:
+    """The ``given`` salt, or else the one in the environment ``variable``. Having none is an error."""
+    salt = os.environ.get(variable) if given is None else given
+    if not salt:
+        raise masks.MissingSaltError(f"Masking needs a salt: pass one or set {variable}.")
+    return salt
+
+
 @dataclass(frozen=True)
 class PrivacyRules:
     """Which columns to mask, and where the salt is found. The salt itself is never part of the rules.
 
-    Columns named in ``key_columns`` get the one-to-one mask in every table. With ``compatible``, all columns
-    get the mask of earlier releases instead, which can merge keys.
+    Columns named in ``key_columns`` get the one-to-one mask in every table. The columns named in
+    ``compatible``, or all if it is true, get the mask of earlier releases instead, which can merge keys.
     """
 
     columns: dict[str, tuple[str, ...]]
     key_columns: frozenset[str] = frozenset()
     salt_variable: str = SALT_VARIABLE
-    compatible: bool = False
+    compatible: bool | Sequence[str] = False
 
     @classmethod
     def for_schema(
@@ -40,12 +49,13 @@ class PrivacyRules:
         schema: RelationalSchema,
         also_mask: Mapping[str, Sequence[str]] | None = None,
         salt_variable: str = SALT_VARIABLE,
+        compatible: bool | Sequence[str] = False,
     ) -> PrivacyRules:
         """Mask primary keys and both ends of every link, so all joins survive, plus the ``also_mask`` columns."""
         ids = {table: schema.id_columns(table) for table in schema.tables}
         columns = {table: tuple(dict.fromkeys([*ids[table], *(also_mask or {}).get(table, ())])) for table in ids}
         key_columns = frozenset(column for names in ids.values() for column in names)
-        return cls({table: names for table, names in columns.items() if names}, key_columns, salt_variable)
+        return cls({table: names for table, names in columns.items() if names}, key_columns, salt_variable, compatible)
 
     @classmethod
     def from_table(cls, rules: DataFrame, key_columns: Iterable[str] = ()) -> PrivacyRules:
@@ -64,17 +74,20 @@ class PrivacyRules:
         """The column names whose values must not show in logs."""
         return sorted({column for names in self.columns.values() for column in names})
 
+    def with_identifiers(self, identifiers: Sequence[ColumnName]) -> PrivacyRules:
+        """These rules and more columns. They get the one-to-one mask, in case they join although no link says so."""
+        columns = dict(self.columns)
+        for table, column in identifiers:
+            columns[table] = tuple(dict.fromkeys([*columns.get(table, ()), column]))
+        return replace(self, columns=columns, key_columns=self.key_columns | {column for _, column in identifiers})
+
     def mask_for(self, column: str) -> Callable[[Column | str, str], Column]:
-        if self.compatible:
+        if self.compatible is True or column in (self.compatible or ()):
             return masks.mask_compatible
         return masks.mask_one_to_one if column in self.key_columns else masks.mask
 
     def salt(self, given: str | None = None) -> str:
-        """The ``given`` salt, or else the one in the environment. Having none is an error."""
-        salt = os.environ.get(self.salt_variable) if given is None else given
-        if not salt:
-            raise masks.MissingSaltError(f"Masking needs a salt: pass one or set {self.salt_variable}.")
-        return salt
+        return required_salt(given, self.salt_variable)
 
     def to_json(self) -> dict[str, Any]:
         return {
@@ -91,13 +104,21 @@ class PrivacyRules:
 
 
 def mask_table(df: DataFrame, table: str, rules: PrivacyRules, salt: str | None = None) -> DataFrame:
-    """Mask the columns that ``rules`` names for ``table``; they become text. Unknown names are skipped.
+    """Mask the columns that ``rules`` names for ``table``. Unknown names are skipped.
 
-    This needs no shuffle and no mapping table, and works on streams too.
+    Keys that are dates or timestamps stay valid ones; all else becomes text. This needs no shuffle and no mapping
+    table, and works on streams too.
     """
     salt = rules.salt(salt)
+
+    def masked(field: StructField) -> Column:
+        method = rules.mask_for(field.name)
+        if method is masks.mask_one_to_one and role_of(field.dataType) == "datetime":
+            return masks.mask_time_key(field, salt)
+        return method(F.expr(as_text(field)), salt)
+
     named = [field for field in df.schema if field.name in rules.columns.get(table, ())]
-    return df.withColumns({field.name: rules.mask_for(field.name)(F.expr(as_text(field)), salt) for field in named})
+    return df.withColumns({field.name: masked(field) for field in named})
 
 
 def mask_tables(tables: Tables, rules: PrivacyRules, salt: str | None = None) -> Tables:
@@ -140,7 +161,7 @@ def collision_audit(tables: Tables, columns: Sequence[ColumnName], salt: str | N
         END"""
     audited = (
         spread(melt(tables, columns, value=as_text).dropna().distinct())
-        .select("subject", masks.mask("value", salt).alias("masked"))
+        .select("subject", masks.mask("value", required_salt(salt)).alias("masked"))
         .groupBy("subject", "masked")
         .count()
         .groupBy("subject", masks.format_of("masked").alias("shape"))

@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql.types import StructType
 
 from tabletwin.model.dataset import Method, TiedColumns
+from tabletwin.model.inheritance import InheritedColumns
 from tabletwin.operators.discovery import Thresholds
 from tabletwin.operators.masking import SALT_VARIABLE
 from tabletwin.schema import Link
@@ -28,9 +29,12 @@ class Settings:
         primary_keys: Keys that override the inferred ones; an empty key means none.
         links: Links that replace all inferred ones. A table's first link decides its number of rows.
         also_mask: Columns to mask besides the keys.
+        mask_exposed: Whether to mask all identifying text columns too, rather than only report them.
+        compatible: The names of the masked columns that get the mask of earlier releases, or true for all.
         salt_variable: The environment variable that holds the salt.
         method: 'hierarchical' makes children depend on their parents; 'independent' doesn't.
         tied_columns: Per table, groups of columns of which only real combinations may be generated.
+        inherited_columns: Per 'table.foreign_key', the columns that a child takes from that parent.
         scale: The size of tables without parents, relative to the real ones.
         seed: The same seed gives the same rows.
     """
@@ -44,9 +48,12 @@ class Settings:
     primary_keys: Mapping[str, Sequence[str]] = field(default_factory=dict)
     links: Sequence[Link] | None = None
     also_mask: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    mask_exposed: bool = False
+    compatible: bool | Sequence[str] = False
     salt_variable: str = SALT_VARIABLE
     method: Method = "hierarchical"
     tied_columns: TiedColumns = field(default_factory=dict)
+    inherited_columns: InheritedColumns = field(default_factory=dict)
     scale: float = 1.0
     seed: int = 42
 

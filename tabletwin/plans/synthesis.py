@@ -4,23 +4,26 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection
+from dataclasses import asdict, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tabletwin.model.dataset import DatasetModel, fit_dataset
 from tabletwin.model.generation import generate
+from tabletwin.model.identifiers import KeyPlan
 from tabletwin.operators.discovery import Profile, profile_dataset, row_counts
+from tabletwin.operators.exposure import Exposure, audit_exposure
 from tabletwin.operators.fidelity import scorecard
 from tabletwin.operators.keys import uniqueness
-from tabletwin.operators.masking import PrivacyRules, mask_tables
+from tabletwin.operators.masking import PrivacyRules, mask_tables, required_salt
 from tabletwin.operators.relationships import match_ratios
 from tabletwin.operators.validation import ValidationReport, validate
 from tabletwin.plans.settings import Settings
 from tabletwin.runtime import concurrently, small_frame
 from tabletwin.schema import RelationalSchema, Tables
 from tabletwin.sources import files
-from tabletwin.sources.csv_export import export_tables, read_csv_folder
+from tabletwin.sources.csv_export import export_tables, read_csv_folder, retire_other_exports
 from tabletwin.sources.csv_ingest import StagingArea
 
 logger = logging.getLogger(__name__)
@@ -28,6 +31,9 @@ logger = logging.getLogger(__name__)
 PROFILE_FILE = "profile.json"
 SCHEMA_FILE = "schema.json"
 PRIVACY_RULES_FILE = "privacy_rules.json"
+PROPOSED_RULES_FILE = "proposed_privacy_rules.json"
+EXPOSURE_FILE = "reports/exposure.json"
+SCORECARD_FILE = "reports/scorecard.json"
 
 
 class Synthesis:
@@ -49,7 +55,7 @@ class Synthesis:
 
     def run(self) -> ValidationReport:
         """Run every stage. A missing salt is noticed before any work is done."""
-        PrivacyRules({}, salt_variable=self.settings.salt_variable).salt(self._salt)
+        required_salt(self._salt, self.settings.salt_variable)
         if self._tables is None:
             self.ingest()
         self.setup()
@@ -68,41 +74,58 @@ class Synthesis:
     def inspect(self) -> Profile:
         """Find and save the column types, key candidates and links of the staged tables."""
         profile = profile_dataset(self.real_tables(), self.settings.thresholds)
-        self._save(PROFILE_FILE, profile.to_json())
+        self._save(PROFILE_FILE, profile.to_json() | {"basis": self._profile_basis()})
         logger.info("Found %d key candidates and %d links", len(profile.candidates), len(profile.links))
         return profile
 
     def setup(self) -> RelationalSchema:
         """Confirm keys and links, declared ones first, and save them with column roles and privacy rules.
 
-        The tables are profiled only if something is left to infer.
+        If something is left to infer, the tables are profiled, unless the saved profile is current, and the inferred
+        rules are audited for identifiers that they miss.
         """
         settings, tables = self.settings, self.real_tables()
         if self._is_fully_declared(tables):
             schema = RelationalSchema.declare(tables, settings.primary_keys, settings.links)
         else:
-            schema = self.inspect().confirm(settings.primary_keys, settings.links)
-        rules = PrivacyRules.for_schema(schema, settings.also_mask, settings.salt_variable)
+            schema = self._current_profile().confirm(settings.primary_keys, settings.links)
+        rules = PrivacyRules.for_schema(schema, settings.also_mask, settings.salt_variable, settings.compatible)
         self._save(SCHEMA_FILE, schema.to_json())
         self._save(PRIVACY_RULES_FILE, rules.to_json())
+        if settings.mask_exposed:
+            self._save(PRIVACY_RULES_FILE, self._audited(rules)[1].to_json())
+        elif not self._is_fully_declared(tables):
+            self.audit()
         return schema
 
+    def audit(self) -> list[Exposure]:
+        """Report the identifying text columns that the saved rules leave unmasked, and propose rules that mask them."""
+        findings, _ = self._audited(self.privacy_rules())
+        if exposed := [f"{each.table_name}.{each.column_name}" for each in findings if each.exposed]:
+            logger.warning("An export will show real values of %s; mask_exposed masks them.", ", ".join(exposed))
+        return findings
+
     def train(self) -> None:
         """Fit the model to the staged tables under the saved schema, replacing any earlier model."""
-        model = fit_dataset(self.real_tables(), self.schema(), self.settings.method, self.settings.tied_columns)
+        settings, tables = self.settings, self.real_tables()
+        model = fit_dataset(tables, self.schema(), settings.method, settings.tied_columns, settings.inherited_columns)
         model.save(self.model_dir)
         logger.info("Saved the %s model to %s", model.method, self.model_dir)
 
     def generate(self, only: Collection[str] | None = None) -> dict[str, str]:
         """Draw, mask and export the look-alike from the saved model and rules; returns each table's path.
 
-        Generation is repeatable, so tables exported by separate calls with ``only`` fit together.
+        Generation is repeatable, so tables exported by separate calls with ``only`` fit together. A measure within a
+        key is drawn anew rather than masked, which would take it out of its range. Earlier exports leave the folder.
         """
         rules = self.privacy_rules()
-        salt = rules.salt(self._salt)
-        drawn = generate(self.model(), self.settings.scale, self.settings.seed)
+        salt, model = rules.salt(self._salt), self.model()
+        drawn = generate(model, self.settings.scale, self.settings.seed)
         wanted = {table: df for table, df in drawn.items() if only is None or table in only}
-        return export_tables(mask_tables(wanted, rules, salt), self.output_dir, force=True)
+        named = {t: tuple(set(rules.columns.get(t, ())) - KeyPlan.of(model.schema, t).measures) for t in wanted}
+        paths = export_tables(mask_tables(wanted, replace(rules, columns=named), salt), self.output_dir, force=True)
+        retire_other_exports(self.spark, self.output_dir, drawn)
+        return paths
 
     def validate(self, synthetic: Tables | str | None = None) -> ValidationReport:
         """Check the export, or another look-alike, along the saved links and write the report."""
@@ -112,8 +135,10 @@ class Synthesis:
         return report
 
     def assess(self) -> DataFrame:
-        """Measure how far each exported column and link lies from the real one."""
-        return scorecard(self.real_tables(), self.synthetic_tables(), self.schema())
+        """Measure how far each exported column and link lies from the real one, and save this scorecard."""
+        card = scorecard(self.real_tables(), self.synthetic_tables(), self.schema()).toArrow()
+        self._save(SCORECARD_FILE, card.to_pylist())
+        return self.spark.createDataFrame(card)
 
     def staging(self) -> StagingArea:
         return StagingArea(self.spark, self.staging_dir)
@@ -133,6 +158,9 @@ class Synthesis:
     def privacy_rules(self) -> PrivacyRules:
         return PrivacyRules.from_json(self._load(PRIVACY_RULES_FILE))
 
+    def exposure(self) -> list[Exposure]:
+        return [Exposure(**finding) for finding in self._load(EXPOSURE_FILE)["columns"]]
+
     def model(self) -> DatasetModel:
         return DatasetModel.load(self.spark, self.model_dir)
 
@@ -191,6 +219,27 @@ class Synthesis:
             "masked_columns string, synthetic_rows bigint, schema_parity_ok boolean, orphan_rows bigint",
         )
 
+    def _audited(self, rules: PrivacyRules) -> tuple[list[Exposure], PrivacyRules]:
+        findings = audit_exposure(self.real_tables(), rules, self.settings.thresholds.fk_match_threshold)
+        exposed = [(each.table_name, each.column_name) for each in findings if each.exposed]
+        proposed = rules.with_identifiers(exposed)
+        self._save(EXPOSURE_FILE, {"exposed": list(map(".".join, exposed)), "columns": [f._asdict() for f in findings]})
+        self._save(PROPOSED_RULES_FILE, proposed.to_json())
+        return findings, proposed
+
+    def _profile_basis(self) -> dict[str, Any] | None:
+        """What a profile was made from. Tables that are passed in may change unseen, so they have none."""
+        if self._tables is not None:
+            return None
+        staging = self.staging()
+        folders = [part.folder for table in staging.latest_delivery for part in staging.store.parts[table]]
+        return {"staged": folders, "thresholds": asdict(self.settings.thresholds)}
+
+    def _current_profile(self) -> Profile:
+        basis, path = self._profile_basis(), files.join(self.settings.work_dir, PROFILE_FILE)
+        is_current = basis and files.exists(self.spark, path) and self._load(PROFILE_FILE).get("basis") == basis
+        return self.profile() if is_current else self.inspect()
+
     def _is_fully_declared(self, tables: Tables) -> bool:
         return self.settings.links is not None and set(tables) <= set(self.settings.primary_keys)
 

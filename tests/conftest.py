@@ -33,6 +33,13 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def salts(monkeypatch):
+    """The salts are made up for the tests."""
+    monkeypatch.setenv("SYNTHETIC_DATA_SALT", "test-salt")
+    monkeypatch.setenv("SYNTHETIC_DATA_OTHER_SALT", "other-salt")
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -1,12 +1,15 @@
 """Generated data sets keep their keys, links and distributions."""
 
 import math
+from statistics import NormalDist
 
 import numpy as np
 import pytest
 
 from tabletwin.jobs import sampling, synthesis, training
 from tabletwin.jobs.datasets import DESK_KEY_COLUMNS, RECON, RECON_KEYS, RECON_LINKS, STAR, STAR_LINKS
+from tabletwin.plans.settings import Settings
+from tabletwin.plans.synthesis import Synthesis
 from tests.support import (
     assert_intact,
     assert_looks_alike,
@@ -113,6 +116,11 @@ def test_landing_folder_gets_a_valid_look_alike_of_every_table(spark, folder, tm
     roots = outcome[outcome.links == ""]
     assert (roots.real_rows == roots.synthetic_rows).all() and outcome.rejected_records.sum() > 0
     assert {path.stem for path in (tmp_path / "synthetic").iterdir()} == set(outcome.index)
+    run, key = Synthesis(spark, Settings(str(tmp_path))), outcome.primary_key["rates"].split(",")
+    real, made = run.real_tables()["rates"].select(key), run.synthetic_tables()["rates"].select(key)
+    assert made.dtypes == real.dtypes and made.dropna().distinct().count() == real.count()
+    real, made = frame(real).select_dtypes(float), frame(made).select_dtypes(float)
+    assert (made.min() >= real.min()).all() and (made.max() <= real.max()).all()
 
 
 def test_the_scorecard_finds_a_generated_data_set_close(spark, larger_data_dir):
@@ -192,8 +200,15 @@ def test_hierarchy_parameters_reach_from_regions_to_order_lines(spark, data_dir)
     fitted = frame(training.fit_hierarchy_parameters(spark, data_dir))
     assert set(fitted.table_name) == set(STAR) - {"lineitem"}
     deepest = fitted[fitted.table_name == "region"].second_parameter
-    assert deepest.str.contains("nation.*customer.*orders.*lineitem.*l_quantity").any()
-    assert fitted.correlation.between(-1, 1).all() and np.isfinite(fitted.covariance).all()
+    for summary in ("mean", "sd"):
+        assert deepest.str.contains(rf"nation.*customer.*orders.*{summary}\(lineitem.*l_quantity").any()
+    lines = stored(data_dir, "lineitem")
+    scores = lines.l_extendedprice.rank().sub(0.5).div(len(lines)).map(NormalDist().inv_cdf).groupby(lines.l_orderkey)
+    own = fitted[fitted.first_parameter == fitted.second_parameter].set_index("first_parameter")
+    mean, sd = (own.loc[f"{summary}(lineitem.l_orderkey: l_extendedprice)"] for summary in ("mean", "sd"))
+    assert (mean.pair_rows, sd.pair_rows) == (scores.ngroups, scores.std().count())
+    assert (mean.first_sd, sd.first_mean) == pytest.approx((scores.mean().std(), scores.var().mean() ** 0.5), abs=0.03)
+    assert np.isfinite(fitted.covariance).all()
 
 
 @pytest.mark.parametrize(
@@ -208,6 +223,7 @@ def test_hierarchy_parameters_reach_from_regions_to_order_lines(spark, data_dir)
         sampling.assign_second_parent,
         sampling.generate_shared_key_child,
         sampling.generate_composite_key_child,
+        sampling.generate_inherited_columns,
     ],
 )
 def test_empty_tables_give_no_rows(spark, empty_data_dir, job):
