@@ -36,7 +36,9 @@ class BoostedTrees:
         return sum(values[_leaves(features, tested, limits)] for tested, limits, values in trees)
 
 
-def _grow(binned: np.ndarray, gradients: np.ndarray, curvatures: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+def _grow(
+    binned: np.ndarray, gradients: np.ndarray, curvatures: np.ndarray, depth: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The feature and the last left bin of the best split of every inner node."""
     (width, count), splits = binned.shape, []
     cells, node = binned + BINS * np.arange(width)[:, None], np.zeros(count, np.int64)
@@ -51,7 +53,9 @@ def _grow(binned: np.ndarray, gradients: np.ndarray, curvatures: np.ndarray, dep
     return np.divmod(np.concatenate(splits), BINS)
 
 
-def fit_trees(features: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 5, seed: int = 42) -> BoostedTrees:
+def fit_trees(
+    features: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 5, seed: int = 42
+) -> BoostedTrees:
     """Minimize the logistic loss by Newton steps. Each tree is grown on examples drawn by the size of their error."""
     random, (width, count) = np.random.default_rng(seed), features.shape
     edges = np.quantile(features, np.linspace(0, 1, BINS), axis=1, method="lower").T

@@ -139,7 +139,7 @@ class Forest:
         return sums[self.end] - sums[:-1]
 
     def features(self) -> np.ndarray:
-        """One column per node: subtree sizes and densities, position, sibling statistics, and tag and attribute hints."""
+        """One column per node: subtree sizes and densities, position, sibling and region statistics, and hints."""
         node, root = np.arange(len(self.texts)), np.flatnonzero(self.depth == 0)[self.page]
         parent, is_text = np.where(self.depth == 0, node, self.parent), self.chars > 0
         chars, blocks = self.in_subtree(self.chars), self.in_subtree(is_text)
@@ -148,12 +148,14 @@ class Forest:
         siblings, largest = np.bincount(parent, minlength=len(node))[parent], np.zeros(len(node), np.int64)
         np.maximum.at(largest, parent, chars * (self.depth > 0))
         landmarks = [self.hints & _TAG_BITS[tag] > 0 for tag in ("h1", "article", "main", "p")]
-        chars_before, titles_before = (sums[node] - sums[root] for sums in map(arrays.offsets_of, (self.chars, landmarks[0])))
+        running = map(arrays.offsets_of, (self.chars, landmarks[0]))
+        chars_before, titles_before = (sums[node] - sums[root] for sums in running)
         region, is_clutter = self.region, self.hints & _CLUTTER_HINTS > 0
         measures = [
             *(is_text, self.depth, chars, blocks, chars / (self.end - node), chars / (blocks + 1)),
             *(link_share, link_share[parent], link_share[parent[parent]], self.in_subtree(self.stops) / (chars + 1)),
-            *(page_share, page_share[parent], page_share[parent[parent]], chars_before / (chars[root] + 1), titles_before),
+            *(page_share, page_share[parent], page_share[parent[parent]]),
+            *(chars_before / (chars[root] + 1), titles_before),
             *(parent_share, siblings, siblings[parent], chars[parent] / siblings, chars / (largest[parent] + 1)),
             *(is_clutter[region], page_share[region], self.in_subtree(self.chars * is_clutter[region]) / chars.clip(1)),
             *(counts[place] for counts in map(self.in_subtree, landmarks) for place in (node, parent, region, root)),

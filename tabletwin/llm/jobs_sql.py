@@ -47,7 +47,8 @@ WITH RECURSIVE split AS (
     SELECT doc_id, len(words) AS total, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
 ), shingles AS MATERIALIZED (
     SELECT DISTINCT doc_id, concat_ws(
-        ' ', word, lead(word, 1) OVER later, lead(word, 2) OVER later, lead(word, 3) OVER later, lead(word, 4) OVER later
+        ' ', word, lead(word, 1) OVER later, lead(word, 2) OVER later,
+        lead(word, 3) OVER later, lead(word, 4) OVER later
     ) AS shingle
     FROM placed
     WINDOW later AS (PARTITION BY doc_id ORDER BY place)

@@ -51,7 +51,7 @@ class _Composer:
         return " ".join([f"{self._random.getrandbits(self._random.randint(12, 32)):x}", *filler])
 
     def _part(self, part: str, content: str, marked: bool = False) -> str:
-        """Wrap ``content`` in the page's style. A ``marked`` part, which only a name tells from the article, gets one."""
+        """Wrap ``content`` in the page's style. A ``marked`` part gets a name, since nothing else gives it away."""
         tag, names = PARTS[part]
         if self._style in ("classes", "bare") or (self._style == "mixed" and self._chance(0.5)):
             tag = self._random.choice(["div", "div", "div", "section"])
@@ -90,7 +90,8 @@ class _Composer:
             return self._part(part, f"<h3>{self._words(2)}</h3>" * self._chance(0.3) + links, marked)
         if part == "header":
             name = self._random.choice(["<h1>{}</h1>", '<a href="/">{}</a>', "<p>{}</p>", "{}"]).format(self._words(3))
-            return self._part(part, name + self._blurb() * self._chance(0.3) + self._clutter("menu") * self._chance(0.5))
+            motto, menu = self._blurb() * self._chance(0.3), self._clutter("menu") * self._chance(0.5)
+            return self._part(part, name + motto + menu)
         content = self._blurb()
         if part == "form":
             content += f"<label>{self._words(2)}</label><input><button>{self._words(1)}</button>"
@@ -156,4 +157,5 @@ def composed_pages(spark: SparkSession, count: int = TRAINING_PAGES, first_seed:
             texts = ["\n".join(composer.main_text) for composer in composers]
             yield pa.record_batch({"page_id": batch["id"], "html": pages, "main_text": texts})
 
-    return spark.range(first_seed, first_seed + count).mapInArrow(compose, "page_id bigint, html string, main_text string")
+    seeds = spark.range(first_seed, first_seed + count)
+    return seeds.mapInArrow(compose, "page_id bigint, html string, main_text string")

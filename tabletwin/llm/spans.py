@@ -77,7 +77,8 @@ def of_kinds(spans: Column, *kinds: str) -> Column:
 
 def listing(spans: Column) -> Column:
     """The spans as ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(entries, ",")
 
 
 def replaced(text: Column, spans: Column) -> Column:
@@ -85,7 +86,8 @@ def replaced(text: Column, spans: Column) -> Column:
 
     def between(chunks: Column, start: Column, end: Column) -> Column:
         first, last = (start / CHUNK_CHARS).cast("int"), (end / CHUNK_CHARS).cast("int")
-        return F.array_join(F.slice(chunks, first + 1, last - first + 1), "").substr(start % CHUNK_CHARS + 1, end - start)
+        around = F.array_join(F.slice(chunks, first + 1, last - first + 1), "")
+        return around.substr(start % CHUNK_CHARS + 1, end - start)
 
     def rewrite(found: Column, chunks: Column, covered: Column) -> Column:
         def up_to_mark(span: Column, at: Column) -> Column:

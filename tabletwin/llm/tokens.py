@@ -34,7 +34,7 @@ def read_definition(path: str | None = None) -> str:
     plain_cuts = cutter.get("type") == "ByteLevel" and cutter.get("use_regex", True) and not cutter["add_prefix_space"]
     spans_words = any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in parts["added_tokens"])
     if parts["model"].get("type", "BPE") != "BPE" or parts["normalizer"] or not plain_cuts or spans_words:
-        raise ValueError("The tokenizer must be a byte-level BPE that neither normalizes text nor adds or strips spaces.")
+        raise ValueError("The tokenizer must be a byte-level BPE that doesn't normalize text or add or strip spaces.")
     return definition
 
 
@@ -78,7 +78,7 @@ class WordwiseTokenizer:
         data, offsets = arrays.utf8_bytes(words.filter(is_plain))
         ids = self._merger.encode_to_numpy(data.tobytes().decode(), disallowed_special=())
         plain = arrays.list_array(ids, np.searchsorted(arrays.offsets_of(self._token_bytes[ids]), offsets))
-        others = [self._tokenizer.encode(word, add_special_tokens=False).ids for word in words.filter(~is_plain).tolist()]
+        others = [self._tokenizer.encode(w, add_special_tokens=False).ids for w in words.filter(~is_plain).tolist()]
         place = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
         return pa.concat_arrays([plain, pa.array(others, plain.type)]).take(place)
 

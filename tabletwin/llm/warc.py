@@ -163,7 +163,8 @@ class _Archive:
 
     def _read(self, offset: int, count: int) -> bytes:
         if offset < self._window_start or min(offset + count, self._size) > self._window_start + len(self._window):
-            self._window_start, self._window = offset, self._source.read_at(min(READ_BYTES, self._size - offset), offset)
+            self._window = self._source.read_at(min(READ_BYTES, self._size - offset), offset)
+            self._window_start = offset
         return self._window[offset - self._window_start : offset - self._window_start + count]
 
     def _magic_between(self, start: int, end: int) -> Iterator[int]:

@@ -21,11 +21,12 @@ PAGES = {
     "semantic": f"<header><h1>Site</h1><nav>{MENU}</nav></header><main><article>{STORY}</article>"
     f"<aside><p>{OTHER}</p></aside></main><footer><p>{OTHER}</p></footer>",
     "classes": f'<div id="top-menu">{MENU}</div><div class="cookieConsent">{OTHER}</div><div class="wrap">'
-    f'<div class="post-content">{STORY}</div><div class="sidebar"><p>{OTHER}</p></div></div><div id=footer>{OTHER}</div>',
+    f'<div class="post-content">{STORY}</div><div class="sidebar"><p>{OTHER}</p></div></div>'
+    f"<div id=footer>{OTHER}</div>",
     "bare": f"<div>{MENU}</div><div>{STORY}</div><div><a href=/>Imprint</a> | <a href=/>Contact</a></div>",
     "clutter inside": f'<article><h1>Flood</h1><p>{FIRST}<div class="ad">{OTHER}</div><p>Yes.<form><p>{OTHER}</form>'
     f"<p>{SECOND}<div hidden>{OTHER}</div><footer>{OTHER}</footer></article>",
-    "long comments": f'<article>{STORY}</article><section id="comments">{f"<article><p>{OTHER}</article>" * 40}</section>',
+    "long comments": f'<article>{STORY}</article><section id="comments">' + f"<article><p>{OTHER}</article>" * 40,
     "table": f"<table><tr><td>{MENU}<td>{STORY}</table>",
     "fragment": STORY,
 }
@@ -41,9 +42,10 @@ def blocks(page):
 
 
 def test_markup_is_removed_and_references_are_decoded():
-    page = '<title>t</title><SCRIPT>"</p>"</SCRIPT><p title="a>b">x &lt;b&gt;\n <b>y</b>z<!-- <p> --> &amp;amp; 1 < 2<br>3'
-    assert blocks(page + "<br> <br>&#233;<svg><text>no</text></svg><li>a<li>b<a") == ["x <b> yz &amp; 1 < 2 3", "é", "a", "b"]
-    assert blocks("&#" + "0" * 5000 + "65;&#" + "9" * 5000) == ["A�"]
+    page = '<title>t</title><SCRIPT>"</p>"</SCRIPT><p title="a>b">x &lt;b&gt;\n <b>y</b>z<!-- <p> --> &amp;amp; 1 < 2'
+    page += "<br>3<br> <br>&#233;<svg><text>no</text></svg><li>a<li>b<a"
+    assert blocks(page) == ["x <b> yz &amp; 1 < 2 3", "é", "a", "b"]
+    assert blocks("&#" + "0" * 5000 + "65;&#" + "9" * 5000) == ["A\ufffd"]
 
 
 def test_decoding_finds_the_best_consistent_choice():
@@ -74,7 +76,8 @@ def test_held_out_layouts_are_extracted_exactly(spark, extractor):
 
 def test_odd_pages_have_defined_results(spark, extractor):
     long, deep = "<article>" + f"<p>{FIRST}" * 20_000, "<div>" * 20_000 + f"<article><p>{FIRST}"
-    rows = [(1, None, None), (2, "u", ""), (3, "u", f"<nav>{MENU}"), (4, "u", long), (5, "u", deep), (6, "u", "<a " * 50_000)]
+    rows = [(1, None, None), (2, "u", ""), (3, "u", f"<nav>{MENU}"), (4, "u", long), (5, "u", deep)]
+    rows.append((6, "u", "<a " * 50_000))
     texts = extraction.extract_main_text(table(spark, rows + [(None, "u", FIRST)] * 2, SCHEMA), extractor)
     expected = [(1, None, ""), (2, "u", ""), (3, "u", ""), (4, "u", "\n".join([FIRST] * 20_000)), (5, "u", FIRST)]
     assert_same_rows(texts, [*expected, (6, "u", ""), (None, "u", FIRST), (None, "u", FIRST)])

@@ -38,8 +38,8 @@ def assert_meets_targets(planned, rows, budget):
 @pytest.fixture(scope="module")
 def rows():
     draw = random.Random(3)
-    sources = draw.choices(["hot", "B", "a", "", "ｚ", "😀", None], [60, 10, 10, 4, 1, 8, 7], k=4000)
-    texts = [(n, "w é\t" * draw.randint(0, 30), source) for n, source in enumerate(sources)]
+    sources = draw.choices(["hot", "B", "a", "", "\uff5a", "😀", None], [60, 10, 10, 4, 1, 8, 7], k=4000)
+    texts = [(n, "w\u00a0é\t" * draw.randint(0, 30), source) for n, source in enumerate(sources)]
     odd = [(-1, None, "a"), (-2, "", "silent"), (None, "no id", "a"), (-3, "twice", "B"), (-3, "twice", "B")]
     return [*texts, *odd, (-4, "long " * 20_000, "long")]
 

@@ -16,7 +16,8 @@ from tests.support import assert_same_rows, frame, stored, tuples
 
 FRAGMENTS = [
     *"the The don 's 'll ' é ß Ж 漢字 😀 42 ½ . !! < <|endoftext|> <|end".split(),
-    *[" ", " ", " ", "  ", "\n", "\t", "\r\n", "\x00", "\x1c", "\x85", " ", " ", "　", "́", "a" * 300],
+    *[" ", " ", " ", "  ", "\n", "\t", "\r\n", "\x00", "\x1c", "\x85", "\u00a0", "\u2003", "\u3000", "\u0301"],
+    "a" * 300,
 ]
 
 
@@ -63,9 +64,10 @@ def test_a_piece_goes_to_the_shortest_pack():
 
 
 def test_sequences_hold_every_id_once(spark, ids_of):
-    rows = [(1, None), (2, ""), (None, "no id"), (3, "twice é"), (3, "twice é"), (4, " a" * 15), (5, "long 😀 " * 20_000)]
+    rows = [(1, None), (2, ""), (None, "no id"), *[(3, "twice é")] * 2, (4, " a" * 15), (5, "long 😀 " * 20_000)]
     packed = packing.pack(packing.tokenize_into_pieces(documents(spark, rows), max_length=16), 16)
-    assembled = {n: (sizes, np.frombuffer(ids, "<u4")) for n, sizes, ids in tuples(packing.assemble_sequences(packed, 16, 9))}
+    sequences = tuples(packing.assemble_sequences(packed, 16, pad_id=9))
+    assembled = {n: (sizes, np.frombuffer(ids, "<u4")) for n, sizes, ids in sequences}
     found = [(n, at, total, assembled[s][1][o : o + size].tolist()) for n, at, size, total, _, s, o in tuples(packed)]
     whole = [(n, [*ids_of(text), 0]) for n, text in rows]
     assert_same_rows(found, [(n, at, len(ids), ids[at : at + 16]) for n, ids in whole for at in range(0, len(ids), 16)])

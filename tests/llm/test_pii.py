@@ -105,5 +105,5 @@ def test_no_documents_give_no_rows(spark):
 
 def test_the_job_reports_counts_and_digests_natively(spark, larger_data_dir):
     docs, report = stored(larger_data_dir, "documents"), jobs.scan_personal_data(spark, larger_data_dir)
-    assert_same_rows(report, [span_report(n, brute_force(text), PLAIN_RULES) for n, text in zip(docs.doc_id, docs.text)])
+    assert_same_rows(report, [span_report(doc.doc_id, brute_force(doc.text), PLAIN_RULES) for doc in docs.itertuples()])
     assert_runs_no_python(report)

@@ -34,7 +34,8 @@ def brute_force(text):
 
 
 def spans_found(*arguments, **options):
-    return [(doc_id, [tuple(s.values()) for s in spans]) for doc_id, spans in tuples(find_secrets(*arguments, **options))]
+    found = tuples(find_secrets(*arguments, **options))
+    return [(doc_id, [tuple(span.values()) for span in spans]) for doc_id, spans in found]
 
 
 def holds(query, text):
@@ -47,7 +48,7 @@ def holds(query, text):
 def rows():
     draw = random.Random(1)
     texts = ["".join(draw.choices(FRAGMENTS, k=draw.randint(1, 40))) for _ in range(600)]
-    odd = [(1000, None), (1001, ""), (None, "token=madeup1"), (0, "clean"), (7, "secret: madeup2"), (7, "secret: madeup2")]
+    odd = [(1000, None), (1001, ""), (None, "token=madeup1"), (0, "clean"), *[(7, "secret: madeup2")] * 2]
     return [*enumerate(texts, -300), *odd, (2**63 - 1, "token=token: abcdefgh apikey=madeup3")]
 
 
@@ -116,5 +117,5 @@ def test_no_documents_give_no_rows(spark):
 
 def test_the_job_reports_counts_and_digests_natively(spark, larger_data_dir):
     docs, report = stored(larger_data_dir, "documents"), jobs.scan_secrets(spark, larger_data_dir)
-    assert_same_rows(report, [span_report(n, brute_force(text), PLAIN_RULES) for n, text in zip(docs.doc_id, docs.text)])
+    assert_same_rows(report, [span_report(doc.doc_id, brute_force(doc.text), PLAIN_RULES) for doc in docs.itertuples()])
     assert_runs_no_python(report)

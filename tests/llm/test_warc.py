@@ -18,7 +18,8 @@ def member(name, payload, level=6):
 
 def test_pages_survive_the_round_trip(spark, tmp_path, as_if_large):
     large, small = "é" * 500, "x" * 999
-    tricky = ["\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n", None, "", "\x00\x1f\x8b😀", random.Random(9).randbytes(10**6).hex()]
+    long = random.Random(9).randbytes(10**6).hex()
+    tricky = ["\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n", None, "", "\x00\x1f\x8b😀", long]
     responses = [(n, f"u{n}", html) for n, html in enumerate([*tricky, small, small])]
     responses += [(900, None, large), (900, None, large), (None, "no id", "x")]
     revisits = [(n, "u", large) for n in [*range(100, 400), None]]
