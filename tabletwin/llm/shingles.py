@@ -15,6 +15,8 @@ from tabletwin.runtime import input_bytes
 SLICE_COUNTERS = 1 << 14
 MAX_COUNTERS = 1 << 24
 INPUT_BYTES_PER_COUNTER = 128
+INPUT_BYTES_PER_ADDER = 32 << 20
+COUNTER = np.iinfo(np.uint16)
 
 _IN_WORD = np.array([byte not in b" \t\n\v\f\r" for byte in range(256)])
 
@@ -51,33 +53,44 @@ def count_shingles(docs: DataFrame, words: int) -> np.ndarray:
     wanted = max(SLICE_COUNTERS, min(MAX_COUNTERS, input_bytes(docs) // INPUT_BYTES_PER_COUNTER))
     size = 1 << (wanted - 1).bit_length()
 
-    def as_row(number: int, counts: np.ndarray) -> pa.RecordBatch:
-        saturated = np.minimum(counts, np.iinfo(np.uint32).max).astype(np.uint32)
-        return pa.record_batch({"slice": pa.array([number], pa.int32()), "counts": [saturated.tobytes()]})
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size, np.uint32)
         for batch in batches:
             for rows in arrays.chunks(batch["text"]):
                 np.add.at(counts, np.concatenate(shingle_sets(batch["text"][rows], words)) & (size - 1), np.uint32(1))
-        yield from (as_row(n, part) for n, part in enumerate(counts.reshape(-1, SLICE_COUNTERS)) if part.any())
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = defaultdict(lambda: np.zeros(SLICE_COUNTERS, np.int64))
-        for batch in batches:
-            for number, counts in zip(batch["slice"].to_pylist(), batch["counts"]):
-                totals[number] += np.frombuffer(counts.as_buffer(), np.uint32)
-        yield from map(as_row, totals, totals.values())
+        yield from (_packed(n, part) for n, part in enumerate(counts.reshape(-1, SLICE_COUNTERS)) if part.any())
 
-    schema, tasks = "slice int, counts binary", docs.sparkSession.sparkContext.defaultParallelism
+    schema, slices = "slice int, counts binary", size // SLICE_COUNTERS
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    tasks = min(slices, max(cores, input_bytes(docs) // INPUT_BYTES_PER_ADDER))
     partial_counts = docs.select("text").mapInArrow(count, schema)
-    summed = partial_counts.repartitionById(min(tasks, size // SLICE_COUNTERS), "slice").mapInArrow(add_up, schema)
-    counters = np.zeros((size // SLICE_COUNTERS, SLICE_COUNTERS), np.uint32)
-    for number, counts in summed.collect():
-        counters[number] = np.frombuffer(counts, np.uint32)
+    counters = np.zeros((slices, SLICE_COUNTERS), COUNTER.dtype)
+    for number, counts in partial_counts.repartitionById(tasks, "slice").mapInArrow(_add_up, schema).collect():
+        counters[number] = _unpacked(counts)
     return counters.ravel()
 
 
+def _packed(number: int, counts: np.ndarray) -> pa.RecordBatch:
+    """One slice of counters as a row. Most are tiny, which entropy coding exploits and a shuffle's codec doesn't."""
+    saturated = np.minimum(counts, COUNTER.max).astype(COUNTER.dtype)
+    by_significance = saturated.view(np.uint8).reshape(SLICE_COUNTERS, -1).T.tobytes()
+    compressed = pa.compress(by_significance, "zstd", asbytes=True)
+    return pa.record_batch({"slice": np.int32([number]), "counts": [compressed]})
+
+
+def _unpacked(counts: bytes | pa.Buffer) -> np.ndarray:
+    by_significance = np.frombuffer(pa.decompress(counts, SLICE_COUNTERS * COUNTER.dtype.itemsize, "zstd"), np.uint8)
+    return by_significance.reshape(-1, SLICE_COUNTERS).T.ravel().view(COUNTER.dtype)
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals = defaultdict(lambda: np.zeros(SLICE_COUNTERS, np.int64))
+    for batch in batches:
+        for number, counts in zip(batch["slice"].to_pylist(), batch["counts"]):
+            totals[number] += _unpacked(counts.as_buffer())
+    yield from map(_packed, totals, totals.values())
+
+
 def rarest(shingles: np.ndarray, counters: np.ndarray, count: int) -> np.ndarray:
     """The first ``count`` of the sorted ``shingles`` in an order that all sets share: by counter, then by hash."""
     ranks = counters[shingles & (len(counters) - 1)].astype(np.int64) << 31 | np.arange(len(shingles))
