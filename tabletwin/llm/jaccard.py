@@ -89,15 +89,16 @@ def _shingled(rows: DataFrame, similarity: Similarity, counters: Broadcast, whol
 
     added = "size bigint, witnesses bigint, prefix_length bigint, prefix array<bigint>"
     schema = f"{rows.drop('text').schema.toDDL()}, {added}, {'shingles' if whole_sets else 'fingerprint'} binary"
-    return materialize_by_column(rows.mapInArrow(describe_all, schema))
+    return rows.mapInArrow(describe_all, schema)
 
 
 def _linkable(described: DataFrame, classes: DataFrame) -> DataFrame:
     """The classes whose prefix has enough shingles that also lie in another class's prefix."""
-    firsts = classes.select(F.col("first").alias("member"), "node")
-    postings = described.join(firsts, "member").select("node", F.explode("prefix").alias("shingle"))
-    holders = postings.groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("last"))
-    unshared = holders.where("node = last").groupBy("node").agg(F.count("*").alias("unshared"))
+    copied = classes.where("copies > 1").selectExpr("fingerprint", "node AS stand_in")
+    marked = described.join(broadcast_if_few(copied, MAX_BROADCAST_CLASSES), "fingerprint", "left")
+    postings = marked.where("node = coalesce(stand_in, node)").select("node", F.explode("prefix").alias("shingle"))
+    holders = postings.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+    unshared = holders.where("holders = 1").groupBy("node").agg(F.count("*").alias("unshared"))
     linkable = classes.join(unshared, "node", "left").where("prefix_length - coalesce(unshared, 0) >= witnesses")
     return linkable.select(F.col("first").alias("member"), "node", "copies")
 
@@ -205,17 +206,17 @@ def _grouped_members(docs: DataFrame, similarity: Similarity, cell_sets: int) ->
     texts = docs.select(_member(), "text")
     counters = docs.sparkSession.sparkContext.broadcast(shingles.count_shingles(docs, similarity.words))
     described = _shingled(texts, similarity, counters, whole_sets=False)
+    described = materialize_by_column(described.withColumn("node", F.monotonically_increasing_id()))
     classes = materialize(
         described.where("size > 0")
         .groupBy("fingerprint", "witnesses", "prefix_length")
-        .agg(F.min("member").alias("first"), F.count("*").alias("copies"))
-        .withColumn("node", F.monotonically_increasing_id())
+        .agg(F.min("node").alias("node"), F.min("member").alias("first"), F.count("*").alias("copies"))
     )
     linkable = broadcast_if_few(_linkable(described, classes), MAX_BROADCAST_CLASSES)
     # A text is smaller than its shingles, so whole sets are made only now, for the few that can link.
     chosen = texts.join(linkable, "member").select("node", "copies", "text").dropDuplicates(["node"])
-    links = _links(_shingled(chosen, similarity, counters, whole_sets=True), similarity, cell_sets)
-    return with_groups(described.select("member", "size", "fingerprint"), classes, links)
+    sets = materialize_by_column(_shingled(chosen, similarity, counters, whole_sets=True))
+    return with_groups(described.select("member", "size", "fingerprint"), classes, _links(sets, similarity, cell_sets))
 
 
 def jaccard_groups(docs: DataFrame, similarity: Similarity = Similarity(), cell_sets: int = CELL_SETS) -> DataFrame:
