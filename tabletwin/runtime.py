@@ -124,6 +124,14 @@ def for_each(spark: SparkSession, keys: Iterable[Key], action: Callable[[Key], R
     return dict(zip(keys, concurrently(spark, *(partial(action, key) for key in keys))))
 
 
+def side_session(spark: SparkSession) -> SparkSession:
+    """A session with the settings of ``spark``, for work that must leave that one as it is."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
 def session_of(tables: dict[Any, DataFrame]) -> SparkSession:
     """The session that a data set's tables belong to."""
     if not tables:

@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tabletwin.functions.sql import quoted
 from tabletwin.functions.values import type_name
-from tabletwin.runtime import for_each, materialize, small_frame, union_all
+from tabletwin.runtime import for_each, materialize, side_session, small_frame, union_all
 from tabletwin.schema import Tables
 from tabletwin.sources import csv_types
 from tabletwin.sources.csv_records import csv_tables, read_records
@@ -86,9 +86,8 @@ def _counts(columns: Sequence[str], counted: str) -> list[Column]:
     return [F.expr(f"count_if({condition}) AS count_{n}") for n, condition in enumerate(conditions)]
 
 
-def _summary(table: str, schema: StructType, header: Sequence[str], counts: Observation) -> dict[str, Any]:
-    observed = counts.get
-    rows, *filled = (observed.get(f"count_{n}", 0) for n in range(len(schema) + 1))
+def _summary(table: str, schema: StructType, header: Sequence[str], counts: Mapping[str, int]) -> dict[str, Any]:
+    rows, *filled = (counts.get(f"count_{n}", 0) for n in range(len(schema) + 1))
     described = [
         {
             "name": name,
@@ -132,9 +131,11 @@ class StagingArea:
         """
         paths, declared = csv_tables(self.spark, input_dir), schemas or {}
         extra_columns = ["file_id"] if keep_file_id else []
+        # A session that has observed a write can't be serialized any more, which breaks the caller's MLlib models.
+        observing = side_session(self.spark)
 
         def load(table: str) -> Staged | None:
-            records, schema = read_records(self.spark, paths[table]), declared.get(table)
+            records, schema = read_records(observing, paths[table]), declared.get(table)
             # Inference reads the records once more, which is cheaper than parsing them again.
             records = records if schema else materialize(records)
             header = schema.names if schema else first_header(records)
@@ -151,8 +152,8 @@ class StagingArea:
         """Like :meth:`ingest`, for tables that are typed already."""
 
         def write(table: str) -> Staged:
-            df, counts = tables[table], Observation()
-            part = self.store.write(table, df.observe(counts, *_counts(df.columns, "true")))
+            df, part = tables[table], self.store.write(table, tables[table])
+            counts = self.store.read_parts([part]).select(*_counts(df.columns, "true")).first().asDict()
             return Staged(part, _summary(table, df.schema, df.columns, counts))
 
         return self._commit(for_each(self.spark, tables, write))
@@ -206,7 +207,7 @@ class StagingArea:
         schemas, counts = {"accepted": sorted_out.schema[:-2], "rejected": sorted_out.schema[-2:-1]}, Observation()
         observed = sorted_out.observe(counts, *_counts(schemas["accepted"].names, f"{REJECTION} IS NULL"))
         accepted, rejected = self.store.write_divided(table, observed, VERDICT, schemas)
-        return Staged(accepted, _summary(table, schemas["accepted"], header, counts), [rejected])
+        return Staged(accepted, _summary(table, schemas["accepted"], header, counts.get), [rejected])
 
     def _commit(self, delivery: Mapping[str, Staged]) -> dict[str, int]:
         parts = {table: [staged.rows] for table, staged in delivery.items()}

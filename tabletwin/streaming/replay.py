@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tabletwin.functions.sql import quoted
 from tabletwin.functions.values import epoch_micros
-from tabletwin.runtime import input_bytes
+from tabletwin.runtime import input_bytes, side_session
 from tabletwin.sources import files
 from tabletwin.sources.landing import land_files
 
@@ -70,13 +70,11 @@ def replay(writer: DataStreamWriter, *feeds: Feed) -> None:
 
 
 def session_sized_for(*tables: DataFrame) -> SparkSession:
-    """A session of its own for replaying ``tables``, with the settings of theirs, which stays as it is.
+    """A session of its own for replaying ``tables``.
 
     Spark doesn't coalesce a stream's state partitions, and each costs files in every batch, so small tables get fewer.
     """
     spark = tables[0].sparkSession
-    session, needed = spark.newSession(), 1 + sum(map(input_bytes, tables)) // MIN_STATE_PARTITION_BYTES
-    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(name, value)
+    session, needed = side_session(spark), 1 + sum(map(input_bytes, tables)) // MIN_STATE_PARTITION_BYTES
     session.conf.set(SHUFFLE_PARTITIONS, min(int(spark.conf.get(SHUFFLE_PARTITIONS)), needed))
     return session

@@ -99,7 +99,8 @@ def test_detection_beats_any_single_input_despite_a_hot_item(spark, request, tmp
     both = cleaned(pd.concat([real.assign(side="real"), made.assign(side="synthetic")], ignore_index=True))
     assert sorted(zip(scored.side, scored.item_id)) == sorted(zip(both.side, both.item_id))
     assert scored.score.between(0, 1).all() and (scored.groupby("item_id").fold.nunique() == 1).all()
-    assert scored.fold.value_counts(normalize=True).to_dict() == pytest.approx(dict.fromkeys(range(3), 1 / 3), abs=0.04)
+    ids_per_fold = scored.drop_duplicates("item_id").fold.value_counts(normalize=True)
+    assert ids_per_fold.to_dict() == pytest.approx(dict.fromkeys(range(3), 1 / 3), abs=0.04)
     single = max(0.5 + abs(area_by_key(both, name) - 0.5) for name in ("quantity", "amount", "fee"))
     reached = area_by_key(scored, "score")
     assert reached >= single
