@@ -26,6 +26,10 @@ def tile_links(nodes: np.ndarray, copies: np.ndarray, a: np.ndarray, b: np.ndarr
     return pa.record_batch({"node": nodes[linked], "root": nodes[roots[linked]], "links": links[linked]})
 
 
+def components_of(links: DataFrame) -> DataFrame:
+    return connected_components(links.where("node != root").selectExpr("node AS a", "root AS b"))
+
+
 def with_groups(rows: DataFrame, classes: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``n_links`` and ``leader``, the smallest member of the row's group; it is null for a row that is alone.
 
@@ -34,9 +38,8 @@ def with_groups(rows: DataFrame, classes: DataFrame, links: DataFrame) -> DataFr
     broadcast or have their hot keys split by adaptive execution.
     """
     links = materialize(links)
-    components = connected_components(links.where("node != root").selectExpr("node AS a", "root AS b"))
     linked = (
-        links.unionByName(components, allowMissingColumns=True)
+        links.unionByName(components_of(links), allowMissingColumns=True)
         .groupBy("node")
         .agg(F.sum("links").alias("links"), F.max("component").alias("component"))
     )

@@ -1,11 +1,12 @@
 """An exact Jaccard self-join on word shingles, by size-banded tiles and bitmap signatures.
 
-Distinct shingle sets are dealt into cells of bounded size, each within one band of set sizes. A tile is a pair
-of cells from the same or neighbouring bands. Within a tile, the bit count of two sets' differing signature bits
-bounds their overlap from above (Sandes, Teodoro and Melo, "Bitmap Filter", 2020), and only the pairs that can
-still reach the threshold have their sorted arrays intersected.
+Distinct shingle sets lie on shelves, each within one band of set sizes and cut into cells of bounded size. A tile
+brings a cell together with another of its shelf, or with a bounded party of visitors from shelves of the same or a
+neighbouring band. Within a tile, the bit count of two sets' differing signature bits bounds their overlap from above
+(Sandes, Teodoro and Melo, "Bitmap Filter", 2020), and only the pairs that can still reach the threshold have their
+sorted arrays intersected.
 
-Comparing all cells of a band would be quadratic in the corpus. So a tile is formed only if its cells share enough
+Comparing all shelves of a band would be quadratic in the corpus. So two shelves meet only if they share enough
 of their sets' rarest shingles, as any two similar sets must (Wang, Li and Feng, "Can We Beat the Prefix
 Filtering?", 2012). None of these steps can lose a link.
 """
@@ -26,8 +27,8 @@ from pyspark.sql import functions as F
 
 from tabletwin.llm import arrays, shingles
 from tabletwin.llm.columns import whole_row
-from tabletwin.llm.groups import MAX_BROADCAST_CLASSES, TILE_LINKS, tile_links, with_groups
-from tabletwin.runtime import broadcast_if_few, materialize, materialize_by_column
+from tabletwin.llm.groups import MAX_BROADCAST_CLASSES, TILE_LINKS, components_of, tile_links, with_groups
+from tabletwin.runtime import broadcast_if_few, materialize, materialize_by_column, union_all
 
 CELL_SETS = 256
 CELL_SHINGLES = 1 << 17
@@ -103,48 +104,84 @@ def _linkable(described: DataFrame, classes: DataFrame) -> DataFrame:
     return linkable.select(F.col("first").alias("member"), "node", "copies")
 
 
-def _cells(sets: DataFrame, similarity: Similarity, cell_sets: int) -> DataFrame:
-    """Give each set that can link a ``cell``, and keep the ``shared`` shingles of its prefix.
+def _anchored(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The sets that can link, with their ``band``, the ``shared`` shingles of their prefix and an ``anchor``.
 
-    Sets are grouped by size band and by the most widely held shingle of their prefix, which brings near copies
-    together. A group is salted into as many cells as its size needs.
+    The anchor is the most widely held of those shingles, which near copies agree on.
     """
     postings = sets.select("node", "size", "witnesses", F.explode("prefix").alias("shingle"))
     shared = materialize(postings.groupBy("shingle").count().where("count > 1"))
-    anchored = materialize(
+    return materialize(
         postings.join(shared, "shingle")
         .groupBy("node", "size", "witnesses")
         .agg(F.max(F.struct("count", "shingle"))["shingle"].alias("anchor"), F.collect_list("shingle").alias("shared"))
         .where("size(shared) >= witnesses")
-        .withColumn("band", similarity.band(F.col("size")))
+        .withColumns({"band": similarity.band(F.col("size")), "component": F.lit(None).cast("long")})
     )
-    load = F.greatest(F.col("size") / CELL_SHINGLES, F.lit(1 / cell_sets))
-    crowded = anchored.groupBy("anchor", "band").agg(F.ceil(F.sum(load)).alias("salts")).where("salts > 1")
-    salted = anchored.join(broadcast_if_few(crowded, MAX_BROADCAST_CLASSES), ["anchor", "band"], "left")
-    salt = F.pmod(F.xxhash64("node"), F.coalesce("salts", F.lit(1)))
-    return salted.select("node", "band", "witnesses", "shared", F.xxhash64("anchor", "band", salt).alias("cell"))
 
 
-def _tiles(cells: DataFrame) -> DataFrame:
-    """The pairs of cells, ``cell <= other``, in which two sets could link."""
+def _shelved(anchored: DataFrame, cell_sets: int) -> DataFrame:
+    """Put the sets of one band and one anchor or known component on a ``shelf``, and each into one of its ``cells``."""
+    shelved = anchored.withColumn("shelf", F.xxhash64(F.coalesce("component", "anchor"), "band"))
+    load = F.sum(F.greatest(F.col("size"), F.lit(CELL_SHINGLES // cell_sets))) / CELL_SHINGLES
+    loads = broadcast_if_few(shelved.groupBy("shelf").agg(load.alias("load")), MAX_BROADCAST_CLASSES)
+    return shelved.join(loads, "shelf").selectExpr("*", "ceil(load) AS cells", "pmod(xxhash64(node), cells) AS cell")
+
+
+def _meetings(shelved: DataFrame) -> DataFrame:
+    """Each pair of shelves on which two sets could link, the fuller one as ``host``, unless known to be connected."""
     postings = materialize(
-        cells.select("cell", "band", "witnesses", F.explode("shared").alias("shingle"))
-        .groupBy("shingle", "band", "cell")
+        shelved.selectExpr("struct(load, shelf, band, component) AS place", "witnesses", "explode(shared) AS shingle")
+        .groupBy("shingle", "place")
         .agg(F.min("witnesses").alias("witnesses"), F.count("*").alias("holders"))
     )
-    reaching = postings.selectExpr(
-        "shingle", "explode(sequence(band - 1, band + 1)) AS band", "cell AS other", "witnesses AS other_witnesses"
-    )
     return (
-        postings.join(reaching, ["shingle", "band"])
-        .where("cell < other OR cell = other AND holders > 1")
-        .groupBy("cell", "other")
-        .agg(F.expr("count(*) >= min(greatest(witnesses, other_witnesses)) AS possible"))
+        postings.withColumnRenamed("place", "host")
+        .join(postings.selectExpr("shingle", "place AS guest", "witnesses AS guest_witnesses"), "shingle")
+        .where("(host > guest OR host.shelf = guest.shelf AND holders > 1) AND abs(host.band - guest.band) <= 1")
+        .where("(host.component = guest.component) IS NOT TRUE")
+        .groupBy("host", "guest")
+        .agg(F.expr("count(*) >= min(greatest(witnesses, guest_witnesses)) AS possible"))
         .where("possible")
-        .select("cell", "other")
+        .selectExpr("host.shelf AS host", "ceil(host.load) AS host_cells", "guest.shelf", "guest.load")
     )
 
 
+def _seats(shelved: DataFrame) -> DataFrame:
+    """Where each ``node`` sits: in the ``tile`` ``[host, left, right]``, on its right ``side`` or not.
+
+    ``left`` is a cell of the host. ``right`` is one too or, if negative, a party of visitors. Visitors from all
+    shelves are pooled, so a large shelf is copied once per party and not once per visitor.
+    """
+    meetings = materialize(_meetings(shelved))
+    visits = meetings.where("shelf != host")
+    parties = broadcast_if_few(visits.groupBy("host").agg(F.expr("ceil(sum(load)) AS parties")), MAX_BROADCAST_CLASSES)
+    roles = union_all(
+        [
+            meetings.where("shelf = host").selectExpr("shelf", "host", "'neighbour' AS role", "host_cells AS tiles"),
+            parties.selectExpr("host AS shelf", "host", "'host' AS role", "parties AS tiles"),
+            visits.join(parties, "host").selectExpr("shelf", "host", "'guest' AS role", "host_cells AS tiles", "parties"),
+        ]
+    )
+    seated = shelved.join(materialize(roles), "shelf").selectExpr("*", "explode(sequence(0L, tiles - 1)) AS nth")
+    return seated.selectExpr(
+        "node",
+        """CASE role WHEN 'neighbour' THEN array(host, least(cell, nth), greatest(cell, nth))
+                     WHEN 'host' THEN array(host, cell, -1 - nth)
+                     ELSE array(host, nth, -1 - pmod(xxhash64(node), parties))
+           END AS tile""",
+        "role = 'guest' OR role = 'neighbour' AND cell > nth AS side",
+    )
+
+
+def _seats_along_tree(shelved: DataFrame) -> DataFrame:
+    """Like :func:`_seats`, but cell n of a crowded shelf meets only cell n / 2."""
+    seated = shelved.where("cells > 1").selectExpr(
+        "*", "explode(array_distinct(array(cell, 2 * cell, 2 * cell + 1))) AS nth"
+    )
+    return seated.where("nth < cells").selectExpr("node", "array(shelf, nth, nth DIV 2) AS tile", "nth != cell AS side")
+
+
 def _signatures(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """One row of 64-bit words per set, with a hashed bit set for each of its shingles."""
     width = max(64, 1 << int(SIGNATURE_BITS_PER_SHINGLE * sizes.max() - 1).bit_length())
@@ -153,9 +190,9 @@ def _signatures(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.packbits(bits, axis=1).view(np.uint64)
 
 
-def _join_tile(left: list[dict], right: list[dict] | None, percent: int) -> pa.RecordBatch:
-    """Link the sets of ``left`` with those of ``right``, or with each other if there is no right cell."""
-    members = left + (right or [])
+def _join_tile(left: list[dict], right: list[dict], percent: int) -> pa.RecordBatch:
+    """Link the sets of ``left`` with those of ``right``, or with each other if ``right`` is empty."""
+    members = left + right
     sets = [np.frombuffer(member["shingles"], np.int64) for member in members]
     sizes = np.array([len(held) for held in sets])
     signatures = _signatures(np.concatenate(sets), sizes)
@@ -176,7 +213,8 @@ def _join_tile(left: list[dict], right: list[dict] | None, percent: int) -> pa.R
 
     partners = [partners_of(at) for at in range(len(left))]
     nodes, copies = (np.array([member[field] for member in members]) for field in ("node", "copies"))
-    return tile_links(nodes, copies, np.repeat(np.arange(len(left)), list(map(len, partners))), np.concatenate(partners))
+    asking = np.repeat(np.arange(len(left)), list(map(len, partners)))
+    return tile_links(nodes, copies, asking, np.concatenate(partners))
 
 
 def _join_tiles(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -185,24 +223,41 @@ def _join_tiles(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.
         yield pa.concat_batches([_join_tile(left.as_py(), right.as_py(), percent) for left, right in tiles])
 
 
-def _links(sets: DataFrame, similarity: Similarity, cell_sets: int) -> DataFrame:
-    cells = _cells(sets, similarity, cell_sets)
-    sides = _tiles(cells).selectExpr("struct(cell, other) AS tile", "explode(array_distinct(array(cell, other))) AS cell")
-    seats = cells.select("node", "cell").join(materialize(sides), "cell")
-    member, is_left = F.struct("node", "copies", "shingles"), F.col("cell") == F.col("tile.cell")
+def _links_in(seats: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Bring the sets of each tile together and link them."""
+    member, side = F.struct("node", "copies", "shingles"), F.col("side")
     # Tiles cost far more than their bytes suggest, so their tasks are not left to be merged by size.
     tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tiles = (
-        sets.join(seats, "node")
+        sets.join(broadcast_if_few(seats, MAX_BROADCAST_CLASSES), "node")
         .repartition(tasks, "tile")
         .groupBy("tile")
-        .agg(F.collect_list(F.when(is_left, member)).alias("left"), F.collect_list(F.when(~is_left, member)).alias("right"))
+        .agg(F.collect_list(F.when(~side, member)).alias("left"), F.collect_list(F.when(side, member)).alias("right"))
+        .where("size(left) > 0 AND (size(right) > 0 OR tile[1] = tile[2])")
     )
-    return tiles.select("left", "right").mapInArrow(partial(_join_tiles, percent=similarity.percent), TILE_LINKS)
+    return tiles.select("left", "right").mapInArrow(partial(_join_tiles, percent=percent), TILE_LINKS)
 
 
-def _grouped_members(docs: DataFrame, similarity: Similarity, cell_sets: int) -> DataFrame:
-    """Every row's ``member``, ``size``, ``n_links`` and ``leader``."""
+def _links(sets: DataFrame, similarity: Similarity, cell_sets: int, every_link: bool) -> DataFrame:
+    """The tiles' links: all of them, or else enough to connect the same groups.
+
+    For the latter, the cells of each crowded shelf are first joined along a tree. The large components that this
+    finds get shelves of their own, whose cells need not meet, so a huge group of near copies takes linear time.
+    """
+    anchored = _anchored(sets, similarity)
+    shelved = _shelved(anchored, cell_sets)
+    if every_link or shelved.where("cells > 1").isEmpty():
+        return _links_in(_seats(shelved), sets, similarity.percent)
+    along_tree = materialize(_links_in(_seats_along_tree(shelved), sets, similarity.percent))
+    components = components_of(along_tree)
+    large = components.groupBy("component").count().where(F.col("count") > cell_sets // 2)
+    known = components.join(broadcast_if_few(large, MAX_BROADCAST_CLASSES), "component", "left_semi")
+    shelved = _shelved(materialize(anchored.drop("component").join(known, "node", "left")), cell_sets)
+    return along_tree.unionByName(_links_in(_seats(shelved), sets, similarity.percent))
+
+
+def _grouped_members(docs: DataFrame, similarity: Similarity, cell_sets: int, every_link: bool) -> DataFrame:
+    """Every row's ``member``, ``size`` and ``leader``; with ``every_link``, its ``n_links`` is exact too."""
     texts = docs.select(_member(), "text")
     counters = docs.sparkSession.sparkContext.broadcast(shingles.count_shingles(docs, similarity.words))
     described = _shingled(texts, similarity, counters, whole_sets=False)
@@ -216,27 +271,30 @@ def _grouped_members(docs: DataFrame, similarity: Similarity, cell_sets: int) ->
     # A text is smaller than its shingles, so whole sets are made only now, for the few that can link.
     chosen = texts.join(linkable, "member").select("node", "copies", "text").dropDuplicates(["node"])
     sets = materialize_by_column(_shingled(chosen, similarity, counters, whole_sets=True))
-    return with_groups(described.select("member", "size", "fingerprint"), classes, _links(sets, similarity, cell_sets))
+    links = _links(sets, similarity, cell_sets, every_link)
+    return with_groups(described.select("member", "size", "fingerprint"), classes, links)
 
 
-def jaccard_groups(docs: DataFrame, similarity: Similarity = Similarity(), cell_sets: int = CELL_SETS) -> DataFrame:
-    """For every row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+def jaccard_groups(
+    docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = True, cell_sets: int = CELL_SETS
+) -> DataFrame:
+    """For every row: ``doc_id``, ``n_shingles``, ``component_id`` and, with ``count_links``, ``n_links``.
 
     ``component_id`` is the smallest id that links lead to, the row's own included, and ``n_links`` counts the other
-    rows linked directly. Shingles are compared by 64-bit hashes. ``cell_sets`` sizes the tiles and changes no result.
+    rows linked directly. Counting has to verify every link between different texts, so leave it out where the groups
+    are enough. Shingles are compared by 64-bit hashes. ``cell_sets`` sizes the tiles and changes no result.
 
     A text that is null or has no words has no shingles and links with nothing. Texts of any length count whole, and
     a pair exactly at the threshold links. Each of several rows with one id is a document of its own. A null id
     names no group, so a group without any id gets a null ``component_id``. No rows give no rows.
     """
-    return _grouped_members(docs, similarity, cell_sets).selectExpr(
-        "member.doc_id", "size AS n_shingles", "coalesce(leader, member).doc_id AS component_id", "n_links"
-    )
+    columns = ["member.doc_id", "size AS n_shingles", "coalesce(leader, member).doc_id AS component_id"]
+    return _grouped_members(docs, similarity, cell_sets, count_links).selectExpr(*columns, *["n_links"] * count_links)
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep one row of each group of :func:`jaccard_groups`: the one with the smallest id, once even if repeated."""
-    grouped = _grouped_members(docs, similarity, CELL_SETS).where("leader IS NOT NULL")
+    grouped = _grouped_members(docs, similarity, CELL_SETS, every_link=False).where("leader IS NOT NULL")
     verdicts = materialize(grouped.groupBy("member", F.expr("member = leader AS leads")).count())
     surplus, repeated = verdicts.where("NOT leads OR count > 1"), verdicts.where("leads AND count > 1")
     rows = docs.select(whole_row(docs), _member())

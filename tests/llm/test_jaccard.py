@@ -37,7 +37,7 @@ def rows():
             texts.append(" ".join(edited[draw.randrange(1 + length // 8) :]) + f" {numbered(0, 9)}" * draw.randrange(2))
     chain = [numbered(100 + 8 * step, 200 + 8 * step) for step in range(25)]
     at_threshold = [numbered(1000, 1084), numbered(1000, 1104), numbered(2000, 2083), numbered(2000, 2104)]
-    odd = [None, None, "", " \t\n", "Hello  World", "hello\x0bworld ", "É a", "é a", "a b", "a b", "a a a a a a a"]
+    odd = [None, None, "", " \t\n", "Hello  World", "hello\x0bworld ", "É a", "é a", "a\u00a0b", "a b", "a a a a a a a"]
     texts += [*chain, *at_threshold, *odd, *[numbered(3000, 3040)] * 60, numbered(5000, 45_000), numbered(9000, 46_000)]
     ids = draw.sample(range(-500, 500), len(texts))
     return [*zip(ids, texts), (None, "a b"), (None, "no id"), (900, "twice"), (900, "twice"), (900, "same id")]
@@ -51,7 +51,22 @@ def test_groups_and_links_equal_brute_force(spark, rows, similarity):
 def test_small_cells_and_shuffled_joins_change_nothing(spark, rows, as_if_large, monkeypatch):
     monkeypatch.setattr("tabletwin.llm.jaccard.MAX_BROADCAST_CLASSES", 0)
     monkeypatch.setattr("tabletwin.llm.groups.MAX_BROADCAST_CLASSES", 0)
-    assert_same_rows(jaccard.jaccard_groups(documents(spark, rows), cell_sets=5), brute_force(rows, jaccard.Similarity()))
+    found = jaccard.jaccard_groups(documents(spark, rows), cell_sets=5)
+    assert_same_rows(found, brute_force(rows, jaccard.Similarity()))
+
+
+def test_groups_alone_equal_brute_force(spark, rows):
+    found = jaccard.jaccard_groups(documents(spark, rows), count_links=False, cell_sets=5)
+    assert_same_rows(found, [row[:3] for row in brute_force(rows, jaccard.Similarity())])
+
+
+def test_a_huge_group_of_near_copies_is_connected_with_two_seats_per_set(spark, monkeypatch):
+    seats, links_in = [], jaccard._links_in
+    monkeypatch.setattr(jaccard, "_links_in", lambda *given: seats.append(given[0].count()) or links_in(*given))
+    docs = documents(spark, [(n, f"{numbered(0, 60)} own{n}") for n in range(3000)])
+    found = jaccard.jaccard_groups(docs, count_links=False, cell_sets=32)
+    assert_same_rows(found, [(n, 57, 0) for n in range(3000)])
+    assert sum(seats) < 2.1 * 3000
 
 
 def test_one_whole_row_of_each_group_stays(spark):
