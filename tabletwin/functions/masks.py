@@ -172,6 +172,8 @@ def _permute(texts: list[str], key: bytes) -> list[str]:
     Each pass shifts one half of the characters by a keyed hash of the other half and the format. Any pass can be
     undone, so the whole is one-to-one.
     """
+    if max(map(len, texts), default=0) <= SHORT_KEY:
+        return _permute_as_numbers(texts, key)
     short = iter(_permute_as_numbers([text for text in texts if len(text) <= SHORT_KEY], key))
     long = iter(_permute_as_text([text for text in texts if len(text) > SHORT_KEY], key))
     return [next(short if len(text) <= SHORT_KEY else long) for text in texts]

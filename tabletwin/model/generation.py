@@ -72,9 +72,9 @@ def sample_like(
 class _Generation:
     """One call of :func:`generate`.
 
-    A table's *skeleton* holds ``_row``, the ``_latent`` array of normal variables, ``_key_<n>`` for the key in
-    column n and a rank by family size per child link. Children are made from their parents' skeletons, and each
-    table is finished from its own.
+    A table's *skeleton* holds ``_row`` and ``_key_<n>`` for the key in column n. In a hierarchy it also holds the
+    ``_latent`` array of normal variables and a rank by family size per child link. Children are made from their
+    parents' skeletons, and each table is finished from its own.
     """
 
     def __init__(
@@ -138,6 +138,9 @@ class _Generation:
             rows = rows.selectExpr("*", *self._own_keys(table))
         sampler, keys = self.samplers[table], [column for column in rows.columns if column.startswith("_key")]
         seed, ranks = self._seed(table), list(map(self._rank, sampler.bands))
+        if sampler.stands_alone:
+            is_a_range, rows = table not in self.existing and not self.plans[table].links, rows.select("_row", *keys)
+            return Numbered(materialize(rows) if self.schema.links_to(table) and not is_a_range else rows, count)
         if len(ranks) == 1 and not sampler.inherited:
             # Nothing above constrains these rows, so they can be dealt their ranks first and need no sorting.
             rows = Numbered(rows, count).shuffled(Draws(self.seed, table, "_row"), *ranks).rows
@@ -148,7 +151,7 @@ class _Generation:
             for link, rank in zip(sampler.bands, ranks):
                 rows = Numbered(materialize(rows), count).ranked(sampler.size_share(link, "_latent"), rank).rows
             rows = rows.withColumn("_latent", sampler.settle("_latent", ranks, count)) if ranks else rows
-        return Numbered(materialize(rows) if self.schema.links_to(table) or sampler.inherited else rows, count)
+        return Numbered(materialize(rows), count)
 
     def _root_rows(self, table: str) -> Numbered:
         count = self.root_rows.get(table, math.floor(self.model.tables[table].rows * self.scale))
@@ -257,15 +260,20 @@ class _Generation:
         effect_width = len(self.samplers[link.child_table].inherited[link].stand_in) if self.hierarchical else 0
         return len(key_format.encode()) + LONGEST_NUMBER_BYTES + 8 * effect_width
 
+    def _quantiles(self, table: str) -> Column:
+        (rows, count), sampler, seed = self.skeletons[table], self.samplers[table], self._seed(table)
+        if sampler.stands_alone:
+            return sampler.sample(seed)
+        calibration = sampler.calibration(rows.select("_latent"))
+        return sampler.quantiles(seed, "_latent", list(map(self._rank, sampler.bands)), count, calibration)
+
     def _finished(self, table: str) -> DataFrame:
         """Turn the skeleton's keys and normal variables into the real table's columns, beside ``_row``."""
         struct, variables = self.schema.tables[table], self.model.tables[table].variables
-        (rows, count), sampler, plan = self.skeletons[table], self.samplers[table], self.plans[table]
+        (rows, count), plan = self.skeletons[table], self.plans[table]
         if variables:
-            shares = sampler.calibration(rows.select("_latent")) if sampler.inherited or sampler.bands else None
-            drawn = sampler.quantiles(self._seed(table), "_latent", list(map(self._rank, sampler.bands)), count, shares)
             each = [f"nanvl(_drawn[{n}], NULL) AS _drawn_{n}" for n in range(len(variables))]
-            rows = rows.withColumn("_drawn", drawn).selectExpr("* EXCEPT (_latent, _drawn)", *each)
+            rows = rows.withColumn("_drawn", self._quantiles(table)).selectExpr("*", *each).drop("_latent", "_drawn")
         columns = {column: self._key(table, column) for column in plan.columns}
         for n, variable in enumerate(variables):
             marginal, number, fields = variable.marginal, f"_drawn_{n}", [struct[name] for name in variable.columns]

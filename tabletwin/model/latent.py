@@ -107,6 +107,11 @@ class LatentSampler(NamedTuple):
     bands: dict[Link, SizeBands]
     effects: dict[Link, Effect]
 
+    @property
+    def stands_alone(self) -> bool:
+        """Whether the table's variables, if it has any, neither depend on parents nor matter to children."""
+        return not (len(self.noise) and (self.inherited or self.bands))
+
     def draw(self, seed: Column, effects: Sequence[str]) -> Column:
         """The variables for a row's 64-bit ``seed`` and its inherited ``effects``, one column per parent link."""
 
@@ -122,8 +127,6 @@ class LatentSampler(NamedTuple):
                 values += effect[:width]
             return _lists(values)
 
-        if not len(self.noise):
-            return F.expr("CAST(array() AS ARRAY<DOUBLE>)")
         return F.arrow_udf(drawn, ArrayType(DoubleType()))(seed, *effects)
 
     def draw_ranked(self, seed: Column, rank: str, count: int) -> Column:
@@ -168,33 +171,42 @@ class LatentSampler(NamedTuple):
         rows = np.bincount(*(column.to_numpy() for column in counted.columns), cells).reshape(-1, CALIBRATION_BINS)
         return np.pad(rows.cumsum(axis=1), [(0, 0), (1, 0)]) / max(1, rows[0].sum())
 
-    def quantiles(
-        self, seed: Column, latent: str, ranks: Sequence[str], count: int, shares: np.ndarray | None
-    ) -> Column:
-        """One quantile per marginal, or NaN for null, by the :meth:`calibration` in ``shares`` or the normal one."""
+    def quantiles(self, seed: Column, latent: str, ranks: Sequence[str], count: int, calibration: np.ndarray) -> Column:
+        """For each marginal, its quantile at the variable's share in the ``calibration``, or NaN for null."""
 
         def valued(*columns: pa.Array) -> pa.Array:
-            seeds, filled = columns[0].to_numpy().view(np.uint64), [1 - each.null_rate for each in self.marginals]
-            if shares is None:
-                values = scores.normal_cdf(self._standardized(columns[1]))
-            else:
-                grid = np.arange(CALIBRATION_BINS + 1)
-                values = np.array([np.interp(x, grid, ys) for x, ys in zip(self._grid_places(columns[1]), shares)])
-            for bands, rank in zip(self.bands.values(), columns[2:3]):
-                filled = bands.filled[: len(values), bands.band_of(rank, count)]
-            for n, marginal in enumerate(self.marginals):
-                is_null = _uniform(seeds, n) > filled[n]
-                values[n] = np.where(is_null, np.nan, marginal.quantiles(values[n])) if marginal.counts else np.nan
-            return _lists(values)
+            grid, filled = np.arange(CALIBRATION_BINS + 1), None
+            shares = [np.interp(places, grid, each) for places, each in zip(self._grid_places(columns[1]), calibration)]
+            if self.bands:
+                first = next(iter(self.bands.values()))
+                filled = first.filled[:, first.band_of(columns[2], count)]
+            return self._quantiles_at(shares, columns[0].to_numpy().view(np.uint64), filled)
 
         return F.arrow_udf(valued, ArrayType(DoubleType()))(seed, latent, *ranks)
 
-    def _standardized(self, latents: pa.Array) -> np.ndarray:
-        own = slice(len(self.marginals))
-        return _matrix(latents, len(self.noise))[own] / self.deviations[own, None]
+    def sample(self, seed: Column) -> Column:
+        """Like :meth:`quantiles` in one step, for a table that stands alone and whose variables are exactly normal."""
+
+        def sampled(column: pa.Array) -> pa.Array:
+            seeds = column.to_numpy().view(np.uint64)
+            values = _correlated(self.noise, seeds, stream=1) / self.deviations[:, None]
+            return self._quantiles_at(scores.normal_cdf(values), seeds, None)
+
+        return F.arrow_udf(sampled, ArrayType(DoubleType()))(seed)
+
+    def _quantiles_at(self, shares: Sequence[np.ndarray], seeds: np.ndarray, filled: np.ndarray | None) -> pa.Array:
+        """``filled`` is each row's chance of having a value, where that isn't its column's."""
+        values = np.full((len(self.marginals), len(seeds)), np.nan)
+        for n, marginal in enumerate(self.marginals):
+            has_value = _uniform(seeds, n) < (1 - marginal.null_rate if filled is None else filled[n])
+            if marginal.counts:
+                values[n, has_value] = marginal.quantiles(shares[n][has_value])
+        return _lists(values)
 
     def _grid_places(self, latents: pa.Array) -> np.ndarray:
-        return (0.5 + np.arctan(self._standardized(latents) / 2) / np.pi) * CALIBRATION_BINS
+        own = slice(len(self.marginals))
+        standardized = _matrix(latents, len(self.noise))[own] / self.deviations[own, None]
+        return (0.5 + np.arctan(standardized / 2) / np.pi) * CALIBRATION_BINS
 
 
 def _matrix(lists: pa.Array, width: int) -> np.ndarray:

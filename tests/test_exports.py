@@ -86,7 +86,7 @@ def test_setup_reuses_a_profile_only_while_it_is_current(spark, tmp_path, monkey
 
 
 def test_time_keys_are_masked_onto_valid_values_one_to_one(spark):
-    days = "date_add(array(DATE '0001-01-01', DATE '2020-01-01', DATE '9986-04-24')[int(id % 3)], int(id DIV 3))"
+    days = "date_add(get(array(DATE '0001-01-01', DATE '2020-01-01', DATE '9986-04-24'), int(id % 3)), int(id DIV 3))"
     moment = f"CAST({days} AS TIMESTAMP_NTZ) + INTERVAL '86399.25' SECOND"
     keys = spark.range(15_001).selectExpr("nullif(id, 15000) AS id").selectExpr(f"{days} AS day", f"{moment} AS at")
     masked = mask_table(keys, "t", PrivacyRules({"t": ("day", "at")}, frozenset({"day", "at"})), "s")
