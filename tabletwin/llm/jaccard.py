@@ -160,7 +160,9 @@ def _seats(shelved: DataFrame) -> DataFrame:
         [
             meetings.where("shelf = host").selectExpr("shelf", "host", "'neighbour' AS role", "host_cells AS tiles"),
             parties.selectExpr("host AS shelf", "host", "'host' AS role", "parties AS tiles"),
-            visits.join(parties, "host").selectExpr("shelf", "host", "'guest' AS role", "host_cells AS tiles", "parties"),
+            visits.join(parties, "host").selectExpr(
+                "shelf", "host", "'guest' AS role", "host_cells AS tiles", "parties"
+            ),
         ]
     )
     seated = shelved.join(materialize(roles), "shelf").selectExpr("*", "explode(sequence(0L, tiles - 1)) AS nth")

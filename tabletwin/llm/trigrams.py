@@ -20,6 +20,9 @@ MAX_CLASS_CHARACTERS = 8
 MAX_SPELLINGS = 16
 BLOCK_BITS = 6
 
+# What Python would parse, but not as Java does: nested and intersected classes, \v, and Unicode case folding.
+_READ_DIFFERENTLY = re.compile(r"\[[^\]]*(?:\[|&&)|\\v|\(\?[a-z]*u")
+
 
 @dataclass(frozen=True)
 class Query:
@@ -105,9 +108,9 @@ def query_for(pattern: str) -> Query:
 
     It is ``ANY_TEXT`` if no trigram is mandatory, or if the pattern uses syntax that only Java knows.
     """
-    nested_class = re.search(r"\[[^\]]*(?:\[|&&)", re.sub(r"\\.", "_", pattern))
+    escaped = re.sub(r"\\[^v]", "_", pattern)
     try:
-        return ANY_TEXT if nested_class or r"\v" in pattern else _as_query(_analyse(syntax.parse(pattern)))
+        return ANY_TEXT if _READ_DIFFERENTLY.search(escaped) else _as_query(_analyse(syntax.parse(pattern)))
     except re.error:
         return ANY_TEXT
 

@@ -73,7 +73,7 @@ def test_the_index_proposes_only_documents_with_all_trigrams(spark):
 
 def test_only_the_rule_without_mandatory_trigrams_scans_fully():
     assert [rule.kind for rule in RULES if trigrams.query_for(rule.pattern) == trigrams.ANY_TEXT] == ["hex"]
-    for pattern in ("abc|x", "(abc)?", r"\p{L}abc", "[a-c&&[^b]]xyz"):
+    for pattern in ("abc|x", "(abc)?", r"\p{L}abc", "[a-c&&[^b]]xyz", r"ab\vc", "(?iu)pass"):
         assert trigrams.query_for(pattern) == trigrams.ANY_TEXT
 
 
