@@ -10,35 +10,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabletwin.llm import jaccard, jobs, mixing, pii, toxicity
-from tabletwin.runtime import materialize_by_column, spread
+from tabletwin.runtime import materialize_by_column
 from tabletwin.sources.parquet import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove what a classifier chain, trained on the labelled documents, rejects."""
-    docs = spread(docs)
+    docs = jobs.for_text_work(docs)
     return toxicity.drop_toxic(docs, jobs.moderation_chain(spark, docs, sf_dir))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of exact and near copies."""
-    return jaccard.drop_near_copies(spread(docs))
+    return jaccard.drop_near_copies(jobs.for_text_work(docs))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by marks. Every document stays, and ``n_chars`` follows its new text."""
-    redacted = pii.redact_personal_data(spread(docs))
+    redacted = pii.redact_personal_data(jobs.for_text_work(docs))
     return redacted.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else redacted
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat documents, under their own ids, until each source has its share."""
-    return mixing.mix(spread(docs), mixing.cyclic_weights(jobs.SOURCE_WEIGHTS), jobs.MIX_BUDGET, jobs.MAX_EPOCHS)
+    weights = mixing.cyclic_weights(jobs.SOURCE_WEIGHTS)
+    return mixing.mix(jobs.for_text_work(docs), weights, jobs.MIX_BUDGET, jobs.MAX_EPOCHS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lay the tokens out in sequences: one row per piece, for each time that the mix holds its document."""
-    return jobs.packing_layout(spread(docs))
+    return jobs.packing_layout(jobs.for_text_work(docs))
 
 
 STAGES = [

@@ -31,10 +31,22 @@ SOURCE_WEIGHTS = (3, 1, 2)
 MIX_BUDGET = 1.5
 MAX_EPOCHS = 2
 QUERY_STRIDE = 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4_000_000
+
+
+def for_text_work(df: DataFrame) -> DataFrame:
+    """``df`` dealt over the cores, in a session that hands Python a few megabytes at a time unless it is set otherwise.
+
+    Spark's own limit lets batches of documents grow to 64 MB, of which every task holds several copies off the heap.
+    """
+    if df.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        df.sparkSession.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    return spread(df)
 
 
 def _read(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, table).select(*columns))
+    return for_text_work(read_table(spark, data_dir, table).select(*columns))
 
 
 def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:

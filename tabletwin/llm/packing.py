@@ -22,7 +22,7 @@ from tabletwin.runtime import broadcast_if_few, materialize_by_column, small_fra
 
 SEQUENCE_LENGTH = 1024
 ID_TYPE = np.dtype("<u4")
-TOKENIZE_BYTES = 8 << 20
+TOKENIZE_BYTES = 2 << 20
 RANK_BUCKET_PIECES = 1_000_000
 MIN_RANK_BUCKETS = 4096
 MAX_BROADCAST_BUCKETS = 500_000
