@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabletwin.functions.sql import quoted
@@ -195,10 +195,11 @@ def _examples(docs: DataFrame, labels: DataFrame, categories: Sequence[str], max
     )
     texts = docs.select("doc_id", "text").where(F.col("text") != "").join(F.broadcast(sample), "doc_id")
     by_id = texts.groupBy("doc_id", "labels", "weight").agg(F.max("text").alias("text"))
-    distinct = by_id.groupBy(F.xxhash64("text").alias("draw")).agg(F.max(F.struct("labels", "weight", "text")).alias("row"))
+    distinct = by_id.groupBy(F.xxhash64("text").alias("draw")).agg(F.expr("max(struct(labels, weight, text)) AS row"))
     terms = F.arrow_udf(_term_lists, "array<int>")("row.text").alias("terms")
     dealt = distinct.repartition(docs.sparkSession.sparkContext.defaultParallelism, "draw")
-    return materialize(dealt.select("draw", F.pmod("draw", F.lit(folds)).alias("fold"), "row.labels", "row.weight", terms))
+    fold = F.pmod("draw", F.lit(folds)).alias("fold")
+    return materialize(dealt.select("draw", fold, "row.labels", "row.weight", terms))
 
 
 def _vocabularies(examples: DataFrame, fits: Sequence[tuple[int, int]], max_terms: int) -> list[_Vocabulary]:
@@ -221,10 +222,9 @@ def _vocabularies(examples: DataFrame, fits: Sequence[tuple[int, int]], max_term
 
     by_term = examples.select("labels", "fold", F.explode("terms").alias("term")).groupBy("term").agg(*counts)
     scored = by_term.select("term", F.posexplode(F.array(*map(evidence, range(len(fits))))).alias("fit", "evidence"))
-    rank = F.row_number().over(Window.partitionBy("fit").orderBy(F.desc("evidence"), "term"))
-    ranked = scored.where(F.col("evidence") >= MIN_EVIDENCE).withColumn("rank", rank)
-    chosen = ranked.where(F.col("rank") <= max_terms).selectExpr("fit", f"pmod(term, {1 << 32}) AS term", "evidence")
-    chosen = chosen.toArrow().sort_by("term")
+    telling = materialize(scored.where(F.col("evidence") >= MIN_EVIDENCE))
+    best = [telling.where(f"fit = {n}").orderBy(F.desc("evidence"), "term").limit(max_terms) for n in range(len(fits))]
+    chosen = union_all(best).selectExpr("fit", f"pmod(term, {1 << 32}) AS term", "evidence").toArrow().sort_by("term")
     fit, terms, strength = (column.to_numpy() for column in chosen.columns)
     return [_Vocabulary(terms[fit == n].astype(np.uint32), strength[fit == n]) for n in range(len(fits))]
 
