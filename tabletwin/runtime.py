@@ -127,9 +127,9 @@ def for_each(spark: SparkSession, keys: Iterable[Key], action: Callable[[Key], R
 def side_session(spark: SparkSession) -> SparkSession:
     """A session with the settings of ``spark``, for work that must leave that one as it is."""
     session = spark.newSession()
-    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(name, value)
-    return session
+    # As options, unlike through ``conf.set``, core settings such as the checkpoint folder can be carried over too.
+    changed = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    return SparkSession(spark.sparkContext, session._jsparkSession, changed)
 
 
 def session_of(tables: dict[Any, DataFrame]) -> SparkSession:
