@@ -68,14 +68,14 @@ def _member() -> Column:
     return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text")).alias("member")
 
 
-def _shingled(rows: DataFrame, similarity: Similarity, counters: Broadcast, whole_sets: bool) -> DataFrame:
+def _shingled(rows: DataFrame, similarity: Similarity, levels: Broadcast, whole_sets: bool) -> DataFrame:
     """Replace ``text`` by its set's ``size``, ``witnesses``, ``prefix`` and either ``shingles`` or ``fingerprint``."""
 
     def describe(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = shingles.shingle_sets(batch["text"], similarity.words)
         sizes = np.array([len(held) for held in sets])
         lengths = similarity.prefix_length(sizes)
-        prefixes = [shingles.rarest(held, counters.value, length) for held, length in zip(sets, lengths)]
+        prefixes = [shingles.rarest(held, levels.value, length) for held, length in zip(sets, lengths)]
         columns = {name: batch[name] for name in batch.schema.names if name != "text"}
         columns |= {"size": sizes, "witnesses": similarity.witnesses(sizes), "prefix_length": lengths}
         columns["prefix"] = arrays.list_array(np.concatenate(prefixes), arrays.offsets_of(lengths))
@@ -261,8 +261,9 @@ def _links(sets: DataFrame, similarity: Similarity, cell_sets: int, every_link:
 def _grouped_members(docs: DataFrame, similarity: Similarity, cell_sets: int, every_link: bool) -> DataFrame:
     """Every row's ``member``, ``size`` and ``leader``; with ``every_link``, its ``n_links`` is exact too."""
     texts = docs.select(_member(), "text")
-    counters = docs.sparkSession.sparkContext.broadcast(shingles.count_shingles(docs, similarity.words))
-    described = _shingled(texts, similarity, counters, whole_sets=False)
+    levels = shingles.commonness(shingles.count_shingles(docs, similarity.words))
+    levels = docs.sparkSession.sparkContext.broadcast(levels)
+    described = _shingled(texts, similarity, levels, whole_sets=False)
     described = materialize_by_column(described.withColumn("node", F.monotonically_increasing_id()))
     classes = materialize(
         described.where("size > 0")
@@ -272,7 +273,7 @@ def _grouped_members(docs: DataFrame, similarity: Similarity, cell_sets: int, ev
     linkable = broadcast_if_few(_linkable(described, classes), MAX_BROADCAST_CLASSES)
     # A text is smaller than its shingles, so whole sets are made only now, for the few that can link.
     chosen = texts.join(linkable, "member").select("node", "copies", "text").dropDuplicates(["node"])
-    sets = materialize_by_column(_shingled(chosen, similarity, counters, whole_sets=True))
+    sets = materialize_by_column(_shingled(chosen, similarity, levels, whole_sets=True))
     links = _links(sets, similarity, cell_sets, every_link)
     return with_groups(described.select("member", "size", "fingerprint"), classes, links)
 

@@ -16,7 +16,8 @@ SLICE_COUNTERS = 1 << 14
 MAX_COUNTERS = 1 << 24
 INPUT_BYTES_PER_COUNTER = 128
 INPUT_BYTES_PER_ADDER = 32 << 20
-COUNTER = np.iinfo(np.uint16)
+COUNTER = np.iinfo(np.uint32)
+LEVELS_PER_OCTAVE = 2000
 
 _IN_WORD = np.array([byte not in b" \t\n\v\f\r" for byte in range(256)])
 
@@ -91,7 +92,17 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from map(_packed, totals, totals.values())
 
 
-def rarest(shingles: np.ndarray, counters: np.ndarray, count: int) -> np.ndarray:
-    """The first ``count`` of the sorted ``shingles`` in an order that all sets share: by counter, then by hash."""
-    ranks = counters[shingles & (len(counters) - 1)].astype(np.int64) << 31 | np.arange(len(shingles))
+def commonness(counters: np.ndarray) -> np.ndarray:
+    """The counters as 16-bit levels in the same order, at any size of corpus.
+
+    In a large corpus every counter holds very many rare shingles. Only what it has beyond the emptiest one speaks
+    of a common shingle, so the levels are the logarithm of that excess.
+    """
+    excess = (counters - counters.min()).astype(np.float32)
+    return (np.log2(excess + 1) * LEVELS_PER_OCTAVE).astype(np.uint16)
+
+
+def rarest(shingles: np.ndarray, levels: np.ndarray, count: int) -> np.ndarray:
+    """The first ``count`` of the sorted ``shingles`` in an order that all sets share: by level, then by hash."""
+    ranks = levels[shingles & (len(levels) - 1)].astype(np.int64) << 31 | np.arange(len(shingles))
     return shingles[np.sort(ranks)[:count] & ((1 << 31) - 1)]

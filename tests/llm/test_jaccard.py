@@ -2,6 +2,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -80,6 +81,14 @@ def test_long_words_differ_in_any_byte():
     assert len({held[0] for held in shingles.shingle_sets(pa.array(words), 5)}) == len(words)
 
 
+def test_common_shingles_come_last_when_every_counter_holds_a_million():
+    counts = np.random.default_rng(5).poisson(1e6, shingles.SLICE_COUNTERS)
+    counts[:4] += [10**10, 10**8, 10**6, 10**4]
+    [total] = shingles._add_up(iter([shingles._packed(0, counts // 4)] * 4))
+    levels = shingles.commonness(shingles._unpacked(total["counts"][0].as_py()))
+    assert shingles.rarest(np.arange(100), levels, 100)[-4:].tolist() == [3, 2, 1, 0]
+
+
 def test_no_documents_give_no_rows(spark):
     assert jaccard.jaccard_groups(documents(spark, [])).isEmpty()
 
