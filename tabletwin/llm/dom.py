@@ -6,7 +6,8 @@ import html
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from dataclasses import dataclass
+from itertools import chain, filterfalse
 from typing import NamedTuple
 
 import numpy as np
@@ -69,6 +70,9 @@ _HINT_BITS = len(TAG_GROUPS) + len(ATTRIBUTE_GROUPS)
 # An element with one of these hints opens a region of the page.
 _CONTENT_HINTS = _TAG_BITS["article"] | _TAG_BITS["main"] | _WORD_BITS["content"]
 _CLUTTER_HINTS = sum({*_WORD_BITS.values(), *map(_TAG_BITS.get, ("nav", "footer", "aside", "form"))}) & ~_CONTENT_HINTS
+# An inline element with one of these is no part of the sentence around it.
+_INTRUDER_HINTS = _WORD_BITS["advert"] | _WORD_BITS["hidden"]
+_PROSE_HINTS = sum(map(_TAG_BITS.get, ("p", "h1", "h2", "li", "td", "blockquote")))
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([A-Za-z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>=]++|=)*+)>?"""
@@ -77,7 +81,10 @@ _MARKUP = re.compile(
 )
 _RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?", re.IGNORECASE) for tag in RAW_TAGS}
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_NAME = re.compile(r"""[^\s"']+""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Names such as "category-legal" or "has-sidebar" tell an element's topic or state, not the part that it plays.
+_TOPIC_OR_STATE = re.compile(r"(?:tag|category|topic|has|with|no)[-_].*|.*[-_](?:open|closed|enabled|disabled)")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
@@ -87,13 +94,18 @@ def _attribute_hints(attributes: str) -> int:
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in ("class", "id", "role", "itemprop"):
-            for word in _NAME_WORD.findall(value):
+            for word in _NAME_WORD.findall(" ".join(filterfalse(_TOPIC_OR_STATE.fullmatch, _NAME.findall(value)))):
                 hints |= _WORD_BITS.get(word.lower(), 0)
         elif name == "hidden" or (name == "style" and _NOT_DISPLAYED.search(value)):
             hints |= _WORD_BITS["hidden"]
     return hints
 
 
+def _closes_itself(attributes: str) -> bool:
+    """Whether the tag ends in a slash of its own; the one in ``src=/js/`` belongs to the value."""
+    return attributes.endswith("/") and attributes[-2:-1] in "\"' \t\r\n"
+
+
 def _tags(page: str) -> Iterator[tuple[str, str | None, bool, str]]:
     """For each piece of markup: the text before it, its name, whether it closes, and its attributes."""
     position = 0
@@ -101,7 +113,7 @@ def _tags(page: str) -> Iterator[tuple[str, str | None, bool, str]]:
         text, position = page[position : found.start()], found.end()
         closes, name, attributes = found.groups()
         name = name and name.lower()
-        if name in RAW_TAGS and not closes and not attributes.endswith("/"):
+        if name in RAW_TAGS and not closes and not _closes_itself(attributes):
             end = _RAW_ENDS[name].search(page, position)
             position = end.end() if end else len(page)
         yield text, name, bool(closes), attributes
@@ -120,6 +132,16 @@ class _Node(NamedTuple):
     stops: int
 
 
+@dataclass(slots=True)
+class _OpenElement:
+    """``interrupted`` is the running text that goes on after it. ``nested`` counts plain inline namesakes within."""
+
+    name: str
+    node: int
+    interrupted: tuple[list[str], int]
+    nested: int = 0
+
+
 class Forest:
     """The nodes of several pages in document order. Node 0 of each page is its root; text blocks are leaves."""
 
@@ -169,7 +191,7 @@ class _PageReader:
 
     def __init__(self, nodes: list[_Node], ends: list[int], texts: list[str]) -> None:
         self._nodes, self._ends, self._texts = nodes, ends, texts
-        self._open: list[tuple[str, int]] = []
+        self._open: list[_OpenElement] = []
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
         self._link_chars = self._silent = 0
@@ -178,18 +200,21 @@ class _PageReader:
     def read(self, page: str) -> None:
         self._start("", 0)
         for text, name, closes, attributes in _tags(page):
-            if text and not self._silent:
+            if text and not self._silent and (self._pieces or not text.isspace()):
                 self._pieces.append(text)
                 self._link_chars += len(text) * self._in_link
                 self._after_break &= text.isspace()
             if name in INLINE_TAGS:
                 self._in_link = not closes if name == "a" else self._in_link
+                self._inline_tag(name, closes, attributes)
             elif name == "br":
                 self._break_line()
+            elif name in SILENT_TAGS and not closes:
+                if not _closes_itself(attributes):
+                    self._start(name, 0)
             elif name and name not in VOID_TAGS and name not in RAW_TAGS and name not in ("html", "head", "body"):
                 self._end_block()
                 self._block_tag(name, closes, attributes)
-        self._end_block()
         self._close_from(0)
 
     def _break_line(self) -> None:
@@ -199,18 +224,36 @@ class _PageReader:
             self._end_block()
         self._after_break = True
 
+    def _inline_tag(self, name: str, closes: bool, attributes: str) -> None:
+        """Inline markup is passed over, unless it may be clutter: then it gets a node, which can be rejected."""
+        namesake = self._open[self._depths[name][-1]] if self._depths[name] else None
+        if closes:
+            if namesake and namesake.nested:
+                namesake.nested -= 1
+            elif namesake:
+                self._close_from(self._depths[name][-1])
+        elif not _closes_itself(attributes):
+            hints = _attribute_hints(attributes)
+            if hints & _INTRUDER_HINTS or (hints & _CLUTTER_HINTS and not self._in_running_text()):
+                self._start(name, hints)
+            elif namesake:
+                namesake.nested += 1
+
+    def _in_running_text(self) -> bool:
+        return bool(self._pieces or self._nodes[self._open[-1].node].hints & _PROSE_HINTS)
+
     def _block_tag(self, name: str, closes: bool, attributes: str) -> None:
         if closes:
             if self._depths[name]:
                 self._close_from(self._depths[name][-1])
             return
-        if self._open[-1][0] == "p":
-            self._close_from(len(self._open) - 1)
+        if self._depths["p"] and not self._silent:
+            self._close_from(self._depths["p"][-1])
         if name in IMPLIED_ENDS:
             ended, shield = (max(self._innermost(tag) for tag in tags) for tags in IMPLIED_ENDS[name])
             if ended > shield:
                 self._close_from(ended)
-        if name != "hr" and not attributes.endswith("/"):
+        if name != "hr" and not _closes_itself(attributes):
             self._start(name, _TAG_BITS.get(name, 0) | (_attribute_hints(attributes) if attributes else 0))
 
     def _innermost(self, name: str) -> int:
@@ -219,7 +262,7 @@ class _PageReader:
     def _add(self, text: str, hints: int, link_chars: int, stops: int) -> None:
         parent, region, inherited = -1, len(self._nodes), hints
         if self._open:
-            parent = self._open[-1][1]
+            parent = self._open[-1].node
             inherited |= self._nodes[parent].inherited
             region = region if hints & (_CONTENT_HINTS | _CLUTTER_HINTS) else self._nodes[parent].region
         self._nodes.append(_Node(parent, region, len(self._open), hints, inherited, link_chars, stops))
@@ -229,15 +272,18 @@ class _PageReader:
     def _start(self, name: str, hints: int) -> None:
         self._add("", hints, 0, 0)
         self._depths[name].append(len(self._open))
-        self._open.append((name, len(self._nodes) - 1))
+        self._open.append(_OpenElement(name, len(self._nodes) - 1, (self._pieces, self._link_chars)))
+        self._pieces, self._link_chars = [], 0
         self._silent += name in SILENT_TAGS
 
     def _close_from(self, depth: int) -> None:
         while len(self._open) > depth:
-            name, node = self._open.pop()
-            self._depths[name].pop()
-            self._ends[node] = len(self._nodes)
-            self._silent -= name in SILENT_TAGS
+            self._end_block()
+            element = self._open.pop()
+            self._depths[element.name].pop()
+            self._ends[element.node] = len(self._nodes)
+            self._silent -= element.name in SILENT_TAGS
+            self._pieces, self._link_chars = element.interrupted
 
     def _end_block(self) -> None:
         if not self._pieces:

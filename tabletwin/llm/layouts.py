@@ -29,6 +29,7 @@ PARTS = {
     "sharing": ("div", "share social share-buttons post-tags"),
     "comments": ("section", "comments comment-list discussion replies post-comments"),
 }
+TITLE_CLASSES = "entry-header post-header article-head story-top content-header".split()
 NEUTRAL_CLASSES = "wrap wrapper container row col inner box page grid block section c1 x7".split()
 
 
@@ -80,6 +81,15 @@ class _Composer:
         name = self._random.choice(["comment", "comment", "comment-body", "item", ""])
         return f'<{tag} class="{name}">{f"<b>{self._words(2)}</b>" * self._chance(0.5)}{self._blurb()}</{tag}>'
 
+    def _teaser(self) -> str:
+        tag, name = self._random.choice(["article", "article", "div"]), self._random.choice(["post", "story", "", ""])
+        return f'<{tag} class="{name}"><h2><a href="/">{self._words(4)}</a></h2><p>{self._words(12)}</p></{tag}>'
+
+    def _inline_clutter(self, *parts: str) -> str:
+        tag, part = self._random.choice(["span", "a", "ins"]), self._random.choice(parts)
+        mark = "hidden" if part == "hidden" else f'class="{self._random.choice(PARTS[part][1].split())}"'
+        return f"<{tag} {mark}>{self._words(6)}</{tag}>"
+
     def _clutter(self, part: str, marked: bool = False) -> str:
         if part == "hidden":
             return f'<div style="display: none">{self._blurb()}</div>'
@@ -95,6 +105,8 @@ class _Composer:
         content = self._blurb()
         if part == "form":
             content += f"<label>{self._words(2)}</label><input><button>{self._words(1)}</button>"
+        elif part == "sidebar" and self._chance(0.4):
+            content = "".join(self._teaser() for _ in range(self._random.randint(1, 4)))
         elif part == "comments" and self._chance(0.8):
             content = f"<h2>{self._words(2)}</h2>" + "".join(self._comment() for _ in range(self._random.randint(1, 7)))
         return self._part(part, self._wrapped(content), marked or part != "footer")
@@ -107,6 +119,7 @@ class _Composer:
         text, link = self._words(typical_words), self._words(2) if self._chance(0.15) else ""
         self.main_text.append(f"{text} {link}".strip())
         text += f' <a href="/">{link}</a>' * bool(link)
+        text += self._inline_clutter("advert", "hidden") if self._chance(0.03) else ""
         return f"<{tag}>{text}</{tag}>" if tag else f"{text}<br><br>"
 
     def _passage(self, paragraph_tag: str) -> str:
@@ -118,6 +131,8 @@ class _Composer:
             return f"<table>{''.join('<tr>' + self._main('td', 2) + self._main('td', 3) for _ in count)}</table>"
         if kind == "quote":
             return self._main(self._random.choice(["blockquote", "pre", "figcaption"]), self._typical_words)
+        if kind == "clutter" and self._chance(0.2):
+            return self._inline_clutter("advert", "sharing", "notice")
         if kind == "clutter":
             return self._clutter(self._random.choice(["advert", "advert", "sidebar", "notice", "form", "hidden"]), True)
         return self._main("h2", 5) if kind == "heading" else self._main(paragraph_tag, self._typical_words)
@@ -126,6 +141,9 @@ class _Composer:
         title = self._main(self._random.choice(["h1", "h1", "h1", "h2"]), 7) if self._chance(0.9) else ""
         if self._style == "semantic" and self._chance(0.2):
             title = f"<header>{title}</header>"
+        elif self._style != "bare" and self._chance(0.15):
+            wrapper = self._random.choice(["div", "header"])
+            title = f'<{wrapper} class="{self._random.choice(TITLE_CLASSES)}">{title}</{wrapper}>'
         tag = self._random.choices(["p", "div", ""], [12, 1, 1])[0]
         lengths = self._random.choice([[0], [1], [1], [2], [4], [8], [12], [30], [3, 4], [2, 5, 3]])
         body = "".join(self._wrapped("".join(self._passage(tag) for _ in range(length))) for length in lengths)
@@ -143,7 +161,7 @@ class _Composer:
             return f"<html><body><table><tr><td>{top}<td>{middle}<tr><td>{bottom}</table></body></html>"
         page = self._wrapped(top + self._wrapped(middle) + bottom)
         if self._chance(0.06):
-            page = f'<div class="{self._random.choice(["has-sidebar", "with-ads", "nav-open"])}">{page}</div>'
+            page = f'<div class="{self._random.choice(["sidebar-left", "ads-layout", "nav-fixed"])}">{page}</div>'
         return f"<html><body>{page}</body></html>"
 
 

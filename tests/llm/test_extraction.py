@@ -29,6 +29,14 @@ PAGES = {
     "long comments": f'<article>{STORY}</article><section id="comments">' + f"<article><p>{OTHER}</article>" * 40,
     "table": f"<table><tr><td>{MENU}<td>{STORY}</table>",
     "fragment": STORY,
+    "inline clutter": f'<article><h1>Flood</h1><p>{FIRST}<span style="display:none">{OTHER}</span></p>'
+    f'<ins class="adsbygoogle">{OTHER}</ins><p>Y<span class=ad><span>Buy</span> now</span>es.</p>'
+    f'<a class="share" href=/>Share this</a><p>{SECOND}</p></article>',
+    "topic classes": f'<nav>{MENU}</nav><article class="post tag-social category-legal comments-open">{STORY}',
+    "title wrapper": f'<article><div class="entry-header">{STORY.replace("</h1>", "</h1></div>")}</article>',
+    "teasers": f'<article>{STORY}</article><section class="related">'
+    + f"<article><h2><a href=/>Next story</a></h2><p>{OTHER}</p></article>" * 3,
+    "unquoted slashes": f"<article>{STORY}<script src=/js/>{OTHER}</script><div class=ad data-to=/x/>{OTHER}</div>",
 }
 
 
@@ -48,6 +56,12 @@ def test_markup_is_removed_and_references_are_decoded():
     assert blocks("&#" + "0" * 5000 + "65;&#" + "9" * 5000) == ["A\ufffd"]
 
 
+def test_a_sentence_goes_on_after_what_interrupts_it():
+    assert blocks('<p>a <svg><g><path d="M0"/></g></svg>b <a class="social">c</a> d') == ["a b c d"]
+    assert blocks("<p>a <span hidden><span>x</span> y</span>b") == ["x y", "a b"]
+    assert blocks("<p>a <span class=ad>never closed<p>b") == ["never closed", "a", "b"]
+
+
 def test_decoding_finds_the_best_consistent_choice():
     draw = np.random.default_rng(11)
     for _ in range(50):
