@@ -54,7 +54,7 @@ def _grow(
 
 
 def fit_trees(
-    features: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 5, seed: int = 42
+    features: np.ndarray, labels: np.ndarray, trees: int = 90, depth: int = 5, seed: int = 42
 ) -> BoostedTrees:
     """Minimize the logistic loss by Newton steps. Each tree is grown on examples drawn by the size of their error."""
     random, (width, count) = np.random.default_rng(seed), features.shape

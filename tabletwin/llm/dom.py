@@ -60,7 +60,7 @@ ATTRIBUTE_GROUPS = (
     "cookie cookies consent gdpr notice notification alert popup modal overlay dialog disclaimer paywall",
     "form search login signin signup subscribe subscription newsletter",
     "share sharing social follow tags",
-    "comment comments reply replies respond responses discussion feedback",
+    "comment comments reply replies respond responses discussion thread feedback",
     "hidden",
 )
 
@@ -121,10 +121,14 @@ def _tags(page: str) -> Iterator[tuple[str, str | None, bool, str]]:
 
 
 class _Node(NamedTuple):
-    """``region`` is the nearest node, from this one upwards, that opens one. ``inherited`` unites the hints above."""
+    """``region`` is the nearest node, from this one upwards, that opens one. ``inherited`` unites the hints above.
+
+    ``clutter`` is likewise the nearest node that is marked as clutter, or -1.
+    """
 
     parent: int
     region: int
+    clutter: int
     depth: int
     hints: int
     inherited: int
@@ -151,7 +155,8 @@ class Forest:
         for page in pages:
             _PageReader(nodes, ends, self.texts).read((page or "").removeprefix("\ufeff"))
         columns = np.fromiter(chain.from_iterable(nodes), np.int64).reshape(-1, len(_Node._fields)).T
-        self.parent, self.region, self.depth, self.hints, self.inherited, self.link_chars, self.stops = columns
+        self.parent, self.region, self.clutter, self.depth = columns[:4]
+        self.hints, self.inherited, self.link_chars, self.stops = columns[4:]
         self.end = np.array(ends, np.int64)
         self.page = np.cumsum(self.depth == 0) - 1
         self.chars = np.fromiter(map(len, self.texts), np.int64, len(self.texts))
@@ -173,6 +178,9 @@ class Forest:
         running = map(arrays.offsets_of, (self.chars, landmarks[0]))
         chars_before, titles_before = (sums[node] - sums[root] for sums in running)
         region, is_clutter = self.region, self.hints & _CLUTTER_HINTS > 0
+        titles, articles, mains, paragraphs = map(self.in_subtree, landmarks)
+        outside_article = (articles[root] > 0) & (articles == 0) & (self.inherited & _TAG_BITS["article"] == 0)
+        beside_title = np.bincount(parent, landmarks[0], len(node))[parent] > 0
         measures = [
             *(is_text, self.depth, chars, blocks, chars / (self.end - node), chars / (blocks + 1)),
             *(link_share, link_share[parent], link_share[parent[parent]], self.in_subtree(self.stops) / (chars + 1)),
@@ -180,7 +188,10 @@ class Forest:
             *(chars_before / (chars[root] + 1), titles_before),
             *(parent_share, siblings, siblings[parent], chars[parent] / siblings, chars / (largest[parent] + 1)),
             *(is_clutter[region], page_share[region], self.in_subtree(self.chars * is_clutter[region]) / chars.clip(1)),
-            *(counts[place] for counts in map(self.in_subtree, landmarks) for place in (node, parent, region, root)),
+            # A sidebar holds little of the page and no title, unlike a wrapper that is merely named after one.
+            *(np.where(self.clutter < 0, 1, held[self.clutter]) for held in (page_share, titles > 0)),
+            *(outside_article, beside_title, (beside_title & landmarks[3])[np.where(is_text, parent, node)]),
+            *(held[place] for held in (titles, articles, mains, paragraphs) for place in (node, parent, region, root)),
         ]
         bits = np.arange(_HINT_BITS)[:, None]
         return np.vstack([measures, self.hints >> bits & 1, self.inherited >> bits & 1], dtype=np.float32)
@@ -194,18 +205,19 @@ class _PageReader:
         self._open: list[_OpenElement] = []
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
-        self._link_chars = self._silent = 0
-        self._in_link = self._after_break = False
+        self._link_chars = self._link_depth = self._silent = 0
+        self._after_break = False
 
     def read(self, page: str) -> None:
         self._start("", 0)
         for text, name, closes, attributes in _tags(page):
             if text and not self._silent and (self._pieces or not text.isspace()):
                 self._pieces.append(text)
-                self._link_chars += len(text) * self._in_link
+                self._link_chars += len(text) * (self._link_depth > 0)
                 self._after_break &= text.isspace()
             if name in INLINE_TAGS:
-                self._in_link = not closes if name == "a" else self._in_link
+                if name == "a":
+                    self._link_depth = len(self._open) if not closes and "href" in attributes.lower() else 0
                 self._inline_tag(name, closes, attributes)
             elif name == "br":
                 self._break_line()
@@ -260,12 +272,13 @@ class _PageReader:
         return self._depths[name][-1] if self._depths[name] else 0
 
     def _add(self, text: str, hints: int, link_chars: int, stops: int) -> None:
-        parent, region, inherited = -1, len(self._nodes), hints
+        parent, region, clutter, inherited = -1, len(self._nodes), -1, hints
         if self._open:
             parent = self._open[-1].node
             inherited |= self._nodes[parent].inherited
             region = region if hints & (_CONTENT_HINTS | _CLUTTER_HINTS) else self._nodes[parent].region
-        self._nodes.append(_Node(parent, region, len(self._open), hints, inherited, link_chars, stops))
+            clutter = len(self._nodes) if hints & _CLUTTER_HINTS else self._nodes[parent].clutter
+        self._nodes.append(_Node(parent, region, clutter, len(self._open), hints, inherited, link_chars, stops))
         self._ends.append(len(self._nodes))
         self._texts.append(text)
 
@@ -284,6 +297,8 @@ class _PageReader:
             self._ends[element.node] = len(self._nodes)
             self._silent -= element.name in SILENT_TAGS
             self._pieces, self._link_chars = element.interrupted
+        if depth < self._link_depth:
+            self._link_depth = 0
 
     def _end_block(self) -> None:
         if not self._pieces:

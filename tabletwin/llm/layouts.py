@@ -30,6 +30,7 @@ PARTS = {
     "comments": ("section", "comments comment-list discussion replies post-comments"),
 }
 TITLE_CLASSES = "entry-header post-header article-head story-top content-header".split()
+INNER_CLASSES = "content text body entry".split()
 NEUTRAL_CLASSES = "wrap wrapper container row col inner box page grid block section c1 x7".split()
 
 
@@ -109,6 +110,8 @@ class _Composer:
             content = "".join(self._teaser() for _ in range(self._random.randint(1, 4)))
         elif part == "comments" and self._chance(0.8):
             content = f"<h2>{self._words(2)}</h2>" + "".join(self._comment() for _ in range(self._random.randint(1, 7)))
+        if self._chance(0.12):
+            content = f'<div class="{self._random.choice(INNER_CLASSES)}">{content}</div>'
         return self._part(part, self._wrapped(content), marked or part != "footer")
 
     def _some(self, share: float, *parts: str, marked: bool = False) -> str:
@@ -148,9 +151,16 @@ class _Composer:
         lengths = self._random.choice([[0], [1], [1], [2], [4], [8], [12], [30], [3, 4], [2, 5, 3]])
         body = "".join(self._wrapped("".join(self._passage(tag) for _ in range(length))) for length in lengths)
         ending = self._some(0.12, "sharing", "comments", "sidebar", "footer", "menu", marked=True)
-        return self._part("article", title + body + ending)
+        # Without an element of its own, only a plain title and a body tell the article from the page's header.
+        if self._style != "bare" and title.startswith("<h1>") and body and self._chance(0.12):
+            return title + body + ending
+        stray = f"<div>{self._blurb()}</div>" if self._style == "semantic" and self._chance(0.2) else ""
+        return "".join(self._random.sample([self._part("article", title + body + ending), stray], 2))
 
     def page(self) -> str:
+        """A whole page or, now and then, a fragment with nothing but the article, as feeds deliver it."""
+        if self._chance(0.05):
+            return "".join(self._main(tag, self._typical_words) for tag in ["h1", *"p" * self._random.randint(1, 8)])
         share = self._random.choice([0, 0.3, 0.5, 0.5, 0.8])
         top = self._some(share, "header", "menu", "advert", "notice")
         middle = self._some(share / 3, "menu", "sidebar", "advert") + self._article()

@@ -36,6 +36,8 @@ PAGES = {
     "title wrapper": f'<article><div class="entry-header">{STORY.replace("</h1>", "</h1></div>")}</article>',
     "teasers": f'<article>{STORY}</article><section class="related">'
     + f"<article><h2><a href=/>Next story</a></h2><p>{OTHER}</p></article>" * 3,
+    "content of a sidebar": f'<div class="node-article">{STORY}</div><div id="sidebar-first"><h2>About</h2>'
+    f'<div class="content"><p>{OTHER * 10}</p></div></div>',
     "unquoted slashes": f"<article>{STORY}<script src=/js/>{OTHER}</script><div class=ad data-to=/x/>{OTHER}</div>",
 }
 
