@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabletwin.llm import (
+    collocations,
+    decontamination,
     embedding_dedup,
     extraction,
     jaccard,
@@ -15,6 +17,7 @@ from tabletwin.llm import (
     mixing,
     packing,
     pii,
+    prefix_trie,
     search,
     secret_scan,
     spans,
@@ -139,3 +142,31 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _read(spark, data_dir, "documents", "doc_id", "text", "source")
     planned = mixing.plan_mix(docs, mixing.cyclic_weights(SOURCE_WEIGHTS), [MIX_BUDGET], MAX_EPOCHS)
     return planned.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
+
+
+def shared_openings(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The nodes of the conversations' prefix trie, with a digest in place of the ids that end at each."""
+    nodes, ends = prefix_trie.prefix_trie(turns, conversations)
+    return nodes.join(prefix_trie.end_digests(ends).hint("merge"), "node", "left").selectExpr(
+        *("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens"),
+        "coalesce(ends_sha256, sha2('', 256)) AS ends_sha256",
+    )
+
+
+def mine_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each language's firmest phrases: ``a`` counts the phrase, ``l`` and ``r`` its parts, ``n`` all words."""
+    ranked = collocations.collocations(_read(spark, data_dir, "documents", "doc_id", "lang", "text"))
+    return ranked.withColumnsRenamed({"count": "a", "left_count": "l", "right_count": "r", "n_words": "n"})
+
+
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document how many of its words repeat benchmark items, and which items these are."""
+    docs, benchmark = _read(spark, data_dir, "documents", "doc_id", "text"), read_table(spark, data_dir, "benchmark")
+    return decontamination.find_contamination(docs, benchmark).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(item_ids, ','), 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
+    )

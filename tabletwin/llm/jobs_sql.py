@@ -87,3 +87,68 @@ SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DE
 FROM scored
 QUALIFY rank <= 20
 """
+
+_LOWER_CASED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+COLLOCATIONS = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array({_LOWER_CASED}, '[.,;:!?\x0A-\x0D]')) AS piece
+    FROM documents
+), starts AS (
+    SELECT lang, words, generate_subscripts(words, 1) AS place
+    FROM (SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM pieces)
+), counts AS MATERIALIZED (
+    SELECT lang, array_to_string(words[place : place + size - 1], ' ') AS phrase, size, count(*) AS f
+    FROM starts, range(1, 6) sizes(size)
+    WHERE place + size - 1 <= len(words)
+    GROUP BY ALL
+), candidates AS MATERIALIZED (
+    FROM counts WHERE size > 1 AND f >= 100
+), cuts AS (
+    SELECT lang, phrase, f AS a, string_split(phrase, ' ') AS words, unnest(range(1, size)) AS cut
+    FROM candidates own
+    WHERE NOT EXISTS (
+        FROM candidates longer
+        WHERE longer.lang = own.lang AND longer.size > own.size AND longer.f >= own.f
+          AND contains(' ' || longer.phrase || ' ', ' ' || own.phrase || ' ')
+    )
+), scored AS (
+    SELECT cuts.lang, cuts.phrase, a, head.f AS l, tail.f AS r, n,
+           CAST(1000::HUGEINT * a * n // (head.f::HUGEINT * tail.f) AS BIGINT) AS score
+    FROM cuts
+    JOIN counts head ON head.lang = cuts.lang AND head.phrase = array_to_string(words[:cut], ' ')
+    JOIN counts tail ON tail.lang = cuts.lang AND tail.phrase = array_to_string(words[cut + 1:], ' ')
+    JOIN (SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE size = 1 GROUP BY lang) sizes ON sizes.lang = cuts.lang
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.phrase ORDER BY score, cut) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored
+QUALIFY rank <= 2000
+"""
+
+_NORMALISED_WORDS = rf"regexp_extract_all({_LOWER_CASED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+
+BENCHMARK_LEAKS = f"""
+WITH items AS (
+    SELECT item_id::VARCHAR AS item_id, {_NORMALISED_WORDS} AS words, least(10, len(words)) AS size FROM benchmark
+), windows AS (
+    SELECT item_id, size, unnest(list_transform(range(len(words) - size + 1), lambda n: words[n + 1 : n + size])) AS run
+    FROM items
+    WHERE size > 0
+), docs AS MATERIALIZED (
+    SELECT doc_id, {_NORMALISED_WORDS} AS words FROM documents
+), runs AS (
+    SELECT doc_id, place, word,
+           list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS run
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs)
+), hits AS (
+    SELECT doc_id, item_id, unnest(range(place, place + size)) AS place
+    FROM runs JOIN windows ON word = windows.run[1] AND runs.run[:size] = windows.run
+), found AS (
+    SELECT doc_id, count(DISTINCT place) AS n_hit, list_sort(list_distinct(list(item_id))) AS ids FROM hits GROUP BY 1
+)
+SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(ids), 0) AS n_items,
+       sha256(coalesce(array_to_string(ids, ','), '')) AS items_sha256, found.n_hit IS NOT NULL AS contaminated
+FROM docs LEFT JOIN found USING (doc_id)
+"""
