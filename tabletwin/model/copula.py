@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -19,8 +20,9 @@ from tabletwin.operators.ordering import with_interval_indexes
 from tabletwin.runtime import concurrently, session_of, small_frame, spread, union_all
 from tabletwin.schema import Tables
 
-# Columns with this prefix hold no score but the number, below MAX_BANDS, of a band that the row belongs to.
-BAND_PREFIX = "band_"
+# Columns with these prefixes hold no score but a band below MAX_BANDS that the row belongs to, a whole number that
+# it may be weighted by, and a whole number that is only to be summed.
+BAND_PREFIX, WEIGHT_PREFIX, SUMMAND_PREFIX = NO_SCORE = "band_", "weight_", "summand_"
 MAX_BANDS = 256
 
 
@@ -52,6 +54,15 @@ class BandMeans(NamedTuple):
     mean: np.ndarray
 
 
+class ScoreSummary(NamedTuple):
+    """A frame's moments, its means by each band column, its moments under each weight and each summand's sum."""
+
+    moments: Moments
+    by_band: list[BandMeans]
+    weighted: list[Moments]
+    sums: np.ndarray
+
+
 def fit_variables(
     tables: Tables, wanted: Mapping[str, Sequence[tuple[str, ...]]]
 ) -> tuple[dict[str, list[Variable]], DataFrame]:
@@ -93,50 +104,63 @@ def with_scores(df: DataFrame, variables: Sequence[Variable], dictionary: DataFr
     return rows
 
 
-def score_moments(scored: Tables) -> dict[str, tuple[Moments, list[BandMeans]]]:
-    """The moments of frames of integer scores, and their means by each band column, all in one job.
+def score_moments(scored: Tables) -> dict[str, ScoreSummary]:
+    """Summarize frames of integer scores, all in one job.
 
     Undefined correlations are 0. Tasks multiply matrices, which for k columns replaces 4k^2 aggregate expressions.
     """
-    bandings = [sum(column.startswith(BAND_PREFIX) for column in df.columns) for df in scored.values()]
-    widths = [len(df.columns) - bands for df, bands in zip(scored.values(), bandings)]
+    layouts = [_layout(df.columns) for df in scored.values()]
     partial_sums = [
         df.mapInArrow(_cross_products, "cell int, total bigint").withColumn("frame", F.lit(frame))
         for frame, df in enumerate(scored.values())
         if df.columns
     ]
-    sums = [np.zeros((4 * width + 2 * bands * MAX_BANDS, width), object) for width, bands in zip(widths, bandings)]
+    sums = [np.zeros(sum(map(math.prod, shapes)), object) for shapes in layouts]
     if partial_sums:
         totals = union_all(partial_sums).groupBy("frame", "cell").agg(F.expr("sum(CAST(total AS DECIMAL(38, 0)))"))
         for frame, cell, total in zip(*(column.to_pylist() for column in totals.toArrow().columns)):
-            sums[frame].flat[cell] = int(total)
+            sums[frame][cell] = int(total)
+
+    def summary(summed: np.ndarray, shapes: Sequence[tuple[int, ...]]) -> ScoreSummary:
+        parts = np.split(summed, np.cumsum(list(map(math.prod, shapes)))[:-1])
+        products, by_band, summands = (part.reshape(shape) for part, shape in zip(parts, shapes))
+        unit = scores.SCORE_UNIT
+        means = [BandMeans(rows, firsts / np.maximum(rows, 1) / unit) for rows, firsts in by_band.astype(float)]
+        return ScoreSummary(_moments(products[0]), means, list(map(_moments, products[1:])), summands.astype(float))
+
+    return dict(zip(scored, map(summary, sums, layouts)))
 
-    def summary(summed: np.ndarray, width: int, bands: int) -> tuple[Moments, list[BandMeans]]:
-        by_band = summed[4 * width :].astype(float).reshape(bands, 2, MAX_BANDS, width)
-        means = [BandMeans(rows, firsts / np.maximum(rows, 1) / scores.SCORE_UNIT) for rows, firsts in by_band]
-        return _moments(summed[: 4 * width], width), means
 
-    return dict(zip(scored, map(summary, sums, widths, bandings)))
+def _layout(columns: Sequence[str]) -> list[tuple[int, ...]]:
+    """The shapes of the three arrays that :func:`_cross_products` lays end to end."""
+    bands, weights, summands = (sum(column.startswith(prefix) for column in columns) for prefix in NO_SCORE)
+    width = len(columns) - bands - weights - summands
+    return [(1 + weights, 4, width, width), (bands, 2, MAX_BANDS, width), (summands,)]
 
 
 def _cross_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals = np.zeros((), np.int64)
     for batch in batches:
-        bandings = [name for name in batch.schema.names if name.startswith(BAND_PREFIX)]
-        columns = batch.drop_columns(bandings).columns
+        names = batch.schema.names
+        bands, weights, summands = (
+            [batch[name].fill_null(0).to_numpy() for name in names if name.startswith(prefix)] for prefix in NO_SCORE
+        )
+        columns = [batch[name] for name in names if not name.startswith(NO_SCORE)]
         values = np.stack([column.cast(pa.float64()).to_numpy(zero_copy_only=False) for column in columns])
         present, values = np.isfinite(values).astype(float), np.nan_to_num(values)
-        sums = [present @ present.T, values @ present.T, values**2 @ present.T, values @ values.T]
-        for band in (batch[name].to_numpy() for name in bandings):
+        sums = []
+        for weight in [1, *weights]:
+            sums += [np.vstack([present, values, values**2]) @ (present * weight).T, values @ (values * weight).T]
+        for band in bands:
             sums += [np.transpose([np.bincount(band, row, MAX_BANDS) for row in part]) for part in (present, values)]
-        totals = totals + np.vstack(sums).astype(np.int64)
+        totals = totals + np.concatenate([np.ravel(part).astype(np.int64) for part in [*sums, *map(np.sum, summands)]])
     cells = np.flatnonzero(totals)
     yield pa.record_batch({"cell": cells.astype(np.int32), "total": totals.ravel()[cells]})
 
 
-def _moments(sums: np.ndarray, width: int) -> Moments:
-    rows, firsts, squares, products = sums.reshape(4, width, width)
-    variation = np.sqrt((rows * squares - firsts**2).astype(float))
+def _moments(sums: np.ndarray) -> Moments:
+    rows, firsts, squares, products = sums
+    variation = np.sqrt((rows * squares - firsts**2).astype(float).clip(0))
     scale = variation * variation.T
     correlation = (rows * products - firsts * firsts.T).astype(float) / np.where(scale > 0, scale, np.inf)
     np.fill_diagonal(correlation, 1.0)
@@ -148,7 +172,7 @@ def _moments(sums: np.ndarray, width: int) -> Moments:
 def score_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For every ordered pair of ``columns``, the Pearson correlation of the normal scores that models are fitted to."""
     fitted, dictionary = fit_variables({"table": df}, {"table": [(column,) for column in columns]})
-    moments, _ = score_moments({"table": with_scores(df, fitted["table"], dictionary)})["table"]
+    moments = score_moments({"table": with_scores(df, fitted["table"], dictionary)})["table"].moments
     return small_frame(
         df.sparkSession,
         [

@@ -88,8 +88,9 @@ class Families:
         return self.parents[0] / self.parent_keys if self.sizes[:1] == [0] else 0.0
 
     @property
-    def share_with_siblings(self) -> float:
-        return sum(rows for size, rows in zip(self.sizes, self.children) if size > 1) / max(1, self.linked_rows)
+    def later_siblings(self) -> int:
+        """The children beyond the first of each family."""
+        return sum(rows - keys for size, keys, rows in zip(self.sizes, self.parents, self.children) if size)
 
     @property
     def bands(self) -> np.ndarray:

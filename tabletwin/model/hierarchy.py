@@ -2,7 +2,8 @@
 
 Leaves first, each parent row is extended by its number of children, the mean of each of their scores and the
 deviation of their numbers and times, and one copula is fitted to the extended row. A generated parent then carries
-an *effect* per link, which centres its children's scores and scales how they scatter.
+an *effect* per link, which centres its children's scores and scales how they scatter. How far siblings differ is
+measured among the siblings themselves, so it comes out right however few parents have more than one child.
 
 A copula weighs all parents alike, so it can't say what is special about the one that holds a third of all children.
 The model therefore also keeps the mean of every parameter by band of family size.
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from tabletwin.functions.sql import quoted
 from tabletwin.functions.values import as_join_key, as_number
 from tabletwin.model import copula, scores
-from tabletwin.model.copula import BAND_PREFIX, BandMeans, Moments, Variable
+from tabletwin.model.copula import BandMeans, Moments, ScoreSummary, Variable
 from tabletwin.model.families import Families
 from tabletwin.model.numeric import NumericMarginal
 from tabletwin.operators.skew import lookup
@@ -30,8 +31,8 @@ from tabletwin.schema import Link, Tables, levels
 
 # Nearly constant columns are corrected for ties only this far, or their noise would be blown up.
 WEAKEST_SIGNAL = 0.3
-# Above this mean of 1 / family size, too few families have two children to show what siblings share.
-MOSTLY_ONLY_CHILDREN = 0.9
+# The assumption that siblings are no more alike than strangers counts as much as this many real siblings.
+PRIOR_SIBLINGS = 4
 # Directions with less than this share of the largest variance are ignored when regressing on a parent.
 COLLINEAR = 0.02
 # Dividing by n less this makes the standard deviation of n normal values unbiased to within 4%.
@@ -146,12 +147,12 @@ def fit_copulas(
 
     for level in leaves_first:
         extended |= for_each(spark, level, extend)
-    observed = copula.score_moments({table: df.drop(*_keys(df)) for table, df in extended.items()})
+    summaries = copula.score_moments({table: df.drop(*_keys(df)) for table, df in extended.items()})
 
     copulas: dict[str, Copula] = {}
     for table in itertools.chain.from_iterable(leaves_first):
         below = {link: sizes for link, sizes in families.items() if link.parent_table == table}
-        copulas[table] = _copula(table, variables[table], below, *observed[table], copulas)
+        copulas[table] = _copula(table, variables[table], below, summaries[table], copulas)
     return copulas
 
 
@@ -163,8 +164,7 @@ def _copula(
     table: str,
     variables: Sequence[Variable],
     below: Mapping[Link, Families],
-    observed: Moments,
-    by_size: Sequence[BandMeans],
+    summary: ScoreSummary,
     copulas: Mapping[str, Copula],
 ) -> Copula:
     """From the moments of a table's scores to the covariance of the normal variables behind them."""
@@ -177,14 +177,19 @@ def _copula(
         names += [f"sd({link.child}: {child.parameters[n]})" for n in child.scattered]
         gains += child.gains + [1.0] * len(child.scattered)
 
-    own = slice(0, len(cells))
+    own, observed, pooled = slice(0, len(cells)), summary.moments, summary.sums.reshape(-1, 2)
     covariance = observed.covariance * np.outer(gains, gains)
     covariance[own, own] = copula.nearest_correlation(covariance[own, own])
-    for link, effect in effects_of(table, list(below), copulas, own.stop).items():
-        _isolate_effect(covariance, own, effect.means, below[link], copulas[link.child_table])
+    for (link, effect), by_children in zip(effects_of(table, list(below), copulas, own.stop).items(), summary.weighted):
+        child = copulas[link.child_table]
+        variations, pooled = np.split(pooled, [len(child.scattered)])
+        parents = observed.pair_rows.diagonal()[effect.means]
+        among_means = by_children.covariance[effect.means, effect.means]
+        within = _within_families(child, below[link], among_means, parents, *variations.T)
+        _isolate_effect(covariance, own, effect.means, below[link], child, within)
         _isolate_spread(covariance, own, effect.deviations, below[link], observed.mean[effect.deviations])
     bands = [len(families.band_parents) for families in below.values()]
-    by_size = [BandMeans(rows[:count], mean[:count]) for (rows, mean), count in zip(by_size, bands)]
+    by_size = [BandMeans(rows[:count], mean[:count]) for (rows, mean), count in zip(summary.by_band, bands)]
     return Copula(names, gains, _scattered(variables), observed, covariance, by_size)
 
 
@@ -192,11 +197,19 @@ def _keys(extended: DataFrame) -> list[str]:
     return [column for column in extended.columns if column.startswith("key_")]
 
 
-def _deviation(score: str) -> str:
-    """SQL for a nearly unbiased estimate of the standard deviation, from exact sums; null for fewer than two."""
+def _scatter_summaries(score: str, suffix: str) -> dict[str, str]:
+    """SQL for how the scores of one family vary, from exact sums.
+
+    That is a nearly unbiased estimate of their standard deviation, which is null for fewer than two, and then their
+    sum of squares and its degrees of freedom, which are pooled over all families.
+    """
     count = f"count({score})"
-    variation = f"greatest(0D, sum(bigint({score}) * {score}) - pow(sum({score}), 2) / {count})"
-    return f"IF({count} > 1, int(rint(sqrt({variation} / ({count} - {DEVIATION_OFFSET}D)))), NULL)"
+    squares = f"greatest(0D, sum(bigint({score}) * {score}) - pow(sum({score}), 2) / {count})"
+    return {
+        f"sd_{suffix}": f"IF({count} > 1, int(rint(sqrt({squares} / ({count} - {DEVIATION_OFFSET}D)))), NULL)",
+        f"{copula.SUMMAND_PREFIX}squares_{suffix}": f"IF({count} > 1, bigint(rint({squares})), 0)",
+        f"{copula.SUMMAND_PREFIX}degrees_{suffix}": f"greatest(0, {count} - 1)",
+    }
 
 
 def _extended(
@@ -207,19 +220,21 @@ def _extended(
     families: Mapping[Link, Families],
     children: Tables,
 ) -> DataFrame:
-    """The table's parameters as integer scores in the order of :class:`Copula`, its bands, and a key per link."""
+    """The table's parameters as integer scores in the order of :class:`Copula`, what isn't a score, and keys."""
     up = [n for n, link in enumerate(families) if link.child_table == table]
     down, effects = {n: link for n, link in enumerate(families) if link.parent_table == table}, []
     for n, link in down.items():
         child = children[link.child_table]
-        parameters = [column for column in child.columns if not column.startswith(("key_", BAND_PREFIX))]
+        parameters = [column for column in child.columns if not column.startswith(("key_", *copula.NO_SCORE))]
         summaries = {f"mean_{n}_{m}": f"int(rint(sum({x}) / nullif(count({x}), 0)))" for m, x in enumerate(parameters)}
-        summaries |= {f"sd_{n}_{m}": _deviation(parameters[m]) for m in _scattered(variables[link.child_table])}
-        rows = extend_parent(rows, f"key_{n}", child, f"key_{n}", f"size_{n}", summaries, keys)
-        rows = families[link].with_score(rows, f"size_{n}", f"{BAND_PREFIX}{n}")
-        effects += summaries
+        for m in _scattered(variables[link.child_table]):
+            summaries |= _scatter_summaries(parameters[m], f"{n}_{m}")
+        size, band = f"{copula.WEIGHT_PREFIX}{n}", f"{copula.BAND_PREFIX}{n}"
+        rows = extend_parent(rows, f"key_{n}", child, f"key_{n}", size, summaries, keys)
+        rows = families[link].with_score(rows.selectExpr("*", f"{size} AS size_{n}"), f"size_{n}", band)
+        effects += [*summaries, size, band]
     own = [*(f"score_{n}" for n in range(len(variables[table]))), *(f"size_{n}" for n in down)]
-    rows = rows.selectExpr(*own, *effects, *(f"{BAND_PREFIX}{n}" for n in down), *(f"key_{n}" for n in up))
+    rows = rows.selectExpr(*own, *effects, *(f"key_{n}" for n in up))
     return materialize(rows) if up else rows
 
 
@@ -242,20 +257,48 @@ def _isolate_spread(covariance: np.ndarray, own: slice, block: slice, families:
     covariance[block, block] += np.diag(np.maximum(unexplained, 0))
 
 
-def _isolate_effect(covariance: np.ndarray, own: slice, block: slice, families: Families, child: Copula) -> None:
+def _filled_shares(child: Copula, families: Families) -> np.ndarray:
+    return child.observed.pair_rows.diagonal() / max(1, families.child_rows)
+
+
+def _within_families(
+    child: Copula,
+    families: Families,
+    among_means: np.ndarray,
+    parents: np.ndarray,
+    squares: np.ndarray,
+    degrees: np.ndarray,
+) -> np.ndarray:
+    """The pooled covariance of siblings' scores around their family's mean, for families of any sizes.
+
+    The children's sums of products are those within families plus those ``among_means`` of the ``parents``, if each
+    mean is weighted by its children (Henderson, 1953). Rows without a value or a parent blur that difference, so the
+    more there are, the less it is trusted. Numbers and times don't rely on it: their ``squares`` are summed directly.
+    """
+    total, rows = child.observed.covariance, families.linked_rows * _filled_shares(child, families)
+    prior = PRIOR_SIBLINGS + np.sqrt(np.maximum(families.child_rows - rows, 0))
+    weights = np.sqrt([rows, prior] / (np.maximum(rows - parents, 0) + prior))
+    within = (total - among_means) * np.outer(weights[0], weights[0]) + total * np.outer(weights[1], weights[1])
+
+    variances = within.diagonal().clip(0, total.diagonal())
+    strangers = PRIOR_SIBLINGS * total.diagonal()[child.scattered]
+    variances[child.scattered] = (squares / scores.SCORE_UNIT**2 + strangers) / (degrees + PRIOR_SIBLINGS)
+    scale = np.sqrt(np.outer(variances, variances))
+    return copula.nearest_correlation(within / np.maximum(scale, TINY)) * scale
+
+
+def _isolate_effect(
+    covariance: np.ndarray, own: slice, block: slice, families: Families, child: Copula, within: np.ndarray
+) -> None:
     """Reduce ``block`` in place from the covariance of family means to that of the effects behind them.
 
-    A mean of n children holds 1/n of the variation within families too. Left in, it would make generated
-    siblings too alike; one-way analysis of variance takes it out.
+    A mean of n children holds 1/n of the covariance ``within`` families too. Left in, it would make generated
+    siblings too alike.
     """
     explained_by_parent = _slopes(covariance, own, block) @ covariance[own, block]
-    among_means = covariance[block, block] - explained_by_parent
-    among_children = child.observed.covariance * np.outer(child.gains, child.gains) - explained_by_parent
-
-    filled_share = child.observed.pair_rows.diagonal() / max(1, families.child_rows)
-    leak = np.minimum(1.0, families.mean_inverse_size() / np.maximum(filled_share, TINY))
-    stretch = np.where(leak <= MOSTLY_ONLY_CHILDREN, 1 / np.sqrt(np.maximum(1 - leak, TINY)), 0.0)
-    shared_by_siblings = (among_means - np.sqrt(np.outer(leak, leak)) * among_children) * np.outer(stretch, stretch)
+    inverse_sizes = np.minimum(1.0, families.mean_inverse_size() / np.maximum(_filled_shares(child, families), TINY))
+    leak = np.sqrt(inverse_sizes) * child.gains
+    shared_by_siblings = covariance[block, block] - explained_by_parent - within * np.outer(leak, leak)
     covariance[block, block] = explained_by_parent + copula.nearest_covariance(shared_by_siblings)
 
     # An effect can't vary more than the children it acts on.

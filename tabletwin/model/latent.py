@@ -21,7 +21,7 @@ from tabletwin.model.categorical import CategoryMarginal
 from tabletwin.model.copula import BandMeans, factor, nearest_covariance
 from tabletwin.model.dataset import DatasetModel
 from tabletwin.model.families import Families
-from tabletwin.model.hierarchy import Copula, Effect, effects_of
+from tabletwin.model.hierarchy import PRIOR_SIBLINGS, Copula, Effect, effects_of
 from tabletwin.model.numeric import NumericMarginal
 from tabletwin.schema import Link
 
@@ -52,11 +52,15 @@ class Inherited(NamedTuple):
 
 
 class _Passed(NamedTuple):
-    """An effect's ``mean`` and ``covariance`` over the parents, and the covariance of its means over the children."""
+    """An effect's ``mean`` and ``covariance`` over the parents, and the covariance of its means over the children.
+
+    ``measured`` tells for each of its deviations whether any real family showed one.
+    """
 
     mean: np.ndarray
     covariance: np.ndarray
     among_children: np.ndarray
+    measured: np.ndarray
 
 
 class SizeBands(NamedTuple):
@@ -250,8 +254,8 @@ def _size_bands(copula: Copula, covariance: np.ndarray, size: int, families: Fam
         nothing = np.zeros((len(slopes), 1))
         return SizeBands(size, slopes, np.empty(0), nothing, nothing + 1, nothing + 1)
     weights = real.rows / np.maximum(real.rows.sum(axis=0), 1)
-    off_line = real.mean * copula.gains - np.outer(_size_means(families), slopes)
-    shifts = BAND_FIDELITY * (off_line - (weights * off_line).sum(axis=0)) * (real.rows > 0)
+    centred = (real.mean - (weights * real.mean).sum(axis=0)) * copula.gains
+    shifts = BAND_FIDELITY * (centred - np.outer(_size_means(families), slopes)) * (real.rows > 0)
     kept = np.sqrt(1 - BAND_FIDELITY**2 * (real.rows > 0) / np.maximum(real.rows, 1))
     filled = real.rows / np.maximum(real.rows[:, [size]], 1)
     return SizeBands(size, slopes, np.cumsum(parents)[:-1] / parents.sum(), shifts.T, kept.T, filled.T)
@@ -266,17 +270,19 @@ def _passed(copula: Copula, covariance: np.ndarray, effect: Effect, bands: SizeB
         centres -= (centres @ shares)[:, None]
         residual = among_children - np.outer(slopes, slopes) * covariance[bands.size, bands.size]
         among_children = centres * shares @ centres.T + kept * shares @ kept.T * residual
-    return _Passed(copula.observed.mean[effect.whole], covariance[effect.whole, effect.whole], among_children)
+    measured = copula.observed.pair_rows.diagonal()[effect.deviations] > 0
+    return _Passed(copula.observed.mean[effect.whole], covariance[effect.whole, effect.whole], among_children, measured)
 
 
 def _inherited(effect: _Passed, width: int, families: Families, unscaled: np.ndarray | None) -> Inherited:
     """Scale what varies within a family from its ``unscaled`` deviations to the real ones, or else around its own.
 
-    Only children who have siblings show a deviation, so the scaling counts as far as there are such children.
+    Only children who have siblings show a deviation, so the scaling fades when there are but a handful.
     """
     mean, variance = effect.mean[width:], effect.covariance.diagonal()[width:]
     unit = np.sqrt(mean**2 + variance) if unscaled is None else unscaled
-    gain = families.share_with_siblings / np.where(unit > 0, unit, np.inf)
+    trust = effect.measured * families.later_siblings / (families.later_siblings + PRIOR_SIBLINGS)
+    gain = trust / np.where(unit > 0, unit, np.inf)
     return Inherited(factor(effect.covariance), 1 + gain * (mean - unit), gain)
 
 
