@@ -122,12 +122,16 @@ class StagingArea:
         schemas: Mapping[str, StructType] | None = None,
         blanks_as_null: bool = True,
         keep_file_id: bool = False,
+        recover_quotes: bool = False,
     ) -> dict[str, int]:
         """Stage every table of ``input_dir`` and return their row counts.
 
         Each delivered table replaces its earlier copy whole, and all of them do so at once. A table in
         ``schemas`` is read under that schema, by position; the types of the others are inferred. Short
         records are padded with nulls. Long and misfitting ones go to :meth:`quarantine`.
+
+        With ``recover_quotes``, a table's width and types tell where its records begin, so a quote that is never
+        closed costs only its own line. Short records are then set aside too, as they may be parts of a damaged one.
         """
         paths, declared = csv_tables(self.spark, input_dir), schemas or {}
         extra_columns = ["file_id"] if keep_file_id else []
@@ -135,15 +139,19 @@ class StagingArea:
         observing = side_session(self.spark)
 
         def load(table: str) -> Staged | None:
-            records, schema = read_records(observing, paths[table]), declared.get(table)
+            schema = declared.get(table)
+            records = read_records(observing, paths[table], schema if recover_quotes else None)
             # Inference reads the records once more, which is cheaper than parsing them again.
             records = records if schema else materialize(records)
             header = schema.names if schema else first_header(records)
             if header is None:
                 logger.warning("Skipped %s, which is empty", paths[table])
                 return None
+            if recover_quotes and not schema:
+                schema = infer_schema(records, header)
+                records = read_records(observing, paths[table], schema)
             typed = csv_types.typed_columns(schema or infer_schema(records, header), blanks_as_null)
-            checked = csv_types.with_rejection(records, schema or text_schema(header))
+            checked = csv_types.with_rejection(records, schema or text_schema(header), allow_short=not recover_quotes)
             return self._write_records(table, checked, [*extra_columns, *typed], [*extra_columns, *header])
 
         return self._commit({table: staged for table, staged in for_each(self.spark, paths, load).items() if staged})

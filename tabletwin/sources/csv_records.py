@@ -6,7 +6,10 @@ source with built-in expressions.
 
 Quoting follows RFC 4180, with two rules for sloppy files. A quote opens a field only at the field's start, and is
 plain text elsewhere. A record spans lines only if its quoting is sound; otherwise its first line is a broken record
-of its own, so that a stray quote costs one record at most.
+of its own. A lone stray quote therefore costs one record, but two can soundly enclose all the records between them.
+
+Reading with *recovery* rules that out by the table's width and types: a line that fits all columns by itself is a
+record, whatever came before it, and a line ends a record only if its fields fit the last columns.
 """
 
 from __future__ import annotations
@@ -18,16 +21,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tabletwin.operators.skew import lookup
 from tabletwin.runtime import broadcast_if_few, for_each, materialize, materialize_by_column, small_frame, union_all
 from tabletwin.sources import files
+from tabletwin.sources.csv_types import declared_pattern
 
 WHOLE_FILE_BYTES_SETTING = "spark.tabletwin.csv.wholeFileBytes"
 WHOLE_FILE_BYTES = 32 << 20
 MIN_TASK_BYTES = 256 << 10
 MAX_TASK_BYTES = 16 << 20
 MAX_BROADCAST_SPLITS = 200_000
+# A quote that the splits within this distance don't close is a stray one, so no task gathers a whole file as a record.
+MAX_RECORD_BYTES = 128 << 20
 
 FIELD = r'(?:(?:"[^"]*+")++|(?!")[^,\n]*+)'
 SOUND_RECORD = rf"{FIELD}(?:,{FIELD})*+"
@@ -45,21 +52,27 @@ def csv_tables(spark: SparkSession, folder: str) -> dict[str, str]:
     return {name.removesuffix(".csv"): files.join(folder, name) for name in names}
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+def read_records(spark: SparkSession, path: str, recover_by: StructType | None = None) -> DataFrame:
     """The records of one table, with the columns of ``RECORD_COLUMNS``.
 
     Record 0 of each file is its header. ``file_id`` is the number a part is named by, if any. Byte-order
     marks and empty lines are skipped. A record with broken quoting is kept whole, as a single field.
     The table may have any name, but within a folder, parts named like ``_SUCCESS`` or ``.draft`` are left out.
+    With the table's schema in ``recover_by``, a quote that is never closed costs only its own line.
     """
     source, options = files.made_visible(spark, path)
-    records = read_records_of(spark, [source], files.total_bytes(spark, path), **options)
+    records = read_records_of(spark, [source], files.total_bytes(spark, path), recover_by, **options)
     return records.withColumn("file", F.lit(files.qualified(spark, path))) if options else records
 
 
-def read_records_of(spark: SparkSession, paths: Sequence[str], size: int, **options: str) -> DataFrame:
-    """The records in ``paths``, which hold ``size`` bytes. Small files are cut in one step, large ones in splits."""
-    limit = int(spark.conf.get(WHOLE_FILE_BYTES_SETTING, str(WHOLE_FILE_BYTES)))
+def read_records_of(
+    spark: SparkSession, paths: Sequence[str], size: int, recover_by: StructType | None = None, **options: str
+) -> DataFrame:
+    """The records in ``paths``, which hold ``size`` bytes.
+
+    Small files are cut in one step. Large ones, and all that are read with recovery, are put together from lines.
+    """
+    limit = 0 if recover_by else int(spark.conf.get(WHOLE_FILE_BYTES_SETTING, str(WHOLE_FILE_BYTES)))
     sources = list(map(files.without_globbing, paths))
     texts = spark.read.options(**options).text(sources, wholetext=True, recursiveFileLookup=True)
     # Spark would give every few tiny files a task of their own, and so a staged file of their own.
@@ -69,7 +82,7 @@ def read_records_of(spark: SparkSession, paths: Sequence[str], size: int, **opti
         lines = spark.read.options(**options).text(sources, lineSep="\n", recursiveFileLookup=True)
         lines = lines.where(f"_metadata.file_size > {limit}")
         if not lines.isEmpty():
-            records = records.unionByName(_records_of_lines(lines))
+            records = records.unionByName(_records_of_lines(lines, recover_by))
     return _with_fields(records)
 
 
@@ -91,19 +104,41 @@ def _records_of_files(texts: DataFrame) -> DataFrame:
     return per_file.selectExpr("file", "file_id", f"posexplode({records}) AS (record_no, record)")
 
 
-def _records_of_lines(lines: DataFrame) -> DataFrame:
+def _outcome(schema: StructType | None) -> str:
+    """SQL for what ``line`` does to a record that is inside quotes, judged by ``schema`` too if there is one."""
+    resumed, starts_anew, closing = """'"' || line""", "false", SOUND_RECORD
+    if schema:
+        fields, texts = list(map(_field_pattern, schema)), [n for n, f in enumerate(schema) if _is_text(f)]
+        # A quoted field that begins with commas would look like the end of a record whose last fields are empty.
+        opening = ["".join(f"{x}," for x in fields[:n]) + '",+' for n in texts if not all(map(_is_text, schema[:n]))]
+        starts_anew = rf"line RLIKE r'\A(?:{'|'.join([','.join(fields), *opening])})\r?\z'"
+        closing = "|".join(",".join(fields[n:]) for n in texts) or "(?!)"
+    return rf"""
+        CASE WHEN {starts_anew} THEN {BREAKS}
+             WHEN NOT contains(line, '"') OR {resumed} RLIKE r'{ENDS_IN_QUOTES}' THEN {CONTINUES}
+             WHEN {resumed} RLIKE r'\A(?:{closing})\r?\z' THEN {COMPLETES}
+             ELSE {BREAKS}
+        END"""
+
+
+def _is_text(field: StructField) -> bool:
+    return isinstance(field.dataType, StringType)
+
+
+def _field_pattern(field: StructField) -> str:
+    if _is_text(field):
+        return FIELD
+    value = f"(?:{declared_pattern(field.dataType)})?"
+    return f'(?:"{value}"|{value})'
+
+
+def _records_of_lines(lines: DataFrame, recover_by: StructType | None) -> DataFrame:
     """Put split files' lines together.
 
     A split knows neither whether it starts inside a record nor whether one that it leaves open is ever completed,
     so one scan numbers its lines for all four cases. The splits' summaries then settle which holds. Only the
     lines of multi-line records are shuffled.
     """
-    resumed = """'"' || line"""
-    outcome = rf"""
-        CASE WHEN NOT contains(line, '"') OR {resumed} RLIKE r'{ENDS_IN_QUOTES}' THEN {CONTINUES}
-             WHEN {resumed} RLIKE r'\A{SOUND_RECORD}\r?\z' THEN {COMPLETES}
-             ELSE {BREAKS}
-        END"""
     opens = F.col("line").contains('"') & F.col("line").rlike(ENDS_IN_QUOTES)
     cases = _cases_by_split(F.xxhash64("file", "split"), opens, F.col("outcome"), F.col("line").isin("", "\r"))
     numbered = materialize_by_column(
@@ -113,7 +148,7 @@ def _records_of_lines(lines: DataFrame) -> DataFrame:
             "monotonically_increasing_id() AS line_no",
             "value AS line",
         )
-        .withColumn("outcome", F.expr(outcome))
+        .withColumn("outcome", F.expr(_outcome(recover_by)))
         .withColumn("cases", cases)
     )
     placed = numbered.join(broadcast_if_few(_settled_splits(numbered), MAX_BROADCAST_SPLITS), ["file", "split"])
@@ -131,15 +166,17 @@ def _settled_splits(numbered: DataFrame) -> DataFrame:
 
     A split either ends the same way however it starts, or it keeps or ``flips`` whether a record is open.
     """
-    frame = "OVER (PARTITION BY file ORDER BY split {} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    earlier, later = frame.format("ASC"), frame.format("DESC")
+    earlier = "OVER (PARTITION BY file ORDER BY split ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    in_reach = f"OVER (PARTITION BY file ORDER BY split RANGE BETWEEN 1 FOLLOWING AND {MAX_RECORD_BYTES} FOLLOWING)"
+    following = "OVER (PARTITION BY file ORDER BY split)"
+    next_outcome = f"coalesce(lead(first_outcome) {following}, first(first_outcome, true) {in_reach})"
     return (
         numbered.groupBy("file", "split")
         .agg(
             F.array(*(F.max_by(F.col("cases")[case], "line_no") for case in range(4))).alias("ends"),
             F.expr(f"min_by(outcome, line_no) FILTER (WHERE outcome != {CONTINUES}) AS first_outcome"),
         )
-        .selectExpr("*", f"int(last(first_outcome, true) {later} <=> {COMPLETES}) AS completed")
+        .selectExpr("*", f"int({next_outcome} <=> {COMPLETES}) AS completed")
         .selectExpr("*", "ends[completed] % 2 AS from_outside", "ends[2 + completed] % 2 AS from_inside")
         .selectExpr("*", f"count_if(from_outside > from_inside) {earlier} AS flips")
         .selectExpr("*", f"last(IF(from_outside = from_inside, from_inside + flips, NULL), true) {earlier} AS known")

@@ -70,7 +70,8 @@ def type_evidence(records: DataFrame) -> DataFrame:
     )
 
 
-def _declared_pattern(data_type: T.DataType) -> str:
+def declared_pattern(data_type: T.DataType) -> str:
+    """A regular expression for the non-empty fields of a column that isn't text."""
     if isinstance(data_type, T.IntegralType):
         return INTEGER
     zone = "Z?" if isinstance(data_type, T.TimestampType) else ""
@@ -85,13 +86,14 @@ def _declared_pattern(data_type: T.DataType) -> str:
     return patterns[family_of(data_type)]
 
 
-def with_rejection(records: DataFrame, schema: T.StructType) -> DataFrame:
+def with_rejection(records: DataFrame, schema: T.StructType, allow_short: bool = True) -> DataFrame:
     """The data records with a ``reason`` why each doesn't fit ``schema``; it is null for those that do."""
     checks = ["WHEN NOT well_quoted THEN 'broken quoting'", f"WHEN size(fields) > {len(schema)} THEN 'too many fields'"]
+    checks += [] if allow_short else [f"WHEN size(fields) < {len(schema)} THEN 'too few fields'"]
     for place, field in enumerate(schema):
         if not isinstance(field.dataType, T.StringType):
             text, sql_type = f"get(fields, {place})", field.dataType.simpleString()
-            fits = _is(text, _declared_pattern(field.dataType), sql_type)
+            fits = _is(text, declared_pattern(field.dataType), sql_type)
             checks.append(f"WHEN {text} != '' AND NOT {fits} THEN {text_literal(f'{field.name} is no {sql_type}')}")
     return records.where("record_no > 0").withColumn("reason", F.expr(f"CASE {' '.join(checks)} END"))
 
