@@ -11,8 +11,21 @@ import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+
 from tabletwin.functions.sql import text_array
 
+# The constants of the SplitMix64 generator (Steele, Lea and Flood, 2014).
+_GOLDEN_GAMMA, _FIRST_MIX, _SECOND_MIX = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
+
+
+def uniforms(seeds: np.ndarray, counters: int | np.ndarray) -> np.ndarray:
+    """Within a task: the draws numbered ``counters`` of the unsigned 64-bit ``seeds``, strictly between 0 and 1."""
+    bits = seeds + np.array(counters, np.uint64, ndmin=1) * _GOLDEN_GAMMA
+    bits = (bits ^ (bits >> 30)) * _FIRST_MIX
+    bits = (bits ^ (bits >> 27)) * _SECOND_MIX
+    return (((bits ^ (bits >> 31)) >> 12) + 0.5) / 2**52
+
 
 @dataclass(frozen=True)
 class Draws:

@@ -22,7 +22,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Times
 
 from tabletwin.functions.siphash import siphash
 from tabletwin.functions.sql import quoted
-from tabletwin.functions.values import EPOCH, LAST_MICROSECOND, MICROSECOND, epoch_micros
+from tabletwin.functions.values import EPOCH, LAST_MICROSECOND, MICROS_PER_DAY, MICROSECOND, epoch_micros
 
 # An alphabet is its first code point and its size.
 Alphabet = tuple[int, int]
@@ -33,11 +33,9 @@ DIGITS: Alphabet = (ord("0"), 10)
 FEISTEL_PASSES = 8
 SHORT_KEY = 20
 CHUNK_BYTES = 1 << 20
-# Dates are permuted within blocks of 2^12 days and timestamps within blocks of 2^28 seconds, about a decade each.
-DAY_BLOCK_BITS = 12
-SECOND_BLOCK_BITS = 28
-VALID_SECONDS = range(-62_135_596_800, LAST_MICROSECOND // 10**6 + 1)
-VALID_DAYS = range(VALID_SECONDS.start // 86_400, VALID_SECONDS.stop // 86_400)
+# The years 1 to 9999, counted from 1970.
+VALID_DAYS = range(-719_162, LAST_MICROSECOND // MICROS_PER_DAY + 1)
+VALID_MICROS = range(VALID_DAYS.start * MICROS_PER_DAY, LAST_MICROSECOND + 1)
 
 
 class MissingSaltError(ValueError):
@@ -58,19 +56,24 @@ def mask_one_to_one(column: Column | str, salt: str | None) -> Column:
 
 
 def mask_time_key(field: StructField, salt: str | None) -> Column:
-    """Permute a date or timestamp column onto valid values of its type nearby. Fractions of a second stay."""
-    key, is_date = _derived_key(salt, b"time"), isinstance(field.dataType, DateType)
+    """Permute the dates, or the timestamps, of the years 1 to 9999. Neither order nor distances survive.
+
+    A value outside these years fails the job rather than pass unmasked.
+    """
+    key, is_date, name = _derived_key(salt, b"time"), isinstance(field.dataType, DateType), field.name
+    valid = VALID_DAYS if is_date else VALID_MICROS
 
     @F.arrow_udf(LongType())
-    def permuted(numbers: pa.Array) -> pa.Array:
-        block = (DAY_BLOCK_BITS, VALID_DAYS) if is_date else (SECOND_BLOCK_BITS, VALID_SECONDS)
-        masked = _permute_in_blocks(numbers.fill_null(0).to_numpy(), key, *block)
-        return pa.array(masked, mask=numbers.is_null().to_numpy(zero_copy_only=False))
+    def permuted(column: pa.Array) -> pa.Array:
+        numbers = column.fill_null(0).to_numpy().astype(np.int64)
+        if ((numbers < valid.start) | (numbers >= valid.stop)).any():
+            raise ValueError(f"{name} holds a key outside the years 1 to 9999, which has no mask.")
+        masked = _permute_below(numbers - valid.start, key, len(valid)) + valid.start
+        return pa.array(masked, mask=column.is_null().to_numpy(zero_copy_only=False))
 
     if is_date:
-        return F.date_from_unix_date(permuted(F.unix_date(quoted(field.name))).cast("int"))
-    fraction = f"pmod({epoch_micros(field)}, 1000000)"
-    micros = permuted(F.expr(f"({epoch_micros(field)} - {fraction}) DIV 1000000")) * 10**6 + F.expr(fraction)
+        return F.date_from_unix_date(permuted(F.unix_date(quoted(name))).cast("int"))
+    micros = permuted(F.expr(epoch_micros(field)))
     has_zone = isinstance(field.dataType, TimestampType)
     return F.timestamp_micros(micros) if has_zone else F.expr(EPOCH) + F.expr(MICROSECOND) * micros
 
@@ -211,18 +214,18 @@ def _permute_as_numbers(texts: list[str], key: bytes) -> list[str]:
     return characters.texts(digits[used])
 
 
-def _permute_in_blocks(numbers: np.ndarray, key: bytes, bits: int, valid: range) -> np.ndarray:
-    """A Feistel network on the low ``bits``. A valid number that it takes out of ``valid`` goes through it again."""
-    numbers, keys, half = numbers.astype(np.int64), np.frombuffer(key[:16], "<u8")[:, None], bits // 2
-    pending = np.flatnonzero((numbers >= valid.start) & (numbers < valid.stop))
+def _permute_below(numbers: np.ndarray, key: bytes, size: int) -> np.ndarray:
+    """A Feistel network on enough bits for ``size``. A number that it takes beyond that goes through it again."""
+    numbers, bits = numbers.astype(np.uint64), (size.bit_length() + 1) // 2
+    pending, low = np.arange(len(numbers)), (1 << bits) - 1
     while len(pending):
-        current = numbers[pending].view(np.uint64)
+        keys = np.frombuffer(key[:16], "<u8")[:, None].repeat(len(pending), axis=1)
+        left, right = numbers[pending] >> bits, numbers[pending] & low
         for number in range(FEISTEL_PASSES):
-            changed = np.uint64((1 << half) - 1 << half * (number % 2))
-            current ^= siphash(keys.repeat(len(current), axis=1), (current & ~changed) << 8 | number) & changed
-        numbers[pending] = current.view(np.int64)
-        pending = pending[(numbers[pending] < valid.start) | (numbers[pending] >= valid.stop)]
-    return numbers
+            left, right = right, left ^ (siphash(keys, right << 8 | number) & low)
+        numbers[pending] = left << bits | right
+        pending = pending[numbers[pending] >= size]
+    return numbers.view(np.int64)
 
 
 def _twist(texts: list[str], key: bytes) -> list[str]:

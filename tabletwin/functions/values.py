@@ -9,6 +9,7 @@ from tabletwin.functions.sql import quoted
 EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 MICROSECOND = "INTERVAL '0.000001' SECOND"
 LAST_MICROSECOND = 253_402_300_799_999_999
+MICROS_PER_DAY = 86_400_000_000
 LONGEST_PLAIN_TEXT = 63
 
 _FAMILIES = (
@@ -70,6 +71,21 @@ def epoch_micros(field: T.StructField) -> str:
     return f"(({column} - {EPOCH}) DIV {MICROSECOND})"
 
 
+def as_micros(field: T.StructField) -> str:
+    """A timestamp, or a date's midnight, as microseconds since 1970."""
+    is_date = isinstance(field.dataType, T.DateType)
+    return f"(unix_date({quoted(field.name)}) * {MICROS_PER_DAY})" if is_date else epoch_micros(field)
+
+
+def from_micros(micros: str, data_type: T.DataType) -> str:
+    """The inverse of :func:`as_micros`; a date is the day that the time falls on."""
+    if isinstance(data_type, T.DateType):
+        return f"date_from_unix_date(int(({micros} - pmod({micros}, {MICROS_PER_DAY})) DIV {MICROS_PER_DAY}))"
+    if isinstance(data_type, T.TimestampType):
+        return f"timestamp_micros({micros})"
+    return f"({EPOCH} + {MICROSECOND} * {micros})"
+
+
 def as_number(field: T.StructField) -> str:
     """An ordered column as a finite double or null; times count seconds since 1970."""
     family = family_of(field.dataType)
@@ -86,10 +102,7 @@ def from_number(number: str, data_type: T.DataType) -> str:
         return f"date_from_unix_date(CAST(rint({number} / 86400) AS INT))"
     if family_of(data_type) == "timestamp":
         micros = f"CAST(rint({number} * 1e6D) AS BIGINT)"
-        micros = f"IF({micros} > {LAST_MICROSECOND}, {LAST_MICROSECOND}, {micros})"
-        if isinstance(data_type, T.TimestampType):
-            return f"timestamp_micros({micros})"
-        return f"({EPOCH} + {MICROSECOND} * {micros})"
+        return from_micros(f"IF({micros} > {LAST_MICROSECOND}, {LAST_MICROSECOND}, {micros})", data_type)
     nearest = f"rint({number})" if isinstance(data_type, T.IntegralType) else number
     return f"CAST({nearest} AS {data_type.simpleString()})"
 
@@ -133,6 +146,12 @@ def as_primitive(field: T.StructField) -> tuple[str, str]:
     return "string", compact_text(f"hex({column})" if family == "binary" else f"CAST({column} AS STRING)")
 
 
+def as_tuple(*fields: T.StructField) -> str:
+    """A text that is equal exactly when all the values are, numbers by value. It is null if any of them is."""
+    parts = [as_text(f) if family_of(f.dataType) == "number" else f"string({as_primitive(f)[1]})" for f in fields]
+    return "concat(" + ", ".join(f"string(length({part})), ':', {part}" for part in parts) + ")"
+
+
 def compact_text(text: str) -> str:
     """A stand-in that is equal exactly when the texts are: short text itself, long text its SHA-256.
 

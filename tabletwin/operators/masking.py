@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from tabletwin.functions import masks
-from tabletwin.functions.values import as_text, role_of
+from tabletwin.functions.sql import quoted, text_literal
+from tabletwin.functions.values import as_text, family_of, role_of
 from tabletwin.operators.melting import COLUMN_LABEL, ColumnName, label_columns, melt
 from tabletwin.runtime import session_of, small_frame, spread, union_all, with_labels
 from tabletwin.schema import RelationalSchema, Tables
@@ -148,6 +149,31 @@ def mask_listing(tables: Tables, masked: Tables, rules: PrivacyRules, salt: str
     return union_all(listings)
 
 
+def time_key_listing(
+    tables: Tables, masked: Tables, columns: Sequence[ColumnName], salt: str, other_salt: str
+) -> DataFrame:
+    """For the data's owner: each distinct date or timestamp of ``columns`` with its masks under two salts, as text.
+
+    ``masked`` and ``row_count`` are read from the ``masked`` tables, and are null where these lack the value.
+    """
+
+    def listing(table: str, column: str) -> DataFrame:
+        originals = tables[table].selectExpr(f"{quoted(column)} AS original").dropna().distinct()
+        field = originals.schema["original"]
+        both = {"expected": masks.mask_time_key(field, salt), "masked_other": masks.mask_time_key(field, other_salt)}
+        written = masked[table].groupBy(F.col(quoted(column)).alias("masked")).agg(F.expr("count(*) AS row_count"))
+
+        def shown(name: str) -> str:
+            with_fraction = f"rpad(rpad(string({name}), greatest(20, length(string({name}))), '.'), 26, '0')"
+            return f"{f'string({name})' if family_of(field.dataType) == 'date' else with_fraction} AS {name}"
+
+        found = originals.withColumns(both).join(written, F.expr("expected = masked"), "left")
+        labels = f"{text_literal(table)} AS table_name", f"{text_literal(column)} AS column_name"
+        return found.selectExpr(*labels, *map(shown, ("original", "masked", "masked_other")), "row_count")
+
+    return union_all(listing(*column) for column in columns)
+
+
 def collision_audit(tables: Tables, columns: Sequence[ColumnName], salt: str | None) -> DataFrame:
     """How many of each column's distinct values stay distinct under the plain mask, expected and observed.
 
