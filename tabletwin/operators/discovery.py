@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tabletwin.operators import inclusion
+from tabletwin.operators.composite_keys import composite_inclusions
 from tabletwin.operators.counting import sketch_columns
 from tabletwin.operators.keys import MIN_UNIQUENESS, KeyCandidate, could_be_key, key_candidates, numbered
 from tabletwin.operators.profiling import comparable_columns
@@ -21,13 +22,15 @@ from tabletwin.schema import LINK_COLUMNS, Link, RelationalSchema, Tables
 class Thresholds:
     """What counts as a key and as a link.
 
-    With ``min_parent_coverage`` set, a column links only to its best-covered parent above that floor.
+    With ``min_parent_coverage`` set, a column links only to its best-covered parent above that floor. With
+    ``composite_links``, keys of several columns are looked for in other tables too.
     """
 
     pk_min_uniqueness: float = MIN_UNIQUENESS
     fk_match_threshold: float = inclusion.MIN_MATCH_RATIO
     max_composite_key_size: int = 2
     min_parent_coverage: float | None = None
+    composite_links: bool = False
 
 
 @dataclass(frozen=True)
@@ -75,7 +78,7 @@ class Profile:
         return cls(
             {table: StructType.fromJson(struct) for table, struct in saved["tables"].items()},
             [KeyCandidate(key["table"], tuple(key["columns"]), key["uniqueness"]) for key in saved["key_candidates"]],
-            {Link(*(link[end] for end in Link._fields)): link["match_ratio"] for link in saved["links"]},
+            {Link.from_json(link): link["match_ratio"] for link in saved["links"]},
         )
 
 
@@ -110,4 +113,21 @@ def profile_dataset(tables: Tables, thresholds: Thresholds = Thresholds()) -> Pr
     places = {column: place for place, column in enumerate(comparable_columns(tables))}
     found.sort(key=lambda row: (places[row.child_table, row.child_key], places[row.parent_table, row.parent_key]))
     links = {Link(*(row[end] for end in Link._fields)): row.match_ratio for row in found}
+    if thresholds.composite_links:
+        wide = _composite_links(tables, candidates, thresholds.fk_match_threshold)
+        members = {(link.child_table, column) for link in wide for column in link.child_columns}
+        links = {link: ratio for link, ratio in links.items() if members.isdisjoint([link[:2], link[2:]])} | wide
     return Profile({table: df.schema for table, df in tables.items()}, candidates, links)
+
+
+def _composite_links(tables: Tables, candidates: Sequence[KeyCandidate], min_match_ratio: float) -> dict[Link, float]:
+    """The links to keys that hold no smaller key. Of mirrored links, and of those that share a column, the best stays."""
+    keys = [(key.table, key.columns) for key in candidates]
+    minimal = [(t, key) for t, key in keys if key[1:] and not any(u == t and set(c) < set(key) for u, c in keys)]
+    matches, links = composite_inclusions(tables, minimal, min_match_ratio), {}
+    for link in sorted(matches, key=lambda link: (-matches[link].ratio, link.parent_table, link)):
+        taken = {column for other in links if other.child_table == link.child_table for column in other.child_columns}
+        is_new = taken.isdisjoint(link.child_columns) and Link(*link[2:], *link[:2]) not in links
+        if is_new and matches[link].ratio >= min_match_ratio:
+            links[link] = round(matches[link].ratio, 4)
+    return links

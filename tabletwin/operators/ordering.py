@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import itertools
-import math
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
@@ -83,16 +82,18 @@ def _bucket_offsets(df: DataFrame, weights: Sequence[str], by: Sequence[str]) ->
     return df.sparkSession.createDataFrame(pa.table(buckets.drop(columns=list(weights)).reset_index(drop=True)))
 
 
-def shuffle_numbers(df: DataFrame, column: str, size: int, draws: Draws) -> DataFrame:
+def shuffle_numbers(df: DataFrame, column: str, size: int | str, draws: Draws) -> DataFrame:
     """Send the numbers 0 to ``size - 1`` in ``column`` through a random permutation, with no data movement.
 
     Each pass is a Feistel step on the largest square below ``size`` followed by a rotation; both can be
-    undone, so no two numbers meet. Rows with the same identity in ``draws`` share a permutation.
+    undone, so no two numbers meet. Rows with the same identity in ``draws`` share a permutation, and must share
+    their ``size`` if that is a column.
     """
-    side, size = max(1, math.isqrt(size)), max(1, size)
+    size = f"greatest(1L, {size})"
+    side = f"floor(sqrt({size}))"
     for number in range(SHUFFLE_PASSES):
         row, place = f"{column} DIV {side}", f"{column} % {side}"
         shift = f"pmod(xxhash64({draws.bits(f'shift {number}')}, {place}), {side})"
-        stepped = f"IF({column} < {side * side}, {place} * {side} + ({row} + {shift}) % {side}, {column})"
-        df = df.withColumn(column, F.expr(f"({stepped} + {draws.integer(f'turn {number}', 0, size - 1)}) % {size}"))
+        stepped = f"IF({column} < {side} * {side}, {place} * {side} + ({row} + {shift}) % {side}, {column})"
+        df = df.withColumn(column, F.expr(f"({stepped} + pmod({draws.bits(f'turn {number}')}, {size})) % {size}"))
     return df

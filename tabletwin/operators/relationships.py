@@ -13,22 +13,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField
 
 from tabletwin.functions.sql import quoted
-from tabletwin.functions.values import as_text
+from tabletwin.functions.values import as_text, as_tuple
 from tabletwin.operators.keys import MIN_UNIQUENESS
 from tabletwin.operators.melting import ColumnName, label_columns, melt
 from tabletwin.runtime import session_of, small_frame, with_labels
-from tabletwin.schema import Link, Tables
+from tabletwin.schema import Link, Tables, key_name
 
 CHILD_LABEL = "child_table string, child_key string"
 TRACKED_KEYS = 16_384
 
 
 def child_ends(links: Sequence[Link]) -> list[ColumnName]:
-    return [(link.child_table, link.child_key) for link in links]
+    return [(link.child_table, link.joined.child_key) for link in links]
 
 
 def parent_ends(links: Sequence[Link]) -> list[ColumnName]:
-    return [(link.parent_table, link.parent_key) for link in links]
+    return [(link.parent_table, link.joined.parent_key) for link in links]
+
+
+def with_joined_keys(tables: Tables, links: Sequence[Link]) -> Tables:
+    """``tables`` with one more column for each end of several columns. It is null where any of these is."""
+    widened = dict(tables)
+    for table, key in dict.fromkeys(end for link in links if link != link.joined for end in (link[:2], link[2:])):
+        members = (tables[table].schema[column] for column in key)
+        widened[table] = widened[table].withColumn(key_name(key), F.expr(as_tuple(*members)))
+    return widened
 
 
 def family_sizes(tables: Tables, children: Sequence[ColumnName], parents: Sequence[ColumnName] = ()) -> DataFrame:
@@ -63,7 +72,17 @@ def link_histogram(tables: Tables, links: Sequence[Link]) -> DataFrame:
     """:func:`size_histogram` of the given links; ``subject`` is the position in ``links``."""
     if not links:
         return small_frame(session_of(tables), [], "subject int, children bigint, kind string, keys bigint")
-    return size_histogram(family_sizes(tables, child_ends(links), parent_ends(links)))
+    return size_histogram(family_sizes(with_joined_keys(tables, links), child_ends(links), parent_ends(links)))
+
+
+def joined_rows(tables: Tables, links: Sequence[Link]) -> dict[Link, int]:
+    """How many rows an inner join along each link would give, without joining."""
+    widened = with_joined_keys(tables, links)
+    children = melt(widened, child_ends(links), key=as_text, is_child=lambda _: "true")
+    ends = children.unionByName(melt(widened, parent_ends(links), key=as_text, is_child=lambda _: "false")).dropna()
+    pairs = ends.groupBy("subject", "key").agg(F.expr("count_if(is_child) * count_if(NOT is_child) AS pairs"))
+    found = dict(pairs.groupBy("subject").agg(F.sum("pairs")).collect())
+    return {link: found.get(subject, 0) for subject, link in enumerate(links)}
 
 
 def occurring_sizes(histogram: DataFrame) -> DataFrame:

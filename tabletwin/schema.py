@@ -13,25 +13,53 @@ from pyspark.sql.types import StructField, StructType
 from tabletwin.functions.values import role_of
 
 Tables = dict[str, DataFrame]
+# One column, or a tuple of several.
+Key = str | tuple[str, ...]
 
 LINK_COLUMNS = "child_table string, child_key string, parent_table string, parent_key string"
 
 
+def key_columns(key: Key) -> tuple[str, ...]:
+    return (key,) if isinstance(key, str) else key
+
+
+def key_name(key: Key) -> str:
+    """A column's own name, or that of the column that stands for several, such as '(order, line)'."""
+    return key if isinstance(key, str) else f"({', '.join(key)})"
+
+
 class Link(NamedTuple):
-    """A foreign key: values of the child's column name rows of the parent."""
+    """A foreign key: values of the child's column, or tuples of its columns, name rows of the parent."""
 
     child_table: str
-    child_key: str
+    child_key: Key
     parent_table: str
-    parent_key: str
+    parent_key: Key
+
+    @classmethod
+    def from_json(cls, saved: Mapping[str, Any]) -> Link:
+        return cls(*(tuple(saved[end]) if isinstance(saved[end], list) else saved[end] for end in cls._fields))
+
+    @property
+    def child_columns(self) -> tuple[str, ...]:
+        return key_columns(self.child_key)
+
+    @property
+    def parent_columns(self) -> tuple[str, ...]:
+        return key_columns(self.parent_key)
+
+    @property
+    def joined(self) -> Link:
+        """The same link between single columns that stand for its keys."""
+        return self._replace(child_key=key_name(self.child_key), parent_key=key_name(self.parent_key))
 
     @property
     def child(self) -> str:
-        return f"{self.child_table}.{self.child_key}"
+        return f"{self.child_table}.{key_name(self.child_key)}"
 
     @property
     def parent(self) -> str:
-        return f"{self.parent_table}.{self.parent_key}"
+        return f"{self.parent_table}.{key_name(self.parent_key)}"
 
     @property
     def label(self) -> str:
@@ -89,16 +117,23 @@ def lineage(tables: Iterable[str], links: Sequence[Link]) -> list[Lineage]:
 
 @dataclass(frozen=True)
 class RelationalSchema:
-    """A confirmed schema. A table's first link decides how many rows it gets when generated."""
+    """A confirmed schema. A table's first link decides how many rows it gets when generated.
+
+    ``also_unique`` names further columns, each with its table, that hold no value twice.
+    """
 
     tables: dict[str, StructType]
     primary_keys: dict[str, tuple[str, ...]]
     links: tuple[Link, ...]
+    also_unique: tuple[tuple[str, str], ...] = ()
 
     def __post_init__(self) -> None:
-        named = [(table, column) for table, key in self.primary_keys.items() for column in key]
-        named += [(link.child_table, link.child_key) for link in self.links]
-        named += [(link.parent_table, link.parent_key) for link in self.links]
+        named = [*self.also_unique, *((table, column) for table, key in self.primary_keys.items() for column in key)]
+        for link in self.links:
+            if len(link.child_columns) != len(link.parent_columns):
+                raise ValueError(f"Both ends of a link need the same number of columns: {link.label}")
+            named += [(link.child_table, column) for column in link.child_columns]
+            named += [(link.parent_table, column) for column in link.parent_columns]
         for table, column in named:
             if table not in self.tables or column not in self.tables[table].names:
                 raise ValueError(f"The keys and links name an unknown column: {table}.{column}")
@@ -117,11 +152,15 @@ class RelationalSchema:
     def links_to(self, parent_table: str) -> list[Link]:
         return [link for link in self.links if link.parent_table == parent_table]
 
+    def referred_columns(self, table: str) -> set[str]:
+        """The columns by which other rows may name those of ``table``."""
+        linked = {column for link in self.links_to(table) for column in link.parent_columns}
+        return linked | {column for owner, column in self.also_unique if owner == table}
+
     def id_columns(self, table: str) -> list[str]:
         """The primary key's members and both ends of links, in table order."""
-        ids = set(self.primary_keys[table])
-        ids.update(link.child_key for link in self.links_from(table))
-        ids.update(link.parent_key for link in self.links_to(table))
+        ids = {*self.primary_keys[table], *self.referred_columns(table)}
+        ids.update(column for link in self.links_from(table) for column in link.child_columns)
         return [column for column in self.tables[table].names if column in ids]
 
     def role(self, table: str, column: str) -> str:
@@ -141,7 +180,8 @@ class RelationalSchema:
             }
             for table, struct in self.tables.items()
         }
-        return {"tables": tables, "links": [link._asdict() for link in self.links]}
+        more = {"also_unique": self.also_unique} if self.also_unique else {}
+        return {"tables": tables, "links": [link._asdict() for link in self.links], **more}
 
     @classmethod
     def from_json(cls, saved: Mapping[str, Any]) -> RelationalSchema:
@@ -149,5 +189,6 @@ class RelationalSchema:
         return cls(
             {table: StructType([StructField.fromJson(c) for c in entry["columns"]]) for table, entry in tables.items()},
             {table: tuple(entry["primary_key"]) for table, entry in tables.items()},
-            tuple(Link(**link) for link in saved["links"]),
+            tuple(map(Link.from_json, saved["links"])),
+            tuple(map(tuple, saved.get("also_unique", ()))),
         )
