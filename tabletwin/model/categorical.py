@@ -15,6 +15,7 @@ from tabletwin.functions.sql import long_array, rows_of, text_array
 from tabletwin.functions.values import finite
 from tabletwin.model import scores
 from tabletwin.operators.expansion import join_intervals
+from tabletwin.operators.exposure import MIN_CROWD
 from tabletwin.operators.melting import ColumnName, ColumnSet, label_columns
 from tabletwin.operators.ordering import running_totals
 from tabletwin.runtime import materialize, session_of, small_frame, union_all
@@ -37,6 +38,7 @@ class CategoryMarginal:
     ``subject`` picks the column's rows in the dictionary. ``mean_bytes`` is the mean size of a category, per entry
     or per row, whichever is more. ``values`` is set when all entries are few and short enough to be scored and drawn
     without a join; ``counts`` then holds their rows, and otherwise those of a few hundred runs of entries.
+    ``rare_rows`` hold a category that fewer than ``MIN_CROWD`` rows share.
     """
 
     subject: int
@@ -46,6 +48,7 @@ class CategoryMarginal:
     mean_bytes: int
     counts: list[int]
     values: list[str] | None
+    rare_rows: int = 0
 
     @property
     def null_rate(self) -> float:
@@ -72,12 +75,16 @@ def with_category(
     return join_intervals(ticketed, "_ticket", entries, "_start", "_size", **sizes).drop("_ticket"), output
 
 
+def place_of(category: str, marginal: CategoryMarginal) -> str:
+    """SQL for a category's place, from 0, in an inline dictionary."""
+    return f"(int(array_position({text_array(marginal.values)}, {category})) - 1)"
+
+
 def score_or_digest(category: str, marginal: CategoryMarginal) -> str:
     """SQL for a category's integer normal score if the dictionary is inline, and else for what it is joined by."""
     if marginal.values is None:
         return f"IF({category} IS NULL, NULL, xxhash64({category}))"
-    place = f"int(array_position({text_array(marginal.values)}, {category})) - 1"
-    return f"int(get({long_array(scores.integer_scores(marginal.counts))}, {place}))"
+    return f"int(get({long_array(scores.integer_scores(marginal.counts))}, {place_of(category, marginal)}))"
 
 
 def join_scores(rows: DataFrame, digest: str, dictionary: DataFrame, marginal: CategoryMarginal) -> DataFrame:
@@ -190,4 +197,5 @@ def _marginal(subject: int, runs: pd.DataFrame, values: list[str] | None) -> Cat
     else:
         counts = np.repeat(frequencies, runs["entries"])
     mean_bytes = int(max(runs["bytes"].sum() / categories, runs["bytes"] @ frequencies / filled))
-    return CategoryMarginal(subject, rows, filled, categories, mean_bytes, counts.tolist(), values)
+    rare_rows = int(runs["rows"][frequencies < MIN_CROWD].sum())
+    return CategoryMarginal(subject, rows, filled, categories, mean_bytes, counts.tolist(), values, rare_rows)

@@ -28,10 +28,14 @@ MAX_BANDS = 256
 
 @dataclass(frozen=True)
 class Variable:
-    """One dimension of a copula: a column, or several whose combinations must stay real."""
+    """One dimension of a copula: a column, or several whose combinations must stay real.
+
+    One that is ``always_drawn`` gets a value in every generated row, whatever nulls the real ones have.
+    """
 
     columns: tuple[str, ...]
     marginal: NumericMarginal | CategoryMarginal
+    always_drawn: bool = False
 
 
 class Moments(NamedTuple):

@@ -26,6 +26,7 @@ MIN_SPLIT = 32
 MAX_CELL_SHARE = 1 / 128
 CELLS_PER_SCORE = 8
 MAX_UNMERGED_CELLS = 256
+KEPT_GAPS = 16
 SECONDS_PER_DAY = 86_400
 # What a column's values may all be multiples of, each step a multiple of the next: whole days, then decimal places.
 STEPS = (Fraction(SECONDS_PER_DAY), *(Fraction(10) ** power for power in range(2, -7, -1)))
@@ -66,6 +67,13 @@ class NumericMarginal:
         steps = np.rint((low + within * (high - low + float(step))) / float(step) - 0.5)
         return np.clip(steps * step.numerator / step.denominator, low, high) + 0.0
 
+    def nearest(self, values: np.ndarray) -> np.ndarray:
+        """``values`` rounded like the real ones and moved into their range."""
+        if self.step is not None:
+            step = Fraction(self.step)
+            values = np.rint(values / float(step)) * step.numerator / step.denominator
+        return np.clip(values, self.lows[0], self.highs[-1]) + 0.0
+
 
 def ordered_columns(tables: Tables) -> list[ColumnName]:
     return [(table, field.name) for table, df in tables.items() for field in df.schema if is_ordered(field.dataType)]
@@ -129,13 +137,14 @@ def _split_bins(values: DataFrame, crowded: Sequence[pd.DataFrame]) -> list[pd.D
 
 
 def _marginal(rows: int, cells: pd.DataFrame) -> NumericMarginal:
-    """Merge neighbouring cells, less so in the tails, where a wide cell would distort the mean."""
+    """Merge neighbouring cells, less so in the tails and never across the widest gaps: that would distort means."""
     if len(cells) > MAX_UNMERGED_CELLS:
         share = cells["rows"] / cells["rows"].sum()
         by_share = (share.cumsum() - share / 2) / MAX_CELL_SHARE
         place = np.floor(by_share + CELLS_PER_SCORE * scores.mid_scores(cells["rows"]))
         alone = share > MAX_CELL_SHARE / 2
         opens = (place.diff() != 0) | alone | alone.shift(fill_value=True) | (np.sign(cells["low"]).diff() != 0)
+        opens |= (cells["low"] - cells["high"].shift()).rank(method="max", ascending=False) <= KEPT_GAPS
         cells = cells.groupby(opens.cumsum()).agg({"low": "min", "high": "max", "rows": "sum", "step": "max"})
     step = max(cells["step"].tolist(), default=len(STEPS))
     lows, highs, counts = (cells[part].tolist() for part in ("low", "high", "rows"))
