@@ -12,7 +12,7 @@ from pyspark.sql.types import BooleanType, DataType, FractionalType
 from tabletwin.functions.draws import Draws
 from tabletwin.functions.masks import format_of
 from tabletwin.functions.sql import double_array, quoted, text_literal
-from tabletwin.functions.values import family_of, from_number
+from tabletwin.functions.values import LAST_MICROSECOND, family_of, from_number
 from tabletwin.model.families import Numbered
 from tabletwin.model.numeric import NumericMarginal
 from tabletwin.operators.ordering import with_interval_indexes
@@ -21,6 +21,13 @@ from tabletwin.schema import Link, RelationalSchema
 ALPHABETS = {"A": (ord("A"), 26), "a": (ord("a"), 26), "9": (ord("0"), 10)}
 ENOUGH_KEYS = 1 << 50
 YEAR_2000 = 946_684_800
+SECONDS_PER_KEY = {"date": 86_400, "timestamp": 1}
+# The kinds of key members that are ill suited to make a key unique, the worst first.
+UNSUITED = ("boolean", "date", "timestamp", "measure")
+
+
+class KeysExhaustedError(ValueError):
+    """A key's type has fewer values than its table needs."""
 
 
 @dataclass(frozen=True)
@@ -31,7 +38,7 @@ class KeyPlan:
     may hold no value twice and ``required`` ones no null. ``fresh`` columns are numbered through the table and
     ``line_number`` within the first parent. ``partner`` is the link whose parents differ within each family.
     ``measures`` are members of the primary key that are fractions or flags and no end of a link. They follow their
-    real distribution, and another member makes the key unique wherever there is one.
+    real distribution, as do dates and times, and another member makes the key unique wherever there is one.
     """
 
     links: tuple[Link, ...]
@@ -45,7 +52,7 @@ class KeyPlan:
     @classmethod
     def of(cls, schema: RelationalSchema, table: str) -> KeyPlan:
         primary_key = schema.primary_keys[table]
-        unique = {link.parent_key for link in schema.links_to(table)}
+        unique = schema.referred_columns(table)
         types, link_ends = schema.tables[table], {*unique, *(link.child_key for link in schema.links_from(table))}
         measures = {c for c in primary_key if isinstance(types[c].dataType, (FractionalType, BooleanType))} - link_ends
         if len(primary_key) == 1:
@@ -58,10 +65,14 @@ class KeyPlan:
         by_priority = sorted(filling, key=lambda column: (column not in unique, column not in primary_key))
         links = [filling[column] for column in by_priority]
 
+        def suitability(column: str) -> int:
+            family = family_of(types[column].dataType)
+            kind = "measure" if column in measures and family == "number" else family
+            return UNSUITED.index(kind) if kind in UNSUITED else len(UNSUITED)
+
         line_number = partner = None
         if primary_key and unique.isdisjoint(primary_key):
-            own_members = [column for column in primary_key if column not in filling]
-            own_members.sort(key=lambda column: (column not in measures, types[column].dataType != BooleanType()))
+            own_members = sorted((column for column in primary_key if column not in filling), key=suitability)
             if not own_members:
                 links.sort(key=lambda link: link.child_key not in primary_key)
                 partner = links[1]
@@ -85,6 +96,13 @@ def usual_format(df: DataFrame, column: str) -> str:
     return most_common["format"] if most_common else "9"
 
 
+def check_capacity(name: str, data_type: DataType, count: int) -> None:
+    """Raise :class:`KeysExhaustedError` if ``count`` fresh keys would run past the year 9999."""
+    step = SECONDS_PER_KEY.get(family_of(data_type))
+    if step and count > (capacity := (LAST_MICROSECOND // 10**6 - YEAR_2000) // step + 1):
+        raise KeysExhaustedError(f"{name} alone makes {count} rows unique, but has room for only {capacity}.")
+
+
 def fresh_key(number: str, data_type: DataType, text_format: str | None) -> str:
     """SQL for a key that differs for every ``number`` from 0.
 
@@ -92,8 +110,8 @@ def fresh_key(number: str, data_type: DataType, text_format: str | None) -> str:
     digits appended once it is used up.
     """
     family = family_of(data_type)
-    if family in ("date", "timestamp"):
-        return from_number(f"({YEAR_2000}D + {number} * {86_400 if family == 'date' else 1})", data_type)
+    if family in SECONDS_PER_KEY:
+        return from_number(f"({YEAR_2000}D + {number} * {SECONDS_PER_KEY[family]})", data_type)
     if family != "text":
         return f"({number} + 1)"
     places, capacity, fixed = [], 1, text_format
