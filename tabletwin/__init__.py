@@ -4,7 +4,7 @@ import sys
 
 from pyspark import cloudpickle
 
-from tabletwin.model.dataset import DatasetModel, fit_dataset
+from tabletwin.model.dataset import DatasetModel, Refinements, fit_dataset
 from tabletwin.model.generation import generate, sample_like
 from tabletwin.operators.demo import demo_dataset
 from tabletwin.operators.discovery import Thresholds, profile_dataset
@@ -20,6 +20,7 @@ __all__ = [
     "DatasetModel",
     "Link",
     "PrivacyRules",
+    "Refinements",
     "RelationalSchema",
     "Settings",
     "Synthesis",

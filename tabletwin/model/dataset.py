@@ -3,28 +3,63 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Any, Literal, get_args
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from tabletwin.functions.values import family_of, role_of
+from tabletwin.model import chronology, composite_links, cycles, forests, free_text, series
 from tabletwin.model.categorical import CategoryMarginal
 from tabletwin.model.copula import Variable, fit_variables
+from tabletwin.model.dependencies import Conditional, Network, corrected_covariance, fit_network
 from tabletwin.model.families import Families, fit_families
 from tabletwin.model.hierarchy import Copula, fit_copulas
 from tabletwin.model.identifiers import KeyPlan, usual_format
 from tabletwin.model.inheritance import Inheritance, InheritedColumns, Provenance, inheriting_links
 from tabletwin.model.numeric import NumericMarginal
+from tabletwin.model.reshaping import Reshaped, Structure, from_saved, to_saved
+from tabletwin.operators.exposure import MAX_RARE_SHARE
+from tabletwin.operators.order_rules import OrderRule
 from tabletwin.runtime import concurrently, for_each, session_of, small_frame
-from tabletwin.schema import Link, RelationalSchema, Tables
+from tabletwin.schema import Link, RelationalSchema, Tables, levels
 from tabletwin.sources.store import TableStore
 
 Method = Literal["hierarchical", "independent"]
 TiedColumns = Mapping[str, Sequence[Sequence[str]]]
 
+FORMAT = 2
 MARGINALS = {"numeric": NumericMarginal, "category": CategoryMarginal}
+# The records that a saved structure may consist of.
+RECORDS = {
+    record.__name__: record
+    for record in (
+        *(Link, OrderRule, Families, NumericMarginal, Conditional),
+        *(series.SeriesModel, series.Calendar, series.Walk, series.Tally),
+        *(composite_links.CompositeLink, cycles.ClosingLink, forests.Forest),
+        *(chronology.Chronology, free_text.TextModel),
+    )
+}
+
+
+@dataclass(frozen=True)
+class Refinements:
+    """What a model keeps beyond distributions, correlations and family sizes. Each costs further passes.
+
+    Attributes:
+        dependencies: Whether to learn which columns and nulls depend on which categories.
+        order_rules: Whether to find the times that never come after others, and keep their order and their gaps.
+        free_text: Per table, the text columns to be written anew rather than drawn from the real values.
+        time_series: Per table, the entity column and the date column that it is keyed by.
+        break_cycles: Whether tables may refer to each other.
+    """
+
+    dependencies: bool = False
+    order_rules: bool = False
+    free_text: Mapping[str, Sequence[str]] | None = None
+    time_series: Mapping[str, Sequence[str]] | None = None
+    break_cycles: bool = False
 
 
 @dataclass(frozen=True)
@@ -33,6 +68,7 @@ class TableModel:
     variables: list[Variable]
     key_formats: dict[str, str]
     copula: Copula
+    network: Network
 
     def to_json(self) -> dict[str, Any]:
         kinds = {marginal: kind for kind, marginal in MARGINALS.items()}
@@ -41,12 +77,19 @@ class TableModel:
             "variables": [{"kind": kinds[type(variable.marginal)], **asdict(variable)} for variable in self.variables],
             "key_formats": self.key_formats,
             "copula": self.copula.to_json(),
+            "conditionals": to_saved(self.network.conditionals, {}),
+            "bounds": self.network.bounds,
         }
 
     @classmethod
     def from_json(cls, saved: Mapping[str, Any]) -> TableModel:
-        variables = [Variable(tuple(v["columns"]), MARGINALS[v["kind"]](**v["marginal"])) for v in saved["variables"]]
-        return cls(saved["rows"], variables, saved["key_formats"], Copula.from_json(saved["copula"]))
+        variables = [
+            Variable(tuple(v["columns"]), MARGINALS[v["kind"]](**v["marginal"]), v["always_drawn"])
+            for v in saved["variables"]
+        ]
+        conditionals = from_saved(saved["conditionals"], RECORDS, {})
+        network = Network([variable.marginal for variable in variables], conditionals, saved["bounds"])
+        return cls(saved["rows"], variables, saved["key_formats"], Copula.from_json(saved["copula"]), network)
 
 
 @dataclass(frozen=True)
@@ -54,6 +97,7 @@ class DatasetModel:
     """All that generation needs; it never looks at the real tables.
 
     The model holds the real values of categorical columns, so it is as sensitive as they are. It holds no keys.
+    ``schema`` is that of the plain tables that are left of the ``declared`` ones without their ``structures``.
     """
 
     method: Method
@@ -63,17 +107,42 @@ class DatasetModel:
     inheritances: list[Inheritance]
     dictionary: DataFrame
     size_histogram: DataFrame
+    declared: RelationalSchema
+    structures: tuple[Structure, ...]
+
+    @property
+    def order_rules(self) -> list[OrderRule]:
+        return chronology.rules_among(self.structures)
+
+    @property
+    def has_free_text(self) -> bool:
+        return any(isinstance(structure, free_text.TextModel) for structure in self.structures)
+
+    @property
+    def revealing_columns(self) -> list[tuple[str, str]]:
+        """The columns that are drawn from real values of which many are rare."""
+        return [
+            (table, column)
+            for table, model in self.tables.items()
+            for variable in model.variables
+            if isinstance(fitted := variable.marginal, CategoryMarginal)
+            and fitted.rare_rows > MAX_RARE_SHARE * fitted.filled
+            for column in variable.columns
+        ]
 
     def save(self, folder: str) -> None:
         """Replace whatever model ``folder`` held, whichever its method."""
+        tables = {"dictionary": self.dictionary, "size_histogram": self.size_histogram}
         notes = {
+            "format": FORMAT,
             "method": self.method,
             "schema": self.schema.to_json(),
             "tables": {table: model.to_json() for table, model in self.tables.items()},
             "families": [{"link": link, "sizes": asdict(families)} for link, families in self.families.items()],
             "inheritances": [asdict(inheritance) for inheritance in self.inheritances],
+            "declared": self.declared.to_json(),
+            "structures": to_saved(self.structures, tables),
         }
-        tables = {"dictionary": self.dictionary, "size_histogram": self.size_histogram}
         TableStore(self.dictionary.sparkSession, folder).replace(tables, notes)
 
     @classmethod
@@ -81,14 +150,19 @@ class DatasetModel:
         store = TableStore(spark, folder)
         if "method" not in store.notes:
             raise FileNotFoundError(f"{folder} holds no model")
+        if store.notes.get("format") != FORMAT:
+            raise ValueError(f"The model in {folder} was saved by another release; train it again.")
+        tables = store.read_all()
         return cls(
             store.notes["method"],
             RelationalSchema.from_json(store.notes["schema"]),
             {table: TableModel.from_json(saved) for table, saved in store.notes["tables"].items()},
             {Link(*saved["link"]): Families(**saved["sizes"]) for saved in store.notes["families"]},
             [Inheritance.from_json(saved) for saved in store.notes["inheritances"]],
-            store.read("dictionary"),
-            store.read("size_histogram"),
+            tables["dictionary"],
+            tables["size_histogram"],
+            RelationalSchema.from_json(store.notes["declared"]),
+            from_saved(store.notes["structures"], RECORDS, tables),
         )
 
     def describe(self) -> DataFrame:
@@ -115,6 +189,17 @@ class DatasetModel:
             "categories bigint, low double, high double, mean_children double, childless_share double",
         )
 
+    def describe_dependencies(self) -> DataFrame:
+        """One row per column whose category, nulls or numbers depend on others, the most telling of these first."""
+        rows = []
+        for table, model in self.tables.items():
+            names = model.copula.parameters
+            for node in model.conditionals:
+                aspect, parents = model.network.aspect(node), ",".join(names[parent] for parent in node.parents)
+                rows.append((table, names[node.variable], aspect, parents, len(node.contexts)))
+        columns = "table_name string, column_name string, aspect string, depends_on string, contexts bigint"
+        return small_frame(self.dictionary.sparkSession, rows, columns)
+
     def describe_copulas(self) -> DataFrame:
         """One row per table and pair of its parameters, each parameter with itself included.
 
@@ -142,24 +227,53 @@ def fit_dataset(
     method: Method = "hierarchical",
     tied_columns: TiedColumns | None = None,
     inherited_columns: InheritedColumns | None = None,
+    refinements: Refinements = Refinements(),
 ) -> DatasetModel:
-    """Fit a model of the schema's tables. Links that form a cycle are refused before any data is read.
+    """Fit a model of the schema's tables.
 
     'hierarchical' makes children depend on their parents; 'independent' fits each table alone. Each group of
     ``tied_columns`` is modelled as one category, so only combinations that really occur are generated.
     ``inherited_columns`` names, per ``'table.foreign_key'``, the columns that a child takes from that parent.
+
+    A link may have several columns, and may lead from a table to itself. Links that form a longer cycle are refused
+    before any data is read, unless the ``refinements`` allow them.
     """
     if method not in get_args(Method):
         raise ValueError(f"Unknown method {method!r}; choose one of {get_args(Method)}")
-    schema.levels()
-    spark, tables = session_of(tables), {table: tables[table] for table in schema.tables}
+    to_itself = [link for link in schema.links if link.child_table == link.parent_table]
+    if not refinements.break_cycles:
+        levels(schema.tables, [link for link in schema.links if link not in to_itself])
+    tied, inherited = tied_columns or {}, inherited_columns or {}
+
+    real = Reshaped({table: tables[table] for table in schema.tables}, schema)
+    real = free_text.without_free_text(real, refinements.free_text or {})
+    real = composite_links.with_single_column_links(real)
+    real = series.as_numbered_lines(real, refinements.time_series or {})
+    real = cycles.without_cycles(forests.without_self_references(real, inherited))
+    from_others = {child: columns for child, columns in inherited.items() if all(child != x.child for x in to_itself)}
+    inheriting = inheriting_links(real.schema, from_others)
+    if refinements.order_rules:
+        reserved = {(link.child_table, column) for link, columns in inheriting.items() for column in columns}
+        reserved |= {(table, column) for table, groups in tied.items() for group in groups for column in group}
+        real = chronology.with_gaps(real, reserved)
+    return _fit_plain_tables(real, schema, method, tied, inheriting, refinements.dependencies)
+
+
+def _fit_plain_tables(
+    real: Reshaped,
+    declared: RelationalSchema,
+    method: Method,
+    tied: TiedColumns,
+    inheriting: Mapping[Link, tuple[str, ...]],
+    with_dependencies: bool,
+) -> DatasetModel:
+    spark, tables, schema = session_of(real.tables), real.tables, real.schema
     plans = {table: KeyPlan.of(schema, table) for table in tables}
-    inheriting = inheriting_links(schema, inherited_columns or {})
     traced = for_each(spark, inheriting, lambda link: Provenance(tables, link, inheriting[link]))
-    wanted = {link.label: Provenance.VARIABLES for link in traced}
+    wanted = {link.label: each.variables for link, each in traced.items()}
     for table, df in tables.items():
         taken = {column for link, columns in inheriting.items() if link.child_table == table for column in columns}
-        wanted[table] = _variables(df, plans[table].columns | taken, (tied_columns or {}).get(table, ()))
+        wanted[table] = _variables(df, plans[table].columns | taken, tied.get(table, ()))
     text_keys = [
         (table, column)
         for table, plan in plans.items()
@@ -172,18 +286,29 @@ def fit_dataset(
         lambda: fit_families(tables, [link for plan in plans.values() for link in plan.links]),
         lambda: for_each(spark, text_keys, lambda key: usual_format(tables[key[0]], key[1])),
     )
-    copulas = fit_copulas(tables, variables, dictionary, families if method == "hierarchical" else {})
-    models = {
-        table: TableModel(
-            variables[table][0].marginal.rows if variables[table] else df.count(),
-            variables[table],
-            {column: shape for (owner, column), shape in formats.items() if owner == table},
-            copulas[table],
-        )
-        for table, df in tables.items()
-    }
+    gaps = {(rule.table, (chronology.gap_column(rule),)) for rule in chronology.rules_among(real.structures)}
+    for table in tables:
+        variables[table] = [replace(each, always_drawn=(table, each.columns) in gaps) for each in variables[table]]
+    networked = tables if with_dependencies else {}
+    copulas, networks = concurrently(
+        spark,
+        lambda: fit_copulas(tables, variables, dictionary, families if method == "hierarchical" else {}),
+        lambda: for_each(spark, networked, lambda table: fit_network(tables[table], variables[table], dictionary)),
+    )
+
+    def table_model(table: str) -> TableModel:
+        rows = variables[table][0].marginal.rows if variables[table] else tables[table].count()
+        own_formats = {column: shape for (owner, column), shape in formats.items() if owner == table}
+        unlinked = Network([variable.marginal for variable in variables[table]], [], [])
+        copula, network = copulas[table], networks.get(table, unlinked)
+        covariance = corrected_covariance(network, copula.covariance, copula.observed.correlation)
+        return TableModel(rows, variables[table], own_formats, copula._replace(covariance=covariance), network)
+
+    models = {table: table_model(table) for table in tables}
     inheritances = [each.fitted(variables[link.label]) for link, each in traced.items()]
-    return DatasetModel(method, schema, models, families, inheritances, dictionary, histogram)
+    return DatasetModel(
+        method, schema, models, families, inheritances, dictionary, histogram, declared, real.structures
+    )
 
 
 def _variables(df: DataFrame, filled_otherwise: set[str], tied: Sequence[Sequence[str]]) -> list[tuple[str, ...]]:

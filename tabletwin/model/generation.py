@@ -19,12 +19,13 @@ from tabletwin.functions.draws import Draws
 from tabletwin.functions.sql import quoted
 from tabletwin.functions.values import as_join_key, from_number
 from tabletwin.model import categorical
-from tabletwin.model.dataset import DatasetModel, fit_dataset
+from tabletwin.model.dataset import DatasetModel, Refinements, fit_dataset
 from tabletwin.model.families import Numbered
-from tabletwin.model.identifiers import KeyPlan, fresh_key, with_distinct_measure
+from tabletwin.model.identifiers import KeyPlan, check_capacity, fresh_key, with_distinct_measure
 from tabletwin.model.latent import latent_samplers
 from tabletwin.model.numeric import NumericMarginal
 from tabletwin.model.parenting import ParentPool
+from tabletwin.model.reshaping import Drawn
 from tabletwin.operators.ordering import ranked_by_share
 from tabletwin.runtime import concurrently, for_each, materialize, ordinals, union_all
 from tabletwin.schema import Link, RelationalSchema, Tables
@@ -43,6 +44,7 @@ def generate(
     existing: Tables | None = None,
     root_rows: Mapping[str, int] | None = None,
     orphans_as_null: bool = False,
+    real: Tables | None = None,
 ) -> Tables:
     """Draw every table of ``model``. Keys are unique and no foreign key lacks its parent.
 
@@ -51,22 +53,36 @@ def generate(
     keys instead. In the hierarchical method, real orphans become rows with a null key if the real key has nulls too,
     or with ``orphans_as_null``. The same arguments give the same rows, however the work is split.
 
+    Nothing is drawn from the ``real`` tables. If they are given, free texts that happen to equal a rare real text are
+    replaced.
+
     Raises :class:`TooFewParentsError` if a further link can't give every row a parent. Only a child whose required
     parent has no real rows is left empty instead.
     """
     if not 0 <= scale < math.inf:
         raise ValueError(f"The scale must be a number from 0 up, not {scale}")
-    return _Generation(model, Fraction(str(scale)), seed, existing or {}, root_rows or {}, orphans_as_null).tables()
+    if existing and model.structures:
+        raise ValueError("Children can be attached to existing tables only by a model of plain tables.")
+    made = _Generation(model, Fraction(str(scale)), seed, existing or {}, root_rows or {}, orphans_as_null).tables()
+    for structure in reversed(model.structures):
+        made[structure.table] = made[structure.table]._replace(rows=structure.restore(Drawn(made, seed, real)))
+    layouts = {table: struct.names for table, struct in model.declared.tables.items() if table in made}
+    return {table: made[table].rows.select(*map(quoted, names)) for table, names in layouts.items()}
 
 
 def sample_like(
-    df: DataFrame, key: str, scale: float = 1.0, seed: int = 42, tied_columns: Sequence[Sequence[str]] = ()
+    df: DataFrame,
+    key: str,
+    scale: float = 1.0,
+    seed: int = 42,
+    tied_columns: Sequence[Sequence[str]] = (),
+    refinements: Refinements = Refinements(),
 ) -> DataFrame:
-    """Fit one table and draw a look-alike of it with fresh values in ``key``."""
+    """Fit one table, which ``refinements`` know as 'table', and draw a look-alike with fresh values in ``key``."""
     tables = {"table": df}
     schema = RelationalSchema.declare(tables, {"table": [key]})
-    model = fit_dataset(tables, schema, tied_columns={"table": tied_columns})
-    return generate(model, scale, seed)["table"]
+    model = fit_dataset(tables, schema, tied_columns={"table": tied_columns}, refinements=refinements)
+    return generate(model, scale, seed, real=tables)["table"]
 
 
 class _Generation:
@@ -99,7 +115,7 @@ class _Generation:
         self.samplers = latent_samplers(model)
         self.skeletons: dict[str, Numbered] = {}
 
-    def tables(self) -> Tables:
+    def tables(self) -> dict[str, Numbered]:
         finished: Tables = {}
         for parents, level in pairwise([[], *self.schema.levels(), []]):
             wanted = [table for table in parents if table not in self.existing]
@@ -115,8 +131,7 @@ class _Generation:
                 child, parents = taken.link.child_table, (finished | self.existing)[taken.link.parent_table]
                 draws = Draws(self.seed, taken.link.label, "_row")
                 finished[child] = taken.fill(finished[child], self.schema, parents, self.model.dictionary, draws)
-        layouts = {table: struct.names for table, struct in self.schema.tables.items() if table in finished}
-        return {table: finished[table].select(*map(quoted, names)) for table, names in layouts.items()}
+        return {table: Numbered(rows, self.skeletons[table].count) for table, rows in finished.items()}
 
     def _key(self, table: str, column: str) -> str:
         return f"_key_{self.schema.tables[table].names.index(column)}"
@@ -135,7 +150,7 @@ class _Generation:
             rows, count = self._existing_keys(table)
         else:
             rows, count = self._child_rows(table) if self.plans[table].links else self._root_rows(table)
-            rows = rows.selectExpr("*", *self._own_keys(table))
+            rows = rows.selectExpr("*", *self._own_keys(table, count))
         sampler, keys = self.samplers[table], [column for column in rows.columns if column.startswith("_key")]
         seed, ranks = self._seed(table), list(map(self._rank, sampler.bands))
         if sampler.stands_alone:
@@ -191,9 +206,11 @@ class _Generation:
                 f"{link.label} has room for {pool.room_for(children)} of {children} rows; raise the scale."
             )
 
-    def _own_keys(self, table: str) -> list[str]:
+    def _own_keys(self, table: str, count: int) -> list[str]:
         plan, struct, formats = self.plans[table], self.schema.tables[table], self.model.tables[table].key_formats
         counters = {column: "_row" for column in plan.fresh if column not in plan.measures}
+        for column in counters:
+            check_capacity(f"{table}.{column}", struct[column].dataType, count)
         if plan.line_number:
             counters[plan.line_number] = "_line"
         return [
@@ -264,8 +281,8 @@ class _Generation:
         (rows, count), sampler, seed = self.skeletons[table], self.samplers[table], self._seed(table)
         if sampler.stands_alone:
             return sampler.sample(seed)
-        calibration = sampler.calibration(rows.select("_latent"))
-        return sampler.quantiles(seed, "_latent", list(map(self._rank, sampler.bands)), count, calibration)
+        inputs = seed, "_latent", list(map(self._rank, sampler.bands)), count
+        return sampler.quantiles(*inputs, sampler.calibration(rows, *inputs))
 
     def _finished(self, table: str) -> DataFrame:
         """Turn the skeleton's keys and normal variables into the real table's columns, beside ``_row``."""

@@ -40,13 +40,25 @@ DEVIATION_OFFSET = 1.4
 TINY = 1e-12
 
 
+class Kinship(NamedTuple):
+    """What the real siblings on one link show of the normal variables that they have in common.
+
+    ``shared`` is the covariance as far as it was measured. Each variable's ``doubt`` is 1 without any siblings and
+    falls to 0 with many.
+    """
+
+    shared: np.ndarray
+    doubt: np.ndarray
+
+
 class Copula(NamedTuple):
     """A table's fitted dependence.
 
     ``parameters`` names its dimensions: the table's variables, then a family size per child link, then per
     child link the means of all the child's parameters and the deviations of its ``scattered`` ones. ``observed``
     describes the real scores, and ``covariance`` the normal variables behind them. ``gains`` make up for how ties
-    weaken each score. ``by_size`` holds, per child link, the parameters' means by band of family size.
+    weaken each score. ``by_size`` holds, per child link, the parameters' means by band of family size, and
+    ``kinships`` what siblings share.
     """
 
     parameters: list[str]
@@ -55,12 +67,14 @@ class Copula(NamedTuple):
     observed: Moments
     covariance: np.ndarray
     by_size: list[BandMeans]
+    kinships: list[Kinship]
 
     def to_json(self) -> dict[str, Any]:
         return self._asdict() | {
             "observed": [part.tolist() for part in self.observed],
             "covariance": self.covariance.tolist(),
             "by_size": [[part.tolist() for part in means] for means in self.by_size],
+            "kinships": [[part.tolist() for part in kinship] for kinship in self.kinships],
         }
 
     @classmethod
@@ -70,6 +84,7 @@ class Copula(NamedTuple):
             "observed": Moments(*map(np.array, saved["observed"])),
             "covariance": np.reshape(saved["covariance"], (width, width)),
             "by_size": [BandMeans(*np.reshape(means, (2, -1, width))) for means in saved["by_size"]],
+            "kinships": [Kinship(np.reshape(x, [len(doubt)] * 2), np.array(doubt)) for x, doubt in saved["kinships"]],
         }
         return cls(**{**saved, **arrays})
 
@@ -178,19 +193,20 @@ def _copula(
         gains += child.gains + [1.0] * len(child.scattered)
 
     own, observed, pooled = slice(0, len(cells)), summary.moments, summary.sums.reshape(-1, 2)
-    covariance = observed.covariance * np.outer(gains, gains)
+    covariance, kinships = observed.covariance * np.outer(gains, gains), []
     covariance[own, own] = copula.nearest_correlation(covariance[own, own])
     for (link, effect), by_children in zip(effects_of(table, list(below), copulas, own.stop).items(), summary.weighted):
         child = copulas[link.child_table]
         variations, pooled = np.split(pooled, [len(child.scattered)])
         parents = observed.pair_rows.diagonal()[effect.means]
         among_means = by_children.covariance[effect.means, effect.means]
-        within = _within_families(child, below[link], among_means, parents, *variations.T)
+        within, doubt = _within_families(child, below[link], among_means, parents, *variations.T)
+        kinships.append(Kinship((child.observed.covariance - within) * np.outer(child.gains, child.gains), doubt))
         _isolate_effect(covariance, own, effect.means, below[link], child, within)
         _isolate_spread(covariance, own, effect.deviations, below[link], observed.mean[effect.deviations])
     bands = [len(families.band_parents) for families in below.values()]
     by_size = [BandMeans(rows[:count], mean[:count]) for (rows, mean), count in zip(summary.by_band, bands)]
-    return Copula(names, gains, _scattered(variables), observed, covariance, by_size)
+    return Copula(names, gains, _scattered(variables), observed, covariance, by_size, kinships)
 
 
 def _keys(extended: DataFrame) -> list[str]:
@@ -268,8 +284,8 @@ def _within_families(
     parents: np.ndarray,
     squares: np.ndarray,
     degrees: np.ndarray,
-) -> np.ndarray:
-    """The pooled covariance of siblings' scores around their family's mean, for families of any sizes.
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pooled covariance of siblings' scores around their family's mean, and the doubt of :class:`Kinship`.
 
     The children's sums of products are those within families plus those ``among_means`` of the ``parents``, if each
     mean is weighted by its children (Henderson, 1953). Rows without a value or a parent blur that difference, so the
@@ -277,14 +293,15 @@ def _within_families(
     """
     total, rows = child.observed.covariance, families.linked_rows * _filled_shares(child, families)
     prior = PRIOR_SIBLINGS + np.sqrt(np.maximum(families.child_rows - rows, 0))
-    weights = np.sqrt([rows, prior] / (np.maximum(rows - parents, 0) + prior))
-    within = (total - among_means) * np.outer(weights[0], weights[0]) + total * np.outer(weights[1], weights[1])
+    trust, doubt = np.sqrt([rows, prior] / (np.maximum(rows - parents, 0) + prior))
+    within = (total - among_means) * np.outer(trust, trust) + total * np.outer(doubt, doubt)
 
-    variances = within.diagonal().clip(0, total.diagonal())
-    strangers = PRIOR_SIBLINGS * total.diagonal()[child.scattered]
-    variances[child.scattered] = (squares / scores.SCORE_UNIT**2 + strangers) / (degrees + PRIOR_SIBLINGS)
+    variances, numbers = within.diagonal().clip(0, total.diagonal()), child.scattered
+    doubt[numbers] = np.sqrt(PRIOR_SIBLINGS / (degrees + PRIOR_SIBLINGS))
+    measured = squares / scores.SCORE_UNIT**2 / (degrees + PRIOR_SIBLINGS)
+    variances[numbers] = measured + (total.diagonal() * doubt**2)[numbers]
     scale = np.sqrt(np.outer(variances, variances))
-    return copula.nearest_correlation(within / np.maximum(scale, TINY)) * scale
+    return copula.nearest_correlation(within / np.maximum(scale, TINY)) * scale, doubt
 
 
 def _isolate_effect(

@@ -13,10 +13,10 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabletwin.functions.draws import Draws
+from tabletwin.functions.draws import Draws, uniforms
 from tabletwin.functions.sql import quoted, text_array
 from tabletwin.functions.values import as_join_key, as_text
 from tabletwin.model import categorical
@@ -30,8 +30,6 @@ InheritedColumns = Mapping[str, Sequence[str]]
 
 # Per column, a trace holds null if the child agrees, and otherwise an array with its own value.
 TRACE_TYPE = "array<array<string>>"
-SUBSTITUTES = 64
-SUBSTITUTE_DRAWS = 4
 
 
 def inheriting_links(schema: RelationalSchema, inherited: InheritedColumns) -> dict[Link, tuple[str, ...]]:
@@ -51,20 +49,22 @@ def inheriting_links(schema: RelationalSchema, inherited: InheritedColumns) -> d
 class Inheritance:
     """The traces of one link's ``linked`` and ``unlinked`` children.
 
-    An own value that happens to equal the generated parent's would count as agreeing. It is swapped for one of its
-    column's ``substitutes``: the most usual own values, each listed about as often as it occurs.
+    An own value that happens to equal the generated parent's would count as agreeing. It is swapped for a draw from
+    all of its column's ``own_values``, and if that agrees too, for whichever of two ``fallbacks`` doesn't.
     """
 
     link: Link
     columns: tuple[str, ...]
     linked: CategoryMarginal
     unlinked: CategoryMarginal
-    substitutes: list[list[str | None]]
+    own_values: list[CategoryMarginal]
+    fallbacks: list[list[str | None]]
 
     @classmethod
     def from_json(cls, saved: Mapping[str, Any]) -> Inheritance:
         traces = (CategoryMarginal(**saved[kind]) for kind in ("linked", "unlinked"))
-        return cls(Link(*saved["link"]), tuple(saved["columns"]), *traces, saved["substitutes"])
+        own_values = [CategoryMarginal(**marginal) for marginal in saved["own_values"]]
+        return cls(Link(*saved["link"]), tuple(saved["columns"]), *traces, own_values, saved["fallbacks"])
 
     def fill(
         self, children: DataFrame, schema: RelationalSchema, parents: DataFrame, dictionary: DataFrame, draws: Draws
@@ -75,17 +75,16 @@ class Inheritance:
             F.expr(f"min(array({', '.join(as_text(parents.schema[column]) for column in self.columns)})) AS _held")
         )
         keyed = materialize(children.withColumn("_family", F.expr(as_join_key(down, up))))
-        rows, traces = lookup(keyed, held, "_family"), []
-        for marginal in (self.linked, self.unlinked):
-            rows, trace = categorical.with_category(_with_drawn(rows, marginal, draws), "_drawn", dictionary, marginal)
-            traces.append(f"_trace_{len(traces)}")
-            rows = rows.withColumn(traces[-1], F.expr(trace))
-        fitting = F.expr(f"IF(_family IS NOT NULL, {', '.join(traces)})")
-        rows = rows.withColumn("_trace", F.from_json(fitting, TRACE_TYPE))
+        marginals = [self.linked, self.unlinked, *self.own_values]
+        rows = lookup(keyed, held, "_family").withColumn("_drawn", _quantiles(marginals, draws))
+        for n, marginal in enumerate(marginals):
+            rows, category = categorical.with_category(rows, f"_drawn[{n}]", dictionary, marginal)
+            rows = rows.withColumn(f"_picked_{n}", F.expr(category))
+        rows = rows.withColumn("_trace", F.from_json(F.expr("IF(_family IS NULL, _picked_1, _picked_0)"), TRACE_TYPE))
 
         def filled(n: int, column: str) -> str:
-            drawn = [draws.choice(f"{column} {k}", self.substitutes[n]) for k in range(SUBSTITUTE_DRAWS)]
-            others = f"concat(array({', '.join(drawn)}), {text_array(dict.fromkeys(self.substitutes[n]))})"
+            drawn = f"coalesce(from_json(_picked_{n + 2}, 'array<string>'), array())"
+            others = f"concat({drawn}, {text_array(self.fallbacks[n])})"
             value = f"""
                 CASE WHEN _trace[{n}] IS NULL THEN _held[{n}]
                      WHEN _family IS NULL OR NOT _trace[{n}][0] <=> _held[{n}] THEN _trace[{n}][0]
@@ -98,22 +97,24 @@ class Inheritance:
         return rows.selectExpr(*map(quoted, children.columns), *inherited)
 
 
-def _with_drawn(rows: DataFrame, marginal: CategoryMarginal, draws: Draws) -> DataFrame:
-    @F.arrow_udf("double")
-    def quantiles(shares: pa.Array) -> pa.Array:
-        return pa.array(marginal.quantiles(shares.to_numpy()).astype(float))
+def _quantiles(marginals: Sequence[CategoryMarginal], draws: Draws) -> Column:
+    """An array of one independent draw from each of ``marginals``."""
 
-    return rows.withColumn("_drawn", quantiles(F.expr(draws.uniform("trace"))))
+    @F.arrow_udf("array<double>")
+    def drawn(column: pa.Array) -> pa.Array:
+        seeds = column.to_numpy().view(np.uint64)
+        values = np.stack([marginal.quantiles(uniforms(seeds, n)) for n, marginal in enumerate(marginals)], axis=1)
+        return pa.ListArray.from_arrays(np.arange(0, values.size + 1, len(marginals)), values.ravel().astype(float))
+
+    return drawn(F.expr(draws.bits("trace")))
 
 
 class Provenance:
-    """The real children of one link as ``rows`` with a trace in one of the two ``VARIABLES``.
+    """The real children of one link as ``rows`` with a trace and their own values, the columns of ``variables``.
 
     A child agrees in a column if some row of its parent has its value, null equalling null.
     """
 
-    VARIABLES = (("linked",), ("unlinked",))
-
     def __init__(self, tables: Tables, link: Link, columns: tuple[str, ...]) -> None:
         self._link, self._columns = link, columns
         children, self._parents = tables[link.child_table], tables[link.parent_table]
@@ -141,21 +142,20 @@ class Provenance:
         self.rows = self._traces.selectExpr(
             "IF(is_linked, to_json(trace), NULL) AS linked",
             "IF(is_linked, NULL, to_json(trace)) AS unlinked",
+            *(f"IF(is_linked, to_json(trace[{n}]), NULL) AS own_{n}" for n in range(len(columns))),
             f"count AS {categorical.MULTIPLICITY}",
         )
+        self.variables = [(column,) for column in self.rows.columns[:-1]]
 
     def fitted(self, variables: Sequence[Variable]) -> Inheritance:
-        """The inheritance, given the marginals that were fitted to ``VARIABLES``."""
-        substitutes = for_each(self.rows.sparkSession, range(len(self._columns)), self._substitutes)
-        linked, unlinked = (variable.marginal for variable in variables)
-        return Inheritance(self._link, self._columns, linked, unlinked, list(substitutes.values()))
+        """The inheritance, given the marginals that were fitted to ``variables``."""
+        fallbacks = for_each(self.rows.sparkSession, range(len(self._columns)), self._fallbacks)
+        linked, unlinked, *own_values = (variable.marginal for variable in variables)
+        return Inheritance(self._link, self._columns, linked, unlinked, own_values, list(fallbacks.values()))
 
-    def _substitutes(self, n: int) -> list[str | None]:
+    def _fallbacks(self, n: int) -> list[str | None]:
         """Parents' values count with no rows, so that there are two different ones wherever a child can disagree."""
         own = self._traces.where(f"is_linked AND trace[{n}] IS NOT NULL").selectExpr(f"trace[{n}][0] AS value", "count")
         held = self._parents.selectExpr(as_text(self._parents.schema[self._columns[n]]), "0L")
         counted = own.union(held).groupBy("value").agg(F.expr("sum(count) AS rows"))
-        usual = counted.orderBy(F.desc("rows"), "value").limit(SUBSTITUTES).collect()
-        rows = np.array([row.rows for row in usual])
-        slots = np.maximum(np.rint(SUBSTITUTES * rows / max(1, rows.sum())), np.arange(len(usual)) < 2)
-        return [row.value for row, count in zip(usual, slots) for _ in range(int(count))] or [None]
+        return [row.value for row in counted.orderBy(F.desc("rows"), "value").limit(2).collect()]

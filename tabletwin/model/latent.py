@@ -7,7 +7,7 @@ distribution rather than the normal one, so the columns keep their shape even if
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -16,18 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from tabletwin.functions.draws import uniforms
 from tabletwin.model import scores
-from tabletwin.model.categorical import CategoryMarginal
 from tabletwin.model.copula import BandMeans, factor, nearest_covariance
 from tabletwin.model.dataset import DatasetModel
+from tabletwin.model.dependencies import Network
 from tabletwin.model.families import Families
-from tabletwin.model.hierarchy import PRIOR_SIBLINGS, Copula, Effect, effects_of
-from tabletwin.model.numeric import NumericMarginal
+from tabletwin.model.hierarchy import PRIOR_SIBLINGS, Copula, Effect, Kinship, effects_of
 from tabletwin.schema import Link
 
-# The constants of the SplitMix64 generator (Steele, Lea and Flood, 2014).
-_GOLDEN_GAMMA, _FIRST_MIX, _SECOND_MIX = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
-
 # How far a row follows the real parents of its band. It is below 1, so that a lone parent isn't copied.
 BAND_FIDELITY = 0.98
 # The least scatter of a family relative to the usual one, and the least variance of its own that a row keeps.
@@ -90,11 +87,19 @@ class SizeBands(NamedTuple):
         return explained + self.shifts[:, band] + self.kept[:, band] * (values - explained)
 
 
+class Calibration(NamedTuple):
+    """How the generated rows' variables are distributed: each one ``overall``, and ``within`` the network's contexts."""
+
+    overall: np.ndarray
+    within: dict[int, np.ndarray]
+
+
 class LatentSampler(NamedTuple):
     """A table's normal variables, in the order of its copula's parameters.
 
     Attributes:
-        marginals: The distributions of the table's variables.
+        network: The distributions of the table's variables.
+        always_drawn: The variables that are never null.
         noise: Mixes independent normals into what the parents' effects leave unexplained.
         scattered: The variables whose scatter depends on the parents.
         deviations: The standard deviation of each variable.
@@ -103,7 +108,8 @@ class LatentSampler(NamedTuple):
         effects: Per child link, the places of its effect.
     """
 
-    marginals: list[NumericMarginal | CategoryMarginal]
+    network: Network
+    always_drawn: list[int]
     noise: np.ndarray
     scattered: list[int]
     deviations: np.ndarray
@@ -113,8 +119,8 @@ class LatentSampler(NamedTuple):
 
     @property
     def stands_alone(self) -> bool:
-        """Whether the table's variables, if it has any, neither depend on parents nor matter to children."""
-        return not (len(self.noise) and (self.inherited or self.bands))
+        """Whether the table's variables, if it has any, depend on no parent or context and matter to no child."""
+        return not (len(self.noise) and (self.inherited or self.bands or self.network.conditionals))
 
     def draw(self, seed: Column, effects: Sequence[str]) -> Column:
         """The variables for a row's 64-bit ``seed`` and its inherited ``effects``, one column per parent link."""
@@ -160,31 +166,26 @@ class LatentSampler(NamedTuple):
 
         return F.arrow_udf(settled, ArrayType(DoubleType()))(latent, *ranks)
 
-    def calibration(self, latents: DataFrame) -> np.ndarray:
-        """Each variable's distribution function over the single column of ``latents``, at fixed points."""
-        cells = len(self.marginals) * CALIBRATION_BINS
+    def calibration(self, rows: DataFrame, seed: Column, latent: str, ranks: Sequence[str], count: int) -> Calibration:
+        """Count the distributions in one pass over the ``count`` rows, and one more per level of the network."""
+        variables = range(len(self.network.marginals))
 
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows = np.zeros(cells, np.int64)
-            for batch in batches:
-                bins = self._grid_places(batch.column(0)).astype(np.int64).clip(max=CALIBRATION_BINS - 1)
-                rows += np.bincount((bins.T + np.arange(0, cells, CALIBRATION_BINS)).ravel(), minlength=cells)
-            yield pa.record_batch({"cell": np.flatnonzero(rows), "rows": rows[rows > 0]})
+        def binned(batch: pa.RecordBatch) -> dict[int, np.ndarray]:
+            bins = self._grid_places(batch.column(0)).astype(np.int64).clip(max=CALIBRATION_BINS - 1)
+            return {n: np.bincount(bins[n], minlength=CALIBRATION_BINS) for n in variables}
 
-        counted = latents.mapInArrow(count, "cell bigint, rows bigint").groupBy("cell").agg(F.sum("rows")).toArrow()
-        rows = np.bincount(*(column.to_numpy() for column in counted.columns), cells).reshape(-1, CALIBRATION_BINS)
-        return np.pad(rows.cumsum(axis=1), [(0, 0), (1, 0)]) / max(1, rows[0].sum())
+        counted = _added_up(rows.select(latent), binned, dict.fromkeys(variables, np.zeros(CALIBRATION_BINS)))
+        known = Calibration(np.pad(np.cumsum(list(counted.values()), axis=1), [(0, 0), (1, 0)]) / max(1, count), {})
+        while empty := self.network.next_to_rank(known.within):
+            inputs = rows.select(seed, latent, *ranks)
+            known.within.update(_added_up(inputs, lambda batch: self._valued(batch.columns, count, known)[1], empty))
+        return known
 
-    def quantiles(self, seed: Column, latent: str, ranks: Sequence[str], count: int, calibration: np.ndarray) -> Column:
+    def quantiles(self, seed: Column, latent: str, ranks: Sequence[str], count: int, calibration: Calibration) -> Column:
         """For each marginal, its quantile at the variable's share in the ``calibration``, or NaN for null."""
 
         def valued(*columns: pa.Array) -> pa.Array:
-            grid, filled = np.arange(CALIBRATION_BINS + 1), None
-            shares = [np.interp(places, grid, each) for places, each in zip(self._grid_places(columns[1]), calibration)]
-            if self.bands:
-                first = next(iter(self.bands.values()))
-                filled = first.filled[:, first.band_of(columns[2], count)]
-            return self._quantiles_at(shares, columns[0].to_numpy().view(np.uint64), filled)
+            return _lists(self._valued(columns, count, calibration)[0])
 
         return F.arrow_udf(valued, ArrayType(DoubleType()))(seed, latent, *ranks)
 
@@ -194,25 +195,52 @@ class LatentSampler(NamedTuple):
         def sampled(column: pa.Array) -> pa.Array:
             seeds = column.to_numpy().view(np.uint64)
             values = _correlated(self.noise, seeds, stream=1) / self.deviations[:, None]
-            return self._quantiles_at(scores.normal_cdf(values), seeds, None)
+            return _lists(self._drawn_at(scores.normal_cdf(values), seeds, None, {})[0])
 
         return F.arrow_udf(sampled, ArrayType(DoubleType()))(seed)
 
-    def _quantiles_at(self, shares: Sequence[np.ndarray], seeds: np.ndarray, filled: np.ndarray | None) -> pa.Array:
+    def _valued(
+        self, columns: Sequence[pa.Array], count: int, calibration: Calibration
+    ) -> tuple[np.ndarray, dict[int, np.ndarray]]:
+        """:meth:`Network.draw` for the ``columns`` of seeds, variables and ranks."""
+        grid, places, filled = np.arange(CALIBRATION_BINS + 1), self._grid_places(columns[1]), None
+        shares = np.array([np.interp(own, grid, each) for own, each in zip(places, calibration.overall)])
+        if self.bands:
+            first = next(iter(self.bands.values()))
+            filled = first.filled[: len(shares), first.band_of(columns[2], count)]
+        return self._drawn_at(shares, columns[0].to_numpy().view(np.uint64), filled, calibration.within)
+
+    def _drawn_at(
+        self, shares: np.ndarray, seeds: np.ndarray, filled: np.ndarray | None, rankings: Mapping[int, np.ndarray]
+    ) -> tuple[np.ndarray, dict[int, np.ndarray]]:
         """``filled`` is each row's chance of having a value, where that isn't its column's."""
-        values = np.full((len(self.marginals), len(seeds)), np.nan)
-        for n, marginal in enumerate(self.marginals):
-            has_value = _uniform(seeds, n) < (1 - marginal.null_rate if filled is None else filled[n])
-            if marginal.counts:
-                values[n, has_value] = marginal.quantiles(shares[n][has_value])
-        return _lists(values)
+        filled = np.array([[1 - each.null_rate] for each in self.network.marginals] if filled is None else filled)
+        filled[self.always_drawn] = 1
+        return self.network.draw(shares, uniforms(seeds, np.arange(len(shares))[:, None]), filled, rankings)
 
     def _grid_places(self, latents: pa.Array) -> np.ndarray:
-        own = slice(len(self.marginals))
+        own = slice(len(self.network.marginals))
         standardized = _matrix(latents, len(self.noise))[own] / self.deviations[own, None]
         return (0.5 + np.arctan(standardized / 2) / np.pi) * CALIBRATION_BINS
 
 
+def _added_up(
+    rows: DataFrame, count: Callable[[pa.RecordBatch], dict[int, np.ndarray]], empty: dict[int, np.ndarray]
+) -> dict[int, np.ndarray]:
+    """The sums of the histograms that ``count`` makes of each batch of ``rows``; they are shaped like ``empty``."""
+    sizes = [histogram.size for histogram in empty.values()]
+
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(sum(sizes), np.int64)
+        for batch in batches:
+            totals += np.concatenate([histogram.ravel() for histogram in count(batch).values()])
+        yield pa.record_batch({"cell": np.flatnonzero(totals), "rows": totals[totals > 0]})
+
+    counted = rows.mapInArrow(per_task, "cell bigint, rows bigint").groupBy("cell").agg(F.sum("rows")).toArrow()
+    parts = np.split(np.bincount(*(column.to_numpy() for column in counted.columns), sum(sizes)), np.cumsum(sizes))
+    return {key: part.reshape(histogram.shape) for (key, histogram), part in zip(empty.items(), parts)}
+
+
 def _matrix(lists: pa.Array, width: int) -> np.ndarray:
     """The lists that aren't null, as columns."""
     return lists.flatten().to_numpy().reshape(-1, width).T
@@ -231,17 +259,10 @@ def _correlated(mixing: np.ndarray, seeds: np.ndarray, stream: int) -> np.ndarra
     used = np.flatnonzero(np.rint(mixing * EXACT_UNITS).any(axis=0))
     normals = np.empty((len(used), len(seeds)))
     for row, n in zip(normals, used):
-        row[:] = scores.normal_quantile(_uniform(seeds, stream << 32 | int(n)))
+        row[:] = scores.normal_quantile(uniforms(seeds, stream << 32 | int(n)))
     return np.rint(mixing[:, used] * EXACT_UNITS) @ np.rint(normals * EXACT_UNITS) / EXACT_UNITS**2
 
 
-def _uniform(seeds: np.ndarray, counter: int) -> np.ndarray:
-    bits = seeds + np.array([counter], np.uint64) * _GOLDEN_GAMMA
-    bits = (bits ^ (bits >> 30)) * _FIRST_MIX
-    bits = (bits ^ (bits >> 27)) * _SECOND_MIX
-    return (((bits ^ (bits >> 31)) >> 12) + 0.5) / 2**52
-
-
 def _size_means(families: Families) -> np.ndarray:
     """Per band, the mean of the standard normal variable that ranks the families."""
     return scores.partial_means(families.band_parents) * families.parent_keys / families.band_parents
@@ -287,17 +308,23 @@ def _inherited(effect: _Passed, width: int, families: Families, unscaled: np.nda
 
 
 def latent_samplers(model: DatasetModel) -> dict[str, LatentSampler]:
-    """Parents first, give each table the noise that its parents' effects leave of its fitted covariance."""
+    """Parents first, give each table the noise that its parents' effects leave of its fitted covariance.
+
+    On the first link, what real siblings were seen to share is taken out rather than what the effect would explain.
+    The two differ by little, but that little may be as much as all that is left within a family.
+    """
     families = model.families if model.method == "hierarchical" else {}
     copulas = {table: fitted.copula for table, fitted in model.tables.items()}
     samplers: dict[str, LatentSampler] = {}
     passed: dict[Link, _Passed] = {}
+    kinships: dict[Link, Kinship] = {}
     for table in (table for level in model.schema.levels() for table in level):
-        copula, marginals = copulas[table], [variable.marginal for variable in model.tables[table].variables]
-        width, own = len(copula.parameters), len(marginals) + len(copula.by_size)
+        copula, variables = copulas[table], model.tables[table].variables
+        width, own = len(copula.parameters), len(variables) + len(copula.by_size)
         above = [link for link in families if link.child_table == table]
         explained = [passed[link].among_children for link in above]
-        unexplained = nearest_covariance(copula.covariance - sum(explained))
+        by_siblings = [shared + explained[0] * np.outer(doubt, doubt) for shared, doubt in map(kinships.get, above[:1])]
+        unexplained = nearest_covariance(copula.covariance - sum([*by_siblings, *explained[1:]]))
         unexplained[range(own), range(own)] = np.maximum(unexplained.diagonal()[:own], MIN_OWN_VARIANCE)
         within_first = np.sqrt((unexplained + sum(explained[1:])).diagonal()) * copula.observed.deviation
         inherited = {
@@ -305,9 +332,13 @@ def latent_samplers(model: DatasetModel) -> dict[str, LatentSampler]:
             for place, link in enumerate(above)
         }
         covariance, effects, bands = unexplained + sum(explained), effects_of(table, list(families), copulas, own), {}
-        for size, (link, real) in enumerate(zip(effects, copula.by_size), start=len(marginals)):
+        for size, (link, real) in enumerate(zip(effects, copula.by_size), start=len(variables)):
             bands[link] = _size_bands(copula, covariance, size, families[link], real)
             passed[link] = _passed(copula, covariance, effects[link], bands[link], families[link])
+        kinships |= zip(effects, copula.kinships)
         noise, deviations = factor(unexplained), np.sqrt(covariance.diagonal()[:own])
-        samplers[table] = LatentSampler(marginals, noise, copula.scattered, deviations, inherited, bands, effects)
+        always_drawn = [n for n, variable in enumerate(variables) if variable.always_drawn]
+        samplers[table] = LatentSampler(
+            model.tables[table].network, always_drawn, noise, copula.scattered, deviations, inherited, bands, effects
+        )
     return samplers

@@ -8,7 +8,7 @@ from typing import Any
 
 from pyspark.sql.types import StructType
 
-from tabletwin.model.dataset import Method, TiedColumns
+from tabletwin.model.dataset import Method, Refinements, TiedColumns
 from tabletwin.model.inheritance import InheritedColumns
 from tabletwin.operators.discovery import Thresholds
 from tabletwin.operators.masking import SALT_VARIABLE
@@ -24,6 +24,7 @@ class Settings:
         input_dir: The folder of private CSV tables.
         output_dir: Where the look-alike goes; by default ``synthetic`` in the work folder.
         blanks_as_null: Whether empty fields of text columns become null.
+        recover_quotes: Whether a CSV quote that is never closed costs only its own line, at the price of speed.
         column_types: A schema for each table whose types should not be inferred.
         thresholds: What counts as a key and as a link.
         primary_keys: Keys that override the inferred ones; an empty key means none.
@@ -35,6 +36,8 @@ class Settings:
         method: 'hierarchical' makes children depend on their parents; 'independent' doesn't.
         tied_columns: Per table, groups of columns of which only real combinations may be generated.
         inherited_columns: Per 'table.foreign_key', the columns that a child takes from that parent.
+        refinements: What else the model keeps: dependencies, order rules, free text, time series and cycles.
+        orphans_as_null: Whether rows without a parent are generated, with a null key, even if no real key is null.
         scale: The size of tables without parents, relative to the real ones.
         seed: The same seed gives the same rows.
     """
@@ -56,15 +59,19 @@ class Settings:
     inherited_columns: InheritedColumns = field(default_factory=dict)
     scale: float = 1.0
     seed: int = 42
+    recover_quotes: bool = False
+    refinements: Refinements = Refinements()
+    orphans_as_null: bool = False
 
     @classmethod
     def from_json(cls, saved: Mapping[str, Any]) -> Settings:
-        """Read settings whose schemas are DDL text and whose thresholds and links are objects."""
+        """Read settings whose schemas are DDL text and whose thresholds, refinements and links are objects."""
         parsed = dict(saved)
         parsed["column_types"] = {
             table: StructType.fromDDL(ddl) for table, ddl in saved.get("column_types", {}).items()
         }
         parsed["thresholds"] = Thresholds(**saved.get("thresholds", {}))
+        parsed["refinements"] = Refinements(**saved.get("refinements", {}))
         if saved.get("links") is not None:
-            parsed["links"] = [Link(**link) for link in saved["links"]]
+            parsed["links"] = list(map(Link.from_json, saved["links"]))
         return cls(**parsed)

@@ -17,6 +17,7 @@ from tabletwin.operators.exposure import Exposure, audit_exposure
 from tabletwin.operators.fidelity import scorecard
 from tabletwin.operators.keys import uniqueness
 from tabletwin.operators.masking import PrivacyRules, mask_tables, required_salt
+from tabletwin.operators.order_rules import check_order_rules
 from tabletwin.operators.relationships import match_ratios
 from tabletwin.operators.validation import ValidationReport, validate
 from tabletwin.plans.settings import Settings
@@ -34,6 +35,7 @@ PRIVACY_RULES_FILE = "privacy_rules.json"
 PROPOSED_RULES_FILE = "proposed_privacy_rules.json"
 EXPOSURE_FILE = "reports/exposure.json"
 SCORECARD_FILE = "reports/scorecard.json"
+ORDER_RULES_FILE = "reports/order_rules.json"
 
 
 class Synthesis:
@@ -53,23 +55,29 @@ class Synthesis:
         self.report_dir = files.join(settings.work_dir, "reports")
         self.output_dir = settings.output_dir or files.join(settings.work_dir, "synthetic")
 
-    def run(self) -> ValidationReport:
-        """Run every stage. A missing salt is noticed before any work is done."""
+    def run(self, inspect: bool = True) -> ValidationReport:
+        """Run every stage. A missing salt is noticed before any work is done.
+
+        Without ``inspect``, tables whose keys and links are all declared aren't profiled.
+        """
         required_salt(self._salt, self.settings.salt_variable)
         if self._tables is None:
             self.ingest()
         self.setup()
         # A declared schema needs no profile, so training doesn't wait for it.
-        still_to_inspect = [self.inspect] if self._is_fully_declared(self.real_tables()) else []
+        still_to_inspect = [self.inspect] if inspect and self._is_fully_declared(self.real_tables()) else []
         concurrently(self.spark, self.train, *still_to_inspect)
         self.generate()
         return self.validate()
 
     def ingest(self) -> dict[str, int]:
         """Load the input folder into typed staging tables and return their row counts."""
-        if not self.settings.input_dir:
+        settings = self.settings
+        if not settings.input_dir:
             raise ValueError("Ingesting needs the setting input_dir.")
-        return self.staging().ingest(self.settings.input_dir, self.settings.column_types, self.settings.blanks_as_null)
+        return self.staging().ingest(
+            settings.input_dir, settings.column_types, settings.blanks_as_null, recover_quotes=settings.recover_quotes
+        )
 
     def inspect(self) -> Profile:
         """Find and save the column types, key candidates and links of the staged tables."""
@@ -108,7 +116,8 @@ class Synthesis:
     def train(self) -> None:
         """Fit the model to the staged tables under the saved schema, replacing any earlier model."""
         settings, tables = self.settings, self.real_tables()
-        model = fit_dataset(tables, self.schema(), settings.method, settings.tied_columns, settings.inherited_columns)
+        options = settings.method, settings.tied_columns, settings.inherited_columns, settings.refinements
+        model = fit_dataset(tables, self.schema(), *options)
         model.save(self.model_dir)
         logger.info("Saved the %s model to %s", model.method, self.model_dir)
 
@@ -117,10 +126,17 @@ class Synthesis:
 
         Generation is repeatable, so tables exported by separate calls with ``only`` fit together. A measure within a
         key is drawn anew rather than masked, which would take it out of its range. Earlier exports leave the folder.
+
+        The real tables are read only if there is free text, to replace what equals a rare real text. A warning names
+        the unmasked columns that show rare real values.
         """
-        rules = self.privacy_rules()
+        settings, rules = self.settings, self.privacy_rules()
         salt, model = rules.salt(self._salt), self.model()
-        drawn = generate(model, self.settings.scale, self.settings.seed)
+        shown = [f"{t}.{column}" for t, column in model.revealing_columns if column not in rules.columns.get(t, ())]
+        if shown:
+            logger.warning("Exporting rare real values of %s; mask them or make them free text.", ", ".join(shown))
+        real = self.real_tables() if model.has_free_text else None
+        drawn = generate(model, settings.scale, settings.seed, orphans_as_null=settings.orphans_as_null, real=real)
         wanted = {table: df for table, df in drawn.items() if only is None or table in only}
         named = {t: tuple(set(rules.columns.get(t, ())) - KeyPlan.of(model.schema, t).measures) for t in wanted}
         paths = export_tables(mask_tables(wanted, replace(rules, columns=named), salt), self.output_dir, force=True)
@@ -128,7 +144,13 @@ class Synthesis:
         return paths
 
     def validate(self, synthetic: Tables | str | None = None) -> ValidationReport:
-        """Check the export, or another look-alike, along the saved links and write the report."""
+        """Check the export, or another look-alike, along the saved links and write the report.
+
+        The export is also checked against the model's order rules, if it was asked to keep any.
+        """
+        if synthetic is None and self.settings.refinements.order_rules:
+            checks = check_order_rules(self.synthetic_tables(), self.model().order_rules)
+            self._save(ORDER_RULES_FILE, [rule._asdict() | check._asdict() for rule, check in checks.items()])
         report = validate(self.real_tables(), self.output_dir if synthetic is None else synthetic, self.schema().links)
         report.save(self.spark, self.report_dir)
         logger.info("Columns match: %s; orphan rows: %d", report.schema_parity_ok, report.orphan_rows)
@@ -220,7 +242,9 @@ class Synthesis:
         )
 
     def _audited(self, rules: PrivacyRules) -> tuple[list[Exposure], PrivacyRules]:
-        findings = audit_exposure(self.real_tables(), rules, self.settings.thresholds.fk_match_threshold)
+        rewritten = self.settings.refinements.free_text or {}
+        tables = {table: df.drop(*rewritten.get(table, ())) for table, df in self.real_tables().items()}
+        findings = audit_exposure(tables, rules, self.settings.thresholds.fk_match_threshold)
         exposed = [(each.table_name, each.column_name) for each in findings if each.exposed]
         proposed = rules.with_identifiers(exposed)
         self._save(EXPOSURE_FILE, {"exposed": list(map(".".join, exposed)), "columns": [f._asdict() for f in findings]})
