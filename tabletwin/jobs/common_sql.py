@@ -24,6 +24,10 @@ _LAYOUTS = {
     "copy_exceptions": f"{_EXCEPTIONS} batch_label",
     "copy_items": _ITEMS.replace("received_at:timestamp ", ""),
     "copy_matches": "match_id match_type matched_date:date item_id",
+    "desk_batches": "batch_id:bigint loaded_at:timestamp feed control_deal_id:bigint",
+    "desk_fixings": "series_id:bigint fix_date:date loaded_at:timestamp rate:double",
+    "desk_deals": "deal_id:bigint batch_id:bigint rolled_from:bigint priced_series:bigint priced_on:date "
+    "traded_on:date settled_on:date deal_type notional:double premium:double",
     "region": "r_regionkey:bigint r_name",
     "nation": "n_nationkey:bigint n_name n_regionkey:bigint",
     "customer": "c_custkey:bigint c_name c_nationkey:bigint c_acctbal:double c_mktsegment",

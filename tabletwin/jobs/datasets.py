@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabletwin.runtime import concurrently, union_all
+from tabletwin.model.dataset import DatasetModel
+from tabletwin.runtime import concurrently, scratch_dir, union_all
 from tabletwin.schema import Link, Tables
+from tabletwin.sources import files
 from tabletwin.sources.parquet import read_tables
 
 DESK_KEYS = {"accounts": "account_number", "exceptions": "exception_id", "items": "item_id", "matches": "item_id"}
@@ -33,6 +37,17 @@ def desk_links(prefix: str = "") -> list[Link]:
 RECON, RECON_KEYS, RECON_LINKS = desk_tables("recon_"), desk_keys("recon_"), desk_links("recon_")
 COPY, COPY_KEYS, COPY_LINKS = desk_tables("copy_"), desk_keys("copy_"), desk_links("copy_")
 
+# The dealing desk's data set, in which times are keys, a link has two columns and tables refer to each other.
+DEALING_KEYS = {"desk_batches": ("batch_id",), "desk_fixings": ("series_id", "fix_date"), "desk_deals": ("deal_id",)}
+DEALING = list(DEALING_KEYS)
+DEAL_BATCH = Link("desk_deals", "batch_id", "desk_batches", "batch_id")
+DEAL_FIXING = Link("desk_deals", ("priced_series", "priced_on"), "desk_fixings", ("series_id", "fix_date"))
+DEAL_PREDECESSOR = Link("desk_deals", "rolled_from", "desk_deals", "deal_id")
+FIXING_BATCH = Link("desk_fixings", "loaded_at", "desk_batches", "loaded_at")
+BATCH_CONTROL_DEAL = Link("desk_batches", "control_deal_id", "desk_deals", "deal_id")
+DEALING_LINKS = [DEAL_BATCH, DEAL_FIXING, DEAL_PREDECESSOR, FIXING_BATCH, BATCH_CONTROL_DEAL]
+FIXING_SERIES = {"desk_fixings": DEALING_KEYS["desk_fixings"]}
+
 STAR_KEYS = {
     "region": ("r_regionkey",),
     "nation": ("n_nationkey",),
@@ -64,6 +79,19 @@ def real_and_delivered(spark: SparkSession, data_dir: str, *tables: str) -> list
     )
 
 
+def read_columns(spark: SparkSession, data_dir: str, columns: Mapping[str, Sequence[str]]) -> Tables:
+    """The named columns of the named tables."""
+    return {table: df.select(*columns[table]) for table, df in read_tables(spark, data_dir, columns).items()}
+
+
+def through_disk(model: DatasetModel, work_dir: str | None) -> DatasetModel:
+    """Save ``model`` in ``work_dir`` and load it again, so that nothing drawn from it can touch the real tables."""
+    spark = model.dictionary.sparkSession
+    folder = files.join(work_dir, "model") if work_dir else scratch_dir(spark, "model")
+    model.save(folder)
+    return DatasetModel.load(spark, folder)
+
+
 def stacked(tables: Tables, label: str = "table_name") -> DataFrame:
     """All rows in one frame, each with its table's name; the other tables' columns are null."""
     return union_all(df.select(F.lit(name).alias(label), "*") for name, df in tables.items())

@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tabletwin.jobs.datasets import RECON, RECON_LINKS, STAR, STAR_KEYS, STAR_LINKS
+from tabletwin.functions.values import role_of
+from tabletwin.jobs.datasets import DEALING, RECON, RECON_LINKS, STAR, STAR_KEYS, STAR_LINKS
 from tabletwin.operators import inclusion
+from tabletwin.operators.ancestry import ancestry
 from tabletwin.operators.components import linked_groups
+from tabletwin.operators.composite_keys import composite_inclusions
 from tabletwin.operators.discovery import Thresholds, candidates_and_ratios, profile_dataset
 from tabletwin.operators.keys import key_candidates, numbered
+from tabletwin.operators.order_rules import check_order_rules, possible_rules
 from tabletwin.plans.settings import Settings
 from tabletwin.plans.synthesis import Synthesis
 from tabletwin.runtime import for_each, scratch_dir, small_frame
@@ -44,6 +48,41 @@ def minimal_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, rows, "table_name string, column_names string, key_size int, uniqueness double")
 
 
+def composite_fk_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The column pairs that lie in a two-column key member by member, and whether their pairs do too."""
+    tables = read_tables(spark, data_dir, ["recon_accounts", "recon_items", *DEALING])
+    keys = [(key.table, key.columns) for key in key_candidates(tables) if len(key.columns) == 2]
+    rows = [
+        (link.child_table, ",".join(link.child_key), link.parent_table, ",".join(link.parent_key))
+        + (*match, match.ratio, match.ratio >= inclusion.MIN_MATCH_RATIO)
+        for link, match in composite_inclusions(tables, keys).items()
+    ]
+    return small_frame(
+        spark,
+        rows,
+        "child_table string, child_columns string, parent_table string, parent_columns string, child_pairs bigint, "
+        "matched_pairs bigint, match_ratio double, is_link boolean",
+    )
+
+
+def time_order_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each time column comes after each other one of its table; where it never does, that is a rule."""
+    tables = read_tables(spark, data_dir, [*RECON, *DEALING])
+    times = {table: [f.name for f in df.schema if role_of(f.dataType) == "datetime"] for table, df in tables.items()}
+    checks = check_order_rules(tables, possible_rules(times))
+    return small_frame(
+        spark,
+        [(*rule, *check, check.holds) for rule, check in checks.items()],
+        "table_name string, earlier string, later string, both_rows bigint, broken_rows bigint, is_rule boolean",
+    )
+
+
+def deal_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each deal's valid predecessor, the number of deals before it, and of those from it on."""
+    placed = ancestry(read_tables(spark, data_dir, ["desk_deals"])["desk_deals"], "deal_id", "rolled_from")
+    return placed.toDF("deal_id", "rolled_from", "depth", "subtree_deals")
+
+
 def inclusion_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each private column is contained in each key of the other tables."""
     return candidates_and_ratios(read_tables(spark, data_dir, RECON))[1].withColumnRenamed("child_key", "child_column")

@@ -1,10 +1,10 @@
 """DuckDB statements of what the key and link jobs return."""
 
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import combinations, permutations
 
 from tabletwin.jobs.common_sql import TYPES, columns_of, half_even, place, union, value
-from tabletwin.jobs.datasets import RECON, STAR, STAR_KEYS, STAR_LINKS
+from tabletwin.jobs.datasets import DEALING, RECON, STAR, STAR_KEYS, STAR_LINKS
 
 _ROLES = {"string": "categorical", "boolean": "boolean", "date": "datetime", "timestamp": "datetime"}
 
@@ -24,15 +24,21 @@ def _candidates(tables: Sequence[str], *sizes: int) -> str:
                FROM ({measured}) WHERE filled AND uniqueness >= 0.999"""
 
 
-def _ratios(tables: Sequence[str]) -> str:
-    def cells(t: str, c: str) -> str:
-        is_number = TYPES[t][c] in ("bigint", "double")
-        text = f"({value(t, c)}::DOUBLE + 0)::VARCHAR" if is_number else f"{c}::VARCHAR"
-        kind = "number" if is_number else TYPES[t][c]
-        return f"SELECT DISTINCT '{t}' AS t, '{c}' AS c, '{kind}' AS kind, {text} AS v FROM {t}"
+def _kind(table: str, column: str) -> str:
+    return "number" if TYPES[table][column] in ("bigint", "double") else TYPES[table][column]
+
+
+def _comparable(t: str, c: str) -> str:
+    return f"({value(t, c)}::DOUBLE + 0)::VARCHAR" if _kind(t, c) == "number" else f"{c}::VARCHAR"
+
+
+def _cells(t: str, c: str) -> str:
+    return f"SELECT DISTINCT '{t}' AS t, '{c}' AS c, '{_kind(t, c)}' AS kind, {_comparable(t, c)} AS v FROM {t}"
+
 
+def _ratios(tables: Sequence[str]) -> str:
     return f"""
-        WITH cells AS MATERIALIZED (FROM ({union(cells(t, c) for t, c in columns_of(tables))}) WHERE v IS NOT NULL),
+        WITH cells AS MATERIALIZED (FROM ({union(_cells(t, c) for t, c in columns_of(tables))}) WHERE v IS NOT NULL),
         sizes AS (SELECT t, c, kind, count(*) AS n FROM cells GROUP BY ALL),
         counts AS ({union(f"SELECT '{t}' AS t, count(*) AS total FROM {t}" for t in tables)}),
         keys AS (SELECT t, c, kind, total FROM ({_candidates(tables, 1)})
@@ -169,3 +175,66 @@ LINKED_EXCEPTIONS = """
         UNION SELECT origin, b FROM reach JOIN edges ON a = exception_id WHERE b > origin),
     grouped AS (SELECT exception_id, min(origin) AS group_id FROM reach GROUP BY 1)
     SELECT *, count(*) OVER (PARTITION BY group_id) AS group_size FROM grouped"""
+
+
+def _pair_links(tables: Sequence[str]) -> str:
+    def by_row(t: str) -> str:
+        cells = ", ".join(f"{{c: '{c}', kind: '{_kind(t, c)}', v: {_comparable(t, c)}}}" for c in TYPES[t])
+        return f"SELECT '{t}' AS t, row_number() OVER () AS r, unnest([{cells}], recursive := true) FROM {t}"
+
+    return f"""
+        WITH by_row AS MATERIALIZED (FROM ({union(map(by_row, tables))}) WHERE v IS NOT NULL),
+        cells AS MATERIALIZED (
+            SELECT *, count(*) OVER (PARTITION BY t, c) AS n FROM (SELECT DISTINCT t, c, kind, v FROM by_row)
+        ), contained AS MATERIALIZED (
+            SELECT a.t AS ct, a.c AS cc, b.t AS pt, b.c AS pc FROM cells a JOIN cells b USING (kind, v)
+            WHERE a.t != b.t GROUP BY a.t, a.c, b.t, b.c, a.n HAVING count(*) / a.n >= 0.9
+        ), links AS MATERIALIZED (
+            SELECT x.ct, [x.cc, y.cc] AS down, x.pt, names AS up FROM ({_candidates(tables, 2)})
+            JOIN contained x ON x.pt = table_name AND x.pc = names[1]
+            JOIN contained y ON y.pt = table_name AND y.pc = names[2] AND y.ct = x.ct AND y.cc != x.cc
+        ), pairs AS MATERIALIZED (
+            SELECT DISTINCT e.t, names, [a.v, b.v] AS pair
+            FROM (SELECT ct AS t, down AS names FROM links UNION SELECT pt, up FROM links) e
+            JOIN by_row a ON a.t = e.t AND a.c = names[1]
+            JOIN by_row b ON b.t = e.t AND b.c = names[2] AND b.r = a.r
+        )
+        SELECT ct AS child_table, array_to_string(down, ',') AS child_columns, pt AS parent_table,
+               array_to_string(up, ',') AS parent_columns, count(own.pair) AS child_pairs,
+               count(held.pair) AS matched_pairs, matched_pairs / greatest(1, child_pairs) AS match_ratio,
+               match_ratio >= 0.9 AS is_link
+        FROM links
+        LEFT JOIN pairs own ON own.t = ct AND own.names = down
+        LEFT JOIN pairs held ON held.t = pt AND held.names = up AND held.pair = own.pair
+        GROUP BY ct, down, pt, up"""
+
+
+PAIR_LINKS = _pair_links(["recon_accounts", "recon_items", *DEALING])
+
+TIME_ORDERS = union(
+    f"""SELECT '{t}' AS table_name, '{a}' AS earlier, '{b}' AS later, count({a} > {b}) AS both_rows,
+               count(*) FILTER ({a} > {b}) AS broken_rows, both_rows > 0 AND broken_rows = 0 AS is_rule
+        FROM {t}"""
+    for table in [*RECON, *DEALING]
+    for (t, a), (_, b) in permutations(columns_of([table], "date", "timestamp"), 2)
+)
+
+DEAL_LINEAGE = """
+    WITH RECURSIVE reach (deal_id, above) AS (
+        SELECT deal_id, rolled_from FROM desk_deals
+        UNION
+        SELECT reach.deal_id, rolled_from FROM reach JOIN desk_deals ON desk_deals.deal_id = above
+    ), valid AS (
+        SELECT deal_id, IF(
+            rolled_from IN (SELECT deal_id FROM desk_deals)
+            AND deal_id NOT IN (SELECT deal_id FROM reach WHERE deal_id = above), rolled_from, NULL
+        ) AS rolled_from
+        FROM desk_deals
+    ), chains (deal_id, above) AS (
+        SELECT deal_id, deal_id FROM valid
+        UNION ALL
+        SELECT chains.deal_id, rolled_from FROM chains JOIN valid ON valid.deal_id = above AND rolled_from IS NOT NULL
+    )
+    SELECT *, (SELECT count(*) - 1 FROM chains WHERE chains.deal_id = valid.deal_id) AS depth,
+           (SELECT count(*) FROM chains WHERE above = valid.deal_id) AS subtree_deals
+    FROM valid"""

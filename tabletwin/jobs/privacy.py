@@ -12,16 +12,17 @@ from pyspark.sql import functions as F
 
 from tabletwin.functions import masks
 from tabletwin.functions.values import as_text
-from tabletwin.jobs.datasets import DESK_KEY_COLUMNS, RECON
+from tabletwin.jobs.datasets import DEAL_FIXING, DEALING, DESK_KEY_COLUMNS, FIXING_BATCH, RECON
 from tabletwin.operators import masking, redaction, scanning
 from tabletwin.operators.cleaning import blank_to_null
 from tabletwin.operators.exposure import EXPOSURE_COLUMNS
 from tabletwin.operators.masking import PrivacyRules, required_salt
 from tabletwin.operators.melting import ColumnName, label_columns, melt
+from tabletwin.operators.relationships import joined_rows
 from tabletwin.operators.skew import lookup
 from tabletwin.plans.settings import Settings
 from tabletwin.plans.synthesis import Synthesis
-from tabletwin.runtime import materialize, scratch_dir, small_frame, spread
+from tabletwin.runtime import concurrently, materialize, scratch_dir, small_frame, spread
 from tabletwin.schema import Tables
 from tabletwin.sources.parquet import read_table, read_tables
 from tabletwin.sources.store import TableStore
@@ -90,6 +91,28 @@ def mask_tables(
     return masking.mask_listing(tables, written, rules, salt)
 
 
+def mask_time_keys(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    salt: str | None = None,
+    other_salt: str | None = None,
+) -> DataFrame:
+    """Write the dealing desk's tables with their date and timestamp keys masked, and confirm that they join as before.
+
+    Returns each original beside its masks under two salts. This listing undoes the masking and is not written anywhere.
+    """
+    salt, other_salt = required_salt(salt), required_salt(other_salt, OTHER_SALT_VARIABLE)
+    keys = {"desk_batches": ("loaded_at",), "desk_fixings": ("fix_date", "loaded_at"), "desk_deals": ("priced_on",)}
+    columns, links = [(table, column) for table in keys for column in keys[table]], [FIXING_BATCH, DEAL_FIXING]
+    tables, rules = read_tables(spark, data_dir, DEALING), PrivacyRules(keys, frozenset(name for _, name in columns))
+    written = _written_masked(spark, tables, rules, salt, work_dir)
+    before, after = concurrently(spark, lambda: joined_rows(tables, links), lambda: joined_rows(written, links))
+    if before != after:
+        raise RuntimeError(f"Masking changed the rows that the links join, from {before} to {after}")
+    return masking.time_key_listing(tables, written, columns, salt, other_salt)
+
+
 def masked_join_totals(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, salt: str | None = None
 ) -> DataFrame:

@@ -6,9 +6,10 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
 from tabletwin.functions.masks import MissingSaltError
-from tabletwin.jobs import privacy, streams, synthesis
+from tabletwin.jobs import dealing, privacy, streams, synthesis
 from tabletwin.operators.discovery import Thresholds
 from tabletwin.operators.masking import PrivacyRules, mask_table
 from tabletwin.plans import synthesis as stages
@@ -27,8 +28,11 @@ from tests.test_model import table
         privacy.mask_column_compatible,
         privacy.mask_keys_one_to_one,
         privacy.mask_tables,
+        privacy.mask_time_keys,
         privacy.masked_join_totals,
         privacy.mask_collision_audit,
+        dealing.synthesize_composite_links,
+        dealing.synthesize_cyclic_links,
         streams.stream_mask_items,
         synthesis.synthesize_dataset,
         synthesis.generate_hierarchical_dataset,
@@ -95,6 +99,25 @@ def test_time_keys_are_masked_onto_valid_values_one_to_one(spark):
         assert len(set(hidden)) == 15_001 and np.equal(original, hidden).mean() < 0.002
 
 
+def test_a_time_key_beyond_the_calendar_fails_rather_than_pass_unmasked(spark):
+    late = spark.range(1).selectExpr("date_add(DATE '9999-12-31', int(id) + 1) AS day")
+    with pytest.raises(PythonException, match="outside the years 1 to 9999"):
+        mask_table(late, "t", PrivacyRules({"t": ("day",)}, frozenset({"day"})), "s").selectExpr("year(day)").collect()
+
+
+def test_masked_time_keys_agree_across_tables_and_keep_no_distances(spark, awkward_data_dir):
+    listing = frame(privacy.mask_time_keys(spark, awkward_data_dir))
+    assert len(set(zip(listing.original, listing.masked))) == listing.original.nunique() == listing.masked.nunique()
+    assert listing.groupby(["table_name", "column_name"]).ngroups == 4
+    for (name, column), rows in listing.groupby(["table_name", "column_name"]):
+        original, masked, other = (np.array(rows[c], "datetime64[us]") for c in ("original", "masked", "masked_other"))
+        counts = stored(awkward_data_dir, name)[column].astype("datetime64[us]").value_counts()
+        assert dict(zip(original, rows.row_count)) == dict(zip(counts.index.to_numpy(), counts))
+        assert set(rows.masked.str.len()) == set(rows.original.str.len()) == {26 if column == "loaded_at" else 10}
+        assert np.unique(masked - original, return_counts=True)[1].max() <= 2 and (masked != other).all()
+        assert abs(np.corrcoef(original.astype(float), masked.astype(float))[0, 1]) < 0.4
+
+
 def test_keys_of_dates_and_measures_keep_their_types_and_ranges(spark, tmp_path):
     rates = np.random.default_rng(8).lognormal(0, 0.5, 600).round(6)
     days = [dt.date(2024, 1, 1) + dt.timedelta(n // 3) for n in range(600)]

@@ -26,12 +26,12 @@ def within_correlation(children):
 
 def real_and_made(spark, level, owner, **columns):
     tables = {"parent": table(spark, id=range(len(level)), level=level), "child": table(spark, parent=owner, **columns)}
-    return {name: frame(df) for name, df in tables.items()}, synthesize(tables, {}, [LINK], "hierarchical")
+    return {name: frame(df) for name, df in tables.items()}, synthesize(tables, {}, [LINK], "hierarchical", scale=3)
 
 
 def assert_alike(real, made, slack):
     real, made = family_traits(real), family_traits(made)
-    assert len(made) == len(real)
+    assert len(made) == 3 * len(real)
     for trait in real:
         tolerance = slack + 2 / math.sqrt(real[trait].count())
         assert ks_distance(real[trait].dropna(), made[trait].dropna()) <= tolerance, trait
