@@ -220,16 +220,18 @@ TIME_ORDERS = union(
 )
 
 DEAL_LINEAGE = """
-    WITH RECURSIVE reach (deal_id, above) AS (
-        SELECT deal_id, rolled_from FROM desk_deals
+    WITH RECURSIVE deals AS (
+        SELECT deal_id, min(rolled_from) AS rolled_from FROM desk_deals GROUP BY deal_id
+    ), reach (deal_id, above) AS (
+        SELECT deal_id, rolled_from FROM deals
         UNION
-        SELECT reach.deal_id, rolled_from FROM reach JOIN desk_deals ON desk_deals.deal_id = above
+        SELECT reach.deal_id, rolled_from FROM reach JOIN deals ON deals.deal_id = above
     ), valid AS (
         SELECT deal_id, IF(
-            rolled_from IN (SELECT deal_id FROM desk_deals)
+            rolled_from IN (SELECT deal_id FROM deals)
             AND deal_id NOT IN (SELECT deal_id FROM reach WHERE deal_id = above), rolled_from, NULL
         ) AS rolled_from
-        FROM desk_deals
+        FROM deals
     ), chains (deal_id, above) AS (
         SELECT deal_id, deal_id FROM valid
         UNION ALL
