@@ -3,6 +3,10 @@
 Each category has a logistic model over the words and word stems that a text holds and over the probabilities of
 the categories before it (Read et al., "Classifier Chains for Multi-label Classification", 2011). A later model is
 trained on out-of-fold probabilities of the earlier ones, so it learns how far they can be trusted on unseen text.
+
+Evidence only ever adds up, so a long clean text would collect enough of it by chance. A text is therefore scored
+in wide windows, and in narrow ones that keep a short passage dense. It gets the odds of its worst window, discounted
+by how many windows there are.
 """
 
 from __future__ import annotations
@@ -25,6 +29,9 @@ MAX_TRAINING_ROWS = 20_000
 MAX_TERMS = 4_000
 FOLDS = 3
 THRESHOLD = 0.5
+WINDOW_WORDS = (500, 200)
+# The odds of a window are divided by this power of the number of windows.
+WINDOW_DISCOUNT = 0.75
 STEM_BYTES = (4, 5, 6, 7, 8)
 MIN_LIFT = 3.0
 MIN_EVIDENCE = 12.0
@@ -43,32 +50,36 @@ _BYTE_CLASS = np.array([0 if b <= 32 else 1 if b > 127 or chr(b).isalnum() else
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row and the 32-bit hash of every lower-cased word, word stem and run of symbols, and each row's words."""
+    """The place and the 32-bit hash of every lower-cased word, word stem and run of symbols, and each text's words."""
     folded = pc.replace_substring_regex(pc.utf8_lower(texts), WIDE_PUNCTUATION, " ")
     data, offsets = arrays.utf8_bytes(folded)
     starts, lengths = arrays.runs(_BYTE_CLASS[data], offsets)
     words = np.diff(np.searchsorted(starts, offsets))
-    rows, hashes = [np.repeat(np.arange(len(texts)), words)], [arrays.hash_spans(data, starts, lengths)]
+    places, hashes = [np.arange(len(starts))], [arrays.hash_spans(data, starts, lengths)]
     heads = arrays.eight_bytes(data)[starts]
     for size in STEM_BYTES:
         longer = lengths > size
         heads, lengths = heads[longer], lengths[longer]
-        rows.append(rows[-1][longer])
+        places.append(places[-1][longer])
         hashes.append(arrays.scrambled(heads << (64 - 8 * size)))
-    return np.concatenate(rows), np.concatenate(hashes).astype(np.uint32) << MARK_BITS, words
+    return np.concatenate(places), np.concatenate(hashes).astype(np.uint32) << MARK_BITS, words
 
 
-def _features(texts: pa.Array, vocabulary: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's row and distinct features. With a ``vocabulary``, most that it lacks are dropped before counting."""
-    rows, terms, words = _terms(texts)
-    if vocabulary is not None:
-        rows, terms = _likely_known(rows, terms, vocabulary)
+def _features(places: np.ndarray, terms: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the distinct features of successive passages that have so many ``words``."""
+    rows = np.repeat(np.arange(len(words)), words)[places]
     pairs, counts = np.unique(rows << 32 | terms, return_counts=True)
     is_dense = counts >= DENSE_SHARE * words[pairs >> 32]
     pairs = np.sort(np.concatenate([pairs, pairs[counts > 1] | REPEATED, pairs[is_dense] | DENSE]))
     return pairs >> 32, pairs.astype(np.uint32)
 
 
+def _windows(words: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cut texts of so many ``words`` into the fewest equal windows up to ``size``: how many each has, and how long."""
+    windows = np.maximum(1, -(-words // size))
+    return windows, (words.repeat(windows) + arrays.ranges(0, windows)) // windows.repeat(windows)
+
+
 def _likely_known(rows: np.ndarray, terms: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The terms whose upper 20 bits occur in ``vocabulary``, which is much cheaper to ask than a search."""
     occurs = np.zeros(1 << 20, bool)
@@ -120,13 +131,20 @@ class ClassifierChain:
 
     def predict(self, texts: pa.Array) -> np.ndarray:
         """One row of probabilities per text."""
-        rows, terms = _features(texts, np.concatenate([model.terms for model in self.models]))
-        probabilities = np.empty((len(texts), len(self.models)))
-        for place, model in enumerate(self.models):
-            probabilities[:, place] = model.predict(rows, terms, probabilities[:, :place])
+        places, terms, words = _terms(texts)
+        places, terms = _likely_known(places, terms, np.concatenate([model.terms for model in self.models]))
+        probabilities = np.max([self._worst_window(places, terms, words, size) for size in WINDOW_WORDS], axis=0)
         has_text = pc.match_substring_regex(texts, r"\S").fill_null(False).to_numpy(zero_copy_only=False)
         return probabilities * has_text[:, None]
 
+    def _worst_window(self, places: np.ndarray, terms: np.ndarray, words: np.ndarray, size: int) -> np.ndarray:
+        windows, lengths = _windows(words, size)
+        features, chances = _features(places, terms, lengths), np.empty((len(lengths), len(self.models)))
+        for place, model in enumerate(self.models):
+            chances[:, place] = model.predict(*features, chances[:, :place])
+        worst = np.maximum.reduceat(chances, arrays.offsets_of(windows)[:-1])
+        return worst / (worst + windows[:, None] ** WINDOW_DISCOUNT * (1 - worst))
+
     def probabilities(self, text: Column) -> Column:
         """A struct with each category's probability. All are 0 for a text that is null or blank."""
 
@@ -169,7 +187,7 @@ def _fit_model(
 
 def _term_lists(texts: pa.Array) -> pa.Array:
     def listed(chunk: pa.Array) -> pa.Array:
-        rows, terms = _features(chunk)
+        rows, terms = _features(*_terms(chunk))
         return arrays.list_array(terms.view(np.int32), np.searchsorted(rows, np.arange(len(chunk) + 1)))
 
     return pa.concat_arrays([listed(texts[chunk]) for chunk in arrays.chunks(texts)])
@@ -285,7 +303,7 @@ def score_toxicity(docs: DataFrame, chain: ClassifierChain, threshold: float = T
     """For every row: ``doc_id``, the struct ``probabilities`` and whether the last category has it ``rejected``.
 
     A probability exactly at ``threshold`` rejects. Texts of any length are read whole, and null or blank ones are
-    never rejected. Repeated rows and rows with a null id each get their own result.
+    never rejected. Repeated rows and rows with a null id each get their own result. Other columns are ignored.
     """
     scored = docs.select("doc_id", chain.probabilities(F.col("text")).alias("probabilities"))
     return scored.withColumn("rejected", F.col("probabilities")[chain.categories[-1]] >= threshold)

@@ -1,5 +1,6 @@
 """The abusive words in this file are made up for the tests."""
 
+import math
 import random
 
 import numpy as np
@@ -69,12 +70,58 @@ def test_without_examples_nothing_is_rejected(spark):
     assert toxicity.score_toxicity(documents(spark, []), chain).isEmpty()
 
 
-def test_the_job_catches_documents_whose_labels_are_held_out(spark, data_dir, tmp_path):
-    largest = data_dir.replace("sf0.001", "sf0.1")
+def plain_probabilities(chain, text):
+    """One window after the other, each as a text of its own."""
+    words, odds = text.split(), []
+    for size in toxicity.WINDOW_WORDS:
+        windows = np.array_split(words[::-1], math.ceil(len(words) / size))
+        for window in windows:
+            features, chances = set(toxicity._term_lists(pa.array([" ".join(window)]))[0].as_py()), []
+            for model in chain.models:
+                weights = dict(zip(model.terms.view(np.int32).tolist(), model.term_weights))
+                logit = model.bias + sum(weights.get(x, 0) for x in features) + np.dot(chances, model.chain_weights)
+                chances.append(1 / (1 + math.exp(-logit)))
+                odds.append(math.exp(logit) / len(windows) ** toxicity.WINDOW_DISCOUNT)
+    worst = np.reshape(odds, (-1, len(chain.models))).max(axis=0)
+    return worst / (1 + worst)
+
+
+def test_the_chain_equals_a_plain_version(spark, chain):
+    pieces = [row[1].replace("!", "") for row in corpus(3, 600)]
+    texts = [" ".join(pieces[n * 10 : n * 10 + 1 + n % 30]) for n in range(60)]
+    scored = toxicity.score_toxicity(documents(spark, enumerate(texts)), chain).orderBy("doc_id")
+    expected = np.array([plain_probabilities(chain, text) for text in texts])
+    assert np.array(tuples(scored.select("probabilities.*"))) == pytest.approx(expected, abs=1e-9)
+
+
+@pytest.fixture(scope="module")
+def partly_labelled(data_dir, tmp_path_factory):
+    """The largest corpus without every fourth label, and all its labels."""
+    largest, folder = data_dir.replace("sf0.001", "sf0.1"), tmp_path_factory.mktemp("partly_labelled")
     labels = stored(largest, "labels")
-    labels[labels.doc_id % 4 > 0].to_parquet(tmp_path / "labels.parquet")
-    (tmp_path / "documents.parquet").symlink_to(f"{largest}/documents.parquet")
-    scored = frame(jobs.score_toxicity(spark, str(tmp_path))).set_index("doc_id")
+    labels[labels.doc_id % 4 > 0].to_parquet(folder / "labels.parquet")
+    (folder / "documents.parquet").symlink_to(f"{largest}/documents.parquet")
+    return str(folder), labels
+
+
+def test_long_clean_texts_pass_and_one_toxic_passage_in_them_is_caught(spark, partly_labelled):
+    folder, labels = partly_labelled
+    chain = jobs.moderation_chain(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+
+    def flagged(texts):
+        return np.array([chain.predict(pa.array([text]))[0, -1] >= 0.5 for text in texts])
+
+    docs, draw = stored(folder, "documents").merge(labels[labels.doc_id % 4 == 0]), random.Random(4)
+    right = docs[flagged(docs.text) == docs.toxic]
+    long_texts = [draw.sample(list(right.text[right.toxic == 0]), 200) for _ in range(50)]
+    assert flagged(map("\n".join, long_texts)).mean() <= 0.02
+    spoilt = ([*parts[:77], toxic, *parts[77:]] for parts, toxic in zip(long_texts, right.text[right.toxic == 1]))
+    assert flagged(map("\n".join, spoilt)).mean() >= 0.95
+
+
+def test_the_job_catches_documents_whose_labels_are_held_out(spark, partly_labelled):
+    folder, labels = partly_labelled
+    scored = frame(jobs.score_toxicity(spark, folder)).set_index("doc_id")
     held_out = labels[labels.doc_id % 4 == 0].set_index("doc_id")
     flagged, is_toxic = scored.toxic[held_out.index], held_out.toxic == 1
     assert flagged[is_toxic & (held_out.quality == 1)].mean() > 0.95 and flagged[~is_toxic].mean() < 0.005
