@@ -6,10 +6,11 @@ from dataclasses import dataclass
 
 import numpy as np
 
-BINS = 32
+BINS = 48
 SHRINKAGE = 0.3
-LEAF_PENALTY = 2.0
+LEAF_PENALTY = 8.0
 ROWS_PER_TREE = 4000
+ROWS_FOR_BINS = 30_000
 FEATURE_SHARE = 0.6
 
 
@@ -53,12 +54,18 @@ def _grow(
     return np.divmod(np.concatenate(splits), BINS)
 
 
+def _bin_edges(values: np.ndarray) -> np.ndarray:
+    """Half are quantiles of the examples and half of their distinct values, so a rarely set feature gets some too."""
+    shares = np.linspace(0, 1, BINS // 2)
+    return np.sort(np.concatenate([np.quantile(each, shares, method="lower") for each in (values, np.unique(values))]))
+
+
 def fit_trees(
     features: np.ndarray, labels: np.ndarray, trees: int = 90, depth: int = 5, seed: int = 42
 ) -> BoostedTrees:
     """Minimize the logistic loss by Newton steps. Each tree is grown on examples drawn by the size of their error."""
     random, (width, count) = np.random.default_rng(seed), features.shape
-    edges = np.quantile(features, np.linspace(0, 1, BINS), axis=1, method="lower").T
+    edges = np.array(list(map(_bin_edges, features[:, :: 1 + count // ROWS_FOR_BINS])))
     edges[:, -1] = np.inf
     binned = np.array([np.searchsorted(limits, values) for limits, values in zip(edges, features)], np.uint8)
     log_odds, grown = np.zeros(count), []

@@ -5,20 +5,30 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain, filterfalse
+from functools import cache
+from itertools import chain, filterfalse, pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import xxhash
 
 from tabletwin.llm import arrays
+from tabletwin.llm.lexicon import Bags
+from tabletwin.llm.words import among
 
 # Elements whose content is not markup, elements that never show text, and elements without content.
 RAW_TAGS = frozenset("script style title textarea noscript iframe noembed noframes".split())
-SILENT_TAGS = frozenset("template svg select datalist canvas object audio video".split())
+SILENT_TAGS = frozenset("template svg select datalist canvas object audio video annotation annotation-xml".split())
 VOID_TAGS = frozenset("area base col embed img input link meta param source track wbr".split())
-# Elements that don't end a block of text.
+# Elements that end a block of text, and elements that never do. Any other ends one only outside running text.
+BLOCK_TAGS = frozenset(
+    "address article aside blockquote button caption center colgroup dd details dialog dir div dl dt fieldset "
+    "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr label legend li main menu nav ol option p pre "
+    "search section summary table tbody td tfoot th thead tr ul".split()
+)
 INLINE_TAGS = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark nobr picture q rp rt ruby s samp "
     "small span strike strong sub sup time tt u var".split()
@@ -63,6 +73,9 @@ ATTRIBUTE_GROUPS = (
     "comment comments reply replies respond responses discussion thread feedback",
     "hidden",
 )
+# A word of text is known by its first letters, and shorter ones say nothing of what a block is for.
+STEM_BYTES = 7
+MIN_WORD_BYTES = 4
 
 _TAG_BITS = {tag: 1 << bit for bit, group in enumerate(TAG_GROUPS) for tag in group.split()}
 _WORD_BITS = {word: 1 << bit for bit, group in enumerate(ATTRIBUTE_GROUPS, len(TAG_GROUPS)) for word in group.split()}
@@ -86,19 +99,34 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Names such as "category-legal" or "has-sidebar" tell an element's topic or state, not the part that it plays.
 _TOPIC_OR_STATE = re.compile(r"(?:tag|category|topic|has|with|no)[-_].*|.*[-_](?:open|closed|enabled|disabled)")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_NO_LETTERS = bytes(byte for byte in range(128) if not chr(byte).isalpha())
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
-def _attribute_hints(attributes: str) -> int:
-    hints = 0
-    for name, value in _ATTRIBUTE.findall(attributes):
-        name = name.lower()
-        if name in ("class", "id", "role", "itemprop"):
-            for word in _NAME_WORD.findall(" ".join(filterfalse(_TOPIC_OR_STATE.fullmatch, _NAME.findall(value)))):
-                hints |= _WORD_BITS.get(word.lower(), 0)
-        elif name == "hidden" or (name == "style" and _NOT_DISPLAYED.search(value)):
-            hints |= _WORD_BITS["hidden"]
-    return hints
+class _Attributes(NamedTuple):
+    """What an element's attributes say: fixed ``hints``, hashed ``tokens``, and the words of its id as a ``slug``."""
+
+    hints: int = 0
+    tokens: tuple[int, ...] = ()
+    slug: str = ""
+
+    @classmethod
+    def of(cls, attributes: str) -> _Attributes:
+        hints, tokens, slug = 0, set(), ""
+        for attribute, value in _ATTRIBUTE.findall(attributes):
+            attribute = attribute.lower()
+            if attribute in ("class", "id", "role", "itemprop"):
+                for name in filterfalse(_TOPIC_OR_STATE.fullmatch, _NAME.findall(value)):
+                    words = [word.lower() for word in _NAME_WORD.findall(name)]
+                    groups = {_WORD_BITS[word] for word in words if word in _WORD_BITS}
+                    hints |= sum(groups)
+                    tokens.update(f"{attribute} of group {group}" for group in groups)
+                    tokens.update(words, map("-".join, pairwise(["^", *words, "$"] if words else [])))
+                    slug = " ".join(words) if attribute == "id" else slug
+            elif attribute == "hidden" or (attribute == "style" and _NOT_DISPLAYED.search(value)):
+                hints |= _WORD_BITS["hidden"]
+                tokens.add("not displayed")
+        return cls(hints, tuple(map(xxhash.xxh64_intdigest, map(str.encode, sorted(tokens)))), slug)
 
 
 def _closes_itself(attributes: str) -> bool:
@@ -151,9 +179,10 @@ class Forest:
 
     def __init__(self, pages: Iterable[str | None]) -> None:
         self.texts: list[str] = []
-        nodes, ends = [], []
+        self._attributes: dict[int, _Attributes] = {}
+        nodes, ends, parse = [], [], cache(_Attributes.of)
         for page in pages:
-            _PageReader(nodes, ends, self.texts).read((page or "").removeprefix("\ufeff"))
+            _PageReader(nodes, ends, self.texts, self._attributes, parse).read((page or "").removeprefix("\ufeff"))
         columns = np.fromiter(chain.from_iterable(nodes), np.int64).reshape(-1, len(_Node._fields)).T
         self.parent, self.region, self.clutter, self.depth = columns[:4]
         self.hints, self.inherited, self.link_chars, self.stops = columns[4:]
@@ -165,8 +194,49 @@ class Forest:
         sums = arrays.offsets_of(values)
         return sums[self.end] - sums[:-1]
 
-    def features(self) -> np.ndarray:
-        """One column per node: subtree sizes and densities, position, sibling and region statistics, and hints."""
+    def names(self) -> Bags:
+        """The words of each element's classes and id, alone, with their neighbours in a name, and by group."""
+        tokens = [each.tokens for each in self._attributes.values()]
+        owners = np.repeat(np.array(list(self._attributes), np.int64), list(map(len, tokens)))
+        return Bags(owners, np.fromiter(chain.from_iterable(tokens), np.uint64))
+
+    def words(self) -> Bags:
+        """The stems of the words of each text block."""
+        data, offsets = arrays.utf8_bytes(pa.array(self.texts, pa.large_string()))
+        starts, lengths = arrays.runs(~among(data, _NO_LETTERS), offsets)
+        starts, lengths = starts[lengths >= MIN_WORD_BYTES], lengths[lengths >= MIN_WORD_BYTES].clip(max=STEM_BYTES)
+        owners = np.repeat(np.arange(len(self.texts)), np.diff(np.searchsorted(starts, offsets)))
+        return Bags(owners, arrays.hash_spans(np.frombuffer(data.tobytes().lower(), np.uint8), starts, lengths))
+
+    def holds_title(self) -> np.ndarray:
+        return self.in_subtree(self.hints & _TAG_BITS["h1"] > 0) > 0
+
+    def highest_above(self, values: np.ndarray) -> np.ndarray:
+        """For each node, the greatest of ``values`` from it up to its root."""
+        above = np.where(self.depth == 0, np.arange(len(self.parent)), self.parent)
+        for _ in range(int(self.depth.max(initial=0)).bit_length()):
+            values, above = np.maximum(values, values[above]), above[above]
+        return values
+
+    def _first_blocks(self) -> np.ndarray:
+        """For each node, the first block of text from there on, or else the number of nodes."""
+        blocks = np.append(np.flatnonzero(self.chars), len(self.texts))
+        return blocks[blocks.searchsorted(np.arange(len(self.texts)))]
+
+    def _named_after_heading(self) -> np.ndarray:
+        """Whether an element's id only repeats how its text begins, as the anchors of an article's sections do."""
+        echoes, firsts = np.zeros(len(self.texts), bool), self._first_blocks()
+        for node, attributes in self._attributes.items():
+            if attributes.slug and firsts[node] < self.end[node]:
+                opening = _NAME_WORD.findall(self.texts[firsts[node]][: 2 * len(attributes.slug) + 20])
+                echoes[node] = " ".join(opening).lower() == attributes.slug
+        return echoes
+
+    def features(self, name_scores: np.ndarray, word_scores: np.ndarray) -> np.ndarray:
+        """One column per node: subtree sizes and densities, position, sibling and region statistics, and hints.
+
+        The scores tell how much each node's own :meth:`names` and :meth:`words` speak for clutter.
+        """
         node, root = np.arange(len(self.texts)), np.flatnonzero(self.depth == 0)[self.page]
         parent, is_text = np.where(self.depth == 0, node, self.parent), self.chars > 0
         chars, blocks = self.in_subtree(self.chars), self.in_subtree(is_text)
@@ -193,6 +263,18 @@ class Forest:
             *(outside_article, beside_title, (beside_title & landmarks[3])[np.where(is_text, parent, node)]),
             *(held[place] for held in (titles, articles, mains, paragraphs) for place in (node, parent, region, root)),
         ]
+        # What an element's tokens and make-up say also holds below it, unless it wraps the page's title.
+        is_part, wording = (titles == 0) & (self.depth > 0), self.in_subtree(word_scores) / np.sqrt(chars + 20)
+        is_entry = (blocks > 1) & (self.hints & (_PROSE_HINTS & ~_TAG_BITS["li"]) == 0)
+        is_entry &= self.in_subtree(self.hints & (_TAG_BITS["h1"] | _TAG_BITS["h2"]) > 0) == 0
+        entries, echoes = np.bincount(parent, is_entry, len(node)), self._named_after_heading()
+        controls = self.in_subtree(self.hints & _TAG_BITS["button"] > 0) / (blocks + 1)
+        heading = np.append(wording, 0)[self._first_blocks()] * (blocks > 1)
+        # A paragraph may be about anything, so wording counts only for an element that sets its text apart.
+        wording = wording * (~is_text & (self.hints & _PROSE_HINTS == 0))
+        for own in (name_scores, name_scores * ~echoes, wording, heading, entries, echoes, controls):
+            measures += [own, self.highest_above(own * is_part)]
+        measures += [np.where(self.clutter < 0, 0, own[self.clutter]) for own in (name_scores, echoes)]
         bits = np.arange(_HINT_BITS)[:, None]
         return np.vstack([measures, self.hints >> bits & 1, self.inherited >> bits & 1], dtype=np.float32)
 
@@ -200,8 +282,15 @@ class Forest:
 class _PageReader:
     """Appends one page's nodes. Missing and stray end tags are tolerated, and no step depends on the nesting depth."""
 
-    def __init__(self, nodes: list[_Node], ends: list[int], texts: list[str]) -> None:
-        self._nodes, self._ends, self._texts = nodes, ends, texts
+    def __init__(
+        self,
+        nodes: list[_Node],
+        ends: list[int],
+        texts: list[str],
+        attributes: dict[int, _Attributes],
+        parse: Callable[[str], _Attributes],
+    ) -> None:
+        self._nodes, self._ends, self._texts, self._attributes, self._parse = nodes, ends, texts, attributes, parse
         self._open: list[_OpenElement] = []
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
@@ -209,7 +298,7 @@ class _PageReader:
         self._after_break = False
 
     def read(self, page: str) -> None:
-        self._start("", 0)
+        self._start("")
         for text, name, closes, attributes in _tags(page):
             if text and not self._silent and (self._pieces or not text.isspace()):
                 self._pieces.append(text)
@@ -223,10 +312,13 @@ class _PageReader:
                 self._break_line()
             elif name in SILENT_TAGS and not closes:
                 if not _closes_itself(attributes):
-                    self._start(name, 0)
+                    self._start(name)
             elif name and name not in VOID_TAGS and name not in RAW_TAGS and name not in ("html", "head", "body"):
-                self._end_block()
-                self._block_tag(name, closes, attributes)
+                if name not in BLOCK_TAGS and (closes or self._in_running_text()):
+                    self._inline_tag(name, closes, attributes)
+                else:
+                    self._end_block()
+                    self._block_tag(name, closes, attributes)
         self._close_from(0)
 
     def _break_line(self) -> None:
@@ -245,9 +337,9 @@ class _PageReader:
             elif namesake:
                 self._close_from(self._depths[name][-1])
         elif not _closes_itself(attributes):
-            hints = _attribute_hints(attributes)
+            hints = self._parse(attributes).hints
             if hints & _INTRUDER_HINTS or (hints & _CLUTTER_HINTS and not self._in_running_text()):
-                self._start(name, hints)
+                self._start(name, attributes)
             elif namesake:
                 namesake.nested += 1
 
@@ -266,7 +358,7 @@ class _PageReader:
             if ended > shield:
                 self._close_from(ended)
         if name != "hr" and not _closes_itself(attributes):
-            self._start(name, _TAG_BITS.get(name, 0) | (_attribute_hints(attributes) if attributes else 0))
+            self._start(name, attributes if name in BLOCK_TAGS else f"{attributes} class={name}")
 
     def _innermost(self, name: str) -> int:
         return self._depths[name][-1] if self._depths[name] else 0
@@ -282,7 +374,11 @@ class _PageReader:
         self._ends.append(len(self._nodes))
         self._texts.append(text)
 
-    def _start(self, name: str, hints: int) -> None:
+    def _start(self, name: str, attributes: str = "") -> None:
+        hints = _TAG_BITS.get(name, 0)
+        if attributes:
+            parsed = self._attributes[len(self._nodes)] = self._parse(attributes)
+            hints |= parsed.hints
         self._add("", hints, 0, 0)
         self._depths[name].append(len(self._open))
         self._open.append(_OpenElement(name, len(self._nodes) - 1, (self._pieces, self._link_chars)))

@@ -2,24 +2,47 @@
 
 The trees estimate whether a node's subtree holds main text. Taken one by one, their answers could keep a paragraph
 inside a rejected comment section. The decoder picks the best-scoring set of nodes in which every kept node's parent
-is kept as well.
+is kept as well. What the hashed tokens of attributes and of text say is learnt first, as weights, and the trees test
+their sums.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabletwin.llm import arrays
 from tabletwin.llm.boosting import BoostedTrees, fit_trees
 from tabletwin.llm.dom import Forest
+from tabletwin.llm.lexicon import Bags, Lexicon, fit_lexicon
+from tabletwin.runtime import materialize
 
-MAX_TRAINING_PAGES = 1000
+MAX_TRAINING_PAGES = 3000
 MAX_NODES_PER_PAGE = 400
+SHORT_BLOCK_CHARS = range(1, 200)
+TREES = 130
+DEPTH = 6
+
+
+class Extractor(NamedTuple):
+    """How far the ``names`` of elements and the ``words`` of texts speak for clutter, and the ``trees``."""
+
+    names: Lexicon
+    words: Lexicon
+    trees: BoostedTrees | None = None
+
+    def features(self, forest: Forest) -> np.ndarray:
+        """The forest's features, rounded to the half precision in which examples are collected."""
+        count = len(forest.texts)
+        exact = forest.features(self.names.sums(forest.names(), count), self.words.sums(forest.words(), count))
+        return exact.clip(max=np.finfo(np.float16).max).astype(np.float16).astype(np.float32)
 
 
 def decode(parents: np.ndarray, log_odds: np.ndarray) -> np.ndarray:
@@ -34,44 +57,85 @@ def decode(parents: np.ndarray, log_odds: np.ndarray) -> np.ndarray:
     return np.array(kept, bool)
 
 
-def _labelled_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each page, the features and labels of up to ``MAX_NODES_PER_PAGE`` of its nodes."""
+def _examples(batches: Iterator[pa.RecordBatch], max_nodes: int) -> Iterator[tuple[Forest, np.ndarray, np.ndarray]]:
+    """Some pages, whether each node holds main text, and up to ``max_nodes`` nodes of each page to learn from."""
     for batch in (batch[chunk] for batch in batches for chunk in arrays.chunks(batch["html"])):
         forest = Forest(batch["html"].to_pylist())
         lines = [set((text or "").split("\n")) - {""} for text in batch["main_text"].to_pylist()]
         labels = forest.in_subtree(np.array([text in lines[page] for page, text in zip(forest.page, forest.texts)])) > 0
-        table = np.vstack([forest.features(), labels], dtype=np.float32).T
-        pages = np.split(table, np.flatnonzero(forest.depth == 0)[1:])
-        nodes = [np.random.default_rng(0).permutation(page)[:MAX_NODES_PER_PAGE].tobytes() for page in pages]
-        yield pa.record_batch({"width": [table.shape[1]] * len(nodes), "nodes": nodes})
+        pages = np.split(np.arange(len(labels)), np.flatnonzero(forest.depth == 0)[1:])
+        chosen = [np.random.default_rng(0).permutation(nodes)[:max_nodes] for nodes in pages]
+        yield forest, labels, np.sort(np.concatenate(chosen))
+
+
+def _token_examples(batches: Iterator[pa.RecordBatch], max_nodes: int) -> Iterator[pa.RecordBatch]:
+    """The distinct tokens of short blocks of text, and of the elements at which clutter could begin."""
+    for forest, labels, chosen in _examples(batches, max_nodes):
+        could_begin = (forest.chars == 0) & labels[forest.parent.clip(0)] & ~forest.holds_title()
+        elements, blocks = chosen[could_begin[chosen]], chosen[np.isin(forest.chars[chosen], SHORT_BLOCK_CHARS)]
+        for kind, (nodes, bags) in enumerate([(elements, forest.names()), (blocks, forest.words())]):
+            owners, hashes = (part[np.isin(bags.owners, nodes)] for part in bags)
+            known, numbers = np.unique(hashes, return_inverse=True)
+            owners, numbers = np.divmod(arrays.sorted_distinct(owners << 32 | numbers), 1 << 32)
+            tokens = arrays.list_array(known[numbers].view(np.int64), owners.searchsorted([*nodes, len(labels)]))
+            yield pa.record_batch({"kind": np.full(len(nodes), kind), "tokens": tokens, "is_clutter": ~labels[nodes]})
+
 
+def _lexicons(examples: pa.Table) -> Extractor:
+    """A word can only speak for clutter, since an article may be about anything."""
 
-def fit_extractor(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> BoostedTrees:
-    """Train on at most ``max_pages`` pages, chosen by hash, with their ``html`` and its blocks in ``main_text``."""
+    def fitted(kind: int, lowest_weight: float) -> Lexicon:
+        own = examples.filter(pc.field("kind") == kind)
+        owners = np.repeat(np.arange(len(own)), pc.list_value_length(own["tokens"]).to_numpy())
+        bags = Bags(owners, pc.list_flatten(own["tokens"]).to_numpy().view(np.uint64))
+        return fit_lexicon(bags, own["is_clutter"].to_numpy(), lowest_weight)
+
+    return Extractor(fitted(0, -np.inf), fitted(1, 0))
+
+
+def _node_examples(batches: Iterator[pa.RecordBatch], max_nodes: int, lexicons: Extractor) -> Iterator[pa.RecordBatch]:
+    for forest, labels, chosen in _examples(batches, max_nodes):
+        table = np.vstack([lexicons.features(forest), labels]).T[chosen].astype(np.float16)
+        pages = [page.tobytes() for page in np.split(table, np.flatnonzero(np.diff(forest.page[chosen])) + 1)]
+        yield pa.record_batch({"width": [table.shape[1]] * len(pages), "nodes": pages})
+
+
+def fit_extractor(
+    labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES, max_nodes_per_page: int = MAX_NODES_PER_PAGE
+) -> Extractor:
+    """Train on pages with their ``html`` and its blocks in ``main_text``.
+
+    The sample is bounded: at most ``max_pages`` pages, chosen by hash, and ``max_nodes_per_page`` nodes of each.
+    """
     sample = labelled.select("html", "main_text").orderBy(F.xxhash64("html", "main_text")).limit(max_pages)
-    dealt = sample.repartition(labelled.sparkSession.sparkContext.defaultParallelism)
-    pages = sorted(dealt.mapInArrow(_labelled_nodes, "width bigint, nodes binary").collect())
+    dealt = materialize(sample.repartition(labelled.sparkSession.sparkContext.defaultParallelism))
+    tokens = dealt.mapInArrow(
+        partial(_token_examples, max_nodes=max_nodes_per_page), "kind bigint, tokens array<bigint>, is_clutter boolean"
+    )
+    lexicons = _lexicons(tokens.withColumn("order", F.xxhash64("tokens", "is_clutter")).toArrow().sort_by("order"))
+    nodes = partial(_node_examples, max_nodes=max_nodes_per_page, lexicons=lexicons)
+    pages = sorted(dealt.mapInArrow(nodes, "width bigint, nodes binary").collect())
     if not pages:
         raise ValueError("An extractor needs at least one labelled page.")
-    table = np.frombuffer(b"".join(page.nodes for page in pages), np.float32).reshape(-1, pages[0].width).T
-    return fit_trees(np.ascontiguousarray(table[:-1]), table[-1])
+    table = np.frombuffer(b"".join(page.nodes for page in pages), np.float16).reshape(-1, pages[0].width).T
+    return lexicons._replace(trees=fit_trees(np.ascontiguousarray(table[:-1], np.float32), table[-1], TREES, DEPTH))
 
 
-def main_texts(pages: list[str | None], extractor: BoostedTrees) -> list[str]:
+def main_texts(pages: list[str | None], extractor: Extractor) -> list[str]:
     forest, blocks = Forest(pages), [[] for _ in pages]
-    kept = decode(forest.parent, extractor.log_odds(forest.features())) & (forest.chars > 0)
+    kept = decode(forest.parent, extractor.trees.log_odds(extractor.features(forest))) & (forest.chars > 0)
     for node, page in zip(np.flatnonzero(kept).tolist(), forest.page[kept].tolist()):
         blocks[page].append(forest.texts[node])
     return list(map("\n".join, blocks))
 
 
-def extract_main_text(pages: DataFrame, extractor: BoostedTrees) -> DataFrame:
+def extract_main_text(pages: DataFrame, extractor: Extractor) -> DataFrame:
     """For every row: ``page_id``, ``url`` and the ``text`` of its article, without a shuffle.
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined in page
     order by line feeds. Pages of any length and depth are read whole, broken markup included. A page that is null,
     empty or without main text gives the empty text, and a node whose odds are even is left out. Null ids and
-    addresses pass through, and repeated rows each get their own result.
+    addresses pass through, and repeated rows each get their own result. Other columns are ignored.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

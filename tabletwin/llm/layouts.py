@@ -1,8 +1,9 @@
 """Training pages for main-text extraction, for corpora that have no labelled pages.
 
 Each page sets an article among randomly chosen menus, sidebars, notices, adverts, forms and comments, marked up
-with semantic elements, with conventional class names or with neither. The extractor sees no words, only their
-number and punctuation, so the text is filler.
+with semantic elements, with conventional class names, with names that mean nothing or with none. Articles have
+sections, anchors and styling classes whose names would mislead a word list. The text is filler, among which clutter
+has some of its usual words.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-TRAINING_PAGES = 1000
+TRAINING_PAGES = 3000
 
 # For each part of a page, its semantic element and the class names that sites commonly give it.
 PARTS = {
@@ -22,7 +23,7 @@ PARTS = {
     "menu": ("nav", "nav menu navbar main-menu breadcrumbs pagination site-nav top-links"),
     "header": ("header", "header masthead site-header topbar"),
     "footer": ("footer", "footer site-footer copyright legal bottom"),
-    "sidebar": ("aside", "sidebar widget related-posts right-rail popular side"),
+    "sidebar": ("aside", "sidebar widget related related-posts right-rail popular side"),
     "advert": ("div", "ad ads advert ad-slot sponsored promo banner advertisement sponsored-content"),
     "notice": ("div", "cookie-notice consent notice alert modal cookie-banner popup"),
     "form": ("form", "newsletter search-form login subscribe"),
@@ -32,6 +33,23 @@ PARTS = {
 TITLE_CLASSES = "entry-header post-header article-head story-top content-header".split()
 INNER_CLASSES = "content text body entry".split()
 NEUTRAL_CLASSES = "wrap wrapper container row col inner box page grid block section c1 x7".split()
+# How often each kind of passage occurs in an article.
+PASSAGES = {"text": 24, "heading": 3, "section": 2, "list": 1, "sources": 0.7, "quote": 1, "table": 0.5, "clutter": 2.5}
+# Classes that only style an element, as a property and the values that go with it.
+UTILITIES = {
+    "margin padding border rounded align": "top bottom left right",
+    "overflow overflow-x overflow-y": "hidden auto",
+    "text font": "lead muted large center",
+}
+# Words that clutter usually has in its text, in English, German, French and Spanish.
+WORDING = {
+    "notice": "cookies cookies cookies consent accept privacy browsing preferences akzeptieren datenschutz aceptar",
+    "advert": "advertisement advertisement sponsored anzeige werbung publicité publicidad",
+    "form": "subscribe newsletter inbox abonnieren suscríbete",
+    "comments": "comments comments reply replies kommentare antworten commentaires comentarios",
+}
+# Words that name clutter but also head the sections of articles.
+TWO_FACED = "discussion discussion related side social popular legal search form share feedback top bottom alert".split()
 
 
 class _Composer:
@@ -42,6 +60,8 @@ class _Composer:
         self._style = self._random.choices(["semantic", "mixed", "classes", "bare"], [4, 3, 3, 1])[0]
         self._typical_words = self._random.choice([4, 15, 30, 30, 60, 120])
         self._stop_share = self._random.choice([0, 0.05, 0.1, 0.15, 0.3])
+        self._utility_share = self._random.choice([0, 0, 0.05, 0.4])
+        self._has_element = True
         self.main_text: list[str] = []
 
     def _chance(self, share: float) -> bool:
@@ -52,36 +72,67 @@ class _Composer:
         filler = self._random.choices(["words", "words."], [1 - self._stop_share, self._stop_share], k=count - 1)
         return " ".join([f"{self._random.getrandbits(self._random.randint(12, 32)):x}", *filler])
 
+    def _invented(self) -> str:
+        return "".join(self._random.choices("abcdefghiklmnoprstuvz", k=self._random.randint(4, 10)))
+
+    def _saying(self, part: str, typical: int) -> str:
+        """Filler around some of the part's usual words, if it has any."""
+        count = self._random.randint(1, 1 + typical // 6) if part in WORDING else 0
+        return " ".join([self._words(typical), *self._random.choices(WORDING.get(part, "").split() or [""], k=count)])
+
+    def _styled(self, share: float) -> str:
+        """Now and then, classes that say nothing of an element's part."""
+        names = []
+        while self._chance(0.4 if names else share):
+            pair = self._random.choice(list(UTILITIES.items()))
+            names.append("-".join(self._random.choice(words.split()) for words in pair))
+        return " ".join(names)
+
     def _part(self, part: str, content: str, marked: bool = False) -> str:
         """Wrap ``content`` in the page's style. A ``marked`` part gets a name, since nothing else gives it away."""
         tag, names = PARTS[part]
         if self._style in ("classes", "bare") or (self._style == "mixed" and self._chance(0.5)):
             tag = self._random.choice(["div", "div", "div", "section"])
         named = (marked or self._style != "bare") if tag in ("div", "section") else self._chance(0.3)
-        name = self._random.choice(names.split() if named else [*NEUTRAL_CLASSES, ""])
-        return f'<{tag} {self._random.choice(["class", "id"])}="{name}">{content}</{tag}>'
+        name = self._random.choice(names.split() if named else [*NEUTRAL_CLASSES, "", self._invented()])
+        name += f"-{self._invented()}" * self._chance(0.2)
+        return f'<{tag} {self._random.choice(["class", "id"])}="{name} {self._styled(0.04)}">{content}</{tag}>'
+
+    def _unnamed(self, content: str) -> str:
+        tag, attribute = self._random.choice(["div", "div", "section"]), self._random.choice(["class", "id"])
+        return f'<{tag} {attribute}="{self._invented()}">{content}</{tag}>'
 
     def _wrapped(self, content: str, share: float = 0.25) -> str:
         while self._chance(share):
-            content = f'<div class="{self._random.choice(NEUTRAL_CLASSES)}">{content}</div>'
+            name = self._styled(0.25) or self._random.choice([*NEUTRAL_CLASSES, *[self._invented()] * 3])
+            content = f'<div class="{name}">{content}</div>'
         return content
 
     def _links(self, typical_words: int) -> str:
         links = [f'<a href="/">{self._words(typical_words)}</a>' for _ in range(self._random.randint(2, 7))]
         return f"<ul><li>{'<li>'.join(links)}</ul>" if self._chance(0.6) else " | ".join(links)
 
-    def _blurb(self) -> str:
+    def _blurb(self, part: str = "") -> str:
         heading = f"<h3>{self._words(3)}</h3>" * self._chance(0.2)
-        typical = self._random.choice([6, 12, self._typical_words])
+        typical = self._random.choice([6, 12, 12 if part else self._typical_words])
         if self._chance(0.5):
-            return heading + self._words(typical) + f' <a href="/">{self._words(2)}</a>' * self._chance(0.3)
-        return heading + "".join(f"<p>{self._words(typical)}</p>" for _ in range(self._random.randint(1, 3)))
+            return heading + self._saying(part, typical) + f' <a href="/">{self._words(2)}</a>' * self._chance(0.3)
+        return heading + "".join(f"<p>{self._saying(part, typical)}</p>" for _ in range(self._random.randint(1, 3)))
 
     def _comment(self) -> str:
         tag = self._random.choice(["div", "div", "li", "article"])
         name = self._random.choice(["comment", "comment", "comment-body", "item", ""])
         return f'<{tag} class="{name}">{f"<b>{self._words(2)}</b>" * self._chance(0.5)}{self._blurb()}</{tag}>'
 
+    def _unnamed_comments(self, in_article: bool) -> str:
+        """Their heading or their signed entries give them away, or else that they follow the article's own element."""
+        count, heading = range(self._random.randint(2, 6)), self._random.choice(WORDING["comments"].split())
+        heading = f"<h2>{heading}{' (12)' * self._chance(0.4)}</h2>"
+        if self._chance(0.5):
+            entries = (f"<div><b>{self._words(2)}</b><p>{self._words(15)}</p></div>" for _ in count)
+            return self._unnamed(heading * self._chance(0.5) + "".join(entries))
+        return self._unnamed(heading * (in_article or self._style == "bare" or self._chance(0.4)) + self._blurb())
+
     def _teaser(self) -> str:
         tag, name = self._random.choice(["article", "article", "div"]), self._random.choice(["post", "story", "", ""])
         return f'<{tag} class="{name}"><h2><a href="/">{self._words(4)}</a></h2><p>{self._words(12)}</p></{tag}>'
@@ -93,7 +144,12 @@ class _Composer:
 
     def _clutter(self, part: str, marked: bool = False) -> str:
         if part == "hidden":
-            return f'<div style="display: none">{self._blurb()}</div>'
+            mark = self._random.choice(['style="display: none"', "hidden", 'class="hidden"'])
+            return f"<div {mark}>{self._blurb()}</div>"
+        if part == "comments" and self._chance(0.4):
+            return self._unnamed_comments(marked or not self._has_element)
+        if part in ("notice", "advert", "form") and self._chance(0.2):
+            return self._unnamed(self._blurb(part) + f"<button>{self._saying(part, 1)}</button>" * self._chance(0.4))
         if part in ("advert", "notice", "footer") and self._chance(0.15):
             return f'<p class="{self._random.choice(PARTS[part][1].split())}">{self._words(12)}</p>'
         if part in ("menu", "sharing") or (part in ("sidebar", "footer") and self._chance(0.4)):
@@ -103,13 +159,15 @@ class _Composer:
             name = self._random.choice(["<h1>{}</h1>", '<a href="/">{}</a>', "<p>{}</p>", "{}"]).format(self._words(3))
             motto, menu = self._blurb() * self._chance(0.3), self._clutter("menu") * self._chance(0.5)
             return self._part(part, name + motto + menu)
-        content = self._blurb()
+        content = self._blurb(part if self._chance(0.3) else "")
         if part == "form":
             content += f"<label>{self._words(2)}</label><input><button>{self._words(1)}</button>"
         elif part == "sidebar" and self._chance(0.4):
             content = "".join(self._teaser() for _ in range(self._random.randint(1, 4)))
         elif part == "comments" and self._chance(0.8):
             content = f"<h2>{self._words(2)}</h2>" + "".join(self._comment() for _ in range(self._random.randint(1, 7)))
+        elif part == "sidebar" and self._chance(0.3):
+            content = f"<h2>{self._words(1)}</h2><p>{self._words(150)}</p>"
         if self._chance(0.12):
             content = f'<div class="{self._random.choice(INNER_CLASSES)}">{content}</div>'
         return self._part(part, self._wrapped(content), marked or part != "footer")
@@ -120,14 +178,38 @@ class _Composer:
 
     def _main(self, tag: str, typical_words: int) -> str:
         text, link = self._words(typical_words), self._words(2) if self._chance(0.15) else ""
+        if self._chance(0.1 if len(text) > 200 else 0.01 * (len(text) > 60)):
+            text += " " + self._random.choice(" ".join(WORDING.values()).split())
         self.main_text.append(f"{text} {link}".strip())
         text += f' <a href="/">{link}</a>' * bool(link)
         text += self._inline_clutter("advert", "hidden") if self._chance(0.03) else ""
-        return f"<{tag}>{text}</{tag}>" if tag else f"{text}<br><br>"
+        classes = f' class="{styled}"' if (styled := self._styled(self._utility_share)) else ""
+        return f"<{tag}{classes}>{text}</{tag}>" if tag else f"{text}<br><br>"
+
+    def _section(self, paragraph_tag: str) -> str:
+        """A heading with its text, anchored by an id that is made of the heading."""
+        words = [self._random.choice([*TWO_FACED, self._invented()])] + [self._invented()] * self._chance(0.7)
+        self._random.shuffle(words)
+        anchor, heading = f' id="{"-".join(words)}"', " ".join(words) if self._chance(0.85) else self._words(3)
+        self.main_text.append(heading)
+        body = "".join(self._main(paragraph_tag, self._typical_words) for _ in range(self._random.randint(1, 3)))
+        if self._chance(0.35):
+            return f"<h2{anchor}>{heading}</h2>{body}"
+        tag = self._random.choice(["section", "section", "div"])
+        return f"<{tag}{anchor}><h2>{heading}</h2>{body}</{tag}>"
+
+    def _sources(self) -> str:
+        heading = self._main("h2", 1) if self._chance(0.7) else ""
+        titles = [f"{self._words(3)} {self._words(3)}" for _ in range(self._random.randint(2, 6))]
+        self.main_text += titles
+        return heading + "<ul>" + "".join(f'<li><a href="/">{title}</a></li>' for title in titles) + "</ul>"
 
     def _passage(self, paragraph_tag: str) -> str:
-        kind = self._random.choices(["text", "heading", "list", "quote", "table", "clutter"], [24, 3, 1, 1, 0.5, 2])[0]
-        count = range(self._random.randint(2, 4))
+        kind, count = self._random.choices(list(PASSAGES), PASSAGES.values())[0], range(self._random.randint(2, 4))
+        if kind == "section":
+            return self._section(paragraph_tag)
+        if kind == "sources" and self._style != "bare":
+            return self._sources()
         if kind == "list":
             return f"<ul>{''.join(self._main('li', 8) for _ in count)}</ul>"
         if kind == "table":
@@ -153,6 +235,7 @@ class _Composer:
         ending = self._some(0.12, "sharing", "comments", "sidebar", "footer", "menu", marked=True)
         # Without an element of its own, only a plain title and a body tell the article from the page's header.
         if self._style != "bare" and title.startswith("<h1>") and body and self._chance(0.12):
+            self._has_element = False
             return title + body + ending
         stray = f"<div>{self._blurb()}</div>" if self._style == "semantic" and self._chance(0.2) else ""
         return "".join(self._random.sample([self._part("article", title + body + ending), stray], 2))

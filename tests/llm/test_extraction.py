@@ -40,6 +40,27 @@ PAGES = {
     f'<div class="content"><p>{OTHER * 10}</p></div></div>',
     "unquoted slashes": f"<article>{STORY}<script src=/js/>{OTHER}</script><div class=ad data-to=/x/>{OTHER}</div>",
 }
+SOURCES = "<li><a href=/1>Report of the river authority, 2021</a><li><a href=/2>Minutes of the town council</a>"
+MISLEADING = [
+    f'<section id="discussion"><h2>Discussion</h2><p>{OTHER}</p></section>',
+    f'<section id="related-work"><h2>2. Related work</h2><p>{OTHER}</p></section>',
+    f'<div id="side-effects"><h2>Side effects</h2><p>{OTHER}</p></div>',
+    f'<h2 id="social-impact">Social impact</h2><p>{OTHER}</p>',
+    f'<div class="overflow-hidden"><p>{OTHER}</p></div>',
+    f'<p class="margin-top">{OTHER}</p>',
+    f'<h2 class="border-bottom">Aftermath</h2><p>{OTHER}</p>',
+    f"<h2>Sources</h2><ul>{SOURCES}</ul>",
+]
+REMARKS = f"<div><b>Ann</b><p>{OTHER}</p></div><div><b>Bo</b><p>I agree with all of it.</p></div>"
+COOKIES = '<div class="css-1x9k2f">We use cookies to improve this site. By browsing on, you accept them.</div>'
+UNNAMED_CLUTTER = [
+    f'<div class="post">{STORY}</div><div id="disqus"><p>{OTHER}</p><p>Well said.</p></div>',
+    f'<article>{STORY}</article><div id="disqus">{REMARKS}</div>',
+    f'<article>{STORY}<div id="kommentare"><h3>Kommentare</h3><p>{OTHER}</p></div></article>',
+    f'<main>{STORY}<section id="kommentare">{REMARKS}</section></main>',
+    f"{COOKIES}<div>{STORY}</div>",
+    f"<main>{STORY}{COOKIES}</main>",
+]
 
 
 @pytest.fixture(scope="module")
@@ -85,6 +106,24 @@ def test_handwritten_layouts_give_the_article(extractor, layout):
     assert extraction.main_texts([PAGES[layout]], extractor) == [f"Flood\n{FIRST}\nYes.\n{SECOND}"]
 
 
+@pytest.mark.parametrize("markup", MISLEADING, ids=range(len(MISLEADING)))
+@pytest.mark.parametrize("ending", ["", f"<p>{SECOND}</p>"], ids=["last", "midway"])
+def test_misleading_names_drop_nothing_of_an_article(extractor, markup, ending):
+    article = f"<article><h1>Flood</h1><p>{FIRST}</p>{markup}{ending}</article>"
+    page = f"<nav>{MENU}</nav>{article}<footer>{OTHER}</footer>"
+    assert extraction.main_texts([page], extractor) == ["\n".join(blocks(article))]
+
+
+@pytest.mark.parametrize("markup", UNNAMED_CLUTTER, ids=range(len(UNNAMED_CLUTTER)))
+def test_clutter_with_unknown_names_is_left_out(extractor, markup):
+    assert extraction.main_texts([markup], extractor) == [f"Flood\n{FIRST}\nYes.\n{SECOND}"]
+
+
+def test_unknown_elements_end_no_sentence():
+    page = "<p>Sent <relative-time>today</relative-time>, if <math><mi>x</mi><mo>=</mo><mn>1</mn></math>.</p>"
+    assert blocks(page + "<x-card>a</x-card><x-card><p>b</p></x-card>") == ["Sent today, if x=1.", "a", "b"]
+
+
 def test_held_out_layouts_are_extracted_exactly(spark, extractor):
     _, pages, expected = zip(*tuples(layouts.composed_pages(spark, 500, first_seed=10**6)))
     assert np.mean(np.array(extraction.main_texts(list(pages), extractor), object) == expected) > 0.93
