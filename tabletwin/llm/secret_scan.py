@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabletwin.functions.sql import quoted
 from tabletwin.llm import spans, trigrams
+from tabletwin.llm.columns import whole_row
 from tabletwin.runtime import broadcast_if_few
 
 MAX_BROADCAST_BIT_SETS = 4_000_000
@@ -50,30 +52,52 @@ def _verified(rule: SecretRule, is_candidate: Column) -> Column:
     def span(match: Column) -> Column:
         return F.struct(match["start"].alias("start"), match["end"].alias("end"), F.lit(rule.kind).alias("kind"))
 
-    found = F.transform(F.filter(spans.matches(F.col("text"), rule.pattern), long_enough), span)
+    found = F.transform(F.filter(spans.matches(F.col("row.text"), rule.pattern), long_enough), span)
     return F.when(is_candidate, found).otherwise(F.array())
 
 
-def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, index: DataFrame | None = None) -> DataFrame:
-    """``doc_id`` and ``spans`` of ``(start, end, kind)`` for every row, ordered by start and then by rule.
-
-    Each rule's trigram query picks candidates from ``index``, and only these are searched; a rule without a
-    mandatory trigram searches every text. Without a saved index, the postings that the rules need are built here.
-
-    Matches are leftmost and non-overlapping per rule, and one that is too short is dropped without a retry.
-    A null or empty text has no spans, and a text of any length is searched whole. Repeated rows and rows with a
-    null id each get their own result.
-    """
+def _with_spans(docs: DataFrame, rules: Sequence[SecretRule], index: DataFrame | None) -> DataFrame:
+    """Each document as the struct ``row``, beside its ``spans``."""
     queries = {rule: trigrams.query_for(rule.pattern) for rule in rules}
     indexed = {rule: query for rule, query in queries.items() if query != trigrams.ANY_TEXT}
-    texts, is_candidate = docs.select("doc_id", "text"), dict.fromkeys(rules, F.lit(True))
+    rows, is_candidate = docs.select(whole_row(docs), "doc_id"), dict.fromkeys(rules, F.lit(True))
     if indexed:
         if index is None:
-            index = trigrams.build_index(texts, set().union(*(query.trigrams for query in indexed.values())))
+            wanted = set().union(*(query.trigrams for query in indexed.values()))
+            index = trigrams.build_index(docs.select("doc_id", "text"), wanted)
         blocks = trigrams.search_index(index, list(indexed.values()))
         blocks = broadcast_if_few(blocks, MAX_BROADCAST_BIT_SETS // (len(indexed) + 1))
-        texts = texts.withColumn("block", trigrams.block_of(F.col("doc_id"))).join(blocks, "block", "left")
+        rows = rows.withColumn("block", trigrams.block_of(F.col("doc_id"))).join(blocks, "block", "left")
         for number, rule in enumerate(indexed):
             is_candidate[rule] = F.col("candidates")[number].bitwiseAND(trigrams.bit_of(F.col("doc_id"))) != 0
     found = spans.in_text_order([_verified(rule, is_candidate[rule]) for rule in rules])
-    return texts.select("doc_id", found.alias("spans"))
+    return rows.select("row", found.alias("spans"))
+
+
+def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, index: DataFrame | None = None) -> DataFrame:
+    """``doc_id`` and ``spans`` of ``(start, end, kind)`` for every row, ordered by start and then by rule.
+
+    Each rule's trigram query picks candidates from ``index``, and only these are searched; a rule without a
+    mandatory trigram searches every text. Without a saved index, the postings that the rules need are built here.
+
+    Matches are leftmost and non-overlapping per rule, and one that is too short is dropped without a retry.
+    A null or empty text has no spans, and a text of any length is searched whole. Repeated rows and rows with a
+    null id each get their own result. No rows give no rows, and other columns are ignored.
+    """
+    return _with_spans(docs.select("doc_id", "text"), rules, index).select("row.doc_id", "spans")
+
+
+def redact_secrets(
+    docs: DataFrame, rules: Sequence[SecretRule] = RULES, also: Callable[[Column], Column] | None = None
+) -> DataFrame:
+    """Replace the spans of :func:`find_secrets` by marks such as ``[HEX]``. Rows, nulls and other columns stay.
+
+    ``also`` may find further spans in a text. They go in the same step, so that neither kind can break the other up
+    and leave a part of it readable.
+    """
+    text, found = F.col("row.text"), F.col("spans")
+    if also:
+        alike = F.transform(also(text), lambda span: F.struct(*(span[x].alias(x) for x in ("start", "end", "kind"))))
+        found = spans.in_text_order([found, alike])
+    columns = {name: F.col(f"row.{quoted(name)}") for name in docs.columns} | {"text": spans.replaced(text, found)}
+    return _with_spans(docs, rules, None).select(*(column.alias(name) for name, column in columns.items()))

@@ -43,9 +43,9 @@ def brute_force(text):
     return sorted(spans, key=lambda span: span[0])
 
 
-def redacted(text):
+def redacted(text, more=()):
     pieces, done = [], 0
-    for start, end, kind in brute_force(text):
+    for start, end, kind in sorted([*more, *brute_force(text)], key=lambda span: span[0]):
         pieces += [text[done:start], f"[{kind.upper()}]"] if start >= done else []
         done = max(done, end)
     return text and "".join(pieces) + text[done:]

@@ -7,9 +7,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tabletwin.llm import jobs, trigrams
-from tabletwin.llm.secret_scan import RULES, SecretRule, find_secrets
+from tabletwin.llm import jobs, pii, trigrams
+from tabletwin.llm.secret_scan import RULES, SecretRule, find_secrets, redact_secrets
 from tests.llm.support import assert_runs_no_python, documents, span_report
+from tests.llm.test_pii import redacted
 from tests.support import assert_same_rows, stored, tuples
 
 PLAIN_RULES = {
@@ -58,6 +59,13 @@ def test_spans_equal_a_plain_scan(spark, rows, as_if_large):
     assert_same_rows(spans_found(documents(spark, rows)), expected)
 
 
+def test_secrets_and_personal_data_are_redacted_in_one_step(spark, rows):
+    rows = [*rows, (8, "abcdef4111111111111111abcdef, token=made.up@example.org and a@b.c")]
+    cleaned = redact_secrets(documents(spark, rows), also=pii.personal_spans)
+    assert_same_rows(cleaned, tuples(documents(spark, [(n, redacted(text, brute_force(text))) for n, text in rows])))
+    assert_runs_no_python(cleaned)
+
+
 def test_a_saved_full_index_serves_new_rules_without_a_broadcast(spark, rows, monkeypatch):
     monkeypatch.setattr("tabletwin.llm.secret_scan.MAX_BROADCAST_BIT_SETS", 0)
     docs, pattern = documents(spark, rows), "hunter2+(?:x1|g)"
