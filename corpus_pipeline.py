@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus's tables, and works on all
-that the stage before it kept. All but the last return the columns of the documents.
+that the stage before it kept. All but the last return the columns of the documents, further ones included. Every stage
+reads texts of any length whole, and turns an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -9,36 +10,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabletwin.llm import jaccard, jobs, mixing, pii, toxicity
+from tabletwin.llm import jaccard, jobs, mixing, pii, secret_scan, toxicity
 from tabletwin.runtime import materialize_by_column
 from tabletwin.sources.parquet import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove what a classifier chain, trained on the labelled documents, rejects."""
+    """Remove what a classifier chain, trained on the labelled documents, rejects.
+
+    Null and empty texts stay, a long text goes for one toxic passage, and repeated rows share their fate.
+    """
     docs = jobs.for_text_work(docs)
     return toxicity.drop_toxic(docs, jobs.moderation_chain(spark, docs, sf_dir))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Null and empty texts are copies of nothing and stay. A repeated row that has words stays once.
+    """
     return jaccard.drop_near_copies(jobs.for_text_work(docs))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks. Every document stays, and ``n_chars`` follows its new text."""
-    redacted = pii.redact_personal_data(jobs.for_text_work(docs))
+    """Replace personal data and credentials by marks; spans that overlap share one.
+
+    Every row stays, repeated ones and null texts included, and ``n_chars`` follows its new text.
+    """
+    redacted = secret_scan.redact_secrets(jobs.for_text_work(docs), also=pii.personal_spans)
     return redacted.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else redacted
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents, under their own ids, until each source has its share."""
+    """Leave out or repeat documents, under their own ids, until each source has its share.
+
+    A null source is one more source, a null or empty text has no words, and a repeated row counts each time.
+    """
     weights = mixing.cyclic_weights(jobs.SOURCE_WEIGHTS)
     return mixing.mix(jobs.for_text_work(docs), weights, jobs.MIX_BUDGET, jobs.MAX_EPOCHS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the tokens out in sequences: one row per piece, for each time that the mix holds its document."""
+    """Lay the tokens out in sequences: one row per piece, for each time that the mix holds its document.
+
+    A null or empty text is its end token alone, and a long one is cut into as many pieces as it needs.
+    """
     return jobs.packing_layout(jobs.for_text_work(docs))
 
 
