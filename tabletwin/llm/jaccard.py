@@ -289,7 +289,8 @@ def jaccard_groups(
 
     A text that is null or has no words has no shingles and links with nothing. Texts of any length count whole, and
     a pair exactly at the threshold links. Each of several rows with one id is a document of its own. A null id
-    names no group, so a group without any id gets a null ``component_id``. No rows give no rows.
+    names no group, so a group without any id gets a null ``component_id``. No rows give no rows, and other columns
+    are ignored.
     """
     columns = ["member.doc_id", "size AS n_shingles", "coalesce(leader, member).doc_id AS component_id"]
     return _grouped_members(docs, similarity, cell_sets, count_links).selectExpr(*columns, *["n_links"] * count_links)

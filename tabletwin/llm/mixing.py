@@ -136,7 +136,8 @@ def plan_mix(
     whole, so a source misses its target by at most half a document.
 
     Null is a source like any other. A null or empty text has size 0, and a source without words gets target 0.
-    Rows with the same id and text share a draw: they all count and are taken together. No rows give no rows.
+    Rows with the same id and text share a draw: they all count and are taken together. A text of any length is counted
+    and taken whole. No rows give no rows, and other columns are ignored.
     """
     measured = _measure(docs, seed)
     planned = _with_copies(measured, measured, _targets(measured, weigh, budgets, max_epochs))
@@ -144,7 +145,7 @@ def plan_mix(
 
 
 def mix(docs: DataFrame, weigh: Weigher, budget: float, max_epochs: float = 2, seed: int = 42) -> DataFrame:
-    """The rows of ``docs``, each as often as :func:`plan_mix` takes it."""
+    """The rows of ``docs``, each as often as :func:`plan_mix` takes it, with all their columns."""
     measured, rows = _measure(docs, seed), docs.select(whole_row(docs), *_placement(seed))
     planned = _with_copies(rows, measured, _targets(measured, weigh, [budget], max_epochs))
     return planned.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")

@@ -108,7 +108,8 @@ def write_warc(
     The payload is the ``html`` in UTF-8, empty for null. Of pages with the same payload of ``min_revisit_bytes`` or
     more, the one with the largest id is a response and the others revisit it; rows that share that id are all
     responses. A null id ranks lowest. A null id or address is left out, and line breaks in an address are
-    percent-encoded. An archive appears whole or not at all, and a retried task replaces its own.
+    percent-encoded. An archive appears whole or not at all, and a retried task replaces its own. Pages of any length
+    are written whole, an empty table gives a folder without archives, and other columns are ignored.
     """
     spark = pages.sparkSession
     if files.exists(spark, folder):

@@ -5,13 +5,28 @@ from tests.support import assert_same_rows, tuples
 from tests.test_lost_executors import losing_shuffle_outputs
 
 
+def shared_openings(spark, data_dir):
+    return jobs.shared_openings(spark.read.parquet(f"{data_dir}/conversations.parquet"))
+
+
 @pytest.mark.parametrize(
     "job",
     [
         jobs.group_similar_documents,
+        jobs.mine_collocations,
+        shared_openings,
         *(
             pytest.param(job, marks=pytest.mark.thorough)
-            for job in (jobs.archive_pages, jobs.mix_sources, jobs.pack_documents, jobs.score_toxicity)
+            for job in (
+                jobs.archive_pages,
+                jobs.find_benchmark_leaks,
+                jobs.group_similar_embeddings,
+                jobs.mix_sources,
+                jobs.nearest_embeddings,
+                jobs.pack_documents,
+                jobs.scan_secrets,
+                jobs.score_toxicity,
+            )
         ),
     ],
 )

@@ -53,6 +53,19 @@ def test_sources_meet_their_targets_and_budgets_nest(spark, rows, as_if_large):
     assert (np.diff(copies) >= 0).all() and not copies[0.0][planned.groupby("doc_id")["size"].max() > 0].any()
 
 
+def test_the_thresholds_choose_what_sorting_and_cutting_would(spark, rows):
+    docs = table(spark, [row for row in rows if row[0] != -3], SCHEMA)
+    drawn = tuples(docs.select("doc_id", "text", "source", mixing._placement(42)[1]).orderBy("draw"))
+    expected = []
+    for source, target in targets_of([row[:3] for row in drawn], 1.2).items():
+        sizes = {n: len(words_of(text)) for n, text, own, _ in drawn if own == source and words_of(text)}
+        epochs, wanted = divmod(target, sum(sizes.values()) or 1)
+        for n, size in sizes.items():
+            expected.append((n, int(epochs) + (2 * wanted >= size)))
+            wanted -= size
+    assert_same_rows(mixing.plan_mix(docs, CYCLE, [1.2]).where("size > 0").select("doc_id", "copies"), expected)
+
+
 def test_the_mix_repeats_whole_rows_as_planned_however_they_are_partitioned(spark, rows, monkeypatch):
     docs = table(spark, rows, SCHEMA)
     planned = tuples(mixing.plan_mix(docs, CYCLE, [1.5]).select("doc_id", "copies"))

@@ -63,6 +63,18 @@ def test_a_piece_goes_to_the_shortest_pack():
     assert set(packing.plan_patterns({7: 5, 6: 5, 2: 5}, 10)) == {(((6, 1), (2, 1)), 5), (((7, 1),), 5)}
 
 
+def test_the_sequences_are_those_of_a_piece_by_piece_packer(spark):
+    lengths, packs = random.Random(9).choices(range(1, 65), k=1500), []
+    for length in sorted(lengths, reverse=True):
+        shortest = min(packs, key=lambda pack: (sum(pack), tuple(Counter(pack).items())), default=[64])
+        if sum(shortest) + length <= 64:
+            shortest.append(length)
+        else:
+            packs.append([length])
+    packed = frame(packing.pack(table(spark, zip(lengths), "length int"), 64)).sort_values("offset")
+    assert sorted(packed.groupby("sequence_id")["length"].agg(list)) == sorted(packs)
+
+
 def test_sequences_hold_every_id_once(spark, ids_of):
     rows = [(1, None), (2, ""), (None, "no id"), *[(3, "twice é")] * 2, (4, " a" * 15), (5, "long 😀 " * 20_000)]
     packed = packing.pack(packing.tokenize_into_pieces(documents(spark, rows), max_length=16), 16)

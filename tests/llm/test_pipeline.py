@@ -5,6 +5,7 @@ from tabletwin.runtime import materialize_by_column
 from tests.llm.support import table
 from tests.llm.test_jaccard import brute_force
 from tests.llm.test_pii import redacted
+from tests.llm.test_secret_scan import brute_force as secrets_in
 from tests.support import frame, stored, tuples
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -12,6 +13,8 @@ SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir):
     odd = [(900, None, None, None, None), (901, "", "en", "src0", 0), *[(902, "said twice", "en", None, 10)] * 2]
+    # The password is made up for the test.
+    odd.append((903, " ".join(f"w{n}" for n in range(60_000)) + " password=madeup1", "en", "src0", None))
     docs = table(spark, tuples(spark.read.parquet(f"{data_dir}/documents.parquet")) + odd, SCHEMA)
     results = [docs]
     for _, stage in corpus_pipeline.STAGES:
@@ -27,7 +30,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir):
     assert sorted(distinct.doc_id) == sorted({component for _, _, component, _ in groups})
 
     texts = dict(zip(private.doc_id, private.text))
-    assert texts == {n: redacted(text) for n, text in zip(distinct.doc_id, distinct.text)}
+    assert texts == {n: redacted(text, secrets_in(text)) for n, text in zip(distinct.doc_id, distinct.text)}
+    assert texts[903].endswith(" [ASSIGN]") and not any(map(secrets_in, texts.values()))
     assert private.text.str.contains("[EMAIL]", regex=False).any() and private.n_chars.equals(private.text.str.len())
 
     assert set(Counter(mixed.doc_id).values()) == {1, 2} and mixed.text.tolist() == [texts[n] for n in mixed.doc_id]

@@ -40,6 +40,19 @@ def test_pages_survive_the_round_trip(spark, tmp_path, as_if_large):
     assert set(read.refers_to_record.dropna()) == set(read.record_id[read.page_id == 900])
 
 
+def test_the_split_reader_finds_what_reading_from_the_start_does(spark, data_dir, tmp_path):
+    warc.write_warc(spark.read.parquet(f"{data_dir}/pages.parquet"), str(tmp_path / "out"))
+    expected = []
+    for archive in (tmp_path / "out").iterdir():
+        with gzip.open(archive) as stream:
+            while stream.readline():
+                header = dict(line.decode().rstrip().split(": ", 1) for line in iter(stream.readline, b"\r\n"))
+                block = stream.read(int(header["Content-Length"]) + 4)[:-4]
+                expected.append((header["WARC-Target-URI"], header["WARC-Type"], block.partition(b"\r\n\r\n")[2]))
+    records = warc.read_warc(spark, str(tmp_path / "out"), split_bytes=3001)
+    assert_same_rows(records.select("url", "record_type", "payload"), expected)
+
+
 def test_an_address_cannot_add_header_lines(spark, tmp_path):
     warc.write_warc(table(spark, [(1, "u\r\nPage-ID: 2\r\n\r\n", "x")], SCHEMA), str(tmp_path / "out"))
     [archive] = (tmp_path / "out").iterdir()
