@@ -73,7 +73,7 @@ class GroupingModel:
         of_owners = fragments(self.owners).selectExpr(
             "fragment", "holder AS owner", "members_before + nth * abs(size) AS first_member", "abs(size) AS size"
         )
-        paired = of_owners.join(of_groups.hint("merge"), "fragment", "left")
+        paired = of_owners.join(materialize(of_groups).hint("merge"), "fragment", "left")
         members = expand(paired, "first_member", "size", "member", total)
         ids = [
             f"{text_literal(kind[0].upper())} || lpad({kind}, {self.id_length - 1}, '0')"
