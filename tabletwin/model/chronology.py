@@ -23,6 +23,9 @@ from tabletwin.operators.melting import ColumnName
 from tabletwin.operators.order_rules import OrderRule, discover_order_rules
 from tabletwin.runtime import for_each, session_of
 
+# Columns whose ranges differ by less than this factor count as equally narrow.
+SIMILAR_RANGE = 2
+
 
 def gap_column(rule: OrderRule) -> str:
     """The column that holds a rule's gap in seconds."""
@@ -31,10 +34,9 @@ def gap_column(rule: OrderRule) -> str:
 
 @dataclass(frozen=True)
 class Chronology:
-    """The order rules of one table.
+    """The order ``rules`` of one table, those with the shortest gaps first.
 
-    ``columns`` are settled one after the other, those of the narrowest range first: a wide column is not blurred by a
-    gap's errors, as a narrow one would be. ``lows`` and ``highs`` are their real ranges in microseconds.
+    ``columns`` are settled one after the other, and ``lows`` and ``highs`` are their real ranges in microseconds.
     """
 
     table: str
@@ -63,7 +65,7 @@ class Chronology:
 def _settled(
     drawn: Sequence[pa.Array], gaps: Mapping[tuple[int, int], pa.Array], limits: Sequence[tuple[int, int, int]]
 ) -> list[pa.Array]:
-    """Rebuild each column of microseconds from the first earlier one that the row has and that a gap ties it to.
+    """Rebuild each column of microseconds by the first of ``gaps`` that ties it to an earlier one in the row.
 
     A time keeps its own draw's null, and its value too if there is no such column. It is then moved within its
     ``limits``, a low, a high and a unit, and between its settled neighbours. Where nothing fits there, no real row has
@@ -72,18 +74,37 @@ def _settled(
     times = [column.fill_null(0).to_numpy() for column in drawn]
     present = [column.is_valid().to_numpy(zero_copy_only=False) for column in drawn]
     for own, (floor, ceiling, unit) in enumerate(limits):
-        for other in reversed(range(own)):
-            for pair, sign in (((other, own), 1), ((own, other), -1)):
-                if pair in gaps:
-                    gap = np.rint(gaps[pair].to_numpy() * 1e6).astype(np.int64)
-                    times[own] = np.where(present[other], times[other] + sign * gap, times[own])
-                    floor = np.where(present[other] & (sign > 0), np.maximum(floor, times[other]), floor)
-                    ceiling = np.where(present[other] & (sign < 0), np.minimum(ceiling, times[other]), ceiling)
+        for (earlier, later), seconds in reversed(gaps.items()):
+            if max(earlier, later) != own:
+                continue
+            other, gap = min(earlier, later), np.rint(seconds.to_numpy() * 1e6).astype(np.int64)
+            times[own] = np.where(present[other], times[other] + (gap if own == later else -gap), times[own])
+            if own == later:
+                floor = np.where(present[other], np.maximum(floor, times[other]), floor)
+            else:
+                ceiling = np.where(present[other], np.minimum(ceiling, times[other]), ceiling)
         times[own] = np.minimum(np.maximum(times[own] + unit // 2, floor + unit - 1), ceiling) // unit * unit
         present[own] = present[own] & (times[own] >= floor)
     return [pa.array(time, mask=~has_one) for time, has_one in zip(times, present)]
 
 
+def _settling_order(ranges: Mapping[str, int], rules: Sequence[OrderRule]) -> list[str]:
+    """Narrow columns come first, since a gap's errors would blur them. Among those alike, the shortest gap decides.
+
+    A long gap then comes about as the sum of short ones, rather than a short one as the difference of long ones.
+    """
+    order: list[str] = []
+
+    def closeness(column: str) -> tuple[int, int]:
+        ties = (n for n, (_, *pair) in enumerate(rules) if column in pair and not set(pair).isdisjoint(order))
+        return next(ties, len(rules)), ranges[column]
+
+    while left := [column for column in ranges if column not in order]:
+        widest = SIMILAR_RANGE * min(map(ranges.get, left))
+        order.append(min((column for column in left if ranges[column] <= widest), key=closeness))
+    return order
+
+
 def rules_among(structures: Iterable[Structure]) -> list[OrderRule]:
     return [rule for structure in structures if isinstance(structure, Chronology) for rule in structure.rules]
 
@@ -96,18 +117,17 @@ def with_gaps(real: Reshaped, reserved: Collection[ColumnName]) -> Reshaped:
     }
     found = discover_order_rules(real.tables, times)
 
-    def chronology(table: str) -> Chronology:
+    def fit(table: str) -> tuple[Chronology, DataFrame]:
         df, rules = real.tables[table], [rule for rule in found if rule.table == table]
         micros = {c: as_micros(df.schema[c]) for c in times[table] if any(c in rule[1:] for rule in rules)}
-        extents = dict(zip(micros, df.selectExpr(*(f"array(min({t}), max({t}))" for t in micros.values())).first()))
-        columns = sorted(extents, key=lambda column: extents[column][1] - extents[column][0])
-        return Chronology(table, rules, columns, *([extents[column][end] for column in columns] for end in (0, 1)))
-
-    def gaps(fitted: Chronology) -> DataFrame:
-        df = real.tables[fitted.table]
-        micros = {column: as_micros(df.schema[column]) for column in fitted.columns}
-        seconds = {gap_column(rule): f"({micros[rule.later]} - {micros[rule.earlier]}) / 1e6D" for rule in fitted.rules}
-        return df.withColumns({name: F.expr(gap) for name, gap in seconds.items()})
-
-    fitted = for_each(session_of(real.tables), dict.fromkeys(rule.table for rule in found), chronology)
-    return real.rewritten(fitted.values(), {table: gaps(each) for table, each in fitted.items()})
+        gaps = {rule: f"({micros[rule.later]} - {micros[rule.earlier]}) / 1e6D" for rule in rules}
+        summaries = [f"array(min({time}), max({time}))" for time in micros.values()]
+        summaries += [f"avg(CAST(log1p({gap}) AS DECIMAL(9, 3)))" for gap in gaps.values()]
+        measured = dict(zip([*micros, *rules], df.selectExpr(*summaries).first()))
+        rules.sort(key=measured.get)
+        columns = _settling_order({column: measured[column][1] - measured[column][0] for column in micros}, rules)
+        fitted = Chronology(table, rules, columns, *([measured[column][end] for column in columns] for end in (0, 1)))
+        return fitted, df.withColumns({gap_column(rule): F.expr(gap) for rule, gap in gaps.items()})
+
+    fitted = for_each(session_of(real.tables), dict.fromkeys(rule.table for rule in found), fit).values()
+    return real.rewritten([each for each, _ in fitted], {each.table: df for each, df in fitted})

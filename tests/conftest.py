@@ -50,6 +50,11 @@ def larger_data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def largest_data_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_data_dir(data_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("awkward")

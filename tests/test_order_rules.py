@@ -77,7 +77,7 @@ def test_an_export_keeps_chains_of_rules_across_types_and_nulls(spark, tmp_path)
     assert all(rule["rows"] and not rule["broken"] for rule in report)
 
 
-@pytest.mark.parametrize("folder", ["awkward_data_dir", "larger_data_dir"])
+@pytest.mark.parametrize("folder", ["awkward_data_dir", "largest_data_dir"])
 def test_the_job_keeps_the_rules_of_items_and_deals(spark, request, folder):
     folder = request.getfixturevalue(folder)
     rows = frame(realism.generate_ordered_columns(spark, folder))
