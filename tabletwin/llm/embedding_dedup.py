@@ -3,14 +3,18 @@
 Each unit vector is turned by a random rotation and stored as the signs of its coordinates, together with its inner
 product with that code. Dividing by this factor gives an unbiased estimate of any other inner product, with a known
 error bound (Gao and Long, "RaBitQ", 2024). Only pairs whose upper bound reaches the threshold are recomputed.
+
+Tiles are first given only the codes and, on the asking side, a sketch of one byte per dimension. Whole vectors are
+fetched for the rows that have a pair in reach.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +29,7 @@ from tabletwin.runtime import broadcast_if_few, materialize_by_column
 BLOCK_VECTORS = 4096
 STRIP_VECTORS = 256
 ROUNDING_MARGIN = 1e-4
+SKETCH_LEVELS = 127
 
 
 @dataclass(frozen=True)
@@ -87,8 +92,18 @@ def decode(codes: np.ndarray, factors: np.ndarray, width: int) -> np.ndarray:
     return signs / (factors[:, None] * math.sqrt(width)).astype(np.float32)
 
 
+def sketch(rotated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rotated unit vectors in one byte per dimension, and how far each lies from the direction of its sketch."""
+    levels = np.rint(rotated / np.abs(rotated).max(axis=1, keepdims=True) * SKETCH_LEVELS)
+    return levels.astype(np.int8), np.linalg.norm(rotated - _directions(levels), axis=1)
+
+
+def _directions(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def _coded(classes: DataFrame, closeness: Closeness, block_vectors: int) -> DataFrame:
-    """Add each vector's ``code``, ``factor`` and ``buckets``.
+    """Add each vector's ``code`` with its ``factor``, its ``sketch`` with its ``blur``, and its ``buckets``.
 
     A label stays in one bucket while its blocks are fewer than the routes that it would need; beyond that, routing
     copies each vector less often than meeting every block would.
@@ -103,7 +118,7 @@ def _coded(classes: DataFrame, closeness: Closeness, block_vectors: int) -> Data
     )
     planned = classes.join(broadcast_if_few(routed, MAX_BROADCAST_CLASSES), ["label", "width"], "left")
     planned = planned.fillna({"bits": 0, "routes": 1})
-    planned = planned.select("node", "copies", "label", "embedding", "width", "bits", "routes")
+    planned = planned.select("node", "label", "embedding", "width", "bits", "routes")
 
     def code_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rotation = cache(closeness.rotation)
@@ -112,17 +127,24 @@ def _coded(classes: DataFrame, closeness: Closeness, block_vectors: int) -> Data
             for plan in np.unique(plans, axis=0):
                 (width, routes, bits), rows = plan.tolist(), batch.filter((plans == plan).all(axis=1))
                 vectors, norms = scaled_vectors(rows["embedding"], width)
-                codes, factors = encode(vectors / norms[:, None] @ rotation(width))
-                buckets = closeness.buckets(vectors, routes, bits)
-                added = {"code": list(map(bytes, codes)), "factor": factors, "buckets": list(buckets)}
-                yield pa.record_batch(dict(zip(rows.schema.names, rows.columns)) | added)
-
-    schema = f"{planned.schema.toDDL()}, code binary, factor double, buckets array<bigint>"
+                rotated = vectors / norms[:, None] @ rotation(width)
+                (codes, factors), (sketches, blurs) = encode(rotated), sketch(rotated)
+                added = {
+                    "code": list(map(bytes, codes)),
+                    "factor": factors,
+                    "sketch": list(map(bytes, sketches)),
+                    "blur": blurs,
+                    "buckets": list(closeness.buckets(vectors, routes, bits)),
+                }
+                yield pa.record_batch({name: rows[name] for name in ("node", "label", "width")} | added)
+
+    kept = planned.select("node", "label", "width").schema.toDDL()
+    schema = f"{kept}, code binary, factor double, sketch binary, blur double, buckets array<bigint>"
     return materialize_by_column(planned.mapInArrow(code_all, schema))
 
 
 def _tiled(coded: DataFrame, block_vectors: int) -> DataFrame:
-    """Salt each bucket into blocks and copy every vector to the tiles ``(low, high)`` that its block is part of."""
+    """Salt each bucket into blocks and copy every code to the tiles ``(low, high)`` that its block is part of."""
     bucket = ["label", "width", "route", "bucket"]
     routed = coded.select("*", F.posexplode("buckets").alias("route", "bucket"))
     crowded = routed.groupBy(*bucket).agg(F.ceil(F.count("*") / block_vectors).alias("blocks")).where("blocks > 1")
@@ -135,37 +157,66 @@ def _tiled(coded: DataFrame, block_vectors: int) -> DataFrame:
             "block <= other AS asks",
             "block >= other AS answers",
             "slice(buckets, 1, route) AS earlier_buckets",
-            *("node", "copies", "embedding", "code", "factor"),
+            "IF(block <= other, sketch, NULL) AS sketch",
+            *("node", "code", "factor", "blur"),
         )
     )
 
 
-def _link_tile(tile: pa.Table, closeness: Closeness) -> pa.Table:
-    """Estimate the cosines between a tile's two blocks, strip by strip, and recompute those that may link."""
-    width, route = len(tile["embedding"][0]), len(tile["earlier_buckets"][0])
-    vectors, norms = scaled_vectors(tile["embedding"], width)
+def _byte_rows(column: pa.ChunkedArray, rows: np.ndarray, dtype: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.take(rows).to_pylist()), dtype).reshape(len(rows), -1)
+
+
+def _pairs_in_reach(
+    tile: pa.Table, closeness: Closeness, rotated: Callable[[np.ndarray], np.ndarray], blur: float = 0.0
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Estimate the cosines between a tile's two blocks, strip by strip, and yield the pairs that may link.
+
+    ``rotated`` gives the rotated unit vectors of some asking rows, to within ``blur``.
+    """
+    width, route = tile["tile"][0]["width"].as_py(), len(tile["earlier_buckets"][0])
     asks, answers = tile["asks"].to_numpy(), tile["answers"].to_numpy()
     asking, answering = np.flatnonzero(asks), np.flatnonzero(answers)
-    codes = np.frombuffer(b"".join(tile["code"].to_pylist()), np.uint8).reshape(len(tile), -1)[answering]
+    if not (len(asking) and len(answering)):
+        return
     factors = tile["factor"].to_numpy()[answering]
-    decoded, least = decode(codes, factors, width), closeness.threshold - closeness.margins(factors, width)
+    decoded = decode(_byte_rows(tile["code"], answering, np.uint8), factors, width)
+    least = (closeness.threshold - closeness.margins(factors, width) - blur / factors).astype(np.float32)
     earlier = tile["earlier_buckets"].combine_chunks().flatten().to_numpy().reshape(len(tile), route).T
-    nodes, copies, rotation = tile["node"].to_numpy(), tile["copies"].to_numpy(), closeness.rotation(width)
-
-    def link_strip(strip: np.ndarray) -> pa.RecordBatch:
-        estimates = (vectors[strip] / norms[strip, None] @ rotation).astype(np.float32) @ decoded.T
-        row, column = np.nonzero(estimates >= least.astype(np.float32))
+    for strip in np.split(asking, range(STRIP_VECTORS, len(asking), STRIP_VECTORS)):
+        row, column = np.nonzero(rotated(strip).astype(np.float32) @ decoded.T >= least)
         a, b = strip[row], answering[column]
         # A pair belongs to the first route on which it meets, and within one block to its earlier vector.
         owned = ~answers[a] | (a < b)
         for buckets in earlier:
             owned &= buckets[a] != buckets[b]
-        a, b = a[owned], b[owned]
+        yield a[owned], b[owned]
+
+
+def _shortlist(tile: pa.Table, closeness: Closeness) -> pa.Table:
+    """The rows of a tile that their codes and sketches leave a chance of a link."""
+    wanted = np.zeros(len(tile), bool)
+
+    def sketched(strip: np.ndarray) -> np.ndarray:
+        return _directions(_byte_rows(tile["sketch"], strip, np.int8).astype(float))
+
+    for a, b in _pairs_in_reach(tile, closeness, sketched, tile["blur"].to_numpy().max()):
+        wanted[a] = wanted[b] = True
+    return tile.filter(wanted).drop_columns(["sketch", "blur"])
+
+
+def _link_tile(tile: pa.Table, closeness: Closeness) -> pa.Table:
+    """Recompute in double precision the pairs of a shortlist that may link."""
+    vectors, norms = scaled_vectors(tile["embedding"], len(tile["embedding"][0]))
+    nodes, copies, rotation = tile["node"].to_numpy(), tile["copies"].to_numpy(), closeness.rotation(vectors.shape[1])
+
+    def links(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
         (left, row), (right, column) = np.unique(a, return_inverse=True), np.unique(b, return_inverse=True)
         linked = (vectors[left] @ vectors[right].T)[row, column] / (norms[a] * norms[b]) >= closeness.threshold
         return tile_links(nodes, copies, a[linked], b[linked])
 
-    return pa.Table.from_batches(map(link_strip, np.split(asking, range(STRIP_VECTORS, len(asking), STRIP_VECTORS))))
+    pairs = _pairs_in_reach(tile, closeness, lambda strip: vectors[strip] / norms[strip, None] @ rotation)
+    return pa.Table.from_batches(starmap(links, pairs))
 
 
 def embedding_groups(
@@ -179,7 +230,8 @@ def embedding_groups(
 
     A row links with nothing if its label is null or its vector is null, empty, zero or has a null or non-finite
     component. Vectors of different lengths don't link. Each of several rows with one id counts on its own. A null
-    id names no group, so a group without any id gets a null ``component_id`` and is kept. No rows give no rows.
+    id names no group, so a group without any id gets a null ``component_id`` and is kept. No rows give no rows, and
+    other columns are ignored.
     """
     vector = F.col("embedding")
     usable = F.col("label").isNotNull() & is_finite_vector(vector) & F.exists(vector, lambda x: x != 0)
@@ -192,11 +244,13 @@ def embedding_groups(
         .withColumns({"width": F.size(vector), "node": F.monotonically_increasing_id()})
     )
 
-    def link(tile: pa.Table) -> pa.Table:
-        return _link_tile(tile, closeness)
+    def per_tile(seats: DataFrame, work: Callable[[pa.Table, Closeness], pa.Table], schema: str) -> DataFrame:
+        tiles = seats.repartition(int(seats.sparkSession.conf.get("spark.sql.shuffle.partitions")), "tile")
+        return tiles.groupBy("tile").applyInArrow(lambda tile: work(tile, closeness), schema)
 
-    tasks = int(embeddings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tiles = _tiled(_coded(classes, closeness, block_vectors), block_vectors).repartition(tasks, "tile").groupBy("tile")
-    grouped = with_groups(rows.select("vec_id", "fingerprint"), classes, tiles.applyInArrow(link, TILE_LINKS))
+    seats = _tiled(_coded(classes, closeness, block_vectors), block_vectors)
+    shortlisted = materialize_by_column(per_tile(seats, _shortlist, seats.drop("sketch", "blur").schema.toDDL()))
+    links = per_tile(shortlisted.join(classes.select("node", "copies", "embedding"), "node"), _link_tile, TILE_LINKS)
+    grouped = with_groups(rows.select("vec_id", "fingerprint"), classes, links)
     labelled = grouped.selectExpr("vec_id", "n_links", "coalesce(leader, vec_id) AS component_id")
     return labelled.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from tabletwin.llm import jobs, jobs_sql
+from tabletwin.llm import embedding_dedup, jobs, jobs_sql
 from tabletwin.llm.embedding_dedup import Closeness, decode, embedding_groups, encode
 from tests.llm.support import smallest_reachable, vectors
 from tests.support import assert_matches_sql, assert_same_rows
@@ -30,6 +30,17 @@ def test_groups_and_links_equal_brute_force(spark, rows, block_vectors, as_if_la
     assert_same_rows(embedding_groups(vectors(spark, rows), block_vectors=block_vectors), brute_force(rows))
 
 
+def test_whole_vectors_go_only_where_a_pair_is_in_reach(spark, monkeypatch):
+    stored, store = [], embedding_dedup.materialize_by_column
+    monkeypatch.setattr(embedding_dedup, "materialize_by_column", lambda df: stored.append(store(df)) or stored[-1])
+    points = np.random.default_rng(6).standard_normal((600, 64))
+    points[1] = points[0] + 0.01
+    rows = [(n, point, 0) for n, point in enumerate(points.tolist())]
+    assert embedding_groups(vectors(spark, rows), block_vectors=100).where("NOT kept").count() == 1
+    _, coded, shortlisted = stored
+    assert "embedding" not in coded.columns and shortlisted.count() == 2
+
+
 def test_estimates_are_unbiased_and_within_their_margins():
     pair, errors = np.zeros((2, 100)), []
     pair[0, 0], pair[1, :2] = 1, [0.98, np.sqrt(1 - 0.98**2)]
