@@ -4,20 +4,27 @@ Candidates lie dimension by dimension, and scores grow one block of dimensions a
 dimensions can still add is at most the product of the two remaining norms, so pairs that can no longer reach a
 query's k-th best score are dropped and the survivors compacted (de Vries et al., "Efficient k-NN Search on
 Vertically Decomposed Data", 2002).
+
+Candidates that fill more than one shard are gathered in cells around pivots. A query first searches a shard of its
+nearest cell, and the k-th best score there is its floor for the rest: cells that can't reach it are never met.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from tabletwin.functions.sql import long_array
 from tabletwin.llm import arrays
 from tabletwin.llm.columns import is_finite_vector
+from tabletwin.runtime import broadcast_if_few, materialize
 
 TILE_COMPONENTS = 1 << 21
 MIN_TILE_QUERIES = 256
@@ -27,6 +34,9 @@ DIMENSION_BLOCKS = 8
 COMPACT_BELOW_SHARE = 0.03
 EXACT_IN_DOUBLES = 2.0**52
 SCORE_RANGE = np.iinfo(np.int64)
+NO_FLOOR = "double('-inf') AS floor"
+BOUND_MARGIN = 1e-9
+MAX_BROADCAST_SHARDS = 1_000_000
 
 
 class _Columns:
@@ -73,18 +83,20 @@ def _blocks(table: pa.Table, vectors: np.ndarray, dimensions: list[np.ndarray],
     return blocks
 
 
+def _quantized(embeddings: pa.Array | pa.ChunkedArray, width: int, scale: float) -> np.ndarray:
+    return np.nan_to_num(np.floor(scale * arrays.padded_matrix(embeddings, width)))
+
+
 def _search_tile(asked: pa.Table, offered: pa.Table, k: int, scale: float) -> pa.Table:
-    """Each query's best ``k`` among the tile's candidates."""
+    """Each query's best ``k`` among the tile's candidates, as far as they reach its ``floor``."""
     width = max(1, *(pc.max(pc.list_value_length(side["embedding"])).as_py() or 0 for side in (asked, offered)))
-    queries, candidates = (
-        np.nan_to_num(np.floor(scale * arrays.padded_matrix(side["embedding"], width))) for side in (asked, offered)
-    )
+    queries, candidates = (_quantized(side["embedding"], width, scale) for side in (asked, offered))
     heaviest_first = np.argsort(-np.square(candidates).sum(axis=0))
     dimensions = np.array_split(heaviest_first, min(width, DIMENSION_BLOCKS))
     candidate_blocks = _blocks(offered, candidates, dimensions, 8 * k, CANDIDATE_BLOCK)
     found = [np.empty((3, 0), np.int64)]
     for query_ids, query_rows, query_columns in _blocks(asked, queries, dimensions, QUERY_BLOCK, QUERY_BLOCK):
-        best, floors = found[0], np.full(len(query_ids), -np.inf)
+        best, floors = found[0], asked["floor"].to_numpy()[query_rows]
         for ids, rows, columns in candidate_blocks:
             if query_columns and columns:
                 query, candidate, scores = _reaching(query_columns, columns, floors)
@@ -105,38 +117,131 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return usable.select(F.col("vec_id").cast("long"), "embedding")
 
 
+class _Space(NamedTuple):
+    """The ``pivots`` of the cells, among vectors that are quantized by ``scale``."""
+
+    pivots: np.ndarray
+    scale: float
+
+    def blocks(self, embeddings: pa.Array) -> Iterator[tuple[slice, np.ndarray]]:
+        for rows in (slice(start, start + MIN_TILE_QUERIES) for start in range(0, len(embeddings), MIN_TILE_QUERIES)):
+            yield rows, _quantized(embeddings[rows], self.pivots.shape[1], self.scale)
+
+    def place(self, embedding: str) -> Column:
+        """A struct of a vector's nearest ``cell``, its ``distance`` from that pivot and its ``norm``."""
+
+        def located(vectors: np.ndarray) -> list[np.ndarray]:
+            cells = np.argmax(vectors @ self.pivots.T - np.square(self.pivots).sum(axis=1) / 2, axis=1)
+            return [cells, np.linalg.norm(vectors - self.pivots[cells], axis=1), np.linalg.norm(vectors, axis=1)]
+
+        @F.arrow_udf("cell bigint, distance double, norm double")
+        def placed(embeddings: pa.Array) -> pa.Array:
+            with np.errstate(all="ignore"):
+                columns = zip(*[located(vectors) for _, vectors in self.blocks(embeddings)])
+            return pa.StructArray.from_arrays(list(map(np.concatenate, columns)), ["cell", "distance", "norm"])
+
+        return placed(embedding)
+
+    def cells_in_reach(self, embedding: str, floor: str, radii: np.ndarray, norms: np.ndarray) -> Column:
+        """The cells that may hold a score of ``floor``, going by their ``radii`` and their greatest ``norms``."""
+
+        def may_reach(queries: np.ndarray, floors: np.ndarray) -> np.ndarray:
+            lengths = np.linalg.norm(queries, axis=1, keepdims=True)
+            bounds = np.minimum(queries @ self.pivots.T + lengths * radii, lengths * norms)
+            bounds = np.maximum(bounds + BOUND_MARGIN * lengths * (norms + radii), SCORE_RANGE.min)
+            return ~(bounds < floors[:, None])
+
+        @F.arrow_udf("array<bigint>")
+        def reached(embeddings: pa.Array, floors: pa.Array) -> pa.Array:
+            with np.errstate(all="ignore"):
+                blocks = (may_reach(queries, floors[rows].to_numpy()) for rows, queries in self.blocks(embeddings))
+                return pa.array([np.flatnonzero(row) for block in blocks for row in block], pa.list_(pa.int64()))
+
+        return reached(embedding, floor)
+
+
+class _Search(NamedTuple):
+    """The settings of one search. A task gets about ``block_rows`` of each side."""
+
+    k: int
+    scale: float
+    width: int
+    block_rows: int
+
+    def ranked(self, found: DataFrame) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= self.k)
+
+    def in_tiles(self, queries: DataFrame, candidates: DataFrame, tiles: int) -> DataFrame:
+        """Search each ``shard`` for its queries, which are dealt into as many tiles as the shard has ``groups``."""
+
+        def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
+            with np.errstate(over="ignore"):
+                return _search_tile(asked, offered, k, scale)
+
+        def dealt(vectors: DataFrame, *columns: str) -> GroupedData:
+            seated = vectors.selectExpr("shard", *columns, "vec_id", "embedding")
+            return seated.repartition(min(4 * tiles, 1 << 20), "shard", "tile").groupBy("shard", "tile")
+
+        k, scale = self.k, self.scale
+        asked = dealt(queries, "pmod(xxhash64(vec_id), groups) AS tile", "floor")
+        offered = dealt(candidates, "explode(sequence(0L, groups - 1)) AS tile")
+        return asked.cogroup(offered).applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
+
+    def visited(self, visits: DataFrame, candidates: DataFrame) -> DataFrame:
+        """Like :meth:`in_tiles`. A shard gets as many tiles as its ``visits`` fill, and none without any."""
+        visits = materialize(visits)
+        groups = visits.groupBy("shard").agg(F.ceil(F.count("*") / self.block_rows).alias("groups"))
+        groups = broadcast_if_few(groups, MAX_BROADCAST_SHARDS)
+        tiles = groups.agg(F.sum("groups")).first()[0] or 1
+        return self.in_tiles(visits.join(groups, "shard"), candidates.join(groups, "shard"), tiles)
+
+    def in_cells(self, queries: DataFrame, candidates: DataFrame, shards: int) -> DataFrame:
+        """Both passes. The pivots are candidates chosen by hash, at most one block of them."""
+        chosen = candidates.orderBy(F.xxhash64("vec_id")).limit(min(shards, self.block_rows)).toArrow()
+        space = _Space(_quantized(chosen["embedding"], self.width, self.scale), self.scale)
+        queries, candidates = (
+            materialize(side.withColumn("place", space.place("embedding")).select(*side.columns, "place.*"))
+            for side in (queries, candidates)
+        )
+        summaries = np.array(candidates.groupBy("cell").agg(F.count("*"), F.max("distance"), F.max("norm")).collect())
+        sizes, radii, norms = (np.bincount(summaries[:, 0].astype(int), x, len(chosen)) for x in summaries.T[1:])
+        firsts = long_array(arrays.offsets_of(np.ceil(sizes / self.block_rows).astype(int)))
+        first, end = f"{firsts}[int(cell)]", f"{firsts}[int(cell) + 1]"
+        own_shard = F.expr(f"{first} + pmod(xxhash64(vec_id, 1), greatest(1, {end} - {first}))")
+        queries, candidates = queries.withColumn("home", own_shard), candidates.withColumn("shard", own_shard)
+
+        at_home = materialize(self.visited(queries.selectExpr("*", "home AS shard", NO_FLOOR), candidates))
+        kth_best = self.ranked(at_home).where(f"rank = {self.k}")
+        floors = kth_best.selectExpr("query_id AS vec_id", "double(score) AS floor")
+        floored = queries.drop("cell").join(floors, "vec_id", "left").fillna({"floor": -math.inf})
+        cells = floored.withColumn("cell", F.explode(space.cells_in_reach("embedding", "floor", radii, norms)))
+        visits = cells.where(f"{first} < {end}").withColumn("shard", F.expr(f"explode(sequence({first}, {end} - 1))"))
+        return at_home.union(self.visited(visits.where("shard != home"), candidates))
+
+
 def top_k(
     queries: DataFrame, candidates: DataFrame, k: int = 20, scale: float = 64, tile_components: int = TILE_COMPONENTS
 ) -> DataFrame:
     """Each query's ``k`` best candidates as ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Components become ``floor(scale * x)``, and the score is the integer inner product. Ties go to the smaller id,
-    and a query never finds its own id. Both sides are hashed into blocks of about ``tile_components`` numbers. A task
-    meets one block of each and passes on ``k`` rows per query, so nothing is broadcast or collected.
+    and a query never finds its own id. Both sides are cut into blocks of about ``tile_components`` numbers. A task
+    meets one block of each and passes on ``k`` rows per query.
 
     Rows with a null id, a null vector or a null or non-finite component take no part. Shorter vectors are filled
     with zeros. Scores beyond 64 bits saturate. A repeated candidate can be found repeatedly, and queries with the
-    same id share one list. With fewer than ``k`` candidates all are returned, and with none no rows.
+    same id share one list. With fewer than ``k`` candidates all are returned, and with none no rows. Other columns
+    are ignored.
     """
     queries, candidates = _usable(queries), _usable(candidates)
     sides = queries.withColumn("asks", F.lit(True)).unionByName(candidates.withColumn("asks", F.lit(False)))
     asked, offered, width = sides.selectExpr("count_if(asks)", "count_if(NOT asks)", "max(size(embedding))").first()
-    block_rows = max(1, tile_components // (width or 1))
-    shards = max(1, math.ceil(offered / block_rows))
-    to_fill_cores = min(queries.sparkSession.sparkContext.defaultParallelism // shards, asked // MIN_TILE_QUERIES)
-    groups = max(1, math.ceil(asked / block_rows), to_fill_cores)
-
-    def dealt(vectors: DataFrame, own: int, own_step: int, others: int, other_step: int) -> DataFrame:
-        first = f"pmod(xxhash64(vec_id), {own}) * {own_step}"
-        tiles = f"explode(sequence({first}, {first} + {(others - 1) * other_step}, {other_step}L)) AS tile"
-        return vectors.selectExpr(tiles, "vec_id", "embedding").repartition(min(4 * groups * shards, 1 << 20), "tile")
-
-    def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        with np.errstate(over="ignore"):
-            return _search_tile(asked, offered, k, scale)
-
-    tiles = dealt(queries, groups, shards, shards, 1).groupBy("tile")
-    tiles = tiles.cogroup(dealt(candidates, shards, 1, groups, shards).groupBy("tile"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    found = tiles.applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    search = _Search(k, scale, width or 1, max(1, tile_components // (width or 1)))
+    if offered > search.block_rows:
+        return search.ranked(search.in_cells(queries, candidates, math.ceil(offered / search.block_rows)))
+    to_fill_cores = min(queries.sparkSession.sparkContext.defaultParallelism, asked // MIN_TILE_QUERIES)
+    groups = max(1, math.ceil(asked / search.block_rows), to_fill_cores)
+    one_shard = "*", "0L AS shard", f"{groups}L AS groups"
+    sides = queries.selectExpr(*one_shard, NO_FLOOR), candidates.selectExpr(*one_shard)
+    return search.ranked(search.in_tiles(*sides, groups))

@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from tabletwin.llm import jobs, jobs_sql
+from tabletwin.llm import jobs, jobs_sql, search
 from tabletwin.llm.search import TILE_COMPONENTS, top_k
 from tests.llm.support import vectors
 from tests.support import assert_matches_sql, assert_same_rows
@@ -33,12 +33,24 @@ def test_results_equal_brute_force_despite_ties_and_copies(spark, tile_component
     assert_same_rows(found, brute_force(queries, rows, 20))
 
 
-def test_odd_rows_have_defined_results(spark):
+def test_cells_that_cannot_reach_a_floor_are_skipped(spark, monkeypatch):
+    visits, visited = [], search._Search.visited
+    monkeypatch.setattr(search._Search, "visited", lambda *given: visits.append(given[1].count()) or visited(*given))
+    draw = np.random.default_rng(7)
+    points = draw.standard_normal((8, 16))[draw.integers(8, size=3000)] + 0.1 * draw.standard_normal((3000, 16))
+    rows = [(n, point, 0) for n, point in enumerate(points.tolist())]
+    found = top_k(vectors(spark, rows[::20], "double"), vectors(spark, rows, "double"), tile_components=16 * 75)
+    assert_same_rows(found, brute_force(rows[::20], rows, 20))
+    assert sum(visits) < 0.3 * 150 * 40
+
+
+@pytest.mark.parametrize("tile_components", [TILE_COMPONENTS, 9], ids=["one tile", "many tiles"])
+def test_odd_rows_have_defined_results(spark, tile_components):
     unusable = [None, [1.0, None], [float("nan"), 1.0], [float("-inf")]]
     usable = [[], [0.0, 0.0], [-0.001], [1.0, 2.0, 3.0], [1e7 + 1, 3.0], [3e7 + 1, -1.0], [1e30, 1e30], [-1e200]]
     queries = [(n, vector, None) for n, vector in enumerate(unusable + usable)] + [(None, [1.0], 0)]
     rows = [*queries, (50, [2.0], 0), (50, [2.0], 0)]
-    found = top_k(vectors(spark, queries, "double"), vectors(spark, rows, "double"))
+    found = top_k(vectors(spark, queries, "double"), vectors(spark, rows, "double"), tile_components=tile_components)
     assert_same_rows(found, brute_force(queries, rows, 20))
 
 
