@@ -2,4 +2,7 @@
 
 The method follows Patki, Wedge and Veeramachaneni (IEEE DSAA 2016). Fitting uses only counts, extremes and
 integer sums, so a model doesn't depend on how its input was partitioned, and neither do the rows drawn from it.
+
+``dependencies`` corrects the copula within a row. What a copula can't express at all, such as free text, time series
+and links that are composite or cyclic, is taken out before fitting and put back afterwards; see ``reshaping``.
 """
