@@ -18,13 +18,15 @@ from pyspark.sql.types import DateType
 
 from tabletwin.functions.sql import quoted
 from tabletwin.functions.values import MICROS_PER_DAY, as_micros, from_micros
+from tabletwin.model.numeric import fit_numeric
 from tabletwin.model.reshaping import Drawn, Reshaped, Structure
 from tabletwin.operators.melting import ColumnName
 from tabletwin.operators.order_rules import OrderRule, discover_order_rules
-from tabletwin.runtime import for_each, session_of
+from tabletwin.runtime import concurrently, for_each, session_of
 
-# Columns whose ranges differ by less than this factor count as equally narrow.
-SIMILAR_RANGE = 2
+# A column's usual values lie between these quantiles. Widths that differ by less than the factor count as alike.
+USUAL_SHARES = np.array([0.1, 0.9])
+SIMILAR_WIDTH = 2
 
 
 def gap_column(rule: OrderRule) -> str:
@@ -88,20 +90,21 @@ def _settled(
     return [pa.array(time, mask=~has_one) for time, has_one in zip(times, present)]
 
 
-def _settling_order(ranges: Mapping[str, int], rules: Sequence[OrderRule]) -> list[str]:
+def _settling_order(widths: Mapping[str, tuple[float, float]], rules: Sequence[OrderRule]) -> list[str]:
     """Narrow columns come first, since a gap's errors would blur them. Among those alike, the shortest gap decides.
 
     A long gap then comes about as the sum of short ones, rather than a short one as the difference of long ones.
+    ``widths`` are those of a column's usual values and of all of them, placeholders included.
     """
     order: list[str] = []
 
-    def closeness(column: str) -> tuple[int, int]:
+    def closeness(column: str) -> tuple[int, float]:
         ties = (n for n, (_, *pair) in enumerate(rules) if column in pair and not set(pair).isdisjoint(order))
-        return next(ties, len(rules)), ranges[column]
+        return next(ties, len(rules)), widths[column][1]
 
-    while left := [column for column in ranges if column not in order]:
-        widest = SIMILAR_RANGE * min(map(ranges.get, left))
-        order.append(min((column for column in left if ranges[column] <= widest), key=closeness))
+    while left := [column for column in widths if column not in order]:
+        widest = SIMILAR_WIDTH * min(widths[column][0] for column in left)
+        order.append(min((column for column in left if widths[column][0] <= widest), key=closeness))
     return order
 
 
@@ -123,9 +126,15 @@ def with_gaps(real: Reshaped, reserved: Collection[ColumnName]) -> Reshaped:
         gaps = {rule: f"({micros[rule.later]} - {micros[rule.earlier]}) / 1e6D" for rule in rules}
         summaries = [f"array(min({time}), max({time}))" for time in micros.values()]
         summaries += [f"avg(CAST(log1p({gap}) AS DECIMAL(9, 3)))" for gap in gaps.values()]
-        measured = dict(zip([*micros, *rules], df.selectExpr(*summaries).first()))
+        summary, marginals = concurrently(
+            df.sparkSession,
+            df.selectExpr(*summaries).first,
+            lambda: fit_numeric(real.tables, [(table, column) for column in micros]),
+        )
+        measured = dict(zip([*micros, *rules], summary))
         rules.sort(key=measured.get)
-        columns = _settling_order({column: measured[column][1] - measured[column][0] for column in micros}, rules)
+        widths = {c: (np.ptp(marginals[table, c].quantiles(USUAL_SHARES)), np.ptp(measured[c])) for c in micros}
+        columns = _settling_order(widths, rules)
         fitted = Chronology(table, rules, columns, *([measured[column][end] for column in columns] for end in (0, 1)))
         return fitted, df.withColumns({gap_column(rule): F.expr(gap) for rule, gap in gaps.items()})
 
