@@ -49,6 +49,8 @@ class Refinements:
 
     Attributes:
         dependencies: Whether to learn which columns and nulls depend on which categories.
+        dependent_numbers: Whether ``dependencies`` covers numbers and times too, which then correlate less with other
+            tables.
         order_rules: Whether to find the times that never come after others, and keep their order and their gaps.
         free_text: Per table, the text columns to be written anew rather than drawn from the real values.
         time_series: Per table, the entity column and the date column that it is keyed by.
@@ -56,6 +58,7 @@ class Refinements:
     """
 
     dependencies: bool = False
+    dependent_numbers: bool = True
     order_rules: bool = False
     free_text: Mapping[str, Sequence[str]] | None = None
     time_series: Mapping[str, Sequence[str]] | None = None
@@ -256,7 +259,7 @@ def fit_dataset(
         reserved = {(link.child_table, column) for link, columns in inheriting.items() for column in columns}
         reserved |= {(table, column) for table, groups in tied.items() for group in groups for column in group}
         real = chronology.with_gaps(real, reserved)
-    return _fit_plain_tables(real, schema, method, tied, inheriting, refinements.dependencies)
+    return _fit_plain_tables(real, schema, method, tied, inheriting, refinements)
 
 
 def _fit_plain_tables(
@@ -265,7 +268,7 @@ def _fit_plain_tables(
     method: Method,
     tied: TiedColumns,
     inheriting: Mapping[Link, tuple[str, ...]],
-    with_dependencies: bool,
+    refinements: Refinements,
 ) -> DatasetModel:
     spark, tables, schema = session_of(real.tables), real.tables, real.schema
     plans = {table: KeyPlan.of(schema, table) for table in tables}
@@ -289,11 +292,11 @@ def _fit_plain_tables(
     gaps = {(rule.table, (chronology.gap_column(rule),)) for rule in chronology.rules_among(real.structures)}
     for table in tables:
         variables[table] = [replace(each, always_drawn=(table, each.columns) in gaps) for each in variables[table]]
-    networked = tables if with_dependencies else {}
+    networked, of_numbers = tables if refinements.dependencies else {}, refinements.dependent_numbers
     copulas, networks = concurrently(
         spark,
         lambda: fit_copulas(tables, variables, dictionary, families if method == "hierarchical" else {}),
-        lambda: for_each(spark, networked, lambda table: fit_network(tables[table], variables[table], dictionary)),
+        lambda: for_each(spark, networked, lambda t: fit_network(tables[t], variables[t], dictionary, of_numbers)),
     )
 
     def table_model(table: str) -> TableModel:

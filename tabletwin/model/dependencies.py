@@ -10,8 +10,8 @@ information (Chow and Liu, 1968), and the values of numbers and times hang off i
 further parents while these tell more about it.
 
 A generated row keeps its rank among the rows whose parents are in the same states, and gets the value at that rank
-among the real such rows. Where the copula was right, this changes nothing, so its correlations within the row and
-across links survive.
+among the real such rows. Where the copula was right, this changes nothing. Where it wasn't, the part of a number
+that the categories explain no longer correlates with other tables.
 """
 
 from __future__ import annotations
@@ -329,8 +329,8 @@ def _place(code_column: str) -> int:
     return int(code_column.partition("_")[2])
 
 
-def fit_network(df: DataFrame, variables: Sequence[Variable], dictionary: DataFrame) -> Network:
-    """Learn from all rows which variables depend on which, and how.
+def fit_network(df: DataFrame, variables: Sequence[Variable], dictionary: DataFrame, of_numbers: bool) -> Network:
+    """Learn from all rows which states and, if ``of_numbers``, which numbers depend on which states, and how.
 
     A pass shuffles only counts. What is collected is bounded by ``MAX_CONTEXTS`` times a marginal's cells per node.
     """
@@ -347,7 +347,7 @@ def fit_network(df: DataFrame, variables: Sequence[Variable], dictionary: DataFr
     for n, (variable, marginal) in enumerate(zip(variables, marginals)):
         if f"state_{n}" in categories or (0 < marginal.null_rate < 1 and not variable.always_drawn):
             states.append(f"state_{n}")
-        if isinstance(marginal, NumericMarginal) and len(marginal.counts) > 1:
+        if of_numbers and isinstance(marginal, NumericMarginal) and len(marginal.counts) > 1:
             numbers[f"group_{n}"] = [f"state_{n}"]
     if not states or len(variables) < 2:
         return network

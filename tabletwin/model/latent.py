@@ -88,7 +88,7 @@ class SizeBands(NamedTuple):
 
 
 class Calibration(NamedTuple):
-    """How the generated rows' variables are distributed: each one ``overall``, and ``within`` the network's contexts."""
+    """How the generated rows' variables are distributed ``overall``, and ``within`` the network's contexts."""
 
     overall: np.ndarray
     within: dict[int, np.ndarray]
@@ -181,7 +181,9 @@ class LatentSampler(NamedTuple):
             known.within.update(_added_up(inputs, lambda batch: self._valued(batch.columns, count, known)[1], empty))
         return known
 
-    def quantiles(self, seed: Column, latent: str, ranks: Sequence[str], count: int, calibration: Calibration) -> Column:
+    def quantiles(
+        self, seed: Column, latent: str, ranks: Sequence[str], count: int, calibration: Calibration
+    ) -> Column:
         """For each marginal, its quantile at the variable's share in the ``calibration``, or NaN for null."""
 
         def valued(*columns: pa.Array) -> pa.Array:

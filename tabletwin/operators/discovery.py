@@ -121,7 +121,7 @@ def profile_dataset(tables: Tables, thresholds: Thresholds = Thresholds()) -> Pr
 
 
 def _composite_links(tables: Tables, candidates: Sequence[KeyCandidate], min_match_ratio: float) -> dict[Link, float]:
-    """The links to keys that hold no smaller key. Of mirrored links, and of those that share a column, the best stays."""
+    """The links to keys that hold no smaller key. Of links that are mirrored or share a column, the best stays."""
     keys = [(key.table, key.columns) for key in candidates]
     minimal = [(t, key) for t, key in keys if key[1:] and not any(u == t and set(c) < set(key) for u, c in keys)]
     matches, links = composite_inclusions(tables, minimal, min_match_ratio), {}

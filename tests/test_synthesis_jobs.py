@@ -66,6 +66,19 @@ def test_hierarchical_look_alike(spark, folder, job, scale):
     assert ratios == pytest.approx(real_ratios, rel=0.02)
     content = ["quantity", "amount", "booked_at"]
     assert made["recon_items"][content].dropna().merge(real["recon_items"][content]).empty
+    if job is synthesis.synthesize_dataset:
+        pairs = (side["recon_accounts"].filter(like="line_of_business").fillna("-") for side in (made, real))
+        assert set.issubset(*(set(side.itertuples(index=False)) for side in pairs))
+
+
+def test_a_shareable_look_alike_shows_no_rare_real_text(spark, data_dir, caplog):
+    real, made = real_and_made(data_dir, frame(synthesis.synthesize_shareable_dataset(spark, data_dir)), RECON)
+    assert_intact(made, RECON_LINKS)
+    assert not (made["recon_items"].booked_at > made["recon_items"].received_at).any()
+    for table, column in [("recon_items", "narrative"), ("recon_accounts", "client"), ("recon_matches", "match_id")]:
+        holders = real[table][column].value_counts()
+        assert made[table][column].notna().any() and not made[table][column].isin(holders.index[holders < 5]).any()
+        assert f"{table}.{column}" not in caplog.text
 
 
 def test_independent_look_alike(spark, folder):
