@@ -49,7 +49,7 @@ WORDING = {
     "comments": "comments comments reply replies kommentare antworten commentaires comentarios",
 }
 # Words that name clutter but also head the sections of articles.
-TWO_FACED = "discussion discussion related side social popular legal search form share feedback top bottom alert".split()
+TWO_FACED = "discussion discussion related side social popular legal search form share feedback top bottom alert"
 
 
 class _Composer:
@@ -188,7 +188,7 @@ class _Composer:
 
     def _section(self, paragraph_tag: str) -> str:
         """A heading with its text, anchored by an id that is made of the heading."""
-        words = [self._random.choice([*TWO_FACED, self._invented()])] + [self._invented()] * self._chance(0.7)
+        words = [self._random.choice([*TWO_FACED.split(), self._invented()])] + [self._invented()] * self._chance(0.7)
         self._random.shuffle(words)
         anchor, heading = f' id="{"-".join(words)}"', " ".join(words) if self._chance(0.85) else self._words(3)
         self.main_text.append(heading)

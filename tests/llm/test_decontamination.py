@@ -80,7 +80,8 @@ def test_findings_equal_brute_force(spark, limits, shard_bytes):
     draw = random.Random(shard_bytes + limits.min_words)
 
     def prose(words):
-        return "".join(draw.choice(["a", "B", "é", "7🌙"]) + draw.choice([" ", ", ", "_", "\n"]) for _ in range(words))
+        kinds, gaps = ["a", "B", "é", "7🌙"], [" ", ", ", "_", "\n"]
+        return "".join(draw.choice(kinds) + draw.choice(gaps) for _ in range(words))
 
     items = [(n, prose(draw.randint(4, 25))) for n in range(30)]
     items += [(100, items[0][1]), items[1], (2, prose(5)), (None, prose(4)), (31, None), (32, " ?! "), (33, "lone")]
