@@ -180,7 +180,8 @@ class _Search(NamedTuple):
                 return _search_tile(asked, offered, k, scale)
 
         def dealt(vectors: DataFrame, *columns: str) -> GroupedData:
-            seated = vectors.selectExpr("shard", *columns, "vec_id", "embedding")
+            # Both sides may stem from one table, and new aliases keep their columns apart.
+            seated = vectors.selectExpr(*columns, *(f"{name} AS {name}" for name in ("shard", "vec_id", "embedding")))
             return seated.repartition(min(4 * tiles, 1 << 20), "shard", "tile").groupBy("shard", "tile")
 
         k, scale = self.k, self.scale

@@ -39,7 +39,8 @@ def test_cells_that_cannot_reach_a_floor_are_skipped(spark, monkeypatch):
     draw = np.random.default_rng(7)
     points = draw.standard_normal((8, 16))[draw.integers(8, size=3000)] + 0.1 * draw.standard_normal((3000, 16))
     rows = [(n, point, 0) for n, point in enumerate(points.tolist())]
-    found = top_k(vectors(spark, rows[::20], "double"), vectors(spark, rows, "double"), tile_components=16 * 75)
+    both = vectors(spark, rows, "double")
+    found = top_k(both.where("vec_id % 20 = 0"), both, tile_components=16 * 75)
     assert_same_rows(found, brute_force(rows[::20], rows, 20))
     assert sum(visits) < 0.3 * 150 * 40
 
