@@ -197,7 +197,7 @@ class DatasetModel:
         rows = []
         for table, model in self.tables.items():
             names = model.copula.parameters
-            for node in model.conditionals:
+            for node in model.network.conditionals:
                 aspect, parents = model.network.aspect(node), ",".join(names[parent] for parent in node.parents)
                 rows.append((table, names[node.variable], aspect, parents, len(node.contexts)))
         columns = "table_name string, column_name string, aspect string, depends_on string, contexts bigint"
