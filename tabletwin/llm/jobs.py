@@ -117,7 +117,7 @@ def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share at least 80% of their five-word shingles."""
-    return jaccard.jaccard_groups(_read(spark, data_dir, "documents", "doc_id", "text"))
+    return jaccard.jaccard_groups(_read(spark, data_dir, "documents", "doc_id", "text"), count_links=False)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

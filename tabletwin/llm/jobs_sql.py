@@ -68,8 +68,7 @@ WITH RECURSIVE split AS (
     UNION
     SELECT reached.doc_id, links.other FROM reached JOIN links ON links.doc_id = reached.other
 )
-SELECT sizes.doc_id, size AS n_shingles, min(other) AS component_id,
-       (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
+SELECT sizes.doc_id, size AS n_shingles, min(other) AS component_id
 FROM sizes JOIN reached USING (doc_id)
 GROUP BY sizes.doc_id, size
 """
