@@ -128,16 +128,33 @@ def _shelved(anchored: DataFrame, cell_sets: int) -> DataFrame:
     return shelved.join(loads, "shelf").selectExpr("*", "ceil(load) AS cells", "pmod(xxhash64(node), cells) AS cell")
 
 
-def _meetings(shelved: DataFrame) -> DataFrame:
+def _in_blocks(postings: DataFrame, block_shelves: int) -> DataFrame:
+    """Deal each shingle's shelves into blocks, and repeat a posting of the block ``own`` for every ``other`` one.
+
+    Joined on both blocks, a shingle that very many shelves hold becomes many keys of about ``block_shelves`` rows.
+    """
+    counted = postings.groupBy("shingle").agg(F.ceil(F.count("*") / block_shelves).alias("blocks"))
+    crowded = broadcast_if_few(counted.where("blocks > 1"), MAX_BROADCAST_CLASSES)
+    return (
+        postings.join(crowded, "shingle", "left")
+        .fillna({"blocks": 1})
+        .selectExpr("*", "pmod(place.shelf, blocks) AS own", "explode(sequence(0L, blocks - 1)) AS other")
+    )
+
+
+def _meetings(shelved: DataFrame, block_shelves: int) -> DataFrame:
     """Each pair of shelves on which two sets could link, the fuller one as ``host``, unless known to be connected."""
     postings = materialize(
         shelved.selectExpr("struct(load, shelf, band, component) AS place", "witnesses", "explode(shared) AS shingle")
         .groupBy("shingle", "place")
         .agg(F.min("witnesses").alias("witnesses"), F.count("*").alias("holders"))
     )
+    hosts = _in_blocks(postings, block_shelves).withColumnRenamed("place", "host")
+    guests = hosts.selectExpr(
+        "shingle", "other AS own", "own AS other", "host AS guest", "witnesses AS guest_witnesses"
+    )
     return (
-        postings.withColumnRenamed("place", "host")
-        .join(postings.selectExpr("shingle", "place AS guest", "witnesses AS guest_witnesses"), "shingle")
+        hosts.join(guests, ["shingle", "own", "other"])
         .where("(host > guest OR host.shelf = guest.shelf AND holders > 1) AND abs(host.band - guest.band) <= 1")
         .where("(host.component = guest.component) IS NOT TRUE")
         .groupBy("host", "guest")
@@ -147,13 +164,13 @@ def _meetings(shelved: DataFrame) -> DataFrame:
     )
 
 
-def _seats(shelved: DataFrame) -> DataFrame:
+def _seats(shelved: DataFrame, block_shelves: int) -> DataFrame:
     """Where each ``node`` sits: in the ``tile`` ``[host, left, right]``, on its right ``side`` or not.
 
     ``left`` is a cell of the host. ``right`` is one too or, if negative, a party of visitors. Visitors from all
     shelves are pooled, so a large shelf is copied once per party and not once per visitor.
     """
-    meetings = materialize(_meetings(shelved))
+    meetings = materialize(_meetings(shelved, block_shelves))
     visits = meetings.where("shelf != host")
     parties = broadcast_if_few(visits.groupBy("host").agg(F.expr("ceil(sum(load)) AS parties")), MAX_BROADCAST_CLASSES)
     roles = union_all(
@@ -249,13 +266,13 @@ def _links(sets: DataFrame, similarity: Similarity, cell_sets: int, every_link:
     anchored = _anchored(sets, similarity)
     shelved = _shelved(anchored, cell_sets)
     if every_link or shelved.where("cells > 1").isEmpty():
-        return _links_in(_seats(shelved), sets, similarity.percent)
+        return _links_in(_seats(shelved, cell_sets), sets, similarity.percent)
     along_tree = materialize(_links_in(_seats_along_tree(shelved), sets, similarity.percent))
     components = components_of(along_tree)
     large = components.groupBy("component").count().where(F.col("count") > cell_sets // 2)
     known = components.join(broadcast_if_few(large, MAX_BROADCAST_CLASSES), "component", "left_semi")
     shelved = _shelved(materialize(anchored.drop("component").join(known, "node", "left")), cell_sets)
-    return along_tree.unionByName(_links_in(_seats(shelved), sets, similarity.percent))
+    return along_tree.unionByName(_links_in(_seats(shelved, cell_sets), sets, similarity.percent))
 
 
 def _grouped_members(docs: DataFrame, similarity: Similarity, cell_sets: int, every_link: bool) -> DataFrame:

@@ -1,6 +1,6 @@
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -70,6 +70,16 @@ def test_a_huge_group_of_near_copies_is_connected_with_two_seats_per_set(spark,
     assert sum(seats) < 2.1 * 3000
 
 
+def test_a_shingle_on_very_many_shelves_is_split_into_small_join_keys(spark):
+    shelves = spark.range(3000).selectExpr("id", "xxhash64(id) AS shelf")
+    postings = shelves.selectExpr("IF(id < 1000, -1, id) AS shingle", "struct(shelf) AS place")
+    keys = tuples(jaccard._in_blocks(postings, 100).groupBy("shingle", "own", "other").count())
+    common = {(own, other): rows for shingle, own, other, rows in keys if shingle == -1}
+    assert set(common) == set(product(range(10), repeat=2)) and sum(common.values()) == 10 * 1000
+    assert max(common.values()) < 140
+    assert sorted(key for key in keys if key[0] != -1) == [(shingle, 0, 0, 1) for shingle in range(1000, 3000)]
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     rows = [(3, numbered(0, 100)), (2, numbered(1, 101)), (2, numbered(1, 101)), (None, numbered(0, 100))]
     docs = documents(spark, [*rows, (4, None), (5, ""), (6, ""), (7, "alone"), (None, "no id")])
