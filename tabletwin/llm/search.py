@@ -36,6 +36,7 @@ EXACT_IN_DOUBLES = 2.0**52
 SCORE_RANGE = np.iinfo(np.int64)
 NO_FLOOR = "double('-inf') AS floor"
 BOUND_MARGIN = 1e-9
+ROUNDING_SLACK = 1e-6
 MAX_BROADCAST_SHARDS = 1_000_000
 
 
@@ -44,9 +45,9 @@ class _Columns:
 
     def __init__(self, vectors: np.ndarray, dimensions: list[np.ndarray]) -> None:
         self.blocks = [np.ascontiguousarray(vectors[:, block].T) for block in dimensions]
-        mass = np.array([np.square(block).sum(axis=0) for block in self.blocks])
+        mass = np.cumsum([np.square(block).sum(axis=0) for block in self.blocks], axis=0)
         # Rounding the norms up keeps the bound safe for pairs that tie with the k-th best.
-        self.remaining = np.sqrt(mass.sum(axis=0) - mass.cumsum(axis=0)) * (1 + 1e-12)
+        self.remaining = np.sqrt(mass[-1] - mass) * (1 + 1e-12)
 
 
 def _reaching(queries: _Columns, candidates: _Columns, floors: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -66,11 +67,22 @@ def _reaching(queries: _Columns, candidates: _Columns, floors: np.ndarray) -> tu
     return query, candidate, scores.astype(np.int64)
 
 
-def _all_in_integers(queries: np.ndarray, candidates: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The positions and scores of all pairs, for vectors whose products doubles can't hold exactly."""
+def _reaching_oversized(
+    queries: np.ndarray, candidates: np.ndarray, dimensions: list[np.ndarray], floors: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """Like :func:`_reaching`, for vectors whose products doubles can't hold exactly.
+
+    They are bounded at a scale where no component exceeds 1, against floors that are lowered by more than rounding
+    can amount to. Only the candidates that survive are multiplied as integers.
+    """
+    units, unit = np.abs(queries).max(axis=1, initial=1), np.abs(candidates).max(initial=1)
+    lowered = np.where(floors > SCORE_RANGE.min, floors / units / unit - ROUNDING_SLACK * queries.shape[1], -np.inf)
+    shrunk = _Columns(queries / units[:, None], dimensions), _Columns(candidates / unit, dimensions)
+    query, candidate, _ = _reaching(*shrunk, lowered)
+    survivors, place = np.unique(candidate, return_inverse=True)
     whole = np.frompyfunc(int, 1, 1)
-    scores = np.clip(whole(queries) @ whole(candidates).T, SCORE_RANGE.min, SCORE_RANGE.max).astype(np.int64)
-    return *np.indices(scores.shape).reshape(2, -1), scores.ravel()
+    scores = (whole(queries) @ whole(candidates[survivors]).T)[query, place]
+    return query, candidate, np.clip(scores, SCORE_RANGE.min, SCORE_RANGE.max).astype(np.int64)
 
 
 def _blocks(table: pa.Table, vectors: np.ndarray, dimensions: list[np.ndarray], first: int, size: int) -> list[tuple]:
@@ -101,7 +113,8 @@ def _search_tile(asked: pa.Table, offered: pa.Table, k: int, scale: float) -> pa
             if query_columns and columns:
                 query, candidate, scores = _reaching(query_columns, columns, floors)
             else:
-                query, candidate, scores = _all_in_integers(queries[query_rows], candidates[rows])
+                sides = queries[query_rows], candidates[rows]
+                query, candidate, scores = _reaching_oversized(*sides, dimensions, floors)
             others = query_ids[query] != ids[candidate]
             best = np.hstack([best, np.stack([query, ids[candidate], scores])[:, others]])
             best = best[:, np.lexsort((best[1], ~best[2], best[0]))]

@@ -55,6 +55,24 @@ def test_odd_rows_have_defined_results(spark, tile_components):
     assert_same_rows(found, brute_force(queries, rows, 20))
 
 
+@pytest.mark.parametrize("size", [1e6, 1e7, 1e100], ids=["exact", "partly saturated", "saturated"])
+def test_oversized_vectors_equal_brute_force_even_where_doubles_cannot_tell_them_apart(spark, size):
+    draw = np.random.default_rng(8)
+    points = size * draw.standard_normal((700, 16))
+    points[::3] = points[0] + draw.integers(-1, 2, (234, 16)) / 64
+    points[1::50] /= size
+    rows = [(n, point, 0) for n, point in zip(draw.permutation(700).tolist(), points.tolist())]
+    found = top_k(vectors(spark, rows[:30], "double"), vectors(spark, rows, "double"))
+    assert_same_rows(found, brute_force(rows[:30], rows, 20))
+
+
+def test_the_bound_drops_oversized_pairs_too():
+    points = np.floor(1e8 * np.random.default_rng(9).standard_normal((2000, 16)))
+    floors = np.sort(points[:10] @ points.T)[:, -20]
+    query, _, _ = search._reaching_oversized(points[:10], points, np.array_split(np.arange(16), 8), floors)
+    assert 20 <= np.bincount(query).min() <= np.bincount(query).max() <= 22
+
+
 def test_an_empty_side_gives_no_rows(spark):
     some, none = vectors(spark, [(0, [1.0], 0)]), vectors(spark, [])
     assert all(top_k(*sides).isEmpty() for sides in [(some, none), (none, some), (none, none), (some, some)])
