@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabletwin.functions.values import as_text
@@ -18,13 +20,16 @@ SAVED_TABLES = {
     "keys": "subject int, value string, rows bigint",
     "sizes": "subject int, children bigint, keys bigint",
 }
+MAX_KEY_RANGES = 64
+LONGEST_KEY_PREFIX = 24
 
 
 class RunningCounts:
     """Saved counts of one table's ``categories`` and of the rows per value of its ``foreign_keys``.
 
-    A merge writes only what the delivery adds. After any series of merges the counts equal those of a fit to all
-    rows at once.
+    A merge writes only what the delivery adds. Keys are saved in order, so it also skips the saved pages and files
+    that lie outside the ranges of the delivery's keys. After any series of merges the counts equal those of a fit to
+    all rows at once.
     """
 
     def __init__(
@@ -63,7 +68,8 @@ class RunningCounts:
 
     def _write_counts(self, table: str, rows: DataFrame) -> Part:
         values = melt({"rows": rows}, [("rows", column) for column in self.columns[table]], value=as_text)
-        return self.store.write(table, values.dropna().groupBy("subject", "value").agg(F.expr("count(*) AS rows")))
+        counts = values.dropna().groupBy("subject", "value").agg(F.expr("count(*) AS rows"))
+        return self.store.write(table, counts.sortWithinPartitions("subject", "value"))
 
     def _merge_categories(self, rows: DataFrame) -> dict[str, list[Part]]:
         if not self.columns["categories"]:
@@ -75,14 +81,31 @@ class RunningCounts:
             return {}
         part = self._write_counts("keys", rows)
         added = self.store.read_parts([part])
-        earlier = saved(self.store, "keys").join(added, ["subject", "value"], "left_semi")
+        touched = within_key_ranges(added) if "keys" in self.store.parts else F.lit(False)
+        earlier = saved(self.store, "keys").where(touched).join(added, ["subject", "value"], "left_semi")
         moves = (
             earlier.withColumn("before", F.col("rows"))
             .unionByName(added.withColumn("before", F.lit(0)))
             .groupBy("subject", "value")
             .agg(F.expr("sum(before) AS before"), F.expr("sum(rows) AS after"))
         )
-        return {"keys": self.store.with_part("keys", part, _summed), "sizes": [write_moved_sizes(self.store, moves)]}
+        parts = self.store.with_part("keys", part, lambda keys: _summed(keys).sortWithinPartitions("subject", "value"))
+        return {"keys": parts, "sizes": [write_moved_sizes(self.store, moves)]}
+
+
+def within_key_ranges(keys: DataFrame) -> Column:
+    """A filter that every ``subject`` and ``value`` of ``keys`` passes, and that Parquet's statistics can decide.
+
+    A subject's values are grouped by their longest prefix that leaves about ``MAX_KEY_RANGES`` groups at most, so a
+    few late rows don't stretch the range of the recent ones. Keys that are scattered evenly skip nothing.
+    """
+    counts = (F.approx_count_distinct(F.substring("value", 1, n + 1)) for n in range(LONGEST_KEY_PREFIX))
+    length = F.size(F.filter(F.array(*counts), lambda groups: groups <= MAX_KEY_RANGES))
+    lengths = keys.groupBy("subject").agg(length.alias("length"))
+    groups = keys.join(F.broadcast(lengths), "subject").groupBy("subject", F.left("value", "length"))
+    ranges = groups.agg(F.min("value").alias("low"), F.max("value").alias("high")).collect()
+    tests = ((F.col("subject") == each.subject) & F.col("value").between(each.low, each.high) for each in ranges)
+    return reduce(or_, tests, F.lit(False))
 
 
 def saved(store: TableStore, table: str) -> DataFrame:
