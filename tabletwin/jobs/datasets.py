@@ -68,6 +68,13 @@ STAR_LINKS = [
     Link("nation", "n_regionkey", "region", "r_regionkey"),
 ]
 
+# The amounts, counts and rates of the tables that have several.
+MEASURES = {
+    "recon_items": ["quantity", "amount", "fee"],
+    "desk_deals": ["notional", "premium"],
+    "lineitem": ["l_quantity", "l_extendedprice", "l_discount", "l_tax"],
+}
+
 
 def real_and_delivered(spark: SparkSession, data_dir: str, *tables: str) -> list[Tables]:
     """The private desk tables and the delivered look-alike, both under the plain names such as 'items'."""

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tabletwin.functions.values import role_of
-from tabletwin.jobs.datasets import DEALING, RECON, RECON_LINKS, STAR, STAR_KEYS, STAR_LINKS
+from tabletwin.jobs.datasets import DEALING, MEASURES, RECON, RECON_LINKS, STAR, STAR_KEYS, STAR_LINKS
 from tabletwin.operators import inclusion
 from tabletwin.operators.ancestry import ancestry
 from tabletwin.operators.components import linked_groups
 from tabletwin.operators.composite_keys import composite_inclusions
 from tabletwin.operators.discovery import Thresholds, candidates_and_ratios, profile_dataset
 from tabletwin.operators.keys import key_candidates, numbered
+from tabletwin.operators.number_rules import discover_number_rules
 from tabletwin.operators.order_rules import check_order_rules, possible_rules
 from tabletwin.plans.settings import Settings
 from tabletwin.plans.synthesis import Synthesis
@@ -77,6 +78,13 @@ def time_order_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def number_rule_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The amounts that never exceed another of their row, or are the sum or product of two others."""
+    found = discover_number_rules(read_tables(spark, data_dir, MEASURES), MEASURES)
+    rows = [(rule.table, rule.kind, rule.label, check.rows) for rule, check in found.items()]
+    return small_frame(spark, rows, "table_name string, kind string, rule string, checked_rows bigint")
+
+
 def deal_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each deal's valid predecessor, the number of deals before it, and of those from it on."""
     placed = ancestry(read_tables(spark, data_dir, ["desk_deals"])["desk_deals"], "deal_id", "rolled_from")

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from itertools import combinations, permutations
 
 from tabletwin.jobs.common_sql import TYPES, columns_of, half_even, place, union, value
-from tabletwin.jobs.datasets import DEALING, RECON, STAR, STAR_KEYS, STAR_LINKS
+from tabletwin.jobs.datasets import DEALING, MEASURES, RECON, STAR, STAR_KEYS, STAR_LINKS
 
 _ROLES = {"string": "categorical", "boolean": "boolean", "date": "datetime", "timestamp": "datetime"}
 
@@ -219,6 +219,34 @@ TIME_ORDERS = union(
     for (t, a), (_, b) in permutations(columns_of([table], "date", "timestamp"), 2)
 )
 
+
+def _number_rules(table: str, names: Sequence[str]) -> str:
+    """Every possible rule, each tested on all rows."""
+    finite = ", ".join(f"IF(isfinite({c}::DOUBLE), {c}::DOUBLE, NULL) AS {c}" for c in names)
+    numbers = f"(SELECT {finite} FROM {table})"
+
+    def tested(kind: str, rule: str, broken: str, telling: str) -> str:
+        return f"""SELECT '{table}' AS table_name, '{kind}' AS kind, '{rule}' AS rule, count(broken) AS checked_rows
+                   FROM (SELECT {broken} AS broken, {telling} AS telling FROM {numbers})
+                   HAVING NOT bool_or(broken) AND count(broken) FILTER (telling) >= 20"""
+
+    def differs(c: str, term: str, size: str) -> str:
+        places = " ".join(f"WHEN bool_and(round({c}, {n}) = {c}) THEN 0.5e-{n}" for n in range(7))
+        return f"abs({c} - ({term})) > (SELECT CASE {places} ELSE 0 END FROM {numbers}) + 1e-13 * {size}"
+
+    orders = [tested("at most", f"{a} <= {b}", f"{a} > {b}", "true") for a, b in permutations(names, 2)]
+    formulas = [
+        tested(kind, f"{c} = {term}", differs(c, term, size), f"{c} NOT IN (0, {a}, {b})")
+        for a, b in combinations(names, 2)
+        for c in names
+        for kind, term, size in [("sum", f"{a} + {b}", f"greatest(@{a}, @{b})"), ("product", f"{a} * {b}", f"abs({c})")]
+        if c not in (a, b)
+    ]
+    return union(orders + formulas)
+
+
+NUMBER_RULES = union(_number_rules(table, names) for table, names in MEASURES.items())
+
 DEAL_LINEAGE = """
     WITH RECURSIVE deals AS (
         SELECT deal_id, min(rolled_from) AS rolled_from FROM desk_deals GROUP BY deal_id

@@ -1,4 +1,4 @@
-"""Rows that keep what a copula alone would lose: dependence on categories, the order of times, texts and groups."""
+"""Rows that keep what a copula alone would lose: dependence on categories, rules, texts and groups."""
 
 from __future__ import annotations
 
@@ -9,9 +9,10 @@ from tabletwin.jobs.datasets import DEALING, DEALING_KEYS, RECON, RECON_KEYS, re
 from tabletwin.model.dataset import Refinements, fit_dataset
 from tabletwin.model.generation import generate
 from tabletwin.model.groupings import GroupingModel, fit_groupings
+from tabletwin.operators.number_rules import check_number_rules
 from tabletwin.operators.order_rules import check_order_rules
 from tabletwin.runtime import scratch_dir
-from tabletwin.schema import RelationalSchema
+from tabletwin.schema import RelationalSchema, Tables
 from tabletwin.sources import files
 from tabletwin.sources.csv_export import export_tables, read_csv_folder
 from tabletwin.sources.parquet import read_tables
@@ -60,6 +61,17 @@ def generate_ordered_columns(
     return stacked({table: exported[table].selectExpr(*columns) for table, columns in shown.items()})
 
 
+def export_with_number_rules(tables: Tables, schema: RelationalSchema, folder: str, seed: int = 42) -> Tables:
+    """Export a look-alike that keeps the real rules between numbers and read it back; fails if it breaks any."""
+    model = through_disk(fit_dataset(tables, schema, refinements=Refinements(number_rules=True)), folder)
+    export_tables(generate(model, seed=seed), files.join(folder, "synthetic"), force=True)
+    exported = read_csv_folder(model.dictionary.sparkSession, files.join(folder, "synthetic"))
+    checks = check_number_rules(exported, model.number_rules)
+    if broken := [f"{rule.table}: {rule.label}" for rule, check in checks.items() if check.broken]:
+        raise RuntimeError(f"The export breaks {', '.join(broken)}")
+    return exported
+
+
 def generate_free_text(spark: SparkSession, data_dir: str, work_dir: str | None = None, seed: int = 42) -> DataFrame:
     """Write new items whose narratives hold no word, pair of words or whole text that under five real items have."""
     folder = work_dir or scratch_dir(spark, "narratives")

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from tabletwin.functions.values import family_of, role_of
-from tabletwin.model import chronology, composite_links, cycles, forests, free_text, series
+from tabletwin.model import arithmetic, chronology, composite_links, cycles, forests, free_text, series
 from tabletwin.model.categorical import CategoryMarginal
 from tabletwin.model.copula import Variable, fit_variables
 from tabletwin.model.dependencies import Conditional, Network, corrected_covariance, fit_network
@@ -21,6 +21,7 @@ from tabletwin.model.inheritance import Inheritance, InheritedColumns, Provenanc
 from tabletwin.model.numeric import NumericMarginal
 from tabletwin.model.reshaping import Reshaped, Structure, from_saved, to_saved
 from tabletwin.operators.exposure import MAX_RARE_SHARE
+from tabletwin.operators.number_rules import NumberRule
 from tabletwin.operators.order_rules import OrderRule
 from tabletwin.runtime import concurrently, for_each, session_of, small_frame
 from tabletwin.schema import Link, RelationalSchema, Tables, levels
@@ -39,6 +40,7 @@ RECORDS = {
         *(series.SeriesModel, series.Calendar, series.Walk, series.Tally),
         *(composite_links.CompositeLink, cycles.ClosingLink, forests.Forest),
         *(chronology.Chronology, free_text.TextModel),
+        *(NumberRule, arithmetic.Arithmetic, arithmetic.Computed, arithmetic.Bounded, arithmetic.Recipe),
     )
 }
 
@@ -55,6 +57,7 @@ class Refinements:
         free_text: Per table, the text columns to be written anew rather than drawn from the real values.
         time_series: Per table, the entity column and the date column that it is keyed by.
         break_cycles: Whether tables may refer to each other.
+        number_rules: Whether to find and keep the numbers that never exceed others, or are their sum or product.
     """
 
     dependencies: bool = False
@@ -63,6 +66,7 @@ class Refinements:
     free_text: Mapping[str, Sequence[str]] | None = None
     time_series: Mapping[str, Sequence[str]] | None = None
     break_cycles: bool = False
+    number_rules: bool = False
 
 
 @dataclass(frozen=True)
@@ -117,6 +121,10 @@ class DatasetModel:
     def order_rules(self) -> list[OrderRule]:
         return chronology.rules_among(self.structures)
 
+    @property
+    def number_rules(self) -> list[NumberRule]:
+        return arithmetic.rules_among(self.structures)
+
     @property
     def has_free_text(self) -> bool:
         return any(isinstance(structure, free_text.TextModel) for structure in self.structures)
@@ -255,13 +263,19 @@ def fit_dataset(
     real = cycles.without_cycles(forests.without_self_references(real, inherited))
     from_others = {child: columns for child, columns in inherited.items() if all(child != x.child for x in to_itself)}
     inheriting = inheriting_links(real.schema, from_others)
+    reserved = {(link.child_table, column) for link, columns in inheriting.items() for column in columns}
+    reserved |= {(table, column) for table, groups in tied.items() for group in groups for column in group}
+    if refinements.number_rules:
+        real = arithmetic.with_gaps(real, reserved | (_columns(real.schema) - _columns(schema)))
     if refinements.order_rules:
-        reserved = {(link.child_table, column) for link, columns in inheriting.items() for column in columns}
-        reserved |= {(table, column) for table, groups in tied.items() for group in groups for column in group}
         real = chronology.with_gaps(real, reserved)
     return _fit_plain_tables(real, schema, method, tied, inheriting, refinements)
 
 
+def _columns(schema: RelationalSchema) -> set[tuple[str, str]]:
+    return {(table, column) for table, struct in schema.tables.items() for column in struct.names}
+
+
 def _fit_plain_tables(
     real: Reshaped,
     declared: RelationalSchema,
@@ -290,6 +304,7 @@ def _fit_plain_tables(
         lambda: for_each(spark, text_keys, lambda key: usual_format(tables[key[0]], key[1])),
     )
     gaps = {(rule.table, (chronology.gap_column(rule),)) for rule in chronology.rules_among(real.structures)}
+    gaps |= {(table, (column,)) for table, column in arithmetic.gaps_among(real.structures)}
     for table in tables:
         variables[table] = [replace(each, always_drawn=(table, each.columns) in gaps) for each in variables[table]]
     networked, of_numbers = tables if refinements.dependencies else {}, refinements.dependent_numbers

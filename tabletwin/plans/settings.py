@@ -36,7 +36,7 @@ class Settings:
         method: 'hierarchical' makes children depend on their parents; 'independent' doesn't.
         tied_columns: Per table, groups of columns of which only real combinations may be generated.
         inherited_columns: Per 'table.foreign_key', the columns that a child takes from that parent.
-        refinements: What else the model keeps: dependencies, order rules, free text, time series and cycles.
+        refinements: What else the model keeps: dependencies, rules, free text, time series and cycles.
         orphans_as_null: Whether rows without a parent are generated, with a null key, even if no real key is null.
         scale: The size of tables without parents, relative to the real ones.
         seed: The same seed gives the same rows.

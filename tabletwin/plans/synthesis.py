@@ -17,6 +17,7 @@ from tabletwin.operators.exposure import Exposure, audit_exposure
 from tabletwin.operators.fidelity import scorecard
 from tabletwin.operators.keys import uniqueness
 from tabletwin.operators.masking import PrivacyRules, mask_tables, required_salt
+from tabletwin.operators.number_rules import check_number_rules
 from tabletwin.operators.order_rules import check_order_rules
 from tabletwin.operators.relationships import match_ratios
 from tabletwin.operators.validation import ValidationReport, validate
@@ -36,6 +37,7 @@ PROPOSED_RULES_FILE = "proposed_privacy_rules.json"
 EXPOSURE_FILE = "reports/exposure.json"
 SCORECARD_FILE = "reports/scorecard.json"
 ORDER_RULES_FILE = "reports/order_rules.json"
+NUMBER_RULES_FILE = "reports/number_rules.json"
 
 
 class Synthesis:
@@ -146,11 +148,14 @@ class Synthesis:
     def validate(self, synthetic: Tables | str | None = None) -> ValidationReport:
         """Check the export, or another look-alike, along the saved links and write the report.
 
-        The export is also checked against the model's order rules, if it was asked to keep any.
+        The export is also checked against the model's order and number rules, if it was asked to keep any.
         """
         if synthetic is None and self.settings.refinements.order_rules:
             checks = check_order_rules(self.synthetic_tables(), self.model().order_rules)
             self._save(ORDER_RULES_FILE, [rule._asdict() | check._asdict() for rule, check in checks.items()])
+        if synthetic is None and self.settings.refinements.number_rules:
+            checks = check_number_rules(self.synthetic_tables(), self.model().number_rules)
+            self._save(NUMBER_RULES_FILE, [rule._asdict() | check._asdict() for rule, check in checks.items()])
         report = validate(self.real_tables(), self.output_dir if synthetic is None else synthetic, self.schema().links)
         report.save(self.spark, self.report_dir)
         logger.info("Columns match: %s; orphan rows: %d", report.schema_parity_ok, report.orphan_rows)
