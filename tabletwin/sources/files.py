@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+from collections.abc import Sequence
+from contextlib import closing
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -106,6 +108,15 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
+def concatenate(spark: SparkSession, parts: Sequence[str], target: str) -> None:
+    """Write the ``parts`` end to end as the new file ``target``. Their bytes pass through this process."""
+    system, destination = _open(spark, target)
+    with closing(system.create(destination, False)) as whole:
+        for origin, location in (_open(spark, part) for part in parts):
+            with closing(origin.open(location)) as stream:
+                stream.transferTo(whole)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     system, location = _open(spark, path)
     stream = system.create(location, True)
