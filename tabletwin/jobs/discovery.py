@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tabletwin.functions.values import role_of
-from tabletwin.jobs.datasets import DEALING, MEASURES, RECON, RECON_LINKS, STAR, STAR_KEYS, STAR_LINKS
+from tabletwin.jobs.datasets import DEAL_BATCH, DEALING, MEASURES, RECON, RECON_LINKS, STAR, STAR_KEYS, STAR_LINKS
 from tabletwin.operators import inclusion
 from tabletwin.operators.ancestry import ancestry
 from tabletwin.operators.components import linked_groups
 from tabletwin.operators.composite_keys import composite_inclusions
 from tabletwin.operators.discovery import Thresholds, candidates_and_ratios, profile_dataset
 from tabletwin.operators.keys import key_candidates, numbered
+from tabletwin.operators.lags import lag_histogram
 from tabletwin.operators.number_rules import discover_number_rules
 from tabletwin.operators.order_rules import check_order_rules, possible_rules
 from tabletwin.plans.settings import Settings
@@ -78,6 +79,13 @@ def time_order_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def parent_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after its case an item is booked, after its item a match is made, and after its batch a deal."""
+    tables = read_tables(spark, data_dir, [*RECON, *DEALING])
+    times = {table: [f.name for f in df.schema if role_of(f.dataType) == "datetime"] for table, df in tables.items()}
+    return lag_histogram(tables, [*RECON_LINKS, DEAL_BATCH], times)
+
+
 def number_rule_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amounts that never exceed another of their row, or are the sum or product of two others."""
     found = discover_number_rules(read_tables(spark, data_dir, MEASURES), MEASURES)

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from itertools import combinations, permutations
 
 from tabletwin.jobs.common_sql import TYPES, columns_of, half_even, place, union, value
-from tabletwin.jobs.datasets import DEALING, MEASURES, RECON, STAR, STAR_KEYS, STAR_LINKS
+from tabletwin.jobs.datasets import DEAL_BATCH, DEALING, MEASURES, RECON, RECON_LINKS, STAR, STAR_KEYS, STAR_LINKS
 
 _ROLES = {"string": "categorical", "boolean": "boolean", "date": "datetime", "timestamp": "datetime"}
 
@@ -219,6 +219,18 @@ TIME_ORDERS = union(
     for (t, a), (_, b) in permutations(columns_of([table], "date", "timestamp"), 2)
 )
 
+PARENT_LAGS = union(
+    f"""SELECT '{link.label}' AS link, '{own}' AS child_time, '{above}' AS parent_time,
+               {own}::DATE - earliest::DATE AS lag_days, count(*) AS child_rows
+        FROM {link.child_table}
+        LEFT JOIN (SELECT {link.parent_key} AS parent, min({above}) AS earliest FROM {link.parent_table} GROUP BY 1)
+               ON parent = {link.child_key}
+        GROUP BY lag_days"""
+    for link in [*RECON_LINKS, DEAL_BATCH]
+    for _, own in columns_of([link.child_table], "date", "timestamp")
+    for _, above in columns_of([link.parent_table], "date", "timestamp")
+)
+
 
 def _number_rules(table: str, names: Sequence[str]) -> str:
     """Every possible rule, each tested on all rows."""

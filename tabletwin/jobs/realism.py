@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabletwin.jobs.datasets import DEALING, DEALING_KEYS, RECON, RECON_KEYS, read_columns, stacked, through_disk
+from tabletwin.jobs.datasets import (
+    DEALING,
+    DEALING_KEYS,
+    RECON,
+    RECON_KEYS,
+    RECON_LINKS,
+    read_columns,
+    stacked,
+    through_disk,
+)
 from tabletwin.model.dataset import Refinements, fit_dataset
 from tabletwin.model.generation import generate
 from tabletwin.model.groupings import GroupingModel, fit_groupings
@@ -27,6 +36,11 @@ KEYS_AND_TIMES = {
     "recon_items": ["item_id", "booked_at", "received_at"],
     "desk_deals": ["deal_id", "traded_on", "priced_on", "settled_on"],
 }
+TIMELINE_COLUMNS = {
+    "recon_exceptions": ["exception_id", "created_date"],
+    "recon_items": ["item_id", "exception_id", "booked_at", "received_at"],
+    "recon_matches": ["item_id", "match_type", "matched_date"],
+}
 
 
 def generate_dependent_columns(
@@ -61,6 +75,17 @@ def generate_ordered_columns(
     return stacked({table: exported[table].selectExpr(*columns) for table, columns in shown.items()})
 
 
+def generate_case_timelines(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, scale: float = 1, seed: int = 42
+) -> DataFrame:
+    """New exceptions, items and matches that follow each other within days, as the real ones do."""
+    tables = read_columns(spark, data_dir, TIMELINE_COLUMNS)
+    links = [link for link in RECON_LINKS if link.parent_table in tables]
+    schema = RelationalSchema.declare(tables, {table: RECON_KEYS[table] for table in tables}, links)
+    model = fit_dataset(tables, schema, refinements=Refinements(order_rules=True, parent_lags=True))
+    return stacked(generate(through_disk(model, work_dir), scale, seed))
+
+
 def export_with_number_rules(tables: Tables, schema: RelationalSchema, folder: str, seed: int = 42) -> Tables:
     """Export a look-alike that keeps the real rules between numbers and read it back; fails if it breaks any."""
     model = through_disk(fit_dataset(tables, schema, refinements=Refinements(number_rules=True)), folder)

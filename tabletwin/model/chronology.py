@@ -23,6 +23,7 @@ from tabletwin.model.reshaping import Drawn, Reshaped, Structure
 from tabletwin.operators.melting import ColumnName
 from tabletwin.operators.order_rules import OrderRule, discover_order_rules
 from tabletwin.runtime import concurrently, for_each, session_of
+from tabletwin.schema import RelationalSchema
 
 # A column's usual values lie between these quantiles. Widths that differ by less than the factor count as alike.
 USUAL_SHARES = np.array([0.1, 0.9])
@@ -112,12 +113,17 @@ def rules_among(structures: Iterable[Structure]) -> list[OrderRule]:
     return [rule for structure in structures if isinstance(structure, Chronology) for rule in structure.rules]
 
 
+def free_times(schema: RelationalSchema, reserved: Collection[ColumnName]) -> dict[str, list[str]]:
+    """Each table's dates and timestamps that are neither keys nor ``reserved``."""
+    return {
+        table: [c for c in struct.names if schema.role(table, c) == "datetime" and (table, c) not in reserved]
+        for table, struct in schema.tables.items()
+    }
+
+
 def with_gaps(real: Reshaped, reserved: Collection[ColumnName]) -> Reshaped:
     """Discover the order rules of all tables and add their gaps. Keys and ``reserved`` columns take no part."""
-    times = {
-        table: [c for c in struct.names if real.schema.role(table, c) == "datetime" and (table, c) not in reserved]
-        for table, struct in real.schema.tables.items()
-    }
+    times = free_times(real.schema, reserved)
     found = discover_order_rules(real.tables, times)
 
     def fit(table: str) -> tuple[Chronology, DataFrame]:

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from tabletwin.functions.values import family_of, role_of
-from tabletwin.model import arithmetic, chronology, composite_links, cycles, forests, free_text, series
+from tabletwin.model import anchors, arithmetic, chronology, composite_links, cycles, forests, free_text, series
 from tabletwin.model.categorical import CategoryMarginal
 from tabletwin.model.copula import Variable, fit_variables
 from tabletwin.model.dependencies import Conditional, Network, corrected_covariance, fit_network
@@ -39,7 +39,7 @@ RECORDS = {
         *(Link, OrderRule, Families, NumericMarginal, Conditional),
         *(series.SeriesModel, series.Calendar, series.Walk, series.Tally),
         *(composite_links.CompositeLink, cycles.ClosingLink, forests.Forest),
-        *(chronology.Chronology, free_text.TextModel),
+        *(chronology.Chronology, anchors.Anchor, free_text.TextModel),
         *(NumberRule, arithmetic.Arithmetic, arithmetic.Computed, arithmetic.Bounded, arithmetic.Recipe),
     )
 }
@@ -58,6 +58,7 @@ class Refinements:
         time_series: Per table, the entity column and the date column that it is keyed by.
         break_cycles: Whether tables may refer to each other.
         number_rules: Whether to find and keep the numbers that never exceed others, or are their sum or product.
+        parent_lags: Whether to find the times that closely follow one of a parent, and keep their lag behind it.
     """
 
     dependencies: bool = False
@@ -67,6 +68,7 @@ class Refinements:
     time_series: Mapping[str, Sequence[str]] | None = None
     break_cycles: bool = False
     number_rules: bool = False
+    parent_lags: bool = False
 
 
 @dataclass(frozen=True)
@@ -267,6 +269,8 @@ def fit_dataset(
     reserved |= {(table, column) for table, groups in tied.items() for group in groups for column in group}
     if refinements.number_rules:
         real = arithmetic.with_gaps(real, reserved | (_columns(real.schema) - _columns(schema)))
+    if refinements.parent_lags:
+        real = anchors.with_lags(real, reserved, refinements.order_rules)
     if refinements.order_rules:
         real = chronology.with_gaps(real, reserved)
     return _fit_plain_tables(real, schema, method, tied, inheriting, refinements)
@@ -303,10 +307,10 @@ def _fit_plain_tables(
         lambda: fit_families(tables, [link for plan in plans.values() for link in plan.links]),
         lambda: for_each(spark, text_keys, lambda key: usual_format(tables[key[0]], key[1])),
     )
-    gaps = {(rule.table, (chronology.gap_column(rule),)) for rule in chronology.rules_among(real.structures)}
-    gaps |= {(table, (column,)) for table, column in arithmetic.gaps_among(real.structures)}
+    gaps = {(rule.table, chronology.gap_column(rule)) for rule in chronology.rules_among(real.structures)}
+    gaps |= {*arithmetic.gaps_among(real.structures), *anchors.lags_among(real.structures)}
     for table in tables:
-        variables[table] = [replace(each, always_drawn=(table, each.columns) in gaps) for each in variables[table]]
+        variables[table] = [replace(each, always_drawn=(table, *each.columns) in gaps) for each in variables[table]]
     networked, of_numbers = tables if refinements.dependencies else {}, refinements.dependent_numbers
     copulas, networks = concurrently(
         spark,
