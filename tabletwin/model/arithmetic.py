@@ -18,6 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabletwin.functions.draws import Draws
 from tabletwin.functions.sql import double_literal, quoted
 from tabletwin.functions.values import as_number
 from tabletwin.model.reshaping import Drawn, Reshaped, Structure
@@ -27,6 +28,7 @@ from tabletwin.runtime import concurrently, for_each, session_of
 
 # A gap is narrow if it spreads less than this share of what the column that is rebuilt from it does.
 NARROW_GAP = 0.5
+MUCH_WIDER = 1.5
 
 
 class Recipe(NamedTuple):
@@ -43,15 +45,22 @@ class Recipe(NamedTuple):
 
 @dataclass(frozen=True)
 class Computed:
-    """A column that follows a formula. It keeps its own draw's null, and its value too where an operand is null."""
+    """A column that follows a formula, and keeps its own draw where an operand is null.
+
+    It has a value in the share ``filled`` of the rows with both operands, and in ``filled_anyway`` of the others.
+    """
 
     column: str
     decimals: int | None
     recipe: Recipe
+    filled: float
+    filled_anyway: float
 
-    def settled(self, rows: DataFrame) -> DataFrame:
+    def settled(self, rows: DataFrame, draws: Draws) -> DataFrame:
         own, computed = as_number(rows.schema[self.column]), rounded(self.recipe.applied(rows), self.decimals)
-        return _replaced(rows, self.column, f"IF({own} IS NULL, NULL, coalesce({computed}, {own}))")
+        share = f"IF({computed} IS NULL, {double_literal(self.filled_anyway)}, {double_literal(self.filled)})"
+        value = f"IF({draws.uniform(f'filled {self.column}')} < {share}, coalesce({computed}, {own}), NULL)"
+        return _replaced(rows, self.column, value)
 
 
 @dataclass(frozen=True)
@@ -106,9 +115,9 @@ class Arithmetic:
     steps: list[Computed | Bounded]
 
     def restore(self, drawn: Drawn) -> DataFrame:
-        rows = drawn.tables[self.table].rows
+        rows, draws = drawn.tables[self.table].rows, Draws(drawn.seed, self.table, "_row")
         for step in self.steps:
-            rows = step.settled(rows)
+            rows = step.settled(rows, draws) if isinstance(step, Computed) else step.settled(rows)
         return rows
 
 
@@ -116,9 +125,10 @@ def rules_among(structures: Iterable[Structure]) -> list[NumberRule]:
     return [rule for structure in structures if isinstance(structure, Arithmetic) for rule in structure.rules]
 
 
-def gaps_among(structures: Iterable[Structure]) -> list[ColumnName]:
+def always_drawn_among(structures: Iterable[Structure]) -> list[ColumnName]:
+    """The gaps, and the computed columns, whose nulls follow those of their operands."""
     steps = ((each.table, step) for each in structures if isinstance(each, Arithmetic) for step in each.steps)
-    return [(table, step.recipe.right) for table, step in steps if isinstance(step, Bounded)]
+    return [(table, step.column if isinstance(step, Computed) else step.recipe.right) for table, step in steps]
 
 
 class _Extent(NamedTuple):
@@ -172,9 +182,9 @@ def _ingredients(column: str, recipes: Mapping[str, Recipe]) -> set[str]:
 
 
 def _recipes(formulas: Sequence[NumberRule], extents: Mapping[str, _Extent]) -> dict[str, Recipe]:
-    """Solve each formula for a column of its own, without a circle. One that can't be is implied by the others.
+    """Solve each formula for a column of its own, without a circle. One that has none left is passed over.
 
-    A sum is solved for its widest column, since the errors of two wide ones would blur a narrow one.
+    A sum is solved for an operand that is much wider than itself, since the errors of two wide columns would blur it.
     """
     recipes: dict[str, Recipe] = {}
     for _, result, kind, (a, b), _ in sorted(formulas, key=lambda rule: rule.kind != PRODUCT):
@@ -188,7 +198,7 @@ def _recipes(formulas: Sequence[NumberRule], extents: Mapping[str, _Extent]) ->
             if column not in recipes and all(column not in _ingredients(part, recipes) for part in way[::2])
         ]
         if free:
-            widest = max(free, key=lambda column: extents[column].spread)
+            widest = max(free, key=lambda column: extents[column].spread * (MUCH_WIDER if column == result else 1))
             recipes[widest] = ways[widest]
     return recipes
 
@@ -210,6 +220,17 @@ def _settling_order(recipes: Mapping[str, Recipe], ties: Mapping[str, list[_Tie]
     return order
 
 
+def _filled_shares(df: DataFrame, recipes: Mapping[str, Recipe]) -> dict[str, list[float]]:
+    """How often each computed column has a value where both of its operands have one, and where not."""
+
+    def shares(column: str) -> str:
+        filled, computed = f"int({as_number(df.schema[column])} IS NOT NULL)", recipes[column].applied(df)
+        each = (f"coalesce(avg({filled}) FILTER (WHERE {computed} IS {state}), 0D)" for state in ("NOT NULL", "NULL"))
+        return f"array({', '.join(each)})"
+
+    return dict(zip(recipes, df.selectExpr(*map(shares, recipes)).first())) if recipes else {}
+
+
 def _fitted(df: DataFrame, table: str, rules: list[NumberRule]) -> tuple[Arithmetic, DataFrame]:
     columns = [name for name in df.columns if any(name in (rule.column, *rule.operands) for rule in rules)]
     orders = [(rule.column, *rule.operands) for rule in rules if rule.kind == AT_MOST]
@@ -219,18 +240,19 @@ def _fitted(df: DataFrame, table: str, rules: list[NumberRule]) -> tuple[Arithme
     recipes = _recipes([rule for rule in rules if rule.kind != AT_MOST], extents)
     # Drawn values stay in their real range, so an order between ranges that don't overlap holds by itself.
     orders = [(a, b) for a, b in orders if extents[a].high > extents[b].low or a in recipes or b in recipes]
-    order, steps, gaps = _settling_order(recipes, ties), [], {}
+    order, filled, steps, gaps = _settling_order(recipes, ties), _filled_shares(df, recipes), [], {}
     for place, column in enumerate(order):
         floors = [other for other in order[:place] if (other, column) in orders]
         ceilings = [other for other in order[:place] if (column, other) in orders]
-        if column in recipes:
-            steps.append(Computed(column, decimals[column], recipes[column]))
-        elif floors or ceilings:
+        keeps_draws = column not in recipes or filled[column][1] > 0
+        if keeps_draws and (floors or ceilings):
             width, source, is_ratio = min(tie for tie in ties[column] if tie.source in floors + ceilings)
             gap = Recipe(column, "/" if is_ratio else "-", source)
             gaps[name := f"({' '.join(gap)})"] = F.expr(gap.applied(df))
             recipe, bounds = Recipe(source, "*" if is_ratio else "+", name), (*extents[column][:2], floors, ceilings)
             steps.append(Bounded(column, decimals[column], recipe, width < NARROW_GAP, *bounds))
+        if column in recipes:
+            steps.append(Computed(column, decimals[column], recipes[column], *filled[column]))
     return Arithmetic(table, rules, steps), df.withColumns(gaps)
 
 

@@ -308,7 +308,7 @@ def _fit_plain_tables(
         lambda: for_each(spark, text_keys, lambda key: usual_format(tables[key[0]], key[1])),
     )
     gaps = {(rule.table, chronology.gap_column(rule)) for rule in chronology.rules_among(real.structures)}
-    gaps |= {*arithmetic.gaps_among(real.structures), *anchors.lags_among(real.structures)}
+    gaps |= {*arithmetic.always_drawn_among(real.structures), *anchors.lags_among(real.structures)}
     for table in tables:
         variables[table] = [replace(each, always_drawn=(table, *each.columns) in gaps) for each in variables[table]]
     networked, of_numbers = tables if refinements.dependencies else {}, refinements.dependent_numbers

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from tabletwin.model.dataset import Refinements
+from tabletwin.model.generation import sample_like
 from tabletwin.operators.number_rules import AT_MOST, SUM, NumberRule, check_number_rules, discover_number_rules
 from tabletwin.plans.settings import Settings
 from tabletwin.plans.synthesis import NUMBER_RULES_FILE, Synthesis
@@ -45,6 +46,18 @@ def test_zeros_and_ones_prove_no_formula(spark):
     assert {rule.kind for rule in discover_number_rules({"t": rows}, {"t": rows.columns})} == {AT_MOST}
 
 
+def test_a_total_is_missing_with_its_operands_and_bounded_without_them(spark):
+    chance, n = np.random.default_rng(2), 4_000
+    amount, fee, has_fee = chance.integers(1, 9_000, n), chance.integers(1, 50, n), chance.random(n) < 0.7
+    fees, totals = pa.array(fee, mask=~has_fee), pa.array(amount + fee, mask=~has_fee & (chance.random(n) < 0.6))
+    real = table(spark, id=range(n), amount=amount, fee=fees, total=totals)
+    made = frame(sample_like(real, "id", refinements=Refinements(dependencies=True, number_rules=True)))
+    charged, free = made[made.fee.notna()], made[made.fee.isna()]
+    assert (charged.total == charged.amount + charged.fee).all()
+    assert abs(free.total.isna().mean() - totals.null_count / fees.null_count) < 0.05
+    assert not (free.total < free.amount).any()
+
+
 def test_an_export_keeps_chains_of_formulas_and_narrow_ranges(spark, tmp_path):
     chance, n = np.random.default_rng(1), 5_000
     units, price = chance.integers(1, 40, n), chance.lognormal(3, 0.8, n).round(2)
