@@ -271,6 +271,20 @@ def find_contamination(
     )
 
 
+def leaked_items(findings: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The :func:`find_contamination` ``findings`` by item, to score a trained model only on what it hasn't seen.
+
+    Every distinct ``item_id`` of ``benchmark`` gets ``n_docs``, the rows that hold one of its windows, and the
+    smallest of their ids as ``first_doc_id``; a clean item has 0 and null. Tasks count their own rows first, so an
+    item that a third of the corpus quotes is one row per task. Repeated documents count each time, items without an
+    id are left out, and an empty benchmark gives no rows. Other columns are ignored.
+    """
+    holders = findings.selectExpr("explode(item_ids) AS item", "doc_id").groupBy("item")
+    counted = holders.agg(F.count("*").alias("n_docs"), F.min("doc_id").alias("first_doc_id"))
+    items = benchmark.select("item_id").dropna().distinct().withColumn("item", F.col("item_id").cast("string"))
+    return items.join(counted, "item", "left").selectExpr("item_id", "coalesce(n_docs, 0) AS n_docs", "first_doc_id")
+
+
 def decontaminate(
     docs: DataFrame,
     benchmark: DataFrame,

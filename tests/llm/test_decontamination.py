@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from tabletwin.llm import jobs, jobs_sql
 from tabletwin.llm.automaton import build_automaton
-from tabletwin.llm.decontamination import Limits, decontaminate, find_contamination
+from tabletwin.llm.decontamination import Limits, decontaminate, find_contamination, leaked_items
 from tests.llm.support import documents, table
 from tests.support import assert_matches_sql, assert_same_rows, physical_plan, tuples
 
@@ -117,3 +117,12 @@ def test_empty_tables_hit_nothing(spark):
 
 def test_the_job_matches_its_sql(spark, any_data_dir):
     assert_matches_sql(jobs.find_benchmark_leaks(spark, any_data_dir), jobs_sql.BENCHMARK_LEAKS, any_data_dir)
+
+
+def test_every_item_is_told_how_many_documents_quote_it(spark):
+    items = benchmark(spark, [(1, QUESTION), (1, QUESTION), (2, "blue whale"), (3, "unseen"), (4, None), (None, "sea")])
+    both = f"{QUESTION} {QUESTION} A blue whale!"
+    docs = documents(spark, [(9, both), (9, both), (5, QUESTION.lower()), (None, "Blue, whale"), (1, None), (2, "sea")])
+    expected = [(1, 3, 5), (2, 3, 9), (3, 0, None), (4, 0, None)]
+    assert_same_rows(leaked_items(find_contamination(docs, items), items), expected)
+    assert leaked_items(find_contamination(docs, items), benchmark(spark, [])).isEmpty()
