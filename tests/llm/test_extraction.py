@@ -9,6 +9,7 @@ from tabletwin.llm import extraction, jobs, layouts
 from tabletwin.llm.boosting import fit_trees
 from tabletwin.llm.dom import Forest
 from tests.llm.support import table
+from tests.llm.unseen_pages import UNSEEN_PAGES
 from tests.support import assert_same_rows, physical_plan, stored, tuples
 
 SCHEMA = "page_id bigint, url string, html string"
@@ -148,3 +149,11 @@ def test_the_job_returns_every_article(spark, larger_data_dir):
     pages = stored(larger_data_dir, "pages").itertuples(index=False)
     expected = [(n, url, article(page), len(article(page))) for n, url, page in pages]
     assert_same_rows(jobs.extract_main_text(spark, larger_data_dir), expected)
+
+
+def test_most_pages_of_unseen_kinds_are_exact(extractor):
+    pages, articles = zip(*UNSEEN_PAGES.values())
+    found = [text.split("\n") for text in extraction.main_texts(list(pages), extractor)]
+    assert sum(blocks == article for blocks, article in zip(found, articles)) >= 0.8 * len(pages)
+    right = sum(len(block) for blocks, article in zip(found, articles) for block in blocks if block in article)
+    assert all(right >= 0.95 * sum(len(block) for blocks in side for block in blocks) for side in (found, articles))
