@@ -1,8 +1,9 @@
 """What jobs store, shuffle and hold in one task stays small. All rows here are made up for the tests."""
 
-from tabletwin.model import generation
-from tabletwin.model.dataset import fit_dataset
+from tabletwin.model import dependencies, generation
+from tabletwin.model.dataset import Refinements, fit_dataset
 from tabletwin.schema import Link, RelationalSchema
+from tabletwin.sources import csv_records
 
 
 def recorded(monkeypatch, module, name):
@@ -20,3 +21,17 @@ def test_what_generation_stores_does_not_widen_with_the_tables(spark, monkeypatc
     assert len(generation.generate(fit_dataset(tables, schema))["down"].dropna().collect()) == 200
     assert {kind for df in stored for _, kind in df.dtypes} == {"bigint"}
     assert max(len(df.columns) for df in stored) < len(numbers)
+
+
+def test_numbers_that_may_not_depend_on_anything_are_not_stored(spark, monkeypatch):
+    tables = {"t": spark.range(300).selectExpr("string(id % 3) AS name", "string(id % 3) AS code", "id / 7 AS amount")}
+    stored, of_states = recorded(monkeypatch, dependencies, "materialize"), Refinements(True, dependent_numbers=False)
+    assert fit_dataset(tables, RelationalSchema.declare(tables), refinements=of_states).tables["t"].network.conditionals
+    assert [df.columns for df in stored] == [["state_0", "state_1", "state_2"]]
+
+
+def test_the_lines_of_large_files_are_stored_tightly(spark, tmp_path, as_if_large):
+    (tmp_path / "t.csv").write_text("a,b\n" + '1,"x\ny"\n' * 50)
+    records = csv_records.read_records(spark, str(tmp_path / "t.csv"))
+    assert [row.fields for row in records.where("record_no > 0").collect()] == [["1", "x\ny"]] * 50
+    assert {name.split(".")[-2] for name in records.inputFiles() if name.endswith(".parquet")} == {"zstd"}
