@@ -1,9 +1,10 @@
 """What jobs store, shuffle and hold in one task stays small. All rows here are made up for the tests."""
 
-from tabletwin.model import dependencies, generation
+from tabletwin.model import dependencies, free_text, generation
 from tabletwin.model.dataset import Refinements, fit_dataset
 from tabletwin.schema import Link, RelationalSchema
 from tabletwin.sources import csv_records
+from tests.support import tuples
 
 
 def recorded(monkeypatch, module, name):
@@ -35,3 +36,18 @@ def test_the_lines_of_large_files_are_stored_tightly(spark, tmp_path, as_if_larg
     records = csv_records.read_records(spark, str(tmp_path / "t.csv"))
     assert [row.fields for row in records.where("record_no > 0").collect()] == [["1", "x\ny"]] * 50
     assert {name.split(".")[-2] for name in records.inputFiles() if name.endswith(".parquet")} == {"zstd"}
+
+
+def slip_model(spark):
+    """Every word is common, but about half of the whole notes are rare."""
+    note = "IF(id % 4 = 0, NULL, 'r' || pmod(hash(id), 5) || ' slip ' || pmod(hash(id, 1), 30)) AS note"
+    tables = {"t": spark.range(800).selectExpr("id", "id / 7 AS amount", note)}
+    schema = RelationalSchema.declare(tables, {"t": ["id"]})
+    return fit_dataset(tables, schema, refinements=Refinements(free_text={"t": ["note"]})), tables
+
+
+def test_texts_are_written_without_storing_the_other_columns(spark, monkeypatch):
+    model, tables = slip_model(spark)
+    stored = recorded(monkeypatch, free_text, "materialize")
+    assert len(tuples(generation.generate(model, real=tables)["t"])) == 800
+    assert stored and not any("amount" in df.columns for df in stored)
