@@ -4,7 +4,7 @@ from tabletwin.model import dependencies, free_text, generation
 from tabletwin.model.dataset import Refinements, fit_dataset
 from tabletwin.schema import Link, RelationalSchema
 from tabletwin.sources import csv_records
-from tests.support import tuples
+from tests.support import assert_same_rows, tuples
 
 
 def recorded(monkeypatch, module, name):
@@ -51,3 +51,30 @@ def test_texts_are_written_without_storing_the_other_columns(spark, monkeypatch)
     stored = recorded(monkeypatch, free_text, "materialize")
     assert len(tuples(generation.generate(model, real=tables)["t"])) == 800
     assert stored and not any("amount" in df.columns for df in stored)
+
+
+def test_a_replaced_text_stops_trying_once_nothing_can_beat_it(spark, monkeypatch):
+    model, tables = slip_model(spark)
+    stored = recorded(monkeypatch, free_text, "materialize")
+
+    def rows_and_tries():
+        stored.clear()
+        rows = tuples(generation.generate(model, real=tables)["t"])
+        return rows, sum(df.count() for df in stored if "_try" in df.columns)
+
+    expected, all_tries = rows_and_tries()
+    monkeypatch.setattr(free_text, "MIN_TRIES_PER_PASS", 1)
+    found, tries = rows_and_tries()
+    assert_same_rows(found, expected)
+    assert tries < all_tries / 2
+
+
+def test_a_few_waiting_walks_do_not_shuffle_the_edges(spark, monkeypatch):
+    model, _ = slip_model(spark)
+    expected, joins = tuples(generation.generate(model)["t"]), recorded(monkeypatch, free_text, "join_intervals")
+    monkeypatch.setattr(free_text, "MAX_RESIDENT_EDGES", 30)
+    assert_same_rows(generation.generate(model)["t"], expected)
+    assert not joins
+    monkeypatch.setattr(free_text, "MAX_BROADCAST_TICKETS", 0)
+    assert_same_rows(generation.generate(model)["t"], expected)
+    assert joins
