@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from contextlib import contextmanager
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -104,3 +106,20 @@ def assert_intact(tables: dict[str, pd.DataFrame], links, filled: bool = False)
 
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def measured_stages(spark):
+    """Yields a list that afterwards holds the metrics of the stages that ran meanwhile."""
+    context, found = spark._jsc.sc(), []
+
+    def stages():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        latest_first = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+        while latest_first.hasNext():
+            yield latest_first.next()
+
+    last = next((stage.stageId() for stage in stages()), -1)
+    yield found
+    found += takewhile(lambda stage: stage.stageId() > last, stages())

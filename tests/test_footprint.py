@@ -4,7 +4,8 @@ from tabletwin.model import dependencies, free_text, generation
 from tabletwin.model.dataset import Refinements, fit_dataset
 from tabletwin.schema import Link, RelationalSchema
 from tabletwin.sources import csv_records
-from tests.support import assert_same_rows, tuples
+from tabletwin.sources.csv_ingest import StagingArea
+from tests.support import assert_same_rows, measured_stages, tuples
 
 
 def recorded(monkeypatch, module, name):
@@ -78,3 +79,12 @@ def test_a_few_waiting_walks_do_not_shuffle_the_edges(spark, monkeypatch):
     monkeypatch.setattr(free_text, "MAX_BROADCAST_TICKETS", 0)
     assert_same_rows(generation.generate(model)["t"], expected)
     assert joins
+
+
+def test_staging_streams_its_records_without_sorting_them(spark, tmp_path):
+    (tmp_path / "t.csv").write_text("id\n" + "1\nx\n" * 50)
+    staging = StagingArea(spark, str(tmp_path / "staging"))
+    with measured_stages(spark) as stages:
+        assert staging.ingest(str(tmp_path), {"t": spark.range(0).schema}) == {"t": 50}
+    assert max(stage.peakExecutionMemory() for stage in stages) == 0
+    assert staging.quarantine().count() == 50
