@@ -1,7 +1,8 @@
 """What jobs store, shuffle and hold in one task stays small. All rows here are made up for the tests."""
 
-from tabletwin.model import dependencies, free_text, generation
+from tabletwin.model import categorical, dependencies, free_text, generation
 from tabletwin.model.dataset import Refinements, fit_dataset
+from tabletwin.operators import expansion
 from tabletwin.schema import Link, RelationalSchema
 from tabletwin.sources import csv_records
 from tabletwin.sources.csv_ingest import StagingArea
@@ -88,3 +89,20 @@ def test_staging_streams_its_records_without_sorting_them(spark, tmp_path):
         assert staging.ingest(str(tmp_path), {"t": spark.range(0).schema}) == {"t": 50}
     assert max(stage.peakExecutionMemory() for stage in stages) == 0
     assert staging.quarantine().count() == 50
+
+
+def sparse_notes(spark):
+    """Of 5,000 notes, half are null, a tenth are unique and the others are all the same."""
+    note = "CASE WHEN id % 10 = 0 THEN string(id) WHEN id % 2 = 0 THEN 'usual' END AS note"
+    tables = {"t": spark.range(5_000).selectExpr("id / 7 AS amount", note)}
+    return tables, RelationalSchema.declare(tables)
+
+
+def test_only_rows_that_drew_a_rare_category_are_shuffled_to_the_dictionary(spark, monkeypatch):
+    model = fit_dataset(*sparse_notes(spark))
+    expected = tuples(generation.generate(model)["t"])
+    monkeypatch.setattr(expansion, "MAX_BROADCAST_BYTES", 10_000)
+    monkeypatch.setattr(categorical, "MAX_FREQUENT", 10)
+    with measured_stages(spark) as stages:
+        assert_same_rows(generation.generate(model)["t"], expected)
+    assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < 2_500
