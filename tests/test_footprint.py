@@ -106,3 +106,12 @@ def test_only_rows_that_drew_a_rare_category_are_shuffled_to_the_dictionary(spar
     with measured_stages(spark) as stages:
         assert_same_rows(generation.generate(model)["t"], expected)
     assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < 2_500
+
+
+def test_nulls_and_common_categories_are_scored_without_a_shuffle(spark, monkeypatch):
+    expected = tuples(fit_dataset(*sparse_notes(spark)).describe_copulas())
+    monkeypatch.setattr(categorical, "MAX_BROADCAST_SCORES", 100)
+    monkeypatch.setattr(categorical, "MAX_FREQUENT", 10)
+    with measured_stages(spark) as stages:
+        assert_same_rows(fit_dataset(*sparse_notes(spark)).describe_copulas(), expected)
+    assert max(stage.shuffleWriteRecords() for stage in stages) < 2_500
