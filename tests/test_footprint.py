@@ -2,6 +2,7 @@
 
 from tabletwin.model import categorical, dependencies, free_text, generation
 from tabletwin.model.dataset import Refinements, fit_dataset
+from tabletwin.model.hierarchy import extend_parent
 from tabletwin.operators import expansion
 from tabletwin.schema import Link, RelationalSchema
 from tabletwin.sources import csv_records
@@ -115,3 +116,15 @@ def test_nulls_and_common_categories_are_scored_without_a_shuffle(spark, monkeyp
     with measured_stages(spark) as stages:
         assert_same_rows(fit_dataset(*sparse_notes(spark)).describe_copulas(), expected)
     assert max(stage.shuffleWriteRecords() for stage in stages) < 2_500
+
+
+def test_scattered_children_are_shuffled_narrow_and_a_hot_family_is_summed_first(spark, configure):
+    configure({"spark.tabletwin.hotKeyRows": "500"})
+    children = spark.range(12_000).selectExpr("IF(id < 8000, 0, id % 2000) AS up", "double(hash(id)) AS x")
+    summaries = {f"sum_{n}": f"sum(sin(x + {n}))" for n in range(20)}
+    with measured_stages(spark) as stages:
+        extended = tuples(extend_parent(spark.range(2_001), "id", children, "up", "size", summaries))
+    assert sorted(row[1] for row in extended) == [0, *[2] * 1_999, 8_002]
+    partial_sums_bytes = 4_000 * 8 * len(summaries)
+    assert max(stage.shuffleWriteBytes() for stage in stages) < 0.75 * partial_sums_bytes
+    assert max(stage.shuffleWriteRecords() for stage in stages) <= 4_000
