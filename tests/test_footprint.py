@@ -3,11 +3,11 @@
 from tabletwin.model import categorical, dependencies, free_text, generation
 from tabletwin.model.dataset import Refinements, fit_dataset
 from tabletwin.model.hierarchy import extend_parent
-from tabletwin.operators import expansion
+from tabletwin.operators import expansion, fidelity
 from tabletwin.schema import Link, RelationalSchema
 from tabletwin.sources import csv_records
 from tabletwin.sources.csv_ingest import StagingArea
-from tests.support import assert_same_rows, measured_stages, tuples
+from tests.support import assert_same_rows, ks_distance, measured_stages, tuples
 
 
 def recorded(monkeypatch, module, name):
@@ -128,3 +128,13 @@ def test_scattered_children_are_shuffled_narrow_and_a_hot_family_is_summed_first
     partial_sums_bytes = 4_000 * 8 * len(summaries)
     assert max(stage.shuffleWriteBytes() for stage in stages) < 0.75 * partial_sums_bytes
     assert max(stage.shuffleWriteRecords() for stage in stages) <= 4_000
+
+
+def test_the_exact_distance_ranks_only_the_values_that_can_decide_it(spark, monkeypatch):
+    real, made = (spark.range(4_000).selectExpr(f"hash(id, {n}) * {1 + n / 10}D AS x") for n in range(2))
+    ranked = recorded(monkeypatch, fidelity, "running_totals")
+    (found,) = fidelity.numeric_similarity({"t": real}, {"t": made}, [("t", "x")]).collect()
+    seen, drawn = (df.toArrow()["x"].to_numpy() for df in (real, made))
+    assert found.ks_distance == ks_distance(seen, drawn)
+    assert found.out_of_range_rows == ((drawn < seen.min()) | (drawn > seen.max())).sum()
+    assert ranked[0].count() < 3_000
