@@ -1,6 +1,6 @@
 """What jobs store, shuffle and hold in one task stays small. All rows here are made up for the tests."""
 
-from tabletwin.model import categorical, dependencies, free_text, generation
+from tabletwin.model import categorical, dependencies, free_text, generation, inheritance
 from tabletwin.model.dataset import Refinements, fit_dataset
 from tabletwin.model.hierarchy import extend_parent
 from tabletwin.operators import expansion, fidelity
@@ -138,3 +138,13 @@ def test_the_exact_distance_ranks_only_the_values_that_can_decide_it(spark, monk
     assert found.ks_distance == ks_distance(seen, drawn)
     assert found.out_of_range_rows == ((drawn < seen.min()) | (drawn > seen.max())).sum()
     assert ranked[0].count() < 3_000
+
+
+def test_children_are_compared_column_by_column_only_where_their_parent_varies(spark, monkeypatch):
+    parents = spark.range(101).selectExpr("id % 100 AS id", "string(id) AS a", "string(NULL) AS b")
+    children = spark.range(102).selectExpr("IF(id = 100, 0, id) AS up", "string(id) AS a", "string(NULL) AS b")
+    joined, link = recorded(monkeypatch, inheritance, "lookup"), Link("down", "up", "up", "id")
+    traced = inheritance.Provenance({"up": parents, "down": children}, link, ("a", "b")).rows
+    expected = [("[null,null]", None)] * 101 + [(None, '[["101"],[null]]')]
+    assert_same_rows(traced.select("linked", "unlinked"), expected)
+    assert max(df.count() for df in joined) == 102
