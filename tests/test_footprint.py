@@ -7,6 +7,8 @@ from tabletwin.operators import expansion, fidelity
 from tabletwin.schema import Link, RelationalSchema
 from tabletwin.sources import csv_records
 from tabletwin.sources.csv_ingest import StagingArea
+from tabletwin.streaming.replay import catch_up
+from tabletwin.streaming.staging import CsvStagingStream
 from tests.support import assert_same_rows, ks_distance, measured_stages, tuples
 
 
@@ -148,3 +150,13 @@ def test_children_are_compared_column_by_column_only_where_their_parent_varies(s
     expected = [("[null,null]", None)] * 101 + [(None, '[["101"],[null]]')]
     assert_same_rows(traced.select("linked", "unlinked"), expected)
     assert max(df.count() for df in joined) == 102
+
+
+def test_many_small_files_are_staged_by_few_tasks(spark, tmp_path):
+    stream = CsvStagingStream(spark, str(tmp_path / "in"), spark.range(0).schema, str(tmp_path / "staged"))
+    for n in range(300):
+        (tmp_path / "in" / f"{n}.csv").write_text(f"id\n{n}\n")
+    with measured_stages(spark) as stages:
+        catch_up(stream.writer)
+    assert_same_rows(stream.staged(spark), [(n, n) for n in range(300)])
+    assert sum(stage.numTasks() for stage in stages) < 100
