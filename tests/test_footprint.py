@@ -5,7 +5,7 @@ from tabletwin.model.dataset import Refinements, fit_dataset
 from tabletwin.model.hierarchy import extend_parent
 from tabletwin.operators import expansion, fidelity
 from tabletwin.schema import Link, RelationalSchema
-from tabletwin.sources import csv_records
+from tabletwin.sources import csv_records, csv_types
 from tabletwin.sources.csv_ingest import StagingArea
 from tabletwin.streaming.replay import catch_up
 from tabletwin.streaming.staging import CsvStagingStream
@@ -160,3 +160,13 @@ def test_many_small_files_are_staged_by_few_tasks(spark, tmp_path):
         catch_up(stream.writer)
     assert_same_rows(stream.staged(spark), [(n, n) for n in range(300)])
     assert sum(stage.numTasks() for stage in stages) < 100
+
+
+def test_the_memory_for_type_evidence_does_not_grow_with_the_fields(spark):
+    def peak_memory(rows):
+        records = spark.range(rows, numPartitions=1).selectExpr("array(string(id), 'é' || id, '') AS fields")
+        with measured_stages(spark) as stages:
+            assert_same_rows(csv_types.type_evidence(records), [(1, "bigint", rows, "0"), (2, "string", rows, "é0")])
+        return max(stage.peakExecutionMemory() for stage in stages)
+
+    assert peak_memory(100_000) <= peak_memory(100)
