@@ -4,12 +4,13 @@ from tabletwin.model import categorical, dependencies, free_text, generation, in
 from tabletwin.model.dataset import Refinements, fit_dataset
 from tabletwin.model.hierarchy import extend_parent
 from tabletwin.operators import expansion, fidelity
+from tabletwin.operators.ordering import with_interval_indexes
 from tabletwin.schema import Link, RelationalSchema
 from tabletwin.sources import csv_records, csv_types
 from tabletwin.sources.csv_ingest import StagingArea
 from tabletwin.streaming.replay import catch_up
 from tabletwin.streaming.staging import CsvStagingStream
-from tests.support import assert_same_rows, ks_distance, measured_stages, tuples
+from tests.support import assert_same_rows, ks_distance, measured_stages, physical_plan, tuples
 
 
 def recorded(monkeypatch, module, name):
@@ -170,3 +171,10 @@ def test_the_memory_for_type_evidence_does_not_grow_with_the_fields(spark):
         return max(stage.peakExecutionMemory() for stage in stages)
 
     assert peak_memory(100_000) <= peak_memory(100)
+
+
+def test_many_interval_searches_do_not_swell_the_generated_code(spark):
+    values = spark.range(-2, 700).selectExpr("nullif(id, -2) AS x")
+    found = with_interval_indexes(values, {f"cell_{n}": (range(0, 600, 2), "x") for n in range(6)})
+    assert_same_rows(found, [(x, *[min(max(x or 0, 0) // 2, 299)] * 6) for (x,) in tuples(values)])
+    assert "shiftleft" not in physical_plan(found)
