@@ -1,6 +1,6 @@
 """What jobs store, shuffle and hold in one task stays small. All rows here are made up for the tests."""
 
-from tabletwin.model import categorical, dependencies, free_text, generation, inheritance
+from tabletwin.model import anchors, categorical, dependencies, free_text, generation, inheritance
 from tabletwin.model.dataset import Refinements, fit_dataset
 from tabletwin.model.hierarchy import extend_parent
 from tabletwin.operators import expansion, fidelity
@@ -178,3 +178,12 @@ def test_many_interval_searches_do_not_swell_the_generated_code(spark):
     found = with_interval_indexes(values, {f"cell_{n}": (range(0, 600, 2), "x") for n in range(6)})
     assert_same_rows(found, [(x, *[min(max(x or 0, 0) // 2, 299)] * 6) for (x,) in tuples(values)])
     assert "shiftleft" not in physical_plan(found)
+
+
+def test_lags_are_measured_and_added_by_one_join(spark, monkeypatch):
+    cases = spark.range(100).selectExpr("id", "date_from_unix_date(int(id * 9)) AS opened")
+    items = spark.range(300).selectExpr("id DIV 3 AS up", "date_from_unix_date(int(id * 3)) AS booked")
+    tables, joins = {"cases": cases, "items": items}, recorded(monkeypatch, anchors, "with_parent_times")
+    schema = RelationalSchema.declare(tables, {"cases": ["id"]}, [Link("items", "up", "cases", "id")])
+    (anchor,) = fit_dataset(tables, schema, refinements=Refinements(parent_lags=True)).structures
+    assert anchor.columns == ["booked"] and len(joins) == 1
