@@ -1,6 +1,6 @@
 """What jobs store, shuffle and hold in one task stays small. All rows here are made up for the tests."""
 
-from tabletwin.model import anchors, categorical, dependencies, free_text, generation, inheritance
+from tabletwin.model import anchors, categorical, classifiers, dependencies, free_text, generation, inheritance
 from tabletwin.model.dataset import Refinements, fit_dataset
 from tabletwin.model.hierarchy import extend_parent
 from tabletwin.operators import expansion, fidelity
@@ -187,3 +187,11 @@ def test_lags_are_measured_and_added_by_one_join(spark, monkeypatch):
     schema = RelationalSchema.declare(tables, {"cases": ["id"]}, [Link("items", "up", "cases", "id")])
     (anchor,) = fit_dataset(tables, schema, refinements=Refinements(parent_lags=True)).structures
     assert anchor.columns == ["booked"] and len(joins) == 1
+
+
+def test_each_fold_stores_only_what_its_learner_needs(spark, monkeypatch):
+    real = spark.range(300).selectExpr("id", "nullif(string(id % 3), '0') AS kind", "id / 7 AS amount")
+    made, stored = real.replace(["1", "2"], "other"), recorded(monkeypatch, classifiers, "materialize")
+    scored = classifiers.detect_synthetic(real, made, "id", ["kind", "amount"])
+    assert scored.rows.count() == 600 and scored.auc > 0.9
+    assert [df.columns for df in stored if "_features" in df.columns] == [["side", "_weight", "_features"]] * 3
