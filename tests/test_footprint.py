@@ -3,8 +3,9 @@
 from tabletwin.model import anchors, categorical, classifiers, dependencies, free_text, generation, inheritance
 from tabletwin.model.dataset import Refinements, fit_dataset
 from tabletwin.model.hierarchy import extend_parent
-from tabletwin.operators import expansion, fidelity
+from tabletwin.operators import counting, expansion, fidelity
 from tabletwin.operators.ordering import with_interval_indexes
+from tabletwin.operators.profiling import column_dependencies
 from tabletwin.schema import Link, RelationalSchema
 from tabletwin.sources import csv_records, csv_types
 from tabletwin.sources.csv_ingest import StagingArea
@@ -195,3 +196,16 @@ def test_each_fold_stores_only_what_its_learner_needs(spark, monkeypatch):
     scored = classifiers.detect_synthetic(real, made, "id", ["kind", "amount"])
     assert scored.rows.count() == 600 and scored.auc > 0.9
     assert [df.columns for df in stored if "_features" in df.columns] == [["side", "_weight", "_features"]] * 3
+
+
+def test_dependencies_shuffle_a_row_once_and_not_once_per_pair(spark, monkeypatch):
+    codes = [f"nullif(string(pmod(hash(id, {n}), 9)), '0') AS code_{n}" for n in range(5)]
+    df = spark.range(12_000, numPartitions=2).selectExpr("IF(id < 3000, NULL, string(id DIV 2)) AS owner", *codes)
+    monkeypatch.setattr(counting, "BLOCK_ROWS", 1_000)
+    monkeypatch.setattr(counting, "MAX_TASK_ROWS", 2_500)
+    with measured_stages(spark) as stages:
+        found = tuples(column_dependencies({"t": df}, {"t": df.columns}))
+    rows = df.toArrow().to_pandas().fillna("none")
+    kept = {(a, b): int(rows.value_counts([a, b]).groupby(a).max().sum()) for a in rows for b in rows if a != b}
+    assert_same_rows(found, [("t", *pair, 12_000 - count, count / 12_000) for pair, count in kept.items()])
+    assert max(stage.shuffleWriteRecords() for stage in stages) <= 12_000
